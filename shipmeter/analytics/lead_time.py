@@ -124,7 +124,9 @@ def lead_time_against_team_window(
 ) -> DataFrame:
     """Each pull request beside its team's trailing quartiles on its merge day, outliers flagged."""
     owned = checkpoint(attribute_to_teams(_timed(pull_requests), owners))
-    series = rolling_stats(owned, [TEAM], "process_time_hour", {lookback: QUARTILES})
+    # A second window of one day keeps the series to the dates on which the team merged.
+    windows = {lookback: QUARTILES, 0: Stats("merged_that_day")}
+    series = rolling_stats(owned, [TEAM], "process_time_hour", windows)
     compared = lookup_join(owned.withColumnRenamed(DAY, DATE), checkpoint(series), [TEAM, DATE])
     return compared.select(TEAM, "id", DATE, "process_time_hour", *QUARTILES.columns, _is_slow())
 

@@ -8,6 +8,7 @@ place only if the text was exactly one value. To notice wrong types, values are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -61,7 +63,12 @@ def parse_value(text: Column) -> Column:
         intact = F.try_variant_get(parts, "$[1]", "string") == seal(text)
         return F.when(intact, F.try_variant_get(parts, "$[0]", "variant"))
 
-    return F.get(F.transform(F.array(F.try_parse_json(_sealed(text))), unseal), 0)
+    return _using(F.try_parse_json(_sealed(text)), unseal)
+
+
+def _using(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(costly)`, with `costly` evaluated once however often `body` refers to it."""
+    return F.get(F.transform(F.array(costly), body), 0)
 
 
 def members(value: Column) -> Column:
@@ -81,69 +88,79 @@ def member(value: Column, name: str) -> Column:
     return members(value)[name]
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a value is missing or JSON `null`."""
-    return value.isNull() | F.is_variant_null(value)
+def stored_type(value: Column) -> Column:
+    """Spark's name for the type of a JSON value, such as `OBJECT<…>`; `VOID` if null or missing."""
+    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
 
-def scalar_type(value: Column) -> Column:
-    """The key of `SCALAR_TYPES` that a JSON scalar has; null for objects, lists and `null`."""
-    stored = F.schema_of_variant(value)
-    is_instant = parse_instant(value.try_cast("string")).isNotNull()
+def scalar_type(value: Column, stored: Column) -> Column:
+    """The key of `SCALAR_TYPES` for a value and its `stored_type`; null unless it is a scalar."""
     return (
-        F.when(stored == "STRING", F.when(is_instant, "timestamp").otherwise("string"))
+        F.when(stored == "STRING", F.when(_is_instant(value), "timestamp").otherwise("string"))
         .when(stored == "BIGINT", "bigint")
         .when(stored == "BOOLEAN", "boolean")
         .when((stored == "DOUBLE") | stored.startswith("DECIMAL"), "double")
     )
 
 
+def _is_instant(value: Column) -> Column:
+    return parse_instant(value.try_cast("string")).isNotNull()
+
+
 def conforms(value: Column, kind: DataType) -> Column:
     """Whether a JSON value is absent or of type `kind` at every depth. Unknown members pass."""
+
+    def absent_or(*names: str) -> Column:
+        return stored_type(value).rlike(f"^(VOID|{'|'.join(names)})")
+
     match kind:
         case StructType():
             fields = (conforms(member(value, field.name), field.dataType) for field in kind)
-            fits = reduce(and_, fields, members(value).isNotNull())
+            return reduce(and_, fields, absent_or("OBJECT"))
         case ArrayType():
-            fits = F.forall(elements(value), lambda item: conforms(item, kind.elementType))
+            all_fit = F.forall(elements(value), lambda item: conforms(item, kind.elementType))
+            return F.coalesce(all_fit, stored_type(value) == "VOID")
         case StringType() | LongType() | BooleanType():
-            fits = F.schema_of_variant(value) == kind.simpleString().upper()
-        case TimestampType():
-            fits = convert(value, kind).isNotNull()
+            return absent_or(kind.simpleString().upper())
         case DoubleType():
-            fits = scalar_type(value).isin("bigint", "double")
-        case _:
-            raise SchemaError(f"JSON cannot be loaded into a column of type {kind.simpleString()}")
-    return is_absent(value) | fits.eqNullSafe(True)
+            return absent_or("BIGINT", "DECIMAL", "DOUBLE")
+        case TimestampType():
+            return _is_instant(value) | (stored_type(value) == "VOID")
+    raise SchemaError(f"JSON cannot be loaded into a column of type {kind.simpleString()}")
+
+
+def from_json_text(text: Column, schema: StructType) -> Column:
+    """A JSON object that `conforms` to `schema`, as a struct. Absent fields are null."""
+    parsed = F.from_json(text, _instants_as_text(schema))
+    return _using(parsed, lambda value: _map_instants(value, schema, parse_instant))
+
 
+def to_json_text(value: Column, schema: StructType) -> Column:
+    """A struct as compact JSON that spells out nulls and writes timestamps as UTC instants."""
+    return F.to_json(_map_instants(value, schema, format_instant), {"ignoreNullFields": "false"})
 
-def convert(value: Column, kind: DataType) -> Column:
-    """A conforming JSON value as a column of type `kind`; an absent object is a null struct."""
+
+def _instants_as_text(kind: DataType) -> DataType:
     match kind:
         case StructType():
-            fields = (convert(member(value, f.name), f.dataType).alias(f.name) for f in kind)
-            return F.when(~is_absent(value), F.struct(*fields))
+            return StructType([StructField(f.name, _instants_as_text(f.dataType)) for f in kind])
         case ArrayType():
-            return F.transform(elements(value), lambda item: convert(item, kind.elementType))
+            return ArrayType(_instants_as_text(kind.elementType))
         case TimestampType():
-            return parse_instant(value.try_cast("string"))
-    return value.try_cast(kind)
-
-
-def to_json_text(value: Column, kind: DataType) -> Column:
-    """Compact JSON that spells out nulls and writes timestamps as UTC instants."""
-    return F.to_json(_with_text_instants(value, kind), {"ignoreNullFields": "false"})
+            return StringType()
+    return kind
 
 
-def _with_text_instants(value: Column, kind: DataType) -> Column:
-    if "timestamp" not in kind.simpleString():
+def _map_instants(value: Column, kind: DataType, change: Callable[[Column], Column]) -> Column:
+    """Apply `change` wherever `kind` has a timestamp."""
+    if _instants_as_text(kind) == kind:
         return value
     match kind:
         case StructType():
-            fields = (_with_text_instants(value[f.name], f.dataType).alias(f.name) for f in kind)
+            fields = (_map_instants(value[f.name], f.dataType, change).alias(f.name) for f in kind)
             return F.when(value.isNotNull(), F.struct(*fields))
         case ArrayType():
-            return F.transform(value, lambda item: _with_text_instants(item, kind.elementType))
+            return F.transform(value, lambda item: _map_instants(item, kind.elementType, change))
         case TimestampType():
-            return format_instant(value)
+            return change(value)
     return value

@@ -44,6 +44,6 @@ def _screen_files(
     lines: DataFrame, table: Table, schema: StructType
 ) -> tuple[DataFrame, DataFrame]:
     report = Table(table.spark, f"{table.name}_rejected")
-    report.replace(ndjson.rejected_files(ndjson.parse_lines(lines), schema))
+    report.replace(ndjson.rejected_files(lines, schema))
     rejected = report.read()
-    return ndjson.parse_lines(ndjson.without_files(lines, rejected)), rejected
+    return ndjson.without_files(lines, rejected), rejected

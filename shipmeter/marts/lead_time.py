@@ -72,8 +72,7 @@ def process_time_history_by_team_name(
         pr.repository(), pr.merge_day().alias(DAY), pr.lead_hours().alias("hours")
     )
     windows = {lookback: _quartiles(""), short: _quartiles(f"_{short}d")}
-    series = rolling_stats(attribute_to_teams(facts, relation), [TEAM], "hours", windows)
-    return series.where(series[windows[short].count] > 0)
+    return rolling_stats(attribute_to_teams(facts, relation), [TEAM], "hours", windows)
 
 
 def _quartiles(suffix: str) -> Stats:

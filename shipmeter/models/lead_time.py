@@ -1,7 +1,7 @@
 """Predicting a pull request's lead time from what is known when it is opened.
 
-ln(1 + hours) is modelled as the overall median plus one effect each for the change's size,
-repository, author and kind. There is an effect for every repository and author, too many for the
+ln(1 + hours) is modelled as the overall median plus one effect each for the change's size, kind,
+repository and author. There is an effect for every repository and author, too many for the
 coefficient vector of a regression, so effects are fitted by grouping and applied by joining.
 """
 
@@ -35,9 +35,9 @@ def _factors() -> dict[str, Column]:
     """What the model may know, in the order of fitting. Sizes fall into bands of about 28%."""
     return {
         "size": F.floor(4 * F.log1p(F.greatest(pr.changed_lines(), F.lit(0)))),
+        "kind": DEFAULT_RULE.on_trunk().cast("int") + DEFAULT_RULE.matches().cast("int"),
         "repository_name": F.col("repository.nameWithOwner"),
         "login": F.coalesce("author.login", F.lit("")),
-        "kind": DEFAULT_RULE.on_trunk().cast("int") + DEFAULT_RULE.matches().cast("int"),
     }
 
 
@@ -66,8 +66,6 @@ class LeadTimeModel:
         effect = (F.sum(pull) / (F.count("*") + PRIOR_ROWS)).alias("effect")
         effects = {}
         for factor in factors:
-            if effects:
-                rows = checkpoint(rows)
             effects[factor] = checkpoint(rows.groupBy(factor).agg(effect))
             rows = (
                 lookup_join(rows, effects[factor], [factor])

@@ -43,7 +43,6 @@ def _features() -> dict[str, Column]:
         "account": F.when(pr.is_bot(), F.col("author.login")).otherwise(F.col("author.typename")),
         "size": magnitude(pr.changed_lines()),
         "time_open": magnitude(seconds_between("createdAt", "mergedAt")),
-        "time_coding": magnitude(seconds_between("firstCommittedAt", "createdAt")),
         "review_count": magnitude(F.col("reviews.totalCount")),
     }
     return {name: feature.cast("string") for name, feature in features.items()}
@@ -65,14 +64,16 @@ def score_missed_releases(
         .select("id", "mergedAt", "is_release", "label", *features)
     )
     is_history = F.col("mergedAt") < F.lit(to_instant(cut))
-    history, recent = merges.where(is_history), merges.where(~is_history)
+    # Merges that look alike are learnt from as one weighted row, so training time hardly grows.
+    history = checkpoint(merges.where(is_history).groupBy("label", *features).count())
+    recent = merges.where(~is_history)
 
-    release_share = _release_share(history)
+    release_share = _release_share(history, F.col("count"))
     if 0 < release_share < 1:
         hasher = FeatureHasher(
             inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
         )
-        learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+        learner = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
         recent = learner.fit(hasher.transform(history)).transform(hasher.transform(recent))
         score = vector_to_array(F.col("probability"))[1]
     else:
@@ -80,10 +81,11 @@ def score_missed_releases(
     scores = checkpoint(recent.select("id", "is_release", score.alias("release_score"), "label"))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="release_score", numBins=0)
-    ranked_rightly = evaluator.evaluate(scores) if 0 < _release_share(scores) < 1 else None
+    has_both = 0 < _release_share(scores, F.lit(1)) < 1
+    ranked_rightly = evaluator.evaluate(scores) if has_both else None
     log.info("share of pairs ranked rightly: %s", ranked_rightly)
     return ReleaseScores(scores.drop("label"), ranked_rightly)
 
 
-def _release_share(merges: DataFrame) -> float:
-    return merges.agg(F.avg("label")).first()[0] or 0.0
+def _release_share(merges: DataFrame, weight: Column) -> float:
+    return merges.agg(F.sum(weight * F.col("label")) / F.sum(weight)).first()[0] or 0.0

@@ -41,7 +41,7 @@ def cluster_repositories(
 ) -> DataFrame:
     """Each repository's `cluster_id`, from k-means on its standardised profile."""
     profiles = checkpoint(repository_profiles(pull_requests, min_rows))
-    if profiles.isEmpty():
+    if profiles.select(*FEATURES).distinct().count() < 2:
         return profiles.select(REPOSITORY, "pr_count", F.lit(0).alias("cluster_id"))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="profile"),

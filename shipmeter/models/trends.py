@@ -13,19 +13,22 @@ from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.quantiles import Stats, group_stats
 from shipmeter.operators.teams import attribute_to_teams
+from shipmeter.operators.versions import union_all
 from shipmeter.schemas import TEAM
 from shipmeter.session import checkpoint
 
-# A shift must hold for this many observed weeks on either side, and have this t statistic. The
-# statistic is the largest of about a hundred tried, hence the high bar.
+# A shift must hold for this many observed weeks on either side, and score this many standard
+# errors. It is the best of about a hundred dates tried, hence the high bar.
 MIN_WEEKS = 6
 MIN_SCORE = 4.5
 
 # A week with merges on fewer days than this was not imported in full and says nothing of deploys.
 MIN_IMPORTED_DAYS = 4
 
-# Keeps the statistic finite, and rounding errors harmless, on a series without noise.
-_VARIANCE_FLOOR = 1e-4
+# The least variance assumed of a week's signal. Without it, a steady lead time would shift on a
+# single hour, and a team that seldom deploys on a handful of releases.
+MIN_LEAD_TIME_NOISE = 0.01
+MIN_DEPLOY_NOISE = 0.1
 
 
 def weekly_team_figures(
@@ -62,7 +65,7 @@ def lead_time_change_points(
 ) -> DataFrame:
     """The Mondays on which a team's `lead_time_hours` or `deploys_per_week` shifted for good.
 
-    Each row has the mean weekly level and the number of weeks on either side, up to the
+    Each row has the typical weekly level and the number of weeks on either side, up to the
     neighbouring shifts. Lead times are compared as logarithms and counts as square roots, which
     evens out their noise. Weeks that the importer missed are not taken for weeks without deploys.
     """
@@ -73,6 +76,7 @@ def lead_time_change_points(
         .where(level.isNotNull())
         .withColumn("metric", F.lit("lead_time_hours"))
         .withColumn("signal", F.log1p(F.greatest(level, F.lit(0))))
+        .withColumn("min_noise", F.lit(MIN_LEAD_TIME_NOISE))
     )
     deploys = (
         _observed_weeks(figures, pull_requests)
@@ -80,12 +84,15 @@ def lead_time_change_points(
         .select(TEAM, "week_start", F.coalesce("deploy_count", F.lit(0.0)).alias("level"))
         .withColumn("metric", F.lit("deploys_per_week"))
         .withColumn("signal", F.sqrt(level + 3 / 8))
+        .withColumn("min_noise", F.lit(MIN_DEPLOY_NOISE))
     )
     keys = [TEAM, "metric"]
+    is_lead_time = F.col("metric") == "lead_time_hours"
+    typical = F.when(is_lead_time, F.expm1(F.avg("signal"))).otherwise(F.avg(level))
     segments = (
         split_at_shifts(lead_times.unionByName(deploys), keys, "week_start", "signal")
         .groupBy(*keys, F.col("segment").alias("change_date"))
-        .agg(F.avg(level).alias("level"), F.count("*").alias("weeks"), F.max("score").alias("score"))
+        .agg(typical.alias("level"), F.count("*").alias("weeks"), F.max("score").alias("score"))
     )
     in_order = Window.partitionBy(*keys).orderBy("change_date")
     return segments.select(
@@ -114,36 +121,45 @@ def _observed_weeks(figures: DataFrame, pull_requests: DataFrame) -> DataFrame:
 
 
 def split_at_shifts(points: DataFrame, keys: Sequence[str], time: str, signal: str) -> DataFrame:
-    """Binary segmentation of all series at once.
+    """Binary segmentation of all series at once; `points` also has a positive `min_noise`.
 
     Adds `segment`, the time at which the point's segment starts, and the `score` of the shift
     there; both are null in a series' first segment. Each pass cuts every segment at its most
-    convincing shift in mean, until none is left.
+    convincing shift in mean, and the next looks only at the pieces.
     """
+    # Noise is judged from the steps between neighbours, which the shifts themselves hardly change.
+    step = F.col(signal) - F.lag(signal).over(Window.partitionBy(*keys).orderBy(time))
+    noise = F.avg(F.col("_step") ** 2 / 2).over(Window.partitionBy(*keys))
+    points = points.withColumn("_step", step).withColumns(
+        {
+            "_noise": F.greatest(noise, "min_noise"),
+            "segment": F.lit(None).cast(points.schema[time].dataType),
+            "score": F.lit(None).cast("double"),
+        }
+    )
+    settled = []
+    while not settled or not points.isEmpty():
+        cut = checkpoint(_cut_segments(points, keys, time, signal))
+        settled.append(cut.where(F.col("_cut").isNull()))
+        points = cut.where(F.col("_cut").isNotNull())
+    return union_all(*settled).drop("_step", "_noise", "_cut")
+
+
+def _cut_segments(points: DataFrame, keys: Sequence[str], time: str, signal: str) -> DataFrame:
+    """Note each segment's best `_cut`, if it has one, and start a new segment there."""
     segment = Window.partitionBy(*keys, "segment").orderBy(time)
     before = segment.rowsBetween(Window.unboundedPreceding, -1)
     whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, left = F.count("*").over(whole), F.count("*").over(before)
     offset = F.avg(signal).over(before) - F.avg(signal).over(whole)
-    explained = F.try_divide(offset * offset * left * size, size - left)
-    noise = F.try_divide(F.var_pop(signal).over(whole) * size - explained, size - 2)
-    statistic = F.sqrt(explained / F.greatest(noise, F.lit(_VARIANCE_FLOOR)))
-    convincing = (F.least(left, size - left) >= MIN_WEEKS) & (statistic >= MIN_SCORE)
-    candidate = F.when(convincing, F.struct(statistic.alias("score"), F.col(time).alias("segment")))
+    score = F.abs(offset) * F.sqrt(left * size / (size - left) / F.col("_noise"))
+    convincing = (F.least(left, size - left) >= MIN_WEEKS) & (score >= MIN_SCORE)
+    candidate = F.when(convincing, F.struct(score.alias("score"), F.col(time).alias("segment")))
 
-    points = points.withColumns(
-        {
-            "segment": F.lit(None).cast(points.schema[time].dataType),
-            "score": F.lit(None).cast("double"),
-        }
-    )
     is_cut_off = F.col(time) >= F.col("_cut.segment")
     moved = {
         name: F.when(is_cut_off, F.col("_cut")[name]).otherwise(F.col(name))
         for name in ("segment", "score")
     }
-    while True:
-        best = points.withColumn("_cut", candidate).withColumn("_cut", F.max("_cut").over(whole))
-        points = checkpoint(best.withColumns(moved))
-        if points.where(F.col("_cut").isNotNull()).isEmpty():
-            return points.drop("_cut")
+    best = points.withColumn("_cut", candidate).withColumn("_cut", F.max("_cut").over(whole))
+    return best.withColumns(moved)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmeter.session import shuffle_partitions
+from shipmeter.session import checkpoint, shuffle_partitions
 
 # What a row costs in a broadcast hash table beyond the text of its values.
 _BYTES_PER_ROW = 32
@@ -59,9 +59,12 @@ def salted_join(
     partitions = shuffle_partitions(facts.sparkSession)
     sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    hot = sizes.select(*on, F.ceil(share * partitions).alias("_salts")).where("_salts > 1")
-    salts = F.coalesce("_salts", F.lit(1))
+    needs = sizes.select(*on, F.ceil(share * partitions).alias("_salts"))
+    hot = checkpoint(needs.where(F.col("_salts") > 1))
+    if hot.isEmpty():
+        return facts.join(lookup, on, how)
 
+    salts = F.coalesce("_salts", F.lit(1))
     dealt = join_null_safe(facts, F.broadcast(hot), on, "left")
     dealt = dealt.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
     repeated = join_null_safe(lookup, F.broadcast(hot), on, "left")

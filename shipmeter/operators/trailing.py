@@ -42,7 +42,7 @@ def rolling_stats(
 
     `facts` has a `day`, the keys and a whole-number column `value`. `windows` maps lookbacks to
     what they report. The series ends at `end`, by default at the latest day of any key. A row
-    exists if the longest window is not empty; an empty shorter one has a count of 0.
+    exists only if none of its windows is empty.
     """
     sums = [name for stats in windows.values() for name in stats.sums]
     counts = quantiles.value_counts(facts, [*keys, DAY], value, sums)
@@ -87,11 +87,9 @@ def trailing_members(facts: DataFrame, lookback: int, last: Column | None = None
     return facts.withColumn("_dates", dates).withColumn(DATE, F.explode("_dates")).drop("_dates")
 
 
-def combine_windows(
-    long: DataFrame, short: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Two aggregated series side by side, matched on `date` and the keys."""
-    return join_null_safe(long, short, [DATE, *keys], how)
+def combine_windows(long: DataFrame, short: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two aggregated series side by side, for each `date` and key that both have."""
+    return join_null_safe(long, short, [DATE, *keys])
 
 
 def _by_sorting(
@@ -109,7 +107,7 @@ def _by_sorting(
         )
     )
     next_day = F.lead(DAY).over(Window.partitionBy(*keys).orderBy(DAY))
-    quiet_until = F.least(F.date_sub(next_day, 1), F.date_add(DAY, max(windows)), last)
+    quiet_until = F.least(F.date_sub(next_day, 1), F.date_add(DAY, min(windows)), last)
     own_day = F.col(DATE) == F.col(DAY)
     dates = (
         days.withColumn("_until", quiet_until)
@@ -123,7 +121,7 @@ def _by_sorting(
         frame = Window.partitionBy(*keys).orderBy("_day_number").rangeBetween(-lookback, 0)
         values = f"_values_{lookback}"
         gathered[values] = F.sort_array(F.flatten(F.collect_list(VALUE).over(frame)))
-        gathered[stats.count] = F.coalesce(F.sum(FREQUENCY).over(frame), F.lit(0))
+        gathered[stats.count] = F.sum(FREQUENCY).over(frame)
         gathered.update({name: F.sum(name).over(frame) for name in stats.sums})
         for name, fraction in stats.quantiles.items():
             picked[name] = quantiles.sorted_quantile(F.col(values), fraction)
@@ -133,15 +131,12 @@ def _by_sorting(
 def _by_selection(
     counts: DataFrame, keys: Sequence[str], windows: Mapping[int, Stats], last: Column
 ) -> DataFrame:
-    """Each window on its own, the shorter ones then joined to the longest."""
+    """Each window on its own, by way of buckets as in `quantiles`."""
     counts = counts.withColumn(BUCKET, quantiles.bucket())
     series = (
-        _select_window(counts, keys, lookback, windows[lookback], last)
-        for lookback in sorted(windows, reverse=True)
+        _select_window(counts, keys, lookback, stats, last) for lookback, stats in windows.items()
     )
-    combined = reduce(partial(combine_windows, keys=keys, how="left"), series)
-    filled = combined.fillna(0, [stats.count for stats in windows.values()])
-    return filled.select(_columns(keys, windows))
+    return reduce(partial(combine_windows, keys=keys), series).select(_columns(keys, windows))
 
 
 def _select_window(

@@ -154,7 +154,7 @@ def load_ndjson_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_load_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types of every load file."""
-    return inference.file_fields(ndjson.parse_lines(Snapshot(spark, folder).read("pr_load_lines")))
+    return inference.file_fields(Snapshot(spark, folder).read("pr_load_lines"))
 
 
 def append_with_new_fields(spark: SparkSession, folder: str) -> DataFrame:

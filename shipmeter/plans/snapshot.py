@@ -29,6 +29,10 @@ TABLES: dict[str, StructType] = {
     "pr_load_lines": schemas.LOAD_LINES,
 }
 
+# JSON packs so well that a file which Spark thinks small can keep a core parsing for minutes.
+# These tables are spread by their keys when they have fewer files than there are cores.
+_JSON_TABLE_KEYS = {"pr_search_pages": ["page_id"], "pr_load_lines": ["file_id", "line_no"]}
+
 # Below this many pull requests, daily partitions would be files of a few megabytes at most.
 DAILY_PARTITION_ROWS = 100_000_000
 
@@ -48,7 +52,11 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _JSON_TABLE_KEYS and len(rows.inputFiles()) < cores:
+            return rows.repartition(cores, *_JSON_TABLE_KEYS[name])
+        return rows
 
     @cached_property
     def pull_requests(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What each plan returns, stated plainly in DuckDB SQL over views named after the snapshot's tables.
+"""What each plan returns, stated plainly in DuckDB SQL over views of the snapshot's tables.
 
 The statements favour being obviously right over being fast. Tests compare the plans with them.
 """
@@ -8,34 +8,30 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_FOLDER = files(__name__)
 
+def statements() -> dict[str, str]:
+    """The statement of each plan that has one, preceded by the `shared` relations that it uses."""
+    shared = _read_folder("shared")
+    found = {name: _with_shared(text, shared) for name, text in _read_folder().items()}
+    return {**found, "stream_process_time_history": found["process_time_history"]}
 
-def names() -> list[str]:
-    """The plans that have a statement."""
-    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if _is_sql(file.name))
 
+def _read_folder(*path: str) -> dict[str, str]:
+    entries = sorted(files(__name__).joinpath(*path).iterdir(), key=lambda entry: entry.name)
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in entries
+        if entry.name.endswith(".sql")
+    }
 
-def statement(name: str) -> str:
-    """The statement for the plan `name`, preceded by the `shared` relations that it uses."""
-    text = _read(f"{name}.sql")
-    shared = ",\n".join(f"{key} AS (\n{body})" for key, body in _shared_in(text).items())
-    return f"WITH {shared}\nSELECT * FROM (\n{text})" if shared else text
 
+def _with_shared(text: str, shared: dict[str, str]) -> str:
+    needed = dict.fromkeys(_needed(text, shared))
+    relations = ",\n".join(f"{name} AS (\n{shared[name]})" for name in needed)
+    return f"WITH {relations}\nSELECT * FROM (\n{text})" if relations else text
 
-def _shared_in(text: str) -> dict[str, str]:
-    """The shared relations that `text` reads, each after those that it reads itself."""
-    found: dict[str, str] = {}
-    for relation in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-        if (_FOLDER / "shared" / f"{relation}.sql").is_file():
-            body = _read(f"shared/{relation}.sql")
-            found |= _shared_in(body) | {relation: body}
-    return found
-
-
-def _is_sql(file_name: str) -> bool:
-    return file_name.endswith(".sql")
 
-
-def _read(path: str) -> str:
-    return _FOLDER.joinpath(path).read_text(encoding="utf-8")
+def _needed(text: str, shared: dict[str, str]) -> list[str]:
+    """The shared relations that `text` reads, each after those that it reads itself."""
+    read = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", text) if name in shared]
+    return [needed for name in read for needed in (*_needed(shared[name], shared), name)]

@@ -19,14 +19,16 @@ from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.versions import union_all
 from shipmeter.session import checkpoint
 from shipmeter.sources.evolution import widen
+from shipmeter.sources.ndjson import parse_lines
 
 # A load with more fields than this has data in its keys, and fails instead of flooding the catalog.
 MAX_FIELDS = 10_000
 
 _LEVELS_PER_PASS = 2
+_TYPE_BITS = {name: 1 << index for index, name in enumerate(json_values.SCALAR_TYPES)}
 
 
-def file_fields(parsed: DataFrame) -> DataFrame:
+def file_fields(lines: DataFrame) -> DataFrame:
     """Each file's leaf fields, with their type, how many lines have them, and where they are new.
 
     Paths read like `author.login` and `labelNames[]`. Values that share no type make a `string`.
@@ -34,7 +36,7 @@ def file_fields(parsed: DataFrame) -> DataFrame:
     steps = F.transform("steps", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
     path = F.substr(F.array_join(steps, ""), F.lit(2))
     fields = checkpoint(
-        _leaves(parsed)
+        _leaves(lines)
         .groupBy("file_id", path.alias("path"))
         .agg(F.bit_or("types").alias("types"), F.sum("lines").alias("line_count"))
     )
@@ -48,13 +50,13 @@ def file_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def discover_schema(parsed: DataFrame, known: StructType) -> StructType:
+def discover_schema(lines: DataFrame, known: StructType) -> StructType:
     """`known`, extended by every field to which some line gives a value.
 
     New fields are added in the order of their names, so the order of files does not matter. A new
     field whose values share no type raises `SchemaError`.
     """
-    per_field = _leaves(parsed).groupBy("steps").agg(_shared_type(F.bit_or("types")))
+    per_field = _leaves(lines).groupBy("steps").agg(_shared_type(F.bit_or("types")))
     found = per_field.orderBy("steps").take(MAX_FIELDS + 1)
     if len(found) > MAX_FIELDS:
         raise SchemaError(f"the load files have more than {MAX_FIELDS} fields")
@@ -63,66 +65,83 @@ def discover_schema(parsed: DataFrame, known: StructType) -> StructType:
         if _declares(known, steps):
             continue
         if type_name is None:
-            raise SchemaError(f"the values of new field {'.'.join(filter(None, steps))} differ in type")
+            name = ".".join(filter(None, steps))
+            raise SchemaError(f"the values of the new field {name} differ in type")
         leaf = json_values.SCALAR_TYPES[type_name]
         schema = widen(schema, reduce(_enclose, reversed(steps), leaf))
     return schema
 
 
-def _leaves(parsed: DataFrame) -> DataFrame:
+def _leaves(lines: DataFrame) -> DataFrame:
     """Per file and leaf, the `types` seen, as bits, and the number of `lines` with a value.
 
     A leaf is named by its `steps`: object keys, and null for a step into a list. Each pass goes a
     few levels down, and another follows only if something is nested deeper.
     """
-    values = parsed.where(F.col("value").isNotNull()).select(
-        "file_id", "line_no", F.array().cast("array<string>").alias("steps"), "value"
+    values = parse_lines(lines).select(
+        "file_id",
+        "line_no",
+        F.array().cast("array<string>").alias("steps"),
+        "value",
+        F.lit("OBJECT").alias("stored"),
+        F.lit(False).alias("in_list"),
     )
     tallies = []
     while not tallies or not tallies[-1].where("nested").isEmpty():
         for _ in range(_LEVELS_PER_PASS):
             values = _descend(values)
         tallies.append(checkpoint(_tally(values)))
-        values = values.where(json_values.scalar_type(F.col("value")).isNull())
+        values = values.where(_is_object() | _is_list())
     return union_all(*tallies).where(F.col("lines") > 0)
 
 
-def _descend(values: DataFrame) -> DataFrame:
-    """Replace each object or list by its non-null children; scalars stay."""
-    value, steps = F.col("value"), F.col("steps")
+def _is_object() -> Column:
+    return F.col("stored").startswith("OBJECT")
+
 
-    def child(key: Column, item: Column) -> Column:
-        return F.struct(F.concat(steps, F.array(key)).alias("steps"), item.alias("value"))
+def _is_list() -> Column:
+    return F.col("stored").startswith("ARRAY")
 
-    in_list = F.lit(None).cast("string")
-    children = F.coalesce(
-        F.transform(F.map_entries(json_values.members(value)), lambda e: child(e.key, e.value)),
-        F.transform(json_values.elements(value), lambda item: child(in_list, item)),
-        F.array(F.struct(steps, value)),
+
+def _descend(values: DataFrame) -> DataFrame:
+    """Replace each object or list by its children, or by a null if it has none; scalars stay."""
+    value = F.col("value")
+    members = F.explode_outer(F.when(_is_object(), json_values.members(value)))
+    elements = F.explode_outer(F.when(_is_list(), json_values.elements(value)))
+    child = F.coalesce("member", "element")
+    below = {
+        "steps": F.concat("steps", F.array("key")),
+        "value": child,
+        "stored": json_values.stored_type(child),
+        "in_list": F.col("in_list") | _is_list(),
+    }
+    is_nested = _is_object() | _is_list()
+    moved = (F.when(is_nested, new).otherwise(F.col(old)).alias(old) for old, new in below.items())
+    return (
+        values.select("*", members.alias("key", "member"))
+        .withColumn("element", elements)
+        .select("file_id", "line_no", *moved)
     )
-    opened = values.select("file_id", "line_no", F.inline(children))
-    return opened.where(~json_values.is_absent(value))
 
 
 def _tally(values: DataFrame) -> DataFrame:
     """Only inside a list can one line have several values of a leaf, to be counted once."""
-    names = F.array(*map(F.lit, json_values.SCALAR_TYPES))
-    position = F.array_position(names, json_values.scalar_type(F.col("value"))).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1), position - 1)
-    listed_in = F.when(F.exists("steps", F.isnull), F.col("line_no"))
-    lines = F.when(F.col("listed_in").isNull(), F.col("values")).otherwise(F.sign("values"))
+    type_name = json_values.scalar_type(F.col("value"), F.col("stored"))
+    bit = F.map_from_arrays(F.lit(list(_TYPE_BITS)), F.lit(list(_TYPE_BITS.values())))[type_name]
+    listed_in = F.when(F.col("in_list"), F.col("line_no"))
+    lines = F.when(F.col("listed_in").isNull(), F.col("values")).when(F.col("values") > 0, 1)
     return (
         values.withColumn("bit", bit)
         .groupBy("file_id", "steps", listed_in.alias("listed_in"))
         .agg(
             F.bit_or("bit").alias("types"),
             F.count("bit").alias("values"),
-            F.bool_or(F.col("bit").isNull()).alias("nested"),
+            F.bool_or(_is_object() | _is_list()).alias("nested"),
         )
         .groupBy("file_id", "steps")
         .agg(
             F.bit_or("types").alias("types"),
-            F.sum(lines.cast("long")).alias("lines"),
+            F.sum(lines).alias("lines"),
             F.bool_or("nested").alias("nested"),
         )
     )
@@ -130,9 +149,8 @@ def _tally(values: DataFrame) -> DataFrame:
 
 def _shared_type(types: Column) -> Column:
     """The name of the one type that fits a set of type bits; null if there is none."""
-    bits = {name: 1 << index for index, name in enumerate(json_values.SCALAR_TYPES)}
-    shared = F.when(types == bits["bigint"] + bits["double"], "double")
-    for name, bit in bits.items():
+    shared = F.when(types == _TYPE_BITS["bigint"] + _TYPE_BITS["double"], "double")
+    for name, bit in _TYPE_BITS.items():
         shared = shared.when(types == bit, name)
     return shared
 

@@ -17,28 +17,33 @@ from shipmeter.session import checkpoint
 
 
 def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a folder of UTF-8 load files.
+    """The numbered lines of the UTF-8 files anywhere under `folder`, each with its `file_path`.
 
-    A file sits in a sub-folder `file_id=<number>`, whole or cut into parts whose names sort in
-    order. Lines are numbered within each block that a task reads, and the blocks' lengths then
-    give every block its offset, so no file passes through a single task.
+    What lies in a sub-folder `file_id=<number>` is one file with that id, cut into parts whose
+    names sort in order. Any other file stands alone, and its id is the hash of its path. Lines are
+    numbered within each block that a task reads, and then shifted by the lengths of the earlier
+    blocks, so no file passes through a single task.
     """
-    reader = spark.read.schema("value string, file_id bigint").option("lineSep", "\n")
+    block = ["file_path", "file_block_start"]
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = checkpoint(
-        reader.text(folder).select(
-            "file_id",
-            F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
+        text.select(
+            *(f"_metadata.{name}" for name in block),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
         )
     )
-    blocks = lines.groupBy("file_id", "block").agg(
-        F.count("*").alias("length"), F.max("serial").alias("last_serial")
+    given_id = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long")
+    last_line_no = F.sum("length").over(Window.partitionBy("file_id").orderBy(*block))
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
+        .withColumn("file_id", F.coalesce(given_id, F.xxhash64("file_path")))
+        .select(*block, "file_id", (last_line_no - F.col("last_serial")).alias("shift"))
+    )
+    return lookup_join(lines, checkpoint(blocks), block).select(
+        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "file_path"
     )
-    last_line_no = F.sum("length").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    numbered = lookup_join(lines, checkpoint(shifts), ["file_id", "block"])
-    return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
 def write_load_files(lines: DataFrame, folder: str) -> None:
@@ -49,38 +54,38 @@ def write_load_files(lines: DataFrame, folder: str) -> None:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines, each with its JSON `value`; that is null unless the line is an object."""
-    filled = lines.where(~F.col("line").isin("", "\r"))
     is_object = F.col("line").rlike(r"\A\s*\{")
     value = F.when(is_object, json_values.parse_value(F.col("line")))
-    return with_computed_once(filled, "value", value)
+    return with_computed_once(_non_empty(lines), "value", value)
+
+
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("line").isin("", "\r"))
 
 
-def rejected_files(parsed: DataFrame, schema: StructType) -> DataFrame:
+def rejected_files(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row per file with a bad line: how many there are, the first one, and what is wrong."""
     value = F.col("value")
     problem = F.when(value.isNull(), "not a JSON object")
     for field in schema:
         fits = json_values.conforms(json_values.member(value, field.name), field.dataType)
         problem = problem.when(~fits, f"{field.name} is not {field.dataType.simpleString()}")
-    bad = with_computed_once(parsed, "problem", problem).where(F.col("problem").isNotNull())
-    first = F.min(F.struct("line_no", "problem", "line")).alias("first")
+    bad = with_computed_once(parse_lines(lines), "problem", problem).dropna(subset="problem")
+    details = (name for name in lines.columns if name not in ("file_id", "line_no"))
+    first = F.min(F.struct("line_no", "problem", *details)).alias("first")
     per_file = bad.groupBy("file_id").agg(F.count("*").alias("bad_lines"), first)
     return per_file.select("file_id", "bad_lines", "first.*")
 
 
-def without_files(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
+def without_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     """The lines of all files but the rejected ones."""
-    return lookup_join(parsed, rejected.select("file_id"), ["file_id"], "left_anti")
+    return lookup_join(lines, rejected.select("file_id"), ["file_id"], "left_anti")
 
 
-def typed_rows(parsed: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+def typed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """Checked lines as rows of `schema`. Absent fields are null and unknown ones are ignored."""
-    value = F.col("value")
-    columns = (
-        json_values.convert(json_values.member(value, field.name), field.dataType).alias(field.name)
-        for field in schema
-    )
-    return parsed.select(*keep, *columns)
+    row = json_values.from_json_text(F.col("line"), schema)
+    return with_computed_once(_non_empty(lines), "_row", row).select(*keep, "_row.*")
 
 
 def write_ndjson(rows: DataFrame, folder: str) -> None:

@@ -39,10 +39,24 @@ def read_page_files(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.schema(schema).options(**_FILE_OPTIONS).json(folder)
 
 
+def read_bare_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages from files that hold nothing but one response per line.
+
+    A page counts as fetched when its file was last changed, and the folder as one team listing.
+    """
+    pages = spark.read.text(folder).select(
+        F.monotonically_increasing_id().alias("page_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+    newest = pages.agg(F.max("fetched_at")).scalar()
+    return pages.where(F.col("body") != "").withColumn("refreshed_at", newest)
+
+
 def stream_page_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """The same as a stream that picks up new files, a bounded number at a time."""
+    """`read_page_files` as a stream that picks up new files, a bounded number at a time."""
     reader = spark.readStream.schema(schema).options(**_FILE_OPTIONS)
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
 

@@ -27,7 +27,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Fail unless `result` is what `statement` gives on the snapshot in `folder`."""
     with connect(folder) as connection:
-        expected = connection.execute(statement).to_arrow_table()
+        expected = connection.sql(statement).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     actual = result.toArrow()
     assert actual.num_rows == expected.num_rows
