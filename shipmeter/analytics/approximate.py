@@ -43,7 +43,7 @@ def daily_lead_time_summaries(pull_requests: DataFrame) -> DataFrame:
 def team_lead_time_from_summaries(
     summaries: DataFrame, owners: DataFrame, unit: str = "quarter"
 ) -> DataFrame:
-    """Each team's estimated lead time per `week`, `month`, `quarter` or `year`, without the facts."""
+    """Each team's estimated lead time per `week`, `month`, `quarter` or `year`."""
     return (
         attribute_to_teams(summaries, owners)
         .groupBy(TEAM, F.trunc(DAY, unit).alias(f"{unit}_start"))
@@ -61,11 +61,7 @@ def approx_active_contributors(
         "active_developers": F.col("author.login"),
         "active_repositories": F.col("repository.nameWithOwner"),
     }
-    # Sketches pass over empty text, so they are given its hash.
-    sketches = (
-        F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), DISTINCT_SKETCH_BITS).alias(name)
-        for name, text in counted.items()
-    )
+    sketches = (_distinct_sketch(text).alias(name) for name, text in counted.items())
     daily = (
         exclude_bots(pull_requests)
         .groupBy(pr.merge_day().alias(DAY))
@@ -76,6 +72,11 @@ def approx_active_contributors(
     return windows.agg(F.sum("pr_count").alias("pr_count"), *estimates)
 
 
+def _distinct_sketch(text: Column) -> Column:
+    """The sketch would pass over empty text, so it is given hashes."""
+    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), DISTINCT_SKETCH_BITS)
+
+
 def _lead_time_sketches(pull_requests: DataFrame, *keys: Column) -> DataFrame:
     sketch = F.kll_sketch_agg_bigint(pr.lead_seconds(), QUANTILE_SKETCH_SIZE)
     return (
@@ -92,7 +93,7 @@ def _merged_sketches() -> tuple[Column, Column]:
 
 def _over_windows(daily: DataFrame, lookback: int) -> DataFrame:
     daily = checkpoint(daily)
-    return trailing_members(daily, lookback, daily.agg(F.max(DAY)).scalar())
+    return trailing_members(daily, lookback, daily.agg(F.max(DAY)).first()[0])
 
 
 def _hours(fraction: float) -> Column:

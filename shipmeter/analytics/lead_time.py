@@ -36,7 +36,8 @@ def lead_time_rollup(pull_requests: DataFrame) -> DataFrame:
         pr.lead_seconds().alias("seconds"),
     )
     stats = Stats("pr_count", {"hours_median": 0.5, "hours_90pctile": 0.9})
-    groups = group_stats(facts, ["quarter_start", "scope", "scope_name"], "seconds", stats)
+    keys = ["quarter_start", "scope", "scope_name"]
+    groups = group_stats(facts, keys, "seconds", stats, reread=True)
     return groups.withColumns(in_hours(*stats.quantiles))
 
 
@@ -56,7 +57,7 @@ def lead_time_by_size_and_reviews(pull_requests: DataFrame) -> DataFrame:
         .withColumn("size_class", _with_subtotal(size))
         .withColumn("review_class", _with_subtotal(reviewed))
     )
-    groups = group_stats(facts, ["size_class", "review_class"], "seconds", QUARTILES)
+    groups = group_stats(facts, ["size_class", "review_class"], "seconds", QUARTILES, reread=True)
     return groups.withColumns(in_hours(*QUARTILES.quantiles))
 
 
@@ -74,7 +75,7 @@ def lead_time_by_label(pull_requests: DataFrame) -> DataFrame:
         pr.lead_seconds().alias("seconds"),
     )
     stats = Stats("pr_count", {"hours_median": 0.5})
-    groups = checkpoint(group_stats(facts, ["label", "month_start"], "seconds", stats))
+    groups = checkpoint(group_stats(facts, ["label", "month_start"], "seconds", stats, reread=True))
     is_total = F.col("label").isNull()
     totals = groups.where(is_total).select("month_start", F.col("pr_count").alias("total"))
     return (
@@ -156,7 +157,7 @@ def _is_slow() -> Column:
 def slowest_pull_requests(
     pull_requests: DataFrame, owners: DataFrame, limit: int = 10
 ) -> DataFrame:
-    """Each team's slowest pull requests of each month. A repeated id counts once, at its slowest."""
+    """Each team's slowest pull requests of each month. An id counts once, at its slowest."""
     timed = _timed(pull_requests.where(F.col("firstCommittedAt").isNotNull()))
     per_id = (
         attribute_to_teams(timed, owners)

@@ -19,7 +19,7 @@ from shipmeter.session import checkpoint
 
 
 def ownership_coverage(pull_requests: DataFrame, teams: DataFrame, shown: DataFrame) -> DataFrame:
-    """Every repository with its owners: `unowned`, `hidden` from the charts, `single` or `shared`."""
+    """Every repository with its owners: `unowned`, `hidden` from charts, `single` or `shared`."""
     flags = shown.select(TEAM, F.lit(True).alias("is_shown")).distinct()
     owned = (
         lookup_join(ownership_pairs(teams), flags, [TEAM], "left")

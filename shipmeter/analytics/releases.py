@@ -43,7 +43,7 @@ def deploy_window_members(
 ) -> DataFrame:
     """The releases behind each date of the deploy series."""
     releases = with_merge_date(filter_releases(pull_requests, rule), DAY)
-    return trailing_members(releases, lookback, F.lit(today or utc_today())).select(
+    return trailing_members(releases, lookback, today or utc_today()).select(
         DATE,
         "id",
         pr.repository(),

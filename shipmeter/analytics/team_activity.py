@@ -93,7 +93,7 @@ def deploys_per_developer_history(
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Each team's trailing deploys per active developer, so that teams of any size compare."""
-    last = F.lit(today or utc_today())
+    today = today or utc_today()
     facts = pull_requests.select(
         pr.repository(),
         pr.merge_day().alias(DAY),
@@ -105,9 +105,9 @@ def deploys_per_developer_history(
         .groupBy(TEAM, "developer", DAY)
         .agg(F.count_if("is_release").alias("deploy_count"))
     )
-    active = distinct_window_spans(days, [TEAM], "developer", lookback, last)
+    active = distinct_window_spans(days, [TEAM], "developer", lookback, today)
     spans = union_all(
-        window_spans(days, lookback, last), active.withColumn("active_developers", F.lit(1))
+        window_spans(days, lookback, today), active.withColumn("active_developers", F.lit(1))
     )
     return daily_totals(spans, [TEAM], ["active_developers", "deploy_count"]).withColumn(
         "deploys_per_developer", F.try_divide("deploy_count", "active_developers")

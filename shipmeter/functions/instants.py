@@ -79,7 +79,7 @@ def parse_moment(text: Column) -> Column:
 
 
 def format_instant(instant: Column) -> Column:
-    """UTC text like `2024-03-09T12:00:00Z`, with six fraction digits only if there is a fraction."""
+    """UTC text like `2024-03-09T12:00:00Z`, with six more digits if there is a fraction."""
     second = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY))
     fraction = F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_SECOND))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import in_hours
 from shipmeter.operators.pull_requests import exclude_bots, with_lead_time
-from shipmeter.operators.quantiles import VALUE, Stats, value_counts
+from shipmeter.operators.quantiles import Stats, counted_singly
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import (
     DAY,
@@ -24,26 +24,25 @@ from shipmeter.operators.trailing import (
     rolling_stats_of_counts,
 )
 from shipmeter.schemas import TEAM
-from shipmeter.session import checkpoint
 
 
 def process_time_history(pull_requests: DataFrame, lookback: int = LONG_LOOKBACK) -> DataFrame:
     """The organisation's trailing count and median lead time, daily up to the latest merge."""
-    return history_of_lead_times(checkpoint(daily_lead_times(pull_requests)), lookback)
+    return history_of_lead_times(lead_times(pull_requests), lookback)
 
 
-def daily_lead_times(pull_requests: DataFrame) -> DataFrame:
-    """How often each lead time in seconds occurs on each merge day."""
+def lead_times(pull_requests: DataFrame) -> DataFrame:
+    """The merge `day` and lead time in seconds of each pull request, as value counts."""
     facts = exclude_bots(pull_requests).select(
-        pr.merge_day().alias(DAY), pr.lead_seconds().alias(VALUE)
+        pr.merge_day().alias(DAY), pr.lead_seconds().alias("seconds")
     )
-    return value_counts(facts, [DAY], VALUE)
+    return counted_singly(facts, [DAY], "seconds")
 
 
 def history_of_lead_times(
     counts: DataFrame, lookback: int = LONG_LOOKBACK, end: date | None = None
 ) -> DataFrame:
-    """`process_time_history` from stored or checkpointed `daily_lead_times`."""
+    """`process_time_history` from `lead_times`, whether added up or not."""
     stats = Stats("pr_count", {"process_time_hour_median": 0.5})
     series = rolling_stats_of_counts(counts, [], {lookback: stats}, end)
     return series.withColumns(in_hours(*stats.quantiles))

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
-from shipmeter.marts.lead_time import daily_lead_times, history_of_lead_times, process_time_history
+from shipmeter.marts.lead_time import history_of_lead_times, lead_times, process_time_history
 from shipmeter.operators.pull_requests import exclude_bots
 from shipmeter.operators.trailing import DATE, LONG_LOOKBACK
 from shipmeter.periods import Period, spread_days
-from shipmeter.session import checkpoint
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table
 
@@ -30,7 +29,7 @@ def refresh_after_reload(
         return
 
     def lead_times_of(days: Iterable[date]) -> DataFrame:
-        return checkpoint(daily_lead_times(facts.read_around(days)))
+        return lead_times(facts.read_around(days))
 
     refresh_dates(mart, lead_times_of, reloaded.days(), _last_merge_day(facts), lookback)
 
@@ -44,7 +43,7 @@ def refresh_dates(
 ) -> None:
     """Recompute the dates of `mart` that `changed_days` can affect, and keep its other rows.
 
-    `lead_times_of` gives the `daily_lead_times` of at least the days asked for. `end` is the new
+    `lead_times_of` gives the `lead_times` of at least the days asked for. `end` is the new
     last date of the series, or None if no facts are left. When it moves, the series gains or
     loses dates whose own windows did not change.
     """

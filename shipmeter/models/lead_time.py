@@ -55,9 +55,8 @@ class LeadTimeModel:
         rows = checkpoint(
             pull_requests.withColumns(factors).select(*factors, pr.lead_seconds().alias("seconds"))
         )
-        overall = group_stats(
-            rows.withColumn("all", F.lit(True)), ["all"], "seconds", Stats("rows", {"median": 0.5})
-        ).first()
+        one_group, median = rows.withColumn("all", F.lit(True)), Stats("rows", {"median": 0.5})
+        overall = group_stats(one_group, ["all"], "seconds", median, reread=True).first()
         median_hours = overall["median"] / SECONDS_PER_HOUR if overall else 0.0
 
         target = F.log1p(F.col("seconds") / SECONDS_PER_HOUR) - log1p(median_hours)

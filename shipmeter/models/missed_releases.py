@@ -26,7 +26,7 @@ HASHED_FEATURES = 1 << 14
 
 @dataclass(frozen=True)
 class ReleaseScores:
-    """The scores, and the share of release and non-release pairs that they put in the right order."""
+    """The scores, and the share of release and non-release pairs that they rank rightly."""
 
     scores: DataFrame
     pairs_ranked_rightly: float | None

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipmeter.functions.instants import utc_date
+from shipmeter.functions.instants import SECONDS_PER_HOUR
 from shipmeter.operators.joins import lookup_join
 from shipmeter.session import checkpoint
 
@@ -25,8 +25,8 @@ def with_next_event(
     The struct holds the event's time and then its other columns, whose smallest values settle
     ties. It is null if no event follows.
 
-    Rows and events are reduced to distinct instants, and these are sorted one day at a time. What
-    follows the end of a day comes from a summary with one row per key and day.
+    Rows and events are reduced to distinct instants, and these are sorted one hour at a time. What
+    follows the end of an hour comes from a summary with one row per key and hour.
     """
     details = [column for column in events.columns if column not in (*keys, time)]
     asked = rows.select(*keys, time, F.lit(True).alias("_asked"))
@@ -36,27 +36,27 @@ def with_next_event(
         .where(F.col(time).isNotNull())
         .groupBy(*keys, time)
         .agg(F.min(name).alias(name), F.max("_asked").alias("_asked"))
-    ).withColumn("_day", utc_date(time))
+    ).withColumn("_hour", _hour(time))
 
-    later_days = (
+    later_hours = (
         Window.partitionBy(*keys)
-        .orderBy(F.desc("_day"))
+        .orderBy(F.desc("_hour"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    day_ends = (
-        instants.groupBy(*keys, "_day")
+    hour_ends = (
+        instants.groupBy(*keys, "_hour")
         .agg(F.min(name).alias(name))
-        .withColumn(name, F.min(name).over(later_days))
+        .withColumn(name, F.min(name).over(later_hours))
         .where(F.col(name).isNotNull())
     )
-    rest_of_day = (
-        Window.partitionBy(*keys, "_day")
+    rest_of_hour = (
+        Window.partitionBy(*keys, "_hour")
         .orderBy(F.desc_nulls_first(time))
         .rowsBetween(Window.unboundedPreceding, -1 if strictly_later else Window.currentRow)
     )
     answers = (
-        instants.unionByName(day_ends, allowMissingColumns=True)
-        .withColumn(name, F.min(name).over(rest_of_day))
+        instants.unionByName(hour_ends, allowMissingColumns=True)
+        .withColumn(name, F.min(name).over(rest_of_hour))
         .where(F.col("_asked") & F.col(name).isNotNull())
         .select(*keys, time, name)
     )
@@ -68,17 +68,21 @@ def with_previous_instant(
 ) -> DataFrame:
     """The distinct `instants` of each key, each with the one before it as column `name`.
 
-    This is `lag`, taken within each day and then between the ends of neighbouring days.
+    This is `lag`, taken within each hour and then between the ends of neighbouring hours.
     """
-    dated = instants.select(*keys, time, utc_date(time).alias("_day"))
-    same_day = dated.withColumn(
-        name, F.lag(time).over(Window.partitionBy(*keys, "_day").orderBy(time))
+    bucketed = instants.select(*keys, time, _hour(time).alias("_hour"))
+    same_hour = bucketed.withColumn(
+        name, F.lag(time).over(Window.partitionBy(*keys, "_hour").orderBy(time))
     )
-    first_of_day = (
-        dated.groupBy(*keys, "_day")
+    first_of_hour = (
+        bucketed.groupBy(*keys, "_hour")
         .agg(F.min(time).alias(time), F.max(time).alias("_last"))
-        .withColumn(name, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")))
+        .withColumn(name, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_hour")))
     )
     columns = [*keys, time, name]
-    later_in_day = same_day.where(F.col(name).isNotNull())
-    return later_in_day.select(columns).union(first_of_day.select(columns))
+    later_in_hour = same_hour.where(F.col(name).isNotNull())
+    return later_in_hour.select(columns).union(first_of_hour.select(columns))
+
+
+def _hour(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR)

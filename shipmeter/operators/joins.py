@@ -13,6 +13,12 @@ from shipmeter.session import checkpoint, shuffle_partitions
 # What a row costs in a broadcast hash table beyond the text of its values.
 _BYTES_PER_ROW = 32
 
+# Hot keys are cut finer than partitions, so that it matters little when two pieces meet in one.
+_PIECES_PER_PARTITION = 4
+
+# Types whose values come out the same when computed again, as a sum of doubles may not.
+_SALT_TYPES = ("string", "bigint", "int", "date", "timestamp")
+
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -50,32 +56,41 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals each hot key's facts out to several tasks.
 
-    A key is hot if it has more than its fair share, one shuffle partition's worth, of the facts.
-    There are thus fewer hot keys than partitions, which bounds the list that is broadcast, and
-    only their lookup rows are repeated. The salt comes from the input partition and not from a
-    random number, so a task that is run again sends every row to the same place.
+    Only the lookup rows of hot keys are repeated. The salt is a hash of the row and of its input
+    partition, which also parts identical rows. Unlike a random number, it sends every row to the
+    same place when a task is run again.
     """
-    on = list(on)
-    partitions = shuffle_partitions(facts.sparkSession)
-    sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    needs = sizes.select(*on, F.ceil(share * partitions).alias("_salts"))
-    hot = checkpoint(needs.where(F.col("_salts") > 1))
+    hot = _hot_keys(facts, on)
     if hot.isEmpty():
-        return facts.join(lookup, on, how)
+        return facts.join(lookup, list(on), how)
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = join_null_safe(facts, F.broadcast(hot), on, "left")
-    dealt = dealt.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    exact = (facts[index] for index, (_, kind) in enumerate(facts.dtypes) if kind in _SALT_TYPES)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts)
+    dealt = join_null_safe(facts, F.broadcast(hot), on, "left").withColumn("_salt", salt)
     repeated = join_null_safe(lookup, F.broadcast(hot), on, "left")
     repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", "_salts")
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that are larger than one piece of the facts, with how many `_salts` each needs.
+
+    The number of pieces depends only on the number of shuffle partitions, and there must be fewer
+    hot keys than pieces. So the result is safe to broadcast at any size of data.
+    """
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
+    largest = sizes.orderBy(F.desc("_rows")).limit(pieces)
+    needs = checkpoint(largest.select(*on, F.ceil(share * pieces).alias("_salts")))
+    return needs.where(F.col("_salts") > 1)
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join in which a null key matches a null key, as it does in `groupBy`."""
+    """A join in which a null key matches a null key, as in `groupBy`; the left keys are kept."""
     renamed = {key: f"_right_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

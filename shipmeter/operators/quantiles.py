@@ -1,14 +1,15 @@
 """Exact, interpolated quantiles of groups of any size.
 
-Spark's `percentile` keeps all distinct values of a group in the memory of one task. Here whole
-numbers are instead counted into buckets. The bucket counts tell which buckets hold the wanted
-ranks, and only those are then put in order. A task sees either a group's bucket counts or the
-distinct values of one bucket, and neither grows with the number of rows.
+Spark's `percentile` keeps all distinct values of a group in the memory of one task, so it is used
+only for groups that were measured and found small. In a large group, the values are instead
+counted into buckets. The bucket counts tell which buckets hold the wanted ranks, and only those
+are then put in order. A task sees either a group's bucket counts or the distinct values of one
+bucket, and neither grows with the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -16,20 +17,23 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipmeter.operators.joins import join_null_safe, lookup_join
+from shipmeter.operators.joins import fits_broadcast, join_null_safe, lookup_join
 from shipmeter.session import checkpoint
 
 VALUE = "value"
 FREQUENCY = "frequency"
 BUCKET = "_bucket"
 
+# The most rows that a key may have for its values to be held by one task.
+SMALL_KEY_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Stats:
     """What to report for each group.
 
     `count` names the row count, which includes rows with a null value. `quantiles` maps column
-    names to fractions; they skip nulls and are null without values. `sums` lists columns to add up.
+    names to fractions; they skip nulls and are null without values. `sums` are columns to add up.
     """
 
     count: str
@@ -46,30 +50,84 @@ class Stats:
         return [self.count, *self.quantiles, *self.sums]
 
 
-def group_stats(rows: DataFrame, keys: Sequence[str], value: str, stats: Stats) -> DataFrame:
-    """One row per group: its keys and the `stats` of the whole-number column `value`."""
-    counts = checkpoint(value_counts(rows, keys, value, stats.sums)).withColumn(BUCKET, bucket())
-    targets = target_buckets(bucket_counts(counts, keys, stats), keys, stats)
-    candidates = join_null_safe(counts.drop(*stats.sums), targets.hint("merge"), [*keys, BUCKET])
-    return read_targets(candidates, keys, stats)
+def group_stats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    stats: Stats,
+    small_key_rows: int = SMALL_KEY_ROWS,
+    reread: bool = False,
+) -> DataFrame:
+    """One row per group: its keys and the `stats` of the whole-number column `value`.
+
+    The rows are normally read once, and their value counts kept. If they come straight from a
+    table, `reread` is cheaper: it scans them a few times, and shuffles little of a large group.
+    """
+
+    def in_memory(counts: DataFrame) -> DataFrame:
+        fractions = F.lit(list(stats.quantiles.values())).cast("array<double>")
+        found = F.percentile(VALUE, fractions, F.col(FREQUENCY))
+        return counts.groupBy(*keys).agg(
+            F.sum(FREQUENCY).alias(stats.count),
+            *(found[index].alias(name) for index, name in enumerate(stats.quantiles)),
+            *_totals(stats.sums),
+        )
+
+    def by_buckets(counts: DataFrame) -> DataFrame:
+        counts = counts.withColumn(BUCKET, bucket())
+        targets = target_buckets(bucket_counts(counts, keys, stats), keys, stats)
+        return read_targets(join_values(targets, counts, [*keys, BUCKET]), keys, stats)
+
+    if reread:
+        all_counts = counted_singly(rows, keys, value, stats.sums)
+    else:
+        all_counts = checkpoint(value_counts(rows, keys, value, stats.sums))
+    return by_key_size(all_counts, keys, small_key_rows, in_memory, by_buckets)
 
 
 def with_group_stats(rows: DataFrame, keys: Sequence[str], value: str, stats: Stats) -> DataFrame:
     """Every row beside the `stats` of its group, as a window over the whole group would give."""
-    keyed = rows.withColumn("_group", F.struct(*keys))
-    per_group = checkpoint(group_stats(keyed, ["_group"], value, stats))
-    return lookup_join(keyed, per_group, ["_group"]).drop("_group")
+    per_group = group_stats(rows, keys, value, stats, reread=True)
+    # As a struct, a null key matches too.
+    group = F.struct(*keys).alias("_group")
+    lookup = checkpoint(per_group.select(group, *stats.columns))
+    return lookup_join(rows.select("*", group), lookup, ["_group"]).drop("_group")
 
 
 def value_counts(
     rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """How often each value occurs per key: all that quantiles need, and combined before a shuffle."""
+    """How often each value occurs per key: all that quantiles need, and cheap to shuffle."""
     return rows.groupBy(*keys, F.col(value).alias(VALUE)).agg(
         F.count("*").alias(FREQUENCY), *_totals(sums)
     )
 
 
+def counted_singly(
+    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Rows in the form of `value_counts`, but each on its own, which needs no shuffle."""
+    return rows.select(*keys, F.col(value).alias(VALUE), F.lit(1).alias(FREQUENCY), *sums)
+
+
+def by_key_size(
+    counts: DataFrame,
+    keys: Sequence[str],
+    limit: int,
+    for_small: Callable[[DataFrame], DataFrame],
+    for_large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Treat the `value_counts` of keys with up to `limit` rows one way, and the rest another."""
+    keyed = counts.withColumn("_key", F.struct(*keys))
+    sizes = keyed.groupBy("_key").agg(F.sum(FREQUENCY).alias("_rows"))
+    large = checkpoint(sizes.where(F.col("_rows") > limit))
+    if large.isEmpty():
+        return for_small(counts)
+    marked = lookup_join(keyed, large, ["_key"], "left")
+    is_large = F.col("_rows").isNotNull()
+    return for_small(marked.where(~is_large)).unionByName(for_large(marked.where(is_large)))
+
+
 def bucket() -> Column:
     """The bucket of a value. Buckets keep the order and widen with it, so they suit any unit.
 
@@ -112,6 +170,15 @@ def target_buckets(buckets: DataFrame, keys: Sequence[str], stats: Stats) -> Dat
     return placed.where(reduce(or_, holds_rank, stands_in)).withColumn("_below", below)
 
 
+def join_values(targets: DataFrame, counts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join target buckets to their distinct values, dropping the rest unshuffled if possible."""
+    targets = checkpoint(targets)
+    if fits_broadcast(targets):
+        targets = F.broadcast(targets)
+        counts = join_null_safe(counts, targets.select(*on), on, "left_semi")
+    return join_null_safe(counts.groupBy(*on, VALUE).agg(*_totals([FREQUENCY])), targets, on)
+
+
 def read_targets(candidates: DataFrame, keys: Sequence[str], stats: Stats) -> DataFrame:
     """The stats of each group, from its target buckets joined to their value counts."""
     so_far = (

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipmeter.operators.trailing import DATE, DAY
+from shipmeter.operators.trailing import DATE, DAY, last_window_date
 
 FIRST = "first_date"
 LAST = "last_date"
@@ -44,18 +45,19 @@ def daily_totals(spans: DataFrame, keys: Sequence[str], measures: Sequence[str])
     return stretches.where(F.col("_spans") > 0).select(dates, *keys, *measures)
 
 
-def window_spans(facts: DataFrame, lookback: int, last: Column) -> DataFrame:
-    """Give each row the span of dates, up to `last`, whose trailing window holds its `day`."""
-    return facts.withColumns({FIRST: F.col(DAY), LAST: F.least(F.date_add(DAY, lookback), last)})
+def window_spans(facts: DataFrame, lookback: int, end: date | None) -> DataFrame:
+    """Give each row the span of dates, up to `end`, whose trailing window holds its `day`."""
+    return facts.withColumns({FIRST: F.col(DAY), LAST: last_window_date(lookback, end)})
 
 
 def distinct_window_spans(
-    facts: DataFrame, keys: Sequence[str], item: str, lookback: int, last: Column
+    facts: DataFrame, keys: Sequence[str], item: str, lookback: int, end: date | None
 ) -> DataFrame:
-    """`window_spans` that cover a date once per distinct non-null `item`, for exact distinct counts.
+    """`window_spans` that cover a date once per non-null `item`, for exact distinct counts.
 
     Each day on which an item occurs hands over to the next such day, so its spans never overlap.
     """
     days = facts.where(F.col(item).isNotNull()).select(*keys, item, DAY).distinct()
     next_day = F.lead(DAY).over(Window.partitionBy(*keys, item).orderBy(DAY))
-    return window_spans(days, lookback, F.least(F.date_sub(next_day, 1), last))
+    spans = window_spans(days, lookback, end)
+    return spans.withColumn(LAST, F.least(LAST, F.date_sub(next_day, 1)))

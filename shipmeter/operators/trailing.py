@@ -15,76 +15,81 @@ from pyspark.sql import functions as F
 
 from shipmeter.functions.instants import date_array
 from shipmeter.operators import quantiles
-from shipmeter.operators.joins import join_null_safe, lookup_join
-from shipmeter.operators.quantiles import BUCKET, FREQUENCY, VALUE, Stats
+from shipmeter.operators.joins import join_null_safe
+from shipmeter.operators.quantiles import BUCKET, FREQUENCY, SMALL_KEY_ROWS, VALUE, Stats
 from shipmeter.session import checkpoint, shuffle_partitions
 
 DAY = "day"
 DATE = "date"
+_LOOKBACK = "_lookback"
+
+# What to report of each window, by its lookback.
+Windows = Mapping[int, Stats]
 
 # Days that the long and the short window look back, besides the date itself.
 LONG_LOOKBACK = 28
 SHORT_LOOKBACK = 7
 
-# The most rows that a key may have, over all time, for its windows to be sorted within one task.
-SMALL_KEY_ROWS = 50_000
+# Spark sizes tasks by their input, unaware that every row is then worked on once per date.
+_COUNTS_PER_TASK = 6_000
 
 
 def rolling_stats(
     facts: DataFrame,
     keys: Sequence[str],
     value: str,
-    windows: Mapping[int, Stats],
+    windows: Windows,
     end: date | None = None,
     small_key_rows: int = SMALL_KEY_ROWS,
 ) -> DataFrame:
     """One row per `date` and key, with the stats of each window.
 
-    `facts` has a `day`, the keys and a whole-number column `value`. `windows` maps lookbacks to
-    what they report. The series ends at `end`, by default at the latest day of any key. A row
-    exists only if none of its windows is empty.
+    `facts` has a `day`, the keys and a whole-number column `value`. The series ends at `end`, by
+    default at the latest day of any key. A row exists only if none of its windows is empty.
     """
-    sums = [name for stats in windows.values() for name in stats.sums]
-    counts = quantiles.value_counts(facts, [*keys, DAY], value, sums)
-    return rolling_stats_of_counts(checkpoint(counts), keys, windows, end, small_key_rows)
+    if keys:
+        counts = checkpoint(quantiles.value_counts(facts, [*keys, DAY], value, _summed(windows)))
+    else:
+        counts = quantiles.counted_singly(facts, [DAY], value, _summed(windows))
+    return rolling_stats_of_counts(counts, keys, windows, end, small_key_rows)
 
 
 def rolling_stats_of_counts(
     counts: DataFrame,
     keys: Sequence[str],
-    windows: Mapping[int, Stats],
+    windows: Windows,
     end: date | None = None,
     small_key_rows: int = SMALL_KEY_ROWS,
 ) -> DataFrame:
-    """`rolling_stats` from stored or checkpointed `value_counts` per key and day.
+    """`rolling_stats` from value counts per key and day that are cheap to read again.
 
     Most keys are small, and sorting their windows outright is much the cheapest way. Keys with
-    more than `small_key_rows` rows, and a series without keys, are spread over many tasks.
+    more than `small_key_rows` rows go by way of buckets. So does a series without keys, which
+    then takes two scans, and shuffles only bucket counts and the values near its quantiles.
     """
-    last = F.lit(end) if end else counts.agg(F.max(DAY)).scalar()
     if not keys:
-        return _by_selection(counts, keys, windows, last)
-
-    keyed = counts.withColumn("_key", F.struct(*keys))
-    sizes = keyed.groupBy("_key").agg(F.sum(FREQUENCY).alias("_key_rows"))
-    large = checkpoint(sizes.where(F.col("_key_rows") > small_key_rows))
-    if large.isEmpty():
-        return _by_sorting(counts, keys, windows, last)
-    marked = lookup_join(keyed, large, ["_key"], "left")
-    is_large = F.col("_key_rows").isNotNull()
-    return _by_sorting(marked.where(~is_large), keys, windows, last).unionByName(
-        _by_selection(marked.where(is_large), keys, windows, last)
-    )
+        return _by_buckets(counts, keys, windows, end)
+    tasks, latest = _measure(counts)
+    series = {"keys": keys, "windows": windows, "end": end or latest}
+    for_small = partial(_by_sorting, **series, tasks=tasks)
+    for_large = partial(_by_buckets, **series)
+    return quantiles.by_key_size(counts, keys, small_key_rows, for_small, for_large)
 
 
-def trailing_members(facts: DataFrame, lookback: int, last: Column | None = None) -> DataFrame:
-    """Each row once for every `date` up to `last` whose window holds the row's `day`.
+def trailing_members(
+    facts: DataFrame, lookback: int | Column, end: date | None = None
+) -> DataFrame:
+    """Each row once for every `date`, up to `end` if given, whose window holds the row's `day`.
 
     This is the range join of facts to a calendar, at `lookback + 1` rows per fact.
     """
-    day = F.col(DAY)
-    dates = date_array(day, F.least(F.date_add(day, lookback), F.lit(last)))
-    return facts.withColumn("_dates", dates).withColumn(DATE, F.explode("_dates")).drop("_dates")
+    dates = date_array(F.col(DAY), last_window_date(lookback, end))
+    return facts.withColumn(DATE, F.explode(dates))
+
+
+def last_window_date(lookback: int | Column, end: date | None) -> Column:
+    """The last date, not after `end`, whose window can hold the row's `day`."""
+    return F.least(F.date_add(DAY, lookback), F.lit(end))
 
 
 def combine_windows(long: DataFrame, short: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,74 +97,91 @@ def combine_windows(long: DataFrame, short: DataFrame, keys: Sequence[str]) -> D
     return join_null_safe(long, short, [DATE, *keys])
 
 
+def _summed(windows: Windows) -> list[str]:
+    return [name for stats in windows.values() for name in stats.sums]
+
+
+def _measure(daily: DataFrame) -> tuple[int, date | None]:
+    """How many tasks to spread some daily rows over, and their latest day."""
+    size, latest = daily.agg(F.count("*"), F.max(DAY)).first()
+    return min(shuffle_partitions(daily.sparkSession), 1 + size // _COUNTS_PER_TASK), latest
+
+
 def _by_sorting(
-    counts: DataFrame, keys: Sequence[str], windows: Mapping[int, Stats], last: Column
+    counts: DataFrame, keys: Sequence[str], windows: Windows, end: date | None, tasks: int
 ) -> DataFrame:
     """One shuffle by key, then a sliding frame over each key's days."""
-    sums = [name for stats in windows.values() for name in stats.sums]
-    repeated = F.array_repeat(VALUE, F.col(FREQUENCY).cast("int"))
-    days = (
-        _fan_out_ready(counts, keys)
-        .groupBy(*keys, DAY)
-        .agg(
-            F.flatten(F.collect_list(F.when(F.col(VALUE).isNotNull(), repeated))).alias(VALUE),
-            *(F.sum(name).alias(name) for name in [FREQUENCY, *sums]),
-        )
-    )
-    next_day = F.lead(DAY).over(Window.partitionBy(*keys).orderBy(DAY))
-    quiet_until = F.least(F.date_sub(next_day, 1), F.date_add(DAY, min(windows)), last)
-    own_day = F.col(DATE) == F.col(DAY)
-    dates = (
-        days.withColumn("_until", quiet_until)
-        .withColumn(DATE, F.explode(date_array(F.col(DAY), F.col("_until"))))
-        .withColumns({name: F.when(own_day, F.col(name)) for name in [VALUE, FREQUENCY, *sums]})
-        .withColumn("_day_number", F.unix_date(DATE))
-    )
-
+    in_order = Window.partitionBy(*keys).orderBy("_day_number")
     gathered, picked = {}, {}
     for lookback, stats in windows.items():
-        frame = Window.partitionBy(*keys).orderBy("_day_number").rangeBetween(-lookback, 0)
-        values = f"_values_{lookback}"
+        frame, values = in_order.rangeBetween(-lookback, 0), f"_values_{lookback}"
         gathered[values] = F.sort_array(F.flatten(F.collect_list(VALUE).over(frame)))
         gathered[stats.count] = F.sum(FREQUENCY).over(frame)
         gathered.update({name: F.sum(name).over(frame) for name in stats.sums})
         for name, fraction in stats.quantiles.items():
             picked[name] = quantiles.sorted_quantile(F.col(values), fraction)
-    return dates.withColumns(gathered).withColumns(picked).select(_columns(keys, windows))
+    return (
+        _series_dates(counts.repartition(tasks, *keys), keys, windows, end)
+        .withColumn("_day_number", F.unix_date(DATE))
+        .withColumns(gathered)
+        .withColumns(picked)
+        .select(DATE, *keys, *(name for stats in windows.values() for name in stats.columns))
+    )
 
 
-def _by_selection(
-    counts: DataFrame, keys: Sequence[str], windows: Mapping[int, Stats], last: Column
+def _series_dates(
+    counts: DataFrame, keys: Sequence[str], windows: Windows, end: date | None
 ) -> DataFrame:
-    """Each window on its own, by way of buckets as in `quantiles`."""
-    counts = counts.withColumn(BUCKET, quantiles.bucket())
-    series = (
-        _select_window(counts, keys, lookback, stats, last) for lookback, stats in windows.items()
+    """Each date of each key's series, with the values and totals of that day alone."""
+    totals = [FREQUENCY, *_summed(windows)]
+    copies = F.array_repeat(VALUE, F.col(FREQUENCY).cast("int"))
+    values = F.flatten(F.collect_list(F.when(F.col(VALUE).isNotNull(), copies)))
+    days = counts.groupBy(*keys, DAY).agg(
+        values.alias(VALUE), *(F.sum(name).alias(name) for name in totals)
+    )
+    next_day = F.lead(DAY).over(Window.partitionBy(*keys).orderBy(DAY))
+    until = F.least(F.date_sub(next_day, 1), last_window_date(min(windows), end))
+    own_day = F.col(DATE) == F.col(DAY)
+    return (
+        days.withColumn("_until", until)
+        .withColumn(DATE, F.explode(date_array(F.col(DAY), F.col("_until"))))
+        .withColumns({name: F.when(own_day, F.col(name)) for name in [VALUE, *totals]})
     )
-    return reduce(partial(combine_windows, keys=keys), series).select(_columns(keys, windows))
 
 
-def _select_window(
-    counts: DataFrame, keys: Sequence[str], lookback: int, stats: Stats, last: Column
+def _by_buckets(
+    counts: DataFrame, keys: Sequence[str], windows: Windows, end: date | None
 ) -> DataFrame:
-    """Spread only bucket counts over the dates, then fetch the values of the target buckets."""
-    group = [*keys, DATE]
-    daily = _fan_out_ready(quantiles.bucket_counts(counts, [*keys, DAY], stats), [*keys, BUCKET])
-    trailing = quantiles.bucket_counts(trailing_members(daily, lookback, last), group, stats)
-    targets = quantiles.target_buckets(trailing, group, stats).withColumn(
-        DAY, F.explode(F.sequence(F.date_sub(DATE, lookback), F.col(DATE)))
+    """Find what any window reports for all of them at once, then give each its own columns."""
+    fractions = {name: q for stats in windows.values() for name, q in stats.quantiles.items()}
+    everything = Stats("_rows", fractions, _summed(windows))
+    found = _stats_per_lookback(counts, keys, list(windows), everything, end)
+    if len(windows) > 1:
+        found = checkpoint(found)
+    parts = (
+        found.where(F.col(_LOOKBACK) == lookback)
+        .withColumnRenamed(everything.count, stats.count)
+        .select(DATE, *keys, *stats.columns)
+        for lookback, stats in windows.items()
     )
-    # Without keys there are at most two targets per date and quantile: the calendar bounds them.
-    targets = targets.hint("merge") if keys else F.broadcast(targets)
-    place = [*keys, DAY, BUCKET]
-    candidates = join_null_safe(counts.select(*place, VALUE, FREQUENCY), targets, place)
-    return quantiles.read_targets(candidates, group, stats)
-
+    return reduce(partial(combine_windows, keys=keys), parts)
 
-def _fan_out_ready(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` at full width. Left alone, Spark would size tasks for unspread rows."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
-
-def _columns(keys: Sequence[str], windows: Mapping[int, Stats]) -> list[str]:
-    return [DATE, *keys, *(name for stats in windows.values() for name in stats.columns)]
+def _stats_per_lookback(
+    counts: DataFrame, keys: Sequence[str], lookbacks: list[int], stats: Stats, end: date | None
+) -> DataFrame:
+    """Spread only bucket counts over the dates, then fetch the values of the target buckets."""
+    counts = counts.withColumn(BUCKET, quantiles.bucket())
+    daily = checkpoint(quantiles.bucket_counts(counts, [*keys, DAY], stats))
+    tasks, latest = _measure(daily)
+    daily = daily.repartition(tasks, *keys, BUCKET)
+    daily = daily.withColumn(_LOOKBACK, F.explode(F.lit(lookbacks)))
+
+    group = [*keys, DATE, _LOOKBACK]
+    spread = trailing_members(daily, F.col(_LOOKBACK), end or latest)
+    targets = quantiles.target_buckets(quantiles.bucket_counts(spread, group, stats), group, stats)
+    window_days = F.explode(F.sequence(F.date_sub(DATE, _LOOKBACK), F.col(DATE)))
+    candidates = quantiles.join_values(
+        targets.withColumn(DAY, window_days), counts, [*keys, DAY, BUCKET]
+    )
+    return quantiles.read_targets(candidates, group, stats)

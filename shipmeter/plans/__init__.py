@@ -1,4 +1,4 @@
-"""Ready-made runs of every job and report on a snapshot: a folder with one Parquet table per source.
+"""Ready-made runs of every job and report on a snapshot: a folder of Parquet source tables.
 
 Each function takes `(spark, folder)` and returns a DataFrame. The snapshot is never changed; a job
 that writes gets its own copy of the tables in a sandbox, and its result is read back from there.

@@ -14,8 +14,9 @@ WITH applied AS (
     JOIN applied USING (run_id)
     WHERE mergedAt BETWEEN range_start AND range_end
         AND id IS NOT NULL AND starts_with(repository.nameWithOwner, 'vantorel/')
-    QUALIFY
-        row_number() OVER (PARTITION BY run_id, id ORDER BY (fetched_at, page_id, position) DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, id ORDER BY (fetched_at, page_id, position) DESC
+    ) = 1
 )
 SELECT * EXCLUDE (turn)
 FROM ever_stored

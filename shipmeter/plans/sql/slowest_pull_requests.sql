@@ -1,8 +1,9 @@
 SELECT
     teamName,
     month_start,
-    row_number() OVER (PARTITION BY teamName, month_start ORDER BY max(lead_hours) DESC, id)::INTEGER
-        AS place,
+    row_number() OVER (
+        PARTITION BY teamName, month_start ORDER BY max(lead_hours) DESC, id
+    )::INTEGER AS place,
     id,
     max(lead_hours) AS process_time_hour
 FROM owned

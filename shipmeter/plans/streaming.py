@@ -13,7 +13,7 @@ from shipmeter.schemas import PULL_REQUEST_COLUMNS
 from shipmeter.streaming import metrics, pull_requests
 
 # Tables small enough to be partitioned by month need few shards too.
-_SHARDS = {"month": 4, "day": 256}
+_SHARDS = {"month": 4, "day": metrics.SHARDS}
 
 
 def stream_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,12 @@ def stream_deploy_count_by_team(
     """Each team's trailing count of releases."""
     box = Sandbox(spark, folder)
     counts = metrics.stream_deploy_count_by_team(
-        box.merge_stream(), box.relation, box.name("team_deploys"), box.stream_checkpoint, box.grain
+        box.merge_stream(),
+        box.relation,
+        box.name("team_deploys"),
+        box.stream_checkpoint,
+        box.grain,
+        _SHARDS[box.grain],
     )
     return metrics.up_to_today(counts.read(), today)
 

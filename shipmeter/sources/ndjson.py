@@ -53,7 +53,7 @@ def write_load_files(lines: DataFrame, folder: str) -> None:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines, each with its JSON `value`; that is null unless the line is an object."""
+    """The non-empty lines, each with its JSON `value`, which is null unless it is an object."""
     is_object = F.col("line").rlike(r"\A\s*\{")
     value = F.when(is_object, json_values.parse_value(F.col("line")))
     return with_computed_once(_non_empty(lines), "value", value)

@@ -40,12 +40,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table exists, after finishing a swap that a stopped job left half done."""
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if not self.spark.catalog.tableExists(self._successor):
-            return False
-        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
-        return True
+        return self.spark.catalog.tableExists(self.name) or self._install_successor()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -141,7 +136,13 @@ class Table:
             self.spark.sql(f"ALTER TABLE {target} ADD {partitions}")
         if target != self.name:
             self.spark.sql(f"DROP TABLE {self.name}")
-            self.spark.sql(f"ALTER TABLE {target} RENAME TO {self.name}")
+            self._install_successor()
+
+    def _install_successor(self) -> bool:
+        waiting = self.spark.catalog.tableExists(self._successor)
+        if waiting:
+            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
+        return waiting
 
 
 class PartitionedTable(Table):

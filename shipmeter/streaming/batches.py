@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shipmeter.schemas import PULL_REQUESTS
-from shipmeter.session import checkpoint
+from shipmeter.session import scratch_folder, shuffle_partitions
 
 
 def stream_merge_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -17,20 +17,37 @@ def stream_merge_files(spark: SparkSession, folder: str, files_per_batch: int) -
 
 
 def run_available(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_folder: str
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    checkpoint_folder: str,
+    state_shards: int | None = None,
 ) -> None:
     """Pass `apply` each batch and its id, and return once all that had arrived is done.
 
-    If `stream` aggregates, a batch holds the groups that changed. Batches are checkpointed, so
-    `apply` may read them as often as it needs.
+    Each batch is kept in the shared folder while `apply` runs, so it can be read often, and like
+    any table of the caller's session. If `stream` aggregates, a batch holds the groups that
+    changed, and the first run splits the state into `state_shards` for good.
     """
-    query = (
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_folder(spark, "batch") as folder:
+            batch.write.parquet(f"{folder}/rows")
+            apply(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
+
+    writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: apply(checkpoint(batch), batch_id))
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_folder)
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream takes its own copy of the settings when it starts.
+    partitions = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", state_shards or partitions)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         query.awaitTermination()
     finally:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.marts.lead_time import daily_lead_times
+from shipmeter.marts.lead_time import lead_times
 from shipmeter.marts.refresh import last_date, refresh_dates
 from shipmeter.operators.joins import lookup_join
-from shipmeter.operators.pull_requests import exclude_bots, filter_releases
-from shipmeter.operators.quantiles import VALUE
+from shipmeter.operators.pull_requests import filter_releases
+from shipmeter.operators.quantiles import VALUE, value_counts
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import DATE, DAY, LONG_LOOKBACK, trailing_members
 from shipmeter.operators.versions import collapse_groups, union_all
@@ -25,6 +25,9 @@ from shipmeter.sources.fact_table import DatedTable, Grain
 from shipmeter.sources.tables import PartitionedTable, Table
 from shipmeter.streaming.batches import run_available
 
+# Into how many parts a job splits what it remembers per repository.
+SHARDS = 256
+
 
 def stream_daily_merges(
     merges: DataFrame, name: str, checkpoint_folder: str, grain: Grain = "day"
@@ -57,6 +60,7 @@ def stream_deploy_count_by_team(
     name: str,
     checkpoint_folder: str,
     grain: Grain = "day",
+    shards: int = SHARDS,
     lookback: int = LONG_LOOKBACK,
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> Table:
@@ -89,7 +93,7 @@ def stream_deploy_count_by_team(
         .groupBy(pr.repository(), pr.merge_day().alias(DAY))
         .agg(F.count("*").alias("deploy_count"), F.max("mergedAt").alias("last_release_at"))
     )
-    run_available(running, update, checkpoint_folder)
+    run_available(running, update, checkpoint_folder, shards)
     return counts
 
 
@@ -114,14 +118,13 @@ def stream_process_time_history(
     ledger = DatedTable(merges.sparkSession, f"{name}_lead_times", F.col(DAY), grain)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counted = daily_lead_times(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        counted = value_counts(batch, [DAY], VALUE).withColumn("batch_id", F.lit(batch_id))
         ledger.combine(counted, partial(collapse_groups, keys=[DAY, VALUE, "batch_id"]))
-        days = _days_of(counted)
+        days = _days_of(batch)
         end = max(filter(None, [*days, last_date(mart)]), default=None)
         refresh_dates(mart, ledger.read_around, days, end, lookback)
 
-    needed = exclude_bots(merges).select("author", "firstCommittedAt", "mergedAt")
-    run_available(needed, update, checkpoint_folder)
+    run_available(lead_times(merges), update, checkpoint_folder)
     return mart
 
 
@@ -133,7 +136,7 @@ def stream_unreleased_changes(
     merges: DataFrame,
     name: str,
     checkpoint_folder: str,
-    shards: int = 256,
+    shards: int = SHARDS,
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> Table:
     """Each repository's last release, and the changes merged since.

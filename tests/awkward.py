@@ -62,7 +62,16 @@ AUTHORS = (
     *({"login": login, "typename": "Bot"} for login in ("tidy", "Tidy")),
     *({"login": login, "typename": "User"} for login in ("sam", "Sam", "kim", "lee", "")),
 )
-LABELS = (None, [], [], [None], ["bug", "bug", None], [None, "release"], ["RELEASE"], ["bug ", "Bug"])
+LABELS = (
+    None,
+    [],
+    [],
+    [None],
+    ["bug", "bug", None],
+    [None, "release"],
+    ["RELEASE"],
+    ["bug ", "Bug"],
+)
 BROKEN_BODIES = (
     None,
     "",
@@ -187,7 +196,7 @@ def _search_pages(dice: random.Random) -> list[Record]:
 
 
 def _team_pages(dice: random.Random) -> list[tuple]:
-    pages = [(BORDERS[4], None), (BORDERS[8], builders.API_ERROR), (BORDERS[12], '{"organization":')]
+    pages = list(zip(BORDERS[4::4], [None, builders.API_ERROR, '{"organization":']))
     for listed in BORDERS[::2] * 2:
         nodes = [_team(dice, name) for name in dice.choices([*TEAM_NAMES, None], k=6)]
         pages.append((listed, builders.team_body([None, *nodes])))

@@ -22,8 +22,8 @@ def rows():
         merged = first + timedelta(days=number % 45)
         committed = merged - timedelta(seconds=int(dice.lognormal(10, 2)) - 600)
         author = {"login": f"dev {dice.zipf(1.2)}" if number % 9 else None, "typename": "User"}
-        repo = f"acme/{number % 7}"
-        made.append(pull_request("pr", merged, committed if number % 11 else None, repo, author=author))
+        committed = committed if number % 11 else None
+        made.append(pull_request("pr", merged, committed, f"acme/{number % 7}", author=author))
     return [*made, pull_request("no lead time", "2024-12-01", repo="acme/0")]
 
 
@@ -43,8 +43,8 @@ def windows(rows):
 
 
 def assert_near_in_rank(hours, rows, fraction, error):
-    timed = (row for row in rows if row["firstCommittedAt"])
-    values = sorted((row["mergedAt"] - row["firstCommittedAt"]) / timedelta(hours=1) for row in timed)
+    times = (row["mergedAt"] - row["firstCommittedAt"] for row in rows if row["firstCommittedAt"])
+    values = sorted(time / timedelta(hours=1) for time in times)
     if not values:
         assert hours is None
         return

@@ -16,7 +16,16 @@ from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table
 from tests import builders
-from tests.builders import API_ERROR, Stopped, ids_of, node, pull_request, rows_of, search_pages, team
+from tests.builders import (
+    API_ERROR,
+    Stopped,
+    ids_of,
+    node,
+    pull_request,
+    rows_of,
+    search_pages,
+    team,
+)
 
 TODAY = date(2024, 1, 11)
 
@@ -68,7 +77,9 @@ def test_the_first_import_creates_the_default_table(spark, database):
     assert ids_of(spark.table(f"{database}.pull_requests")) == ["a"]
 
 
-@pytest.mark.parametrize(("resume_key", "slices_again"), [(None, [22, 15, 8]), ("january", [15, 8])])
+@pytest.mark.parametrize(
+    ("resume_key", "slices_again"), [(None, [22, 15, 8]), ("january", [15, 8])]
+)
 def test_a_stopped_backfill_can_start_again(spark, table, monkeypatch, resume_key, slices_again):
     nodes = [node("a", "2024-01-01"), node("border", "2024-01-15"), node("moved", "2024-01-20")]
     pages = search_pages(spark, nodes, [node("moved", "2024-01-03")])

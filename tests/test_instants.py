@@ -60,7 +60,8 @@ def test_instants_are_read_with_any_offset(value_of, text):
 
 
 @pytest.mark.parametrize(
-    "text", ["", "now", "2024", "2023-02-29T00:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00Z\n"]
+    "text",
+    ["", "now", "2024", "2023-02-29T00:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00Z\n"],
 )
 def test_other_text_is_unreadable(value_of, text):
     assert value_of(instants.parse_moment(F.lit(text))) is None

@@ -26,7 +26,7 @@ def test_an_export_loads_back_unchanged(spark, awkward, table, tmp_path):
     assert rows_of(table.read()) == rows_of(original)
 
 
-def test_lines_keep_their_numbers_when_files_are_cut_into_parts_and_blocks(spark, configure, tmp_path):
+def test_lines_keep_their_numbers_across_parts_and_blocks(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.files.maxPartitionBytes", "100")
     lines = load_lines(spark, [f"line {n}" if n % 7 else "" for n in range(300)], ["only"])

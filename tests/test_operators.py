@@ -90,10 +90,11 @@ def test_the_previous_instant_equals_brute_force(spark):
 
 def test_distinct_spans_count_each_item_once_per_window(spark):
     dice, first = random.Random(4), date(2024, 1, 1)
-    seen = [(dice.choice(["x", "y", None]), first + timedelta(dice.randrange(40))) for _ in range(25)]
+    items = ["x", "y", None]
+    seen = [(dice.choice(items), first + timedelta(dice.randrange(40))) for _ in range(25)]
     last = first + timedelta(35)
     facts = frame(spark, seen, "item string, day date").withColumn("k", F.lit("team"))
-    covered = spans.distinct_window_spans(facts, ["k"], "item", 3, F.lit(last))
+    covered = spans.distinct_window_spans(facts, ["k"], "item", 3, last)
     result = spans.daily_totals(covered.withColumn("items", F.lit(1)), ["k"], ["items"])
     in_window = {(item, day + timedelta(age)) for item, day in seen if item for age in range(4)}
     expected = Counter(day for _, day in in_window if day <= last)

@@ -36,7 +36,8 @@ def run_night(spark, database):
 
 
 def published_counts(spark, database):
-    return rows_of(spark.sql(f"SELECT teamName, deploy_count FROM {database}.deploy_count_by_team_name"))
+    mart = f"{database}.deploy_count_by_team_name"
+    return rows_of(spark.sql(f"SELECT teamName, deploy_count FROM {mart}"))
 
 
 def test_marts_stay_as_they_were_if_an_import_fails(spark, database, run_night):

@@ -27,15 +27,17 @@ def described(numbers, fractions):
     return len(numbers), *quantiles
 
 
+@pytest.mark.parametrize("small_key_rows", [1000, 3, 0], ids=["small", "mixed", "large"])
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), values), min_size=20, max_size=80))
 @example([])
 @example([("only nulls", None), ("one", 7), (None, 1), (None, 2), (None, 3), (None, 10)])
 @example([("copies", 5)] * 500 + [("copies", 6)] * 500)
-def test_group_stats_equal_brute_force(spark, rows):
+def test_group_stats_equal_brute_force(spark, small_key_rows, rows):
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
-    result = group_stats(frame(spark, rows, "k string, v long"), ["k"], "v", Stats("n", FRACTIONS))
+    table = frame(spark, rows, "k string, v long")
+    result = group_stats(table, ["k"], "v", Stats("n", FRACTIONS), small_key_rows)
     expected = [(key, *described(numbers, FRACTIONS.values())) for key, numbers in groups.items()]
     assert rows_of(result) == in_order(expected)
 
@@ -54,7 +56,8 @@ def test_a_fraction_outside_0_to_1_is_refused():
 def trailing_facts():
     """A busy key, a null key, a key without values and one with long gaps."""
     dice = random.Random(3)
-    rows = [("busy", dice.randrange(40), dice.choice([None, 4, dice.randint(-99, 10**7)])) for _ in range(400)]
+    numbers = [dice.choice([None, 4, dice.randint(-99, 10**7)]) for _ in range(400)]
+    rows = [("busy", dice.randrange(40), number) for number in numbers]
     rows += [(None, dice.randrange(30), dice.randrange(9)) for _ in range(40)]
     rows += [("blank", 3, None), ("rare", 0, 1), ("rare", 11, 2), ("rare", 38, 3)]
     return [(key, FIRST_DAY + timedelta(day), value, dice.randrange(5)) for key, day, value in rows]

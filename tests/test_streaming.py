@@ -26,14 +26,14 @@ def stop_before_the_first_commit(monkeypatch):
     """Stop each job once after it has applied its first batch, so that the batch is replayed."""
     stopped = set()
 
-    def run_available(stream, apply, checkpoint_folder):
+    def run_available(stream, apply, *settings):
         def apply_and_stop(batch, batch_id):
             apply(batch, batch_id)
             if not stopped:
                 stopped.add(batch_id)
                 raise Stopped
 
-        batches.run_available(stream, apply_and_stop, checkpoint_folder)
+        batches.run_available(stream, apply_and_stop, *settings)
 
     for module in (metrics, pull_requests):
         monkeypatch.setattr(module, "run_available", run_available)
@@ -64,7 +64,8 @@ def feed(spark, database, tmp_path):
 
 def test_daily_merges_count_a_repeat_once_whenever_it_comes(feed):
     recent, old = pull_request("a", "2024-06-01", author=BOT), pull_request("b", "2019-01-01")
-    result = feed(metrics.stream_daily_merges, [recent, recent], [old, pull_request("a", "2024-06-01")])
+    as_human = pull_request("a", "2024-06-01")
+    result = feed(metrics.stream_daily_merges, [recent, recent], [old, as_human])
     assert rows_of(result, "date", "pr_count", "human_count") == [
         (date(2019, 1, 1), 1, 1),
         (date(2024, 6, 1), 1, 1),
@@ -112,7 +113,8 @@ def test_a_late_release_clears_only_what_was_merged_up_to_it(feed):
 
 def test_a_late_page_adds_old_merges_but_overwrites_nothing_newer(spark, database, tmp_path):
     table, folder = FactTable(spark, f"{database}.pull_requests"), tmp_path / "pages"
-    table.replace(facts(spark, pull_request("imported", "2023-01-01"), pull_request("b", "2023-02-01")))
+    imported = pull_request("imported", "2023-01-01"), pull_request("b", "2023-02-01")
+    table.replace(facts(spark, *imported))
     folder.mkdir()
 
     def deliver(page_id, fetched, body):

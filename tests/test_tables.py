@@ -95,7 +95,8 @@ def with_new_fields(rows):
 
 def test_new_fields_at_any_depth_are_null_in_other_rows(spark, table):
     table.append(with_new_fields(facts(spark, pull_request("wide", "2024-01-01"))))
-    table.replace_range(facts(spark, pull_request("narrow", "2024-02-09")), Period.of(end="2024-02-10"))
+    narrow = facts(spark, pull_request("narrow", "2024-02-09"))
+    table.replace_range(narrow, Period.of(end="2024-02-10"))
     wanted = table.read().where(F.col("id").isin("morning", "narrow", "wide"))
     assert rows_of(wanted, "id", "reviews.*", "is locked") == [
         ("morning", 1, None, None),
@@ -126,7 +127,9 @@ def move_by_id(spark, table):
 @pytest.mark.parametrize(
     ("job", "expected"), [(reload_with_new_fields, ["morning", "new", "z"]), (move_by_id, ALL_IDS)]
 )
-def test_a_job_stopped_at_any_step_can_be_run_again(spark, database, stop_at_statement, job, expected):
+def test_a_job_stopped_at_any_step_can_be_run_again(
+    spark, database, stop_at_statement, job, expected
+):
     for step in itertools.count(1):
         name = f"{database}.attempt_{step}"
         FactTable(spark, name).replace(facts(spark, *STORED))
