@@ -25,6 +25,8 @@ from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table, create_database
 from shipmeter.streaming.pull_requests import stream_pull_requests
 
+log = logging.getLogger(__name__)
+
 
 def _import_pull_requests(spark: SparkSession, args: Namespace) -> None:
     """Reload a range of merges, by default yesterday's, from saved search pages."""
@@ -131,6 +133,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
+    names = [getattr(args, setting) for setting in ("database", "mart_database") if setting in args]
+    if names and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this session has no metastore, so later commands will not see its tables")
+    for name in names:
+        create_database(spark, name)
+
+
 def _pages(spark: SparkSession, args: Namespace, folder: str, schema: StructType) -> DataFrame:
     if args.bare:
         return pages.read_bare_responses(spark, folder)
@@ -214,9 +224,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shipmeter").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    for setting in ("database", "mart_database"):
-        if setting in args:
-            create_database(spark, getattr(args, setting))
+    _prepare_databases(spark, args)
     try:
         args.action(spark, args)
     except (LoadError, ValueError) as error:

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 )
 
 from shipmeter.errors import SchemaError
-from shipmeter.functions.instants import format_instant, parse_instant
+from shipmeter.functions.instants import format_instant, parse_instant, parse_moment
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -95,23 +95,20 @@ def stored_type(value: Column) -> Column:
 
 def scalar_type(value: Column, stored: Column) -> Column:
     """The key of `SCALAR_TYPES` for a value and its `stored_type`; null unless it is a scalar."""
+    is_instant = parse_instant(value.try_cast("string")).isNotNull()
     return (
-        F.when(stored == "STRING", F.when(_is_instant(value), "timestamp").otherwise("string"))
+        F.when(stored == "STRING", F.when(is_instant, "timestamp").otherwise("string"))
         .when(stored == "BIGINT", "bigint")
         .when(stored == "BOOLEAN", "boolean")
         .when((stored == "DOUBLE") | stored.startswith("DECIMAL"), "double")
     )
 
 
-def _is_instant(value: Column) -> Column:
-    return parse_instant(value.try_cast("string")).isNotNull()
-
-
 def conforms(value: Column, kind: DataType) -> Column:
     """Whether a JSON value is absent or of type `kind` at every depth. Unknown members pass."""
 
     def absent_or(*names: str) -> Column:
-        return stored_type(value).rlike(f"^(VOID|{'|'.join(names)})")
+        return stored_type(value).rlike(f"^({'|'.join(['VOID', *names])})")
 
     match kind:
         case StructType():
@@ -119,20 +116,20 @@ def conforms(value: Column, kind: DataType) -> Column:
             return reduce(and_, fields, absent_or("OBJECT"))
         case ArrayType():
             all_fit = F.forall(elements(value), lambda item: conforms(item, kind.elementType))
-            return F.coalesce(all_fit, stored_type(value) == "VOID")
+            return F.coalesce(all_fit, absent_or())
         case StringType() | LongType() | BooleanType():
             return absent_or(kind.simpleString().upper())
         case DoubleType():
             return absent_or("BIGINT", "DECIMAL", "DOUBLE")
         case TimestampType():
-            return _is_instant(value) | (stored_type(value) == "VOID")
+            return parse_moment(value.try_cast("string")).isNotNull() | absent_or()
     raise SchemaError(f"JSON cannot be loaded into a column of type {kind.simpleString()}")
 
 
 def from_json_text(text: Column, schema: StructType) -> Column:
     """A JSON object that `conforms` to `schema`, as a struct. Absent fields are null."""
     parsed = F.from_json(text, _instants_as_text(schema))
-    return _using(parsed, lambda value: _map_instants(value, schema, parse_instant))
+    return _using(parsed, lambda value: _map_instants(value, schema, parse_moment))
 
 
 def to_json_text(value: Column, schema: StructType) -> Column:

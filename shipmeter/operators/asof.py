@@ -1,15 +1,20 @@
-"""Finding what comes next or came before in a key's time line, without sorting a whole key."""
+"""Finding what comes next or came before in a key's time line, without sorting a whole key.
+
+Rows are range-partitioned by key and time. That cuts a large key, or a burst within it, into
+consecutive pieces of even size. A window runs over each piece, and what lies beyond a piece comes
+from a summary with one row per key and piece.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shipmeter.functions.instants import SECONDS_PER_HOUR
-from shipmeter.operators.joins import lookup_join
-from shipmeter.session import checkpoint
+from shipmeter.operators.joins import scatter
+from shipmeter.operators.versions import union_all
+from shipmeter.session import checkpoint, shuffle_partitions
 
 
 def with_next_event(
@@ -23,66 +28,61 @@ def with_next_event(
     """Add to each row the earliest event with its keys at or after its `time`, as struct `name`.
 
     The struct holds the event's time and then its other columns, whose smallest values settle
-    ties. It is null if no event follows.
-
-    Rows and events are reduced to distinct instants, and these are sorted one hour at a time. What
-    follows the end of an hour comes from a summary with one row per key and hour.
+    ties. It is null if no event follows. Times must not be null.
     """
     details = [column for column in events.columns if column not in (*keys, time)]
-    asked = rows.select(*keys, time, F.lit(True).alias("_asked"))
     offered = events.select(*keys, time, F.struct(time, *details).alias(name))
-    instants = checkpoint(
-        asked.unionByName(offered, allowMissingColumns=True)
-        .where(F.col(time).isNotNull())
-        .groupBy(*keys, time)
-        .agg(F.min(name).alias(name), F.max("_asked").alias("_asked"))
-    ).withColumn("_hour", _hour(time))
-
-    later_hours = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("_hour"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Within one instant, events take their turn either before the rows or after them.
+    mixed = union_all(
+        rows.withColumn("_turn", F.lit(0)),
+        offered.withColumn("_turn", F.lit(-1 if strictly_later else 1)),
     )
-    hour_ends = (
-        instants.groupBy(*keys, "_hour")
+    pieces = _in_pieces(mixed, [*keys, time, "_turn"])
+
+    later_pieces = _everything_later(keys, ["_piece"])
+    piece_ends = (
+        pieces.groupBy(*keys, "_piece")
         .agg(F.min(name).alias(name))
-        .withColumn(name, F.min(name).over(later_hours))
-        .where(F.col(name).isNotNull())
+        .withColumn(name, F.min(name).over(later_pieces))
+        .dropna(subset=name)
     )
-    rest_of_hour = (
-        Window.partitionBy(*keys, "_hour")
-        .orderBy(F.desc_nulls_first(time))
-        .rowsBetween(Window.unboundedPreceding, -1 if strictly_later else Window.currentRow)
+    rest_of_piece = _everything_later([*keys, "_piece"], [time, "_turn"])
+    return (
+        _task_per_piece(union_all(pieces, piece_ends))
+        .withColumn(name, F.min(name).over(rest_of_piece))
+        .where(F.col("_turn") == 0)
+        .select(*rows.columns, name)
     )
-    answers = (
-        instants.unionByName(hour_ends, allowMissingColumns=True)
-        .withColumn(name, F.min(name).over(rest_of_hour))
-        .where(F.col("_asked") & F.col(name).isNotNull())
-        .select(*keys, time, name)
-    )
-    return lookup_join(rows, checkpoint(answers), [*keys, time], "left")
 
 
 def with_previous_instant(
     instants: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
-    """The distinct `instants` of each key, each with the one before it as column `name`.
-
-    This is `lag`, taken within each hour and then between the ends of neighbouring hours.
-    """
-    bucketed = instants.select(*keys, time, _hour(time).alias("_hour"))
-    same_hour = bucketed.withColumn(
-        name, F.lag(time).over(Window.partitionBy(*keys, "_hour").orderBy(time))
+    """The `instants` of each key, each with the one before it as column `name`, as `lag` gives."""
+    pieces = _in_pieces(instants.select(*keys, time), [*keys, time])
+    within = _task_per_piece(pieces).withColumn(
+        name, F.lag(time).over(Window.partitionBy(*keys, "_piece").orderBy(time))
     )
-    first_of_hour = (
-        bucketed.groupBy(*keys, "_hour")
+    firsts = (
+        pieces.groupBy(*keys, "_piece")
         .agg(F.min(time).alias(time), F.max(time).alias("_last"))
-        .withColumn(name, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_hour")))
+        .withColumn(name, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_piece")))
     )
-    columns = [*keys, time, name]
-    later_in_hour = same_hour.where(F.col(name).isNotNull())
-    return later_in_hour.select(columns).union(first_of_hour.select(columns))
+    return union_all(within.dropna(subset=name), firsts).select(*keys, time, name)
+
+
+def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number consecutive pieces of the rows. The checkpoint fixes the borders that Spark drew."""
+    ranged = rows.withColumn("_tie", scatter(rows)).repartitionByRange(*order, "_tie")
+    return checkpoint(ranged.select(*rows.columns, F.spark_partition_id().alias("_piece")))
+
+
+def _task_per_piece(pieces: DataFrame) -> DataFrame:
+    """Keep the pieces apart for a window, which by hashing would put some of them together."""
+    return pieces.repartitionById(shuffle_partitions(pieces.sparkSession), "_piece")
 
 
-def _hour(time: str) -> Column:
-    return F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR)
+def _everything_later(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The rows after this one, nulls being last. Spark accumulates them only from the far end."""
+    backwards = Window.partitionBy(*group).orderBy(*map(F.desc_nulls_first, order))
+    return backwards.rowsBetween(Window.unboundedPreceding, -1)

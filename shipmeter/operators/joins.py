@@ -17,7 +17,7 @@ _BYTES_PER_ROW = 32
 _PIECES_PER_PARTITION = 4
 
 # Types whose values come out the same when computed again, as a sum of doubles may not.
-_SALT_TYPES = ("string", "bigint", "int", "date", "timestamp")
+_EXACT_TYPES = ("string", "bigint", "int", "date", "timestamp")
 
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -56,30 +56,41 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that deals each hot key's facts out to several tasks.
 
-    Only the lookup rows of hot keys are repeated. The salt is a hash of the row and of its input
-    partition, which also parts identical rows. Unlike a random number, it sends every row to the
-    same place when a task is run again.
+    Only the lookup rows of hot keys are repeated.
     """
     hot = _hot_keys(facts, on)
     if hot.isEmpty():
         return facts.join(lookup, list(on), how)
 
     salts = F.coalesce("_salts", F.lit(1))
-    exact = (facts[index] for index, (_, kind) in enumerate(facts.dtypes) if kind in _SALT_TYPES)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts)
+    salt = F.pmod(scatter(facts), salts)
     dealt = join_null_safe(facts, F.broadcast(hot), on, "left").withColumn("_salt", salt)
     repeated = join_null_safe(lookup, F.broadcast(hot), on, "left")
     repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", "_salts")
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number that parts rows with equal keys, and even identical rows of different partitions.
+
+    Unlike a random number, it sends every row to the same place when a lost task is run again.
+    """
+    exact = (rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in _EXACT_TYPES)
+    return F.xxhash64(F.spark_partition_id(), *exact)
+
+
+def even_pieces(spark: SparkSession) -> int:
+    """Into how many equal pieces work must fall for a shuffle to share it out evenly."""
+    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that are larger than one piece of the facts, with how many `_salts` each needs.
 
     The number of pieces depends only on the number of shuffle partitions, and there must be fewer
     hot keys than pieces. So the result is safe to broadcast at any size of data.
     """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    pieces = even_pieces(facts.sparkSession)
     sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
     largest = sizes.orderBy(F.desc("_rows")).limit(pieces)

@@ -17,15 +17,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipmeter.operators.joins import fits_broadcast, join_null_safe, lookup_join
+from shipmeter.operators.joins import even_pieces, fits_broadcast, join_null_safe, lookup_join
 from shipmeter.session import checkpoint
 
 VALUE = "value"
 FREQUENCY = "frequency"
 BUCKET = "_bucket"
 
-# The most rows that a key may have for its values to be held by one task.
-SMALL_KEY_ROWS = 50_000
+# A key is small, and left to one task, if it has at most `SMALL_KEY_ROWS` rows and no more than
+# an even share of all rows. With `TINY_KEY_ROWS` or fewer it is small whatever its share.
+SMALL_KEY_ROWS = 200_000
+TINY_KEY_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -117,10 +119,12 @@ def by_key_size(
     for_small: Callable[[DataFrame], DataFrame],
     for_large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Treat the `value_counts` of keys with up to `limit` rows one way, and the rest another."""
+    """Treat the value counts of small keys, of up to `limit` rows, apart from the rest."""
     keyed = counts.withColumn("_key", F.struct(*keys))
     sizes = keyed.groupBy("_key").agg(F.sum(FREQUENCY).alias("_rows"))
-    large = checkpoint(sizes.where(F.col("_rows") > limit))
+    even_share = sizes.agg(F.sum("_rows")).scalar() / even_pieces(counts.sparkSession)
+    allowed = F.least(F.greatest(even_share, F.lit(TINY_KEY_ROWS)), F.lit(limit))
+    large = checkpoint(sizes.where(F.col("_rows") > allowed))
     if large.isEmpty():
         return for_small(counts)
     marked = lookup_join(keyed, large, ["_key"], "left")

@@ -63,9 +63,9 @@ def rolling_stats_of_counts(
 ) -> DataFrame:
     """`rolling_stats` from value counts per key and day that are cheap to read again.
 
-    Most keys are small, and sorting their windows outright is much the cheapest way. Keys with
-    more than `small_key_rows` rows go by way of buckets. So does a series without keys, which
-    then takes two scans, and shuffles only bucket counts and the values near its quantiles.
+    Most keys are small, and sorting their windows outright is much the cheapest way. Large keys go
+    by way of buckets. So does a series without keys, which then takes two scans, and shuffles
+    only bucket counts and the values near its quantiles.
     """
     if not keys:
         return _by_buckets(counts, keys, windows, end)

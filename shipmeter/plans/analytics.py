@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmeter.analytics import approximate, lead_time, ownership, quality, releases, team_activity
+from shipmeter.analytics import (
+    approximate,
+    contributors,
+    lead_time,
+    ownership,
+    quality,
+    releases,
+    stability,
+    team_activity,
+)
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.periods import Period
 from shipmeter.plans import defaults
@@ -119,6 +128,28 @@ def branch_chain_to_trunk(spark: SparkSession, folder: str) -> DataFrame:
     return releases.branch_chain_to_trunk(Snapshot(spark, folder).pull_requests)
 
 
+def change_failure_rate_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly share of each team's releases that needed a fix, and how soon it came."""
+    data = Snapshot(spark, folder)
+    return stability.change_failure_rate_by_team(data.pull_requests, data.owners)
+
+
+def contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How few people carry each repository."""
+    return contributors.contributor_concentration(Snapshot(spark, folder).pull_requests)
+
+
+def contributor_ramp_up(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's newcomers stay active, and how their lead time develops."""
+    return contributors.contributor_ramp_up(Snapshot(spark, folder).pull_requests)
+
+
+def suggest_repository_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """For each repository without an owner, the team whose people work in it most."""
+    data = Snapshot(spark, folder)
+    return contributors.suggest_repository_owners(data.pull_requests, data.read("teams"))
+
+
 def ownership_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which repositories reach no team chart, and which reach several."""
     data = Snapshot(spark, folder)

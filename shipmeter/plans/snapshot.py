@@ -138,11 +138,13 @@ class Sandbox(Snapshot):
         return pages.stream_page_files(self.spark, folder, saved.schema, _share(len(files)))
 
     def merge_stream(self) -> DataFrame:
-        """The fact table as a stream of several batches."""
-        merges, folder = self.pull_requests, f"{self.home}/arriving_merges"
-        merges.write.option("maxRecordsPerFile", _share(merges.count())).parquet(folder)
-        files = self.spark.read.schema(merges.schema).parquet(folder).inputFiles()
-        return stream_merge_files(self.spark, folder, _share(len(files)))
+        """The fact table as a stream of several batches, from a copy if it has too few files."""
+        merges, folder = self.pull_requests, self.path("pull_requests")
+        if len(merges.inputFiles()) < STREAM_BATCHES:
+            folder = f"{self.home}/arriving_merges"
+            merges.write.option("maxRecordsPerFile", _share(merges.count())).parquet(folder)
+            merges = self.spark.read.schema(merges.schema).parquet(folder)
+        return stream_merge_files(self.spark, folder, _share(len(merges.inputFiles())))
 
 
 def _share(total: int) -> int:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
-from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.versions import latest_per_key, union_all
 from shipmeter.periods import Period
 from shipmeter.schemas import PULL_REQUESTS
@@ -65,9 +64,8 @@ class FactTable(DatedTable):
         """Swap the rows merged in `period` for those of `batch`, even where it has none."""
         require_fields(batch.schema, PULL_REQUESTS)
         rows = batch.where(period.contains("mergedAt"))
-        if self._open_for_writing():
-            rows = self._admit(rows)
-            rows = union_all(self._neighbours(period), rows)
+        if self.exists():
+            rows = union_all(self._neighbours(period), self._conformed(rows))
         self.replace_partitions(rows, self.partitions_for(period.days()))
 
     def merge_by_id(self, batch: DataFrame) -> DataFrame:
@@ -79,12 +77,8 @@ class FactTable(DatedTable):
         latest = checkpoint(latest_per_key(batch, ["id"], ["mergedAt"]))
         ids = latest.select("id")
         stored = self.read().select("id") if self.exists() else ids.limit(0)
-        known = lookup_join(stored, ids, ["id"], "left_semi").distinct()
-        actions = checkpoint(
-            ids.join(known.withColumn("action", F.lit("updated")), "id", "left").fillna(
-                "inserted", "action"
-            )
-        )
+        known = stored.distinct().withColumn("action", F.lit("updated"))
+        actions = checkpoint(ids.join(known, "id", "left").fillna("inserted", "action"))
         self.upsert(latest, ["id"])
         return actions
 

@@ -32,7 +32,7 @@ class Table:
     def __init__(self, spark: SparkSession, name: str) -> None:
         if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
             raise ValueError(f"not a table name: {name!r}")
-        database, _, self.short_name = name.rpartition(".")
+        database, _, self.short_name = name.lower().rpartition(".")
         self.spark = spark
         self.database = database or spark.catalog.currentDatabase()
         self.name = f"{self.database}.{self.short_name}"
@@ -60,10 +60,12 @@ class Table:
         """Add rows and any new fields that they bring. An empty batch changes nothing."""
         if rows.isEmpty():
             return
-        if self._open_for_writing():
-            self._insert(self._admit(rows))
-        else:
+        if not self._open_for_writing():
             self.replace(rows)
+            return
+        rows = self._conformed(rows)
+        self._grow(rows.schema)
+        self._insert(rows)
 
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. Its folders become retired."""
@@ -84,10 +86,15 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """The table's folders that hold no current row. Ask only while no job writes to it."""
+        home, marker = self._home(), f"/{self.short_name}/"
         folders = self._folders_in_use() if self.exists() else []
-        in_use = {step for folder in folders for step in folder.split("/")}
-        home = self._home()
-        return [f"{home}/{name}" for name in list_folders(self.spark, home) if name not in in_use]
+        in_use = {folder.rpartition(marker)[2] for folder in folders if marker in folder}
+        versions_in_use = {folder.partition("/")[0] for folder in in_use}
+        retired = set(list_folders(self.spark, home)) - versions_in_use
+        for version in versions_in_use:
+            partitions = list_folders(self.spark, f"{home}/{version}")
+            retired |= {f"{version}/{partition}" for partition in partitions} - in_use
+        return [f"{home}/{folder}" for folder in sorted(retired)]
 
     def _open_for_writing(self) -> bool:
         """Like `exists`, but refuse a managed table, whose files the catalog would delete."""
@@ -107,13 +114,13 @@ class Table:
         files = self.spark.table(self.name).inputFiles()
         return {unquote(file.rpartition("/")[0]) for file in files}
 
-    def _admit(self, rows: DataFrame) -> DataFrame:
-        """Add the new fields of `rows` to the table, and give `rows` those that they lack."""
-        current = self.read().schema
-        widened = widen(current, rows.schema)
-        if widened != nullable(current):
-            self._redeclare(widened)
-        return rows.to(widened)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with all the table's fields and then their own; a changed type is an error."""
+        return rows.to(widen(self.read().schema, rows.schema))
+
+    def _grow(self, schema: StructType) -> None:
+        if nullable(schema) != nullable(self.read().schema):
+            self._redeclare(nullable(schema))
 
     def _redeclare(self, schema: StructType) -> None:
         """Register the same files under a wider schema; `ALTER TABLE` cannot add nested fields."""
@@ -166,7 +173,7 @@ class PartitionedTable(Table):
 
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """The rows of some partitions, without touching the files of the others."""
-        return super().read().where(F.col(self.column).isin(sorted(values))).drop(*self._hidden)
+        return self._scan(values).drop(*self._hidden)
 
     def partitions(self) -> set[str]:
         """The partitions that the table has."""
@@ -175,7 +182,7 @@ class PartitionedTable(Table):
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
-        return {row[0] for row in rows.select(self._value.cast("string")).distinct().collect()}
+        return _distinct_text(rows, self._value)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content, creating the table if it is missing."""
@@ -187,7 +194,9 @@ class PartitionedTable(Table):
         if not self._open_for_writing():
             self.replace(rows)
             return
-        written = self._write(self._admit(rows))
+        rows = self._conformed(rows)
+        written = self._write(rows)
+        self._grow(rows.schema)
         existing = self.partitions()
         added = {value: folder for value, folder in written.items() if value not in existing}
         if added:
@@ -219,15 +228,18 @@ class PartitionedTable(Table):
         batch_keys = batch.select(*keys).distinct()
         touched = self.partitions_of(batch)
         if others := self.partitions() - touched:
-            elsewhere = lookup_join(self.read_partitions(others), batch_keys, keys, "left_semi")
-            touched |= self.partitions_of(elsewhere)
-        flags = batch_keys.withColumn("_matched", F.lit(True))
-        stored = lookup_join(self.read_partitions(touched), flags, keys, "left")
+            elsewhere = self._scan(others).select(*keys, self.column)
+            found = lookup_join(elsewhere, batch_keys, keys, "left_semi")
+            touched |= _distinct_text(found, F.col(self.column))
+        stored, batch = self.read_partitions(touched), self._conformed(batch)
         if choose:
-            batch = choose(union_all(stored.where("_matched").drop("_matched"), batch))
-        kept = stored.where(F.col("_matched").isNull()).drop("_matched")
+            batch = choose(union_all(lookup_join(stored, batch_keys, keys, "left_semi"), batch))
+        kept = lookup_join(stored, batch_keys, keys, "left_anti")
         self.replace_partitions(union_all(kept, batch), touched)
 
+    def _scan(self, values: Iterable[str]) -> DataFrame:
+        return self.spark.table(self.name).where(F.col(self.column).isin(sorted(values)))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into files of a good size; a large one gets several writers."""
         return rows.withColumn(self.column, self._value).hint("rebalance", self.column)
@@ -267,6 +279,10 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) {place}")
 
 
+def _distinct_text(rows: DataFrame, partition: Column) -> set[str]:
+    return {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

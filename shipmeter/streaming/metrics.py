@@ -69,6 +69,7 @@ def stream_deploy_count_by_team(
     Spark's own state holds one running total per repository and day, which a replayed batch leaves
     unchanged. The totals are copied to `<name>_daily`, and the dates that they reach are summed
     again. A release is entered at once for all its dates, so read the table with `up_to_today`.
+    `relation` must be the same in every run; after a reorganisation, start a new table.
     """
     counts = DatedTable(merges.sparkSession, name, F.col(DATE), grain)
     daily = DatedTable(merges.sparkSession, f"{name}_daily", F.col(DAY), grain)

@@ -34,23 +34,23 @@ REPOSITORIES = (
     *["vantorel/mono"] * 4,
     "vantorel/api",
     "vantorel/API",
-    "vantorel/café",
-    "vantorel/café",
+    "vantorel/caf\u00e9",
+    "vantorel/cafe\u0301",
     "vantorel-labs/api",
     "Vantorel/web",
     "ownerless",
 )
-TEAM_NAMES = ("alpha", "Alpha", "alpha ", "beta", "gamma", "delta", "Ａ", "\U0001f680")
-BRANCHES = ("main", "main", "master", "MAIN", "maİn", "develop", "develop", "stack")
+TEAM_NAMES = ("alpha", "Alpha", "alpha ", "beta", "gamma", "delta", "\uff21", "\U0001f680")
+BRANCHES = ("main", "main", "master", "MAIN", "ma\u0130n", "develop", "develop", "stack")
 TITLES = (
     "Release 1",
     "【リリース】2",
     "Released 3",
     "  RELEASE 4",
     "\tRelease 5",
-    'Quote " and \\ and \n and   and \U0001f680',
-    "Fix",
+    'Quote " and \\ and \n and \u2028 and \U0001f680',
     "Fix",
+    "Revert 6",
     "",
 )
 AUTHORS = (
@@ -116,7 +116,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> None:
         "pull_requests": live + dice.choices(live, k=40),
         "pull_requests_reindex": staged + [_pull_request(dice) for _ in range(30)],
         "teams": [_team(dice, name) for name in (*TEAM_NAMES, "alpha", "beta")],
-        "teams_to_show": [(name,) for name in ("alpha", "alpha", "beta", "Ａ", "closed")],
+        "teams_to_show": [(name,) for name in ("alpha", "alpha", "beta", "\uff21", "closed")],
         "import_runs": [_run(dice, run_id) for run_id in range(1, 25)],
         "pr_search_pages": _search_pages(dice),
         "team_pages": _team_pages(dice),

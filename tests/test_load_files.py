@@ -54,6 +54,11 @@ def test_a_file_with_a_bad_line_is_rejected_whole_and_reported(spark, database):
     ]
 
 
+def test_a_loaded_time_without_an_offset_is_in_utc(spark, table):
+    append_with_new_fields(load_lines(spark, [{"mergedAt": "2024-01-01T23:00:00"}]), table)
+    assert rows_of(table.read(), "mergedAt") == [(to_instant("2024-01-01T23:00Z"),)]
+
+
 def test_a_load_can_infer_its_whole_schema(spark, database):
     table = Table(spark, f"{database}.loaded")
     records = [{"runs": [{"at": "2024-01-01T09:00:00+09:00"}], "a.b": 1}, {"a.b": 0.5, "z": None}]

@@ -62,6 +62,13 @@ def time_line(seed, count):
     ]
 
 
+@pytest.fixture(params=["true", "false"], ids=["one piece", "many pieces"])
+def pieces(request, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", request.param)
+    configure("spark.sql.shuffle.partitions", "20")
+
+
+@pytest.mark.usefixtures("pieces")
 @pytest.mark.parametrize("strictly_later", [False, True])
 def test_the_next_event_equals_brute_force(spark, strictly_later):
     rows, events = [*time_line(1, 90), ("c", to_instant("2024-01-01"), 0)], time_line(2, 14)
@@ -78,6 +85,7 @@ def test_the_next_event_equals_brute_force(spark, strictly_later):
     assert rows_of(result.select("k", "at", "n", "e.*").toDF(*"abcde")) == in_order(expected)
 
 
+@pytest.mark.usefixtures("pieces")
 def test_the_previous_instant_equals_brute_force(spark):
     instants = {row[:2] for row in time_line(3, 40)}
     rows = frame(spark, instants, "k string, at timestamp")

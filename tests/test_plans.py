@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,29 +23,50 @@ NEED_PAGES = {
     "reindex_pull_requests",
 }
 
+CASES = [
+    *(("sample", name) for name in STATEMENTS),
+    *(("awkward", name) for name in STATEMENTS),
+    *(("empty", name) for name in PLANS if name not in NEED_PAGES),
+]
+
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_snapshot(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder)
-
-
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_snapshot_without_broadcasts(spark, awkward, name):
-    assert_matches_sql(PLANS[name](spark, awkward), STATEMENTS[name], awkward)
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward, empty):
+    return {"sample": str(data_dir / "sf0.001"), "awkward": awkward, "empty": empty}
 
 
-@pytest.mark.parametrize("name", sorted(PLANS.keys() - NEED_PAGES))
-def test_empty_snapshot(spark, empty, name):
-    result = PLANS[name](spark, empty)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Start the selected cases side by side, since a plan on small tables keeps few cores busy.
+
+    The awkward snapshot is run without broadcasts, the way that very large tables would be.
+    """
+
+    def run(snapshot, name):
+        return PLANS[name](sessions[snapshot], folders[snapshot])
+
+    sessions = {snapshot: spark.newSession() for snapshot in folders}
+    sessions["awkward"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    selected = [
+        (item.callspec.params["snapshot"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_plan
+    ]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("snapshot", "name"), CASES)
+def test_plan(results, folders, snapshot, name):
+    result = results[snapshot, name].result()
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty)
+        assert_matches_sql(result, STATEMENTS[name], folders[snapshot])
     else:
         assert result.isEmpty()
 

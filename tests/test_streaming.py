@@ -92,7 +92,7 @@ def test_the_streamed_deploy_counts_equal_the_mart(spark, feed):
     late = pull_request("b", "2024-01-20", repo="acme/web", title="Release 1")
 
     def job(stream, *where):
-        return metrics.stream_deploy_count_by_team(stream, relation, *where, grain="month")
+        return metrics.stream_deploy_count_by_team(stream, relation, *where, "month", shards=2)
 
     today, columns = date(2024, 2, 25), ("date", "teamName", "deploy_count")
     result = metrics.up_to_today(feed(job, [first], [late, first]), today)

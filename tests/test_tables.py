@@ -84,8 +84,8 @@ def test_a_batch_of_the_wrong_schema_changes_nothing(spark, table, spoil):
 def test_a_write_that_fails_changes_nothing(spark, table):
     failing = table.read().withColumn("title", F.raise_error("made-up failure").cast("string"))
     with pytest.raises(PySparkException):
-        table.replace_range(failing, Period.of("2024-01-01", "2024-12-31"))
-    assert ids_of(table.read()) == ALL_IDS
+        table.replace_range(with_new_fields(failing), Period.of("2024-01-01", "2024-12-31"))
+    assert rows_of(table.read()) == rows_of(facts(spark, *STORED))
 
 
 def with_new_fields(rows):
@@ -154,6 +154,11 @@ def test_replaced_files_stay_and_are_listed_as_retired(spark, tmp_path):
     assert spark.read.parquet(retired).count() == 3
 
 
+def test_a_deleted_partition_is_listed_as_retired(spark, table):
+    table.delete_range(Period.of("2024-02-01", "2024-02-29"))
+    assert ids_of(spark.read.parquet(*table.retired_folders())) == ["alone"]
+
+
 def test_a_managed_table_is_left_alone(spark, database):
     spark.range(2).write.saveAsTable(f"{database}.managed")
     with pytest.raises(ValueError, match="not an external table"):
