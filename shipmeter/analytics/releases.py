@@ -120,20 +120,7 @@ def branch_chain_to_trunk(pull_requests: DataFrame, rule: ReleaseRule = DEFAULT_
     repository. If the chain ends off the trunk, `trunk_id` and `reached_trunk_at` are null.
     """
     merges = pull_requests.select(pr.repository(), "mergedAt", "id", "baseRefName", "headRefName")
-    # Branch names recur, so a merge is known by all that decides where its chain goes on.
-    identity = ["mergedAt", "id", "baseRefName"]
-
-    def node(prefix: str = "") -> Column:
-        return F.struct(REPOSITORY, *(prefix + name for name in identity))
-
-    waiting = merges.where(~rule.on_trunk()).withColumn("branch", F.col("baseRefName"))
-    carriers = merges.withColumnRenamed("headRefName", "branch")
-    carried = with_next_event(waiting, carriers, [REPOSITORY, "branch"], "mergedAt", "by", True)
-    steps = checkpoint(
-        carried.select(
-            node().alias("node"), F.when(F.col("by").isNotNull(), node("by.")).alias("next")
-        )
-    )
+    steps = checkpoint(_next_merges(merges, rule))
 
     # Few merges carry others, so chains are followed from those only.
     links = steps.where(F.col("next").isNotNull())
@@ -144,7 +131,7 @@ def branch_chain_to_trunk(pull_requests: DataFrame, rule: ReleaseRule = DEFAULT_
         F.coalesce("end", "next", "node").alias("end"),
         F.when(F.col("next").isNotNull(), F.coalesce("hops", F.lit(0)) + 1).alias("hops"),
     )
-    direct = merges.where(rule.on_trunk()).select(node().alias("node"), node().alias("end"))
+    direct = merges.where(rule.on_trunk()).select(_merge().alias("node"), _merge().alias("end"))
     arrived = rule.on_trunk("end.baseRefName")
     return union_all(ended, direct).select(
         "node.id",
@@ -153,3 +140,21 @@ def branch_chain_to_trunk(pull_requests: DataFrame, rule: ReleaseRule = DEFAULT_
         F.when(arrived, F.col("end.id")).alias("trunk_id"),
         F.when(arrived, F.col("end.mergedAt")).alias("reached_trunk_at"),
     )
+
+
+def _next_merges(merges: DataFrame, rule: ReleaseRule) -> DataFrame:
+    """Each merge off the trunk as `node`, with the `next` merge of the branch that it went into."""
+    branch = [REPOSITORY, "branch"]
+    waiting = merges.where(~rule.on_trunk()).drop("headRefName")
+    waiting = waiting.withColumn("branch", F.col("baseRefName"))
+    bases = checkpoint(waiting.select(branch).distinct())
+    heads = merges.withColumnRenamed("headRefName", "branch")
+    carriers = lookup_join(heads, bases, branch, "left_semi")
+    return with_next_event(waiting, carriers, branch, "mergedAt", "by", strictly_later=True).select(
+        _merge().alias("node"), F.when(F.col("by").isNotNull(), _merge("by.")).alias("next")
+    )
+
+
+def _merge(prefix: str = "") -> Column:
+    """Ids can repeat, so a merge is known by all that decides where its chain goes on."""
+    return F.struct(REPOSITORY, *(prefix + name for name in ("mergedAt", "id", "baseRefName")))

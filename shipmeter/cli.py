@@ -37,6 +37,7 @@ def _import_pull_requests(spark: SparkSession, args: Namespace) -> None:
         end=args.end,
         organisation=args.organisation,
         reindex=args.reindex,
+        strict=args.strict,
     )
     print(report)
     if args.reindex:
@@ -52,6 +53,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         end=args.end,
         organisation=args.organisation,
         resume_key=args.resume_key,
+        strict=args.strict,
     )
     print(report)
 
@@ -114,6 +116,8 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         organisation=args.organisation,
         today=args.today,
         rule=_rule(args),
+        grain=args.grain,
+        strict=args.strict,
     )
     publish.describe_outputs(spark, args.mart_database).show(truncate=False)
 
@@ -142,9 +146,11 @@ def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
 
 
 def _pages(spark: SparkSession, args: Namespace, folder: str, schema: StructType) -> DataFrame:
-    if args.bare:
-        return pages.read_bare_responses(spark, folder)
-    return pages.read_page_files(spark, folder, schema)
+    if not args.bare:
+        return pages.read_page_files(spark, folder, schema)
+    if "strict" in args and args.strict:
+        raise ValueError("--strict needs the details of requests, which bare responses lack")
+    return pages.read_bare_responses(spark, folder)
 
 
 def _facts(spark: SparkSession, args: Namespace) -> FactTable:
@@ -169,6 +175,7 @@ _ARGUMENTS = {
     "--mart-database": {"default": "mart", "help": "of the marts (default: %(default)s)"},
     "--grain": {"choices": ("day", "month"), "default": "day", "help": "of a new fact table"},
     "--bare": {"action": "store_true", "help": "page files hold only responses, one per line"},
+    "--strict": {"action": "store_true", "help": "fail if a request for the range has no answer"},
     "--organisation": {"help": "load only this owner's repositories"},
     "--start": {"type": to_instant, "help": "default: one day before the end"},
     "--end": {"type": to_instant, "help": "default: today's midnight in UTC"},
@@ -183,7 +190,7 @@ _ARGUMENTS = {
 }
 
 _FACTS = ("--database", "--grain")
-_IMPORT = (*_FACTS, "--bare", "--organisation")
+_IMPORT = (*_FACTS, "--bare", "--strict", "--organisation")
 _MARTS = ("--mart-database", "--today", "--trunk", "--release-prefix", "--release-label")
 
 _COMMANDS = {

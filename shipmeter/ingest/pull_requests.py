@@ -1,7 +1,8 @@
 """Loading merged pull requests from saved search pages: daily, as a backfill, or as a rebuild.
 
 An import replaces a range of merge times, so running it again gives the same table. All pages are
-read and judged before the table is touched.
+read and judged before the table is touched. It fails if no page is valid or, when `strict`, if any
+request that concerns the range was never answered.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ def import_pull_requests(
     organisation: str | None = None,
     today: date | None = None,
     reindex: bool = False,
+    strict: bool = False,
 ) -> ImportReport:
     """Reload the merges from `start` to `end`, by default yesterday's, into `table`.
 
@@ -65,7 +67,7 @@ def import_pull_requests(
     table = table or FactTable(pages.sparkSession, "pull_requests")
     target = table.staging() if reindex else table
     period = Period.of(start, end, today)
-    rows, report = _screened_rows(pages, target, period, organisation)
+    rows, report = _screened_rows(pages, target, period, organisation, strict)
     if reindex:
         target.drop()
     target.replace_range(rows, period)
@@ -80,6 +82,7 @@ def backfill_pull_requests(
     end: Moment,
     organisation: str | None = None,
     resume_key: str | None = None,
+    strict: bool = False,
 ) -> ImportReport:
     """Reload a long range a week at a time, newest first, so that recent charts recover first.
 
@@ -88,7 +91,7 @@ def backfill_pull_requests(
     skips the slices that it had finished.
     """
     period = Period.of(start, end)
-    rows, report = _screened_rows(pages, table, period, organisation)
+    rows, report = _screened_rows(pages, table, period, organisation, strict)
     progress = f"shipmeter.backfill.{resume_key}.{period.label}"
     done_from = table.get_property(progress) if resume_key else None
     pending = [
@@ -131,15 +134,13 @@ def _staged(table: FactTable) -> DataFrame:
 
 
 def _screened_rows(
-    pages: DataFrame, table: FactTable, period: Period, organisation: str | None
+    pages: DataFrame, table: FactTable, period: Period, organisation: str | None, strict: bool
 ) -> tuple[DataFrame, ImportReport]:
     """Quarantine what is bad, and return the current version of each wanted pull request."""
-    wanted = (
-        screening.is_usable() & period.contains("mergedAt") & pr.in_organisation(organisation)
-    )
-    entries = checkpoint(
-        screening.screen_pages(pages).where(wanted | ~is_valid() | screening.opens_valid_page())
-    )
+    wanted = screening.is_usable() & period.contains("mergedAt") & pr.in_organisation(organisation)
+    request = (*screening.REQUEST, "merged_from", "merged_to") if strict else ()
+    screened = screening.screen_pages(pages, *request)
+    entries = checkpoint(screened.where(wanted | ~is_valid() | screening.opens_valid_page()))
     counts = entries.agg(
         F.count_if(screening.opens_valid_page()),
         F.count_if(~is_valid() & ~screening.is_node()),
@@ -151,4 +152,8 @@ def _screened_rows(
     log.info("import into %s: %s", table.name, report)
     if not report.valid_pages:
         raise LoadError(f"no valid search page among {report.invalid_pages}; {table.name} is kept")
+    if strict:
+        asked = entries.where(period.overlaps("merged_from", "merged_to"))
+        if failed := screening.requests(asked).where(~F.col("answered")).count():
+            raise LoadError(f"{failed} requests for the period failed; {table.name} is kept")
     return screening.latest_fetched(entries.where(wanted)).select(*PULL_REQUEST_COLUMNS), report

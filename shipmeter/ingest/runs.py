@@ -18,9 +18,6 @@ from shipmeter.sources.pages import is_valid, parse_search_pages
 LIVE_TARGET = "pull_requests"
 STAGING_TARGET = "pull_requests_reindex"
 
-# The columns that identify one request of a run. A request may have been tried several times.
-_REQUEST = ("run_id", "search_id", "after_cursor")
-
 
 def resolve_runs(runs: DataFrame) -> DataFrame:
     """Turn the settings of each run, as they were typed, into its range and target table.
@@ -49,9 +46,9 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
 def import_run_report(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per run: its range and target, what it fetched and what failed."""
     parsed = checkpoint(
-        parse_search_pages(pages, ["id"]).select(*_REQUEST, "status", F.col("nodes.id"))
+        parse_search_pages(pages, ["id"]).select(*screening.REQUEST, "status", F.col("nodes.id"))
     )
-    requests = parsed.groupBy(*_REQUEST).agg(
+    requests = parsed.groupBy(*screening.REQUEST).agg(
         F.count("*").alias("pages"),
         F.count_if(~is_valid()).alias("invalid"),
         F.sum(F.array_size("id")).alias("nodes"),
@@ -80,7 +77,7 @@ def replay_import_runs(
     it. That is worked out for all runs at once, and each partition is written once. Replayed rows
     carry their `run_id`. Returns the runs that were skipped, each with its `reason`.
     """
-    entries = checkpoint(screening.screen_pages(pages, *_REQUEST).drop("body"))
+    entries = checkpoint(screening.screen_pages(pages, *screening.REQUEST).drop("body"))
     judged = checkpoint(_with_reason_to_skip(resolve_runs(runs), entries))
     coverage = checkpoint(_runs_by_day(judged.where(F.col("reason").isNull())))
 
@@ -104,12 +101,8 @@ def replay_import_runs(
 
 
 def _with_reason_to_skip(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    answered = (
-        entries.groupBy(*_REQUEST)
-        .agg(F.bool_or(screening.opens_valid_page()).alias("answered"))
-        .groupBy("run_id")
-        .agg(F.bool_and("answered").alias("answered"))
-    )
+    per_run = screening.requests(entries).groupBy("run_id")
+    answered = per_run.agg(F.bool_and("answered").alias("answered"))
     reason = (
         F.when(F.col("target") == STAGING_TARGET, "staging_target")
         .when(F.col("range_start").isNull(), "unreadable_date")

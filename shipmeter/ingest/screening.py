@@ -13,6 +13,9 @@ from shipmeter.sources.pages import OK, is_valid, normalize_pull_requests, parse
 # A pull request can be fetched many times. Its last version in this order is the current one.
 FETCH_ORDER = ("fetched_at", "page_id", "position")
 
+# The columns that identify a request, which may have been tried several times.
+REQUEST = ("run_id", "search_id", "after_cursor")
+
 
 def _node_status(node: Column) -> Column:
     return (
@@ -74,6 +77,11 @@ def opens_valid_page() -> Column:
     return F.coalesce(F.col("position") == 0, is_valid())
 
 
+def requests(entries: DataFrame) -> DataFrame:
+    """One row per request among screened entries, and whether a valid page `answered` it."""
+    return entries.groupBy(*REQUEST).agg(F.bool_or(opens_valid_page()).alias("answered"))
+
+
 def latest_fetched(entries: DataFrame, *within: str) -> DataFrame:
     """The current version of each pull request, overall or `within` some columns."""
     versions = entries.select(*PULL_REQUEST_COLUMNS, *FETCH_ORDER, *within)

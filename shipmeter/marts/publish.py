@@ -19,7 +19,7 @@ from shipmeter.operators.teams import teams_repositories_relation
 from shipmeter.operators.trailing import DATE
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import Moment, utc_today
-from shipmeter.sources.fact_table import FactTable
+from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.tables import Table
 
 BRIDGE = "teams_repositories_relation"
@@ -101,6 +101,8 @@ def nightly_refresh(
     organisation: str | None = None,
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
+    grain: Grain = "day",
+    strict: bool = False,
 ) -> None:
     """Import the teams, reload the merges from `start` to today's midnight, then publish.
 
@@ -113,6 +115,8 @@ def nightly_refresh(
     import_teams(team_pages, teams)
     if not teams.exists():
         raise LoadError(f"there is no good team listing and no earlier {teams.name}")
-    facts = FactTable(spark, f"{source_database}.pull_requests")
-    import_pull_requests(search_pages, facts, start=start, organisation=organisation, today=today)
+    facts = FactTable(spark, f"{source_database}.pull_requests", grain)
+    import_pull_requests(
+        search_pages, facts, start=start, organisation=organisation, today=today, strict=strict
+    )
     publish_marts(spark, source_database, mart_database, today, rule)

@@ -58,6 +58,8 @@ def salted_join(
 
     Only the lookup rows of hot keys are repeated.
     """
+    # Spark's estimate of a lookup can be far too low, and must not bring back a broadcast.
+    lookup = lookup.hint("merge")
     hot = _hot_keys(facts, on)
     if hot.isEmpty():
         return facts.join(lookup, list(on), how)

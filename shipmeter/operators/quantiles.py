@@ -180,6 +180,8 @@ def join_values(targets: DataFrame, counts: DataFrame, on: Sequence[str]) -> Dat
     if fits_broadcast(targets):
         targets = F.broadcast(targets)
         counts = join_null_safe(counts, targets.select(*on), on, "left_semi")
+    else:
+        targets = targets.hint("merge")
     return join_null_safe(counts.groupBy(*on, VALUE).agg(*_totals([FREQUENCY])), targets, on)
 
 

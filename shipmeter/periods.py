@@ -60,6 +60,10 @@ class Period:
         """Whether a timestamp column lies in the period; null for a null timestamp."""
         return F.col(column).between(F.lit(self.start), F.lit(self.end))
 
+    def overlaps(self, first: str, last: str) -> Column:
+        """Whether the closed range between two timestamp columns shares an instant with it."""
+        return (F.col(first) <= F.lit(self.end)) & (F.col(last) >= F.lit(self.start))
+
     def days(self) -> set[date]:
         """The UTC dates that the period touches."""
         first, last = self.start.date(), self.end.date()

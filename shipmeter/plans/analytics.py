@@ -17,9 +17,11 @@ from shipmeter.analytics import (
     team_activity,
 )
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
+from shipmeter.operators.trailing import DAY
 from shipmeter.periods import Period
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox, Snapshot
+from shipmeter.sources.fact_table import DatedTable
 
 
 def lead_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,6 +241,6 @@ def approx_active_contributors(spark: SparkSession, folder: str) -> DataFrame:
 def approx_lead_time_from_daily_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily summaries, and estimate each team's quarterly lead time from them alone."""
     box = Sandbox(spark, folder)
-    summaries = approximate.daily_lead_time_summaries(box.pull_requests)
-    stored = box.table("daily_lead_time_summaries", summaries)
+    stored = DatedTable(spark, box.name("daily_lead_time_summaries"), DAY, box.grain)
+    stored.replace(approximate.daily_lead_time_summaries(box.pull_requests))
     return approximate.team_lead_time_from_summaries(stored.read(), box.owners)

@@ -29,7 +29,9 @@ class DatedTable(PartitionedTable):
     `grain` applies to a new table; one that exists keeps the grain that it has.
     """
 
-    def __init__(self, spark: SparkSession, name: str, day: Column, grain: Grain = "day") -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, day: Column | str, grain: Grain = "day"
+    ) -> None:
         stored = Table(spark, name)
         columns = stored.read().columns if stored.exists() else []
         self.grain: Grain = next((g for g in get_args(Grain) if f"merge_{g}" in columns), grain)

@@ -36,8 +36,8 @@ def stream_daily_merges(
 
     The table `<name>_seen` remembers the ids, so a repeat counts once whenever it arrives.
     """
-    counts = DatedTable(merges.sparkSession, name, F.col(DATE), grain)
-    seen = DatedTable(merges.sparkSession, f"{name}_seen", F.col(DATE), counts.grain)
+    counts = DatedTable(merges.sparkSession, name, DATE, grain)
+    seen = DatedTable(merges.sparkSession, f"{name}_seen", DATE, counts.grain)
 
     def update(batch: DataFrame, _: int) -> None:
         touched = seen.combine(batch, partial(collapse_groups, keys=[DATE, REPOSITORY, "id"]))
@@ -71,8 +71,8 @@ def stream_deploy_count_by_team(
     again. A release is entered at once for all its dates, so read the table with `up_to_today`.
     `relation` must be the same in every run; after a reorganisation, start a new table.
     """
-    counts = DatedTable(merges.sparkSession, name, F.col(DATE), grain)
-    daily = DatedTable(merges.sparkSession, f"{name}_daily", F.col(DAY), grain)
+    counts = DatedTable(merges.sparkSession, name, DATE, grain)
+    daily = DatedTable(merges.sparkSession, f"{name}_daily", DAY, grain)
     relation = checkpoint(relation)
     totals = (
         F.sum("deploy_count").alias("deploy_count"),
@@ -116,7 +116,7 @@ def stream_process_time_history(
     overwrites its own counts. Only the dates that a batch can affect are computed again.
     """
     mart = Table(merges.sparkSession, name)
-    ledger = DatedTable(merges.sparkSession, f"{name}_lead_times", F.col(DAY), grain)
+    ledger = DatedTable(merges.sparkSession, f"{name}_lead_times", DAY, grain)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counted = value_counts(batch, [DAY], VALUE).withColumn("batch_id", F.lit(batch_id))

@@ -68,6 +68,24 @@ def test_errors_are_never_taken_for_a_day_without_merges(spark, table):
     assert ids_of(table.read()) == ["old"]
 
 
+def test_a_strict_import_needs_an_answer_to_every_request_for_its_range(spark, table):
+    asked = {"merged_from": to_instant("2024-01-10"), "merged_to": to_instant("2024-01-11")}
+    elsewhere = builders.search_page(1, API_ERROR)
+    answered = builders.search_page(2, [node("a", "2024-01-10")], **asked)
+    failed = builders.search_page(3, API_ERROR, **asked)
+    retried = builders.search_page(4, [], search_id=3, **asked)
+
+    def load(*pages):
+        saved = builders.frame(spark, pages, SEARCH_PAGES)
+        importer.import_pull_requests(saved, table, today=TODAY, strict=True)
+
+    with pytest.raises(LoadError, match="1 requests"):
+        load(elsewhere, answered, failed)
+    assert ids_of(table.read()) == ["old", "stale"]
+    load(elsewhere, answered, failed, retried)
+    assert ids_of(table.read()) == ["a", "old"]
+
+
 def test_the_first_import_creates_the_default_table(spark, database):
     spark.catalog.setCurrentDatabase(database)
     try:

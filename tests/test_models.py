@@ -158,6 +158,25 @@ def test_peer_groups_explain_much_of_the_variance(sample):
     assert np.square(within.to_numpy()).sum() < 0.55 * np.square(standard.to_numpy()).sum()
 
 
+def test_repositories_that_work_alike_are_peers(spark):
+    styles = {
+        "bots": {"author": {"login": "tidy", "typename": "Bot"}},
+        "huge": {"additions": 9_000_000_000, "author": None},
+        "odd clocks": {"createdAt": to_instant("2025-01-01"), "additions": -5},
+        "slow": {"createdAt": to_instant("2023-01-01")},
+    }
+    rows = [
+        pull_request("pr", "2024-01-01", repo=f"{style}/{number}", **fields)
+        for style, fields in styles.items()
+        for number, size in enumerate([9, 10, 10, 10])
+        for _ in range(size)
+    ]
+    result = rows_of(peer_groups.cluster_repositories(facts(spark, *rows), clusters=4))
+    groups = {(name.split("/")[0], cluster) for name, _, cluster in result}
+    assert len(result) == 12
+    assert sorted(cluster for _, cluster in groups) == [0, 1, 2, 3]
+
+
 def test_a_single_repository_is_its_own_group(spark):
     alike = facts(spark, *[pull_request("a", "2024-01-01")] * 10)
     assert rows_of(peer_groups.cluster_repositories(alike)) == [("acme/api", 10, 0)]

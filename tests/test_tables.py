@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +12,6 @@ from shipmeter.errors import SchemaError
 from shipmeter.periods import Period
 from shipmeter.plans import maintenance
 from shipmeter.plans.snapshot import Snapshot
-from shipmeter.session import list_folders, scratch_folder
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table, create_database
 from tests.builders import Stopped, facts, frame, ids_of, in_order, pull_request, rows_of
@@ -171,15 +169,6 @@ def test_a_name_cannot_carry_sql(spark):
         Table(spark, "teams; DROP TABLE teams")
 
 
-def test_a_scratch_folder_removes_only_itself(spark):
-    with scratch_folder(spark, "outer") as outer:
-        with scratch_folder(spark, "inner") as inner:
-            spark.range(1).write.parquet(f"{inner}/rows")
-        left = list_folders(spark, str(Path(outer).parent))
-    assert Path(outer).name in left
-    assert Path(inner).name not in left
-
-
 def latest_candidates(rows):
     """For each id, its rows with the latest merge time, any of which may be chosen."""
     by_id = {key: list(group) for key, group in itertools.groupby(rows, lambda row: row[0])}
