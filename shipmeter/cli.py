@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -134,7 +135,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
@@ -226,7 +227,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if its input was refused."""
+    """Run one command. The exit status is 1 if its input is missing or was refused."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shipmeter").setLevel(logging.INFO)
@@ -234,7 +235,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _prepare_databases(spark, args)
     try:
         args.action(spark, args)
-    except (LoadError, ValueError) as error:
+    except (AnalysisException, LoadError, ValueError) as error:
         print(f"shipmeter: {error}", file=sys.stderr)
         return 1
     return 0

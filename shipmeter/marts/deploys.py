@@ -20,6 +20,7 @@ from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import DAY, LONG_LOOKBACK, rolling_stats
 from shipmeter.periods import utc_today
 from shipmeter.schemas import TEAM
+from shipmeter.session import checkpoint
 
 
 def deploy_count(
@@ -29,12 +30,7 @@ def deploy_count(
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The organisation's daily trailing count of releases and their median lead time."""
-    releases = filter_releases(pull_requests, rule).select(
-        pr.merge_day().alias(DAY), pr.lead_seconds().alias("seconds")
-    )
-    stats = Stats("deploy_count", {"time_to_deploy_hour_median": 0.5})
-    series = rolling_stats(releases, [], "seconds", {lookback: stats}, today or utc_today())
-    return series.withColumns(in_hours(*stats.quantiles))
+    return history_of_releases(timed_releases(pull_requests, rule), today, lookback)
 
 
 def deploy_count_by_team_name(
@@ -44,10 +40,38 @@ def deploy_count_by_team_name(
     lookback: int = LONG_LOOKBACK,
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """The same per team, in whole hours. Dashboards know the median under two names."""
-    releases = filter_releases(pull_requests, rule).select(
-        pr.repository(), pr.merge_day().alias(DAY), pr.lead_hours().alias("hours")
+    """Each team's daily trailing count of releases and their median lead time in whole hours."""
+    return team_history_of_releases(timed_releases(pull_requests, rule), relation, today, lookback)
+
+
+def timed_releases(pull_requests: DataFrame, rule: ReleaseRule = DEFAULT_RULE) -> DataFrame:
+    """All that the deploy marts need, checkpointed so that titles and labels are read only once."""
+    return checkpoint(
+        filter_releases(pull_requests, rule).select(
+            pr.repository(),
+            pr.merge_day().alias(DAY),
+            pr.lead_seconds().alias("seconds"),
+            pr.lead_hours().alias("hours"),
+        )
     )
+
+
+def history_of_releases(
+    releases: DataFrame, today: date | None = None, lookback: int = LONG_LOOKBACK
+) -> DataFrame:
+    """`deploy_count` from `timed_releases`."""
+    stats = Stats("deploy_count", {"time_to_deploy_hour_median": 0.5})
+    series = rolling_stats(releases, [], "seconds", {lookback: stats}, today or utc_today())
+    return series.withColumns(in_hours(*stats.quantiles))
+
+
+def team_history_of_releases(
+    releases: DataFrame,
+    relation: DataFrame,
+    today: date | None = None,
+    lookback: int = LONG_LOOKBACK,
+) -> DataFrame:
+    """`deploy_count_by_team_name` from `timed_releases`. Charts know the median by two names."""
     windows = {lookback: Stats("deploy_count", {"process_time_hours_median": 0.5})}
     owned = attribute_to_teams(releases, relation)
     series = rolling_stats(owned, [TEAM], "hours", windows, today or utc_today())

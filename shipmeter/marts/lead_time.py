@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 
 from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import in_hours
-from shipmeter.operators.pull_requests import exclude_bots, with_lead_time
+from shipmeter.operators.pull_requests import exclude_bots, with_lead_time, with_merge_date
 from shipmeter.operators.quantiles import Stats, counted_singly
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import (
@@ -65,13 +65,19 @@ def process_time_history_by_team_name(
 
     A team has no row on a date whose short window is empty, whatever the long one holds.
     """
+    needed = pull_requests.select("author", "repository", "firstCommittedAt", "mergedAt")
+    return team_history_of_lead_times(process_time_by_team_name(needed, relation), lookback, short)
+
+
+def team_history_of_lead_times(
+    detail: DataFrame, lookback: int = LONG_LOOKBACK, short: int = SHORT_LOOKBACK
+) -> DataFrame:
+    """`process_time_history_by_team_name` from the rows of `process_time_by_team_name`."""
     if short >= lookback:
         raise ValueError(f"the short lookback ({short}) must be below the long one ({lookback})")
-    facts = exclude_bots(pull_requests).select(
-        pr.repository(), pr.merge_day().alias(DAY), pr.lead_hours().alias("hours")
-    )
+    dated = with_merge_date(detail, DAY)
     windows = {lookback: _quartiles(""), short: _quartiles(f"_{short}d")}
-    return rolling_stats(attribute_to_teams(facts, relation), [TEAM], "hours", windows)
+    return rolling_stats(dated, [TEAM], "process_time_hour", windows)
 
 
 def _quartiles(suffix: str) -> Stats:

@@ -44,35 +44,43 @@ def publish_marts(
 ) -> None:
     """Publish the bridge and the five marts as tables of `mart_database`.
 
-    They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. The
-    marts do not depend on each other and are built side by side. Each replaces its earlier
-    version only once it is complete.
+    They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. Each
+    replaces its earlier version only once it is complete. The facts are joined to teams once and
+    searched for releases once, and what does not depend on each other is built side by side.
     """
     today = today or utc_today()
     facts = FactTable(spark, f"{source_database}.pull_requests").read()
     teams, shown = (spark.table(f"{source_database}.{name}") for name in ("teams", "teams_to_show"))
-    bridge = Table(spark, f"{mart_database}.{BRIDGE}")
-    bridge.replace(teams_repositories_relation(teams, shown))
-    relation = bridge.read()
-
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "process_time_history": lambda: lead_time.process_time_history(facts),
-        "process_time_by_team_name": lambda: lead_time.process_time_by_team_name(facts, relation),
-        "process_time_history_by_team_name": lambda: lead_time.process_time_history_by_team_name(
-            facts, relation
-        ),
-        "deploy_count": lambda: deploys.deploy_count(facts, today, rule=rule),
-        "deploy_count_by_team_name": lambda: deploys.deploy_count_by_team_name(
-            facts, relation, today, rule=rule
-        ),
-    }
-
-    def publish(name: str) -> None:
-        Table(spark, f"{mart_database}.{name}").replace(builders[name]())
-
-    with ThreadPoolExecutor(len(builders)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in builders]
-    for job in jobs:
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        table = Table(spark, f"{mart_database}.{name}")
+        table.replace(rows)
+        return table.read()
+
+    relation = publish(BRIDGE, teams_repositories_relation(teams, shown))
+
+    def organisation_lead_time() -> None:
+        publish("process_time_history", lead_time.process_time_history(facts))
+
+    def team_lead_time() -> None:
+        detail = lead_time.process_time_by_team_name(facts, relation)
+        stored = publish("process_time_by_team_name", detail)
+        publish("process_time_history_by_team_name", lead_time.team_history_of_lead_times(stored))
+
+    def deploy_frequency() -> None:
+        releases = deploys.timed_releases(facts, rule)
+        publish("deploy_count", deploys.history_of_releases(releases, today))
+        by_team = deploys.team_history_of_releases(releases, relation, today)
+        publish("deploy_count_by_team_name", by_team)
+
+    _side_by_side(spark, organisation_lead_time, team_lead_time, deploy_frequency)
+
+
+def _side_by_side(spark: SparkSession, *jobs: Callable[[], None]) -> None:
+    """Run jobs at the same time, wait for all, and raise the first failure."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in started:
         job.result()
 
 

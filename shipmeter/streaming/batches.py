@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipmeter.errors import LoadError
 from shipmeter.schemas import PULL_REQUESTS
 from shipmeter.session import scratch_folder, shuffle_partitions
+from shipmeter.sources.tables import Table
 
 
 def stream_merge_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -19,10 +21,11 @@ def stream_merge_files(spark: SparkSession, folder: str, files_per_batch: int) -
 def run_available(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
+    table: Table,
     checkpoint_folder: str,
     state_shards: int | None = None,
 ) -> None:
-    """Pass `apply` each batch and its id, and return once all that had arrived is done.
+    """Have `apply` bring each batch, with its id, into `table`, until all that arrived is done.
 
     Each batch is kept in the shared folder while `apply` runs, so it can be read often, and like
     any table of the caller's session. If `stream` aggregates, a batch holds the groups that
@@ -31,6 +34,8 @@ def run_available(
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and not table.exists():
+            raise LoadError(f"{table.name} is gone; start again with a new checkpoint folder")
         with scratch_folder(spark, "batch") as folder:
             batch.write.parquet(f"{folder}/rows")
             apply(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)

@@ -50,7 +50,7 @@ def stream_daily_merges(
     sightings = merges.select(
         pr.merge_day().alias(DATE), pr.repository(), "id", pr.is_human().alias("by_human")
     )
-    run_available(sightings, update, checkpoint_folder)
+    run_available(sightings, update, counts, checkpoint_folder)
     return counts
 
 
@@ -94,7 +94,7 @@ def stream_deploy_count_by_team(
         .groupBy(pr.repository(), pr.merge_day().alias(DAY))
         .agg(F.count("*").alias("deploy_count"), F.max("mergedAt").alias("last_release_at"))
     )
-    run_available(running, update, checkpoint_folder, shards)
+    run_available(running, update, counts, checkpoint_folder, shards)
     return counts
 
 
@@ -125,7 +125,7 @@ def stream_process_time_history(
         end = max(filter(None, [*days, last_date(mart)]), default=None)
         refresh_dates(mart, ledger.read_around, days, end, lookback)
 
-    run_available(lead_times(merges), update, checkpoint_folder)
+    run_available(lead_times(merges), update, mart, checkpoint_folder)
     return mart
 
 
@@ -164,7 +164,7 @@ def stream_unreleased_changes(
 
     released_at = F.when(rule.matches(), F.col("mergedAt")).alias("released_at")
     events = merges.select(pr.repository(), "id", "mergedAt", released_at)
-    run_available(events, update, checkpoint_folder)
+    run_available(events, update, summary, checkpoint_folder)
     return summary
 
 

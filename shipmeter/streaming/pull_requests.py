@@ -26,4 +26,4 @@ def stream_pull_requests(pages: DataFrame, table: FactTable, checkpoint_folder:
         arrivals = checkpoint(latest_fetched(entries.where(is_usable())))
         table.upsert(arrivals, ["id"], choose=latest_fetched)
 
-    run_available(screen_pages(pages), load, checkpoint_folder)
+    run_available(screen_pages(pages), load, table, checkpoint_folder)

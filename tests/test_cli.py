@@ -59,6 +59,8 @@ def test_maintaining_the_fact_table(spark, database, run, folder_with, tmp_path)
 def test_refused_input_gives_status_1_and_a_reason(run, folder_with, capsys):
     assert run("import-teams", folder_with("teams", builders.API_ERROR), "--bare") == 1
     assert "no complete listing" in capsys.readouterr().err
+    assert run("export", "unused") == 1
+    assert "`pull_requests` cannot be found" in capsys.readouterr().err
 
 
 def test_any_plan_runs_on_a_snapshot(spark, awkward, tmp_path):

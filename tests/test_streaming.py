@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import date
 
 import pytest
@@ -14,6 +15,7 @@ from shipmeter.periods import to_instant
 from shipmeter.schemas import SEARCH_PAGES
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.pages import stream_page_files
+from shipmeter.sources.tables import Table
 from shipmeter.streaming import batches, metrics, pull_requests
 from tests import builders
 from tests.builders import API_ERROR, Stopped, facts, node, pull_request, rows_of, search_page
@@ -72,6 +74,18 @@ def test_daily_merges_count_a_repeat_once_whenever_it_comes(feed):
     ]
 
 
+def test_a_stream_does_not_resume_without_its_table(spark, feed):
+    runs = itertools.count()
+
+    def job(stream, name, checkpoint_folder):
+        if next(runs) == 2:
+            Table(spark, name).drop()
+        return metrics.stream_daily_merges(stream, name, checkpoint_folder)
+
+    with pytest.raises(StreamingQueryException, match="is gone"):
+        feed(job, *([pull_request(name, "2024-06-01")] for name in "abc"))
+
+
 def test_the_streamed_lead_time_series_equals_the_mart(spark, feed):
     middle = pull_request("a", "2024-02-01", "2024-01-31")
     deliveries = [
