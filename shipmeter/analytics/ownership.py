@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import utc_date
-from shipmeter.ingest.teams import Listings
 from shipmeter.operators.calendars import successive
 from shipmeter.operators.graphs import connected_components
 from shipmeter.operators.joins import lookup_join
@@ -16,6 +15,7 @@ from shipmeter.operators.quantiles import Stats, group_stats
 from shipmeter.operators.teams import explode_team_repositories, ownership_pairs, shown_owners
 from shipmeter.schemas import REPOSITORY, TEAM
 from shipmeter.session import checkpoint
+from shipmeter.sources.listings import Listings
 
 
 def ownership_coverage(pull_requests: DataFrame, teams: DataFrame, shown: DataFrame) -> DataFrame:

@@ -15,9 +15,7 @@ from shipmeter.operators.versions import union_all
 from shipmeter.periods import Period
 from shipmeter.schemas import PULL_REQUEST_COLUMNS, REPOSITORY
 from shipmeter.session import checkpoint
-
-# A request returns no more labels than this, so a list of this length may have lost some.
-LABEL_LIMIT = 100
+from shipmeter.sources.pages import LIST_LIMITS
 
 
 def organisation_merges_between(
@@ -42,7 +40,7 @@ def pull_request_quality_report(pull_requests: DataFrame) -> DataFrame:
         F.count_if(committed.isNull()).alias("no_first_commit"),
         F.count_if(committed > F.col("mergedAt")).alias("negative_lead_time"),
         F.count_if(committed < add_days("mergedAt", -365)).alias("lead_time_over_year"),
-        F.count_if(F.array_size("labelNames") >= LABEL_LIMIT).alias("labels_at_limit"),
+        F.count_if(F.array_size("labelNames") >= LIST_LIMITS["labels"]).alias("labels_at_limit"),
     )
 
 

@@ -16,6 +16,7 @@ from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.ingest import load_files, pull_requests, teams
 from shipmeter.marts import publish
+from shipmeter.nightly import nightly_refresh
 from shipmeter.operators.teams import teams_to_show
 from shipmeter.periods import Period, to_instant
 from shipmeter.plans import all_plans
@@ -108,7 +109,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Import the teams and the latest merges, then publish."""
-    publish.nightly_refresh(
+    nightly_refresh(
         _pages(spark, args, args.search_pages, SEARCH_PAGES),
         _pages(spark, args, args.team_pages, TEAM_PAGES),
         args.database,

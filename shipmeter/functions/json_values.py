@@ -106,9 +106,10 @@ def scalar_type(value: Column, stored: Column) -> Column:
 
 def conforms(value: Column, kind: DataType) -> Column:
     """Whether a JSON value is absent or of type `kind` at every depth. Unknown members pass."""
+    absent = stored_type(value) == "VOID"
 
     def absent_or(*names: str) -> Column:
-        return stored_type(value).rlike(f"^({'|'.join(['VOID', *names])})")
+        return stored_type(value).rlike(f"^(VOID|{'|'.join(names)})")
 
     match kind:
         case StructType():
@@ -116,13 +117,13 @@ def conforms(value: Column, kind: DataType) -> Column:
             return reduce(and_, fields, absent_or("OBJECT"))
         case ArrayType():
             all_fit = F.forall(elements(value), lambda item: conforms(item, kind.elementType))
-            return F.coalesce(all_fit, absent_or())
+            return F.coalesce(all_fit, absent)
         case StringType() | LongType() | BooleanType():
             return absent_or(kind.simpleString().upper())
         case DoubleType():
             return absent_or("BIGINT", "DECIMAL", "DOUBLE")
         case TimestampType():
-            return parse_moment(value.try_cast("string")).isNotNull() | absent_or()
+            return parse_moment(value.try_cast("string")).isNotNull() | absent
     raise SchemaError(f"JSON cannot be loaded into a column of type {kind.simpleString()}")
 
 

@@ -1,52 +1,54 @@
 """Cutting nested lists to the lengths that one request asks for, and showing what that loses.
 
-Imports keep every element that arrives. This job is for comparing with data that was cut.
+Imports keep every element that arrives; these jobs are for comparing with data that was cut. They
+store each node as JSON, with its undeclared fields too, and return one row per list that was too
+long, with what was `kept` and what was `dropped`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from shipmeter.operators.nested import cap_nested
 from shipmeter.session import checkpoint
-from shipmeter.sources.pages import explode_nodes
+from shipmeter.sources.pages import LIST_LIMITS, explode_nodes, parse_search_pages, parse_team_pages
 from shipmeter.sources.tables import Table
 
 
-class ListLimit(NamedTuple):
-    """A node's list `name`, how many elements to keep, and the field that describes an element."""
+def cap_search_nodes(pages: DataFrame, table: Table) -> DataFrame:
+    """Write all search results to `table` with their commits and labels cut."""
+    shown = {"commits": "commit.authoredDate", "labels": "name"}
+    return _cap(parse_search_pages(pages, VariantType()), shown, table)
 
-    name: str
-    limit: int
-    shown_field: str
 
+def cap_team_nodes(pages: DataFrame, table: Table) -> DataFrame:
+    """Write all listed teams to `table` with their repositories cut."""
+    return _cap(parse_team_pages(pages, VariantType()), {"repositories": "nameWithOwner"}, table)
 
-# How many elements of each nested list a request asks for.
-SEARCH_LIMITS = (ListLimit("commits", 1, "commit.authoredDate"), ListLimit("labels", 100, "name"))
-TEAM_LIMITS = (ListLimit("repositories", 100, "nameWithOwner"),)
 
-
-def apply_list_limits(parsed: DataFrame, limits: Sequence[ListLimit], table: Table) -> DataFrame:
-    """Write all nodes of the parsed pages to `table` with their lists cut.
-
-    Returns one row per list that was too long, with what was `kept` and what was `dropped`.
-    """
+def _cap(parsed: DataFrame, shown: Mapping[str, str], table: Table) -> DataFrame:
+    """`shown` names the lists to cut, each with the field that stands for an element."""
     nodes = capped = checkpoint(explode_nodes(parsed, "page_id"))
-    lists = []
-    for name, limit, shown_field in limits:
-        capped = cap_nested(capped, f"node.{name}.nodes", limit)
-        values = F.col(f"node.{name}.nodes.{shown_field}")
-        kept, dropped = F.slice(values, 1, limit), F.slice(values, limit + 1, F.array_size(values))
-        lists.append(
-            F.struct(F.lit(name).alias("list_name"), kept.alias("kept"), dropped.alias("dropped"))
-        )
-    table.replace(capped)
-    return (
-        nodes.select("page_id", "position", F.inline(F.array(*lists)))
-        .where(F.array_size("dropped") > 0)
-        .select("list_name", "page_id", "position", "kept", "dropped")
+    for name in shown:
+        capped = cap_nested(capped, f"node.{name}.nodes", LIST_LIMITS[name])
+    table.replace(capped.withColumn("node", F.to_json("node")))
+    cuts = F.array(*(_cut(name, field) for name, field in shown.items()))
+    found = nodes.select("page_id", "position", F.inline(F.array_compact(cuts)))
+    return found.select("list_name", "page_id", "position", "kept", "dropped")
+
+
+def _cut(name: str, field: str) -> Column:
+    """How the node's list is divided; null if it is within its limit."""
+    limit = LIST_LIMITS[name]
+    items = F.try_variant_get("node", f"$.{name}.nodes", "array<variant>")
+    texts = F.transform(items, lambda item: F.try_variant_get(item, f"$.{field}", "string"))
+    division = F.struct(
+        F.lit(name).alias("list_name"),
+        F.slice(texts, 1, limit).alias("kept"),
+        F.slice(texts, limit + 1, F.array_size(items)).alias("dropped"),
     )
+    return F.when(F.array_size(items) > limit, division)

@@ -13,7 +13,7 @@ from shipmeter.operators.versions import union_all
 from shipmeter.schemas import PULL_REQUEST_COLUMNS
 from shipmeter.session import checkpoint
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.pages import is_valid, parse_search_pages
+from shipmeter.sources.pages import is_valid, node_fields, parse_search_pages
 
 LIVE_TARGET = "pull_requests"
 STAGING_TARGET = "pull_requests_reindex"
@@ -45,9 +45,8 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
 
 def import_run_report(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per run: its range and target, what it fetched and what failed."""
-    parsed = checkpoint(
-        parse_search_pages(pages, ["id"]).select(*screening.REQUEST, "status", F.col("nodes.id"))
-    )
+    parsed = parse_search_pages(pages, node_fields("id"))
+    parsed = checkpoint(parsed.select(*screening.REQUEST, "status", "nodes.id"))
     requests = parsed.groupBy(*screening.REQUEST).agg(
         F.count("*").alias("pages"),
         F.count_if(~is_valid()).alias("invalid"),

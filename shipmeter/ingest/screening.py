@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from shipmeter.functions.instants import parse_instant
 from shipmeter.operators.versions import latest_per_key
 from shipmeter.schemas import PULL_REQUEST_COLUMNS
-from shipmeter.sources.pages import OK, is_valid, normalize_pull_requests, parse_search_pages
+from shipmeter.sources.pages import (
+    OK,
+    is_valid,
+    node_fields,
+    normalize_pull_requests,
+    parse_search_pages,
+)
 
 # A pull request can be fetched many times. Its last version in this order is the current one.
 FETCH_ORDER = ("fetched_at", "page_id", "position")
@@ -29,7 +35,7 @@ def _node_status(node: Column) -> Column:
 def validate_pages(pages: DataFrame) -> DataFrame:
     """One row per page with its status: counts of its nodes if it is valid, else its `body`."""
     unusable = F.filter("nodes", lambda node: _node_status(node) != OK)
-    return parse_search_pages(pages, ["id", "mergedAt"]).select(
+    return parse_search_pages(pages, node_fields("id", "mergedAt")).select(
         "page_id",
         "status",
         F.array_size("nodes").cast("long").alias("node_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shipmeter.operators.graphs import reachable
 from shipmeter.operators.versions import latest_per_key
 from shipmeter.session import checkpoint
-from shipmeter.sources.pages import is_valid, parse_search_pages
+from shipmeter.sources.pages import is_valid, node_fields, parse_search_pages
 
 
 def search_chain_audit(pages: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def search_chain_audit(pages: DataFrame) -> DataFrame:
     A search is `complete` if that reaches a last page, `broken` if it needs a page that is missing
     or invalid, and a `loop` otherwise. Valid pages that it never reaches are stranded.
     """
-    attempts = parse_search_pages(pages, ["number"]).select(
+    attempts = parse_search_pages(pages, node_fields("number")).select(
         _request(F.col("search_id"), F.col("after_cursor")).alias("node"),
         is_valid().alias("valid"),
         "page_id",

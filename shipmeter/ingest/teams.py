@@ -1,63 +1,21 @@
-"""Loading teams and their repositories from saved listings.
-
-The pages that share `refreshed_at` are one listing. A listing with any invalid page is missing
-teams, and loading it would make them vanish, so it is not used at all.
-"""
+"""Loading teams and their repositories from saved listings."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.ingest.quarantine import Quarantine
-from shipmeter.operators.joins import lookup_join
-from shipmeter.schemas import TEAMS
-from shipmeter.session import checkpoint
-from shipmeter.sources.pages import explode_nodes, is_valid, normalize_teams, parse_team_pages
+from shipmeter.sources.listings import Listings
 from shipmeter.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-class Listings:
-    """The saved team listings, parsed once."""
-
-    def __init__(self, pages: DataFrame) -> None:
-        parsed = parse_team_pages(pages).withColumn("body", F.when(~is_valid(), F.col("body")))
-        self.pages = checkpoint(parsed)
-
-    def summary(self) -> DataFrame:
-        """One row per listing, with its numbers of pages and of invalid pages."""
-        return self.pages.groupBy("refreshed_at").agg(
-            F.count("*").alias("page_count"), F.count_if(~is_valid()).alias("invalid_pages")
-        )
-
-    def good(self) -> DataFrame:
-        """The `refreshed_at` of each listing whose pages are all valid."""
-        return self.summary().where(F.col("invalid_pages") == 0).select("refreshed_at")
-
-    def latest_good(self) -> datetime | None:
-        """The `refreshed_at` of the newest good listing, if there is one."""
-        micros = self.good().agg(F.unix_micros(F.max("refreshed_at"))).first()[0]
-        if micros is None:
-            return None
-        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
-
-    def teams_at(self, refreshed_at: datetime | None) -> DataFrame:
-        """The team table as one listing gives it; empty for no listing."""
-        pages = self.pages.where(F.col("refreshed_at") == F.lit(refreshed_at))
-        return normalize_teams(explode_nodes(pages)).select(*TEAMS.names)
-
-    def teams_of_good_listings(self) -> DataFrame:
-        """The teams of all good listings, each row with its listing's `refreshed_at`."""
-        pages = lookup_join(self.pages, self.good(), ["refreshed_at"], "left_semi")
-        return normalize_teams(explode_nodes(pages, "refreshed_at")).drop("position")
-
-
 @dataclass(frozen=True)
 class TeamImportReport:
     """The listing that was loaded, if any, and the summary rows of those that failed."""

@@ -1,4 +1,4 @@
-"""Building all marts in one run, and the nightly job that refreshes their sources first."""
+"""Building all marts in one run."""
 
 from __future__ import annotations
 
@@ -10,16 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.ingest.pull_requests import import_pull_requests
-from shipmeter.ingest.teams import import_teams
 from shipmeter.marts import deploys, lead_time
 from shipmeter.operators.teams import teams_repositories_relation
 from shipmeter.operators.trailing import DATE
 from shipmeter.operators.versions import union_all
-from shipmeter.periods import Moment, utc_today
-from shipmeter.sources.fact_table import FactTable, Grain
+from shipmeter.periods import utc_today
+from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table
 
 BRIDGE = "teams_repositories_relation"
@@ -97,34 +94,3 @@ def describe_outputs(spark: SparkSession, mart_database: str) -> DataFrame:
             ]
         summaries.append(spark.table(f"{mart_database}.{name}").agg(*measures))
     return union_all(*summaries)
-
-
-def nightly_refresh(
-    search_pages: DataFrame,
-    team_pages: DataFrame,
-    source_database: str,
-    mart_database: str,
-    *,
-    start: Moment | None = None,
-    organisation: str | None = None,
-    today: date | None = None,
-    rule: ReleaseRule = DEFAULT_RULE,
-    grain: Grain = "day",
-    strict: bool = False,
-) -> None:
-    """Import the teams, reload the merges from `start` to today's midnight, then publish.
-
-    Each stage can be repeated, so after a stop the whole job is simply run again. If an import
-    fails, the marts stay as they were.
-    """
-    spark = search_pages.sparkSession
-    today = today or utc_today()
-    teams = Table(spark, f"{source_database}.teams")
-    import_teams(team_pages, teams)
-    if not teams.exists():
-        raise LoadError(f"there is no good team listing and no earlier {teams.name}")
-    facts = FactTable(spark, f"{source_database}.pull_requests", grain)
-    import_pull_requests(
-        search_pages, facts, start=start, organisation=organisation, today=today, strict=strict
-    )
-    publish_marts(spark, source_database, mart_database, today, rule)

@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipmeter.functions.json_values import elements, members
+
 
 def cap_nested(rows: DataFrame, path: str, limit: int) -> DataFrame:
-    """Keep the first `limit` elements of the list at a dotted `path`; all else stays as it is."""
+    """Keep the first `limit` elements of the list at a dotted `path` into a JSON variant column."""
     column, _, inner = path.partition(".")
-    capped = F.slice(path, 1, limit)
-    return rows.withColumn(column, F.col(column).withField(inner, capped) if inner else capped)
+    too_long = F.array_size(F.try_variant_get(column, f"$.{inner}", "array<variant>")) > limit
+    capped = _capped(F.col(column), inner.split("."), limit)
+    return rows.withColumn(column, F.when(too_long, capped).otherwise(F.col(column)))
+
+
+def _capped(value: Column, steps: list[str], limit: int) -> Column:
+    def descend(key: Column, child: Column) -> Column:
+        return F.when(key == steps[0], _capped(child, steps[1:], limit)).otherwise(child)
+
+    if steps:
+        return F.to_variant_object(F.transform_values(members(value), descend))
+    return F.to_variant_object(F.slice(elements(value), 1, limit))
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

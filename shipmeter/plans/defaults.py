@@ -10,10 +10,13 @@ from shipmeter.periods import Period
 ORGANISATION = "vantorel"
 TODAY = date(2024, 12, 31)
 
+# The day on which the daily import runs, the start of what the nightly job catches up on, and the
+# day from which the deploy chart is drilled into.
 DAILY_IMPORT_DAY = date(2024, 12, 20)
 CATCH_UP_START = date(2024, 12, 19)
 DRILL_DOWN_DAY = date(2024, 12, 15)
 
+# The merge times that each job over a range works on.
 BACKFILLED = Period.of("2024-10-01", "2025-01-01")
 REBUILT = Period.of("2023-01-01", "2025-01-01")
 RELOADED = Period.of("2024-07-01", "2024-10-01")
@@ -21,6 +24,7 @@ REPLACED = Period.of("2024-07-15T12:00", "2024-10-08")
 DELETED = Period.of("2024-03-09T12:00", "2024-04-02")
 LISTED = Period.of("2024-03-09T12:00", "2024-10-01")
 
+# Week 0 of the trend lines, and the first dates that the models may not learn from.
 TREND_ORIGIN = date(2024, 1, 1)
 TRAINING_CUT = date(2024, 10, 1)
 FIRST_FORECAST_WEEK = date(2024, 11, 18)

@@ -35,7 +35,7 @@ def read_pr_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved search result as a typed row; invalid pages go to quarantine."""
     box = Sandbox(spark, folder)
     saved = box.page_files("pr_search_pages")
-    judged = pages.parse_search_pages(saved, ["number"])
+    judged = pages.parse_search_pages(saved, pages.node_fields("number"))
     Quarantine(box.table("pr_search_pages")).record_invalid_pages(judged, "read")
     return pages.pull_request_rows(pages.parse_search_pages(saved))
 
@@ -59,11 +59,9 @@ def validate_pr_pages(spark: SparkSession, folder: str) -> DataFrame:
 def cap_nested_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Store all nodes with their lists cut to the request limits, and list what was cut."""
     box = Sandbox(spark, folder)
-    searches = pages.parse_search_pages(box.read("pr_search_pages"))
-    listings = pages.parse_team_pages(box.read("team_pages"))
     return union_all(
-        limits.apply_list_limits(searches, limits.SEARCH_LIMITS, box.table("capped_search_nodes")),
-        limits.apply_list_limits(listings, limits.TEAM_LIMITS, box.table("capped_team_nodes")),
+        limits.cap_search_nodes(box.read("pr_search_pages"), box.table("capped_search_nodes")),
+        limits.cap_team_nodes(box.read("team_pages"), box.table("capped_team_nodes")),
     )
 
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipmeter import nightly
 from shipmeter.functions import pull_request as pr
 from shipmeter.marts import deploys, lead_time, publish, refresh
 from shipmeter.operators.calendars import order_by_date
@@ -88,7 +89,7 @@ def nightly_refresh(
     box.fact_table()
     box.table("teams", box.read("teams"))
     box.attach("teams_to_show")
-    publish.nightly_refresh(
+    nightly.nightly_refresh(
         box.read("pr_search_pages"),
         box.read("team_pages"),
         box.database,

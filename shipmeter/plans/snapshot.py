@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shipmeter import schemas
-from shipmeter.ingest.teams import Listings
 from shipmeter.operators.teams import shown_owners, teams_repositories_relation
 from shipmeter.session import new_shared_path, qualified_path
 from shipmeter.sources import ndjson, pages
 from shipmeter.sources.fact_table import FactTable, Grain
+from shipmeter.sources.listings import Listings
 from shipmeter.sources.tables import Table, create_database
 from shipmeter.streaming.batches import stream_merge_files
 

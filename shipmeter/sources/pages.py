@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shipmeter.functions.instants import parse_instant
 from shipmeter.functions.json_values import STRICT_SYNTAX, is_well_formed, seal
@@ -26,6 +26,9 @@ from shipmeter.schemas import PAGE_INFO, PULL_REQUEST_NODE, REPOSITORY, TEAM, TE
 
 OK = "ok"
 
+# How many elements of each nested list of a node a request asks for.
+LIST_LIMITS = {"commits": 1, "labels": 100, "repositories": 100}
+
 # Page files hold one saved page per line. A damaged line is an error; a damaged body is data.
 _FILE_OPTIONS = {
     "mode": "FAILFAST",
@@ -66,15 +69,19 @@ def write_page_files(pages: DataFrame, folder: str, pages_per_file: int = 0) ->
     pages.write.options(**_FILE_OPTIONS, maxRecordsPerFile=pages_per_file).json(folder)
 
 
-def parse_search_pages(pages: DataFrame, node_fields: Sequence[str] | None = None) -> DataFrame:
-    """Add `status`, `nodes` and `pageInfo`. Naming the `node_fields` needed saves parsing."""
-    fields = [PULL_REQUEST_NODE[name] for name in node_fields or PULL_REQUEST_NODE.names]
-    return _parse(pages, ["search"], StructType(fields))
+def parse_search_pages(pages: DataFrame, node: DataType = PULL_REQUEST_NODE) -> DataFrame:
+    """Add `status`, `nodes` and `pageInfo`. Nodes may be read in part, or as variants."""
+    return _parse(pages, ["search"], node)
+
+
+def parse_team_pages(pages: DataFrame, node: DataType = TEAMS) -> DataFrame:
+    """The same for pages of the team listing."""
+    return _parse(pages, ["organization", "teams"], node)
 
 
-def parse_team_pages(pages: DataFrame) -> DataFrame:
-    """Add `status`, `nodes` and `pageInfo` to pages of the team listing."""
-    return _parse(pages, ["organization", "teams"], TEAMS)
+def node_fields(*names: str) -> StructType:
+    """Some fields of a search result, for jobs that can save parsing the others."""
+    return StructType([PULL_REQUEST_NODE[name] for name in names])
 
 
 def is_valid() -> Column:
@@ -82,7 +89,7 @@ def is_valid() -> Column:
     return F.col("status") == OK
 
 
-def _parse(pages: DataFrame, path: Sequence[str], node: StructType) -> DataFrame:
+def _parse(pages: DataFrame, path: Sequence[str], node: DataType) -> DataFrame:
     """Parse each body once, with a seal after it as `json_values` explains.
 
     Only a body that does not parse cleanly is read again, to tell bad syntax from a bad shape.

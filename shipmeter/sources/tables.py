@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.versions import union_all
-from shipmeter.session import list_folders
+from shipmeter.session import list_folders, qualified_path
 from shipmeter.sources.evolution import nullable, widen
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -275,7 +275,7 @@ class PartitionedTable(Table):
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is missing, by default in the session's warehouse folder."""
-    place = f"LOCATION {_quoted(location)}" if location else ""
+    place = f"LOCATION {_quoted(qualified_path(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) {place}")
 
 

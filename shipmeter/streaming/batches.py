@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shipmeter.errors import LoadError
 from shipmeter.schemas import PULL_REQUESTS
@@ -46,14 +47,18 @@ def run_available(
         .option("checkpointLocation", checkpoint_folder)
         .trigger(availableNow=True)
     )
-    # A stream takes its own copy of the settings when it starts.
-    partitions = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", state_shards or partitions)
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    query = _start_with_shards(spark, writer, state_shards) if state_shards else writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start_with_shards(spark: SparkSession, writer: DataStreamWriter, count: int) -> StreamingQuery:
+    """A stream copies the settings when it starts, and shards its state by shuffle partition."""
+    partitions = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 from datetime import date, timedelta
@@ -130,9 +131,9 @@ def test_union_all_keeps_repeats_and_fills_missing_columns(spark):
 
 def test_capping_a_list_changes_nothing_else(spark):
     nodes = [{"id": "a", "labels": {"nodes": [None, 2, 3]}}, {"id": "b", "labels": None}, None]
-    schema = "n int, node struct<id: string, labels: struct<nodes: array<int>>>"
-    capped = cap_nested(frame(spark, enumerate(nodes), schema), "node.labels.nodes", 2)
-    assert [row[1] for row in rows_of(capped)] == [
+    texts = frame(spark, enumerate(map(json.dumps, nodes)), "n int, node string")
+    capped = cap_nested(texts.withColumn("node", F.parse_json("node")), "node.labels.nodes", 2)
+    assert [json.loads(row[1]) for row in rows_of(capped.select("n", F.to_json("node")))] == [
         {"id": "a", "labels": {"nodes": [None, 2]}},
         *nodes[1:],
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -11,7 +13,16 @@ from shipmeter.plans.snapshot import Snapshot
 from shipmeter.schemas import SEARCH_PAGES
 from shipmeter.sources import pages
 from shipmeter.sources.tables import Table
-from tests.builders import API_ERROR, as_node, facts, node, pull_request, rows_of, search_pages
+from tests.builders import (
+    API_ERROR,
+    as_json,
+    as_node,
+    facts,
+    node,
+    pull_request,
+    rows_of,
+    search_pages,
+)
 
 STATUSES = [
     ('{"search":{"nodes":[]}}', "ok"),
@@ -67,16 +78,15 @@ def test_a_damaged_page_file_is_an_error(spark, tmp_path):
         pages.read_page_files(spark, str(tmp_path), SEARCH_PAGES).collect()
 
 
-def test_list_limits_cut_the_stored_nodes_and_report_only_longer_lists(spark, database):
+def test_list_limits_change_nothing_else_and_only_longer_lists_are_reported(spark, database):
     names = [str(number) for number in range(101)]
-    nodes = [node("at", "2024-01-01", labelNames=names[:100]), None]
-    nodes.append(node("over", "2024-01-01", labelNames=names))
+
+    def nodes(longest):
+        over = node("over", "2024-01-01", labelNames=longest, author=None, undeclared={"a": [1.5]})
+        return [node("at", "2024-01-01", labelNames=names[:100]), {}, over]
+
     table = Table(spark, f"{database}.capped")
-    parsed = pages.parse_search_pages(search_pages(spark, nodes))
-    report = limits.apply_list_limits(parsed, limits.SEARCH_LIMITS, table)
+    report = limits.cap_search_nodes(search_pages(spark, nodes(names)), table)
     assert rows_of(report) == [("labels", 1, 2, names[:100], ["100"])]
-    assert rows_of(table.read(), "node.id", "node.labels.nodes.name") == [
-        (None, None),
-        ("at", names[:100]),
-        ("over", names[:100]),
-    ]
+    stored = [json.loads(text) for _, _, text in rows_of(table.read())]
+    assert stored == json.loads(as_json(nodes(names[:100])))

@@ -11,6 +11,7 @@ from shipmeter.errors import LoadError
 from shipmeter.marts import publish
 from shipmeter.marts.lead_time import process_time_history
 from shipmeter.marts.refresh import refresh_after_reload
+from shipmeter.nightly import nightly_refresh
 from shipmeter.operators.teams import teams_to_show
 from shipmeter.periods import Period
 from shipmeter.sources.fact_table import FactTable
@@ -24,7 +25,7 @@ def run_night(spark, database):
     Table(spark, f"{database}.teams_to_show").replace(teams_to_show(spark, ["alpha", "beta"]))
 
     def run(owner, search_body):
-        publish.nightly_refresh(
+        nightly_refresh(
             builders.search_pages(spark, search_body),
             builders.team_pages(spark, ("2024-01-01", [team(owner, "acme/api")])),
             database,
