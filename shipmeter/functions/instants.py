@@ -44,9 +44,9 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(instant: Column | str) -> Column:
-    """The instant at which the UTC day of `instant` begins."""
-    return F.timestamp_seconds(F.unix_date(utc_date(instant)).cast("long") * SECONDS_PER_DAY)
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
 def add_days(instant: Column | str, days: int) -> Column:

@@ -26,7 +26,8 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     one day. If either date is unreadable, both ends are null.
     """
     start_text, end_text = (F.nullif(name, F.lit("")) for name in ("start_date", "end_date"))
-    end = F.when(end_text.isNull(), utc_midnight("started_at")).otherwise(parse_moment(end_text))
+    midnight = utc_midnight(utc_date("started_at"))
+    end = F.when(end_text.isNull(), midnight).otherwise(parse_moment(end_text))
     start = F.when(start_text.isNull(), add_days("end", -1)).otherwise(parse_moment(start_text))
     readable = F.col("start").isNotNull() & F.col("end").isNotNull()
     target = F.when(F.col("use_reindex_table") == "1", STAGING_TARGET).otherwise(LIVE_TARGET)

@@ -1,10 +1,11 @@
-"""Proving that each paged search was archived from its first page to its last."""
+"""Proving that each paged search was archived in full, and finding what is still missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipmeter.functions.instants import date_array, utc_date, utc_midnight
 from shipmeter.operators.graphs import reachable
 from shipmeter.operators.versions import latest_per_key
 from shipmeter.session import checkpoint
@@ -53,3 +54,37 @@ def search_chain_audit(pages: DataFrame) -> DataFrame:
 
 def _request(search_id: Column, cursor: Column) -> Column:
     return F.struct(search_id.alias("search_id"), cursor.cast("string").alias("cursor"))
+
+
+def uncovered_merge_ranges(pages: DataFrame) -> DataFrame:
+    """What to fetch again: the merge times that were searched, but never by a complete search.
+
+    Ranges are as long as they can be within their UTC `date`.
+    """
+    searches = (
+        pages.groupBy("search_id")
+        .agg(F.min("merged_from").alias("merged_from"), F.max("merged_to").alias("merged_to"))
+        .join(search_chain_audit(pages), "search_id")
+        .withColumn("date", F.explode(date_array(utc_date("merged_from"), utc_date("merged_to"))))
+    )
+    start = F.greatest("merged_from", utc_midnight("date"))
+    end = F.least("merged_to", utc_midnight(F.date_add("date", 1)))
+    borders = F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))).alias("at", "step")
+    complete_step = F.when(F.col("status") == "complete", F.col("step")).otherwise(0)
+    changes = (
+        searches.where(start < end)
+        .select("date", "status", borders)
+        .groupBy("date", "at")
+        .agg(F.sum("step").alias("asked"), F.sum(complete_step).alias("covered"))
+    )
+
+    in_order = Window.partitionBy("date").orderBy("at")
+    missing = (F.sum("asked").over(in_order) > 0) & (F.sum("covered").over(in_order) == 0)
+    return (
+        changes.withColumn("missing", missing)
+        .withColumn("turns", F.col("missing") != F.lag("missing", default=False).over(in_order))
+        .where("turns")
+        .withColumn("merged_to", F.lead("at").over(in_order))
+        .where("missing")
+        .select("date", F.col("at").alias("merged_from"), "merged_to")
+    )

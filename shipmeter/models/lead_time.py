@@ -1,7 +1,7 @@
 """Predicting a pull request's lead time from what is known when it is opened.
 
-ln(1 + hours) is modelled as the overall median plus one effect each for the change's size, kind,
-repository and author. There is an effect for every repository and author, too many for the
+ln(1 + hours) is modelled as the overall median plus one effect each for the kind of change, its
+repository and its author. There is an effect for every repository and author, too many for the
 coefficient vector of a regression, so effects are fitted by grouping and applied by joining.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log1p
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,9 @@ MAX_RESIDUAL = 2.0
 
 def _factors() -> dict[str, Column]:
     """What the model may know, in the order of fitting. Sizes fall into bands of about 28%."""
+    size_band = F.floor(4 * F.log1p(F.greatest(pr.changed_lines(), F.lit(0))))
     return {
-        "size": F.floor(4 * F.log1p(F.greatest(pr.changed_lines(), F.lit(0)))),
-        "kind": DEFAULT_RULE.on_trunk().cast("int") + DEFAULT_RULE.matches().cast("int"),
+        "kind": F.concat_ws(" ", size_band, DEFAULT_RULE.on_trunk(), DEFAULT_RULE.matches()),
         "repository_name": F.col("repository.nameWithOwner"),
         "login": F.coalesce("author.login", F.lit("")),
     }
@@ -55,38 +56,42 @@ class LeadTimeModel:
         rows = checkpoint(
             pull_requests.withColumns(factors).select(*factors, pr.lead_seconds().alias("seconds"))
         )
-        one_group, median = rows.withColumn("all", F.lit(True)), Stats("rows", {"median": 0.5})
-        overall = group_stats(one_group, ["all"], "seconds", median, reread=True).first()
-        median_hours = overall["median"] / SECONDS_PER_HOUR if overall else 0.0
+        median_hours = _median_seconds(rows) / SECONDS_PER_HOUR
+        rows = rows.withColumn("estimate", F.lit(log1p(median_hours)))
 
-        target = F.log1p(F.col("seconds") / SECONDS_PER_HOUR) - log1p(median_hours)
-        rows = rows.select(*factors, target.alias("residual"))
-        pull = F.greatest(F.least("residual", F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
+        residual = F.log1p(F.col("seconds") / SECONDS_PER_HOUR) - F.col("estimate")
+        pull = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
         effect = (F.sum(pull) / (F.count("*") + PRIOR_ROWS)).alias("effect")
-        effects = {}
-        for factor in factors:
+        effects: dict[str, DataFrame] = {}
+        for previous, factor in pairwise([None, *factors]):
+            if previous:
+                rows = _add_effects(rows, previous, effects[previous])
             effects[factor] = checkpoint(rows.groupBy(factor).agg(effect))
-            rows = (
-                lookup_join(rows, effects[factor], [factor])
-                .withColumn("residual", F.col("residual") - F.col("effect"))
-                .drop(factor, "effect")
-            )
         return cls(median_hours, effects)
 
     def predict(self, pull_requests: DataFrame, *keep: str | Column) -> DataFrame:
-        """The `keep` columns and `predicted_hours`. An unseen level has no effect."""
+        """The `keep` columns and `predicted_hours`."""
         start = F.lit(log1p(self.median_hours)).alias("estimate")
         rows = pull_requests.withColumns(_factors()).select(*keep, *self.effects, start)
         for factor, effects in self.effects.items():
-            rows = (
-                lookup_join(rows, effects, [factor], "left")
-                .withColumn("estimate", F.col("estimate") + F.coalesce("effect", F.lit(0.0)))
-                .drop(factor, "effect")
-            )
+            rows = _add_effects(rows, factor, effects)
         hours = F.greatest(F.expm1("estimate"), F.lit(0.0))
         return rows.withColumn("predicted_hours", hours).drop("estimate")
 
 
+def _median_seconds(rows: DataFrame) -> float:
+    one_group, stats = rows.withColumn("all", F.lit(True)), Stats("rows", {"median": 0.5})
+    overall = group_stats(one_group, ["all"], "seconds", stats, reread=True).first()
+    return overall["median"] if overall else 0.0
+
+
+def _add_effects(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
+    """Add a factor's effects to each row's `estimate`. An unseen level has none."""
+    joined = lookup_join(rows, effects, [factor], "left")
+    estimate = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
+    return checkpoint(joined.withColumn("estimate", estimate).drop(factor, "effect"))
+
+
 @dataclass(frozen=True)
 class Backtest:
     """Predictions, with their mean absolute error in ln(1 + hours) and that of the plain median."""
@@ -102,7 +107,7 @@ def predict_lead_time(pull_requests: DataFrame, cut: Moment) -> Backtest:
     is_history = F.col("mergedAt") < F.lit(to_instant(cut))
     model = LeadTimeModel.fit(usable.where(is_history))
     actual = (pr.lead_seconds() / SECONDS_PER_HOUR).alias("actual_hours")
-    predictions = checkpoint(model.predict(usable.where(~is_history), "id", actual))
+    predictions = model.predict(usable.where(~is_history), "id", actual)
 
     def error(hours: Column) -> Column:
         return F.avg(F.abs(F.log1p(hours) - F.log1p("actual_hours")))

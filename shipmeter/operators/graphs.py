@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.operators.joins import lookup_join
+from shipmeter.operators.versions import union_all
 from shipmeter.session import checkpoint
 
 
@@ -41,19 +42,17 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` has one row per `node`, naming its `next`. Chains may merge or run in a circle.
     """
-    reached = checkpoint(starts.select("node").distinct().withColumn("_new", F.lit(True)))
-    jumps = checkpoint(links.select("node", "next"))
-    while not (jumps.isEmpty() or reached.where("_new").isEmpty()):
-        landed = jumps.join(reached, "node", "left_semi").select("next", F.lit(True))
-        reached = checkpoint(
-            reached.select("node", F.lit(False).alias("_new"))
-            .union(landed)
-            .groupBy("node")
-            .agg(F.bool_and("_new").alias("_new"))
-        )
+    found = [checkpoint(starts.select("node").distinct().withColumn("_new", F.lit(True)))]
+    jumps = links.select("node", "next")
+    while True:
+        # A node from which the chain ends within one jump has nothing more to give, and drops out.
+        taken = jumps.join(found[-1], "node", "left_semi")
+        ends = taken.select(F.posexplode(F.array("node", "next")).alias("_landed", "node"))
+        found.append(checkpoint(ends.groupBy("node").agg((F.min("_landed") == 1).alias("_new"))))
+        if found[-1].where("_new").isEmpty():
+            return union_all(*found).select("node").distinct()
         doubled = lookup_join(jumps, jumps.toDF("next", "_beyond"), ["next"])
         jumps = checkpoint(doubled.select("node", F.col("_beyond").alias("next")))
-    return reached.select("node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def search_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     return search_audit.search_chain_audit(Snapshot(spark, folder).read("pr_search_pages"))
 
 
+def uncovered_merge_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges of merge time that no complete search covers, and that must be fetched again."""
+    return search_audit.uncovered_merge_ranges(Snapshot(spark, folder).read("pr_search_pages"))
+
+
 def import_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each logged importer run asked for, fetched and failed to fetch."""
     data = Snapshot(spark, folder)

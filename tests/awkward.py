@@ -188,6 +188,8 @@ def _search_pages(dice: random.Random) -> list[Record]:
             body,
             run_id=page_id % 26,
             search_id=page_id % 26,
+            merged_from=to_instant(BORDERS[0]) + timedelta(hours=4 * (page_id % 26)),
+            merged_to=to_instant(BORDERS[0]) + timedelta(hours=4 * (page_id % 26) + page_id % 13),
             after_cursor=dice.choice(cursors),
             fetched_at=to_instant(dice.choice(BORDERS[:3])) + timedelta(0, 0, dice.randint(0, 1)),
         )

@@ -41,7 +41,7 @@ def test_durations_are_elapsed_time_cut_toward_zero(value_of, start, end, second
 )
 def test_dates_and_text_are_in_utc(value_of, text):
     assert value_of(instants.utc_date(at(text))) == date.fromisoformat(text[:10])
-    assert value_of(instants.utc_midnight(at(text))) == to_instant(text[:10])
+    assert value_of(instants.utc_midnight(instants.utc_date(at(text)))) == to_instant(text[:10])
     assert value_of(instants.format_instant(at(text))) == text
 
 
