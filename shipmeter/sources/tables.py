@@ -68,7 +68,7 @@ class Table:
         self._insert(rows)
 
     def drop(self) -> None:
-        """Remove the table from the catalog, if it is there. Its folders become retired."""
+        """Remove the table from the catalog, if it is there. Its files stay."""
         if self._open_for_writing():
             self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -86,9 +86,10 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """The table's folders that hold no current row. Ask only while no job writes to it."""
+        if not self.exists():
+            raise ValueError(f"{self.name} is not in this catalog, so its folders may be in use")
         home, marker = self._home(), f"/{self.short_name}/"
-        folders = self._folders_in_use() if self.exists() else []
-        in_use = {folder.rpartition(marker)[2] for folder in folders if marker in folder}
+        in_use = {path.rpartition(marker)[2] for path in self._folders_in_use() if marker in path}
         versions_in_use = {folder.partition("/")[0] for folder in in_use}
         retired = set(list_folders(self.spark, home)) - versions_in_use
         for version in versions_in_use:

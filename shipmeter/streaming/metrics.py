@@ -14,7 +14,7 @@ from shipmeter.marts.lead_time import lead_times
 from shipmeter.marts.refresh import last_date, refresh_dates
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.pull_requests import filter_releases
-from shipmeter.operators.quantiles import VALUE, value_counts
+from shipmeter.operators.quantiles import FREQUENCY, VALUE, value_counts
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import DATE, DAY, LONG_LOOKBACK, trailing_members
 from shipmeter.operators.versions import collapse_groups, union_all
@@ -112,15 +112,20 @@ def stream_process_time_history(
 ) -> Table:
     """The organisation's trailing count and exact median lead time.
 
-    The table `<name>_lead_times` counts each day's lead times per batch, so a replayed batch
-    overwrites its own counts. Only the dates that a batch can affect are computed again.
+    The table `<name>_lead_times` counts each day's lead times. It keeps the newest batch apart, so
+    that a replay overwrites its own counts. Only the dates that a batch affects are computed again.
     """
     mart = Table(merges.sparkSession, name)
     ledger = DatedTable(merges.sparkSession, f"{name}_lead_times", DAY, grain)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counted = value_counts(batch, [DAY], VALUE).withColumn("batch_id", F.lit(batch_id))
-        ledger.combine(counted, partial(collapse_groups, keys=[DAY, VALUE, "batch_id"]))
+
+        def add_batch(rows: DataFrame) -> DataFrame:
+            earlier = rows.where(~F.col("batch_id").eqNullSafe(batch_id)).groupBy(DAY, VALUE)
+            return union_all(counted, earlier.agg(F.sum(FREQUENCY).alias(FREQUENCY)))
+
+        ledger.combine(counted, add_batch)
         days = _days_of(batch)
         end = max(filter(None, [*days, last_date(mart)]), default=None)
         refresh_dates(mart, ledger.read_around, days, end, lookback)

@@ -25,7 +25,7 @@ BOT = {"login": "tidy", "typename": "Bot"}
 
 @pytest.fixture(autouse=True)
 def stop_before_the_first_commit(monkeypatch):
-    """Stop each job once after it has applied its first batch, so that the batch is replayed."""
+    """Stop each job once after its first batch, so Spark replays it; apply later batches twice."""
     stopped = set()
 
     def run_available(stream, apply, *settings):
@@ -34,6 +34,8 @@ def stop_before_the_first_commit(monkeypatch):
             if not stopped:
                 stopped.add(batch_id)
                 raise Stopped
+            if batch_id > 0:
+                apply(batch, batch_id)
 
         batches.run_available(stream, apply_and_stop, *settings)
 

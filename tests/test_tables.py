@@ -157,6 +157,12 @@ def test_a_deleted_partition_is_listed_as_retired(spark, table):
     assert ids_of(spark.read.parquet(*table.retired_folders())) == ["alone"]
 
 
+def test_nothing_is_called_retired_if_the_catalog_does_not_know_the_table(table):
+    table.drop()
+    with pytest.raises(ValueError, match="may be in use"):
+        table.retired_folders()
+
+
 def test_a_managed_table_is_left_alone(spark, database):
     spark.range(2).write.saveAsTable(f"{database}.managed")
     with pytest.raises(ValueError, match="not an external table"):
