@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +87,13 @@ def list_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file on any file system that Spark can write. It must not exist yet."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def qualified_path(spark: SparkSession, location: str) -> str:
     """`location` in full, as the catalog needs it; it would misread a relative path."""
     file_system, path = _hadoop_path(spark, location)
