@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shipmeter.llm.arrays import run_starts
 from shipmeter.session import new_shared_path, write_file
@@ -74,7 +74,8 @@ class Corpus:
         added = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(added)
         kept = {own: name for own, name in self._names.items() if name.lower() not in added.names}
-        names = [*kept, *added.names]
+        types = [field.dataType for field in (*(rows.schema[own] for own in kept), *added)]
+        names = [f"_{number}" for number in range(len(types))]
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, block_bytes):
@@ -82,8 +83,8 @@ class Corpus:
                 yield pa.record_batch([*block.select(list(kept)).columns, *results.columns], names)
 
         equip_executors(rows.sparkSession)
-        fields = [*(rows.schema[own] for own in kept), *added]
-        return rows.mapInArrow(run, StructType(fields)).toDF(*kept.values(), *added.names)
+        fields = StructType(list(map(StructField, names, types)))
+        return rows.mapInArrow(run, fields).toDF(*kept.values(), *added.names)
 
 
 def map_partitions(
