@@ -12,12 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmeter.llm.classifier_chain import ClassifierChain
 from shipmeter.llm.decontamination import find_benchmark_passages
+from shipmeter.llm.html_extraction import extract_main_text, fit_extractor
 from shipmeter.llm.line_dedup import remove_repeated_lines
+from shipmeter.llm.near_duplicates import similarity_classes
 from shipmeter.llm.packing import pack_pieces
 from shipmeter.llm.personal_data import KINDS, find_personal_data
 from shipmeter.llm.quality import fit_likelihood_ratios, judge_quality
+from shipmeter.llm.substring_dedup import remove_repeated_passages
+from shipmeter.llm.suffix_array_dedup import remove_repeated_bytes
 from shipmeter.llm.tokens import tokenize_into_pieces
+from shipmeter.llm.toxicity import fit_toxicity_chain, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -29,6 +35,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return similarity_classes(_texts(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 20 words stay only where they first occur."""
+    return remove_repeated_passages(_texts(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every repeated string of 200 bytes is removed everywhere."""
+    return remove_repeated_bytes(_texts(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when a line of three documents stays only in the last of them."""
     return remove_repeated_lines(_texts(spark, folder), keep="last").select(
@@ -106,6 +135,29 @@ def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> D
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_extractor(pages)).drop("html")
+
+
+def toxicity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is `toxic`, and its probability of each category of the chain."""
+    scored = score_toxicity(_texts(spark, folder), toxicity_chain(spark, folder), reject=["toxic"])
+    return scored.select(
+        "doc_id",
+        F.col("rejected").alias("toxic"),
+        F.col("probabilities.toxic").alias("p_toxic"),
+        F.col("probabilities.spam").alias("p_spam"),
+    )
+
+
+def toxicity_chain(spark: SparkSession, folder: str) -> ClassifierChain:
+    """A chain over the two kinds of unwanted text that `labels` tells apart: spam, then toxic."""
+    labels = read_table(spark, folder, "labels").withColumn("spam", 1 - F.col("quality"))
+    return fit_toxicity_chain(_texts(spark, folder), labels, ["spam", "toxic"])
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
