@@ -86,35 +86,37 @@ class _Search:
         return None
 
     def _completions(self, allowed_waste: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item, fullest first.
+        """The undominated bins around the largest item, in ever wider ranges of waste.
 
         A bin's items stay taken until the next one is asked for.
         """
         largest = self._largest(self._capacity)
         room = self._capacity - largest
         self._take(largest)
-        for waste in range(min(allowed_waste, room) + 1):
-            for filling in self._subsets(room - waste):
-                if not self._dominated(filling, waste):
+        least, limit = 0, min(allowed_waste, room)
+        while least <= limit:
+            most = min(least + least // 2, limit)
+            for filling in self._subsets(room - least, most - least):
+                if not self._dominated(filling, room - sum(filling)):
                     yield [largest, *filling]
+            least = most + 1
         self._put_back(largest)
 
-    def _subsets(self, total: int) -> Iterator[list[int]]:
-        """Each multiset of items that adds up to `total`, large items first."""
+    def _subsets(self, total: int, slack: int) -> Iterator[list[int]]:
+        """Each multiset of items that adds up to `total` or up to `slack` less, large items first."""
         chosen: list[int] = []
         limit = total
+        if total <= slack:
+            yield chosen
         while self.steps_left > 0:
-            self.steps_left -= 1
-            if total == 0:
-                yield chosen
-            size = self._largest(min(limit, total))
-            if size and size < total:
-                smallest = (self._present & -self._present).bit_length() - 1
-                size = self._largest(max(min(size, total - smallest), 0))
+            size = self._next_size(min(limit, total), total, slack)
             if size:
+                self.steps_left -= 1
                 self._take(size)
                 chosen.append(size)
                 total, limit = total - size, size
+                if total <= slack:
+                    yield chosen
             elif chosen:
                 size = chosen.pop()
                 self._put_back(size)
@@ -122,6 +124,15 @@ class _Search:
             else:
                 return
 
+    def _next_size(self, limit: int, total: int, slack: int) -> int:
+        """The largest size up to `limit` that reaches the total, alone or with smaller ones, or 0."""
+        size = self._largest(limit)
+        if not size or size >= total - slack:
+            return size
+        smallest = (self._present & -self._present).bit_length() - 1
+        size = self._largest(min(size, total - smallest))
+        return size if size * (total // smallest) >= total - slack else 0
+
     def _dominated(self, filling: list[int], waste: int) -> bool:
         """Whether an item left over fits as well, or in place of some that are no larger together.
 
