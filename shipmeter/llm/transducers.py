@@ -105,13 +105,29 @@ _DIGIT = rf"{_SURE_NAME}|un(?:(?=[ -](?:{_NAME})\b|\.\w)|(?<=[.+]un)|{_AFTER_NAM
 # Invisible characters vanish; wide, styled and borrowed ones become ASCII. Accented letters stay.
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda m: _plain_character(m[0]))
 
-# A bare "at" is an everyday word, so it counts only before a name with a disguised dot.
+
+def _separator(match: re.Match) -> str:
+    """A bare "at" is an everyday word. It needs a disguised dot after it or a mailbox before it."""
+    if match.lastgroup == "bare":
+        word = match.string[max(match.start() - 64, 0) : match.start()].rpartition(" ")[2]
+        return "@" if re.search(r"[a-z][._0-9]+[a-z0-9]+\Z", word) else match[0]
+    return {"at": "@", "dot": ".", "plus": "+"}[match.lastgroup]
+
+
 SEPARATORS = Transducer(
     re.compile(
         rf"(?=[ _\[({{<p])(?:(?P<at>{_AT}| at (?=[a-z0-9.-]{{1,63}}+(?:{_DOT})))|(?P<dot>{_DOT})"
+        r"|(?P<bare> at (?=[a-z0-9-]{1,63}+\.[a-z]))"
         rf"|(?P<plus>\bplus (?=[0-9]|(?:{_NAME})\b)))"
     ),
-    lambda match: {"at": "@", "dot": ".", "plus": "+"}[match.lastgroup],
+    _separator,
+    lower=True,
+)
+
+# Beside a digit, the letters O and l stand for 0 and 1.
+LETTERS_AS_DIGITS = Transducer(
+    re.compile(r"[ol](?<![a-z].)(?:[ol]*+(?=[0-9])|(?<=[0-9].)[ol]*+(?![a-z]))"),
+    lambda match: match[0].replace("o", "0").replace("l", "1"),
     lower=True,
 )
 
@@ -122,4 +138,4 @@ SPELLED_DIGITS = Transducer(
     lower=True,
 )
 
-DISGUISES = (HOMOGLYPHS, SEPARATORS, SPELLED_DIGITS)
+DISGUISES = (HOMOGLYPHS, SEPARATORS, LETTERS_AS_DIGITS, SPELLED_DIGITS)
