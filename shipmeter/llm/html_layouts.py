@@ -1,7 +1,8 @@
 """Labelled starter pages, so that the extraction model knows layouts which a sample may lack.
 
 Each page combines the usual parts of a site in one of three styles of markup: sectioning tags,
-telling class names, or neither. The words are filler, since the model only sees their shape.
+telling class names, or neither; some are laid out with tables.
+The words are filler, since the model only sees their shape.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ class _Layout:
     def __init__(self, random: Random) -> None:
         self._random = random
         self._style = random.choice([_TAGS, _CLASSES, _BARE])
+        self._box = "td" if self._chance(0.2) else "div"
 
     def page(self) -> str:
         top = self._some(self._notice(), self._masthead(), self._menu(), self._advert())
@@ -114,8 +116,9 @@ class _Layout:
 
     def _part(self, tag: str, name: str, content: str, main: bool = False) -> str:
         named = self._style == _CLASSES or (self._style == _TAGS and tag == "div")
-        tag = tag if self._style == _TAGS else "div"
-        return f'<{tag} class="{name * named}" data-main="{str(main).lower()}">{content}</{tag}>'
+        tag = tag if self._style == _TAGS else self._box
+        part = f'<{tag} class="{name * named}" data-main="{str(main).lower()}">{content}</{tag}>'
+        return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
     def _link(self, fewest: int, most: int) -> str:
         return f'<a href="/">{self._words(fewest, most)}</a>'
