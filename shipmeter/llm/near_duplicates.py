@@ -9,16 +9,19 @@
 5. A tile returns each text's number of links and a spanning forest; classes are its components.
 
 A pair belongs to one tile only, so it is counted once however many bands it shares. Pairs never
-become rows: a huge group of near copies costs arithmetic, spread over many tasks, and no more.
+become rows. Counting all links within a huge group of near copies still takes a tile for each two
+of its cells. Where only classes are wanted, a tree of tiles joins such a group first, and the tiles
+within it are then left out.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.llm.corpus import KEY, KEY_SCHEMA, NULL_ID, Columns, Corpus, map_blocks, map_groups
@@ -26,11 +29,15 @@ from shipmeter.llm.grouping import with_group_totals
 from shipmeter.llm.minhash import Banding, jaccard_matrix, shingles_of
 from shipmeter.operators.graphs import connected_components
 from shipmeter.operators.joins import lookup_join
+from shipmeter.operators.versions import union_all
 from shipmeter.session import checkpoint
 
 # A cell is bounded in texts and in shingles: a long text takes one place for each so many.
 _SHINGLES_PER_PLACE = 1024
 
+# In a binary tree a cell meets three others, which saves nothing in a home with no more cells.
+_TREE_DEGREE = 3
+
 
 def similarity_classes(
     documents: DataFrame,
@@ -52,7 +59,8 @@ def similarity_classes(
     more similar one more surely.
     """
     banding = Banding.for_recall(threshold, recall, max_permutations)
-    classes = _classify(Corpus(documents), width, threshold, banding, cell_size)
+    corpus = Corpus(documents)
+    classes = _Join(width, threshold, banding, cell_size).classify(corpus, all_links=True)
     class_id = F.nullif(F.col("head._id"), F.lit(NULL_ID)).alias("class_id")
     return classes.select("doc_id", class_id, "n_copies", "n_links")
 
@@ -66,85 +74,133 @@ def drop_near_duplicates(
     cell_size: int = 512,
 ) -> DataFrame:
     """Exactly one row of each class of `similarity_classes`, that with the smallest id."""
-    corpus, banding = Corpus(documents), Banding.for_recall(threshold, recall, max_permutations)
-    classes = _classify(corpus, width, threshold, banding, cell_size)
+    banding = Banding.for_recall(threshold, recall, max_permutations)
+    corpus = Corpus(documents)
+    classes = _Join(width, threshold, banding, cell_size).classify(corpus, all_links=False)
     followers = classes.where(F.struct(*KEY) != F.col("head")).select(*KEY)
     return corpus.restore(corpus.keyed.join(followers, KEY, "left_anti").dropDuplicates(KEY))
 
 
-def _classify(
-    corpus: Corpus, width: int, threshold: float, banding: Banding, cell_size: int
-) -> DataFrame:
-    """Each row with the key of its class's `head`, and its counts."""
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-    signed = checkpoint(
-        map_blocks(
-            corpus.keyed.select(F.col("doc_id").cast("long"), *KEY, digest, "text"),
-            partial(_sign, width, banding),
-            f"doc_id long, {KEY_SCHEMA}, digest binary, n_shingles long, buckets array<long>",
+@dataclass(frozen=True)
+class _Join:
+    width: int
+    threshold: float
+    banding: Banding
+    cell_size: int
+
+    def classify(self, corpus: Corpus, all_links: bool) -> DataFrame:
+        """Each row with the key of its class's `head`. Its `n_links` needs `all_links`."""
+        signed = self._signatures(corpus)
+        first = F.min(F.struct(*KEY, "n_shingles", "buckets")).alias("first")
+        texts = checkpoint(
+            signed.groupBy("digest")
+            .agg(first, F.count("*").alias("n_copies"))
+            .select("digest", "n_copies", "first.*")
         )
-    )
-    first = F.min(F.struct(*KEY, "n_shingles", "buckets")).alias("first")
-    texts = checkpoint(
-        signed.groupBy("digest")
-        .agg(first, F.count("*").alias("n_copies"))
-        .select("digest", "n_copies", "first.*")
-    )
-    verdicts = checkpoint(
-        map_groups(
-            _tiles(corpus, texts, cell_size),
-            ["low", "high"],
-            partial(_verify_tile, width, threshold),
-            f"{KEY_SCHEMA}, n_near long, root struct<{KEY_SCHEMA}>",
+        verdicts = self._verdicts(corpus, texts, all_links)
+        near = verdicts.groupBy(*KEY).agg(F.sum("n_near").alias("n_near"))
+        by_text = (
+            texts.join(near, KEY, "left")
+            .join(_components(verdicts), KEY, "left")
+            .select(
+                "digest",
+                "n_copies",
+                F.coalesce("component", F.struct(*KEY)).alias("head"),
+                (F.col("n_copies") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
+            )
         )
-    )
-    forest = verdicts.select(F.struct(*KEY).alias("left"), F.col("root").alias("right"))
-    heads = connected_components(forest).select("node.*", "component")
-    near = verdicts.groupBy(*KEY).agg(F.sum("n_near").alias("n_near"))
-    by_text = (
-        texts.join(near, KEY, "left")
-        .join(heads, KEY, "left")
-        .select(
-            "digest",
-            "n_copies",
-            F.coalesce("component", F.struct(*KEY)).alias("head"),
-            (F.col("n_copies") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
+        return lookup_join(signed.select("doc_id", *KEY, "digest"), checkpoint(by_text), ["digest"])
+
+    def _signatures(self, corpus: Corpus) -> DataFrame:
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        return checkpoint(
+            map_blocks(
+                corpus.keyed.select(F.col("doc_id").cast("long"), *KEY, digest, "text"),
+                partial(_sign, self.width, self.banding),
+                f"doc_id long, {KEY_SCHEMA}, digest binary, n_shingles long, buckets array<long>",
+            )
         )
-    )
-    return lookup_join(signed.select("doc_id", *KEY, "digest"), checkpoint(by_text), ["digest"])
 
+    def _verdicts(self, corpus: Corpus, texts: DataFrame, all_links: bool) -> DataFrame:
+        places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
+        members = texts.select(*KEY, "n_copies", places, F.explode("buckets").alias("bucket"))
+        size = F.count("*").alias("size")
+        shared = checkpoint(with_group_totals(members, "bucket", size, having=F.col("size") > 1))
+        homes = shared.groupBy(*KEY, "n_copies", "places").agg(
+            F.max(F.struct("size", "bucket")).bucket.alias("home"),
+            F.lit(None).cast(f"struct<{KEY_SCHEMA}>").alias("component"),
+        )
+        cells = self._cut_into_cells(homes)
+        candidates = corpus.keyed.join(cells.hint("merge"), KEY, "left_semi").select(*KEY, "text")
+        candidates = candidates.dropDuplicates(KEY)
+
+        crowded = cells.where(F.col("parts") > _TREE_DEGREE)
+        if all_links or crowded.isEmpty():
+            return self._verify(candidates, _routes_by_bucket(shared, cells))
+        candidates = checkpoint(candidates)
+        scouted = self._verify(candidates, _routes_by_tree(crowded))
+        large = with_group_totals(
+            _components(scouted), "component", size, having=F.col("size") >= self.cell_size
+        )
+        joined = homes.drop("component").join(large.drop("size"), KEY, "left")
+        home = F.when(F.col("component").isNull(), F.col("home")).otherwise(F.xxhash64("component"))
+        cells = self._cut_into_cells(joined.withColumn("home", home))
+        return union_all(scouted, self._verify(candidates, _routes_by_bucket(shared, cells)))
+
+    def _cut_into_cells(self, homes: DataFrame) -> DataFrame:
+        """Give each text its `cell`, which is one `part` of the `parts` of its home."""
+        return checkpoint(
+            with_group_totals(homes, "home", F.ceil(F.sum("places") / self.cell_size).alias("parts"))
+            .withColumn("part", F.pmod(F.xxhash64(*KEY), "parts"))
+            .withColumn("cell", _cell(F.col("part")))
+        )
 
-def _tiles(corpus: Corpus, texts: DataFrame, cell_size: int) -> DataFrame:
-    """Each candidate text once for every tile, named by its `low` and `high` cell, that needs it."""
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    members = texts.select(*KEY, "n_copies", places, F.explode("buckets").alias("bucket"))
-    shared = checkpoint(
-        with_group_totals(members, "bucket", F.count("*").alias("size"), having=F.col("size") > 1)
-    )
-    homes = shared.groupBy(*KEY, "n_copies", "places").agg(
-        F.max(F.struct("size", "bucket")).bucket.alias("home")
-    )
-    cell = F.xxhash64("home", F.pmod(F.xxhash64(*KEY), F.ceil(F.col("load") / cell_size)))
-    cells = checkpoint(
-        with_group_totals(homes, "home", F.sum("places").alias("load")).select(
-            *KEY, "n_copies", cell.alias("cell")
+    def _verify(self, candidates: DataFrame, routes: DataFrame) -> DataFrame:
+        """Send each text to the tiles of its cell with its `partners`, and compare them there."""
+        sent = candidates.join(routes, KEY).withColumn("partner", F.explode("partners"))
+        tile = F.least("cell", "partner").alias("low"), F.greatest("cell", "partner").alias("high")
+        return checkpoint(
+            map_groups(
+                sent.select(*KEY, "n_copies", "cell", "text", *tile),
+                ["low", "high"],
+                partial(_verify_tile, self.width, self.threshold),
+                f"{KEY_SCHEMA}, n_near long, root struct<{KEY_SCHEMA}>",
+            )
         )
+
+
+def _cell(part: Column) -> Column:
+    return F.xxhash64("home", part)
+
+
+def _routes_by_tree(cells: DataFrame) -> DataFrame:
+    part = F.col("part")
+    neighbours = F.array(F.floor((part - 1) / 2), 2 * part + 1, 2 * part + 2)
+    existing = F.filter(neighbours, lambda other: other.between(0, F.col("parts") - 1))
+    return cells.withColumn("partners", F.transform(existing, _cell))
+
+
+def _routes_by_bucket(shared: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells with which each text shares a bucket.
+
+    If a bucket has members of only one known component, these need not meet each other again.
+    """
+    component = F.col("component")
+    settled = with_group_totals(
+        shared.select(*KEY, "bucket").join(cells.select(*KEY, "n_copies", "cell", component), KEY),
+        "bucket",
+        F.collect_set("cell").alias("all"),
+        F.collect_set(F.when(component.isNull(), F.col("cell"))).alias("loose"),
+        (F.min(component) == F.max(component)).alias("one_component"),
     )
-    settled = shared.select(*KEY, "bucket").join(cells, KEY)
-    routes = (
-        with_group_totals(settled, "bucket", F.collect_set("cell").alias("partners"))
-        .groupBy(*KEY, "n_copies", "cell")
-        .agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
-    )
-    candidates = corpus.keyed.select(*KEY, "text").join(routes, KEY).dropDuplicates(KEY)
-    return candidates.withColumn("partner", F.explode("partners")).select(
-        *KEY,
-        "n_copies",
-        "cell",
-        "text",
-        F.least("cell", "partner").alias("low"),
-        F.greatest("cell", "partner").alias("high"),
-    )
+    wanted = F.when(component.isNotNull() & F.col("one_component"), F.col("loose"))
+    partners = F.flatten(F.collect_set(wanted.otherwise(F.col("all"))))
+    return settled.groupBy(*KEY, "n_copies", "cell").agg(F.array_distinct(partners).alias("partners"))
+
+
+def _components(verdicts: DataFrame) -> DataFrame:
+    forest = verdicts.select(F.struct(*KEY).alias("left"), F.col("root").alias("right"))
+    return connected_components(forest).select("node.*", "component")
 
 
 def _sign(width: int, banding: Banding, block: pa.RecordBatch) -> Columns:

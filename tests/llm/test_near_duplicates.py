@@ -32,7 +32,8 @@ def edited(random, text, edits):
     return " ".join(words)
 
 
-def test_links_and_classes_match_brute_force_when_groups_span_many_cells(spark):
+@pytest.fixture(scope="module")
+def documents():
     random = Random(1)
     original, long_text = texts.prose(random, 120), texts.prose(random, 9000)
     group = [edited(random, original, random.randrange(4)) for _ in range(70)]
@@ -42,13 +43,21 @@ def test_links_and_classes_match_brute_force_when_groups_span_many_cells(spark):
     at_threshold = ["a b c d e f g h", "a b c d e f g h i"]
     odd = [None, "", " ", "Two words", "two  WORDS", "two words more"]
     others = [texts.prose(random, 50) for _ in range(30)]
-    documents = list(
+    return list(
         enumerate([*group, *chain, *at_threshold, *odd, *others, long_text, long_text + " end"])
     )
+
+
+def test_links_and_classes_match_brute_force_when_groups_span_many_cells(spark, documents):
     result = similarity_classes(texts.table(spark, documents), cell_size=8)
     assert texts.by_id(result, "class_id", "n_links") == brute_force(documents)
 
 
+def test_joining_large_groups_first_gives_the_same_classes(spark, documents):
+    kept = drop_near_duplicates(texts.table(spark, documents), cell_size=8)
+    assert set(texts.by_id(kept)) == {head for head, _ in brute_force(documents).values()}
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c d"), (None, "a b"), (None, "e f"), (2, "C D")]
     result = similarity_classes(texts.table(spark, rows))
