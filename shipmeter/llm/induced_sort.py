@@ -12,9 +12,10 @@ between. Tuples are handled in blocks, as arrays. Large per-position arrays are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from itertools import chain
+from itertools import chain, starmap
 
 import numpy as np
 
@@ -56,7 +57,7 @@ class _Text:
 
     def sort(self) -> Iterator[Block]:
         seeds = self._find_seeds()
-        return self._induce(self._sorted_seeds(seeds) if len(seeds) else (), measured=True)
+        return self._induce((), self._sorted_seeds(seeds) if len(seeds) else (), measured=True)
 
     def _zeros(self, length: int, dtype: np.dtype) -> np.ndarray:
         return spill.zeros(length, dtype, self._memory_bytes // 8)
@@ -116,6 +117,7 @@ class _Text:
                 order[names[part]] = np.arange(part.start, part.stop)
             ordered = ((order[part], np.zeros_like(order[part])) for part in self._slices(distinct))
 
+        del names
         previous = self._size
         for numbers, shared_names in ordered:
             positions = seeds[numbers].astype(np.int64)
@@ -126,17 +128,13 @@ class _Text:
 
     def _name_stretches(self, seeds: np.ndarray) -> tuple[np.ndarray, int]:
         """Rank the stretches from each seed to the next, with one name for equal ones."""
-        number_at = self._zeros(self._size // 2 + 1, self._integer)
-        parts = self._slices(len(seeds))
-        for part in parts:
-            number_at[seeds[part] >> 1] = np.arange(part.start, part.stop)
-
         names, distinct, previous = self._zeros(len(seeds), self._integer), 0, self._size
-        unsorted = ((seeds[part], np.zeros_like(seeds[part])) for part in parts)
-        for positions, _ in self._induce(unsorted, measured=False):
+        parts = self._slices(len(seeds))
+        unsorted = ((seeds[part], np.full_like(seeds[part], _UNKNOWN)) for part in parts)
+        for positions, _ in self._induce(unsorted, (), measured=False):
             positions = positions[self._is_seed(positions)]
             if len(positions):
-                numbers = number_at[positions >> 1]
+                numbers = np.searchsorted(seeds, positions.astype(seeds.dtype))
                 ends = np.where(numbers + 1 < len(seeds), seeds.take(numbers + 1, mode="clip"), self._size)
                 lengths, before = ends - positions + 1, np.append(previous, positions[:-1])
                 is_new = self._compare(self._keys, before, positions, lengths) < lengths
@@ -146,13 +144,15 @@ class _Text:
             names[part] = distinct - names[part]
         return names, distinct
 
-    def _induce(self, seeds: Iterable[Block], measured: bool) -> Iterator[Block]:
-        """All suffixes in descending order, as far as the order of the ascending `seeds` tells."""
+    def _induce(
+        self, unsorted: Iterable[Block], ascending: Iterable[Block], measured: bool
+    ) -> Iterator[Block]:
+        """All suffixes in descending order, as far as the order of the given seeds tells."""
         last = np.array([self._size - 1]), np.array([_UNKNOWN])
-        rising = self._sweep(chain([last], seeds), False, measured)
+        rising = self._sweep(chain([last], unsorted), ascending, False, measured)
         large = (tuples[1:].compress(tuples[0] & 1 == 0, axis=1) for tuples in rising)
-        for _, positions, prefixes in self._sweep(self._reversed(large, self._size), True, measured):
-            yield positions, prefixes
+        for tuples in self._sweep((), self._reversed(large, self._size), True, measured):
+            yield tuples[1], tuples[2]
 
     def _reversed(self, ordered: Iterable[Block], at_most: int) -> Iterator[Block]:
         positions = self._zeros(at_most, self._integer)
@@ -164,21 +164,32 @@ class _Text:
         for part in self._slices(count):
             yield positions[:count][::-1][part], prefixes[: count + 1][::-1][part]
 
-    def _sweep(self, given: Iterable[Block], descending: bool, measured: bool) -> Iterator[np.ndarray]:
-        """The `given` suffixes and those that they induce, in order, as blocks of tuples.
+    def _sweep(
+        self, unsorted: Iterable[Block], ordered: Iterable[Block], descending: bool, measured: bool
+    ) -> Iterator[np.ndarray]:
+        """The given suffixes and those that they induce, in order, as blocks of tuples.
 
+        Suffixes that are `ordered` already enter the queue only when the sweep comes to them.
         Descending priorities mirror the keys. Either way, the suffixes to induce have even ones.
         """
         edges = self._top_key + 1 - self._edges[::-1] if descending else self._edges
         queue = spill.SpillQueue(edges, self._integer, self._memory_bytes // 2, self._block)
-        with closing(queue):
-            for positions, prefixes in given:
-                priorities = self._priorities(positions, descending)
-                tuples = np.stack([priorities, positions, prefixes])
-                queue.push(tuples.take(stable_order(priorities), axis=1))
 
-            previous = self._size
-            while queue:
+        def enter(positions: np.ndarray, prefixes: np.ndarray) -> int:
+            priorities = self._priorities(positions, descending)
+            tuples = np.stack([priorities, positions, prefixes])
+            queue.push(tuples.take(stable_order(priorities), axis=1))
+            return priorities.max()
+
+        with closing(queue):
+            for block in unsorted:
+                enter(*block)
+            entering, entered, previous = starmap(enter, ordered), 0, self._size
+            while True:
+                while entered < queue.next_limit():
+                    entered = next(entering, math.inf)
+                if not queue:
+                    return
                 band, tuples = queue.pop()
                 floor = edges[band]
                 if edges[band + 1] - floor > 1:

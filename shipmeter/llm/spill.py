@@ -6,10 +6,11 @@ The files have no names and vanish with their process, so nothing outside the ta
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import tempfile
 from collections import defaultdict, deque
-from typing import IO
+from typing import IO, NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,15 @@ def zeros(length: int, dtype: np.dtype, memory_bytes: int) -> np.ndarray:
         return np.memmap(file, dtype, "w+", shape=length).view(np.ndarray)
 
 
+class _Segment(NamedTuple):
+    """Tuples in a file. Each field is stored above its least value, in the fewest bytes that fit."""
+
+    offset: int
+    count: int
+    least: np.ndarray
+    spread: np.ndarray
+
+
 class SpillQueue:
     """A priority queue of tuples, which are the columns of arrays whose first row is the priority.
 
@@ -37,12 +47,16 @@ class SpillQueue:
         self._bands: list[int] = []
         self._held: dict[int, deque[np.ndarray]] = {}
         self._held_bytes = 0
-        self._segments: dict[int, deque[tuple[int, tuple[int, int]]]] = defaultdict(deque)
+        self._segments: dict[int, deque[_Segment]] = defaultdict(deque)
         self._file: IO[bytes] | None = None
 
     def __bool__(self) -> bool:
         return bool(self._bands)
 
+    def next_limit(self) -> float:
+        """The priority below which the next `pop` stays."""
+        return self._edges[self._bands[0] + 1] if self._bands else math.inf
+
     def push(self, tuples: np.ndarray) -> None:
         """Add at most a block of tuples, sorted by priority."""
         bands = np.searchsorted(self._edges, tuples[0], "right") - 1
@@ -61,7 +75,7 @@ class SpillQueue:
         band, chunks, count = self._bands[0], [], 0
         segments, held = self._segments[band], self._held[band]
         while count < self._block and (segments or held):
-            chunks.append(self._read(*segments.popleft()) if segments else self._release(held))
+            chunks.append(self._read(segments.popleft()) if segments else self._release(held))
             count += chunks[-1].shape[1]
         if not segments and not held:
             del self._held[heapq.heappop(self._bands)], self._segments[band]
@@ -86,12 +100,22 @@ class SpillQueue:
         self._file = self._file or tempfile.TemporaryFile()
         for band, held in self._held.items():
             while held:
-                segment = self._release(held)
-                self._segments[band].append((self._file.seek(0, os.SEEK_END), segment.shape))
-                self._file.write(segment.tobytes())
-
-    def _read(self, offset: int, shape: tuple[int, int]) -> np.ndarray:
-        segment = np.empty(shape, self._dtype)
-        self._file.seek(offset)
-        self._file.readinto(segment)
+                self._segments[band].append(self._write(self._release(held)))
+
+    def _write(self, tuples: np.ndarray) -> _Segment:
+        offset = self._file.seek(0, os.SEEK_END)
+        segment = _Segment(offset, tuples.shape[1], tuples.min(axis=1), np.ptp(tuples, axis=1))
+        for values, least, spread in zip(tuples, segment.least, segment.spread):
+            if spread:
+                self._file.write((values - least).astype(np.min_scalar_type(spread)))
         return segment
+
+    def _read(self, segment: _Segment) -> np.ndarray:
+        tuples = np.repeat(segment.least[:, None], segment.count, axis=1)
+        self._file.seek(segment.offset)
+        for values, spread in zip(tuples, segment.spread):
+            if spread:
+                stored = np.empty(segment.count, np.min_scalar_type(spread))
+                self._file.readinto(stored)
+                values += stored.astype(self._dtype)
+        return tuples

@@ -38,7 +38,7 @@ def remove_repeated_bytes(
     `removed_spans`, and `kept_bytes`, which is binary because a span may end inside a character.
     A null text is empty, and a repeated row is the same place as its twin, not another.
 
-    Sorting a shard takes some thirty times its size. All but about `memory_bytes` of that is on the
+    Sorting a shard takes some ten times its size. All but about `memory_bytes` of that is on the
     task's disk. These bounds, and that on one anchor's runs, change the cost and never the result.
     """
     corpus, windows = Corpus(documents), ByteWindows(min_bytes, max(min_bytes // 5, 1))
