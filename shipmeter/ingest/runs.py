@@ -14,6 +14,10 @@ from shipmeter.schemas import PULL_REQUEST_COLUMNS
 from shipmeter.session import checkpoint
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.pages import is_valid, node_fields, parse_search_pages
+from shipmeter.sources.tables import bookkeeping
+
+# The column, unseen by readers of the fact table, that names the run which a replayed row is from.
+REPLAYED_RUN = bookkeeping("run_id")
 
 LIVE_TARGET = "pull_requests"
 STAGING_TARGET = "pull_requests_reindex"
@@ -75,7 +79,7 @@ def replay_import_runs(
 
     Each run replaces its range, so an instant ends up with the rows of the last run that covers
     it. That is worked out for all runs at once, and each partition is written once. Replayed rows
-    carry their `run_id`. Returns the runs that were skipped, each with its `reason`.
+    are stored with their run. Returns the runs that were skipped, each with its `reason`.
     """
     entries = checkpoint(screening.screen_pages(pages, *screening.REQUEST).drop("body"))
     judged = checkpoint(_with_reason_to_skip(resolve_runs(runs), entries))
@@ -89,7 +93,7 @@ def replay_import_runs(
     rows = (
         _with_covering_runs(loaded, coverage)
         .where(F.get("covering", 0) == F.col("run_id"))
-        .select(*PULL_REQUEST_COLUMNS, "run_id")
+        .select(*PULL_REQUEST_COLUMNS, F.col("run_id").alias(REPLAYED_RUN))
     )
     touched = table.partitions_for(row.day for row in coverage.select("day").collect())
     if table.exists():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.session import checkpoint, shuffle_partitions
@@ -42,7 +42,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if limit <= 0:
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    # So many rows are too large whatever they hold, and no task need measure more.
+    sizes = rows.select(row_bytes.alias("bytes")).limit(limit // _BYTES_PER_ROW + 1)
+    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -27,7 +27,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     is an aggregate, which lets each task thin out a much-repeated key before the shuffle.
     """
     chosen = rows.groupBy(*keys).agg(_last_row(rows, keys, order))
-    return chosen.select(*keys, "_row.*").select(rows.columns)
+    return chosen.select(*keys, "_row.*").select(*map(_literally, rows.columns))
 
 
 def deduplicate(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,4 +43,9 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 def _last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     rest = (column for column in rows.columns if column not in (*keys, *order))
-    return F.max(F.struct(*order, *rest)).alias("_row")
+    return F.max(F.struct(*order, *map(_literally, rest))).alias("_row")
+
+
+def _literally(name: str) -> Column:
+    """A column by its exact name; a load may have added one with a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")

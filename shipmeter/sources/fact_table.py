@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Literal, get_args
 
@@ -10,18 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
+from shipmeter.operators.joins import fits_broadcast, lookup_join
 from shipmeter.operators.versions import latest_per_key, union_all
 from shipmeter.periods import Period
 from shipmeter.schemas import PULL_REQUESTS
 from shipmeter.session import checkpoint
 from shipmeter.sources.evolution import require_fields
-from shipmeter.sources.tables import PartitionedTable, Table
+from shipmeter.sources.tables import BucketedTable, PartitionedTable, Table, bookkeeping
 
 Grain = Literal["day", "month"]
 
 # The partition of rows that have no date.
 UNDATED = date(1970, 1, 1)
 
+# Into how many buckets, and so tasks, the index of ids is split.
+INDEX_SHARDS = 256
+
 
 class DatedTable(PartitionedTable):
     """A table with one partition per day, or per month where days would make tiny files.
@@ -33,10 +37,11 @@ class DatedTable(PartitionedTable):
         self, spark: SparkSession, name: str, day: Column | str, grain: Grain = "day"
     ) -> None:
         stored = Table(spark, name)
-        columns = stored.read().columns if stored.exists() else []
-        self.grain: Grain = next((g for g in get_args(Grain) if f"merge_{g}" in columns), grain)
+        columns = stored.read_stored().columns if stored.exists() else []
+        found = (known for known in get_args(Grain) if bookkeeping(known) in columns)
+        self.grain: Grain = next(found, grain)
         start = day if self.grain == "day" else F.trunc(day, "month")
-        super().__init__(spark, name, f"merge_{self.grain}", F.coalesce(start, F.lit(UNDATED)))
+        super().__init__(spark, name, self.grain, F.coalesce(start, F.lit(UNDATED)))
 
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions that hold these days."""
@@ -57,6 +62,25 @@ class FactTable(DatedTable):
         """The table in which a rebuild of this one waits to be checked."""
         return FactTable(self.spark, f"{self.name}_reindex", self.grain)
 
+    def id_index(self, shards: int = INDEX_SHARDS) -> BucketedTable:
+        """The table `<name>_ids`: for each `id_hash`, every `partition` that may hold the id.
+
+        `upsert_latest` builds and extends it. Any other write drops it.
+        """
+        return BucketedTable(self.spark, f"{self.name}_ids", "id_hash", shards)
+
+    def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
+        self.id_index().drop()
+        super().replace(rows, properties)
+
+    def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
+        self.id_index().drop()
+        super().replace_partitions(rows, cleared)
+
+    def append(self, rows: DataFrame) -> None:
+        self.id_index().drop()
+        super().append(rows)
+
     def delete_range(self, period: Period) -> None:
         """Remove the rows merged in `period`. A missing table stays missing."""
         if self.exists():
@@ -73,18 +97,59 @@ class FactTable(DatedTable):
     def merge_by_id(self, batch: DataFrame) -> DataFrame:
         """Replace all rows of each id in `batch` by its latest merged row there.
 
-        Returns each of these ids with its `action`, `inserted` or `updated`.
+        Returns these rows' `id` and `mergedAt` with an `action`, `inserted` or `updated`. An id may
+        move between partitions, so one scan of the ids finds the actions and what to rewrite.
         """
         require_fields(batch.schema, PULL_REQUESTS)
         latest = checkpoint(latest_per_key(batch, ["id"], ["mergedAt"]))
-        ids = latest.select("id")
-        stored = self.read().select("id") if self.exists() else ids.limit(0)
-        known = stored.distinct().withColumn("action", F.lit("updated"))
-        actions = checkpoint(ids.join(known, "id", "left").fillna("inserted", "action"))
-        self.upsert(latest, ["id"])
-        return actions
+        if not self.exists():
+            self.replace(latest.limit(0))
+        ids, places = latest.select("id"), self.read().select("id", self._partition())
+        # The join's sides are distinct unless one is broadcast, so a much-repeated id needs no salt.
+        if fits_broadcast(ids):
+            found = places.join(F.broadcast(ids), "id", "left_semi")
+        else:
+            found = places.distinct().join(ids.hint("merge"), "id")
+        found = checkpoint(found.distinct())
+
+        touched = self.partitions_of(latest) | _partitions_in(found)
+        kept = lookup_join(self.read_partitions(touched), ids, ["id"], "left_anti")
+        self.replace_partitions(union_all(kept, self._conformed(latest)), touched)
+        known = found.select("id", F.lit("updated").alias("action")).distinct()
+        return latest.select("id", "mergedAt").join(known, "id", "left").fillna("inserted", "action")
+
+    def upsert_latest(self, batch: DataFrame, order: Sequence[str], shards: int) -> None:
+        """For each id in the checkpointed `batch`, keep the last by `order` of its old and new rows.
+
+        The index tells where these ids are stored, so no other partition is read. It learns their
+        new places first: an entry too many does no harm if the job stops.
+        """
+        if not self.exists():
+            self.replace(batch)
+            return
+        index, entry = self.id_index(shards), (F.xxhash64("id").alias("id_hash"), self._partition())
+        if not index.exists():
+            index.replace(self.read().select(*entry).distinct())
+        arriving = batch.select(*entry)
+        hashes = arriving.select("id_hash").hint("shuffle_hash")
+        found = checkpoint(index.read().join(hashes, "id_hash", "left_semi"))
+        index.append(arriving.subtract(found))
+
+        touched = _partitions_in(arriving.union(found))
+        contested = batch.select("id", F.lit(True).alias("_contested")).distinct()
+        stored = lookup_join(self.read_partitions(touched), contested, ["id"], "left")
+        rivals = union_all(stored.where("_contested"), self._conformed(batch))
+        rows = union_all(stored.where("_contested IS NULL"), latest_per_key(rivals, ["id"], order))
+        super().replace_partitions(rows.drop("_contested"), touched)
+
+    def _partition(self) -> Column:
+        return self._value.cast("string").alias("partition")
 
     def _neighbours(self, period: Period) -> DataFrame:
         """The rows outside `period` that share its first or last partition, and must survive."""
         edges = self.read_around([period.start.date(), period.end.date()])
         return edges.where(~period.contains("mergedAt").eqNullSafe(True))
+
+
+def _partitions_in(places: DataFrame) -> set[str]:
+    return {row.partition for row in places.select("partition").distinct().collect()}

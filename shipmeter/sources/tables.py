@@ -4,13 +4,18 @@ New content is written to a new folder, and only then is the catalog pointed at
 read the table that it replaces, readers never see half-written files, and a job that stops loses
 nothing and can simply run again. Files are never deleted: `Table.retired_folders` lists those that
 are no longer in use, for whoever looks after retention. A table takes one writer at a time.
+
+A table's name is a view of one of two stored tables, `<name>__a` and `<name>__b`. A new version is
+prepared in the spare one, and a single statement turns the view to it, so the name never vanishes.
+The view leaves out the columns that jobs keep for themselves.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -18,16 +23,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shipmeter.operators.joins import lookup_join
+from shipmeter.errors import SchemaError
 from shipmeter.operators.versions import union_all
 from shipmeter.session import list_folders, qualified_path
 from shipmeter.sources.evolution import nullable, widen
 
 Reducer = Callable[[DataFrame], DataFrame]
 
+_RESERVED_PREFIX = "shipmeter_"
+
+
+def bookkeeping(name: str) -> str:
+    """The name under which a job stores a column that readers of the table do not see."""
+    return f"{_RESERVED_PREFIX}{name}"
+
+
+def refuse_reserved_names(schema: StructType) -> None:
+    """Raise if a field of some input would be taken for bookkeeping, and so be hidden."""
+    for name in schema.names:
+        if name.lower().startswith(_RESERVED_PREFIX):
+            raise SchemaError(f"{name} cannot be loaded: {_RESERVED_PREFIX}* is reserved")
+
 
 class Table:
-    """An external table named `table` or `database.table`, kept under its database's location."""
+    """A table named `table` or `database.table`, kept under its database's location."""
+
+    _layout = ""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
@@ -36,31 +57,34 @@ class Table:
         self.spark = spark
         self.database = database or spark.catalog.currentDatabase()
         self.name = f"{self.database}.{self.short_name}"
-        self._successor = f"{self.name}__next"
+        self._slots = f"{self.name}__a", f"{self.name}__b"
 
     def exists(self) -> bool:
-        """Whether the table exists, after finishing a swap that a stopped job left half done."""
-        return self.spark.catalog.tableExists(self.name) or self._install_successor()
+        """Whether the table exists."""
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows, as any reader gets them."""
         return self.spark.table(self.name)
 
+    def read_stored(self) -> DataFrame:
+        """All rows, with their `bookkeeping`."""
+        return self.spark.table(self._storage())
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content, creating the table if it is missing."""
-        existed = self._open_for_writing()
-        folder = self._new_folder()
+        storage, folder = self._storage_if_any(), self._new_folder()
         rows.write.parquet(folder)
-        if existed and self.read().schema == nullable(rows.schema):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder)}")
+        if storage and self.spark.table(storage).schema == nullable(rows.schema):
+            self.spark.sql(f"ALTER TABLE {storage} SET LOCATION {_quoted(folder)}")
         else:
-            self._register(rows.schema, folder)
+            self._declare(rows.schema, folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and any new fields that they bring. An empty batch changes nothing."""
         if rows.isEmpty():
             return
-        if not self._open_for_writing():
+        if not self.exists():
             self.replace(rows)
             return
         rows = self._conformed(rows)
@@ -69,20 +93,20 @@ class Table:
 
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. Its files stay."""
-        if self._open_for_writing():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
-            self.spark.sql(f"DROP TABLE {self.name}")
+        if self._storage_if_any():
+            self.spark.sql(f"DROP VIEW {self.name}")
+            for slot in self._slots:
+                self.spark.sql(f"DROP TABLE IF EXISTS {slot}")
 
     def get_property(self, key: str) -> str | None:
         """A note that a job left on the table."""
         if not self.exists():
             return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._storage()}").collect()).get(key)
 
     def set_property(self, key: str, value: str) -> None:
         """Leave a note on the table. It is lost when the table is declared anew."""
-        setting = f"{_quoted(key)} = {_quoted(value)}"
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
+        self._note(self._storage(), key, value)
 
     def retired_folders(self) -> list[str]:
         """The table's folders that hold no current row. Ask only while no job writes to it."""
@@ -97,66 +121,95 @@ class Table:
             retired |= {f"{version}/{partition}" for partition in partitions} - in_use
         return [f"{home}/{folder}" for folder in sorted(retired)]
 
-    def _open_for_writing(self) -> bool:
-        """Like `exists`, but refuse a managed table, whose files the catalog would delete."""
-        exists = self.exists()
-        if exists and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is not an external table and is left alone")
-        return exists
+    def _storage(self) -> str:
+        """The stored table that the view shows."""
+        ((definition,),) = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()
+        source = definition.split()[-1]
+        if source not in self._slots:
+            raise ValueError(f"{self.name} is not an external table of ours, and is left alone")
+        return source
+
+    def _storage_if_any(self) -> str | None:
+        return self._storage() if self.exists() else None
 
     def _home(self) -> str:
         location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         return f"{location.rstrip('/')}/{self.short_name}"
 
     def _new_folder(self) -> str:
-        return f"{self._home()}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        return f"{self._home()}/{unique_folder_name()}"
 
-    def _folders_in_use(self) -> set[str]:
-        files = self.spark.table(self.name).inputFiles()
-        return {unquote(file.rpartition("/")[0]) for file in files}
+    def _location(self, described: str) -> str:
+        """The folder of a stored table, or of one of its partitions."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {described}").collect()
+        return next(value for key, value, _ in details if key == "Location" and "/" in value)
+
+    def _folders_in_use(self) -> Iterable[str]:
+        return [self._location(self._storage())]
+
+    def _note(self, storage: str, key: str, value: str) -> None:
+        setting = f"{_quoted(key)} = {_quoted(value)}"
+        self.spark.sql(f"ALTER TABLE {storage} SET TBLPROPERTIES ({setting})")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` with all the table's fields and then their own; a changed type is an error."""
-        return rows.to(widen(self.read().schema, rows.schema))
+        return rows.to(widen(self.read_stored().schema, rows.schema))
 
     def _grow(self, schema: StructType) -> None:
-        if nullable(schema) != nullable(self.read().schema):
+        if nullable(schema) != nullable(self.read_stored().schema):
             self._redeclare(nullable(schema))
 
     def _redeclare(self, schema: StructType) -> None:
         """Register the same files under a wider schema; `ALTER TABLE` cannot add nested fields."""
-        self._register(schema, min(self._folders_in_use(), default=self._new_folder()))
+        self._declare(schema, self._location(self._storage()))
 
     def _insert(self, rows: DataFrame) -> None:
-        rows.write.insertInto(self.name)
-
-    def _register(
-        self, schema: StructType, folder: str, layout: str = "", partitions: str = ""
-    ) -> None:
-        """Declare the table. One that exists is replaced only once its successor is complete."""
-        target = self._successor if self.exists() else self.name
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
+        rows.write.insertInto(self._storage())
+
+    def _declare(self, schema: StructType, folder: str) -> None:
+        with self._next_version(schema, folder):
+            pass
+
+    @contextmanager
+    def _next_version(self, schema: StructType, folder: str) -> Iterator[str]:
+        """Create the spare stored table, and show it to readers once the block has completed it."""
+        spare = self._slots[self._storage_if_any() == self._slots[0]]
+        if self.spark.catalog.tableExists(spare):
+            self.spark.sql(f"DROP TABLE {spare}")
         self.spark.sql(
-            f"CREATE TABLE {target} ({nullable(schema).toDDL()}) USING parquet {layout} "
+            f"CREATE TABLE {spare} ({nullable(schema).toDDL()}) USING parquet {self._layout} "
             f"LOCATION {_quoted(folder)}"
         )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {target} ADD {partitions}")
-        if target != self.name:
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._install_successor()
+        yield spare
+        hidden = ", ".join(name for name in schema.names if name.startswith(_RESERVED_PREFIX))
+        columns = f"* EXCEPT ({hidden})" if hidden else "*"
+        define_view(self.spark, self.name, f"SELECT {columns} FROM {spare}")
 
-    def _install_successor(self) -> bool:
-        waiting = self.spark.catalog.tableExists(self._successor)
-        if waiting:
-            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
-        return waiting
+
+class BucketedTable(Table):
+    """A table hashed into `buckets` by `key`, so that a join on the key does not shuffle it.
+
+    The number of buckets takes effect when the table is replaced.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, key: str, buckets: int) -> None:
+        super().__init__(spark, name)
+        self._dealing = buckets, key
+        self._layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS"
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content, creating the table if it is missing."""
+        with self._next_version(rows.schema, self._new_folder()) as spare:
+            rows.repartition(*self._dealing).write.insertInto(spare)
+
+    def _insert(self, rows: DataFrame) -> None:
+        super()._insert(rows.repartition(*self._dealing))
 
 
 class PartitionedTable(Table):
     """A table whose partitions are replaced one by one, each in a single step.
 
-    The partition `column` is computed by the expression `value` on writing and hidden by `read`.
+    The partition `column` is computed by the expression `value` on writing, and is bookkeeping.
     Without `value` it is an ordinary column. Its values are dates, numbers or plain labels.
     """
 
@@ -164,50 +217,49 @@ class PartitionedTable(Table):
         self, spark: SparkSession, name: str, column: str, value: Column | None = None
     ) -> None:
         super().__init__(spark, name)
-        self.column = column
+        self.column = column if value is None else bookkeeping(column)
         self._value = F.col(column) if value is None else value
-        self._hidden = [] if value is None else [column]
+        self._computed = [] if value is None else [self.column]
+        self._layout = f"PARTITIONED BY ({self.column})"
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return super().read().drop(*self._hidden)
+    def read_stored(self) -> DataFrame:
+        """All rows, with the `bookkeeping` that they were given."""
+        return super().read_stored().drop(*self._computed)
 
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """The rows of some partitions, without touching the files of the others."""
-        return self._scan(values).drop(*self._hidden)
+        """The stored rows of some partitions, without touching the files of the others."""
+        wanted = F.col(self.column).isin(sorted(values))
+        return super().read_stored().where(wanted).drop(*self._computed)
 
     def partitions(self) -> set[str]:
         """The partitions that the table has."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._storage()}").collect()
         return {row.partition.removeprefix(f"{self.column}=") for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
-        return _distinct_text(rows, self._value)
+        return {row[0] for row in rows.select(self._value.cast("string")).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content, creating the table if it is missing."""
-        self._open_for_writing()
-        self._declare(rows, self._write(rows))
+    def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
+        """Make `rows` the whole content, and set `properties` in the same step."""
+        self._declare_partitions(rows, self._write(rows), properties or {})
 
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
         """Replace the partitions that `rows` belong in, and empty the other `cleared` ones."""
-        if not self._open_for_writing():
+        if not self.exists():
             self.replace(rows)
             return
         rows = self._conformed(rows)
         written = self._write(rows)
         self._grow(rows.schema)
-        existing = self.partitions()
-        added = {value: folder for value, folder in written.items() if value not in existing}
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {self._located(added)}")
+        storage, existing = self._storage(), self.partitions()
+        self._add(storage, {value: written[value] for value in written.keys() - existing})
         for value in sorted(written.keys() & existing):
             location = _quoted(written[value])
-            self.spark.sql(f"ALTER TABLE {self.name} {self._spec(value)} SET LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {storage} {self._spec(value)} SET LOCATION {location}")
         emptied = sorted(existing.intersection(cleared) - written.keys())
         if emptied:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(self._spec, emptied))}")
+            self.spark.sql(f"ALTER TABLE {storage} DROP {', '.join(map(self._spec, emptied))}")
 
     def combine(self, batch: DataFrame, reduce: Reducer) -> set[str]:
         """Rewrite the partitions of `batch` as `reduce` of their rows and its own; return them."""
@@ -217,62 +269,48 @@ class PartitionedTable(Table):
         self.replace_partitions(reduce(batch), touched)
         return touched
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], choose: Reducer | None = None) -> None:
-        """Replace the stored rows that share their keys with a row of the checkpointed `batch`.
-
-        They give way to the batch or, with `choose`, to what it keeps of both together. A key may
-        move between partitions, so a scan of the key columns finds the partitions to rewrite.
-        """
-        if not self.exists():
-            self.replace(batch)
-            return
-        batch_keys = batch.select(*keys).distinct()
-        touched = self.partitions_of(batch)
-        if others := self.partitions() - touched:
-            elsewhere = self._scan(others).select(*keys, self.column)
-            found = lookup_join(elsewhere, batch_keys, keys, "left_semi")
-            touched |= _distinct_text(found, F.col(self.column))
-        stored, batch = self.read_partitions(touched), self._conformed(batch)
-        if choose:
-            batch = choose(union_all(lookup_join(stored, batch_keys, keys, "left_semi"), batch))
-        kept = lookup_join(stored, batch_keys, keys, "left_anti")
-        self.replace_partitions(union_all(kept, batch), touched)
-
-    def _scan(self, values: Iterable[str]) -> DataFrame:
-        return self.spark.table(self.name).where(F.col(self.column).isin(sorted(values)))
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into files of a good size; a large one gets several writers."""
         return rows.withColumn(self.column, self._value).hint("rebalance", self.column)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = self._new_folder()
+        folder, marker = self._new_folder(), f"{self.column}="
         self._laid_out(rows).write.partitionBy(self.column).parquet(folder)
-        return self._by_partition(f"{folder}/{name}" for name in list_folders(self.spark, folder))
+        names = (name for name in list_folders(self.spark, folder) if name.startswith(marker))
+        return {name.removeprefix(marker): f"{folder}/{name}" for name in names}
+
+    def _partition_folders(self) -> dict[str, str]:
+        storage = self._storage()
+        return {v: self._location(f"{storage} {self._spec(v)}") for v in self.partitions()}
 
-    def _by_partition(self, folders: Iterable[str]) -> dict[str, str]:
-        marker = f"/{self.column}="
-        return {folder.rpartition(marker)[2]: folder for folder in folders if marker in folder}
+    def _folders_in_use(self) -> Iterable[str]:
+        return self._partition_folders().values()
 
-    def _declare(self, rows: DataFrame, folders: Mapping[str, str]) -> None:
+    def _declare_partitions(
+        self, rows: DataFrame, folders: Mapping[str, str], properties: Mapping[str, str]
+    ) -> None:
         schema = rows.withColumn(self.column, self._value).schema
-        layout = f"PARTITIONED BY ({self.column})"
-        self._register(schema, self._new_folder(), layout, self._located(folders))
+        with self._next_version(schema, self._new_folder()) as spare:
+            self._add(spare, folders)
+            for key, value in properties.items():
+                self._note(spare, key, value)
 
     def _redeclare(self, schema: StructType) -> None:
-        self._declare(self.read().to(schema), self._by_partition(self._folders_in_use()))
+        self._declare_partitions(self.read_stored().to(schema), self._partition_folders(), {})
 
     def _insert(self, rows: DataFrame) -> None:
         # New partitions appear under the table's location, which must hold no retired files.
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self._new_folder())}")
+        self.spark.sql(f"ALTER TABLE {self._storage()} SET LOCATION {_quoted(self._new_folder())}")
         super()._insert(self._laid_out(rows))
 
+    def _add(self, storage: str, folders: Mapping[str, str]) -> None:
+        located = [f"{self._spec(v)} LOCATION {_quoted(folders[v])}" for v in sorted(folders)]
+        if located:
+            self.spark.sql(f"ALTER TABLE {storage} ADD {' '.join(located)}")
+
     def _spec(self, value: str) -> str:
         return f"PARTITION ({self.column} = {_quoted(value)})"
 
-    def _located(self, folders: Mapping[str, str]) -> str:
-        return " ".join(f"{self._spec(v)} LOCATION {_quoted(folders[v])}" for v in sorted(folders))
-
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is missing, by default in the session's warehouse folder."""
@@ -280,8 +318,15 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) {place}")
 
 
-def _distinct_text(rows: DataFrame, partition: Column) -> set[str]:
-    return {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view or change it in place. `CREATE OR REPLACE` would drop it for a moment."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS {query}")
+
+
+def unique_folder_name() -> str:
+    """A name that no other job uses, and that sorts by the time at which it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def _quoted(text: str) -> str:

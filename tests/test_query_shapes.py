@@ -81,7 +81,7 @@ def test_reading_some_days_prunes_the_other_partitions(spark, data, database, ex
     table = FactTable(spark, f"{database}.pull_requests", "month")
     table.replace(data.pull_requests)
     plan = explained(table.read_around(Period.of("2024-07-02", "2024-07-05").days()))
-    assert re.search(r"PartitionFilters: .*\(merge_month#\d+ = 2024-07-01\)", plan)
+    assert re.search(r"PartitionFilters: .*\(shipmeter_month#\d+ = 2024-07-01\)", plan)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward, explained):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from shipmeter.periods import Period
 from shipmeter.plans import maintenance
 from shipmeter.plans.snapshot import Snapshot
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.tables import Table, create_database
+from shipmeter.sources.tables import Table, bookkeeping, create_database
 from tests.builders import Stopped, facts, frame, ids_of, in_order, pull_request, rows_of
 
 STORED = [
@@ -125,7 +127,7 @@ def move_by_id(spark, table):
 @pytest.mark.parametrize(
     ("job", "expected"), [(reload_with_new_fields, ["morning", "new", "z"]), (move_by_id, ALL_IDS)]
 )
-def test_a_job_stopped_at_any_step_can_be_run_again(
+def test_a_job_stopped_at_any_step_leaves_a_readable_table_and_can_be_run_again(
     spark, database, stop_at_statement, job, expected
 ):
     for step in itertools.count(1):
@@ -136,12 +138,40 @@ def test_a_job_stopped_at_any_step_can_be_run_again(
             job(spark, FactTable(spark, name))
             break
         except Stopped:
+            assert not spark.table(name).isEmpty()
             job(spark, FactTable(spark, name))
         finally:
             assert ids_of(spark.table(name)) == expected
     assert step > 3
 
 
+def test_an_indexed_upsert_reads_only_the_partitions_that_it_touches(spark, table):
+    def upsert(*rows):
+        batch = facts(spark, *rows).withColumn(bookkeeping("turn"), F.lit(1))
+        table.upsert_latest(batch, [bookkeeping("turn")], shards=2)
+
+    upsert(pull_request("first", "2024-03-01"))
+    table.append(facts(spark, pull_request("unindexed", "2024-04-01")))
+    upsert(pull_request("unindexed", "2024-03-02"))
+
+    # The January files are made unreadable for a while, so that touching them would fail.
+    files = [Path(urlparse(f).path) for f in table.read().inputFiles() if "=2024-01" in f]
+    contents = [file.read_bytes() for file in files]
+    for file, content in zip(files, contents):
+        file.write_bytes(bytes(len(content)))
+    upsert(pull_request("alone", "2024-05-01"))
+    for file, content in zip(files, contents):
+        file.write_bytes(content)
+
+    later = table.read().where(F.month("mergedAt") > 1)
+    assert files and [(name, at.month) for name, at in rows_of(later, "id", "mergedAt")] == [
+        ("alone", 5),
+        ("first", 3),
+        ("unindexed", 3),
+    ]
+    assert table.read().columns == facts(spark).columns
+
+
 def test_replaced_files_stay_and_are_listed_as_retired(spark, tmp_path):
     create_database(spark, "spaced", str(tmp_path / "it's a folder"))
     table = Table(spark, "spaced.numbers")
@@ -193,11 +223,12 @@ def test_deduplication_keeps_one_latest_row_of_each_id(spark, awkward):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_an_upsert_replaces_the_ids_of_the_batch_and_keeps_all_others(spark, awkward):
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_an_upsert_replaces_the_ids_of_the_batch_and_keeps_all_others(spark, awkward, grain):
     snapshot = Snapshot(spark, awkward)
     live = rows_of(snapshot.pull_requests)
     candidates = latest_candidates(rows_of(snapshot.read("pull_requests_reindex")))
-    merged = rows_of(maintenance.upsert_pull_requests(spark, awkward))
+    merged = rows_of(maintenance.upsert_pull_requests(spark, awkward, grain))
     kept = [row[:-1] for row in merged if row[-1] == "kept"]
     assert kept == in_order(row for row in live if row[0] not in candidates)
     changed = [row for row in merged if row[-1] != "kept"]
