@@ -6,6 +6,8 @@ merges to other days and stretch durations across a change of clocks. These func
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,14 @@ SECONDS_PER_DAY = 86_400
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME = r"T\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
-_MINUTES_END = len("2000-01-01T00:00")
+
+# What turns the basic format, and a decimal comma, into the extended format.
+_TO_EXTENDED = {
+    r"\A(\d{4})(\d{2})(\d{2})(?=T|\z)": "$1-$2-$3",
+    r"T(\d{2})(\d{2})(\d{2})": "T$1:$2:$3",
+    r"T(\d{2})(\d{2})": "T$1:$2",
+    ",": ".",
+}
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -61,21 +70,30 @@ def date_array(first: Column, last: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 date and time with `Z` or an offset as a timestamp; null for any other text."""
-    has_seconds = F.substring(text, _MINUTES_END + 1, 1) == ":"
-    complete = F.when(has_seconds, text).otherwise(
-        F.overlay(text, F.lit(":00"), _MINUTES_END + 1, 0)
-    )
-    return F.when(text.rlike(rf"\A{_DATE}{_TIME}{_OFFSET}\z"), complete.try_cast("timestamp"))
+    return _in_either_format(text, _extended_instant)
 
 
 def parse_moment(text: Column) -> Column:
     """Like `parse_instant`, but also reads a bare date or a time without an offset, as UTC."""
-    missing = (
-        F.when(text.rlike(rf"\A{_DATE}\z"), "T00:00:00Z")
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), "Z")
-        .otherwise("")
-    )
-    return parse_instant(F.concat(text, missing))
+    return _in_either_format(text, _extended_moment)
+
+
+def _in_either_format(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """Only text that does not parse as it stands is rewritten."""
+    extended = text
+    for pattern, replacement in _TO_EXTENDED.items():
+        extended = F.regexp_replace(extended, pattern, replacement)
+    return F.coalesce(parse(text), F.when(text.rlike(r"\A\d{4}"), parse(extended)))
+
+
+def _extended_instant(text: Column) -> Column:
+    match = F.regexp_extract(text, rf"\A{_DATE}{_TIME}{_OFFSET}\z", 0)
+    return F.regexp_replace(match, r"(T\d{2}:\d{2})(?!:)", "$1:00").try_cast("timestamp")
+
+
+def _extended_moment(text: Column) -> Column:
+    with_time = F.regexp_replace(text, rf"\A{_DATE}\z", "$0T00:00")
+    return _extended_instant(F.regexp_replace(with_time, rf"\A{_DATE}{_TIME}\z", "$0Z"))
 
 
 def format_instant(instant: Column) -> Column:

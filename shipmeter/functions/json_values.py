@@ -12,7 +12,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -56,8 +56,16 @@ def is_well_formed(text: Column) -> Column:
     return F.get(parts, 1).eqNullSafe(seal(text))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session's variants take the last value of a repeated key, as its other readers do.
+
+    Such an object is well-formed JSON, but by default only variants refuse it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_value(text: Column) -> Column:
-    """`text` as a variant; null unless it is exactly one JSON value without repeated keys."""
+    """`text` as a variant; null unless it is exactly one JSON value. See `accept_repeated_keys`."""
 
     def unseal(parts: Column) -> Column:
         intact = F.try_variant_get(parts, "$[1]", "string") == seal(text)
@@ -123,7 +131,8 @@ def conforms(value: Column, kind: DataType) -> Column:
         case DoubleType():
             return absent_or("BIGINT", "DECIMAL", "DOUBLE")
         case TimestampType():
-            return parse_moment(value.try_cast("string")).isNotNull() | absent
+            is_moment = _using(value.try_cast("string"), parse_moment).isNotNull()
+            return absent | ((stored_type(value) == "STRING") & is_moment)
     raise SchemaError(f"JSON cannot be loaded into a column of type {kind.simpleString()}")
 
 

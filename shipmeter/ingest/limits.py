@@ -8,44 +8,52 @@ long, with what was `kept` and what was `dropped`.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType
 
-from shipmeter.operators.nested import cap_nested
+from shipmeter.operators.nested import cap_nested, with_computed_once
+from shipmeter.schemas import TEAMS, TEXT
 from shipmeter.session import checkpoint
-from shipmeter.sources.pages import LIST_LIMITS, explode_nodes, parse_search_pages, parse_team_pages
+from shipmeter.sources.pages import (
+    LIST_LIMITS,
+    explode_nodes,
+    node_fields,
+    parse_search_pages,
+    parse_team_pages,
+)
 from shipmeter.sources.tables import Table
 
 
 def cap_search_nodes(pages: DataFrame, table: Table) -> DataFrame:
     """Write all search results to `table` with their commits and labels cut."""
     shown = {"commits": "commit.authoredDate", "labels": "name"}
-    return _cap(parse_search_pages(pages, VariantType()), shown, table)
+    return _cap(parse_search_pages(pages, TEXT), node_fields(*shown), shown, table)
 
 
 def cap_team_nodes(pages: DataFrame, table: Table) -> DataFrame:
     """Write all listed teams to `table` with their repositories cut."""
-    return _cap(parse_team_pages(pages, VariantType()), {"repositories": "nameWithOwner"}, table)
+    return _cap(parse_team_pages(pages, TEXT), TEAMS, {"repositories": "nameWithOwner"}, table)
 
 
-def _cap(parsed: DataFrame, shown: Mapping[str, str], table: Table) -> DataFrame:
+def _cap(parsed: DataFrame, shape: StructType, shown: Mapping[str, str], table: Table) -> DataFrame:
     """`shown` names the lists to cut, each with the field that stands for an element."""
     nodes = capped = checkpoint(explode_nodes(parsed, "page_id"))
     for name in shown:
         capped = cap_nested(capped, f"node.{name}.nodes", LIST_LIMITS[name])
-    table.replace(capped.withColumn("node", F.to_json("node")))
+    table.replace(capped)
+    typed = with_computed_once(nodes, "lists", F.from_json("node", shape))
     cuts = F.array(*(_cut(name, field) for name, field in shown.items()))
-    found = nodes.select("page_id", "position", F.inline(F.array_compact(cuts)))
+    found = typed.select("page_id", "position", F.inline(F.array_compact(cuts)))
     return found.select("list_name", "page_id", "position", "kept", "dropped")
 
 
 def _cut(name: str, field: str) -> Column:
     """How the node's list is divided; null if it is within its limit."""
-    limit = LIST_LIMITS[name]
-    items = F.try_variant_get("node", f"$.{name}.nodes", "array<variant>")
-    texts = F.transform(items, lambda item: F.try_variant_get(item, f"$.{field}", "string"))
+    limit, items = LIST_LIMITS[name], F.col(f"lists.{name}.nodes")
+    texts = reduce(Column.getField, field.split("."), items)
     division = F.struct(
         F.lit(name).alias("list_name"),
         F.slice(texts, 1, limit).alias("kept"),

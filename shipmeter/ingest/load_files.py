@@ -1,6 +1,6 @@
 """Bulk loads of newline-delimited JSON, in which each file loads entirely or not at all.
 
-Both jobs leave the files that they rejected, each with its first bad line, in the table
+The jobs leave the files that they rejected, each with its first bad line, in the table
 `<target>_rejected`, and return that report.
 """
 
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shipmeter.schemas import PULL_REQUESTS
+from shipmeter.operators.versions import latest_per_key
+from shipmeter.schemas import PULL_REQUEST_COLUMNS, PULL_REQUESTS
+from shipmeter.session import checkpoint
 from shipmeter.sources import ndjson
 from shipmeter.sources.inference import discover_schema
-from shipmeter.sources.tables import Table
+from shipmeter.sources.tables import Table, refuse_reserved_names
 
 
 def load_ndjson(
@@ -24,6 +26,7 @@ def load_ndjson(
     """
     accepted, rejected = _screen_files(lines, table, schema or StructType())
     schema = schema or discover_schema(accepted, StructType())
+    refuse_reserved_names(schema)
     table.replace(ndjson.typed_rows(accepted, schema, "file_id"))
     return rejected
 
@@ -36,7 +39,24 @@ def append_with_new_fields(lines: DataFrame, table: Table) -> DataFrame:
     """
     known = table.read().schema if table.exists() else PULL_REQUESTS
     accepted, rejected = _screen_files(lines, table, known)
-    table.append(ndjson.typed_rows(accepted, discover_schema(accepted, known)))
+    schema = discover_schema(accepted, known)
+    refuse_reserved_names(schema)
+    table.append(ndjson.typed_rows(accepted, schema))
+    return rejected
+
+
+def append_missing_ids(lines: DataFrame, table: Table) -> DataFrame:
+    """Fill the holes of the pull-request `table`: add the merged ids of load files that it lacks.
+
+    An id takes its last line in the file with the highest id. A second run adds nothing.
+    """
+    accepted, rejected = _screen_files(lines, table, PULL_REQUESTS)
+    order = [name for name in ("file_id", "line_no", "block", "serial") if name in lines.columns]
+    rows = ndjson.typed_rows(accepted, PULL_REQUESTS, *order).dropna(subset=["id", "mergedAt"])
+    missing = latest_per_key(rows, ["id"], order)
+    if table.exists():
+        missing = missing.join(table.read().select("id").distinct(), "id", "left_anti")
+    table.append(checkpoint(missing.select(*PULL_REQUEST_COLUMNS)))
     return rejected
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipmeter.functions.json_values import elements, members
+from shipmeter.functions.json_values import accept_repeated_keys, elements, members
 
 
 def cap_nested(rows: DataFrame, path: str, limit: int) -> DataFrame:
-    """Keep the first `limit` elements of the list at a dotted `path` into a JSON variant column."""
-    column, _, inner = path.partition(".")
-    too_long = F.array_size(F.try_variant_get(column, f"$.{inner}", "array<variant>")) > limit
-    capped = _capped(F.col(column), inner.split("."), limit)
+    """Keep the first `limit` elements of the list at a dotted `path` into a column of JSON text.
+
+    Only a text whose list is too long is written anew; any other stays byte for byte.
+    """
+    accept_repeated_keys(rows.sparkSession)
+    column, *steps = path.split(".")
+    shape = reduce(lambda inner, step: f"struct<`{step}`:{inner}>", steps[::-1], "array<string>")
+    listed = reduce(Column.getField, steps, F.from_json(column, shape))
+    capped = F.to_json(_capped(F.parse_json(column), steps, limit))
+    too_long = F.array_size(listed) > limit
     return rows.withColumn(column, F.when(too_long, capped).otherwise(F.col(column)))
 
 

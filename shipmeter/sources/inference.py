@@ -1,13 +1,14 @@
 """Finding out which fields load files have, at any depth, and of what type.
 
 A field's type is the one that all its values share. Whole and fractional numbers together are
-`double`. Nulls, empty lists and empty objects say nothing about a type and are passed over.
+`double`. Nulls say nothing about a type. An empty list or object says only that the field is one, so
+a field that never holds anything is passed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from shipmeter.session import checkpoint
 from shipmeter.sources.evolution import widen
 from shipmeter.sources.ndjson import parse_lines
 
-# A load with more fields than this has data in its keys, and fails instead of flooding the catalog.
-MAX_FIELDS = 10_000
-
 _LEVELS_PER_PASS = 2
 _TYPE_BITS = {name: 1 << index for index, name in enumerate(json_values.SCALAR_TYPES)}
+_EMPTY_OBJECT = "OBJECT<>"
+
+# The end of a key with a dot, a bracket or an escape, whose printed path another leaf may share.
+_CONFUSING_KEY = r'([.\[]|\\.)[^".\[\\]*+"\s*:'
 
 
 def file_fields(lines: DataFrame) -> DataFrame:
@@ -35,10 +37,14 @@ def file_fields(lines: DataFrame) -> DataFrame:
     """
     steps = F.transform("steps", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
     path = F.substr(F.array_join(steps, ""), F.lit(2))
+    line_count = F.sum(F.when(F.col("line_no").isNull(), F.col("values")).otherwise(1))
     fields = checkpoint(
         _leaves(lines)
-        .groupBy("file_id", path.alias("path"))
-        .agg(F.bit_or("types").alias("types"), F.sum("lines").alias("line_count"))
+        .where(F.col("values") > 0)
+        .groupBy("file_id", path.alias("path"), "line_no")
+        .agg(F.bit_or("types").alias("types"), F.sum("values").alias("values"))
+        .groupBy("file_id", "path")
+        .agg(F.bit_or("types").alias("types"), line_count.alias("line_count"))
     )
     debuts = fields.groupBy("path").agg(F.min("file_id").alias("first_file"))
     return lookup_join(fields, debuts, ["path"]).select(
@@ -56,47 +62,77 @@ def discover_schema(lines: DataFrame, known: StructType) -> StructType:
     New fields are added in the order of their names, so the order of files does not matter. A new
     field whose values share no type raises `SchemaError`.
     """
-    per_field = _leaves(lines).groupBy("steps").agg(_shared_type(F.bit_or("types")))
-    found = per_field.orderBy("steps").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise SchemaError(f"the load files have more than {MAX_FIELDS} fields")
-    schema = known
-    for steps, type_name in found:
-        if _declares(known, steps):
-            continue
-        if type_name is None:
-            name = ".".join(filter(None, steps))
-            raise SchemaError(f"the values of the new field {name} differ in type")
-        leaf = json_values.SCALAR_TYPES[type_name]
-        schema = widen(schema, reduce(_enclose, reversed(steps), leaf))
-    return schema
+    root = _Field()
+    per_leaf = _leaves(lines).groupBy("steps").agg(F.bit_or("types"), F.bool_or("empty_object"))
+    for steps, types, empty_object in per_leaf.collect():
+        leaf = root
+        for step in steps:
+            leaf = leaf.children[step]
+        leaf.types, leaf.empty_object = types or 0, empty_object
+    return widen(known, root.data_type(known, "") or known)
+
+
+@dataclass
+class _Field:
+    """All that was seen at one place. The child `None` stands for the elements of a list."""
+
+    types: int = 0
+    empty_object: bool = False
+    children: dict[str | None, _Field] = field(default_factory=lambda: defaultdict(_Field))
+
+    def data_type(self, known: DataType | None, path: str) -> DataType | None:
+        """The type of what is new here; None if that is nothing, or nothing with a value."""
+        if known is not None and not isinstance(known, StructType | ArrayType):
+            return None
+        kinds = {name for name, bit in _TYPE_BITS.items() if self.types & bit}
+        kinds -= {"bigint"} if "double" in kinds else set()
+        kinds |= {"list" if step is None else "object" for step in self.children}
+        kinds |= {"object"} if self.empty_object else set()
+        if len(kinds) > 1:
+            raise SchemaError(f"the new field {path[1:]} holds {' and '.join(sorted(kinds))} values")
+
+        if kinds == {"list"}:
+            element = self.children[None].data_type(known and known.elementType, f"{path}[]")
+            return element and ArrayType(element)
+        if kinds == {"object"}:
+            declared = {member.name: member.dataType for member in known or ()}
+            found = (
+                (name, self.children[name].data_type(declared.get(name), f"{path}.{name}"))
+                for name in sorted(self.children)
+            )
+            return StructType([StructField(name, kind) for name, kind in found if kind]) or None
+        return json_values.SCALAR_TYPES[kinds.pop()] if kinds else None
 
 
 def _leaves(lines: DataFrame) -> DataFrame:
-    """Per file and leaf, the `types` seen, as bits, and the number of `lines` with a value.
+    """Per file and leaf: the `types` seen, as bits, its number of `values`, and any `empty_object`.
 
-    A leaf is named by its `steps`: object keys, and null for a step into a list. Each pass goes a
-    few levels down, and another follows only if something is nested deeper.
+    A leaf is named by its `steps`: object keys, and null for a step into a list. Where one line may
+    have several values under one path, they are tallied by `line_no`, which is null otherwise. Each
+    pass goes a few levels down, and the next starts from only what is nested deeper.
     """
-    values = parse_lines(lines).select(
+    with_members = parse_lines(lines.where(F.col("line").rlike(r'\A\s*\{\s*"')))
+    values = with_members.where(F.col("value").isNotNull()).select(
         "file_id",
-        "line_no",
+        F.col("line_no" if "line_no" in lines.columns else "serial").alias("line_no"),
         F.array().cast("array<string>").alias("steps"),
         "value",
         F.lit("OBJECT").alias("stored"),
-        F.lit(False).alias("in_list"),
+        F.col("line").rlike(_CONFUSING_KEY).alias("may_repeat"),
     )
     tallies = []
-    while not tallies or not tallies[-1].where("nested").isEmpty():
+    while True:
         for _ in range(_LEVELS_PER_PASS):
             values = _descend(values)
         tallies.append(checkpoint(_tally(values)))
-        values = values.where(_is_object() | _is_list())
-    return union_all(*tallies).where(F.col("lines") > 0)
+        if tallies[-1].where("nested").isEmpty():
+            return union_all(*(tally.where("NOT nested") for tally in tallies))
+        values = checkpoint(values.where(_is_object() | _is_list()))
 
 
 def _is_object() -> Column:
-    return F.col("stored").startswith("OBJECT")
+    """Whether the value is an object with members. An empty one is a leaf."""
+    return F.col("stored").startswith("OBJECT") & (F.col("stored") != _EMPTY_OBJECT)
 
 
 def _is_list() -> Column:
@@ -104,7 +140,7 @@ def _is_list() -> Column:
 
 
 def _descend(values: DataFrame) -> DataFrame:
-    """Replace each object or list by its children, or by a null if it has none; scalars stay."""
+    """Replace each object or list by its children, and an empty list by a null; leaves stay."""
     value = F.col("value")
     members = F.explode_outer(F.when(_is_object(), json_values.members(value)))
     elements = F.explode_outer(F.when(_is_list(), json_values.elements(value)))
@@ -113,7 +149,7 @@ def _descend(values: DataFrame) -> DataFrame:
         "steps": F.concat("steps", F.array("key")),
         "value": child,
         "stored": json_values.stored_type(child),
-        "in_list": F.col("in_list") | _is_list(),
+        "may_repeat": F.col("may_repeat") | _is_list(),
     }
     is_nested = _is_object() | _is_list()
     moved = (F.when(is_nested, new).otherwise(F.col(old)).alias(old) for old, new in below.items())
@@ -125,24 +161,16 @@ def _descend(values: DataFrame) -> DataFrame:
 
 
 def _tally(values: DataFrame) -> DataFrame:
-    """Only inside a list can one line have several values of a leaf, to be counted once."""
     type_name = json_values.scalar_type(F.col("value"), F.col("stored"))
     bit = F.map_from_arrays(F.lit(list(_TYPE_BITS)), F.lit(list(_TYPE_BITS.values())))[type_name]
-    listed_in = F.when(F.col("in_list"), F.col("line_no"))
-    lines = F.when(F.col("listed_in").isNull(), F.col("values")).when(F.col("values") > 0, 1)
+    line_no = F.when(F.col("may_repeat"), F.col("line_no")).alias("line_no")
     return (
         values.withColumn("bit", bit)
-        .groupBy("file_id", "steps", listed_in.alias("listed_in"))
+        .groupBy("file_id", "steps", line_no, (_is_object() | _is_list()).alias("nested"))
         .agg(
             F.bit_or("bit").alias("types"),
             F.count("bit").alias("values"),
-            F.bool_or(_is_object() | _is_list()).alias("nested"),
-        )
-        .groupBy("file_id", "steps")
-        .agg(
-            F.bit_or("types").alias("types"),
-            F.sum(lines).alias("lines"),
-            F.bool_or("nested").alias("nested"),
+            F.bool_or(F.col("stored") == _EMPTY_OBJECT).alias("empty_object"),
         )
     )
 
@@ -153,18 +181,3 @@ def _shared_type(types: Column) -> Column:
     for name, bit in _TYPE_BITS.items():
         shared = shared.when(types == bit, name)
     return shared
-
-
-def _declares(kind: DataType, steps: Sequence[str | None]) -> bool:
-    for step in steps:
-        if step is None and isinstance(kind, ArrayType):
-            kind = kind.elementType
-        elif isinstance(kind, StructType) and step in kind.names:
-            kind = kind[step].dataType
-        else:
-            return False
-    return True
-
-
-def _enclose(inner: DataType, step: str | None) -> DataType:
-    return ArrayType(inner) if step is None else StructType([StructField(step, inner)])

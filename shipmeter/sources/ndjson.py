@@ -1,82 +1,98 @@
 """Newline-delimited JSON: checking and typing load files, and exporting tables.
 
 Load files are handled as lines, with the columns `file_id`, `line_no` and `line`, so that a large
-file is spread over many tasks. A file with a bad line is rejected whole.
+file is spread over many tasks. Lines that come straight from files have a `block` and a `serial` in
+place of their number. A file with a bad line is rejected whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipmeter.functions import json_values
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.nested import with_computed_once
-from shipmeter.session import checkpoint
+from shipmeter.session import shuffle_partitions
+
+_LINES_PER_PART = 1_000_000
 
 
 def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the UTF-8 files anywhere under `folder`, each with its `file_path`.
+    """The lines of the UTF-8 files anywhere under `folder`, each with its `file_path`.
 
-    What lies in a sub-folder `file_id=<number>` is one file with that id, cut into parts whose
-    names sort in order. Any other file stands alone, and its id is the hash of its path. Lines are
-    numbered within each block that a task reads, and then shifted by the lengths of the earlier
-    blocks, so no file passes through a single task.
+    What lies in the sub-folders `file_id=<number>` or `file_id=<number>.<part>` is one file with that
+    id, cut into parts whose paths sort in order. Any other file stands alone, and its id is the hash
+    of its path.
     """
-    block = ["file_path", "file_block_start"]
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = checkpoint(
-        text.select(
-            *(f"_metadata.{name}" for name in block),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    given_id = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long")
-    last_line_no = F.sum("length").over(Window.partitionBy("file_id").orderBy(*block))
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
-        .withColumn("file_id", F.coalesce(given_id, F.xxhash64("file_path")))
-        .select(*block, "file_id", (last_line_no - F.col("last_serial")).alias("shift"))
-    )
-    return lookup_join(lines, checkpoint(blocks), block).select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "file_path"
+    path = F.col("_metadata.file_path")
+    given_id = F.regexp_extract(path, r"/file_id=(-?\d+)(\.\d+)?/[^/]+$", 1).try_cast("long")
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.coalesce(given_id, F.xxhash64(path)).alias("file_id"),
+        F.struct(path, "_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+        path,
     )
 
 
 def write_load_files(lines: DataFrame, folder: str) -> None:
     """Write numbered lines to a new folder in the layout of `read_load_files`."""
-    ordered = lines.orderBy("file_id", "line_no").select("file_id", "line")
-    ordered.write.partitionBy("file_id").text(folder)
+    number = F.floor(F.col("line_no") / _LINES_PER_PART)
+    parts = lines.withColumn("file_id", F.format_string("%d.%013d", "file_id", number))
+    dealt = parts.repartition(shuffle_partitions(lines.sparkSession), "file_id")
+    writer = dealt.sortWithinPartitions("file_id", "line_no").select("file_id", "line").write
+    # Tasks move their own files into place. One that runs again writes the same names and content.
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.partitionBy("file_id").text(folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines, each with its JSON `value`, which is null unless it is an object."""
+    """The lines, each with its JSON `value`, which is null unless it is an object."""
+    json_values.accept_repeated_keys(lines.sparkSession)
     is_object = F.col("line").rlike(r"\A\s*\{")
     value = F.when(is_object, json_values.parse_value(F.col("line")))
-    return with_computed_once(_non_empty(lines), "value", value)
+    return with_computed_once(lines, "value", value)
 
 
-def _non_empty(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.col("line").isin("", "\r"))
+def _is_empty() -> Column:
+    return F.col("line").isin("", "\r")
 
 
 def rejected_files(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row per file with a bad line: how many there are, the first one, and what is wrong."""
     value = F.col("value")
-    problem = F.when(value.isNull(), "not a JSON object")
+    problem = F.when(_is_empty(), None).when(value.isNull(), "not a JSON object")
     for field in schema:
         fits = json_values.conforms(json_values.member(value, field.name), field.dataType)
         problem = problem.when(~fits, f"{field.name} is not {field.dataType.simpleString()}")
-    bad = with_computed_once(parse_lines(lines), "problem", problem).dropna(subset="problem")
-    details = (name for name in lines.columns if name not in ("file_id", "line_no"))
+    judged = with_computed_once(parse_lines(lines), "problem", problem)
+    if "line_no" in lines.columns:
+        bad = judged.dropna(subset="problem").withColumn("bad_lines", F.lit(1))
+    else:
+        bad = _first_bad_line_of_blocks(judged)
+    details = (name for name in ("line", "file_path") if name in lines.columns)
     first = F.min(F.struct("line_no", "problem", *details)).alias("first")
-    per_file = bad.groupBy("file_id").agg(F.count("*").alias("bad_lines"), first)
+    per_file = bad.groupBy("file_id").agg(F.sum("bad_lines").alias("bad_lines"), first)
     return per_file.select("file_id", "bad_lines", "first.*")
 
 
+def _first_bad_line_of_blocks(judged: DataFrame) -> DataFrame:
+    """Only these lines are numbered: by their place in their block, after the earlier blocks."""
+    bad = F.when(F.col("problem").isNotNull(), F.struct("serial", "problem", "line"))
+    blocks = judged.groupBy("file_id", "block").agg(
+        F.count("*").alias("length"),
+        F.max("serial").alias("last_serial"),
+        F.count("problem").alias("bad_lines"),
+        F.min(bad).alias("first"),
+    )
+    last_line_no = F.sum("length").over(Window.partitionBy("file_id").orderBy("block"))
+    line_no = (last_line_no - F.col("last_serial") + F.col("first.serial")).alias("line_no")
+    numbered = blocks.select("file_id", "bad_lines", line_no, "first.*", "block.file_path")
+    return numbered.where(F.col("bad_lines") > 0)
+
+
 def without_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     """The lines of all files but the rejected ones."""
     return lookup_join(lines, rejected.select("file_id"), ["file_id"], "left_anti")
@@ -85,7 +101,7 @@ def without_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
 def typed_rows(lines: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """Checked lines as rows of `schema`. Absent fields are null and unknown ones are ignored."""
     row = json_values.from_json_text(F.col("line"), schema)
-    return with_computed_once(_non_empty(lines), "_row", row).select(*keep, "_row.*")
+    return with_computed_once(lines.where(~_is_empty()), "_row", row).select(*keep, "_row.*")
 
 
 def write_ndjson(rows: DataFrame, folder: str) -> None:

@@ -46,9 +46,13 @@ def read_bare_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Pages from files that hold nothing but one response per line.
 
     A page counts as fetched when its file was last changed, and the folder as one team listing.
+    Nothing tells what was asked for, so each distinct response is a search of no known range.
     """
     pages = spark.read.text(folder).select(
         F.monotonically_increasing_id().alias("page_id"),
+        F.xxhash64("value").alias("search_id"),
+        F.lit(None).cast("string").alias("after_cursor"),
+        *(F.lit(None).cast("timestamp").alias(name) for name in ("merged_from", "merged_to")),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )
@@ -57,20 +61,20 @@ def read_bare_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_page_files(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int
 ) -> DataFrame:
-    """`read_page_files` as a stream that picks up new files, a bounded number at a time."""
+    """`read_page_files` as a stream that picks up new files, up to `batch_bytes` at a time."""
     reader = spark.readStream.schema(schema).options(**_FILE_OPTIONS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).json(folder)
 
 
-def write_page_files(pages: DataFrame, folder: str, pages_per_file: int = 0) -> None:
-    """Save pages in a new folder of JSON files, of any length unless `pages_per_file` is set."""
-    pages.write.options(**_FILE_OPTIONS, maxRecordsPerFile=pages_per_file).json(folder)
+def write_page_files(pages: DataFrame, folder: str) -> None:
+    """Add pages to a folder of JSON files."""
+    pages.write.mode("append").options(**_FILE_OPTIONS).json(folder)
 
 
 def parse_search_pages(pages: DataFrame, node: DataType = PULL_REQUEST_NODE) -> DataFrame:
-    """Add `status`, `nodes` and `pageInfo`. Nodes may be read in part, or as variants."""
+    """Add `status`, `nodes` and `pageInfo`. Nodes may be read in part, or as JSON text."""
     return _parse(pages, ["search"], node)
 
 

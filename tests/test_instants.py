@@ -53,6 +53,9 @@ def test_dates_and_text_are_in_utc(value_of, text):
         "2024-02-29T01:02:03-0330",
         "2024-02-29T01:02:03+09",
         "2024-02-29T01:02Z",
+        "20240229T010203Z",
+        "20240229T0102-0330",
+        "2024-01-01T00:00:00,5Z",
     ],
 )
 def test_instants_are_read_with_any_offset(value_of, text):

@@ -8,6 +8,7 @@ from shipmeter.errors import SchemaError
 from shipmeter.ingest.load_files import append_with_new_fields, load_ndjson
 from shipmeter.periods import to_instant
 from shipmeter.plans.snapshot import Snapshot
+from shipmeter.schemas import PULL_REQUESTS
 from shipmeter.sources import inference, ndjson
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table
@@ -26,14 +27,17 @@ def test_an_export_loads_back_unchanged(spark, awkward, table, tmp_path):
     assert rows_of(table.read()) == rows_of(original)
 
 
-def test_lines_keep_their_numbers_across_parts_and_blocks(spark, configure, tmp_path):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_bad_line_keeps_its_number_across_parts_and_blocks(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(ndjson, "_LINES_PER_PART", 25)
     configure("spark.sql.files.maxPartitionBytes", "100")
-    lines = load_lines(spark, [f"line {n}" if n % 7 else "" for n in range(300)], ["only"])
+    good = [{"number": n} if n % 7 else "" for n in range(1, 300)]
+    lines = load_lines(spark, [*good[:269], "bad", *good[269:], "worse"], good[:30], ["bad"])
     ndjson.write_load_files(lines, str(tmp_path / "files"))
     read = ndjson.read_load_files(spark, str(tmp_path / "files"))
-    assert read.select("file_path").distinct().count() > 2
-    assert rows_of(read.drop("file_path")) == rows_of(lines)
+    assert read.select("file_path").distinct().count() > 12
+    assert rows_of(read, "file_id", "line") == rows_of(lines, "file_id", "line")
+    rejected = ndjson.rejected_files(read, PULL_REQUESTS)
+    assert rows_of(rejected, "file_id", "bad_lines", "line_no") == [(1, 2, 270), (3, 1, 1)]
 
 
 def test_a_file_with_a_bad_line_is_rejected_whole_and_reported(spark, database):
@@ -41,15 +45,14 @@ def test_a_file_with_a_bad_line_is_rejected_whole_and_reported(spark, database):
         spark,
         [{"id": "a"}, "", {"id": "a", "unknown": [1]}],
         [{"id": "b"}, {"additions": "9"}, '{"id":'],
-        ['{"id":"c","id":"d"}'],
+        ['{"id":"c","id":"d"}', '{"id":"e","x":1,"x":2}'],
         [{"author": {"login": 7}}],
     )
     table = Table(spark, f"{database}.loaded")
     rejected = load_ndjson(lines, table)
-    assert ids_of(table.read()) == ["a", "a"]
+    assert ids_of(table.read()) == ["a", "a", "d", "e"]
     assert rows_of(rejected, "file_id", "bad_lines", "line_no", "problem") == [
         (2, 2, 2, "additions is not bigint"),
-        (3, 1, 1, "not a JSON object"),
         (4, 1, 1, "author is not struct<login:string,typename:string>"),
     ]
 
@@ -87,11 +90,39 @@ def test_field_types_follow_how_values_are_written(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    "records",
-    [[{"new": 1}, {"new": "one"}], [{"new": 1}, {"new": {"a": 1}}], [{"Title": "x"}]],
-    ids=["number and text", "number and object", "same name but for case"],
-)
+def test_a_line_counts_once_per_path_and_a_repeated_key_does_not_hide_it(spark):
+    lines = ['{"a.b":1,"a":{"b":2}}', '{"a":{"b":3},"x":1,"x":"last"}', '{"c[]":1,"c":[1,2]}', "{}"]
+    fields = inference.file_fields(load_lines(spark, lines))
+    assert rows_of(fields, "path", "field_type", "line_count") == [
+        ("a.b", "bigint", 2),
+        ("c[]", "bigint", 1),
+        ("x", "string", 1),
+    ]
+
+
+def test_any_number_of_new_fields_is_found(spark):
+    lines = load_lines(spark, [{f"field{number}": number for number in range(10_001)}])
+    assert len(inference.discover_schema(lines, PULL_REQUESTS)) == 10_001 + len(PULL_REQUESTS)
+
+
+def test_a_new_field_may_be_named_like_a_partition(spark, table):
+    append_with_new_fields(load_lines(spark, [{"merge_month": "sprint 7", "month": 7}]), table)
+    assert rows_of(table.read(), "merge_month", "month") == [("sprint 7", 7)]
+
+
+MIXES = {
+    "number and text": [{"new": 1}, {"new": "one"}],
+    "number and object": [{"new": 1}, {"new": {"a": 1}}],
+    "empty object and text": [{"s": {}}, {"s": "x"}],
+    "empty list and number": [{"n": []}, {"n": 1}],
+    "object of nulls and number": [{"n": {"k": None}}, {"n": 1}],
+    "deep empty list and object": [{"a": {"b": {"c": []}}}, {"a": {"b": {"c": {"d": 1}}}}],
+    "same name but for case": [{"Title": "x"}],
+    "reserved name": [{"shipmeter_month": "x"}],
+}
+
+
+@pytest.mark.parametrize("records", MIXES.values(), ids=MIXES)
 def test_a_new_field_without_one_type_fails_the_load(spark, table, records):
     with pytest.raises(SchemaError):
         append_with_new_fields(load_lines(spark, records), table)

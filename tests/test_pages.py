@@ -90,3 +90,17 @@ def test_list_limits_change_nothing_else_and_only_longer_lists_are_reported(spar
     assert rows_of(report) == [("labels", 1, 2, names[:100], ["100"])]
     stored = [json.loads(text) for _, _, text in rows_of(table.read())]
     assert stored == json.loads(as_json(nodes(names[:100])))
+
+
+def test_a_repeated_key_loses_neither_its_node_nor_its_page(spark, database):
+    untouched = '{"id":"b","x":1,"x":2}'
+    two_commits = '{"y":1,"y":2,"commits":{"nodes":[{"commit":{"authoredDate":"first"}},null]}}'
+    body = f'{{"search":{{"nodes":[{two_commits},{untouched},null]}}}}'
+    table = Table(spark, f"{database}.capped")
+    report = limits.cap_search_nodes(search_pages(spark, body), table)
+    assert rows_of(report) == [("commits", 1, 0, ["first"], [None])]
+    assert rows_of(table.read(), "position", "node") == [
+        (0, '{"commits":{"nodes":[{"commit":{"authoredDate":"first"}}]},"y":2}'),
+        (1, untouched),
+        (2, None),
+    ]
