@@ -1,8 +1,8 @@
 """Loading merged pull requests from saved search pages: daily, as a backfill, or as a rebuild.
 
 An import replaces a range of merge times, so running it again gives the same table. All pages are
-read and judged before the table is touched. It fails if no page is valid or, when `strict`, if any
-request that concerns the range was never answered.
+judged before the table is touched. It fails if no page is valid or, unless `strict` is turned off,
+if part of the range was searched only by searches with a request that was never answered.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shipmeter.errors import LoadError
 from shipmeter.functions import pull_request as pr
 from shipmeter.ingest import screening
-from shipmeter.ingest.quarantine import Quarantine
+from shipmeter.ingest.register import PageRegister
+from shipmeter.operators.intervals import merge_intervals
 from shipmeter.periods import Moment, Period, to_instant
 from shipmeter.schemas import PULL_REQUEST_COLUMNS
 from shipmeter.session import checkpoint, scratch_folder
@@ -31,15 +32,29 @@ SLICE_DAYS = 7
 
 @dataclass(frozen=True)
 class ImportReport:
-    """What an import found. The invalid pages and unusable nodes are in the table's quarantine."""
+    """What an import found. The invalid pages and unusable nodes are in the table's quarantine.
+
+    `failed_requests` counts the requests that touch the period and have no valid page.
+    """
 
     period: Period
     valid_pages: int
     invalid_pages: int
     unusable_nodes: int
+    failed_requests: int
     nodes_in_period: int
 
 
+class ImportFailed(LoadError):
+    """Reloading the range would lose merges, so the table was left as it is."""
+
+    def __init__(self, reason: str, table: FactTable, report: ImportReport) -> None:
+        super().__init__(
+            f"{reason}; {report.failed_requests} requests for it failed, and {table.name} is kept"
+        )
+        self.report = report
+
+
 @dataclass(frozen=True)
 class RebuildReport:
     """The sizes of a staged rebuild and of the table that it would replace."""
@@ -57,7 +72,7 @@ def import_pull_requests(
     organisation: str | None = None,
     today: date | None = None,
     reindex: bool = False,
-    strict: bool = False,
+    strict: bool = True,
 ) -> ImportReport:
     """Reload the merges from `start` to `end`, by default yesterday's, into `table`.
 
@@ -82,7 +97,7 @@ def backfill_pull_requests(
     end: Moment,
     organisation: str | None = None,
     resume_key: str | None = None,
-    strict: bool = False,
+    strict: bool = True,
 ) -> ImportReport:
     """Reload a long range a week at a time, newest first, so that recent charts recover first.
 
@@ -137,23 +152,55 @@ def _screened_rows(
     pages: DataFrame, table: FactTable, period: Period, organisation: str | None, strict: bool
 ) -> tuple[DataFrame, ImportReport]:
     """Quarantine what is bad, and return the current version of each wanted pull request."""
-    wanted = screening.is_usable() & period.contains("mergedAt") & pr.in_organisation(organisation)
-    request = (*screening.REQUEST, "merged_from", "merged_to") if strict else ()
-    screened = screening.screen_pages(pages, *request)
-    entries = checkpoint(screened.where(wanted | ~is_valid() | screening.opens_valid_page()))
-    counts = entries.agg(
-        F.count_if(screening.opens_valid_page()),
-        F.count_if(~is_valid() & ~screening.is_node()),
-        F.count_if(~is_valid() & screening.is_node()),
-        F.count_if(wanted),
+    register = PageRegister(table, pages)
+    survey = register.survey()
+    days = period.start.date(), period.end.date()
+    has_findings = F.col("is_new") & (~F.col("valid") | (F.col("unusable_nodes") > 0))
+    is_needed = has_findings | F.exists("merge_days", lambda day: day.between(*days))
+    requests = survey.groupBy("search_id", "after_cursor").agg(
+        F.count_if("valid").alias("valid"),
+        F.count_if(~F.col("valid")).alias("invalid"),
+        F.sum("unusable_nodes").alias("unusable"),
+        F.bool_or(period.overlaps("merged_from", "merged_to")).alias("in_period"),
+        F.bool_or("is_new").alias("is_new"),
+        F.min(F.when(is_needed, F.col("page_id"))).alias("first_needed"),
     )
-    report = ImportReport(period, *counts.first())
-    Quarantine(table).record(entries.where(~is_valid()), period.label)
+    *counts, any_new, first_needed = requests.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)) for name in ("valid", "invalid", "unusable")),
+        F.count_if(F.col("in_period") & (F.col("valid") == 0)),
+        F.bool_or("is_new"),
+        F.min("first_needed"),
+    ).first()
+
+    needed = register.fetch(survey.where(is_needed), first_needed, "is_new")
+    wanted = screening.is_usable() & period.contains("mergedAt") & pr.in_organisation(organisation)
+    entries = checkpoint(screening.screen_pages(needed, "is_new"))
+    if any_new:
+        register.enter(survey, entries.where(F.col("is_new") & ~is_valid()))
+    report = ImportReport(period, *counts, entries.where(wanted).count())
     log.info("import into %s: %s", table.name, report)
     if not report.valid_pages:
-        raise LoadError(f"no valid search page among {report.invalid_pages}; {table.name} is kept")
-    if strict:
-        asked = entries.where(period.overlaps("merged_from", "merged_to"))
-        if failed := screening.requests(asked).where(~F.col("answered")).count():
-            raise LoadError(f"{failed} requests for the period failed; {table.name} is kept")
+        raise ImportFailed("there is no valid search page", table, report)
+    if strict and report.invalid_pages:
+        failed = requests.where(F.col("valid") == 0).select("search_id").distinct()
+        if _leaves_a_gap(failed, survey, period):
+            raise ImportFailed("only failed searches cover a part of the range", table, report)
     return screening.latest_fetched(entries.where(wanted)).select(*PULL_REQUEST_COLUMNS), report
+
+
+def _leaves_a_gap(failed_searches: DataFrame, pages: DataFrame, period: Period) -> bool:
+    """Whether the period's searches cover less of it without the failed ones."""
+    slices = pages.where(period.overlaps("merged_from", "merged_to")).select(
+        "search_id",
+        F.unix_micros(F.greatest("merged_from", F.lit(period.start))).alias("start"),
+        (F.unix_micros(F.least("merged_to", F.lit(period.end))) + 1).alias("end"),
+    )
+    slices = slices.where(F.col("start") < F.col("end")).distinct()
+    marked = checkpoint(
+        slices.join(failed_searches.withColumn("failed", F.lit(True)), "search_id", "left")
+    )
+    if marked.where("failed").isEmpty():
+        return False
+    sound = marked.where("failed IS NULL").withColumn("sign", F.lit(-1))
+    covered = merge_intervals(marked.withColumn("sign", F.lit(1)).union(sound), ["sign"])
+    return covered.agg(F.sum(F.col("sign") * (F.col("end") - F.col("start")))).first()[0] > 0

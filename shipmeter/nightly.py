@@ -27,7 +27,7 @@ def nightly_refresh(
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
     grain: Grain = "day",
-    strict: bool = False,
+    strict: bool = True,
 ) -> None:
     """Import the teams, reload the merges from `start` to today's midnight, then publish.
 

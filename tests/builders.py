@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -22,6 +23,8 @@ Record = dict[str, Any]
 
 API_ERROR = '{"errors":[{"message":"made-up failure"}]}'
 
+_RUN_IDS = itertools.count(1)
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -148,8 +151,9 @@ def search_page(page_id: int, body: str | list | None, **fields: Any) -> Record:
 
 
 def search_pages(spark: SparkSession, *bodies: str | list | None) -> DataFrame:
-    """Saved search pages, numbered from 1."""
-    pages = [search_page(number, body) for number, body in enumerate(bodies, 1)]
+    """The saved search pages of a new run, numbered from 1."""
+    run_id = next(_RUN_IDS)
+    pages = [search_page(number, body, run_id=run_id) for number, body in enumerate(bodies, 1)]
     return frame(spark, pages, schemas.SEARCH_PAGES)
 
 

@@ -9,7 +9,7 @@ import pytest
 from shipmeter.errors import LoadError
 from shipmeter.ingest import pull_requests as importer
 from shipmeter.ingest.quarantine import Quarantine
-from shipmeter.ingest.runs import replay_import_runs
+from shipmeter.ingest.runs import REPLAYED_RUN, replay_import_runs
 from shipmeter.ingest.teams import import_teams
 from shipmeter.periods import to_instant
 from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES
@@ -68,24 +68,47 @@ def test_errors_are_never_taken_for_a_day_without_merges(spark, table):
     assert ids_of(table.read()) == ["old"]
 
 
-def test_a_strict_import_needs_an_answer_to_every_request_for_its_range(spark, table):
-    asked = {"merged_from": to_instant("2024-01-10"), "merged_to": to_instant("2024-01-11")}
-    elsewhere = builders.search_page(1, API_ERROR)
-    answered = builders.search_page(2, [node("a", "2024-01-10")], **asked)
-    failed = builders.search_page(3, API_ERROR, **asked)
-    retried = builders.search_page(4, [], search_id=3, **asked)
+def test_an_import_fails_while_only_failed_searches_cover_part_of_its_range(spark, table):
+    def page(page_id, body, first_hour, last_hour, **fields):
+        first, last = (to_instant(f"2024-01-10T{hour}:00") for hour in (first_hour, last_hour))
+        return builders.search_page(page_id, body, merged_from=first, merged_to=last, **fields)
 
-    def load(*pages):
-        saved = builders.frame(spark, pages, SEARCH_PAGES)
-        importer.import_pull_requests(saved, table, today=TODAY, strict=True)
+    def load(*more, **options):
+        pages = [
+            builders.search_page(1, API_ERROR),
+            page(2, [node("a", "2024-01-10")], "00", "12"),
+            page(3, [], "10", "14"),
+            page(4, API_ERROR, "10", "14", search_id=3, after_cursor="next"),
+        ]
+        saved = builders.frame(spark, [*pages, *more], SEARCH_PAGES)
+        return importer.import_pull_requests(saved, table, today=TODAY, **options)
 
-    with pytest.raises(LoadError, match="1 requests"):
-        load(elsewhere, answered, failed)
+    with pytest.raises(importer.ImportFailed, match="1 requests"):
+        load(page(5, [], "13", "20"))
     assert ids_of(table.read()) == ["old", "stale"]
-    load(elsewhere, answered, failed, retried)
+    assert load(page(6, [], "12", "20")).failed_requests == 1
+    assert load(page(7, [], "10", "14", search_id=3, after_cursor="next")).failed_requests == 0
+    assert load(strict=False).failed_requests == 1
     assert ids_of(table.read()) == ["a", "old"]
 
 
+def test_the_next_day_neither_parses_nor_quarantines_old_pages_again(spark, table):
+    def load(today, *bodies):
+        pages = [builders.search_page(number, body) for number, body in enumerate(bodies, 1)]
+        saved = builders.frame(spark, pages, SEARCH_PAGES)
+        return importer.import_pull_requests(saved, table, today=today)
+
+    outside_its_slice = [node("early bird", "2024-01-11T08:00")]
+    load(TODAY, [node("a", "2024-01-10T08:00"), None], API_ERROR, outside_its_slice)
+    # Saved pages never change. These two are altered only to show that nobody looks at them.
+    planted = [node("parsed again", "2024-01-11T09:00")]
+    new = [node("b", "2024-01-11T10:00"), {}]
+    report = load(date(2024, 1, 12), planted, planted, outside_its_slice, new)
+    assert ids_of(table.read()) == ["a", "b", "early bird", "old"]
+    assert rows_of(Quarantine(table).read(), "page_id", "position") == [(1, 1), (2, None), (4, 1)]
+    assert (report.valid_pages, report.invalid_pages, report.unusable_nodes) == (3, 1, 2)
+
+
 def test_the_first_import_creates_the_default_table(spark, database):
     spark.catalog.setCurrentDatabase(database)
     try:
@@ -172,7 +195,7 @@ def test_a_replay_lets_the_last_run_win_and_says_why_others_were_skipped(spark,
     logged = builders.frame(spark, runs, IMPORT_RUNS), builders.frame(spark, pages, SEARCH_PAGES)
     for _ in range(2):
         skipped = replay_import_runs(*logged, table, "acme")
-        stored = dict(rows_of(table.read(), "id", "run_id"))
+        stored = dict(rows_of(table.read_stored(), "id", REPLAYED_RUN))
         assert stored == {"first": 1, "old": None, "second": 2, "stale": None}
     assert table.read().count() == 4
     assert rows_of(skipped) == [

@@ -8,10 +8,13 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shipmeter.operators import joins, spans, versions
 from shipmeter.operators.asof import with_next_event, with_previous_instant
+from shipmeter.operators.intervals import merge_intervals
 from shipmeter.operators.nested import cap_nested
 from shipmeter.operators.ranking import with_rank
 from shipmeter.periods import to_instant
@@ -132,8 +135,19 @@ def test_union_all_keeps_repeats_and_fills_missing_columns(spark):
 def test_capping_a_list_changes_nothing_else(spark):
     nodes = [{"id": "a", "labels": {"nodes": [None, 2, 3]}}, {"id": "b", "labels": None}, None]
     texts = frame(spark, enumerate(map(json.dumps, nodes)), "n int, node string")
-    capped = cap_nested(texts.withColumn("node", F.parse_json("node")), "node.labels.nodes", 2)
-    assert [json.loads(row[1]) for row in rows_of(capped.select("n", F.to_json("node")))] == [
+    capped = cap_nested(texts, "node.labels.nodes", 2)
+    assert [json.loads(row[1]) for row in rows_of(capped)] == [
         {"id": "a", "labels": {"nodes": [None, 2]}},
         *nodes[1:],
     ]
+
+
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 90), st.integers(1, 14)), min_size=12))
+def test_merged_intervals_cover_the_same_instants_without_touching(spark, drawn):
+    step = 600 * 1_000_000
+    rows = [(key, start * step, (start + length) * step) for key, start, length in drawn]
+    merged = rows_of(merge_intervals(frame(spark, rows, "key int, start long, end long"), ["key"]))
+    covered = {(key, at) for key, start, end in rows for at in range(start, end, step)}
+    starts = sorted(place for place in covered if (place[0], place[1] - step) not in covered)
+    ends = sorted((key, at + step) for key, at in covered if (key, at + step) not in covered)
+    assert merged == [(*start, end) for start, (_, end) in zip(starts, ends)]
