@@ -47,10 +47,13 @@ def contributor_concentration(pull_requests: DataFrame) -> DataFrame:
     )
 
 
-def contributor_ramp_up(pull_requests: DataFrame) -> DataFrame:
+def contributor_ramp_up(pull_requests: DataFrame, history_days: int = 60) -> DataFrame:
     """People grouped by the month of their first merge, and followed through the later months.
 
-    Each row has how many of the cohort were active, their merges and their median lead time.
+    Each row has the cohort's size, how many of it were active, their merges and their median lead
+    time. A month in which none was active has zeros, unless nothing at all was imported for it.
+    Whoever is first seen early on may have been there for years, so a cohort counts as `newcomers`
+    only if merges were imported for `history_days` days before its month.
     """
     merges = _by_people(pull_requests).select(
         "login", pr.merge_period("month"), pr.lead_hours().alias("hours")
@@ -59,11 +62,28 @@ def contributor_ramp_up(pull_requests: DataFrame) -> DataFrame:
     active = checkpoint(
         merges.select("login", "month_start").distinct().withColumn("cohort_start", first_month)
     )
+    days = pull_requests.select(pr.merge_period("month"), pr.merge_day()).distinct()
+    calendar = Window.orderBy("month_start")
+    months = days.groupBy("month_start").count()
+    months = months.select(
+        F.col("month_start").alias("cohort_start"),
+        (F.sum("count").over(calendar) - F.col("count") >= history_days).alias("newcomers"),
+        F.collect_list("month_start").over(Window.orderBy(F.desc("month_start"))).alias("onward"),
+    )
+    grid = (
+        active.where(F.col("month_start") == F.col("cohort_start"))
+        .groupBy("cohort_start")
+        .agg(F.count("*").alias("cohort_size"))
+        .join(months, "cohort_start")
+        .withColumn("month_start", F.explode("onward"))
+        .drop("onward")
+    )
     keys = ["cohort_start", "month_start"]
     people = active.groupBy(*keys).agg(F.count("*").alias("active_developers"))
     in_cohorts = lookup_join(merges, active, ["login", "month_start"])
-    stats = Stats("pr_count", {"hours_median": 0.5})
-    return people.join(group_stats(in_cohorts, keys, "hours", stats), keys)
+    stats = group_stats(in_cohorts, keys, "hours", Stats("pr_count", {"hours_median": 0.5}))
+    followed = grid.join(people, keys, "left").join(stats, keys, "left")
+    return followed.fillna(0, ["active_developers", "pr_count"])
 
 
 def suggest_repository_owners(pull_requests: DataFrame, teams: DataFrame) -> DataFrame:

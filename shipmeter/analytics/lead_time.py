@@ -12,7 +12,13 @@ from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import in_hours, seconds_between
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.pull_requests import exclude_bots
-from shipmeter.operators.quantiles import Stats, group_stats, with_group_stats
+from shipmeter.operators.quantiles import (
+    Stats,
+    group_stats,
+    group_stats_of_counts,
+    value_counts,
+    with_group_stats,
+)
 from shipmeter.operators.ranking import top_per_group
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import DATE, DAY, LONG_LOOKBACK, rolling_stats
@@ -51,20 +57,15 @@ def lead_time_by_size_and_reviews(pull_requests: DataFrame) -> DataFrame:
         .when(reviews == 1, "one")
         .otherwise("several")
     )
-    facts = (
-        exclude_bots(pull_requests)
-        .withColumn("seconds", pr.lead_seconds())
-        .withColumn("size_class", _with_subtotal(size))
-        .withColumn("review_class", _with_subtotal(reviewed))
-    )
-    groups = group_stats(facts, ["size_class", "review_class"], "seconds", QUARTILES, reread=True)
+    keys = ["size_class", "review_class"]
+    facts = exclude_bots(pull_requests).select(size, reviewed, pr.lead_seconds())
+    counts = checkpoint(value_counts(facts.toDF(*keys, "seconds"), keys, "seconds"))
+    for key in keys:
+        counts = counts.withColumn(key, F.explode(F.array(key, F.lit("all"))))
+    groups = group_stats_of_counts(counts, keys, QUARTILES)
     return groups.withColumns(in_hours(*QUARTILES.quantiles))
 
 
-def _with_subtotal(label: Column) -> Column:
-    return F.explode(F.array(label, F.lit("all")))
-
-
 def lead_time_by_label(pull_requests: DataFrame) -> DataFrame:
     """Each label's monthly count, share of all the month's pull requests, and median lead time."""
     # Every row also counts under a null label, which gives the month's total from the same scan.

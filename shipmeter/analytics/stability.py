@@ -42,13 +42,15 @@ def change_failure_rate_by_team(
 ) -> DataFrame:
     """Each team's monthly releases, the share that failed, and the median hours until the fix.
 
-    A release failed if a fix soon followed it in its repository, no later than the next release.
-    Simultaneous releases count once.
+    A release failed if a fix soon followed it into a trunk branch of its repository, no later than
+    the next release. A fix on another branch repairs nothing that was deployed. Simultaneous
+    releases count once.
     """
+    is_fix = fixes.matches() & rule.on_trunk()
     instants = checkpoint(
-        pull_requests.where(rule.matches() | fixes.matches())
+        pull_requests.where(rule.matches() | is_fix)
         .groupBy(pr.repository(), "mergedAt")
-        .agg(F.bool_or(rule.matches()).alias("released"), F.bool_or(fixes.matches()).alias("fixed"))
+        .agg(F.bool_or(rule.matches()).alias("released"), F.bool_or(is_fix).alias("fixed"))
     )
     releases = with_next_event(
         instants.where("released"), instants, [REPOSITORY], "mergedAt", "then", strictly_later=True

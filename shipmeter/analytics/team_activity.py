@@ -11,6 +11,7 @@ from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import utc_date
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.operators.calendars import date_bounds, date_spine
+from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.pull_requests import exclude_bots, filter_releases
 from shipmeter.operators.quantiles import Stats, group_stats
 from shipmeter.operators.ranking import with_rank
@@ -159,7 +160,9 @@ def team_deploy_calendar(
 ) -> DataFrame:
     """Every date from a team's first release to today: its releases and the days since the last.
 
-    The deploy mart has no row for an empty window. This calendar shows such droughts.
+    The deploy mart has no row for an empty window. This calendar shows such droughts. A date on
+    which nothing at all was merged is not `imported`, and `imported_days_since_deploy` leaves such
+    dates out, so that missing data does not look like a drought.
     """
     releases = filter_releases(pull_requests, rule).select(
         pr.repository(), pr.merge_day().alias(DAY)
@@ -168,10 +171,19 @@ def team_deploy_calendar(
         attribute_to_teams(releases, owners).groupBy(TEAM, DAY).agg(F.count("*").alias("releases"))
     )
     calendar = date_spine(date_bounds(busy, [TEAM], today or utc_today()))
-    last_release = F.max(DAY).over(Window.partitionBy(TEAM).orderBy(DATE))
-    return calendar.join(busy.withColumn(DATE, F.col(DAY)), [TEAM, DATE], "left").select(
+    imported = pull_requests.select(pr.merge_day().alias(DATE), F.lit(True).alias("imported"))
+    in_order = Window.partitionBy(TEAM).orderBy(DATE)
+    dates = (
+        lookup_join(calendar, checkpoint(imported.distinct()), [DATE], "left")
+        .join(busy.withColumn(DATE, F.col(DAY)), [TEAM, DATE], "left")
+        .withColumn("imported_so_far", F.count("imported").over(in_order))
+    )
+    at_last_release = F.max(F.when(F.col("releases") > 0, F.col("imported_so_far"))).over(in_order)
+    return dates.select(
         DATE,
         TEAM,
         F.coalesce("releases", F.lit(0)).alias("deploy_count"),
-        F.datediff(DATE, last_release).alias("days_since_deploy"),
+        F.datediff(DATE, F.max(DAY).over(in_order)).alias("days_since_deploy"),
+        F.col("imported").isNotNull().alias("imported"),
+        (F.col("imported_so_far") - at_last_release).alias("imported_days_since_deploy"),
     )

@@ -90,5 +90,6 @@ def requests(entries: DataFrame) -> DataFrame:
 
 def latest_fetched(entries: DataFrame, *within: str) -> DataFrame:
     """The current version of each pull request, overall or `within` some columns."""
-    versions = entries.select(*PULL_REQUEST_COLUMNS, *FETCH_ORDER, *within)
-    return latest_per_key(versions, ["id", *within], FETCH_ORDER)
+    order = [name for name in FETCH_ORDER if name not in within]
+    versions = entries.select(*PULL_REQUEST_COLUMNS, *order, *within)
+    return latest_per_key(versions, ["id", *within], order)

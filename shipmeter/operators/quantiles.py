@@ -65,6 +65,17 @@ def group_stats(
     The rows are normally read once, and their value counts kept. If they come straight from a
     table, `reread` is cheaper: it scans them a few times, and shuffles little of a large group.
     """
+    if reread:
+        counts = counted_singly(rows, keys, value, stats.sums)
+    else:
+        counts = checkpoint(value_counts(rows, keys, value, stats.sums))
+    return group_stats_of_counts(counts, keys, stats, small_key_rows)
+
+
+def group_stats_of_counts(
+    all_counts: DataFrame, keys: Sequence[str], stats: Stats, small_key_rows: int = SMALL_KEY_ROWS
+) -> DataFrame:
+    """`group_stats` from value counts, which are read a few times and may repeat a value."""
 
     def in_memory(counts: DataFrame) -> DataFrame:
         fractions = F.lit(list(stats.quantiles.values())).cast("array<double>")
@@ -80,10 +91,6 @@ def group_stats(
         targets = target_buckets(bucket_counts(counts, keys, stats), keys, stats)
         return read_targets(join_values(targets, counts, [*keys, BUCKET]), keys, stats)
 
-    if reread:
-        all_counts = counted_singly(rows, keys, value, stats.sums)
-    else:
-        all_counts = checkpoint(value_counts(rows, keys, value, stats.sums))
     return by_key_size(all_counts, keys, small_key_rows, in_memory, by_buckets)
 
 

@@ -57,6 +57,8 @@ IMPORT_RUNS = record(
     run_id=INTEGER, started_at=INSTANT, start_date=TEXT, end_date=TEXT, use_reindex_table=TEXT
 )
 
+INCIDENTS = record(incident_id=INTEGER, repository=TEXT, opened_at=INSTANT, resolved_at=INSTANT)
+
 LOAD_LINES = record(file_id=INTEGER, line_no=INTEGER, line=TEXT)
 
 # A saved page is the untouched response text, `body`, beside the request that produced it.
