@@ -1,36 +1,38 @@
-"""Reading merges as a stream, and running a job over its micro-batches."""
+"""Reading files as a stream, and running a job over its micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shipmeter.errors import LoadError
-from shipmeter.schemas import PULL_REQUESTS
-from shipmeter.session import scratch_folder, shuffle_partitions
+from shipmeter.session import scratch_folder
 from shipmeter.sources.tables import Table
 
+# The size of the files that one batch takes, unless a single file is larger.
+BATCH_BYTES = 4 << 30
 
-def stream_merge_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The pull-request rows of the Parquet files that arrive in `folder`, in bounded batches."""
-    reader = spark.readStream.schema(PULL_REQUESTS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+# What a job appends batch by batch is rewritten compactly after this many batches.
+COMPACT_EVERY = 50
+
+
+def stream_parquet_files(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in `folder`, in bounded batches."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def run_available(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    table: Table,
-    checkpoint_folder: str,
-    state_shards: int | None = None,
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], table: Table, checkpoint_folder: str
 ) -> None:
     """Have `apply` bring each batch, with its id, into `table`, until all that arrived is done.
 
     Each batch is kept in the shared folder while `apply` runs, so it can be read often, and like
-    any table of the caller's session. If `stream` aggregates, a batch holds the groups that
-    changed, and the first run splits the state into `state_shards` for good.
+    any table of the caller's session.
     """
     spark = stream.sparkSession
 
@@ -41,24 +43,18 @@ def run_available(
             batch.write.parquet(f"{folder}/rows")
             apply(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+    query = (
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_folder)
         .trigger(availableNow=True)
+        .start()
     )
-    query = _start_with_shards(spark, writer, state_shards) if state_shards else writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _start_with_shards(spark: SparkSession, writer: DataStreamWriter, count: int) -> StreamingQuery:
-    """A stream copies the settings when it starts, and shards its state by shuffle partition."""
-    partitions = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+def days_of(rows: DataFrame, day: Column | str) -> set[date]:
+    """The distinct dates of a batch."""
+    return {row[0] for row in rows.select(day).distinct().collect()} - {None}

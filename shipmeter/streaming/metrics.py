@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
@@ -14,7 +15,7 @@ from shipmeter.marts.lead_time import lead_times
 from shipmeter.marts.refresh import last_date, refresh_dates
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.pull_requests import filter_releases
-from shipmeter.operators.quantiles import FREQUENCY, VALUE, value_counts
+from shipmeter.operators.quantiles import FREQUENCY, VALUE
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import DATE, DAY, LONG_LOOKBACK, trailing_members
 from shipmeter.operators.versions import collapse_groups, union_all
@@ -23,10 +24,7 @@ from shipmeter.schemas import REPOSITORY, TEAM
 from shipmeter.session import checkpoint
 from shipmeter.sources.fact_table import DatedTable, Grain
 from shipmeter.sources.tables import PartitionedTable, Table
-from shipmeter.streaming.batches import run_available
-
-# Into how many parts a job splits what it remembers per repository.
-SHARDS = 256
+from shipmeter.streaming.batches import COMPACT_EVERY, days_of, run_available
 
 
 def stream_daily_merges(
@@ -60,16 +58,14 @@ def stream_deploy_count_by_team(
     name: str,
     checkpoint_folder: str,
     grain: Grain = "day",
-    shards: int = SHARDS,
     lookback: int = LONG_LOOKBACK,
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> Table:
     """Each team's trailing count of releases, and the time of the last one in the window.
 
-    Spark's own state holds one running total per repository and day, which a replayed batch leaves
-    unchanged. The totals are copied to `<name>_daily`, and the dates that they reach are summed
-    again. A release is entered at once for all its dates, so read the table with `up_to_today`.
-    `relation` must be the same in every run; after a reorganisation, start a new table.
+    The table `<name>_daily` counts each repository's days, and the dates that a batch reaches are
+    summed again. A release is entered at once for all its dates, so read the table with
+    `up_to_today`. `relation` must be the same in every run; after a reorganisation, start anew.
     """
     counts = DatedTable(merges.sparkSession, name, DATE, grain)
     daily = DatedTable(merges.sparkSession, f"{name}_daily", DAY, grain)
@@ -79,25 +75,39 @@ def stream_deploy_count_by_team(
         F.max("last_release_at").alias("last_release_at"),
     )
 
-    def update(changed: DataFrame, _: int) -> None:
-        # Totals and times only ever rise, so the greater of two is the newer.
-        daily.combine(changed, partial(collapse_groups, keys=[REPOSITORY, DAY]))
-        dates = spread_days(_days_of(changed), 0, lookback)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _enter_batch(daily, batch, batch_id, [REPOSITORY, DAY], totals)
+        dates = spread_days(days_of(batch, DAY), 0, lookback)
         releases = attribute_to_teams(daily.read_around(spread_days(dates, lookback, 0)), relation)
         team_days = releases.groupBy(TEAM, DAY).agg(*totals)
         windows = trailing_members(team_days, lookback).where(F.col(DATE).isin(sorted(dates)))
         recounted = checkpoint(windows.groupBy(DATE, TEAM).agg(*totals))
+        # Totals and times only ever rise, so the greater of two is the newer.
         counts.combine(recounted, partial(collapse_groups, keys=[DATE, TEAM]))
 
-    running = (
-        filter_releases(merges, rule)
-        .groupBy(pr.repository(), pr.merge_day().alias(DAY))
-        .agg(F.count("*").alias("deploy_count"), F.max("mergedAt").alias("last_release_at"))
+    arriving = filter_releases(merges, rule).select(
+        pr.repository(),
+        pr.merge_day().alias(DAY),
+        F.lit(1).alias("deploy_count"),
+        F.col("mergedAt").alias("last_release_at"),
     )
-    run_available(running, update, counts, checkpoint_folder, shards)
+    run_available(arriving, update, counts, checkpoint_folder)
     return counts
 
 
+def _enter_batch(
+    ledger: DatedTable, batch: DataFrame, batch_id: int, keys: list[str], totals: Sequence[Column]
+) -> None:
+    """Add a batch to the `totals` by `keys`. The newest is kept apart, for a replay to overwrite."""
+    counted = batch.groupBy(*keys).agg(*totals).withColumn("batch_id", F.lit(batch_id))
+
+    def add_batch(rows: DataFrame) -> DataFrame:
+        earlier = rows.where(~F.col("batch_id").eqNullSafe(batch_id))
+        return union_all(counted, earlier.groupBy(*keys).agg(*totals))
+
+    ledger.combine(counted, add_batch)
+
+
 def up_to_today(series: DataFrame, today: date | None = None) -> DataFrame:
     """A daily series without the dates that are still to come."""
     return series.where(F.col(DATE) <= F.lit(today or utc_today()))
@@ -112,21 +122,15 @@ def stream_process_time_history(
 ) -> Table:
     """The organisation's trailing count and exact median lead time.
 
-    The table `<name>_lead_times` counts each day's lead times. It keeps the newest batch apart, so
-    that a replay overwrites its own counts. Only the dates that a batch affects are computed again.
+    The table `<name>_lead_times` counts each day's lead times. Only the dates that a batch affects
+    are computed again.
     """
     mart = Table(merges.sparkSession, name)
     ledger = DatedTable(merges.sparkSession, f"{name}_lead_times", DAY, grain)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counted = value_counts(batch, [DAY], VALUE).withColumn("batch_id", F.lit(batch_id))
-
-        def add_batch(rows: DataFrame) -> DataFrame:
-            earlier = rows.where(~F.col("batch_id").eqNullSafe(batch_id)).groupBy(DAY, VALUE)
-            return union_all(counted, earlier.agg(F.sum(FREQUENCY).alias(FREQUENCY)))
-
-        ledger.combine(counted, add_batch)
-        days = _days_of(batch)
+        _enter_batch(ledger, batch, batch_id, [DAY, VALUE], [F.sum(FREQUENCY).alias(FREQUENCY)])
+        days = days_of(batch, DAY)
         end = max(filter(None, [*days, last_date(mart)]), default=None)
         refresh_dates(mart, ledger.read_around, days, end, lookback)
 
@@ -134,31 +138,28 @@ def stream_process_time_history(
     return mart
 
 
-def _days_of(rows: DataFrame) -> set[date]:
-    return {row[DAY] for row in rows.select(DAY).dropna().distinct().collect()}
-
-
 def stream_unreleased_changes(
     merges: DataFrame,
     name: str,
     checkpoint_folder: str,
-    shards: int = SHARDS,
     rule: ReleaseRule = DEFAULT_RULE,
+    compact_every: int = COMPACT_EVERY,
 ) -> Table:
     """Each repository's last release, and the changes merged since.
 
-    The table `<name>_pending` holds just that release and those changes. A repository's last
-    release can only move forward, so whatever it has shipped is safely forgotten. Both tables are
-    split by repository into `shards`, a number that must stay the same from run to run.
+    A batch files its own last releases and later changes under its id in `<name>_pending`, and only
+    its repositories are counted again. A last release can only move forward, so every so many
+    batches whatever has been shipped is forgotten.
     """
-    shard = F.pmod(F.xxhash64(REPOSITORY), F.lit(shards))
-    summary = PartitionedTable(merges.sparkSession, name, "shard", shard)
-    pending = PartitionedTable(merges.sparkSession, f"{name}_pending", "shard", shard)
+    summary = Table(merges.sparkSession, name)
+    pending = PartitionedTable(merges.sparkSession, f"{name}_pending", "batch")
 
-    def update(batch: DataFrame, _: int) -> None:
-        touched = pending.combine(batch, _drop_shipped)
-        summary.replace_partitions(
-            pending.read_partitions(touched)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        pending.replace_partitions(_drop_shipped(batch).withColumn("batch", F.lit(str(batch_id))))
+        touched = checkpoint(batch.select(REPOSITORY).distinct())
+        theirs = lookup_join(pending.read().drop("batch"), touched, [REPOSITORY], "left_semi")
+        rows = (
+            _drop_shipped(theirs)
             .groupBy(REPOSITORY)
             .agg(
                 F.max("released_at").alias("last_release_at"),
@@ -166,6 +167,12 @@ def stream_unreleased_changes(
                 F.min("mergedAt").alias("oldest_waiting_at"),
             )
         )
+        if summary.exists():
+            rows = rows.unionByName(summary.read().join(touched, REPOSITORY, "left_anti"))
+        summary.replace(rows.hint("rebalance"))
+        if (batch_id + 1) % compact_every == 0:
+            left = _drop_shipped(pending.read().drop("batch"))
+            pending.replace(left.withColumn("batch", F.lit("compacted")))
 
     released_at = F.when(rule.matches(), F.col("mergedAt")).alias("released_at")
     events = merges.select(pr.repository(), "id", "mergedAt", released_at)

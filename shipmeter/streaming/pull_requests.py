@@ -5,25 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shipmeter.ingest.quarantine import Quarantine
-from shipmeter.ingest.screening import is_usable, latest_fetched, screen_pages
+from shipmeter.ingest.screening import FETCH_ORDER, is_usable, latest_fetched, screen_pages
 from shipmeter.session import checkpoint
-from shipmeter.sources.fact_table import FactTable
+from shipmeter.sources.fact_table import INDEX_SHARDS, FactTable
 from shipmeter.sources.pages import is_valid
-from shipmeter.streaming.batches import run_available
+from shipmeter.sources.tables import bookkeeping
+from shipmeter.streaming.batches import COMPACT_EVERY, run_available
 
+_ORIGIN = {name: bookkeeping(name) for name in FETCH_ORDER}
 
-def stream_pull_requests(pages: DataFrame, table: FactTable, checkpoint_folder: str) -> None:
+
+def stream_pull_requests(
+    pages: DataFrame, table: FactTable, checkpoint_folder: str, shards: int = INDEX_SHARDS
+) -> None:
     """Upsert a stream of search pages into `table` by id, and quarantine what cannot be loaded.
 
-    Each row is stored with the `fetched_at`, `page_id` and `position` that it came from, so a page
-    that arrives late cannot overwrite a version fetched after it. Rows that an import loaded have
-    none of these, and give way to any streamed version.
+    Each row is stored with when and where it was fetched, unseen by readers, so a page that arrives
+    late cannot overwrite a version fetched after it. Rows that an import loaded have no such record,
+    and give way to any streamed version.
     """
-    quarantine = Quarantine(table)
+    quarantine, index = Quarantine(table), table.id_index(shards)
 
     def load(entries: DataFrame, batch_id: int) -> None:
         quarantine.record(entries.where(~is_valid()), f"batch-{batch_id}")
-        arrivals = checkpoint(latest_fetched(entries.where(is_usable())))
-        table.upsert(arrivals, ["id"], choose=latest_fetched)
+        arrivals = latest_fetched(entries.where(is_usable())).withColumnsRenamed(_ORIGIN)
+        table.upsert_latest(checkpoint(arrivals), list(_ORIGIN.values()), shards)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            index.replace(index.read())
 
     run_available(screen_pages(pages), load, table, checkpoint_folder)

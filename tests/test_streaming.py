@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +13,11 @@ from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.marts.deploys import deploy_count_by_team_name
 from shipmeter.marts.lead_time import process_time_history
 from shipmeter.periods import to_instant
-from shipmeter.schemas import SEARCH_PAGES
+from shipmeter.schemas import INCIDENTS, PULL_REQUESTS, SEARCH_PAGES
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.pages import stream_page_files
 from shipmeter.sources.tables import Table
-from shipmeter.streaming import batches, metrics, pull_requests
+from shipmeter.streaming import batches, incidents, metrics, pull_requests
 from tests import builders
 from tests.builders import API_ERROR, Stopped, facts, node, pull_request, rows_of, search_page
 
@@ -39,7 +40,7 @@ def stop_before_the_first_commit(monkeypatch):
 
         batches.run_available(stream, apply_and_stop, *settings)
 
-    for module in (metrics, pull_requests):
+    for module in (incidents, metrics, pull_requests):
         monkeypatch.setattr(module, "run_available", run_available)
 
 
@@ -49,7 +50,7 @@ def feed(spark, database, tmp_path):
 
     def run_all(job, first, *later):
         def run():
-            stream = batches.stream_merge_files(spark, str(tmp_path / "merges"), 1)
+            stream = batches.stream_parquet_files(spark, str(tmp_path / "merges"), PULL_REQUESTS, 1)
             return job(stream, f"{database}.result", str(tmp_path / "checkpoint"))
 
         def deliver(rows):
@@ -108,7 +109,7 @@ def test_the_streamed_deploy_counts_equal_the_mart(spark, feed):
     late = pull_request("b", "2024-01-20", repo="acme/web", title="Release 1")
 
     def job(stream, *where):
-        return metrics.stream_deploy_count_by_team(stream, relation, *where, "month", shards=2)
+        return metrics.stream_deploy_count_by_team(stream, relation, *where, "month")
 
     today, columns = date(2024, 2, 25), ("date", "teamName", "deploy_count")
     result = metrics.up_to_today(feed(job, [first], [late, first]), today)
@@ -116,17 +117,59 @@ def test_the_streamed_deploy_counts_equal_the_mart(spark, feed):
     assert rows_of(result, *columns) == rows_of(mart, *columns)
 
 
-def test_a_late_release_clears_only_what_was_merged_up_to_it(feed):
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_a_late_release_clears_only_what_was_merged_up_to_it(feed, compact_every):
     changes = [pull_request(f"change {day}", f"2024-01-0{day}") for day in (1, 3, 5)]
     unreleased = pull_request("never", "2024-01-02", repo="acme/web")
     release = pull_request("release", "2024-01-03", title="Release 1")
-    result = feed(metrics.stream_unreleased_changes, [*changes, unreleased], [release], changes)
+    job = partial(metrics.stream_unreleased_changes, compact_every=compact_every)
+    result = feed(job, [*changes, unreleased], [release], changes)
     assert rows_of(result) == [
         ("acme/api", to_instant("2024-01-03"), 1, to_instant("2024-01-05")),
         ("acme/web", None, 1, to_instant("2024-01-02")),
     ]
 
 
+def test_a_batch_does_not_rewrite_what_other_repositories_have_pending(spark, feed):
+    files = []
+
+    def job(stream, name, checkpoint_folder):
+        table = metrics.stream_unreleased_changes(stream, name, checkpoint_folder)
+        files.append(set(spark.table(f"{name}_pending").inputFiles()))
+        return table
+
+    feed(job, *([pull_request(name, "2024-01-01", repo=name)] for name in "abc"))
+    assert files[0] and files[0] < files[1]
+
+
+def test_a_late_release_corrects_the_suspect_of_an_incident(spark, feed, tmp_path):
+    opened = to_instant("2024-02-01T06:00")
+    tickets = iter([[(1, "acme/api"), (2, None)], [(3, "acme/web")], [(4, "acme/api")]])
+
+    def job(merges, *where):
+        rows = [(*ticket, opened, None) for ticket in next(tickets)]
+        folder = str(tmp_path / "incidents")
+        builders.frame(spark, rows, INCIDENTS).coalesce(1).write.mode("append").parquet(folder)
+        arriving = batches.stream_parquet_files(spark, folder, INCIDENTS, 1)
+        return incidents.stream_incident_suspects(merges, arriving, *where)
+
+    def release(name, merged, repo="acme/api"):
+        return pull_request(name, merged, repo=repo, title="Release 1")
+
+    result = feed(
+        job,
+        [release("first", "2024-01-31T07:00"), release("a day before", "2024-01-31T06:00", "acme/web")],
+        [release("b", "2024-01-31T23:00"), release("after", "2024-02-01T06:00:01")],
+        [release("a", "2024-01-31T23:00"), pull_request("no release", "2024-02-01T05:00")],
+    )
+    assert rows_of(result, "incident_id", "release_id") == [
+        (1, "a"),
+        (2, None),
+        (3, "a day before"),
+        (4, "a"),
+    ]
+
+
 def test_a_late_page_adds_old_merges_but_overwrites_nothing_newer(spark, database, tmp_path):
     table, folder = FactTable(spark, f"{database}.pull_requests"), tmp_path / "pages"
     imported = pull_request("imported", "2023-01-01"), pull_request("b", "2023-02-01")
