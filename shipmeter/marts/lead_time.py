@@ -70,14 +70,17 @@ def process_time_history_by_team_name(
 
 
 def team_history_of_lead_times(
-    detail: DataFrame, lookback: int = LONG_LOOKBACK, short: int = SHORT_LOOKBACK
+    detail: DataFrame,
+    lookback: int = LONG_LOOKBACK,
+    short: int = SHORT_LOOKBACK,
+    end: date | None = None,
 ) -> DataFrame:
     """`process_time_history_by_team_name` from the rows of `process_time_by_team_name`."""
     if short >= lookback:
         raise ValueError(f"the short lookback ({short}) must be below the long one ({lookback})")
     dated = with_merge_date(detail, DAY)
     windows = {lookback: _quartiles(""), short: _quartiles(f"_{short}d")}
-    return rolling_stats(dated, [TEAM], "process_time_hour", windows)
+    return rolling_stats(dated, [TEAM], "process_time_hour", windows, end)
 
 
 def _quartiles(suffix: str) -> Stats:

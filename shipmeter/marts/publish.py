@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,8 @@ from shipmeter.operators.teams import teams_repositories_relation
 from shipmeter.operators.trailing import DATE
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import utc_today
-from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.tables import Table
+from shipmeter.schemas import REPOSITORY, TEAM
+from shipmeter.sources.tables import Table, define_view
 
 BRIDGE = "teams_repositories_relation"
 
@@ -32,6 +33,28 @@ OUTPUTS = {
 }
 
 
+class BuiltOwnership(Table):
+    """The rows that the bridge had when the stored team marts were built."""
+
+    _SETTLED = "shipmeter.marts.settled"
+
+    def __init__(self, spark: SparkSession, mart_database: str) -> None:
+        super().__init__(spark, f"{mart_database}.{BRIDGE}_as_built")
+
+    def is_settled(self) -> bool:
+        """Whether the last job that wrote the team marts finished."""
+        return self.get_property(self._SETTLED) == "yes"
+
+    @contextmanager
+    def changing_to(self, relation: DataFrame) -> Iterator[DataFrame]:
+        """Store `relation` and give it to a block that builds the marts from it."""
+        if self.exists():
+            self.set_property(self._SETTLED, "no")
+        self.replace(relation)
+        yield self.read()
+        self.set_property(self._SETTLED, "yes")
+
+
 def publish_marts(
     spark: SparkSession,
     source_database: str,
@@ -39,23 +62,29 @@ def publish_marts(
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
 ) -> None:
-    """Publish the bridge and the five marts as tables of `mart_database`.
+    """Publish the bridge and the five marts in `mart_database`.
 
-    They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. Each
-    replaces its earlier version only once it is complete. The facts are joined to teams once and
-    searched for releases once, and what does not depend on each other is built side by side.
+    They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. The bridge
+    is a view, so it follows a team import at once. Each mart replaces its earlier version only once
+    it is complete. The facts are joined to teams once and searched for releases once, and what does
+    not depend on each other is built side by side.
     """
     today = today or utc_today()
-    facts = FactTable(spark, f"{source_database}.pull_requests").read()
-    teams, shown = (spark.table(f"{source_database}.{name}") for name in ("teams", "teams_to_show"))
+    facts = Table(spark, f"{source_database}.pull_requests").read()
+    teams, shown = (Table(spark, f"{source_database}.{name}") for name in ("teams", "teams_to_show"))
+    entries = f"SELECT name AS {TEAM}, explode(repositories.nodes.nameWithOwner) AS {REPOSITORY}"
+    define_view(
+        spark,
+        Table(spark, f"{mart_database}.{BRIDGE}").name,
+        f"SELECT {TEAM}, {REPOSITORY} FROM ({entries} FROM {teams.name}) "
+        f"JOIN {shown.name} USING ({TEAM})",
+    )
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         table = Table(spark, f"{mart_database}.{name}")
         table.replace(rows)
         return table.read()
 
-    relation = publish(BRIDGE, teams_repositories_relation(teams, shown))
-
     def organisation_lead_time() -> None:
         publish("process_time_history", lead_time.process_time_history(facts))
 
@@ -70,7 +99,9 @@ def publish_marts(
         by_team = deploys.team_history_of_releases(releases, relation, today)
         publish("deploy_count_by_team_name", by_team)
 
-    _side_by_side(spark, organisation_lead_time, team_lead_time, deploy_frequency)
+    current = teams_repositories_relation(teams.read(), shown.read())
+    with BuiltOwnership(spark, mart_database).changing_to(current) as relation:
+        _side_by_side(spark, organisation_lead_time, team_lead_time, deploy_frequency)
 
 
 def _side_by_side(spark: SparkSession, *jobs: Callable[[], None]) -> None:
