@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -12,19 +13,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shipmeter import recovery
 from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.ingest import load_files, pull_requests, teams
-from shipmeter.marts import publish
+from shipmeter.ingest import load_files, pull_requests, renames, teams
+from shipmeter.marts import publish, reorganise
 from shipmeter.nightly import nightly_refresh
 from shipmeter.operators.teams import teams_to_show
-from shipmeter.periods import Period, to_instant
+from shipmeter.periods import Period, to_instant, utc_today
 from shipmeter.plans import all_plans
-from shipmeter.schemas import SEARCH_PAGES, TEAM_PAGES
+from shipmeter.plans.snapshot import CATALOG
+from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES, TEAM_PAGES
 from shipmeter.session import build_session
 from shipmeter.sources import ndjson, pages
-from shipmeter.sources.fact_table import FactTable
+from shipmeter.sources.fact_table import INDEX_SHARDS, FactTable
 from shipmeter.sources.tables import Table, create_database
+from shipmeter.streaming.batches import BATCH_BYTES
 from shipmeter.streaming.pull_requests import stream_pull_requests
 
 log = logging.getLogger(__name__)
@@ -39,7 +43,7 @@ def _import_pull_requests(spark: SparkSession, args: Namespace) -> None:
         end=args.end,
         organisation=args.organisation,
         reindex=args.reindex,
-        strict=args.strict,
+        strict=not args.lenient,
     )
     print(report)
     if args.reindex:
@@ -55,7 +59,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         end=args.end,
         organisation=args.organisation,
         resume_key=args.resume_key,
-        strict=args.strict,
+        strict=not args.lenient,
     )
     print(report)
 
@@ -67,8 +71,8 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
     """Upsert the search pages that have arrived since the last run."""
-    arriving = pages.stream_page_files(spark, args.search_pages, SEARCH_PAGES, args.files_per_batch)
-    stream_pull_requests(arriving, _facts(spark, args), args.checkpoint)
+    arriving = pages.stream_page_files(spark, args.search_pages, SEARCH_PAGES, args.batch_bytes)
+    stream_pull_requests(arriving, _facts(spark, args), args.checkpoint, args.shards)
 
 
 def _delete_range(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +80,12 @@ def _delete_range(spark: SparkSession, args: Namespace) -> None:
     _facts(spark, args).delete_range(Period.of(args.start, args.end))
 
 
+def _apply_renames(spark: SparkSession, args: Namespace) -> None:
+    """Give repositories the names under which the staged rebuild has their pull requests."""
+    table = _facts(spark, args)
+    renames.apply_repository_renames(table, table.staging().read()).show(truncate=False)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append newline-delimited JSON files to the pull requests, and show the rejected ones."""
     lines = ndjson.read_load_files(spark, args.folder)
@@ -107,6 +117,34 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.describe_outputs(spark, args.mart_database).show(truncate=False)
 
 
+def _refresh_team_marts(spark: SparkSession, args: Namespace) -> None:
+    """Correct the team marts for the teams whose repositories changed since they were built."""
+    reorganise.refresh_team_marts(spark, args.database, args.mart_database, args.today, _rule(args))
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Replay the logged imports, fill holes from load files, import teams, publish and export."""
+    archives = recovery.Archives(
+        pages.read_page_files(spark, args.import_runs, IMPORT_RUNS),
+        pages.read_page_files(spark, args.search_pages, SEARCH_PAGES),
+        ndjson.read_load_files(spark, args.load_files),
+        pages.read_page_files(spark, args.team_pages, TEAM_PAGES),
+    )
+    report = recovery.recover_warehouse(
+        archives,
+        args.database,
+        args.mart_database,
+        args.exports,
+        organisation=args.organisation,
+        today=args.today,
+        rule=_rule(args),
+        grain=args.grain,
+    )
+    for unused in (report.skipped_runs, report.rejected_files.drop("line"), report.failed_listings):
+        unused.show(truncate=False)
+    print(report.export_folder)
+
+
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Import the teams and the latest merges, then publish."""
     nightly_refresh(
@@ -119,7 +157,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         today=args.today,
         rule=_rule(args),
         grain=args.grain,
-        strict=args.strict,
+        strict=not args.lenient,
     )
     publish.describe_outputs(spark, args.mart_database).show(truncate=False)
 
@@ -131,14 +169,35 @@ def _retired_folders(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run any job or report on a snapshot folder, which is left unchanged."""
-    result = all_plans()[args.plan](spark, args.folder)
+    """Run any job or report on a snapshot folder or a database, which is left unchanged."""
+    plan = all_plans()[args.plan]
+    _, _, *settings = inspect.signature(plan).parameters
+    source = f"{CATALOG}{args.source}" if args.catalog else args.source
+    result = plan(spark, source, **{name: _setting(args, name) for name in settings})
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _setting(args: Namespace, name: str) -> object:
+    """The value of a plan's parameter. None is left to its default, which suits only the samples."""
+    match name:
+        case "today":
+            return args.today or utc_today()
+        case "rule":
+            return DEFAULT_RULE
+        case "period":
+            if not (args.start and args.end):
+                raise ValueError(f"{args.plan} needs --start and --end")
+            return Period.of(args.start, args.end)
+        case "cut" | "first_week" | "origin":
+            if not args.start:
+                raise ValueError(f"{args.plan} needs --start for its {name.replace('_', ' ')}")
+            return args.start.date()
+    return getattr(args, name)
+
+
 def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
     names = [getattr(args, setting) for setting in ("database", "mart_database") if setting in args]
     if names and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
@@ -150,8 +209,8 @@ def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
 def _pages(spark: SparkSession, args: Namespace, folder: str, schema: StructType) -> DataFrame:
     if not args.bare:
         return pages.read_page_files(spark, folder, schema)
-    if "strict" in args and args.strict:
-        raise ValueError("--strict needs the details of requests, which bare responses lack")
+    if schema == SEARCH_PAGES:
+        log.warning("bare responses do not show which range a failed request was for")
     return pages.read_bare_responses(spark, folder)
 
 
@@ -167,7 +226,11 @@ _ARGUMENTS = {
     "search_pages": {"help": "folder of saved search pages"},
     "team_pages": {"help": "folder of saved team pages"},
     "checkpoint": {"help": "shared folder in which the stream keeps its progress"},
+    "import_runs": {"help": "folder of JSON files with one logged run per line"},
+    "load_files": {"help": "folder of newline-delimited JSON files"},
+    "exports": {"help": "folder in which a new export is made"},
     "folder": {},
+    "source": {"help": "snapshot folder, or with --catalog the name of a database"},
     "start": {"type": to_instant, "help": "ISO-8601 date or instant, included"},
     "end": {"type": to_instant, "help": "ISO-8601 date or instant, included"},
     "names": {"nargs": "+", "metavar": "team"},
@@ -177,13 +240,15 @@ _ARGUMENTS = {
     "--mart-database": {"default": "mart", "help": "of the marts (default: %(default)s)"},
     "--grain": {"choices": ("day", "month"), "default": "day", "help": "of a new fact table"},
     "--bare": {"action": "store_true", "help": "page files hold only responses, one per line"},
-    "--strict": {"action": "store_true", "help": "fail if a request for the range has no answer"},
+    "--lenient": {"action": "store_true", "help": "load even if failed searches leave a gap"},
+    "--catalog": {"action": "store_true", "help": "read the tables of a database"},
     "--organisation": {"help": "load only this owner's repositories"},
     "--start": {"type": to_instant, "help": "default: one day before the end"},
     "--end": {"type": to_instant, "help": "default: today's midnight in UTC"},
     "--reindex": {"action": "store_true", "help": "rebuild in the staging table instead"},
     "--resume-key": {"help": "skip the weeks that an earlier run with this key finished"},
-    "--files-per-batch": {"type": int, "default": 1000},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "of one batch of a stream"},
+    "--shards": {"type": int, "default": INDEX_SHARDS, "help": "of a new index of ids"},
     "--today": {"type": date.fromisoformat, "help": "default: the current UTC date"},
     "--trunk": {"nargs": "+", "default": DEFAULT_RULE.branches, "metavar": "BRANCH"},
     "--release-prefix": {"nargs": "*", "default": DEFAULT_RULE.title_prefixes, "metavar": "TEXT"},
@@ -192,8 +257,11 @@ _ARGUMENTS = {
 }
 
 _FACTS = ("--database", "--grain")
-_IMPORT = (*_FACTS, "--bare", "--strict", "--organisation")
+_IMPORT = (*_FACTS, "--bare", "--lenient", "--organisation")
 _MARTS = ("--mart-database", "--today", "--trunk", "--release-prefix", "--release-label")
+_STREAM = ("--batch-bytes", "--shards")
+_ARCHIVES = ("import_runs", "search_pages", "load_files", "team_pages")
+_SETTINGS = ("--today", "--organisation", "--start", "--end", "--grain", *_STREAM)
 
 _COMMANDS = {
     "import-pull-requests": (
@@ -202,16 +270,19 @@ _COMMANDS = {
     ),
     "backfill": (_backfill, ("search_pages", "start", "end", *_IMPORT, "--resume-key")),
     "promote": (_promote, _FACTS),
-    "stream-pages": (_stream_pages, ("search_pages", "checkpoint", *_FACTS, "--files-per-batch")),
+    "stream-pages": (_stream_pages, ("search_pages", "checkpoint", *_FACTS, *_STREAM)),
     "delete-range": (_delete_range, ("start", "end", *_FACTS)),
+    "apply-renames": (_apply_renames, _FACTS),
     "load": (_load, ("folder", *_FACTS)),
     "export": (_export, ("folder", *_FACTS)),
     "import-teams": (_import_teams, ("team_pages", "--database", "--bare")),
     "show-teams": (_show_teams, ("names", "--database")),
     "publish": (_publish, ("--database", *_MARTS)),
+    "refresh-team-marts": (_refresh_team_marts, ("--database", *_MARTS)),
+    "recover": (_recover, (*_ARCHIVES, "exports", *_FACTS, "--organisation", *_MARTS)),
     "nightly": (_nightly, ("search_pages", "team_pages", *_IMPORT, "--start", *_MARTS)),
     "retired-folders": (_retired_folders, ("table",)),
-    "run": (_run, ("plan", "folder", "--output")),
+    "run": (_run, ("plan", "source", "--catalog", *_SETTINGS, "--output")),
 }
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shipmeter.analytics import (
     approximate,
     contributors,
+    incidents,
+    influence,
     lead_time,
     ownership,
     quality,
@@ -21,7 +23,7 @@ from shipmeter.operators.trailing import DAY
 from shipmeter.periods import Period
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox, Snapshot
-from shipmeter.sources.fact_table import DatedTable
+from shipmeter.sources.fact_table import DatedTable, Grain
 
 
 def lead_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +138,18 @@ def change_failure_rate_by_team(spark: SparkSession, folder: str) -> DataFrame:
     return stability.change_failure_rate_by_team(data.pull_requests, data.owners)
 
 
+def downtime_by_team(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
+    """Each team's monthly hours with an open incident, up to the end of today."""
+    data, cut_off = Snapshot(spark, folder), today + timedelta(days=1)
+    return incidents.downtime_by_team(data.read("incidents"), data.owners, cut_off)
+
+
+def repository_influence_on_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's monthly median lead time with and without each of its repositories."""
+    data = Snapshot(spark, folder)
+    return influence.repository_influence_on_lead_time(data.pull_requests, data.owners)
+
+
 def contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How few people carry each repository."""
     return contributors.contributor_concentration(Snapshot(spark, folder).pull_requests)
@@ -200,7 +214,7 @@ def organisation_merges_between(
     spark: SparkSession,
     folder: str,
     period: Period = defaults.LISTED,
-    organisation: str = defaults.ORGANISATION,
+    organisation: str | None = defaults.ORGANISATION,
 ) -> DataFrame:
     """One organisation's merges in a period, with their lead times."""
     facts = Snapshot(spark, folder).pull_requests
@@ -238,9 +252,11 @@ def approx_active_contributors(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_active_contributors(Snapshot(spark, folder).pull_requests)
 
 
-def approx_lead_time_from_daily_summaries(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lead_time_from_daily_summaries(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN
+) -> DataFrame:
     """Store daily summaries, and estimate each team's quarterly lead time from them alone."""
     box = Sandbox(spark, folder)
-    stored = DatedTable(spark, box.name("daily_lead_time_summaries"), DAY, box.grain)
+    stored = DatedTable(spark, box.name("daily_lead_time_summaries"), DAY, grain)
     stored.replace(approximate.daily_lead_time_summaries(box.pull_requests))
     return approximate.team_lead_time_from_summaries(stored.read(), box.owners)

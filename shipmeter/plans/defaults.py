@@ -1,12 +1,17 @@
-"""The organisation and dates that snapshot runs use unless they are given others.
+"""The settings that the plans use when Python code calls them without any.
 
-A snapshot does not move with the clock, so its runs have a fixed today and can be repeated.
+The organisation and dates describe the sample snapshots, so that runs on them can be repeated. The
+command line never uses these two kinds: it takes them from its options and from the clock.
 """
 
 from datetime import date
 
 from shipmeter.periods import Period
 
+# A plan copies whole tables into its sandbox, and gains nothing from the library's finer layout.
+GRAIN = "month"
+SHARDS = 8
+
 ORGANISATION = "vantorel"
 TODAY = date(2024, 12, 31)
 

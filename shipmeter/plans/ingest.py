@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from shipmeter.ingest import limits, load_files, runs, screening, search_audit, teams
+from shipmeter.ingest import edits, limits, load_files, runs, screening, search_audit, teams
 from shipmeter.ingest import pull_requests as importer
 from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.operators.versions import union_all
@@ -18,6 +19,9 @@ from shipmeter.plans.snapshot import Sandbox, Snapshot
 from shipmeter.schemas import INSTANT, INTEGER, PULL_REQUEST_COLUMNS, TEXT, record
 from shipmeter.session import checkpoint
 from shipmeter.sources import inference, ndjson, pages
+from shipmeter.sources.fact_table import Grain
+
+log = logging.getLogger(__name__)
 
 # What is shown of the table after new fields were appended. One that no file brought reads null.
 _APPENDED_VIEW = record(
@@ -85,12 +89,16 @@ def import_pull_requests_daily(
     spark: SparkSession,
     folder: str,
     today: date = defaults.DAILY_IMPORT_DAY,
-    organisation: str = defaults.ORGANISATION,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
-    """The fact table after yesterday's merges were reloaded."""
+    """The fact table after yesterday's merges were reloaded, or as it was if the import failed."""
     box = Sandbox(spark, folder)
-    table, saved = box.fact_table(), box.read("pr_search_pages")
-    importer.import_pull_requests(saved, table, organisation=organisation, today=today)
+    table, saved = box.fact_table(grain), box.read("pr_search_pages")
+    try:
+        importer.import_pull_requests(saved, table, organisation=organisation, today=today)
+    except importer.ImportFailed as failure:
+        log.error("the import failed: %s", failure)
     return table.read()
 
 
@@ -98,13 +106,14 @@ def backfill_pull_requests(
     spark: SparkSession,
     folder: str,
     period: Period = defaults.BACKFILLED,
-    organisation: str = defaults.ORGANISATION,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
-    """The fact table after a long period was reloaded week by week."""
+    """The fact table after a long period was reloaded week by week, from whatever was answered."""
     box = Sandbox(spark, folder)
-    table, saved = box.fact_table(), box.read("pr_search_pages")
+    table, saved = box.fact_table(grain), box.read("pr_search_pages")
     importer.backfill_pull_requests(
-        saved, table, start=period.start, end=period.end, organisation=organisation
+        saved, table, start=period.start, end=period.end, organisation=organisation, strict=False
     )
     return table.read()
 
@@ -113,14 +122,21 @@ def reindex_pull_requests(
     spark: SparkSession,
     folder: str,
     period: Period = defaults.REBUILT,
-    organisation: str = defaults.ORGANISATION,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
     """The fact table after it was rebuilt in staging, inspected and promoted."""
     box = Sandbox(spark, folder)
-    live, saved = box.fact_table(), box.read("pr_search_pages")
-    box.fact_table(live.staging().short_name)
+    live, saved = box.fact_table(grain), box.read("pr_search_pages")
+    box.fact_table(grain, live.staging().short_name)
     importer.import_pull_requests(
-        saved, live, start=period.start, end=period.end, organisation=organisation, reindex=True
+        saved,
+        live,
+        start=period.start,
+        end=period.end,
+        organisation=organisation,
+        reindex=True,
+        strict=False,
     )
     importer.inspect_rebuild(live)
     importer.promote_rebuild(live)
@@ -128,14 +144,29 @@ def reindex_pull_requests(
 
 
 def replay_import_runs(
-    spark: SparkSession, folder: str, organisation: str = defaults.ORGANISATION
+    spark: SparkSession,
+    folder: str,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
     """The rows of the fact table after all logged runs were replayed, each with its run."""
     box = Sandbox(spark, folder)
-    table, saved = box.fact_table(), box.read("pr_search_pages")
+    table, saved = box.fact_table(grain), box.read("pr_search_pages")
     skipped = runs.replay_import_runs(box.read("import_runs"), saved, table, organisation)
     box.table("skipped_runs", skipped)
-    return table.read().select("id", "title", "mergedAt", "run_id")
+    return table.read_stored().select(
+        "id", "title", "mergedAt", F.col(runs.REPLAYED_RUN).alias("run_id")
+    )
+
+
+def pull_request_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every state in which a pull request was fetched, and list what changed when."""
+    box = Sandbox(spark, folder)
+    history = box.table("pull_request_edit_history")
+    edits.store_edit_history(box.read("pr_search_pages"), history)
+    return history.read().select(
+        "id", "version", "valid_from", "valid_to", "changed_columns", "is_release"
+    )
 
 
 def import_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,10 +191,12 @@ def infer_load_schema(spark: SparkSession, folder: str) -> DataFrame:
     return inference.file_fields(Snapshot(spark, folder).read("pr_load_lines"))
 
 
-def append_with_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+def append_with_new_fields(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN
+) -> DataFrame:
     """Append the load files to the fact table, and show the fields that they are known to add."""
     box = Sandbox(spark, folder)
-    table = box.fact_table()
+    table = box.fact_table(grain)
     load_files.append_with_new_fields(box.read("pr_load_lines"), table)
     flattened = ("reviews.*" if name == "reviews" else name for name in _APPENDED_VIEW.names)
     return table.read().to(_APPENDED_VIEW).select(*flattened)

@@ -4,40 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipmeter.ingest import renames
 from shipmeter.operators.joins import lookup_join
-from shipmeter.operators.versions import deduplicate
+from shipmeter.operators.versions import deduplicate, union_all
 from shipmeter.periods import Period
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox
 from shipmeter.schemas import PULL_REQUEST_COLUMNS
+from shipmeter.sources.fact_table import Grain
 
 
 def delete_merge_range(
-    spark: SparkSession, folder: str, period: Period = defaults.DELETED
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.DELETED,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
     """The table after the merges of a period were deleted."""
-    table = Sandbox(spark, folder).fact_table()
+    table = Sandbox(spark, folder).fact_table(grain)
     table.delete_range(period)
     return table.read()
 
 
 def replace_merge_range(
-    spark: SparkSession, folder: str, period: Period = defaults.REPLACED
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.REPLACED,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
     """The table after a period was swapped for the staged rows of that period."""
     box = Sandbox(spark, folder)
-    table = box.fact_table()
+    table = box.fact_table(grain)
     table.replace_range(box.read("pull_requests_reindex"), period)
     return table.read()
 
 
-def upsert_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_pull_requests(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN
+) -> DataFrame:
     """The table after the staged rows were merged in by id, with each row's `action`."""
     box = Sandbox(spark, folder)
-    table = box.fact_table()
+    table = box.fact_table(grain)
     actions = table.merge_by_id(box.read("pull_requests_reindex"))
-    marked = lookup_join(table.read(), actions, ["id"], "left").fillna("kept", "action")
-    return marked.select(*PULL_REQUEST_COLUMNS, "action")
+    merged_into = table.partitions_of(actions)
+    marked = lookup_join(table.read_partitions(merged_into), actions.drop("mergedAt"), ["id"], "left")
+    rows = union_all(marked, table.read_partitions(table.partitions() - merged_into))
+    return rows.fillna("kept", "action").select(*PULL_REQUEST_COLUMNS, "action")
+
+
+def apply_repository_renames(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN
+) -> DataFrame:
+    """The table after each repository was given the name that the staged rows know it by."""
+    box = Sandbox(spark, folder)
+    table = box.fact_table(grain)
+    renames.apply_repository_renames(table, box.read("pull_requests_reindex"))
+    return table.read()
 
 
 def deduplicate_pull_requests(spark: SparkSession, folder: str) -> DataFrame:

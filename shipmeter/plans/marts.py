@@ -6,14 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmeter import nightly
+from shipmeter import nightly, recovery
 from shipmeter.functions import pull_request as pr
-from shipmeter.marts import deploys, lead_time, publish, refresh
+from shipmeter.ingest.teams import import_teams
+from shipmeter.marts import deploys, lead_time, publish, refresh, reorganise
 from shipmeter.operators.calendars import order_by_date
 from shipmeter.periods import Moment, Period
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox, Snapshot
 from shipmeter.schemas import REPOSITORY
+from shipmeter.session import checkpoint
+from shipmeter.sources.fact_table import Grain
 
 
 def teams_repositories_relation(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,13 +83,14 @@ def publish_marts(spark: SparkSession, folder: str, today: date = defaults.TODAY
 def nightly_refresh(
     spark: SparkSession,
     folder: str,
-    start: Moment = defaults.CATCH_UP_START,
+    start: Moment | None = defaults.CATCH_UP_START,
     today: date = defaults.TODAY,
-    organisation: str = defaults.ORGANISATION,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
     """Run both imports and publish the marts; return the teams' lead-time series."""
     box = Sandbox(spark, folder)
-    box.fact_table()
+    box.fact_table(grain)
     box.table("teams", box.read("teams"))
     box.attach("teams_to_show")
     nightly.nightly_refresh(
@@ -102,12 +106,56 @@ def nightly_refresh(
 
 
 def refresh_mart_after_reload(
-    spark: SparkSession, folder: str, period: Period = defaults.RELOADED
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.RELOADED,
+    grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
     """Store the lead-time series, reload a period from staging, and correct the series."""
     box = Sandbox(spark, folder)
-    facts = box.fact_table()
+    facts = box.fact_table(grain)
     mart = box.table("process_time_history", lead_time.process_time_history(facts.read()))
     facts.replace_range(box.read("pull_requests_reindex"), period)
     refresh.refresh_after_reload(mart, facts, period)
     return order_by_date(mart.read())
+
+
+def refresh_marts_after_team_import(
+    spark: SparkSession, folder: str, today: date = defaults.TODAY
+) -> DataFrame:
+    """Publish, import the teams and correct the marts; return what changed for each team."""
+    box = Sandbox(spark, folder)
+    box.attach("pull_requests", "teams_to_show")
+    teams = box.table("teams", box.read("teams"))
+    publish.publish_marts(spark, box.database, box.database, today)
+    names = publish.BRIDGE, *reorganise.TEAM_MARTS
+    before = {name: checkpoint(box.table(name).read()) for name in names}
+    import_teams(box.read("team_pages"), teams)
+    reorganise.refresh_team_marts(spark, box.database, box.database, today)
+    return reorganise.changes_by_team(before, {name: box.table(name).read() for name in names})
+
+
+def recover_warehouse(
+    spark: SparkSession,
+    folder: str,
+    today: date = defaults.TODAY,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
+) -> DataFrame:
+    """Replay, fill holes, import the teams, publish and export; return the detail mart."""
+    box = Sandbox(spark, folder)
+    box.fact_table(grain)
+    box.table("teams", box.read("teams"))
+    box.attach("teams_to_show")
+    saved = map(box.read, ("import_runs", "pr_search_pages", "pr_load_lines", "team_pages"))
+    report = recovery.recover_warehouse(
+        recovery.Archives(*saved),
+        box.database,
+        box.database,
+        f"{box.home}/exports",
+        organisation=organisation,
+        today=today,
+    )
+    box.table("skipped_runs", report.skipped_runs)
+    box.table("failed_listings", report.failed_listings)
+    return box.table("process_time_by_team_name").read()

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipmeter import schemas
+from shipmeter.functions.instants import utc_date
 from shipmeter.operators.teams import shown_owners, teams_repositories_relation
 from shipmeter.session import new_shared_path, qualified_path
 from shipmeter.sources import ndjson, pages
 from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.listings import Listings
-from shipmeter.sources.tables import Table, create_database
-from shipmeter.streaming.batches import stream_merge_files
+from shipmeter.sources.tables import Table, create_database, define_view
+from shipmeter.streaming.batches import stream_parquet_files
 
 # The tables of a snapshot, each stored as `<name>.parquet`.
 TABLES: dict[str, StructType] = {
@@ -27,16 +29,23 @@ TABLES: dict[str, StructType] = {
     "pr_search_pages": schemas.SEARCH_PAGES,
     "team_pages": schemas.TEAM_PAGES,
     "pr_load_lines": schemas.LOAD_LINES,
+    "incidents": schemas.INCIDENTS,
 }
 
+# In place of a folder, this and the name of a database stand for that database's tables.
+CATALOG = "catalog:"
+
 # JSON packs so well that a file which Spark thinks small can keep a core parsing for minutes.
-# These tables are spread by their keys when they have fewer files than there are cores.
+# These tables are spread by their keys when Spark would read them with fewer tasks than cores.
 _JSON_TABLE_KEYS = {"pr_search_pages": ["page_id"], "pr_load_lines": ["file_id", "line_no"]}
 
-# Below this many pull requests, daily partitions would be files of a few megabytes at most.
-DAILY_PARTITION_ROWS = 100_000_000
-
-STREAM_BATCHES = 3
+# A table reaches a stream in deliveries that take its months in turn, so that most rows come late.
+_DELIVERIES = 3
+_TIME_COLUMNS = {
+    "pull_requests": "mergedAt",
+    "pr_search_pages": "fetched_at",
+    "incidents": "opened_at",
+}
 
 
 class Snapshot:
@@ -45,6 +54,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._database = self.folder.removeprefix(CATALOG) if self.folder.startswith(CATALOG) else None
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -52,9 +62,12 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema."""
-        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        if self._database:
+            rows = self.spark.table(f"{self._database}.{name}").to(TABLES[name])
+        else:
+            rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _JSON_TABLE_KEYS and len(rows.inputFiles()) < cores:
+        if name in _JSON_TABLE_KEYS and rows.rdd.getNumPartitions() < cores:
             return rows.repartition(cores, *_JSON_TABLE_KEYS[name])
         return rows
 
@@ -89,11 +102,6 @@ class Sandbox(Snapshot):
         self.stream_checkpoint = f"{self.home}/stream_checkpoint"
         create_database(spark, self.database, f"{self.home}/tables")
 
-    @cached_property
-    def grain(self) -> Grain:
-        """The partitioning that suits the size of the snapshot."""
-        return "day" if self.pull_requests.count() >= DAILY_PARTITION_ROWS else "month"
-
     def name(self, table: str) -> str:
         """The qualified name of a table in the sandbox."""
         return f"{self.database}.{table}"
@@ -105,9 +113,11 @@ class Sandbox(Snapshot):
             table.replace(rows)
         return table
 
-    def fact_table(self, name: str = "pull_requests", copied: bool = True) -> FactTable:
+    def fact_table(
+        self, grain: Grain, name: str = "pull_requests", copied: bool = True
+    ) -> FactTable:
         """A fact table that starts as a copy of the snapshot's, or does not exist yet."""
-        table = FactTable(self.spark, self.name(name), self.grain)
+        table = FactTable(self.spark, self.name(name), grain)
         if copied:
             table.replace(self.read(name))
         return table
@@ -115,8 +125,11 @@ class Sandbox(Snapshot):
     def attach(self, *names: str) -> None:
         """Make snapshot tables readable by name in the sandbox, for jobs that only read them."""
         for name in names:
-            location = qualified_path(self.spark, self.path(name))
-            self.spark.catalog.createTable(self.name(name), location, "parquet", TABLES[name])
+            if self._database:
+                define_view(self.spark, self.name(name), f"SELECT * FROM {self._database}.{name}")
+            else:
+                location = qualified_path(self.spark, self.path(name))
+                self.spark.catalog.createTable(self.name(name), location, "parquet", TABLES[name])
 
     def page_files(self, name: str) -> DataFrame:
         """A table of saved pages, as read from the JSON files in which a fetcher leaves them."""
@@ -130,23 +143,15 @@ class Sandbox(Snapshot):
         ndjson.write_load_files(self.read("pr_load_lines"), folder)
         return ndjson.read_load_files(self.spark, folder)
 
-    def page_stream(self) -> DataFrame:
-        """The search pages as a stream of several batches."""
-        saved, folder = self.read("pr_search_pages"), f"{self.home}/arriving_pages"
-        pages.write_page_files(saved, folder, _share(saved.count()))
-        files = pages.read_page_files(self.spark, folder, saved.schema).inputFiles()
-        return pages.stream_page_files(self.spark, folder, saved.schema, _share(len(files)))
-
-    def merge_stream(self) -> DataFrame:
-        """The fact table as a stream of several batches, from a copy if it has too few files."""
-        merges, folder = self.pull_requests, self.path("pull_requests")
-        if len(merges.inputFiles()) < STREAM_BATCHES:
-            folder = f"{self.home}/arriving_merges"
-            merges.write.option("maxRecordsPerFile", _share(merges.count())).parquet(folder)
-            merges = self.spark.read.schema(merges.schema).parquet(folder)
-        return stream_merge_files(self.spark, folder, _share(len(merges.inputFiles())))
-
-
-def _share(total: int) -> int:
-    """One batch's part of some rows or files."""
-    return max(1, math.ceil(total / STREAM_BATCHES))
+    def deliveries(self, name: str, batch_bytes: int) -> Iterator[DataFrame]:
+        """Put a table into an inbox part by part, and after each give the stream of that inbox."""
+        rows, inbox = self.read(name), f"{self.home}/arriving_{name}"
+        turn = F.coalesce(F.month(utc_date(_TIME_COLUMNS[name])), F.lit(0)) % _DELIVERIES
+        for delivery in range(_DELIVERIES):
+            part = rows.where(turn == delivery)
+            if name == "pr_search_pages":
+                pages.write_page_files(part, inbox)
+                yield pages.stream_page_files(self.spark, inbox, TABLES[name], batch_bytes)
+            else:
+                part.write.mode("append").parquet(inbox)
+                yield stream_parquet_files(self.spark, inbox, TABLES[name], batch_bytes)

@@ -4,7 +4,7 @@ WITH releases AS (
 ), fixes AS (
     SELECT repo, mergedAt AS fixed_at
     FROM facts
-    WHERE starts_with(title, 'Revert ') OR list_contains(labelNames, 'hotfix')
+    WHERE on_trunk AND (starts_with(title, 'Revert ') OR list_contains(labelNames, 'hotfix'))
 ), outcomes AS (
     SELECT
         releases.repo,

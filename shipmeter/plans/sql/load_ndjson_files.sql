@@ -1,8 +1 @@
-SELECT file_id, unnest(from_json(line, '{
-    "id": "VARCHAR", "title": "VARCHAR", "author": {"login": "VARCHAR", "typename": "VARCHAR"},
-    "url": "VARCHAR", "createdAt": "TIMESTAMPTZ", "mergedAt": "TIMESTAMPTZ",
-    "additions": "BIGINT", "deletions": "BIGINT", "firstCommittedAt": "TIMESTAMPTZ",
-    "number": "BIGINT", "repository": {"nameWithOwner": "VARCHAR"}, "baseRefName": "VARCHAR",
-    "headRefName": "VARCHAR", "reviews": {"totalCount": "BIGINT"}, "labelNames": ["VARCHAR"]
-}'))
-FROM accepted_lines
+SELECT * EXCLUDE (line_no) FROM loaded_rows

@@ -8,21 +8,13 @@ WITH reloaded AS (
     WHERE mergedAt BETWEEN '2024-12-19 00:00:00+00' AND '2024-12-31 00:00:00+00'
         AND id IS NOT NULL AND starts_with(repository.nameWithOwner, 'vantorel/')
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY (fetched_at, page_id, position) DESC) = 1
-), refreshed AS (
-    SELECT
-        node ->> '$.name' AS teamName,
-        unnest(node ->> '$.repositories.nodes[*].nameWithOwner') AS repo
-    FROM listing_nodes
-    WHERE refreshed_at = (SELECT max(refreshed_at) FROM listing_pages WHERE good)
-    UNION ALL
-    SELECT * FROM entries WHERE NOT EXISTS (SELECT * FROM listing_pages WHERE good)
 ), timed AS (
     SELECT
         teamName,
         make_timestamp(epoch_us(mergedAt))::DATE AS merge_day,
         (epoch_us(mergedAt) - epoch_us(firstCommittedAt)) // 3600000000 AS lead_hours
     FROM reloaded
-    JOIN refreshed ON repo = repository.nameWithOwner
+    JOIN imported_entries ON repo = repository.nameWithOwner
     JOIN teams_to_show USING (teamName)
     WHERE author.typename <> 'Bot'
 )

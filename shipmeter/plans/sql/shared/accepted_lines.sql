@@ -1,5 +1,5 @@
 -- The non-empty lines of the load files in which no line is bad.
-SELECT file_id, line::JSON AS line
+SELECT file_id, line_no, line::JSON AS line
 FROM pr_load_lines
 WHERE line <> '' AND json_valid(line) AND file_id NOT IN (
     SELECT file_id FROM pr_load_lines WHERE line <> '' AND NOT (json_valid(line) AND line LIKE '{%')

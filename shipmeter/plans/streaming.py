@@ -1,4 +1,4 @@
-"""The streaming jobs, fed a snapshot's tables in several batches until all have arrived."""
+"""The streaming jobs, fed a snapshot's tables in several deliveries until all have arrived."""
 
 from __future__ import annotations
 
@@ -9,57 +9,83 @@ from pyspark.sql import DataFrame, SparkSession
 from shipmeter.operators.calendars import order_by_date
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox
-from shipmeter.schemas import PULL_REQUEST_COLUMNS
-from shipmeter.streaming import metrics, pull_requests
+from shipmeter.sources.fact_table import Grain
+from shipmeter.streaming import incidents, metrics, pull_requests
+from shipmeter.streaming.batches import BATCH_BYTES
 
-# Tables small enough to be partitioned by month need few shards too.
-_SHARDS = {"month": 4, "day": metrics.SHARDS}
 
-
-def stream_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pull_requests(
+    spark: SparkSession,
+    folder: str,
+    grain: Grain = defaults.GRAIN,
+    shards: int = defaults.SHARDS,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """A new fact table, built from the search pages as they arrive."""
     box = Sandbox(spark, folder)
-    table = box.fact_table(copied=False)
-    pull_requests.stream_pull_requests(box.page_stream(), table, box.stream_checkpoint)
-    return table.read().select(*PULL_REQUEST_COLUMNS)
+    table = box.fact_table(grain, copied=False)
+    for pages in box.deliveries("pr_search_pages", batch_bytes):
+        pull_requests.stream_pull_requests(pages, table, box.stream_checkpoint, shards)
+    return table.read()
 
 
-def stream_daily_merges(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_merges(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Daily merge counts per repository that ignore repeated deliveries."""
     box = Sandbox(spark, folder)
-    return metrics.stream_daily_merges(
-        box.merge_stream(), box.name("daily_merges"), box.stream_checkpoint, box.grain
-    ).read()
+    counts = box.table("daily_merges")
+    for merges in box.deliveries("pull_requests", batch_bytes):
+        metrics.stream_daily_merges(merges, counts.name, box.stream_checkpoint, grain)
+    return counts.read()
 
 
 def stream_deploy_count_by_team(
-    spark: SparkSession, folder: str, today: date = defaults.TODAY
+    spark: SparkSession,
+    folder: str,
+    today: date = defaults.TODAY,
+    grain: Grain = defaults.GRAIN,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each team's trailing count of releases."""
     box = Sandbox(spark, folder)
-    counts = metrics.stream_deploy_count_by_team(
-        box.merge_stream(),
-        box.relation,
-        box.name("team_deploys"),
-        box.stream_checkpoint,
-        box.grain,
-        _SHARDS[box.grain],
-    )
+    counts = box.table("team_deploys")
+    for merges in box.deliveries("pull_requests", batch_bytes):
+        metrics.stream_deploy_count_by_team(
+            merges, box.relation, counts.name, box.stream_checkpoint, grain
+        )
     return metrics.up_to_today(counts.read(), today)
 
 
-def stream_process_time_history(spark: SparkSession, folder: str) -> DataFrame:
+def stream_process_time_history(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The organisation's trailing count and exact median lead time, newest date first."""
     box = Sandbox(spark, folder)
-    mart = metrics.stream_process_time_history(
-        box.merge_stream(), box.name("process_time_history"), box.stream_checkpoint, box.grain
-    )
+    mart = box.table("process_time_history")
+    for merges in box.deliveries("pull_requests", batch_bytes):
+        metrics.stream_process_time_history(merges, mart.name, box.stream_checkpoint, grain)
     return order_by_date(mart.read())
 
 
-def stream_unreleased_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unreleased_changes(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each repository's merged changes that still wait for a release."""
     box = Sandbox(spark, folder)
-    return metrics.stream_unreleased_changes(
-        box.merge_stream(), box.name("unreleased"), box.stream_checkpoint, _SHARDS[box.grain]
-    ).read()
+    summary = box.table("unreleased")
+    for merges in box.deliveries("pull_requests", batch_bytes):
+        metrics.stream_unreleased_changes(merges, summary.name, box.stream_checkpoint)
+    return summary.read()
+
+
+def stream_incident_suspects(
+    spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Each incident with the latest release of its repository in the day before it."""
+    box = Sandbox(spark, folder)
+    suspects = box.table("incident_suspects")
+    sources = (box.deliveries(name, batch_bytes) for name in ("pull_requests", "incidents"))
+    for streams in zip(*sources):
+        incidents.stream_incident_suspects(*streams, suspects.name, box.stream_checkpoint, grain)
+    return suspects.read()

@@ -121,6 +121,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> None:
         "pr_search_pages": _search_pages(dice),
         "team_pages": _team_pages(dice),
         "pr_load_lines": _load_lines(dice),
+        "incidents": [_incident(dice, incident_id) for incident_id in range(200)],
     }
     builders.write_snapshot(folder, tables)
 
@@ -161,6 +162,14 @@ def _team(dice: random.Random, name: str | None) -> Record:
     return {"name": name, "repositories": dice.choice(lists)}
 
 
+def _incident(dice: random.Random, incident_id: int) -> tuple:
+    opened = _instant(dice)
+    seconds = dice.choice([-60, 0, 1e-6, 0.25, 0.5, 3600, 86400, 86400, 30 * 3600])
+    resolved = opened + timedelta(seconds=seconds if incident_id % 50 else 70 * 86400)
+    is_open = opened.month == 12 and dice.random() < 0.1
+    return incident_id, dice.choice([*REPOSITORIES, None]), opened, None if is_open else resolved
+
+
 def _run(dice: random.Random, run_id: int) -> tuple:
     staged = dice.choice([None, "", "0", "true", "1"])
     return run_id, _instant(dice), dice.choice(RUN_DATES), dice.choice(RUN_DATES), staged

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from shipmeter.cli import main
+from shipmeter.periods import utc_today
+from shipmeter.sources.fact_table import FactTable
 from tests import builders
-from tests.builders import ids_of, node, rows_of, team
+from tests.builders import ids_of, node, pull_request, rows_of, team
 
 
 @pytest.fixture
@@ -67,3 +71,40 @@ def test_any_plan_runs_on_a_snapshot(spark, awkward, tmp_path):
     output = str(tmp_path / "coverage")
     assert main(["run", "ownership_coverage", awkward, "--output", output]) == 0
     assert "status" in spark.read.parquet(output).columns
+
+
+def test_a_plan_takes_its_dates_from_the_clock_and_may_read_the_catalog(spark, database, tmp_path):
+    yesterday = utc_today() - timedelta(days=1)
+    release = pull_request("a", yesterday, title="Release 1")
+    FactTable(spark, f"{database}.pull_requests").replace(builders.facts(spark, release))
+
+    def run(plan, *options):
+        output = str(tmp_path / f"{plan}-{len(options)}")
+        assert main(["run", plan, database, "--catalog", "--output", output, *options]) == 0
+        return spark.read.parquet(output)
+
+    assert run("deploy_count").count() >= 2
+    assert rows_of(run("deploy_count", "--today", str(yesterday)), "date") == [(yesterday,)]
+    period = "--start", "2000-01-01", "--end", str(utc_today())
+    assert ids_of(run("organisation_merges_between", *period)) == ["a"]
+    assert run("organisation_merges_between", *period, "--organisation", "other").isEmpty()
+    assert main(["run", "organisation_merges_between", database, "--catalog"]) == 1
+
+
+def test_an_import_that_would_lose_merges_fails_unless_lenient(run, folder_with, capsys):
+    day = builders.search_page(1, builders.API_ERROR)["merged_from"]
+    elsewhere = {name: day - timedelta(days=9) for name in ("merged_from", "merged_to")}
+    saved = builders.search_page(1, builders.API_ERROR), builders.search_page(2, [], **elsewhere)
+    command = "import-pull-requests", folder_with("pages", *map(builders.as_json, saved))
+    assert run(*command, "--end", day.isoformat()) == 1
+    assert "1 requests" in capsys.readouterr().err
+    assert run(*command, "--end", day.isoformat(), "--lenient") == 0
+    assert "failed_requests=1" in capsys.readouterr().out
+
+
+def test_the_page_stream_needs_no_other_table(spark, tmp_path):
+    saved = builders.search_pages(spark, [node("a", "2024-01-01")])
+    saved.write.parquet(str(tmp_path / "pr_search_pages.parquet"))
+    options = "--shards", "2", "--output", str(tmp_path / "result")
+    assert main(["run", "stream_pull_requests", str(tmp_path), *options]) == 0
+    assert ids_of(spark.read.parquet(options[-1])) == ["a"]

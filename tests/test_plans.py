@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -18,14 +19,17 @@ STATEMENTS = sql.statements()
 # These refuse to replace merges when there is no valid page to replace them from.
 NEED_PAGES = {
     "backfill_pull_requests",
-    "import_pull_requests_daily",
     "nightly_refresh",
     "reindex_pull_requests",
 }
 
+BY_DAY = "awkward by day"
+WITH_GRAIN = [name for name in STATEMENTS if "grain" in inspect.signature(PLANS[name]).parameters]
+
 CASES = [
     *(("sample", name) for name in STATEMENTS),
     *(("awkward", name) for name in STATEMENTS),
+    *((BY_DAY, name) for name in WITH_GRAIN),
     *(("empty", name) for name in PLANS if name not in NEED_PAGES),
 ]
 
@@ -37,7 +41,8 @@ def empty(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def folders(data_dir, awkward, empty):
-    return {"sample": str(data_dir / "sf0.001"), "awkward": awkward, "empty": empty}
+    sample = str(data_dir / "sf0.001")
+    return {"sample": sample, "awkward": awkward, BY_DAY: awkward, "empty": empty}
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +53,8 @@ def results(request, spark, folders):
     """
 
     def run(snapshot, name):
-        return PLANS[name](sessions[snapshot], folders[snapshot])
+        layout = {"grain": "day"} if snapshot == BY_DAY else {}
+        return PLANS[name](sessions[snapshot], folders[snapshot], **layout)
 
     sessions = {snapshot: spark.newSession() for snapshot in folders}
     sessions["awkward"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
