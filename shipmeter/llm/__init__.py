@@ -1,6 +1,6 @@
 """Preparing a text corpus for the training of a language model.
 
-Operators take a DataFrame of documents with an integer `doc_id` and a `text`, and agree on odd rows:
+Operators take documents with an integer `doc_id` and a `text`, and agree on odd rows:
 
 - A null text is an empty text. Every text is read whole, so one text must fit a task's memory.
 - A document is an id with a text. Rows that repeat both are one document, and each gets its result.

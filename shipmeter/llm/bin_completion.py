@@ -103,7 +103,7 @@ class _Search:
         self._put_back(largest)
 
     def _subsets(self, total: int, slack: int) -> Iterator[list[int]]:
-        """Each multiset of items that adds up to `total` or up to `slack` less, large items first."""
+        """Each multiset of items from `total - slack` to `total` in size, large items first."""
         chosen: list[int] = []
         limit = total
         if total <= slack:
@@ -125,7 +125,7 @@ class _Search:
                 return
 
     def _next_size(self, limit: int, total: int, slack: int) -> int:
-        """The largest size up to `limit` that reaches the total, alone or with smaller ones, or 0."""
+        """The largest size up to `limit` that can reach the total with smaller ones, or 0."""
         size = self._largest(limit)
         if not size or size >= total - slack:
             return size

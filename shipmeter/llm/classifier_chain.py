@@ -1,4 +1,4 @@
-"""A chain of logistic models over words, each of which also sees the verdicts of those before it."""
+"""A chain of logistic models over words, each of which also sees the earlier ones' verdicts."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ class Bags:
         hashed = [(slice(None), words.hashes()), *map(words.prefix_hashes, _STEM_LENGTHS)]
         entries = np.concatenate([rows[which] | hashes >> 32 for which, hashes in hashed])
         entries, counts = np.unique(entries, return_counts=True)
-        return cls((entries >> 32).astype(np.int32), entries.astype(np.uint32), counts, words.counts)
+        rows, terms = (entries >> 32).astype(np.int32), entries.astype(np.uint32)
+        return cls(rows, terms, counts, words.counts)
 
     def densities(self, vocabulary: np.ndarray) -> SparseRows:
         """The value of each term of a sorted `vocabulary` in each text."""
@@ -80,7 +81,12 @@ class ClassifierChain:
 
     @classmethod
     def fit(
-        cls, bags: Bags, categories: Sequence[str], labels: np.ndarray, folds: np.ndarray, penalty: float
+        cls,
+        bags: Bags,
+        categories: Sequence[str],
+        labels: np.ndarray,
+        folds: np.ndarray,
+        penalty: float,
     ) -> ClassifierChain:
         """Train on `labels`, a column per category with 1, 0, or NaN for unknown.
 

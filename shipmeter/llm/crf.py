@@ -77,7 +77,9 @@ class LinearChainCRF:
 def _indicators(items: Sequence[Item], features: dict[str, int]) -> SparseRows:
     columns = np.array([features.get(name, -1) for item in items for name in item], np.int64)
     rows, known = owners([len(item) for item in items]), columns >= 0
-    return SparseRows(rows[known], columns[known], np.ones(known.sum()), (len(items), len(features)))
+    return SparseRows(
+        rows[known], columns[known], np.ones(known.sum()), (len(items), len(features))
+    )
 
 
 def _forward_backward(

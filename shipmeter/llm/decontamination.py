@@ -45,9 +45,10 @@ def find_benchmark_passages(
     """Mark every occurrence of `window` consecutive words of a `benchmark` item (item_id, text).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. An
-    item shorter than the window is searched whole, and one without words is ignored. Adds `n_words`,
-    `n_hit`, the maximal `hit_spans` in words, the sorted distinct `item_ids` as strings (a null id
-    as an empty one), and `kept_text`, the text without the spans. A null text has no words.
+    item shorter than the window is searched whole, and one without words is ignored. Adds
+    `n_words`, `n_hit`, the maximal `hit_spans` in words, the sorted distinct `item_ids` as strings
+    (a null id as an empty one), and `kept_text`, the text without the spans. A null text has no
+    words.
 
     The benchmark is measured, and broadcast in parts of about `max_benchmark_bytes`. Each further
     part takes one more pass over the documents.
@@ -121,7 +122,9 @@ def _search_shard(
             (words.starts[first + start] - origin, words.ends[first + end - 1] - origin)
             for start, end in hits
         ]
-        results.append((total_length(hits), hits, sorted(items[row]), b"".join(outside(text, cuts))))
+        results.append(
+            (total_length(hits), hits, sorted(items[row]), b"".join(outside(text, cuts)))
+        )
     columns = as_columns(results, "n_hit", "hit_spans", "item_ids", "kept_text")
     return {"n_words": words.counts, **columns}
 

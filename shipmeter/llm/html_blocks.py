@@ -11,8 +11,8 @@ from html.parser import HTMLParser
 # What HTML says about its elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr"
-    " picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark"
+    " nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _NOT_TEXT = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
@@ -35,11 +35,11 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog"
-    " discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo rail recommended related replies reply respond responses"
-    " search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget widgets".split()
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo rail recommended related replies reply"
+    " respond responses search share sharing side sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar widget widgets".split()
 )
 _STATE_WORDS = frozenset("category has no tag with without".split())
 
@@ -103,7 +103,9 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID and (hidden or _is_block(tag) and len(self._path) < _MAX_DEPTH):
             if hidden and self._hidden_at is None:
                 self._hidden_at = len(self._path)
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+            names = " ".join(
+                attributes.get(name, "") for name in ("class", "id", "role", "itemprop")
+            )
             label = attributes["data-main"] != "false" if "data-main" in attributes else None
             self._path.append(Element(tag, _hint(tag, names), label))
             self._open[tag] += 1

@@ -25,9 +25,10 @@ def fit_extractor(
 ) -> LinearChainCRF:
     """Train on the starter pages and on a bounded sample of the labelled ones in `pages.html`.
 
-    A page is labelled by hand if elements carry `data-main`, or `data-main="false"` for an exception
-    within one. Otherwise its author has labelled it if it has an `<article>` or `<main>`. The sample
-    is the `max_pages` such pages, of up to `max_page_chars`, that hash lowest; it may be empty.
+    A page is labelled by hand if elements carry `data-main`, or `data-main="false"` for an
+    exception within one. Otherwise its author has labelled it if it has an `<article>` or `<main>`.
+    The sample is the `max_pages` such pages, of up to `max_page_chars`, that hash lowest; it may be
+    empty.
     """
     html = Corpus(pages, "html").rows.select("text")
     labelled = html.where(
@@ -36,7 +37,9 @@ def fit_extractor(
     chosen = labelled.select("digest").distinct().orderBy("digest").limit(max_pages)
     sample = labelled.join(F.broadcast(chosen), "digest").distinct()
     examples = map_blocks(sample, _examples, "items array<array<string>>, labels array<int>")
-    return LinearChainCRF.fit([*map(labelled_sequence, starter_pages()), *sorted(examples.collect())])
+    return LinearChainCRF.fit(
+        [*map(labelled_sequence, starter_pages()), *sorted(examples.collect())]
+    )
 
 
 def extract_main_text(pages: DataFrame, model: LinearChainCRF) -> DataFrame:
@@ -53,7 +56,9 @@ def extract_main_text(pages: DataFrame, model: LinearChainCRF) -> DataFrame:
 def main_text(html: str, model: LinearChainCRF) -> str:
     """The main text of one page."""
     blocks = leaf_blocks(html)
-    return "\n".join(block.text for block, main in zip(blocks, model.decode(describe(blocks))) if main)
+    return "\n".join(
+        block.text for block, main in zip(blocks, model.decode(describe(blocks))) if main
+    )
 
 
 def labelled_sequence(html: str) -> LabelledSequence:

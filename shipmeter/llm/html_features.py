@@ -8,7 +8,9 @@ from collections import Counter
 from shipmeter.llm.html_blocks import CONTENT, FURNITURE, Element, LeafBlock
 
 # Elements that group paragraphs, as opposed to those that make up a paragraph, list or table.
-_CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 
 # Phrases of notices, adverts and comment threads.
 _FURNITURE_PHRASES = re.compile(
@@ -32,12 +34,8 @@ def describe(blocks: list[LeafBlock]) -> list[list[str]]:
 
     described = []
     for at, (block, depth) in enumerate(zip(blocks, depths)):
-        # Whatever wraps the core as well, such as a form around the whole page, marks nothing off.
-        furniture = any(element.hint == FURNITURE for element in block.path[depth:])
-        in_content = any(element.hint == CONTENT for element in block.path[:depth])
-        zone = FURNITURE if furniture else CONTENT if in_content else "outside" if has_content else "plain"
+        zone, order = _zone(block, depth, has_content), _order(at, title)
         place = "core" if depth == len(core) else "frame" if depth >= frame > 1 else "elsewhere"
-        order = "untitled" if title is None else "title" if at == title else "before" if at < title else "after"
         tag, links = block.path[-1].tag, round(3 * block.linked / len(block.text))
         hints = {element.hint for element in block.path if element.hint}
         features = [
@@ -58,6 +56,21 @@ def describe(blocks: list[LeafBlock]) -> list[list[str]]:
     return described
 
 
+def _zone(block: LeafBlock, shared_depth: int, has_content: bool) -> str:
+    """What the markup says. That which also wraps the core, such as a form, marks nothing off."""
+    if any(element.hint == FURNITURE for element in block.path[shared_depth:]):
+        return FURNITURE
+    if any(element.hint == CONTENT for element in block.path[:shared_depth]):
+        return CONTENT
+    return "outside" if has_content else "plain"
+
+
+def _order(at: int, title: int | None) -> str:
+    if title is None:
+        return "untitled"
+    return "title" if at == title else "before" if at < title else "after"
+
+
 def _traits(text: str) -> list[str]:
     traits = [f"words={min((text.count(' ') + 1).bit_length(), 7)}"]
     if text[-1] in ".!?…。":

@@ -85,7 +85,9 @@ class _Layout:
     def _sidebar(self) -> str:
         teasers = "".join(f"<li>{self._link(2, 10)}" for _ in range(self._random.randint(1, 4)))
         about = self._some(f"<p>{self._words(8, 50)}.</p>")
-        return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}<ul>{teasers}</ul>")
+        return self._part(
+            "aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}<ul>{teasers}</ul>"
+        )
 
     def _advert(self) -> str:
         pitch = f"{self._words(2, 25)}."

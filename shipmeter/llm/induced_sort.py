@@ -109,7 +109,9 @@ class _Text:
         names, distinct = self._name_stretches(seeds)
         if distinct < len(seeds):
             # A stretch is at least two symbols long.
-            by_name = sorted_suffixes(names, distinct, -(-self._max_prefix // 2), self._memory_bytes)
+            by_name = sorted_suffixes(
+                names, distinct, -(-self._max_prefix // 2), self._memory_bytes
+            )
             ordered = self._reversed(by_name, len(seeds))
         else:
             order = self._zeros(len(seeds), self._integer)
@@ -123,7 +125,9 @@ class _Text:
             positions = seeds[numbers].astype(np.int64)
             known = np.minimum(seeds[numbers + shared_names] - positions, self._max_prefix)
             before, previous = np.append(previous, positions[:-1]), positions[-1]
-            more = self._compare(self._symbols, before + known, positions + known, self._max_prefix - known)
+            more = self._compare(
+                self._symbols, before + known, positions + known, self._max_prefix - known
+            )
             yield positions, known + more
 
     def _name_stretches(self, seeds: np.ndarray) -> tuple[np.ndarray, int]:
@@ -135,7 +139,9 @@ class _Text:
             positions = positions[self._is_seed(positions)]
             if len(positions):
                 numbers = np.searchsorted(seeds, positions.astype(seeds.dtype))
-                ends = np.where(numbers + 1 < len(seeds), seeds.take(numbers + 1, mode="clip"), self._size)
+                ends = np.where(
+                    numbers + 1 < len(seeds), seeds.take(numbers + 1, mode="clip"), self._size
+                )
                 lengths, before = ends - positions + 1, np.append(previous, positions[:-1])
                 is_new = self._compare(self._keys, before, positions, lengths) < lengths
                 names[numbers] = distinct + np.cumsum(is_new)
@@ -222,7 +228,9 @@ class _Text:
         priorities = self._priorities(positions - 1, descending)
         sources = np.flatnonzero((priorities & 1 == 0) & (priorities >= floor) & (positions > 0))
         sources = sources[stable_order(priorities[sources])]
-        induced = np.stack([priorities[sources], positions[sources] - 1, np.full_like(sources, _UNKNOWN)])
+        induced = np.stack(
+            [priorities[sources], positions[sources] - 1, np.full_like(sources, _UNKNOWN)]
+        )
         if measured:
             later = np.flatnonzero(~changes(induced[0]))
             narrow = prefixes.astype(np.min_scalar_type(self._max_prefix))
@@ -231,7 +239,7 @@ class _Text:
         return induced
 
     def _complete_band(self, tuples: np.ndarray, limit: int, descending: bool) -> np.ndarray:
-        """Add to a band of several priorities what it induces within itself, and put it in order."""
+        """Add to a band of several priorities what it induces within itself, and sort it."""
         layers, parents, count = [], [], tuples.shape[1]
         positions, first = tuples[1], 0
         while len(positions):
@@ -244,7 +252,9 @@ class _Text:
 
         added = np.concatenate(layers, axis=1)
         if added.size:
-            added = added.take(_order_of_chains(tuples[0], added[0], np.concatenate(parents)), axis=1)
+            added = added.take(
+                _order_of_chains(tuples[0], added[0], np.concatenate(parents)), axis=1
+            )
             tuples = np.concatenate([tuples, added], axis=1)
         return tuples.take(stable_order(tuples[0]), axis=1)
 
@@ -258,7 +268,9 @@ class _Text:
         while len(pending):
             # Many pairs advance by one value, and the last few by many.
             steps = np.arange(done, done + max(min(2048 // len(pending), 256), 1))[:, None]
-            ours, theirs = (values.take(side[pending] + steps, mode="clip") for side in (left, right))
+            ours, theirs = (
+                values.take(side[pending] + steps, mode="clip") for side in (left, right)
+            )
             same = ours == theirs
             agreed = np.logical_and.accumulate(same).sum(axis=0) if len(steps) > 1 else same[0]
             lengths[pending] += agreed

@@ -149,8 +149,9 @@ class _Join:
 
     def _cut_into_cells(self, homes: DataFrame) -> DataFrame:
         """Give each text its `cell`, which is one `part` of the `parts` of its home."""
+        parts = F.ceil(F.sum("places") / self.cell_size).alias("parts")
         return checkpoint(
-            with_group_totals(homes, "home", F.ceil(F.sum("places") / self.cell_size).alias("parts"))
+            with_group_totals(homes, "home", parts)
             .withColumn("part", F.pmod(F.xxhash64(*KEY), "parts"))
             .withColumn("cell", _cell(F.col("part")))
         )
@@ -195,7 +196,9 @@ def _routes_by_bucket(shared: DataFrame, cells: DataFrame) -> DataFrame:
     )
     wanted = F.when(component.isNotNull() & F.col("one_component"), F.col("loose"))
     partners = F.flatten(F.collect_set(wanted.otherwise(F.col("all"))))
-    return settled.groupBy(*KEY, "n_copies", "cell").agg(F.array_distinct(partners).alias("partners"))
+    return settled.groupBy(*KEY, "n_copies", "cell").agg(
+        F.array_distinct(partners).alias("partners")
+    )
 
 
 def _components(verdicts: DataFrame) -> DataFrame:

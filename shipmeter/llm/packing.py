@@ -24,23 +24,27 @@ def pack_pieces(
 ) -> DataFrame:
     """Add a `sequence_id` and an `offset` to every row, whose `length` is from 1 to `capacity`.
 
-    No piece is split, and a sequence is filled from 0 without gaps. The pieces are dealt evenly into
-    groups of about `group_size`, each with the mix of lengths of the whole, and every group is
+    No piece is split, and a sequence is filled from 0 without gaps. The pieces are dealt evenly
+    into groups of about `group_size`, each with the mix of lengths of the whole, and every group is
     packed by bin completion. Its search is limited by steps, not by time, so that a task which runs
     again packs alike; when they run out the best packing found stands, at worst that of best fit.
 
-    Repeated rows are packed once each. A row whose length is null or 0 takes no room and gets nulls.
+    Repeated rows are packed once each. A row whose length is null or 0 takes no room and gets
+    nulls.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     groups = max(math.ceil(pieces.count() / group_size), 1)
-    names = [name if name == "length" else f"_carried_{at}" for at, name in enumerate(pieces.columns)]
+    names = [
+        name if name == "length" else f"_carried_{at}" for at, name in enumerate(pieces.columns)
+    ]
     rows = pieces.toDF(*names)
     schema = StructType([*rows.schema]).add("sequence_id", LongType()).add("offset", LongType())
+    number = F.pmod(scatter(rows), F.lit(groups))
     place = partial(_pack_group, capacity, steps_per_piece)
 
     equip_executors(pieces.sparkSession)
     # Rows this small would be coalesced into a few tasks, although each group is a search.
-    dealt = rows.withColumn("group", F.pmod(scatter(rows), F.lit(groups))).repartition(groups, "group")
+    dealt = rows.withColumn("group", number).repartition(groups, "group")
     packed = dealt.groupBy("group").applyInArrow(lambda group: place(group), schema)
     return packed.toDF(*pieces.columns, "sequence_id", "offset")
 

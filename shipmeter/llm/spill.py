@@ -26,7 +26,7 @@ def zeros(length: int, dtype: np.dtype, memory_bytes: int) -> np.ndarray:
 
 
 class _Segment(NamedTuple):
-    """Tuples in a file. Each field is stored above its least value, in the fewest bytes that fit."""
+    """Tuples in a file. A field is stored above its least value, in as few bytes as fit."""
 
     offset: int
     count: int

@@ -27,13 +27,13 @@ class SuffixAutomaton:
         return self._longest[self._last]
 
     def add(self, words: Iterable[bytes]) -> list[int]:
-        """Append a passage, and tell for each word the longest match ending there that came before."""
+        """Append a passage; tell for each word the longest earlier match that ends there."""
         matched = [self._extend(word) for word in words]
         self._extend(len(self))
         return matched
 
     def matching_statistics(self, words: Iterable[bytes]) -> Iterator[tuple[int, int]]:
-        """For each word, the longest match that ends there: its length, and where it first starts."""
+        """For each word, the length and first start of the longest match that ends there."""
         longest, link, step = self._longest, self._link, self._step
         state = length = 0
         for word in words:

@@ -41,10 +41,9 @@ def fit_toxicity_chain(
         for value in (0, 1)
     )
     chosen = reduce(DataFrame.union, strata).distinct()
-    digest = F.xxhash64("text").alias("digest")
-    sample = Corpus(documents).rows.join(F.broadcast(chosen), "doc_id").select("text", digest, *truths)
+    sample = Corpus(documents).rows.join(F.broadcast(chosen), "doc_id")
     counted = map_blocks(
-        sample,
+        sample.select("text", F.xxhash64("text").alias("digest"), *truths),
         _count_terms,
         ", ".join(f"{truth} double" for truth in truths)
         + ", digest long, n_words long, terms array<int>, counts array<short>",
@@ -84,7 +83,9 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that `score_toxicity` does not reject, unchanged."""
     corpus = Corpus(documents)
-    return corpus.restore(score_toxicity(corpus.rows, chain, reject, threshold).where("not rejected"))
+    return corpus.restore(
+        score_toxicity(corpus.rows, chain, reject, threshold).where("not rejected")
+    )
 
 
 def _count_terms(block: pa.RecordBatch) -> Columns:
@@ -111,7 +112,9 @@ def _unpack(sample: pa.Table, truths: list[str]) -> tuple[Bags, np.ndarray, np.n
     return bags, targets, sample["digest"].to_numpy().copy()
 
 
-def _score(chain: Broadcast, decisive: list[int], threshold: float, block: pa.RecordBatch) -> Columns:
+def _score(
+    chain: Broadcast, decisive: list[int], threshold: float, block: pa.RecordBatch
+) -> Columns:
     found = chain.value.predict(block["text"])
     return {
         "probabilities": pa.StructArray.from_arrays(list(found.T), chain.value.categories),

@@ -43,7 +43,9 @@ def test_matches_brute_force_whatever_the_bounds(spark, bounds):
     documents = texts.corpus_with_repeats()
     quoted = [text.replace(" ", ", ").replace("w", "W") for _, text in documents[8:11]]
     items = list(enumerate([*quoted, quoted[0], "tock, tick", "ONE", "la " * 12, None, "?!"], 7))
-    result = find_benchmark_passages(texts.table(spark, documents), benchmark_of(spark, items), **bounds)
+    result = find_benchmark_passages(
+        texts.table(spark, documents), benchmark_of(spark, items), **bounds
+    )
     assert texts.by_id(result, "n_words", "n_hit", "item_ids") == brute_force(documents, items)
 
 
@@ -53,7 +55,9 @@ def test_spans_are_cut_out_and_never_cross_documents(spark):
     rows = [(1, " ".join(words[:6])), (2, " ".join(words[6:])), (None, leak), (None, leak)]
     clashing = texts.with_clashing_columns(texts.table(spark, rows).coalesce(1), "hit_spans")
     result = find_benchmark_passages(clashing, benchmark_of(spark, [(None, " ".join(words))]))
-    assert texts.counted(result, "doc_id", "kept_text") == Counter([*rows[:2], *[(None, "Q: ? A.")] * 2])
+    assert texts.counted(result, "doc_id", "kept_text") == Counter(
+        [*rows[:2], *[(None, "Q: ? A.")] * 2]
+    )
     assert result.where("n_hit > 0").select("hit_spans", "item_ids").first() == ([(1, 13)], [""])
     texts.assert_carries_columns(result)
 
@@ -62,12 +66,16 @@ def test_empty_tables(spark):
     def search(documents):
         return find_benchmark_passages(documents, benchmark_of(spark, []))
 
-    assert texts.by_id(search(texts.table(spark, [(1, "a b"), (2, None)])), "n_hit") == {1: (0,), 2: (0,)}
+    assert texts.by_id(
+        search(texts.table(spark, [(1, "a b"), (2, None)])), "n_hit"
+    ) == {1: (0,), 2: (0,)}
     texts.assert_handles_empty_table(spark, search, "n_hit")
 
 
 @settings(max_examples=200)
-@given(st.lists(st.integers(1, 4), max_size=150), st.lists(st.integers(1, 9), min_size=1, max_size=3))
+@given(
+    st.lists(st.integers(1, 4), max_size=150), st.lists(st.integers(1, 9), min_size=1, max_size=3)
+)
 def test_index_locates_exactly_the_occurrences(symbols, pattern):
     index = FMIndex(np.array(symbols, np.int32), sampling=5)
     _, ranks, counts = index.search(np.array([pattern]))

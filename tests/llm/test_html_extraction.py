@@ -10,23 +10,30 @@ from hypothesis import strategies as st
 
 from shipmeter.llm.crf import LinearChainCRF
 from shipmeter.llm.html_blocks import leaf_blocks
-from shipmeter.llm.html_extraction import extract_main_text, fit_extractor, labelled_sequence, main_text
+from shipmeter.llm.html_extraction import (
+    extract_main_text,
+    fit_extractor,
+    labelled_sequence,
+    main_text,
+)
 from shipmeter.llm.html_layouts import starter_pages
 from tests.llm import texts
 
 FIRST = "The river rose for three days, and the town moved its market up the hill to wait it out."
-SECOND = "By Sunday the stalls were back, muddier than before but selling fish & chips all the same."
+SECOND = "By Sunday the stalls were back, muddier than before but selling fish & chips again."
 ARTICLE = f"<h1>High water</h1><p>{FIRST}<p>{SECOND.replace('&', '&amp;')}</p>"
 EXPECTED = f"High water\n{FIRST}\n{SECOND}"
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
 COMMENT = "<p>" + "I was there and it was far worse than this report makes it sound. " * 8 + "</p>"
 
 LAYOUTS = {
-    "sectioning tags": f"<header><h1>The Paper</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}"
-    f'</article><section id="comments"><article>{COMMENT}</article></section></main>'
+    "sectioning tags": f"<header><h1>The Paper</h1></header><nav>{LINKS}</nav><main>"
+    f"<article>{ARTICLE}</article>"
+    f'<section id="comments"><article>{COMMENT}</article></section></main>'
     f"<aside>{COMMENT}</aside><footer>&copy; The Paper</footer>",
-    "class names": f'<div class="page has-sidebar"><div class="cookie-bar">{FIRST}</div><div id="topNav">'
-    f'{LINKS}</div><div class="post-body">{ARTICLE}</div><div class="sidebar">{COMMENT}</div>'
+    "class names": f'<div class="page has-sidebar"><div class="cookie-bar">{FIRST}</div>'
+    f'<div id="topNav">{LINKS}</div>'
+    f'<div class="post-body">{ARTICLE}</div><div class="sidebar">{COMMENT}</div>'
     f'<div class="comment"><div class="content">{COMMENT}</div></div></div>',
     "no hints": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>&copy; The Paper. {LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>All rights reserved.</table>",
@@ -60,7 +67,8 @@ def test_held_out_blocks_are_labelled_well(model):
 
 def test_learns_from_pages_labelled_by_hand(spark):
     def page(number):
-        return f'<div data-main>{ARTICLE}<address data-main="false">{number} {FIRST}</address><p>{FIRST}'
+        address = f'<address data-main="false">{number} {FIRST}</address>'
+        return f"<div data-main>{ARTICLE}{address}<p>{FIRST}"
 
     taught = fit_extractor(pages_of(spark, [(number, page(number)) for number in range(60)]))
     assert main_text(page(99).replace("data-main", "title"), taught) == f"{EXPECTED}\n{FIRST}"
@@ -71,11 +79,15 @@ def test_blocks_follow_the_rules_of_html():
         "<title>no</title><style>p{}</style><p>a <b>b</b>c&nbsp;&#233;\n d<br>e<!-- no --><li>f"
         "<span hidden>no</span>g<![odd]></i><div style='display: none'><p>no</div>h &#" + "9" * 5000
     )
-    assert [block.text for block in leaf_blocks(html)] == ["a bc é d e", "fg", "h \N{REPLACEMENT CHARACTER}"]
+    assert [block.text for block in leaf_blocks(html)] == [
+        "a bc é d e", "fg", "h \N{REPLACEMENT CHARACTER}"
+    ]
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/&#![]='\" -x", "p", "div", "a href", "h1", "svg", "td", "li"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&#![]='\" -x", "p", "div", "a href", "h1", "svg", "td", "li"]))
+)
 def test_no_markup_makes_it_fail(model, parts):
     assert isinstance(main_text("".join(parts), model), str)
 
@@ -89,7 +101,9 @@ def test_viterbi_matches_trying_every_path():
             path: scores[range(5), path].sum() + sum(moves[pair] for pair in pairwise(path))
             for path in product(range(3), repeat=5)
         }
-        assert tuple(field.decode([[str(at), "unknown"] for at in range(5)])) == max(weights, key=weights.get)
+        assert tuple(
+            field.decode([[str(at), "unknown"] for at in range(5)])
+        ) == max(weights, key=weights.get)
 
 
 def test_odd_pages_and_clashing_columns(spark, model):

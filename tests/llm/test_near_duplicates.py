@@ -62,7 +62,13 @@ def test_null_and_repeated_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c d"), (None, "a b"), (None, "e f"), (2, "C D")]
     result = similarity_classes(texts.table(spark, rows))
     assert texts.counted(result, "doc_id", "class_id", "n_copies", "n_links") == Counter(
-        {(1, 1, 3, 2): 2, (None, 1, 3, 2): 1, (1, 1, 1, 1): 1, (2, 1, 1, 1): 1, (None, None, 1, 0): 1}
+        {
+            (1, 1, 3, 2): 2,
+            (None, 1, 3, 2): 1,
+            (1, 1, 1, 1): 1,
+            (2, 1, 1, 1): 1,
+            (None, None, 1, 0): 1,
+        }
     )
 
 

@@ -57,10 +57,14 @@ def test_search_beats_best_fit_and_falls_back_on_it():
     assert pack(sizes, 4096, max_steps=0) == greedy
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_give_back_every_document(spark, name, by_word):
     documents = [*texts.corpus_with_repeats(), *enumerate(AWKWARD_TEXTS, 2000)]
-    pieces = tokenize_into_pieces(texts.table(spark, documents), tokenizer_path(name), 1, 512, by_word)
+    pieces = tokenize_into_pieces(
+        texts.table(spark, documents), tokenizer_path(name), 1, 512, by_word
+    )
     packed = pack_pieces(pieces, capacity=512, group_size=200)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, TOKEN_TYPE).tolist()
@@ -81,8 +85,12 @@ def test_sequences_give_back_every_document(spark, name, by_word):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = texts.with_clashing_columns(texts.table(spark, [(None, None), (1, "a"), (1, "a")]), "ids")
-    pieces = tokenize_into_pieces(rows, tokenizer_path(), 1, by_word=True).select("doc_id", "length")
+    rows = texts.with_clashing_columns(
+        texts.table(spark, [(None, None), (1, "a"), (1, "a")]), "ids"
+    )
+    pieces = tokenize_into_pieces(
+        rows, tokenizer_path(), 1, by_word=True
+    ).select("doc_id", "length")
     unsized = spark.createDataFrame([(2, None), (3, 0)], pieces.schema)
     packed = pack_pieces(texts.with_clashing_columns(pieces.union(unsized), "group", "offset"))
     assert set(texts.counted(packed, "doc_id", "sequence_id", "offset")) == {

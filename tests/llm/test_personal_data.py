@@ -23,7 +23,9 @@ def plain_finds(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda s: max(map(int, s.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and passes_luhn(digits(s))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and passes_luhn(digits(s))
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
     }
     return [
@@ -34,7 +36,9 @@ def plain_finds(text):
     ]
 
 
-FRAGMENTS = [*"@.-_ +()é\n", "a", "b.c", "1", "25", "300", "1.2.", "4111 1111 ", "11111111", " dot ", "two"]
+FRAGMENTS = [
+    *"@.-_ +()é\n", "a", "b.c", "1", "25", "300", "1.2.", "4111 1111 ", "11111111", " dot ", "two"
+]
 
 
 @settings(max_examples=1000)
@@ -65,12 +69,19 @@ def test_plain_finds_are_those_of_the_plain_patterns(text):
 )
 def test_disguised_identifiers_map_back_to_their_source(kind, disguise):
     before = "İ 😀 ﬂ\N{SOFT HYPHEN} two (dot) see: "
-    assert (kind, len(before), len(before + disguise), True) in identifiers_in(f"{before}{disguise}; bye")
+    assert (
+        kind, len(before), len(before + disguise), True
+    ) in identifiers_in(f"{before}{disguise}; bye")
 
 
 @pytest.mark.parametrize(
     "text",
-    ["Meet me at noon. Bring one or two dots.", "See us at example.org", "3 @ 4.50", "un 111111111111117"],
+    [
+        "Meet me at noon. Bring one or two dots.",
+        "See us at example.org",
+        "3 @ 4.50",
+        "un 111111111111117",
+    ],
 )
 def test_ordinary_text_is_left_alone(text):
     assert not any(found.disguised for found in identifiers_in(text))
@@ -78,15 +89,21 @@ def test_ordinary_text_is_left_alone(text):
 
 def test_time_is_linear_on_texts_that_make_patterns_backtrack():
     began = time.process_time()
-    for text in ("a" * 200_000, "7" * 200_000, "a@" * 100_000, "+1" + " " * 200_000, "1" * 9000 + ".1.1.1"):
+    for text in (
+        "a" * 200_000, "7" * 200_000, "a@" * 100_000, "+1" + " " * 200_000, "1" * 9000 + ".1.1.1"
+    ):
         assert identifiers_in(text) == []
     assert time.process_time() - began < 10
 
 
 def test_masks_odd_rows_and_clashing_columns(spark):
     late = "word " * 50_000
-    rows = [(1, None), (2, ""), *[(None, "to jo (at) example.org, 192.0.2.7")] * 2, (3, late + "a@b.c")]
-    result = find_personal_data(texts.with_clashing_columns(texts.table(spark, rows), "identifiers"))
+    rows = [
+        (1, None), (2, ""), *[(None, "to jo (at) example.org, 192.0.2.7")] * 2, (3, late + "a@b.c")
+    ]
+    result = find_personal_data(
+        texts.with_clashing_columns(texts.table(spark, rows), "identifiers")
+    )
     assert texts.counted(result, "doc_id", "masked_text") == Counter(
         [(1, ""), (2, ""), *[(None, "to [EMAIL], [IP]")] * 2, (3, late + "[EMAIL]")]
     )

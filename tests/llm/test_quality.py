@@ -15,7 +15,9 @@ def brute_force(text):
     words, lines = text.split(), [line for line in text.split("\n") if line.split()]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)})
+    repeated = len(
+        {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    )
     return (
         len(words),
         sum(map(len, words)),
@@ -28,9 +30,13 @@ def brute_force(text):
 
 def sample(random, count):
     """Every fourth text is spoiled on purpose, by bars between its words or by shouting."""
-    spoilers = [lambda text: text.replace(" ", " | "), lambda text: text.upper().replace(" ", "!! ")]
+    spoilers = [
+        lambda text: text.replace(" ", " | "), lambda text: text.upper().replace(" ", "!! ")
+    ]
     clean = [texts.prose(random, 80, vocabulary=60) for _ in range(count)]
-    return [(at, text if at % 4 else random.choice(spoilers)(text)) for at, text in enumerate(clean)]
+    return [
+        (at, text if at % 4 else random.choice(spoilers)(text)) for at, text in enumerate(clean)
+    ]
 
 
 @pytest.fixture(scope="module")

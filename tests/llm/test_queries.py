@@ -77,4 +77,6 @@ def test_page_articles(spark, folder):
 def test_toxicity_verdicts_cover_every_document(spark, folder, documents):
     verdicts = texts.by_id(queries.toxicity_verdicts(spark, folder), "toxic", "p_toxic")
     assert len(verdicts) == len(documents)
-    assert {(toxic, chance > 0.5) for toxic, chance in verdicts.values()} == {(True, True), (False, False)}
+    assert {
+        (toxic, chance > 0.5) for toxic, chance in verdicts.values()
+    } == {(True, True), (False, False)}

@@ -35,7 +35,9 @@ def brute_force(documents, length):
 def test_matches_brute_force_whatever_the_bounds(spark, length, bounds):
     documents = texts.corpus_with_repeats(length)
     result = remove_repeated_passages(texts.table(spark, documents), length, **bounds)
-    assert texts.by_id(result, "n_words", "n_removed", "kept_text") == brute_force(documents, length)
+    assert texts.by_id(
+        result, "n_words", "n_removed", "kept_text"
+    ) == brute_force(documents, length)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -60,5 +62,7 @@ def test_matching_statistics_give_the_longest_match_and_its_first_place(passages
     for passage in passages:
         automaton.add(passage)
     for end, (length, position) in enumerate(automaton.matching_statistics(query), 1):
-        assert length == max(size for size in range(end + 1) if query[end - size : end] in reference)
+        assert length == max(
+            size for size in range(end + 1) if query[end - size : end] in reference
+        )
         assert position == reference.find(query[end - length : end])

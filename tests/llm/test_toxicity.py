@@ -20,7 +20,9 @@ def examples(seed, count):
     random, documents, labels = Random(seed), [], []
     for doc_id in range(count):
         insult, threat = (int(random.random() < 0.2) for _ in range(2))
-        offences = [f"Grobnak{random.randrange(999)}" for _ in range(3 * insult)] + ["zap"] * 2 * threat
+        offences = [
+            f"Grobnak{random.randrange(999)}" for _ in range(3 * insult)
+        ] + ["zap"] * 2 * threat
         documents.append((doc_id, " ".join([texts.prose(random, 60, 300), *offences])))
         labels.append((doc_id, insult, threat, insult | threat))
     return documents, labels
@@ -64,7 +66,9 @@ def test_a_link_that_only_memorises_is_not_trusted():
 
 
 def test_accuracy_on_the_sample_corpus(spark, data_dir):
-    documents, labels = (read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels"))
+    documents, labels = (
+        read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels")
+    )
     held_out = F.col("doc_id") % 4 == 0
     fitted = fit_toxicity_chain(documents, labels.where(~held_out), ["toxic"])
     scored = score_toxicity(documents.join(labels.where(held_out), "doc_id"), fitted)
