@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, with the operators of `shipmeter.llm`.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
-`labels` and `benchmark`. All but the last return the rows that they keep, with the columns that they
-were given. A null text counts as empty, and an empty table passes through.
+`labels` and `benchmark`. All but the last return the rows that they keep, with the columns that
+they were given. A null text counts as empty, and an empty table passes through.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     with scratch_folder(spark, "corpus-stages") as scratch:
-        paths = [*(f"{scratch}/{name}" for name, _ in STAGES[:-1]), new_shared_path(spark, "corpus")]
+        paths = [f"{scratch}/{name}" for name, _ in STAGES[:-1]]
+        paths.append(new_shared_path(spark, "corpus"))
         for (_, stage), path in zip(STAGES, paths, strict=True):
             result = stage(spark, docs, sf_dir)
             result.write.option("compression", "zstd").parquet(path)
