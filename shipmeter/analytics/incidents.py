@@ -22,7 +22,8 @@ def downtime_by_team(incidents: DataFrame, owners: DataFrame, cut_off: Moment) -
     """Each team's monthly outages, the hours that they cover, and the whole length of the longest.
 
     Tickets of a team that overlap or touch are one outage, across all its repositories. Time ends
-    at `cut_off`, also for tickets that are still open. One that does not end after it starts is void.
+    at `cut_off`, also for tickets that are still open. One that does not end after it starts is
+    void.
     """
     end = F.unix_micros(F.least("resolved_at", F.lit(to_instant(cut_off))))
     tickets = incidents.select(

@@ -62,7 +62,7 @@ def _with_running_total(counts: DataFrame, keys: list[str], scope: str) -> DataF
 
 
 def _middle_ranks(counts: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Four rows per repository: the ranks in the team of the two middle values of either `scope`."""
+    """Four rows per repository: the team's ranks of the two middle values of each `scope`."""
     # As part of a struct, a null lead time matches too.
     place = F.struct(*_TEAM_MONTH, VALUE).alias("place")
     in_team = ranking.select(place, "team_so_far", "team_size")

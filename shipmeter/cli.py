@@ -181,7 +181,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _setting(args: Namespace, name: str) -> object:
-    """The value of a plan's parameter. None is left to its default, which suits only the samples."""
+    """The value of a plan's parameter, in place of a default that suits only the samples."""
     match name:
         case "today":
             return args.today or utc_today()

@@ -27,7 +27,8 @@ def edit_history(sightings: DataFrame, rule: ReleaseRule = DEFAULT_RULE) -> Data
     """One row per `version` of a pull request, from its rows with a distinct `fetched_at` each.
 
     A version lasts from `valid_from` until any column differs, so a state that returns is a new
-    one. Unchanged sightings are weeded out by an as-of join, and only the edits of an id are sorted.
+    one. Unchanged sightings are weeded out by an as-of join, and only the edits of an id are
+    sorted.
     """
     timed = sightings.withColumn("age", -F.unix_micros("fetched_at"))
     states = timed.select("age", *PULL_REQUEST_COLUMNS)

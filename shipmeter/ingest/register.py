@@ -1,8 +1,9 @@
 """A register of the saved search pages, so that an import need not parse the whole archive again.
 
 A page is surveyed once, when an import first meets it. The register keeps whether it is valid and
-on which days its nodes were merged, which need not be the days that it asked for. A saved page never
-changes, so it is recognised by all its columns but the body, and old bodies are not even read.
+on which days its nodes were merged, which need not be the days that it asked for. A saved page
+never changes, so it is recognised by all its columns but the body, and old bodies are not even
+read.
 """
 
 from __future__ import annotations

@@ -64,14 +64,16 @@ def publish_marts(
 ) -> None:
     """Publish the bridge and the five marts in `mart_database`.
 
-    They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. The bridge
-    is a view, so it follows a team import at once. Each mart replaces its earlier version only once
-    it is complete. The facts are joined to teams once and searched for releases once, and what does
-    not depend on each other is built side by side.
+    They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. The
+    bridge is a view, so it follows a team import at once. Each mart replaces its earlier version
+    only once it is complete. The facts are joined to teams once and searched for releases once, and
+    what does not depend on each other is built side by side.
     """
     today = today or utc_today()
     facts = Table(spark, f"{source_database}.pull_requests").read()
-    teams, shown = (Table(spark, f"{source_database}.{name}") for name in ("teams", "teams_to_show"))
+    teams, shown = (
+        Table(spark, f"{source_database}.{name}") for name in ("teams", "teams_to_show")
+    )
     entries = f"SELECT name AS {TEAM}, explode(repositories.nodes.nameWithOwner) AS {REPOSITORY}"
     define_view(
         spark,

@@ -36,8 +36,8 @@ def refresh_team_marts(
 ) -> None:
     """Bring the team marts in line with the bridge, recomputing only teams whose entries changed.
 
-    The facts, `today` and `rule` must be those of the last publishing. If no team changed, nothing is
-    written. If an earlier job stopped halfway, everything is published anew.
+    The facts, `today` and `rule` must be those of the last publishing. If no team changed, nothing
+    is written. If an earlier job stopped halfway, everything is published anew.
     """
     built = BuiltOwnership(spark, mart_database)
     if not built.is_settled():
@@ -78,7 +78,7 @@ def refresh_team_marts(
 
 
 def changes_by_team(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """For each named output and team, its rows before and after, and how many it lost and gained."""
+    """For each named output and team, its rows before and after, and those lost and gained."""
     return union_all(
         *(
             _compare(rows, after[name]).select(F.lit(name).alias("output_name"), "*")

@@ -47,7 +47,9 @@ def upsert_pull_requests(
     table = box.fact_table(grain)
     actions = table.merge_by_id(box.read("pull_requests_reindex"))
     merged_into = table.partitions_of(actions)
-    marked = lookup_join(table.read_partitions(merged_into), actions.drop("mergedAt"), ["id"], "left")
+    marked = lookup_join(
+        table.read_partitions(merged_into), actions.drop("mergedAt"), ["id"], "left"
+    )
     rows = union_all(marked, table.read_partitions(table.partitions() - merged_into))
     return rows.fillna("kept", "action").select(*PULL_REQUEST_COLUMNS, "action")
 

@@ -54,7 +54,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._database = self.folder.removeprefix(CATALOG) if self.folder.startswith(CATALOG) else None
+        self._database = self.folder[len(CATALOG) :] if self.folder.startswith(CATALOG) else None
 
     def path(self, name: str) -> str:
         """Where a table is stored."""

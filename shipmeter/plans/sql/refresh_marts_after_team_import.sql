@@ -32,8 +32,9 @@ WITH bridges AS (
     GROUP BY is_new, teamName, date
     HAVING min(age) <= 7
     UNION ALL
-    SELECT
-        'deploy_count_by_team_name', is_new, teamName, json_array(date, count(*), median(lead_hours))
+    SELECT 'deploy_count_by_team_name', is_new, teamName, json_array(
+        date, count(*), median(lead_hours)
+    )
     FROM spread
     WHERE is_release AND date <= DATE '2024-12-31'
     GROUP BY is_new, teamName, date

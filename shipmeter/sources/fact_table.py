@@ -105,7 +105,7 @@ class FactTable(DatedTable):
         if not self.exists():
             self.replace(latest.limit(0))
         ids, places = latest.select("id"), self.read().select("id", self._partition())
-        # The join's sides are distinct unless one is broadcast, so a much-repeated id needs no salt.
+        # Both sides of the shuffle are distinct, so a much-repeated id needs no salt.
         if fits_broadcast(ids):
             found = places.join(F.broadcast(ids), "id", "left_semi")
         else:
@@ -116,10 +116,11 @@ class FactTable(DatedTable):
         kept = lookup_join(self.read_partitions(touched), ids, ["id"], "left_anti")
         self.replace_partitions(union_all(kept, self._conformed(latest)), touched)
         known = found.select("id", F.lit("updated").alias("action")).distinct()
-        return latest.select("id", "mergedAt").join(known, "id", "left").fillna("inserted", "action")
+        actions = latest.select("id", "mergedAt").join(known, "id", "left")
+        return actions.fillna("inserted", "action")
 
     def upsert_latest(self, batch: DataFrame, order: Sequence[str], shards: int) -> None:
-        """For each id in the checkpointed `batch`, keep the last by `order` of its old and new rows.
+        """For each id in the checkpointed `batch`, keep its last old or new row by `order`.
 
         The index tells where these ids are stored, so no other partition is read. It learns their
         new places first: an entry too many does no harm if the job stops.

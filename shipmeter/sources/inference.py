@@ -1,8 +1,8 @@
 """Finding out which fields load files have, at any depth, and of what type.
 
 A field's type is the one that all its values share. Whole and fractional numbers together are
-`double`. Nulls say nothing about a type. An empty list or object says only that the field is one, so
-a field that never holds anything is passed over.
+`double`. Nulls say nothing about a type. An empty list or object says only that the field is one,
+so a field that never holds anything is passed over.
 """
 
 from __future__ import annotations
@@ -89,7 +89,9 @@ class _Field:
         kinds |= {"list" if step is None else "object" for step in self.children}
         kinds |= {"object"} if self.empty_object else set()
         if len(kinds) > 1:
-            raise SchemaError(f"the new field {path[1:]} holds {' and '.join(sorted(kinds))} values")
+            raise SchemaError(
+                f"the new field {path[1:]} holds {' and '.join(sorted(kinds))} values"
+            )
 
         if kinds == {"list"}:
             element = self.children[None].data_type(known and known.elementType, f"{path}[]")

@@ -22,9 +22,9 @@ _LINES_PER_PART = 1_000_000
 def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the UTF-8 files anywhere under `folder`, each with its `file_path`.
 
-    What lies in the sub-folders `file_id=<number>` or `file_id=<number>.<part>` is one file with that
-    id, cut into parts whose paths sort in order. Any other file stands alone, and its id is the hash
-    of its path.
+    What lies in the sub-folders `file_id=<number>` or `file_id=<number>.<part>` is one file with
+    that id, cut into parts whose paths sort in order. Any other file stands alone, and its id is
+    the hash of its path.
     """
     path = F.col("_metadata.file_path")
     given_id = F.regexp_extract(path, r"/file_id=(-?\d+)(\.\d+)?/[^/]+$", 1).try_cast("long")

@@ -98,7 +98,7 @@ def stream_deploy_count_by_team(
 def _enter_batch(
     ledger: DatedTable, batch: DataFrame, batch_id: int, keys: list[str], totals: Sequence[Column]
 ) -> None:
-    """Add a batch to the `totals` by `keys`. The newest is kept apart, for a replay to overwrite."""
+    """Add a batch to the `totals` by `keys`. The newest stays apart, so it can be replayed."""
     counted = batch.groupBy(*keys).agg(*totals).withColumn("batch_id", F.lit(batch_id))
 
     def add_batch(rows: DataFrame) -> DataFrame:

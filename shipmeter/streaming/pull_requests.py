@@ -21,8 +21,8 @@ def stream_pull_requests(
     """Upsert a stream of search pages into `table` by id, and quarantine what cannot be loaded.
 
     Each row is stored with when and where it was fetched, unseen by readers, so a page that arrives
-    late cannot overwrite a version fetched after it. Rows that an import loaded have no such record,
-    and give way to any streamed version.
+    late cannot overwrite a version fetched after it. Rows that an import loaded have no such
+    record, and give way to any streamed version.
     """
     quarantine, index = Quarantine(table), table.id_index(shards)
 

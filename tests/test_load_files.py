@@ -27,7 +27,9 @@ def test_an_export_loads_back_unchanged(spark, awkward, table, tmp_path):
     assert rows_of(table.read()) == rows_of(original)
 
 
-def test_a_bad_line_keeps_its_number_across_parts_and_blocks(spark, configure, monkeypatch, tmp_path):
+def test_a_bad_line_keeps_its_number_across_parts_and_blocks(
+    spark, configure, monkeypatch, tmp_path
+):
     monkeypatch.setattr(ndjson, "_LINES_PER_PART", 25)
     configure("spark.sql.files.maxPartitionBytes", "100")
     good = [{"number": n} if n % 7 else "" for n in range(1, 300)]

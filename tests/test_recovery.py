@@ -94,9 +94,14 @@ def test_names_swap_once_however_often_the_job_stops_or_runs(spark, database, st
 
 
 @pytest.mark.parametrize(("old", "new"), [("acme/early", "acme/late"), ("acme/late", "acme/early")])
-def test_corrected_marts_equal_rebuilt_ones_when_the_last_date_moves(spark, database, set_teams, old, new):
+def test_corrected_marts_equal_rebuilt_ones_when_the_last_date_moves(
+    spark, database, set_teams, old, new
+):
     days = {"acme/early": 2, "acme/api": 10, "acme/late": 14}
-    rows = (pull_request(r, f"2024-01-{day:02}", "2024-01-01", r, title="Release 1") for r, day in days.items())
+    rows = (
+        pull_request(r, f"2024-01-{day:02}", "2024-01-01", r, title="Release 1")
+        for r, day in days.items()
+    )
     FactTable(spark, f"{database}.pull_requests").replace(facts(spark, *rows))
     marts = [Table(spark, f"{database}.{name}") for name in TEAM_MARTS]
     set_teams(team("alpha", "acme/api"), team("beta", old))

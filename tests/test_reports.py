@@ -50,7 +50,9 @@ def test_only_a_prompt_fix_on_the_trunk_fails_a_release(spark, owners):
         pull_request("too late", "2024-01-12T00:00:01", labelNames=["hotfix"]),
         pull_request("fails the 21st only", "2024-01-21T05:00", labelNames=["hotfix"]),
     )
-    assert rows_of(change_failure_rate_by_team(rows, owners)) == [("alpha", JANUARY, 4, 4.0, 2, 0.5)]
+    assert rows_of(
+        change_failure_rate_by_team(rows, owners)
+    ) == [("alpha", JANUARY, 4, 4.0, 2, 0.5)]
 
 
 def test_days_without_any_merge_are_no_drought(spark, owners):
@@ -107,7 +109,12 @@ def test_influence_is_how_far_the_median_moves_without_a_repository(spark, owner
     untimed = pull_request("untimed", "2024-01-05", repo="acme/docs")
     alone = pull_request("alone", "2024-02-01T06:00", "2024-02-01")
     rows = facts(
-        spark, *map(taking, (1, 2, 4)), taking(4, "acme/web"), taking(20, "acme/web"), untimed, alone
+        spark,
+        *map(taking, (1, 2, 4)),
+        taking(4, "acme/web"),
+        taking(20, "acme/web"),
+        untimed,
+        alone,
     )
     assert rows_of(repository_influence_on_lead_time(rows, owners).drop("teamName")) == [
         (JANUARY, "acme/api", 3, 4.0, 12.0, -8.0),
@@ -156,7 +163,9 @@ def test_a_stacked_change_reaches_the_trunk_with_its_carriers(spark):
 
 
 def test_a_rebuild_adds_loses_and_changes(spark):
-    same, lost, edited, new = (pull_request(n, "2024-01-01") for n in ("same", "lost", "edited", "new"))
+    same, lost, edited, new = (
+        pull_request(n, "2024-01-01") for n in ("same", "lost", "edited", "new")
+    )
     staged = facts(spark, same, {**edited, "title": "Other", "labelNames": None}, new)
     assert rows_of(reindex_diff(facts(spark, same, same, lost, edited), staged)) == [
         ("edited", "changed", 1, 1, ["title", "labelNames"]),
@@ -168,7 +177,9 @@ def test_a_rebuild_adds_loses_and_changes(spark):
 
 def test_ownership_that_returns_starts_a_new_period(spark):
     owned = [team("alpha", "acme/api")]
-    listed = [(JANUARY, owned), ("2024-01-15", API_ERROR), (FEBRUARY, owned), (MARCH, []), (APRIL, owned)]
+    listed = [
+        (JANUARY, owned), ("2024-01-15", API_ERROR), (FEBRUARY, owned), (MARCH, []), (APRIL, owned)
+    ]
     history = ownership.ownership_history(Listings(builders.team_pages(spark, *listed)))
     assert rows_of(history, "valid_from", "valid_to") == [
         (to_instant(JANUARY), to_instant(MARCH)),
@@ -179,7 +190,11 @@ def test_ownership_that_returns_starts_a_new_period(spark):
 def test_a_state_that_returns_is_a_new_version(spark, database):
     titles = ["Change", "Change", "Release 1", "Change"]
     pages = [
-        search_page(month, [node("a", "2024-01-01", title=title)], fetched_at=to_instant(date(2024, month, 1)))
+        search_page(
+            month,
+            [node("a", "2024-01-01", title=title)],
+            fetched_at=to_instant(date(2024, month, 1)),
+        )
         for month, title in enumerate(titles, 1)
     ]
     table = Table(spark, f"{database}.history")
@@ -193,11 +208,20 @@ def test_a_state_that_returns_is_a_new_version(spark, database):
 
 def test_broken_searches_leave_ranges_to_fetch_again(spark):
     hours = {1: ("00", "06"), 2: ("04", "10"), 3: ("10", "12")}
-    chains = [(1, None, "a"), (1, "a", None), (2, None, "lost"), (2, "b", None), (3, None, "c"), (3, "c", "c")]
+    chains = [
+        (1, None, "a"),
+        (1, "a", None),
+        (2, None, "lost"),
+        (2, "b", None),
+        (3, None, "c"),
+        (3, "c", "c"),
+    ]
     pages = []
     for page_id, (search, after, onward) in enumerate(chains):
         first, last = (to_instant(f"2024-01-01T{hour}:00") for hour in hours[search])
-        request = {"search_id": search, "after_cursor": after, "merged_from": first, "merged_to": last}
+        request = {
+            "search_id": search, "after_cursor": after, "merged_from": first, "merged_to": last
+        }
         pages.append(search_page(page_id, builders.search_body([{}], onward), **request))
     saved = frame(spark, pages, SEARCH_PAGES)
     assert rows_of(search_chain_audit(saved)) == [
@@ -214,7 +238,9 @@ def test_broken_searches_leave_ranges_to_fetch_again(spark):
 def test_stored_summaries_give_a_teams_quantiles(spark, tmp_path, grain):
     tables = {
         "pull_requests": [
-            pull_request("a", f"2024-0{1 + hours % 3}-01T{hours:02}:00", f"2024-0{1 + hours % 3}-01")
+            pull_request(
+                "a", f"2024-0{1 + hours % 3}-01T{hours:02}:00", f"2024-0{1 + hours % 3}-01"
+            )
             for hours in range(11)
         ],
         "teams": [team("alpha", "acme/api")],

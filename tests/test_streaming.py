@@ -158,7 +158,10 @@ def test_a_late_release_corrects_the_suspect_of_an_incident(spark, feed, tmp_pat
 
     result = feed(
         job,
-        [release("first", "2024-01-31T07:00"), release("a day before", "2024-01-31T06:00", "acme/web")],
+        [
+            release("first", "2024-01-31T07:00"),
+            release("a day before", "2024-01-31T06:00", "acme/web"),
+        ],
         [release("b", "2024-01-31T23:00"), release("after", "2024-02-01T06:00:01")],
         [release("a", "2024-01-31T23:00"), pull_request("no release", "2024-02-01T05:00")],
     )
