@@ -33,6 +33,7 @@ from shipmeter.llm.corpus import (
     map_partitions,
 )
 from shipmeter.llm.grouping import with_group_totals
+from shipmeter.operators.joins import salted_join
 from shipmeter.session import checkpoint, shuffle_partitions
 
 # Few lines repeat, so the twice filter gets by with fewer bits for each line of the corpus.
@@ -44,6 +45,9 @@ _LINES_PER_SLICE = 1 << 24
 # Large blocks, because a line that is frequent is sent only twice per block.
 _BLOCK_BYTES = 8 << 20
 
+# A filter's number of slices, and of words in each.
+Shape = tuple[int, int]
+
 
 def remove_repeated_lines(
     documents: DataFrame,
@@ -59,21 +63,14 @@ def remove_repeated_lines(
     document with the smallest id (`keep="first"`) or the largest keeps all its copies of a line.
 
     Adds `kept_text`, `n_lines` and `dropped_lines`, their numbers from 0. A null or empty text is
-    one empty line, and repeated rows count as one document. The broadcast filter never outgrows
-    `max_filter_bytes`; once it is crowded more lines are shuffled, with the same result.
+    one empty line, and repeated rows count as one document. The twice filter takes two bits per
+    line. Up to `max_filter_bytes` it is broadcast, and beyond that joined, with the same result.
     """
     if min_documents < 2:
         raise ValueError("a repeated line is in at least two documents")
     keeper = {"first": F.min, "last": F.max}[keep](F.struct(*KEY)).alias("keeper")
     corpus = Corpus(documents)
-    twice = documents.sparkSession.sparkContext.broadcast(
-        _twice_filter(corpus.rows.select("text"), min_chars, max_filter_bytes)
-    )
-    suspects = map_blocks(
-        corpus.keyed.select(*KEY, "text"),
-        partial(_suspected_lines, min_chars, twice),
-        f"{KEY_SCHEMA}, line binary, numbers array<int>",
-    )
+    suspects = _find_suspects(corpus.keyed.select(*KEY, "text"), min_chars, max_filter_bytes)
     confirmed = with_group_totals(
         checkpoint(suspects.distinct()),
         "line",
@@ -106,32 +103,56 @@ class BloomFilter:
 
     def add(self, hashes: np.ndarray) -> None:
         """Remember the hashes."""
-        np.bitwise_or.at(self.words, *self._bits(hashes))
+        np.bitwise_or.at(self.words, *_bits(hashes, self.words.shape))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that was added, and for a few others."""
-        places, masks = self._bits(hashes)
+        places, masks = _bits(hashes, self.words.shape)
         return self.words[places] & masks == masks
 
-    def _bits(self, hashes: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-        slices, width = self.words.shape
-        choices, masks = mix(hashes), np.zeros(len(hashes), np.uint64)
-        for bit in range(_BITS_PER_HASH):
-            masks |= np.uint64(1) << (choices >> 6 * bit & 63)
-        return (_slice_of(hashes, slices), hashes % width), masks
+
+def _bits(hashes: np.ndarray, shape: Shape) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """The slice and word of each hash, and its bits there."""
+    choices, masks = mix(hashes), np.zeros(len(hashes), np.uint64)
+    for bit in range(_BITS_PER_HASH):
+        masks |= np.uint64(1) << (choices >> 6 * bit & 63)
+    return (_slice_of(hashes, shape[0]), hashes % shape[1]), masks
 
 
 def _slice_of(hashes: np.ndarray, slices: int) -> np.ndarray:
     return (hashes >> 32) * slices >> 32
 
 
-def _twice_filter(texts: DataFrame, min_chars: int, max_bytes: int) -> BloomFilter:
-    """A filter that holds every line found in two rows or more."""
+def _find_suspects(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:
+    """Each document's keys that the twice filter may hold, with the numbers of their lines."""
+    shape, slices = _twice_filter(texts.select("text"), min_chars)
+    if 8 * math.prod(shape) <= max_filter_bytes:
+        words, filled = np.zeros(shape, np.int64), slices.toArrow()
+        for number, content in zip(filled["slice"].to_pylist(), filled["words"]):
+            words[number] = content.values
+        twice = texts.sparkSession.sparkContext.broadcast(BloomFilter(words.view(np.uint64)))
+    else:
+        words = slices.select("slice", F.posexplode("words").alias("word", "bits"))
+        probes = map_blocks(
+            texts,
+            partial(_probes, min_chars, shape),
+            f"{KEY_SCHEMA}, hash long, slice int, word int, mask long",
+        )
+        hits = salted_join(checkpoint(probes), words.where("bits != 0"), ["slice", "word"])
+        suspected = F.collect_set("hash").alias("suspected")
+        texts = texts.join(hits.where("bits & mask = mask").groupBy(*KEY).agg(suspected), KEY)
+        twice = None
+    schema = f"{KEY_SCHEMA}, line binary, numbers array<int>"
+    return map_blocks(texts, partial(_suspected_lines, min_chars, twice), schema)
+
+
+def _twice_filter(texts: DataFrame, min_chars: int) -> tuple[Shape, DataFrame]:
+    """The slices of a filter that holds every line found in two rows or more."""
     newlines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     lines = texts.agg(F.sum(newlines + 1)).first()[0] or 1
     slices = max(shuffle_partitions(texts.sparkSession), math.ceil(lines / _LINES_PER_SLICE))
     once_width = math.ceil(lines * _ONCE_BITS_PER_LINE / 64 / slices)
-    twice_width = max(min(lines * _TWICE_BITS_PER_LINE // 64, max_bytes // 8) // slices, 1)
+    twice_width = math.ceil(lines * _TWICE_BITS_PER_LINE / 64 / slices)
 
     hashes = map_blocks(
         texts,
@@ -139,15 +160,11 @@ def _twice_filter(texts: DataFrame, min_chars: int, max_bytes: int) -> BloomFilt
         "slice int, hashes array<long>",
         _BLOCK_BYTES,
     )
-    filled = map_partitions(
+    return (slices, twice_width), map_partitions(
         hashes.repartition(slices, "slice"),
         partial(_fill_slices, once_width, twice_width),
-        "slice int, words binary",
+        "slice int, words array<long>",
     )
-    words = np.zeros((slices, twice_width), np.uint64)
-    for number, content in filled.collect():
-        words[number] = np.frombuffer(content, np.uint64)
-    return BloomFilter(words)
 
 
 def _keyed_lines(block: pa.RecordBatch, min_chars: int) -> tuple[list[tuple], np.ndarray]:
@@ -187,12 +204,29 @@ def _fill_slices(
             twice.add(hashes[(counts > 1) | once.may_hold(hashes)])
             once.add(hashes)
     for number, (_, twice) in filters.items():
-        yield {"slice": [number], "words": [twice.words.tobytes()]}
+        yield {"slice": [number], "words": [twice.words[0].view(np.int64)]}
 
 
-def _suspected_lines(min_chars: int, twice: Broadcast, block: pa.RecordBatch) -> Columns:
+def _probes(min_chars: int, shape: Shape, block: pa.RecordBatch) -> Columns:
+    found, hashes = _keyed_lines(block, min_chars)
+    (slices, words), masks = _bits(hashes, shape)
+    rows = np.array([row for row, _, _ in found], np.int64)
+    return {
+        **{name: block[name].take(rows) for name in KEY},
+        "hash": hashes.view(np.int64),
+        "slice": slices,
+        "word": words,
+        "mask": masks.view(np.int64),
+    }
+
+
+def _suspected_lines(min_chars: int, twice: Broadcast | None, block: pa.RecordBatch) -> Columns:
     found, hashes = _keyed_lines(block, min_chars)
-    suspected = (found[index] for index in np.flatnonzero(twice.value.may_hold(hashes)))
+    if twice:
+        is_suspect = twice.value.may_hold(hashes)
+    else:
+        is_suspect = np.isin(hashes.view(np.int64), block["suspected"].flatten())
+    suspected = (found[index] for index in np.flatnonzero(is_suspect))
     columns = as_columns(suspected, "row", "line", "numbers")
     rows = np.array(columns["row"], np.int64)
     return {**columns, **{name: block[name].take(rows) for name in KEY}}

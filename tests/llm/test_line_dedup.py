@@ -30,7 +30,7 @@ def brute_force(documents, keeper):
 @pytest.mark.parametrize(
     ("options", "keeper"), [({"keep": "last"}, max), ({"max_filter_bytes": 8}, min)]
 )
-def test_matches_brute_force_even_with_a_full_filter(spark, options, keeper):
+def test_matches_brute_force_whether_the_filter_is_broadcast_or_joined(spark, options, keeper):
     random = Random(0)
     pool = [texts.prose(random, 6) for _ in range(150)]
     pool += [FOOTER, f"\t{FOOTER.upper()} \r", "é" * 19, "é" * 20, "É" * 20, "", "short"] * 3
