@@ -19,7 +19,7 @@ from shipmeter.session import checkpoint
 from shipmeter.sources.pages import is_valid, node_fields, parse_search_pages
 from shipmeter.sources.tables import Table
 
-_IDENTITY = ["page_id", "fingerprint"]
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class PageRegister(Table):
@@ -31,13 +31,16 @@ class PageRegister(Table):
     def __init__(self, target: Table, pages: DataFrame) -> None:
         super().__init__(target.spark, f"{target.name}_pages")
         self._quarantine = Quarantine(target)
-        self._pages = pages.withColumn("fingerprint", F.xxhash64(*pages.drop("body").columns))
+        details = F.to_json(F.struct(*pages.drop("body").columns), _EXACT_TIMES)
+        fingerprint = F.unhex(F.md5(details))
+        self._pages = pages.withColumn("fingerprint", fingerprint)
 
     def survey(self) -> DataFrame:
         """Each page without its body: `valid`, `unusable_nodes`, `merge_days`, and `is_new`."""
         if not self.exists():
             return checkpoint(_surveyed(self._pages))
-        matched = checkpoint(self._pages.drop("body").join(self.read(), _IDENTITY, "left"))
+        entries = self.read().dropDuplicates(["fingerprint"])
+        matched = checkpoint(self._pages.drop("body").join(entries, "fingerprint", "left"))
         unknown = matched.where(F.col("valid").isNull())
         first_id = unknown.agg(F.min("page_id")).first()[0]
         known = matched.dropna(subset="valid").withColumn("is_new", F.lit(False))
@@ -45,10 +48,10 @@ class PageRegister(Table):
 
     def fetch(self, chosen: DataFrame, first_id: int | None, *keep: str) -> DataFrame:
         """The `chosen` pages with their bodies. Their least id lets the scan skip older files."""
-        chosen = chosen.select(*_IDENTITY, *keep)
-        recent = self._pages.where(F.col("page_id") >= F.lit(first_id))
+        chosen = chosen.select("fingerprint", *keep)
+        recent = self._pages.where((F.col("page_id") >= first_id) | F.col("page_id").isNull())
         hint = "broadcast" if fits_broadcast(chosen) else "merge"
-        return recent.join(chosen.hint(hint), _IDENTITY)
+        return recent.join(chosen.hint(hint), "fingerprint")
 
     def enter(self, survey: DataFrame, findings: DataFrame) -> None:
         """Quarantine the `findings` in the new pages of `survey`, and then register these pages.
@@ -56,7 +59,7 @@ class PageRegister(Table):
         The findings are filed under the size of the register, so a second try replaces them.
         """
         self._quarantine.record(findings, f"after-{self.read().count() if self.exists() else 0}")
-        new = survey.where("is_new").select(*_IDENTITY, "valid", "unusable_nodes", "merge_days")
+        new = survey.where("is_new").select("fingerprint", "valid", "unusable_nodes", "merge_days")
         self.append(new)
 
 
