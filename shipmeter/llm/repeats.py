@@ -5,9 +5,10 @@ within it that has the smallest hash. Equal windows have equal anchors, and neig
 mostly share one, so a text falls into a few *runs* of windows.
 
 1. Only anchors are shuffled. A run whose anchor the corpus has once cannot hold a repeat.
-2. The other runs are *suspects*. Each is cut out as a *piece* and sent to its anchor's shard, where
-   equal pieces collapse into one. The runs of a very frequent anchor are cut into single windows,
-   which go by their own content, so that no shard grows with a hot passage.
+2. The other runs are *suspects*. Each is cut out as a *piece* and sent to the shard of the passage
+   in which its anchor first occurs. There equal pieces collapse into one, and neighbouring ones join
+   up again. The runs of a very frequent anchor are cut into single windows, which go by their own
+   content, so that no shard grows with a hot passage.
 3. An index over the shard *clears* the windows that may stay, and the other suspects are removed.
    Nothing has to be sent back to the many copies of a passage.
 
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,15 +45,18 @@ from shipmeter.llm.corpus import (
     map_blocks,
     map_partitions,
 )
+from shipmeter.llm.grouping import with_group_totals
 from shipmeter.llm.spans import Span, merge_spans, subtract_spans
 from shipmeter.llm.words import concatenated, octets_of, split_words
-from shipmeter.operators.joins import lookup_join
 from shipmeter.session import checkpoint
 
 # Anchors are found in small blocks, for the cache's sake, and pre-aggregated over large ones.
 _HASHED_BYTES = 128 << 10
 _AGGREGATED_BYTES = 8 << 20
 
+# The anchors that first occur within this many window lengths of one text have the same home.
+_HOME_WINDOWS = 8
+
 DocumentKey = tuple[int, int]
 
 
@@ -62,6 +66,7 @@ class Windows(ABC):
 
     length: int
     gram: int
+    separator: ClassVar[bytes]
 
     def __post_init__(self) -> None:
         if not 0 < self.gram <= self.length:
@@ -83,6 +88,8 @@ class Windows(ABC):
 class WordWindows(Windows):
     """The units are the words between ASCII white space."""
 
+    separator = b" "
+
     def hash_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         return gram_hashes(words.hashes(), self.gram), words.bounds
@@ -91,11 +98,13 @@ class WordWindows(Windows):
         return text.split()
 
     def join(self, units: Sequence[bytes]) -> bytes:
-        return b" ".join(units)
+        return self.separator.join(units)
 
 
 class ByteWindows(Windows):
-    """The units are bytes. A gram is hashed by whole octets, so its last few bytes may not count."""
+    """The units are bytes. A gram is hashed in eights, so its last few may not count."""
+
+    separator = b""
 
     def hash_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = concatenated(texts)
@@ -116,6 +125,7 @@ class Run(NamedTuple):
     first: int
     end: int
     anchor: int
+    home: int
     crowded: bool
 
 
@@ -128,6 +138,9 @@ class Piece(NamedTuple):
     content: bytes
 
 
+# Distinct pieces by their home, anchor and content.
+_Pieces = dict[tuple[int, int, bytes], Piece]
+
 # Given the pieces of a shard, yields those with windows that may stay, and these windows' numbers.
 ShardIndex = Callable[[list[Piece]], Iterable[tuple[Piece, Span]]]
 
@@ -135,10 +148,11 @@ ShardIndex = Callable[[list[Piece]], Iterable[tuple[Piece, Span]]]
 Screen = Callable[[DocumentKey, Sequence, list[Run]], Iterable[Run]]
 
 
-def find_suspects(corpus: Corpus, windows: Windows, max_anchor_runs: int) -> DataFrame:
-    """The `KEY` and the `Run` fields of every run whose anchor occurs again."""
+def find_suspects(corpus: Corpus, windows: Windows) -> DataFrame:
+    """The `KEY`, `first`, `end` and `anchor` of every run whose anchor occurs again."""
+    # In a fixed order, so that a task which runs again cuts the same blocks.
     runs = map_blocks(
-        corpus.keyed.select(*KEY, "text"),
+        corpus.keyed.select(*KEY, "text").sortWithinPartitions(*KEY),
         partial(_sight_anchors, windows),
         f"{KEY_SCHEMA}, first int, end int, anchor long, sightings int",
         _AGGREGATED_BYTES,
@@ -146,10 +160,8 @@ def find_suspects(corpus: Corpus, windows: Windows, max_anchor_runs: int) -> Dat
     # One run stands for all of a block's runs with its anchor. The others are suspects anyway.
     lane = F.when(F.col("sightings") == 0, F.hash(*KEY, "first")).otherwise(0)
     total = F.sum("sightings").over(Window.partitionBy("anchor", lane))
-    suspects = checkpoint(runs.withColumn("sightings", total).where(F.col("sightings") != 1))
-    crowded = suspects.where(F.col("sightings") > max_anchor_runs).select("anchor").distinct()
-    flagged = lookup_join(suspects, crowded.withColumn("crowded", F.lit(True)), ["anchor"], "left")
-    return flagged.fillna({"crowded": False}).select(*KEY, *Run._fields)
+    suspects = runs.withColumn("sightings", total).where(F.col("sightings") != 1)
+    return checkpoint(suspects.drop("sightings"))
 
 
 def with_verdicts(
@@ -158,20 +170,25 @@ def with_verdicts(
     windows: Windows,
     index: ShardIndex,
     shard_bytes: int,
+    max_anchor_runs: int,
     screen: Screen | None = None,
 ) -> DataFrame:
     """The corpus with what `removed_spans` needs. Both uses of the texts share one shuffle."""
-    runs = suspects.groupBy(*KEY).agg(F.collect_list(F.struct(*Run._fields)).alias("runs"))
+    stretch = F.floor(F.col("first") / (_HOME_WINDOWS * windows.length))
+    home = F.xxhash64(F.min(F.struct(*KEY, stretch))).alias("home")
+    crowded = (F.count("*") > max_anchor_runs).alias("crowded")
+    placed = with_group_totals(suspects, "anchor", home, crowded)
+    runs = placed.groupBy(*KEY).agg(F.collect_set(F.struct(*Run._fields)).alias("runs"))
     documents = corpus.keyed.join(runs.hint("merge"), KEY, "left")
     pieces = map_blocks(
         documents,
         partial(_cut_pieces, windows, screen),
-        f"address long, {KEY_SCHEMA}, first int, copies int, content binary",
+        f"home long, anchor long, {KEY_SCHEMA}, first int, copies int, content binary",
         _AGGREGATED_BYTES,
     )
     cleared = map_partitions(
-        pieces.repartition("address").sortWithinPartitions("address"),
-        partial(_judge_shards, index, shard_bytes),
+        pieces.repartition("home").sortWithinPartitions("home", "anchor"),
+        partial(_judge_shards, windows, index, shard_bytes),
         f"{KEY_SCHEMA}, first int, end int",
     )
     spans = cleared.groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("cleared"))
@@ -236,65 +253,77 @@ def _places_of_minima(hashes: np.ndarray, reach: int) -> np.ndarray:
 
 def _cut_pieces(windows: Windows, screen: Screen | None, block: pa.RecordBatch) -> Columns:
     tail = windows.length - 1
-    pieces: dict[tuple[int, bytes], Piece] = {}
-    crowded: dict[tuple[int, bytes], Piece] = {}
+    pieces: _Pieces = {}
+    crowded: _Pieces = {}
     rows = zip(document_keys(block), as_bytes(block["text"]), as_tuples(block["runs"]))
     for document, text, found in filter(itemgetter(2), rows):
-        units, runs = windows.split(text), [Run(*run) for run in sorted(set(found))]
+        units, runs = windows.split(text), [Run(*run) for run in sorted(found)]
         for run in screen(document, units, runs) if screen else runs:
             piece = Piece(document, run.first, 1, windows.join(units[run.first : run.end + tail]))
-            _collapse(crowded if run.crowded else pieces, run.anchor, piece)
+            _collapse(crowded if run.crowded else pieces, run.home, run.anchor, piece)
 
     for document, first, copies, content in crowded.values():
         units = windows.split(content)
         for offset in range(len(units) - tail):
             window = windows.join(units[offset : offset + windows.length])
-            address = xxhash.xxh3_64_intdigest(window) >> 1
-            _collapse(pieces, address, Piece(document, first + offset, copies, window))
-    flat = ((address, *piece.document, *piece[1:]) for (address, _), piece in pieces.items())
-    return as_columns(flat, "address", *KEY, *Piece._fields[1:])
+            own = xxhash.xxh3_64_intdigest(window) >> 1
+            _collapse(pieces, own, own, Piece(document, first + offset, copies, window))
+    flat = ((*key[:2], *piece.document, *piece[1:]) for key, piece in pieces.items())
+    return as_columns(flat, "home", "anchor", *KEY, *Piece._fields[1:])
 
 
-def _collapse(pieces: dict[tuple[int, bytes], Piece], address: int, piece: Piece) -> None:
+def _collapse(pieces: _Pieces, home: int, anchor: int, piece: Piece) -> None:
     """Add a piece, or merge it with its equal. Copies are counted only up to two."""
-    known = pieces.setdefault((address, piece.content), piece)
+    known = pieces.setdefault((home, anchor, piece.content), piece)
     if known != piece:
-        pieces[address, piece.content] = Piece(*min(known[:2], piece[:2]), 2, piece.content)
+        pieces[home, anchor, piece.content] = Piece(*min(known[:2], piece[:2]), 2, piece.content)
 
 
 def _judge_shards(
-    index: ShardIndex, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    windows: Windows, index: ShardIndex, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for shard in _shards(batches, shard_bytes):
         cleared = (
             (*piece.document, piece.first + first, piece.first + end)
-            for piece, (first, end) in index(shard)
+            for piece, (first, end) in index(_joined_up(windows, shard))
         )
         yield as_columns(cleared, *KEY, "first", "end")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[list[Piece]]:
-    """The distinct pieces of rows sorted by address, in portions that part no address."""
+    """The distinct pieces of sorted rows, in portions that part no anchor."""
     rows = (
         row
         for batch in batches
         for row in zip(
-            batch["address"].to_numpy().tolist(),
+            *(batch[name].to_numpy().tolist() for name in ("home", "anchor")),
             document_keys(batch),
-            batch["first"].to_numpy().tolist(),
-            batch["copies"].to_numpy().tolist(),
+            *(batch[name].to_numpy().tolist() for name in ("first", "copies")),
             batch["content"].to_pylist(),
         )
     )
     shard, size = [], 0
-    for address, group in groupby(rows, itemgetter(0)):
-        pieces: dict[tuple[int, bytes], Piece] = {}
+    for (home, anchor), group in groupby(rows, itemgetter(0, 1)):
+        pieces: _Pieces = {}
         for row in group:
-            _collapse(pieces, address, Piece(*row[1:]))
+            _collapse(pieces, home, anchor, Piece(*row[2:]))
         shard += pieces.values()
-        size += sum(len(content) for _, content in pieces)
+        size += sum(len(content) for _, _, content in pieces)
         if size >= shard_bytes:
             yield shard
             shard, size = [], 0
     if shard:
         yield shard
+
+
+def _joined_up(windows: Windows, pieces: list[Piece]) -> list[Piece]:
+    """The same windows in corpus order, without the units that neighbouring pieces both hold."""
+    tail, joined, expected = windows.length - 1, [], None
+    for piece in sorted(pieces):
+        units = windows.split(piece.content)
+        if piece[:3] == expected:
+            joined[-1][1].append(windows.join(units[tail:]))
+        else:
+            joined.append((piece, [piece.content]))
+        expected = piece.document, piece.first + len(units) - tail, piece.copies
+    return [piece._replace(content=windows.separator.join(parts)) for piece, parts in joined]

@@ -70,15 +70,16 @@ def remove_repeated_passages(
     anchor in a shard, change the cost and never the result.
     """
     corpus, windows = Corpus(documents), WordWindows(min_words, max(min_words * 2 // 5, 1))
-    suspects = find_suspects(corpus, windows, max_anchor_runs)
+    suspects = find_suspects(corpus, windows)
     references = documents.sparkSession.sparkContext.broadcast(
         _reference_shards(corpus, suspects, windows, max_broadcast_words)
     )
-    index, screen = partial(_first_occurrences, min_words), partial(_unsettled, min_words, references)
+    index = partial(_first_occurrences, min_words)
+    screen = partial(_unsettled, min_words, references)
     return corpus.annotate(
         partial(_rewrite, windows),
         f"n_words long, n_removed long, removed_spans {SPANS_TYPE}, kept_text string",
-        with_verdicts(corpus, suspects, windows, index, shard_bytes, screen),
+        with_verdicts(corpus, suspects, windows, index, shard_bytes, max_anchor_runs, screen),
     )
 
 
@@ -175,7 +176,7 @@ def _unsettled(
 
 def _first_occurrences(min_words: int, pieces: list[Piece]) -> Iterator[tuple[Piece, Span]]:
     automaton = SuffixAutomaton()
-    for piece in sorted(pieces):
+    for piece in pieces:
         matched = automaton.add(piece.content.split())
         for span in _true_spans(length < min_words for length in matched[min_words - 1 :]):
             yield piece, span

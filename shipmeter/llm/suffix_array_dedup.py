@@ -42,12 +42,12 @@ def remove_repeated_bytes(
     task's disk. These bounds, and that on one anchor's runs, change the cost and never the result.
     """
     corpus, windows = Corpus(documents), ByteWindows(min_bytes, max(min_bytes // 5, 1))
-    suspects = find_suspects(corpus, windows, max_anchor_runs)
+    suspects = find_suspects(corpus, windows)
     index = partial(_unique_windows, min_bytes, memory_bytes)
     return corpus.annotate(
         partial(_rewrite, windows),
         f"n_bytes long, n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary",
-        with_verdicts(corpus, suspects, windows, index, shard_bytes),
+        with_verdicts(corpus, suspects, windows, index, shard_bytes, max_anchor_runs),
     )
 
 
