@@ -43,6 +43,19 @@ class LikelihoodRatios:
         return sums / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
 
 
+def trusted_documents(
+    documents: DataFrame, ids: DataFrame, max_broadcast_ids: int = 4_000_000
+) -> DataFrame:
+    """The documents whose `doc_id` is among `ids`.
+
+    Moving every text costs far more than Spark's own threshold assumes. So the ids are counted and
+    broadcast if they are few enough, and only otherwise are both sides shuffled.
+    """
+    ids = ids.select("doc_id").distinct()
+    strategy = "broadcast" if ids.count() <= max_broadcast_ids else "merge"
+    return documents.join(ids.hint(strategy), "doc_id", "left_semi")
+
+
 def fit_likelihood_ratios(
     trusted: DataFrame, raw: DataFrame, order: int = 2, buckets: int = 1 << 18, prior: float = 4.0
 ) -> LikelihoodRatios:

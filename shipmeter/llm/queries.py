@@ -19,7 +19,7 @@ from shipmeter.llm.line_dedup import remove_repeated_lines
 from shipmeter.llm.near_duplicates import similarity_classes
 from shipmeter.llm.packing import pack_pieces
 from shipmeter.llm.personal_data import KINDS, find_personal_data
-from shipmeter.llm.quality import fit_likelihood_ratios, judge_quality
+from shipmeter.llm.quality import fit_likelihood_ratios, judge_quality, trusted_documents
 from shipmeter.llm.substring_dedup import remove_repeated_passages
 from shipmeter.llm.suffix_array_dedup import remove_repeated_bytes
 from shipmeter.llm.tokens import tokenize_into_pieces
@@ -103,8 +103,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is kept, with the documents labelled as good for the trusted sample."""
     documents = _texts(spark, folder)
-    good = read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
-    model = fit_likelihood_ratios(documents.join(good, "doc_id", "left_semi"), documents)
+    good = read_table(spark, folder, "labels").where(F.col("quality") == 1)
+    model = fit_likelihood_ratios(trusted_documents(documents, good), documents)
     return judge_quality(documents, model).select(
         "doc_id",
         "n_words",
