@@ -44,7 +44,7 @@ class LikelihoodRatios:
 
 
 def trusted_documents(
-    documents: DataFrame, ids: DataFrame, max_broadcast_ids: int = 4_000_000
+    documents: DataFrame, ids: DataFrame, max_broadcast_ids: int = 1_000_000
 ) -> DataFrame:
     """The documents whose `doc_id` is among `ids`.
 
