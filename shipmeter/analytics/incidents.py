@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipmeter.functions.instants import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date, utc_midnight
+from shipmeter.functions.instants import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    in_hours,
+    seconds_between,
+    utc_date,
+    utc_midnight,
+)
+from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.operators.asof import with_next_event
 from shipmeter.operators.intervals import merge_intervals
+from shipmeter.operators.pull_requests import filter_releases
+from shipmeter.operators.quantiles import Stats, group_stats
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.periods import Moment, to_instant
 from shipmeter.schemas import REPOSITORY, TEAM
+from shipmeter.session import checkpoint
 
 # How long after a release an incident is still blamed on it.
 SUSPECT_HOURS = 24
@@ -51,11 +62,17 @@ def downtime_by_team(incidents: DataFrame, owners: DataFrame, cut_off: Moment) -
     )
 
 
+def release_events(pull_requests: DataFrame, rule: ReleaseRule = DEFAULT_RULE) -> DataFrame:
+    """The `repository`, `release_id` and `released_at` of each release."""
+    releases = filter_releases(pull_requests, rule)
+    found = releases.select("repository.nameWithOwner", "id", "mergedAt")
+    return found.toDF("repository", "release_id", "released_at")
+
+
 def incident_suspects(incidents: DataFrame, releases: DataFrame) -> DataFrame:
     """Each incident with the latest release of its repository in the `SUSPECT_HOURS` up to it.
 
-    `releases` has `repository`, `release_id` and `released_at`. Of simultaneous releases, that with
-    the smallest id is named.
+    `releases` are `release_events`. Of simultaneous ones, that with the smallest id is named.
     """
     opened = incidents.select(
         "incident_id", "repository", "opened_at", (-F.unix_micros("opened_at")).alias("age")
@@ -66,3 +83,39 @@ def incident_suspects(incidents: DataFrame, releases: DataFrame) -> DataFrame:
     return matched.withColumn("latest", F.when(is_recent, F.col("latest"))).select(
         "incident_id", "repository", "opened_at", "latest.release_id", "latest.released_at"
     )
+
+
+def release_incidents_by_team(
+    pull_requests: DataFrame,
+    incidents: DataFrame,
+    owners: DataFrame,
+    rule: ReleaseRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Each team's monthly releases, the share that an incident followed, and the time to restore.
+
+    A release counts once, however often it was loaded and however many tickets suspect it. Service
+    is restored when the last of those is resolved, counting from the opening of the first. The
+    median leaves out releases with a ticket that is still open, or that ends before it starts.
+    """
+    releases = checkpoint(release_events(pull_requests, rule).distinct())
+    tickets = incident_suspects(incidents, releases).dropna(subset="released_at")
+    is_resolved = (F.col("resolved_at") >= F.col("opened_at")).eqNullSafe(True)
+    outage = seconds_between(F.min("opened_at"), F.max("resolved_at"))
+    suspected = (
+        tickets.join(incidents.select("incident_id", "resolved_at"), "incident_id")
+        .groupBy(*releases.columns)
+        .agg(F.when(F.bool_and(is_resolved), outage).alias("seconds"))
+        .withColumn("suspected_count", F.lit(1))
+    )
+    outcomes = releases.join(suspected, releases.columns, "left").select(
+        F.col("repository").alias(REPOSITORY),
+        F.trunc(utc_date("released_at"), "month").alias("month_start"),
+        F.coalesce("suspected_count", F.lit(0)).alias("suspected_count"),
+        "seconds",
+    )
+    stats = Stats("deploy_count", {"hours_to_restore_median": 0.5}, ["suspected_count"])
+    return (
+        group_stats(attribute_to_teams(outcomes, owners), [TEAM, "month_start"], "seconds", stats)
+        .withColumns(in_hours(*stats.quantiles))
+        .withColumn("incident_rate", F.col("suspected_count") / F.col("deploy_count"))
+    )

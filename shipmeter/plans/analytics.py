@@ -144,6 +144,13 @@ def downtime_by_team(spark: SparkSession, folder: str, today: date = defaults.TO
     return incidents.downtime_by_team(data.read("incidents"), data.owners, cut_off)
 
 
+def release_incidents_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly share of each team's releases that an incident followed, and time to restore."""
+    data = Snapshot(spark, folder)
+    tickets = data.read("incidents")
+    return incidents.release_incidents_by_team(data.pull_requests, tickets, data.owners)
+
+
 def repository_influence_on_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's monthly median lead time with and without each of its repositories."""
     data = Snapshot(spark, folder)

@@ -6,10 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from shipmeter.analytics.incidents import SUSPECT_HOURS, incident_suspects
+from shipmeter.analytics.incidents import SUSPECT_HOURS, incident_suspects, release_events
 from shipmeter.functions.instants import utc_date
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.operators.pull_requests import filter_releases
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import spread_days
 from shipmeter.sources.fact_table import DatedTable, Grain
@@ -52,7 +51,6 @@ def stream_incident_suspects(
         )
         suspects.replace_partitions(union_all(matched, known.where(~is_affected)))
 
-    arriving = filter_releases(merges, rule).select("repository.nameWithOwner", "id", "mergedAt")
-    events = union_all(incidents.select(*_TICKET), arriving.toDF(*_RELEASE))
+    events = union_all(incidents.select(*_TICKET), release_events(merges, rule))
     run_available(events, update, suspects, checkpoint_folder)
     return suspects

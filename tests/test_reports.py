@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from shipmeter.analytics import contributors, ownership
-from shipmeter.analytics.incidents import downtime_by_team
+from shipmeter.analytics.incidents import downtime_by_team, release_incidents_by_team
 from shipmeter.analytics.influence import repository_influence_on_lead_time
 from shipmeter.analytics.lead_time import lead_time_against_merge_day
 from shipmeter.analytics.quality import reindex_diff
@@ -41,6 +41,14 @@ def taking(hours, repo="acme/api"):
     return pull_request(f"{hours:02}h", f"2024-01-01T{hours:02}:00", "2024-01-01", repo)
 
 
+def incidents_of(spark, tickets):
+    rows = [
+        (number, repo, to_instant(f"2024-{opened}"), resolved and to_instant(f"2024-{resolved}"))
+        for number, (repo, opened, resolved) in enumerate(tickets)
+    ]
+    return frame(spark, rows, INCIDENTS)
+
+
 def test_only_a_prompt_fix_on_the_trunk_fails_a_release(spark, owners):
     rows = facts(
         spark,
@@ -133,16 +141,28 @@ def test_tickets_that_touch_are_one_outage_across_months(spark, owners):
         ("acme/API", "02-11T00:00", "02-12T00:00"),
         ("acme/web", "02-29T23:30", None),
     ]
-    rows = [
-        (number, repo, to_instant(f"2024-{opened}"), resolved and to_instant(f"2024-{resolved}"))
-        for number, (repo, opened, resolved) in enumerate(tickets)
-    ]
-    assert rows_of(downtime_by_team(frame(spark, rows, INCIDENTS), owners, MARCH)) == [
+    assert rows_of(downtime_by_team(incidents_of(spark, tickets), owners, MARCH)) == [
         ("alpha", JANUARY, 1, 4.0, 6.0),
         ("alpha", FEBRUARY, 2, 2.5, 6.0),
     ]
 
 
+def test_a_release_counts_once_however_many_tickets_suspect_it(spark, owners):
+    releases = (
+        pull_request("r", f"2024-01-{day}", title="Release 1") for day in (10, 10, 15, 20, 25)
+    )
+    tickets = [
+        ("acme/api", "01-10T01:00", "01-10T02:00"),
+        ("acme/api", "01-10T01:30", "01-10T04:00"),
+        ("acme/api", "01-15T01:00", None),
+        ("acme/api", "01-22T00:00", "01-23T00:00"),
+    ]
+    result = release_incidents_by_team(
+        facts(spark, *releases), incidents_of(spark, tickets), owners
+    )
+    assert rows_of(result) == [("alpha", JANUARY, 4, 3.0, 2, 0.5)]
+
+
 def test_a_stacked_change_reaches_the_trunk_with_its_carriers(spark):
     def merge(name, day, head, base):
         return pull_request(name, f"2024-01-0{day}", headRefName=head, baseRefName=base)
