@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.errors import LoadError
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 SLICE_DAYS = 7
 
+_COUNTS = ("valid_pages", "invalid_pages", "unusable_nodes", "failed_requests", "new", "needed")
+
 
 @dataclass(frozen=True)
 class ImportReport:
@@ -157,38 +159,50 @@ def _screened_rows(
     days = period.start.date(), period.end.date()
     has_findings = F.col("is_new") & (~F.col("valid") | (F.col("unusable_nodes") > 0))
     is_needed = has_findings | F.exists("merge_days", lambda day: day.between(*days))
-    requests = survey.groupBy("search_id", "after_cursor").agg(
-        F.count_if("valid").alias("valid"),
-        F.count_if(~F.col("valid")).alias("invalid"),
-        F.sum("unusable_nodes").alias("unusable"),
-        F.bool_or(period.overlaps("merged_from", "merged_to")).alias("in_period"),
-        F.bool_or("is_new").alias("is_new"),
-        F.min(F.when(is_needed, F.col("page_id"))).alias("first_needed"),
-    )
-    *counts, any_new, first_needed = requests.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)) for name in ("valid", "invalid", "unusable")),
-        F.count_if(F.col("in_period") & (F.col("valid") == 0)),
-        F.bool_or("is_new"),
+    searches = _searches(survey, period, is_needed)
+    *counts, new_pages, needed_pages, first_needed, is_doubtful = searches.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)) for name in _COUNTS),
         F.min("first_needed"),
+        F.bool_or(F.col("failed") & F.col("in_period")),
     ).first()
 
-    needed = register.fetch(survey.where(is_needed), first_needed, "is_new")
+    needed = register.fetch(survey.where(is_needed), needed_pages, first_needed, "is_new")
     wanted = screening.is_usable() & period.contains("mergedAt") & pr.in_organisation(organisation)
     entries = checkpoint(screening.screen_pages(needed, "is_new"))
-    if any_new:
+    if new_pages:
         register.enter(survey, entries.where(F.col("is_new") & ~is_valid()))
     report = ImportReport(period, *counts, entries.where(wanted).count())
     log.info("import into %s: %s", table.name, report)
     if not report.valid_pages:
         raise ImportFailed("there is no valid search page", table, report)
-    if strict and report.invalid_pages:
-        failed = requests.where(F.col("valid") == 0).select("search_id").distinct()
-        if _leaves_a_gap(failed, survey, period):
-            raise ImportFailed("only failed searches cover a part of the range", table, report)
+    if strict and is_doubtful and _leaves_a_gap(searches, survey, period):
+        raise ImportFailed("only failed searches cover a part of the range", table, report)
     return screening.latest_fetched(entries.where(wanted)).select(*PULL_REQUEST_COLUMNS), report
 
 
-def _leaves_a_gap(failed_searches: DataFrame, pages: DataFrame, period: Period) -> bool:
+def _searches(survey: DataFrame, period: Period, is_needed: Column) -> DataFrame:
+    """Each search with its `_COUNTS`, whether it `failed`, and whether it is `in_period`."""
+    in_period = F.bool_or(period.overlaps("merged_from", "merged_to"))
+    failed = ~F.bool_or("valid")
+    requests = survey.groupBy("search_id", "after_cursor").agg(
+        F.count_if("valid").alias("valid_pages"),
+        F.count_if(~F.col("valid")).alias("invalid_pages"),
+        F.sum("unusable_nodes").alias("unusable_nodes"),
+        (failed & in_period).cast("int").alias("failed_requests"),
+        F.count_if("is_new").alias("new"),
+        F.count_if(is_needed).alias("needed"),
+        F.min(F.when(is_needed, F.col("page_id"))).alias("first_needed"),
+        failed.alias("failed"),
+        in_period.alias("in_period"),
+    )
+    return requests.groupBy("search_id").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(F.bool_or(name).alias(name) for name in ("failed", "in_period")),
+        F.min("first_needed").alias("first_needed"),
+    )
+
+
+def _leaves_a_gap(searches: DataFrame, pages: DataFrame, period: Period) -> bool:
     """Whether the period's searches cover less of it without the failed ones."""
     slices = pages.where(period.overlaps("merged_from", "merged_to")).select(
         "search_id",
@@ -196,11 +210,7 @@ def _leaves_a_gap(failed_searches: DataFrame, pages: DataFrame, period: Period)
         (F.unix_micros(F.least("merged_to", F.lit(period.end))) + 1).alias("end"),
     )
     slices = slices.where(F.col("start") < F.col("end")).distinct()
-    marked = checkpoint(
-        slices.join(failed_searches.withColumn("failed", F.lit(True)), "search_id", "left")
-    )
-    if marked.where("failed").isEmpty():
-        return False
-    sound = marked.where("failed IS NULL").withColumn("sign", F.lit(-1))
+    marked = checkpoint(slices.join(searches.select("search_id", "failed"), "search_id"))
+    sound = marked.where("NOT failed").withColumn("sign", F.lit(-1))
     covered = merge_intervals(marked.withColumn("sign", F.lit(1)).union(sound), ["sign"])
-    return covered.agg(F.sum(F.col("sign") * (F.col("end") - F.col("start")))).first()[0] > 0
+    return bool(covered.agg(F.sum(F.col("sign") * (F.col("end") - F.col("start")))).first()[0])

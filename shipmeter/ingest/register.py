@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from shipmeter.functions.instants import parse_instant, utc_date
 from shipmeter.ingest.quarantine import Quarantine
-from shipmeter.operators.joins import fits_broadcast
 from shipmeter.operators.nested import with_computed_once
 from shipmeter.session import checkpoint
 from shipmeter.sources.pages import is_valid, node_fields, parse_search_pages
 from shipmeter.sources.tables import Table
 
+# So many fingerprints make a broadcast of about 10 MB.
+_MAX_BROADCAST_PAGES = 200_000
+
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -42,15 +44,15 @@ class PageRegister(Table):
         entries = self.read().dropDuplicates(["fingerprint"])
         matched = checkpoint(self._pages.drop("body").join(entries, "fingerprint", "left"))
         unknown = matched.where(F.col("valid").isNull())
-        first_id = unknown.agg(F.min("page_id")).first()[0]
+        new = self.fetch(unknown, *unknown.agg(F.count("*"), F.min("page_id")).first())
         known = matched.dropna(subset="valid").withColumn("is_new", F.lit(False))
-        return checkpoint(_surveyed(self.fetch(unknown, first_id)).unionByName(known))
+        return checkpoint(_surveyed(new).unionByName(known))
 
-    def fetch(self, chosen: DataFrame, first_id: int | None, *keep: str) -> DataFrame:
-        """The `chosen` pages with their bodies. Their least id lets the scan skip older files."""
+    def fetch(self, chosen: DataFrame, count: int, first_id: int | None, *keep: str) -> DataFrame:
+        """The `count` pages `chosen`, with bodies. `first_id` lets the scan skip old files."""
         chosen = chosen.select("fingerprint", *keep)
         recent = self._pages.where((F.col("page_id") >= first_id) | F.col("page_id").isNull())
-        hint = "broadcast" if fits_broadcast(chosen) else "merge"
+        hint = "broadcast" if count <= _MAX_BROADCAST_PAGES else "merge"
         return recent.join(chosen.hint(hint), "fingerprint")
 
     def enter(self, survey: DataFrame, findings: DataFrame) -> None:
