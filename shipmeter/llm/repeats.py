@@ -6,9 +6,9 @@ mostly share one, so a text falls into a few *runs* of windows.
 
 1. Only anchors are shuffled. A run whose anchor the corpus has once cannot hold a repeat.
 2. The other runs are *suspects*. Each is cut out as a *piece* and sent to the shard of the passage
-   in which its anchor first occurs. There equal pieces collapse into one, and neighbouring ones join
-   up again. The runs of a very frequent anchor are cut into single windows, which go by their own
-   content, so that no shard grows with a hot passage.
+   in which its anchor first occurs. There equal pieces collapse into one, and neighbouring ones
+   join up again. The runs of a very frequent anchor are cut into single windows, which go by their
+   own content, so that no shard grows with a hot passage.
 3. An index over the shard *clears* the windows that may stay, and the other suspects are removed.
    Nothing has to be sent back to the many copies of a passage.
 
@@ -45,17 +45,19 @@ from shipmeter.llm.corpus import (
     map_blocks,
     map_partitions,
 )
-from shipmeter.llm.grouping import with_group_totals
 from shipmeter.llm.spans import Span, merge_spans, subtract_spans
 from shipmeter.llm.words import concatenated, octets_of, split_words
+from shipmeter.operators.joins import lookup_join
 from shipmeter.session import checkpoint
 
 # Anchors are found in small blocks, for the cache's sake, and pre-aggregated over large ones.
 _HASHED_BYTES = 128 << 10
 _AGGREGATED_BYTES = 8 << 20
 
-# The anchors that first occur within this many window lengths of one text have the same home.
+# The anchors that first occur within this many window lengths of one text have the same home,
+# except that an anchor with more than so many runs has a home of its own.
 _HOME_WINDOWS = 8
+_SHARED_HOME_RUNS = 256
 
 DocumentKey = tuple[int, int]
 
@@ -149,7 +151,10 @@ Screen = Callable[[DocumentKey, Sequence, list[Run]], Iterable[Run]]
 
 
 def find_suspects(corpus: Corpus, windows: Windows) -> DataFrame:
-    """The `KEY`, `first`, `end` and `anchor` of every run whose anchor occurs again."""
+    """The `KEY`, `first`, `end` and `anchor` of every run whose anchor occurs again.
+
+    Each has its anchor's `home` and `total` of runs, and tells whether it `is_origin`, the first.
+    """
     # In a fixed order, so that a task which runs again cuts the same blocks.
     runs = map_blocks(
         corpus.keyed.select(*KEY, "text").sortWithinPartitions(*KEY),
@@ -157,11 +162,28 @@ def find_suspects(corpus: Corpus, windows: Windows) -> DataFrame:
         f"{KEY_SCHEMA}, first int, end int, anchor long, sightings int",
         _AGGREGATED_BYTES,
     )
-    # One run stands for all of a block's runs with its anchor. The others are suspects anyway.
-    lane = F.when(F.col("sightings") == 0, F.hash(*KEY, "first")).otherwise(0)
-    total = F.sum("sightings").over(Window.partitionBy("anchor", lane))
-    suspects = runs.withColumn("sightings", total).where(F.col("sightings") != 1)
-    return checkpoint(suspects.drop("sightings"))
+    # A block's first run of an anchor stands for the others, which are suspects anyway. These are
+    # dealt out at large, and learn about their anchor from a join that copes with hot keys.
+    follows = F.col("sightings") == 0
+    anchor = Window.partitionBy("anchor", F.when(follows, F.hash(*KEY, "first")))
+    place = F.struct(*KEY, "first")
+    counted = runs.select(
+        "*",
+        F.sum("sightings").over(anchor).alias("total"),
+        F.max("sightings").over(anchor).alias("most"),
+        F.min(place).over(anchor).alias("origin"),
+    )
+    stretch = F.floor(F.col("origin.first") / (_HOME_WINDOWS * windows.length))
+    passage = F.hash(*(f"origin.{name}" for name in KEY), stretch)
+    home = F.when(F.col("total") > _SHARED_HOME_RUNS, F.hash("anchor")).when(~follows, passage)
+    suspects = checkpoint(
+        counted.where(F.col("total") != 1)
+        .withColumns({"home": home, "is_origin": ~follows & (place == F.col("origin"))})
+        .drop("origin")
+    )
+    followed = suspects.where("is_origin AND most > 1").select("anchor", "home", "total")
+    followers = lookup_join(suspects.where(follows).drop("home", "total"), followed, ["anchor"])
+    return suspects.where(~follows).unionByName(followers).drop("sightings", "most")
 
 
 def with_verdicts(
@@ -174,16 +196,13 @@ def with_verdicts(
     screen: Screen | None = None,
 ) -> DataFrame:
     """The corpus with what `removed_spans` needs. Both uses of the texts share one shuffle."""
-    stretch = F.floor(F.col("first") / (_HOME_WINDOWS * windows.length))
-    home = F.xxhash64(F.min(F.struct(*KEY, stretch))).alias("home")
-    crowded = (F.count("*") > max_anchor_runs).alias("crowded")
-    placed = with_group_totals(suspects, "anchor", home, crowded)
+    placed = suspects.withColumn("crowded", F.col("total") > max_anchor_runs)
     runs = placed.groupBy(*KEY).agg(F.collect_set(F.struct(*Run._fields)).alias("runs"))
     documents = corpus.keyed.join(runs.hint("merge"), KEY, "left")
     pieces = map_blocks(
         documents,
         partial(_cut_pieces, windows, screen),
-        f"home long, anchor long, {KEY_SCHEMA}, first int, copies int, content binary",
+        f"home int, anchor long, {KEY_SCHEMA}, first int, copies int, content binary",
         _AGGREGATED_BYTES,
     )
     cleared = map_partitions(
@@ -196,7 +215,7 @@ def with_verdicts(
 
 
 def removed_spans(block: pa.RecordBatch, windows: Windows) -> Iterator[list[Span]]:
-    """For each row of `with_verdicts`, the maximal spans of units that an uncleared window covers."""
+    """For each row of `with_verdicts`, the maximal spans that uncleared windows cover."""
     for runs, cleared in zip(as_tuples(block["runs"]), as_tuples(block["cleared"])):
         repeats = subtract_spans(merge_spans(run[:2] for run in runs), merge_spans(cleared))
         yield merge_spans((first, end + windows.length - 1) for first, end in repeats)
@@ -267,7 +286,7 @@ def _cut_pieces(windows: Windows, screen: Screen | None, block: pa.RecordBatch)
         for offset in range(len(units) - tail):
             window = windows.join(units[offset : offset + windows.length])
             own = xxhash.xxh3_64_intdigest(window) >> 1
-            _collapse(pieces, own, own, Piece(document, first + offset, copies, window))
+            _collapse(pieces, own >> 32, own, Piece(document, first + offset, copies, window))
     flat = ((*key[:2], *piece.document, *piece[1:]) for key, piece in pieces.items())
     return as_columns(flat, "home", "anchor", *KEY, *Piece._fields[1:])
 

@@ -115,11 +115,9 @@ def _reference_shards(
     """For each of the most frequent anchors, the shard that holds its first run."""
     longest_run = 2 * windows.length - windows.gram
     frequent = (
-        suspects.groupBy("anchor")
-        .agg(F.count("*").alias("runs"), F.min(F.struct(*KEY, "first", "end")).alias("origin"))
-        .orderBy(F.desc("runs"), "origin")
+        suspects.where("is_origin")
+        .orderBy(F.desc("total"), *KEY, "first")
         .limit(max_words // longest_run)
-        .select("anchor", "origin.*")
     )
     wanted = frequent.groupBy(*KEY).agg(
         F.collect_list(F.struct("first", "end", "anchor")).alias("runs")
@@ -150,7 +148,9 @@ def _cut_passages(min_words: int, block: pa.RecordBatch) -> Columns:
 
 def _build_reference(passages: pa.Table) -> Columns:
     shard = _ReferenceShard()
-    rows = zip(document_keys(passages), passages["first"].to_pylist(), as_bytes(passages["content"]))
+    rows = zip(
+        document_keys(passages), passages["first"].to_pylist(), as_bytes(passages["content"])
+    )
     for document, first, content in sorted(rows):
         shard.add(document, first, content.split())
     anchors = passages["anchors"].combine_chunks().flatten().to_pylist()
@@ -158,7 +158,11 @@ def _build_reference(passages: pa.Table) -> Columns:
 
 
 def _unsettled(
-    min_words: int, references: Broadcast, document: DocumentKey, words: list[bytes], runs: list[Run]
+    min_words: int,
+    references: Broadcast,
+    document: DocumentKey,
+    words: list[bytes],
+    runs: list[Run],
 ) -> Iterator[Run]:
     by_shard = defaultdict(list)
     for run in runs:
