@@ -12,7 +12,8 @@ from html.parser import HTMLParser
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark"
-    " nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    " nobr picture q rp rt ruby s samp small source span strike strong sub sup time"
+    " tt u var wbr".split()
 )
 _NOT_TEXT = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"

@@ -118,12 +118,16 @@ def _count_grams(documents: DataFrame, order: int, buckets: int) -> np.ndarray:
         for block in blocks(batches):
             counts += np.bincount(_hashed_grams(block["text"], order, buckets)[1], None, buckets)
         firsts = range(0, buckets, _SLICE_BUCKETS)
-        yield {"first": firsts, "counts": [counts[at : at + _SLICE_BUCKETS].tobytes() for at in firsts]}
+        yield {
+            "first": firsts, "counts": [counts[at : at + _SLICE_BUCKETS].tobytes() for at in firsts]
+        }
 
     schema = "first int, counts binary"
     partial_counts = map_partitions(Corpus(documents).rows.select("text"), count, schema)
     totals = np.zeros(buckets, np.int64)
-    for first, counts in map_partitions(partial_counts.repartition("first"), _add, schema).collect():
+    for first, counts in map_partitions(
+        partial_counts.repartition("first"), _add, schema
+    ).collect():
         totals[first : first + _SLICE_BUCKETS] = np.frombuffer(counts, np.int64)
     return totals
 

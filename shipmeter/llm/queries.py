@@ -1,4 +1,4 @@
-"""Each operator applied to a folder of Parquet tables, with its result reduced to counts and digests.
+"""Each operator on a folder of Parquet tables, with its result reduced to counts and digests.
 
 The digests let two runs be compared without storing the texts. The tables are `documents`
 (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and `pages`
