@@ -92,8 +92,11 @@ class _Text:
             before = totals[-1]
         return np.sort(np.concatenate(edges))
 
-    def _is_seed(self, positions: np.ndarray) -> np.ndarray:
-        return (self._keys[positions] & 1 > self._keys[positions - 1] & 1) & (positions > 0)
+    def _seeds_among(self, positions: np.ndarray) -> np.ndarray:
+        after_large = positions.compress(
+            (self._keys.take(positions - 1) & 1 == 0) & (positions > 0)
+        )
+        return after_large.compress(self._keys.take(after_large) & 1)
 
     def _find_seeds(self) -> np.ndarray:
         seeds, count = self._zeros(self._size // 2, self._integer), 0
@@ -134,11 +137,12 @@ class _Text:
         """Rank the stretches from each seed to the next, with one name for equal ones."""
         names, distinct, previous = self._zeros(len(seeds), self._integer), 0, self._size
         parts = self._slices(len(seeds))
-        unsorted = ((seeds[part], np.full_like(seeds[part], _UNKNOWN)) for part in parts)
+        unsorted = (seeds[part] for part in parts)
         for positions, _ in self._induce(unsorted, (), measured=False):
-            positions = positions[self._is_seed(positions)]
+            positions = self._seeds_among(positions)
             if len(positions):
-                numbers = np.searchsorted(seeds, positions.astype(seeds.dtype))
+                numbers, by_place = np.empty(len(positions), np.int64), stable_order(positions)
+                numbers[by_place] = np.searchsorted(seeds, positions[by_place])
                 ends = np.where(
                     numbers + 1 < len(seeds), seeds.take(numbers + 1, mode="clip"), self._size
                 )
@@ -151,10 +155,10 @@ class _Text:
         return names, distinct
 
     def _induce(
-        self, unsorted: Iterable[Block], ascending: Iterable[Block], measured: bool
+        self, unsorted: Iterable[np.ndarray], ascending: Iterable[Block], measured: bool
     ) -> Iterator[Block]:
         """All suffixes in descending order, as far as the order of the given seeds tells."""
-        last = np.array([self._size - 1]), np.array([_UNKNOWN])
+        last = np.array([self._size - 1])
         rising = self._sweep(chain([last], unsorted), ascending, False, measured)
         large = (tuples[1:].compress(tuples[0] & 1 == 0, axis=1) for tuples in rising)
         for tuples in self._sweep((), self._reversed(large, self._size), True, measured):
@@ -171,7 +175,11 @@ class _Text:
             yield positions[:count][::-1][part], prefixes[: count + 1][::-1][part]
 
     def _sweep(
-        self, unsorted: Iterable[Block], ordered: Iterable[Block], descending: bool, measured: bool
+        self,
+        unsorted: Iterable[np.ndarray],
+        ordered: Iterable[Block],
+        descending: bool,
+        measured: bool,
     ) -> Iterator[np.ndarray]:
         """The given suffixes and those that they induce, in order, as blocks of tuples.
 
@@ -181,15 +189,14 @@ class _Text:
         edges = self._top_key + 1 - self._edges[::-1] if descending else self._edges
         queue = spill.SpillQueue(edges, self._integer, self._memory_bytes // 2, self._block)
 
-        def enter(positions: np.ndarray, prefixes: np.ndarray) -> int:
-            priorities = self._priorities(positions, descending)
-            tuples = np.stack([priorities, positions, prefixes])
-            queue.push(tuples.take(stable_order(priorities), axis=1))
-            return priorities.max()
+        def enter(positions: np.ndarray, prefixes: np.ndarray | int = _UNKNOWN) -> int:
+            tuples = self._tuples(self._priorities(positions, descending), positions, prefixes)
+            queue.push(tuples)
+            return tuples[0, -1]
 
         with closing(queue):
-            for block in unsorted:
-                enter(*block)
+            for positions in unsorted:
+                enter(positions[stable_order(self._priorities(positions, descending))])
             entering, entered, previous = starmap(enter, ordered), 0, self._size
             while True:
                 while entered < queue.next_limit():
@@ -212,8 +219,15 @@ class _Text:
                 queue.push(self._predecessors(tuples, floor, descending, measured))
                 yield tuples
 
+    def _tuples(
+        self, priorities: np.ndarray, positions: np.ndarray, prefixes: np.ndarray | int = _UNKNOWN
+    ) -> np.ndarray:
+        tuples = np.empty((3, len(positions)), self._integer)
+        tuples[0], tuples[1], tuples[2] = priorities, positions, prefixes
+        return tuples
+
     def _priorities(self, positions: np.ndarray, descending: bool) -> np.ndarray:
-        keys = self._keys.take(positions).astype(np.int64)
+        keys = self._keys.take(positions).astype(self._integer)
         return self._top_key - keys if descending else keys
 
     def _predecessors(
@@ -228,9 +242,7 @@ class _Text:
         priorities = self._priorities(positions - 1, descending)
         sources = np.flatnonzero((priorities & 1 == 0) & (priorities >= floor) & (positions > 0))
         sources = sources[stable_order(priorities[sources])]
-        induced = np.stack(
-            [priorities[sources], positions[sources] - 1, np.full_like(sources, _UNKNOWN)]
-        )
+        induced = self._tuples(priorities.take(sources), positions.take(sources) - 1)
         if measured:
             later = np.flatnonzero(~changes(induced[0]))
             narrow = prefixes.astype(np.min_scalar_type(self._max_prefix))
@@ -246,7 +258,7 @@ class _Text:
             priorities = self._priorities(positions - 1, descending)
             inside = np.flatnonzero((priorities & 1 == 0) & (priorities < limit) & (positions > 0))
             positions = positions[inside] - 1
-            layers.append(np.stack([priorities[inside], positions, np.full_like(inside, _UNKNOWN)]))
+            layers.append(self._tuples(priorities[inside], positions))
             parents.append(first + inside)
             first, count = count, count + len(inside)
 
@@ -289,7 +301,7 @@ def _order_of_chains(roots: np.ndarray, added: np.ndarray, parents: np.ndarray)
     pointers = np.where(is_root, np.cumsum(is_root) - 1, parents - len(roots) + len(used))
     pointers = np.append(np.arange(len(used)), pointers)
     ties = np.append(used, np.full(len(added), len(roots)))
-    keys = np.append(roots[used], added) * (len(roots) + 1) + ties
+    keys = np.append(roots[used], added).astype(np.int64) * (len(roots) + 1) + ties
     while True:
         distinct, ranks = np.unique(keys, return_inverse=True)
         if len(distinct) == len(keys):

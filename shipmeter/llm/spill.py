@@ -59,9 +59,11 @@ class SpillQueue:
 
     def push(self, tuples: np.ndarray) -> None:
         """Add at most a block of tuples, sorted by priority."""
-        bands = np.searchsorted(self._edges, tuples[0], "right") - 1
-        firsts = run_starts(bands).tolist()
-        for band, first, end in zip(bands[firsts].tolist(), firsts, [*firsts[1:], len(bands)]):
+        firsts = run_starts(tuples[0])
+        bands = np.searchsorted(self._edges, tuples[0, firsts], "right") - 1
+        opening = run_starts(bands)
+        bands, firsts = bands[opening].tolist(), firsts[opening].tolist()
+        for band, first, end in zip(bands, firsts, [*firsts[1:], None]):
             if band not in self._held:
                 self._held[band] = deque()
                 heapq.heappush(self._bands, band)
@@ -79,7 +81,7 @@ class SpillQueue:
             count += chunks[-1].shape[1]
         if not segments and not held:
             del self._held[heapq.heappop(self._bands)], self._segments[band]
-        return band, np.concatenate(chunks, axis=1, dtype=np.int64)
+        return band, _joined(chunks)
 
     def close(self) -> None:
         """Give back the disk space."""
@@ -92,7 +94,7 @@ class SpillQueue:
         while held and count < self._block:
             chunks.append(held.popleft())
             count += chunks[-1].shape[1]
-        joined = np.concatenate(chunks, axis=1)
+        joined = _joined(chunks)
         self._held_bytes -= joined.nbytes
         return joined
 
@@ -119,3 +121,7 @@ class SpillQueue:
                 self._file.readinto(stored)
                 values += stored.astype(self._dtype)
         return tuples
+
+
+def _joined(chunks: list[np.ndarray]) -> np.ndarray:
+    return chunks[0] if len(chunks) == 1 else np.concatenate(chunks, axis=1)
