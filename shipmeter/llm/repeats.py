@@ -165,10 +165,12 @@ def find_suspects(corpus: Corpus, windows: Windows) -> DataFrame:
     # A block's first run of an anchor stands for the others, which are suspects anyway. These are
     # dealt out at large, and learn about their anchor from a join that copes with hot keys.
     follows = F.col("sightings") == 0
-    anchor = Window.partitionBy("anchor", F.when(follows, F.hash(*KEY, "first")))
-    place = F.struct(*KEY, "first")
-    counted = runs.select(
-        "*",
+    lane = F.when(follows, F.hash(*KEY, "first"))
+    anchor, place = Window.partitionBy("anchor", "lane"), F.struct(*KEY, "first")
+    # Left to the window, the shuffle would carry `place` as well as the columns that make it up.
+    dealt = runs.withColumn("lane", lane).repartition("anchor", "lane")
+    counted = dealt.select(
+        *runs.columns,
         F.sum("sightings").over(anchor).alias("total"),
         F.max("sightings").over(anchor).alias("most"),
         F.min(place).over(anchor).alias("origin"),
