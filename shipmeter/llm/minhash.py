@@ -63,15 +63,20 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return gram_hashes(padded, width)[ranges(firsts[:-1], counts)], counts
 
 
+def shingle_sets(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a shingle and the number of a text that has it, ordered by shingle."""
+    order = stable_order(np.unique(shingles, return_inverse=True)[1])
+    shingles, texts = shingles[order], owners(counts)[order]
+    distinct = changes(shingles) | changes(texts)
+    return shingles[distinct], texts[distinct]
+
+
 def jaccard_matrix(
     shingles: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
     """The Jaccard similarity of the shingle sets of the `left` texts with those of the `right`."""
-    numbers = np.unique(shingles, return_inverse=True)[1]
-    order = stable_order(numbers)
-    numbers, texts = numbers[order], owners(counts)[order]
-    distinct = changes(numbers) | changes(texts)
-    numbers, texts = numbers[distinct], texts[distinct]
+    shingles, texts = shingle_sets(shingles, counts)
+    numbers = np.cumsum(changes(shingles))
     sizes = np.bincount(texts, minlength=len(counts))
 
     shared = np.bincount(numbers)[numbers] > 1

@@ -9,9 +9,12 @@
 5. A tile returns each text's number of links and a spanning forest; classes are its components.
 
 A pair belongs to one tile only, so it is counted once however many bands it shares. Pairs never
-become rows. Counting all links within a huge group of near copies still takes a tile for each two
-of its cells. Where only classes are wanted, a tree of tiles joins such a group first, and the tiles
-within it are then left out.
+become rows.
+
+A huge group of near copies would take a tile for each two of its cells, so it is gathered into a
+*family* first. Its tight members are all linked, and only need counting. Where only classes are
+wanted, a tree of tiles joins the whole family instead. Either way the tiles within what has been
+joined are left out, and every other text is compared as usual.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.llm.corpus import KEY, KEY_SCHEMA, NULL_ID, Columns, Corpus, map_blocks, map_groups
+from shipmeter.llm.families import find_families
 from shipmeter.llm.grouping import with_group_totals
 from shipmeter.llm.minhash import Banding, jaccard_matrix, shingles_of
 from shipmeter.operators.graphs import connected_components
@@ -128,24 +132,34 @@ class _Join:
         shared = checkpoint(with_group_totals(members, "bucket", size, having=F.col("size") > 1))
         homes = shared.groupBy(*KEY, "n_copies", "places").agg(
             F.max(F.struct("size", "bucket")).bucket.alias("home"),
-            F.lit(None).cast(f"struct<{KEY_SCHEMA}>").alias("component"),
+            F.lit(None).cast("long").alias("component"),
         )
         cells = self._cut_into_cells(homes)
         candidates = corpus.keyed.join(cells.hint("merge"), KEY, "left_semi").select(*KEY, "text")
         candidates = candidates.dropDuplicates(KEY)
 
-        crowded = cells.where(F.col("parts") > _TREE_DEGREE)
-        if all_links or crowded.isEmpty():
+        if _crowded(cells).isEmpty():
             return self._verify(candidates, _routes_by_bucket(shared, cells))
         candidates = checkpoint(candidates)
-        scouted = self._verify(candidates, _routes_by_tree(crowded))
-        large = with_group_totals(
-            _components(scouted), "component", size, having=F.col("size") >= self.cell_size
-        )
-        joined = homes.drop("component").join(large.drop("size"), KEY, "left")
-        home = F.when(F.col("component").isNull(), F.col("home")).otherwise(F.xxhash64("component"))
-        cells = self._cut_into_cells(joined.withColumn("home", home))
-        return union_all(scouted, self._verify(candidates, _routes_by_bucket(shared, cells)))
+        homes = self._gather_families(candidates, cells.select(homes.columns), shared)
+        known, joined = _join_tight(homes) if all_links else self._join_by_tree(candidates, homes)
+        homes = homes.drop("component").join(joined, KEY, "left")
+        cells = self._cut_into_cells(homes.withColumn("home", F.coalesce("component", "home")))
+        return union_all(known, self._verify(candidates, _routes_by_bucket(shared, cells)))
+
+    def _gather_families(self, texts: DataFrame, homes: DataFrame, shared: DataFrame) -> DataFrame:
+        """Move each family from its many buckets into one home, and mark its `tight` members."""
+        large = shared.where(F.col("size") * F.col("places") > self.cell_size)
+        families = find_families(texts, homes, large, self.width, self.threshold)
+        moved = homes.join(families, KEY, "left").withColumn("home", F.coalesce("family", "home"))
+        return checkpoint(moved.drop("family"))
+
+    def _join_by_tree(self, texts: DataFrame, homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The verdicts of a tree of tiles in each crowded home, and the large components found."""
+        verdicts = self._verify(texts, _routes_by_tree(_crowded(self._cut_into_cells(homes))))
+        size, is_large = F.count("*").alias("size"), F.col("size") >= self.cell_size
+        large = with_group_totals(_components(verdicts), "component", size, having=is_large)
+        return verdicts, large.select(*KEY, F.xxhash64("component").alias("component"))
 
     def _cut_into_cells(self, homes: DataFrame) -> DataFrame:
         """Give each text its `cell`, which is one `part` of the `parts` of its home."""
@@ -174,6 +188,23 @@ def _cell(part: Column) -> Column:
     return F.xxhash64("home", part)
 
 
+def _crowded(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("parts") > _TREE_DEGREE)
+
+
+def _join_tight(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The verdicts among each family's tight members, which are all linked, and their component."""
+    tight = with_group_totals(
+        homes.where("tight"),
+        "home",
+        F.sum("n_copies").alias("n_rows"),
+        F.min(F.struct(*KEY)).alias("root"),
+    )
+    verdicts = tight.select(*KEY, (F.col("n_rows") - F.col("n_copies")).alias("n_near"), "root")
+    verdicts = checkpoint(verdicts)
+    return verdicts, verdicts.select(*KEY, F.xxhash64("root").alias("component"))
+
+
 def _routes_by_tree(cells: DataFrame) -> DataFrame:
     part = F.col("part")
     neighbours = F.array(F.floor((part - 1) / 2), 2 * part + 1, 2 * part + 2)
@@ -182,20 +213,21 @@ def _routes_by_tree(cells: DataFrame) -> DataFrame:
 
 
 def _routes_by_bucket(shared: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cells with which each text shares a bucket.
-
-    If a bucket has members of only one known component, these need not meet each other again.
-    """
+    """The cells with which each text shares a bucket, except those of its own component."""
     component = F.col("component")
     settled = with_group_totals(
         shared.select(*KEY, "bucket").join(cells.select(*KEY, "n_copies", "cell", component), KEY),
         "bucket",
-        F.collect_set("cell").alias("all"),
+        F.collect_set(F.struct("cell", component)).alias("all"),
         F.collect_set(F.when(component.isNull(), F.col("cell"))).alias("loose"),
         (F.min(component) == F.max(component)).alias("one_component"),
     )
-    wanted = F.when(component.isNotNull() & F.col("one_component"), F.col("loose"))
-    partners = F.flatten(F.collect_set(wanted.otherwise(F.col("all"))))
+    wanted = (
+        F.when(component.isNull(), F.col("all.cell"))
+        .when(F.col("one_component"), F.col("loose"))
+        .otherwise(F.filter("all", lambda other: ~other.component.eqNullSafe(component)).cell)
+    )
+    partners = F.flatten(F.collect_set(wanted))
     return settled.groupBy(*KEY, "n_copies", "cell").agg(
         F.array_distinct(partners).alias("partners")
     )

@@ -1,10 +1,13 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from shipmeter.llm.minhash import Banding, shingles_of
+from shipmeter.llm import near_duplicates
+from shipmeter.llm.families import closeness, core_of
+from shipmeter.llm.minhash import Banding, jaccard_matrix, shingles_of
 from shipmeter.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm import texts
 
@@ -58,6 +61,58 @@ def test_joining_large_groups_first_gives_the_same_classes(spark, documents):
     assert set(texts.by_id(kept)) == {head for head, _ in brute_force(documents).values()}
 
 
+def test_no_pair_is_less_similar_than_both_floors():
+    random = Random(4)
+    original = texts.prose(random, 150)
+    group = pa.array([*(edited(random, original, at % 6) for at in range(200)), "", None])
+    rows = np.arange(len(group))
+    _, floors = closeness(group, 5, core_of(group, 5))
+    similarity = jaccard_matrix(*shingles_of(group, 5), rows, rows)
+    assert (similarity >= np.minimum.outer(floors, floors)).all()
+    assert 0 < (floors >= 0.8).sum() < 200
+
+
+def test_two_families_that_share_buckets_count_each_link_once(spark, no_broadcasts):
+    random = Random(5)
+    original = texts.prose(random, 150)
+    variants = original, edited(random, original, 3)
+    group = [edited(random, text, at % 3) for text in variants for at in range(75)]
+    documents = list(enumerate([*group, *group[:20]]))
+    result = similarity_classes(texts.table(spark, documents), cell_size=8)
+    assert texts.by_id(result, "class_id", "n_links") == brute_force(documents)
+
+
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """How many texts each pass of comparisons has shuffled."""
+    counts, map_groups = [], near_duplicates.map_groups
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    return counts
+
+
+@pytest.fixture
+def huge_group(spark):
+    random = Random(6)
+    original = texts.prose(random, 120)
+    return texts.table(spark, [(at, edited(random, original, 1)) for at in range(1000)])
+
+
+def test_counting_the_links_of_a_huge_group_takes_linear_work(huge_group, sent_to_tiles):
+    result = similarity_classes(huge_group, cell_size=16)
+    assert texts.counted(result, "class_id", "n_links") == {(0, 999): 1000}
+    assert sum(sent_to_tiles) <= 2 * 1000
+
+
+def test_keeping_one_of_a_huge_group_takes_linear_work(huge_group, sent_to_tiles):
+    assert set(texts.by_id(drop_near_duplicates(huge_group, cell_size=16))) == {0}
+    assert sum(sent_to_tiles) <= 4 * 1000
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c d"), (None, "a b"), (None, "e f"), (2, "C D")]
     result = similarity_classes(texts.table(spark, rows))
