@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -94,7 +95,7 @@ def _bracketed(names: str) -> str:
 
 _NAME = "|".join(_DIGITS)
 _DOT_NAMES = "dot|punkt|punto"
-_DOT = rf"{_bracketed(_DOT_NAMES + '|point|[.]')}| (?:{_DOT_NAMES}) |_dot_"
+_DOT = rf"{_bracketed(_DOT_NAMES + '|point|[.]')}| (?:{_DOT_NAMES}) |_dot_|-dot-"
 _AT = rf"{_bracketed('at|arroba|arobase|@')}| (?:arroba|arobase|@) |_at_"
 
 # "un" is mostly an article, so it is a digit only beside another digit's name, a dot or a plus.
@@ -102,6 +103,12 @@ _AFTER_NAME = "|".join(rf"(?<=\b{name}[ -]un)" for name in _DIGITS)
 _SURE_NAME = "|".join(name for name in _DIGITS if name != "un")
 _DIGIT = rf"{_SURE_NAME}|un(?:(?=[ -](?:{_NAME})\b|\.\w)|(?<=[.+]un)|{_AFTER_NAME})"
 
+# Character references of HTML, and the percent escapes of a plus, a dot and an at sign.
+ESCAPES = Transducer(
+    re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);|%(2[bBeE]|40)"),
+    lambda match: chr(int(match[1], 16)) if match[1] else html.unescape(match[0]),
+)
+
 # Invisible characters vanish; wide, styled and borrowed ones become ASCII. Accented letters stay.
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda m: _plain_character(m[0]))
 
@@ -116,7 +123,9 @@ def _separator(match: re.Match) -> str:
 
 SEPARATORS = Transducer(
     re.compile(
-        rf"(?=[ _\[({{<p])(?:(?P<at>{_AT}| at (?=[a-z0-9.-]{{1,63}}+(?:{_DOT})))|(?P<dot>{_DOT})"
+        rf"(?=[ _\[({{<p-])(?:(?P<at>{_AT}| at (?=[a-z0-9.-]{{1,63}}+(?:{_DOT}))"
+        r"|-at-(?=[a-z0-9-]{1,63}-dot-))"
+        rf"|(?P<dot>{_DOT}| \. (?=[a-z0-9]))"
         r"|(?P<bare> at (?=[a-z0-9-]{1,63}+\.[a-z]))"
         rf"|(?P<plus>\bplus (?=[0-9]|(?:{_NAME})\b)))"
     ),
@@ -138,4 +147,12 @@ SPELLED_DIGITS = Transducer(
     lower=True,
 )
 
-DISGUISES = (HOMOGLYPHS, SEPARATORS, LETTERS_AS_DIGITS, SPELLED_DIGITS)
+# Numbers as they are read aloud: "double five", and "oh" for a zero before another digit's name.
+_REPEATS = {"double": 2, "triple": 3}
+SPOKEN_DIGITS = Transducer(
+    re.compile(rf"\b(?:(double|triple) (oh|{_NAME})\b|oh(?=(?: oh)?[ -](?:{_NAME})\b))"),
+    lambda match: " ".join([(match[2] or "oh").replace("oh", "zero")] * _REPEATS.get(match[1], 1)),
+    lower=True,
+)
+
+DISGUISES = (ESCAPES, HOMOGLYPHS, SPOKEN_DIGITS, SEPARATORS, LETTERS_AS_DIGITS, SPELLED_DIGITS)

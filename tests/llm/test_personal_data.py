@@ -65,6 +65,13 @@ def test_plain_finds_are_those_of_the_plain_patterns(text):
         ("card", "quatre" + " un" * 15),
         ("phone", "plus one, two zero two 555 zero one four three"),
         ("phone", "+49 drei null 23125 eins zwei fünf"),
+        ("phone", "plus one two oh two triple five oh one four three"),
+        ("phone", "plus double four double seven double oh nine double oh one two three"),
+        ("email", "&#106;o&#x40;example&period;org"),
+        ("email", "jo%40example%2Eorg"),
+        ("email", "jo-at-example-dot-org"),
+        ("email", "jo @ example . org"),
+        ("ip", "192 . 0 . 2 . 7"),
     ],
 )
 def test_disguised_identifiers_map_back_to_their_source(kind, disguise):
@@ -80,6 +87,9 @@ def test_disguised_identifiers_map_back_to_their_source(kind, disguise):
         "Meet me at noon. Bring one or two dots.",
         "See us at example.org",
         "3 @ 4.50",
+        "See stay-at-home.example.org",
+        "Look at this . Then go",
+        "Oh one more double room, 100%40 times &#1114112; &#x1;",
         "un 111111111111117",
     ],
 )
