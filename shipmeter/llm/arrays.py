@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# So many values in a row share one galloping cursor.
+_LANE = 8
+
 
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; the first one does."""
@@ -65,3 +68,38 @@ def gram_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]
     """The places where `width` elements fit within one stretch, and the stretch of each."""
     counts = np.maximum(np.diff(bounds) - width + 1, 0)
     return ranges(bounds[:-1], counts), owners(counts)
+
+
+def common_places(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two rising arrays of distinct integers have the values that they share.
+
+    Each value of the shorter array gallops on through the longer one from where the value before it
+    landed. So that NumPy can do this, the shorter array is cut into lanes that advance together.
+    """
+    if len(first) > len(second):
+        return common_places(second, first)[::-1]
+    fenced = np.append(second, np.iinfo(np.int64).max)
+    places = np.empty(len(first), np.int64)
+    places[::_LANE] = np.searchsorted(second, first[::_LANE])
+    for turn in range(1, min(_LANE, len(first))):
+        wanted = first[turn::_LANE]
+        places[turn::_LANE] = _gallop(fenced, wanted, places[turn - 1 :: _LANE][: len(wanted)])
+    shared = np.flatnonzero((fenced[places] == first) & (places < len(second)))
+    return shared, places[shared]
+
+
+def _gallop(values: np.ndarray, wanted: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first place from each start with at least the wanted value: double steps, then halve."""
+    low, high, step = starts.copy(), starts.copy(), 1
+    pending = np.flatnonzero(values[high] < wanted)
+    while len(pending):
+        low[pending] = high[pending] + 1
+        high[pending] = np.minimum(high[pending] + step, len(values) - 1)
+        pending, step = pending[values[high[pending]] < wanted[pending]], 2 * step
+    pending = np.flatnonzero(low < high)
+    while len(pending):
+        middle = (low[pending] + high[pending]) >> 1
+        short = values[middle] < wanted[pending]
+        low[pending[short]], high[pending[~short]] = middle[short] + 1, middle[~short]
+        pending = pending[low[pending] < high[pending]]
+    return low

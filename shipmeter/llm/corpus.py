@@ -124,6 +124,23 @@ def map_groups(
     )
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    compute: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """`map_groups` over two tables, which may have a common origin. Either side can be empty."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+    equip_executors(left.sparkSession)
+    ours, theirs = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return ours.cogroup(theirs).applyInArrow(
+        lambda first, second: pa.Table.from_pydict(compute(first, second), arrow_schema), fields
+    )
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:

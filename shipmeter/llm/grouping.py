@@ -1,11 +1,17 @@
-"""Aggregates handed back to the rows of their group, however large the group is."""
+"""Working on groups of rows without holding one in memory, however large it is."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shipmeter.llm.corpus import KEY
+from shipmeter.llm.corpus import KEY, Columns, as_columns, map_partitions
 from shipmeter.operators.joins import even_pieces
 
 
@@ -23,3 +29,41 @@ def with_group_totals(
         groups = groups.where(having)
     repeated = groups.withColumn("_salt", F.explode("_salt"))
     return salted.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    compute: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The keys of each group with every row of `schema` that `compute` makes of the group.
+
+    It is given the rows one by one and in `order`, as tuples of `order` and `values`. Unlike
+    `map_groups`, this holds no group whole and sends many small ones to Python in a batch.
+    """
+    key_schema = (f"{key} {kind}" for key, kind in rows.select(*keys).dtypes)
+    schema = ", ".join([*key_schema, schema])
+    names, width = StructType.fromDDL(schema).names, len(keys)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        results, batch_ended = [], False
+
+        def records() -> Iterator[tuple[tuple, tuple]]:
+            nonlocal batch_ended
+            for batch in batches:
+                columns = [column.to_pylist() for column in batch.columns]
+                yield from zip(zip(*columns[:width]), zip(*columns[width:]))
+                batch_ended = True
+
+        for key, group in groupby(records(), itemgetter(0)):
+            results += [(*key, *result) for result in compute(map(itemgetter(1), group))]
+            if batch_ended:
+                yield as_columns(results, *names)
+                results, batch_ended = [], False
+        yield as_columns(results, *names)
+
+    dealt = rows.select(*keys, *order, *values).repartition(*keys)
+    return map_partitions(dealt.sortWithinPartitions(*keys, *order), run, schema)

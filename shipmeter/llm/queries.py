@@ -1,33 +1,41 @@
 """Each operator on a folder of Parquet tables, with its result reduced to counts and digests.
 
 The digests let two runs be compared without storing the texts. The tables are `documents`
-(doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and `pages`
-(page_id, url, html).
+(doc_id, text, lang, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.llm.classifier_chain import ClassifierChain
+from shipmeter.llm.conversation_repair import audit_report, repair_conversations
 from shipmeter.llm.decontamination import find_benchmark_passages
+from shipmeter.llm.grouping import stream_groups
 from shipmeter.llm.html_extraction import extract_main_text, fit_extractor
 from shipmeter.llm.line_dedup import remove_repeated_lines
 from shipmeter.llm.near_duplicates import similarity_classes
 from shipmeter.llm.packing import pack_pieces
 from shipmeter.llm.personal_data import KINDS, find_personal_data
 from shipmeter.llm.quality import fit_likelihood_ratios, judge_quality, trusted_documents
+from shipmeter.llm.source_divergence import count_terms, overused_terms, source_distances
 from shipmeter.llm.substring_dedup import remove_repeated_passages
 from shipmeter.llm.suffix_array_dedup import remove_repeated_bytes
 from shipmeter.llm.tokens import tokenize_into_pieces
 from shipmeter.llm.toxicity import fit_toxicity_chain, score_toxicity
+from shipmeter.llm.vector_search import quantised, top_inner_products
+from shipmeter.operators.joins import join_null_safe
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
+QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -158,6 +166,52 @@ def toxicity_chain(spark: SparkSession, folder: str) -> ClassifierChain:
     return fit_toxicity_chain(_texts(spark, folder), labels, ["spam", "toxic"])
 
 
+def conversation_audit(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults and edits, and a digest of its repaired `role:text` lines.
+
+    A digest cannot be put together from parts, so the segments of a long conversation pass through
+    it one after the other.
+    """
+
+    def digest(transcripts: Iterable[tuple[int, str]]) -> Iterator[tuple[str]]:
+        running = hashlib.sha256()
+        for number, text in enumerate(text for _, text in transcripts if text):
+            running.update((f"\n{text}" if number else text).encode())
+        yield (running.hexdigest(),)
+
+    kept = F.filter("edits", lambda one: one.edit != "D")
+    lines = F.transform(kept, lambda one: F.concat_ws(":", one.role, one.text))
+    segments = repair_conversations(turns).withColumn("lines", F.array_join(lines, "\n"))
+    long = segments.where(~F.col("whole"))
+    streamed = stream_groups(long, ["conv_id"], ["segment"], ["lines"], digest, "streamed string")
+    hashed = segments.withColumn("direct", F.when(F.col("whole"), F.sha2("lines", 256)))
+    report = audit_report(hashed, F.max("direct").alias("direct"))
+    return (
+        join_null_safe(report, streamed.hint("merge"), ["conv_id"], "left")
+        .withColumn("repaired_sha256", F.coalesce("direct", "streamed"))
+        .drop("direct", "streamed")
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's distance to every other of its language, and its 50 most overused terms."""
+
+    def part(name: str, rows: DataFrame, item: str, value: str) -> DataFrame:
+        named = F.lit(name).alias("part"), F.col(item).alias("item"), F.col(value).alias("value")
+        return rows.select("lang", "source", *named, "rank")
+
+    terms = count_terms(read_table(spark, folder, "documents"))
+    pairs = part("pair", source_distances(terms), "other", "distance")
+    return pairs.union(part("term", overused_terms(terms), "term", "excess"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding, in steps of 1/1024."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding").alias("vector"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

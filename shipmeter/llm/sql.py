@@ -116,3 +116,62 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM split LEFT JOIN totals USING (doc_id)
 WHERE item IS NULL
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH filled AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), tokens AS MATERIALIZED (
+    SELECT document, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM filled
+), kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5)
+        // sum(count(*) + 5) OVER (PARTITION BY lang) AS lang_share
+    FROM tokens GROUP BY lang, term HAVING count(DISTINCT document) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM filled
+), dense AS MATERIALIZED (
+    SELECT lang, source, term, lang_share, count(document) AS occurrences,
+        1 + 1000000000::HUGEINT * (count(document) + 5)
+            // sum(count(document) + 5) OVER (PARTITION BY lang, source) AS own_share
+    FROM sources JOIN kept USING (lang) LEFT JOIN tokens USING (lang, source, term)
+    GROUP BY lang, source, term, lang_share
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum(abs(ours.own_share - theirs.own_share)), 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN dense ours ON ours.lang = a.lang AND ours.source = a.source
+    LEFT JOIN dense theirs
+        ON theirs.lang = b.lang AND theirs.source = b.source AND theirs.term = ours.term
+    GROUP BY a.lang, a.source, b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, own_share - lang_share
+    FROM dense WHERE occurrences > 0 AND own_share > lang_share
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT asked.vec_id AS query_id, found.vec_id, coalesce(
+        list_sum([pair[1] * pair[2] FOR pair IN list_zip(asked.vector, found.vector)]), 0) AS score
+    FROM vectors asked JOIN vectors found ON asked.vec_id <> found.vec_id
+    WHERE asked.vec_id % 100 = 0
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score::BIGINT AS score
+FROM scores
+QUALIFY rank <= 10
+"""

@@ -23,11 +23,19 @@ def documents(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["near_duplicate_classes", "repeated_passages", "repeated_lines", "benchmark_overlap"]
+    "name",
+    [
+        "near_duplicate_classes",
+        "repeated_passages",
+        "repeated_lines",
+        "benchmark_overlap",
+        "source_divergence",
+        "nearest_embeddings",
+    ],
 )
 def test_query_matches_its_sql(spark, data_dir, name):
     database, folder = duckdb.connect(), data_dir / "sf0.01"
-    for table in ("documents", "benchmark"):
+    for table in ("documents", "benchmark", "embeddings"):
         database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     expected = database.sql(getattr(sql, name.upper()))
     result = getattr(queries, name)(spark, str(folder))
