@@ -59,17 +59,16 @@ def top_inner_products(
     size, width = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     block_rows = max(1, block_values // max(width or 0, k))
     shards = _by_length(_usable(vectors), math.ceil(size / block_rows))
-    asked = checkpoint(_usable(queries).distinct().withColumn("_variant", F.hash("vector")))
+    unbeaten = {"to_beat": F.lit(_LOWEST_SCORE), "id_to_beat": F.lit(NULL_ID)}
+    opening = {"_variant": F.hash("vector"), "shard": F.lit(0)}
+    asked = checkpoint(_usable(queries).distinct().withColumns(opening))
 
     def search(visits: DataFrame) -> DataFrame:
         return _search(visits, shards, k, skip_own, block_rows)
 
-    unbeaten = {"to_beat": _LOWEST_SCORE, "id_to_beat": NULL_ID}
-    opening = {name: F.lit(value) for name, value in {"shard": 0, **unbeaten}.items()}
-    first_hits = checkpoint(search(asked.withColumns(opening)))
-
-    challenged = asked.join(_last_places(first_hits, k).hint("merge"), KEY, "left")
-    challenged = challenged.withColumns({n: F.coalesce(n, opening[n]) for n in unbeaten})
+    first_hits = checkpoint(search(asked.withColumns(unbeaten)))
+    challenged = asked.drop("shard").join(_last_places(first_hits, k).hint("merge"), KEY, "left")
+    challenged = challenged.withColumns({n: F.coalesce(n, unbeaten[n]) for n in unbeaten})
     hits = first_hits.union(search(_visits_in_reach(checkpoint(challenged), shards)))
     return top_per_group(hits, KEY, [F.desc("score"), F.asc("hit")], k, "rank").select(
         F.nullif("_id", F.lit(NULL_ID)).alias("query_id"),
