@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmeter.operators.sketches import HASH, PIECES, KeyFilter, heavy_hitters
 from shipmeter.session import checkpoint, shuffle_partitions
 
 # What a row costs in a broadcast hash table beyond the text of its values.
@@ -36,6 +37,35 @@ def lookup_join(
     return salted_join(facts, lookup, on, how)
 
 
+class SparseLookup:
+    """A lookup that many facts have no row in, prepared once for any number of inner joins.
+
+    If it is too large to broadcast, a Bloom filter of its keys drops such facts before the shuffle.
+    Given `all_facts`, of which the facts of each join are a part, the joins also share one search
+    for hot keys.
+    """
+
+    def __init__(
+        self, rows: DataFrame, on: Sequence[str], all_facts: DataFrame | None = None
+    ) -> None:
+        self._rows, self._on = rows, list(on)
+        self._filter = self._hot = None
+        if not fits_broadcast(rows):
+            self._rows = checkpoint(rows)
+            self._filter = KeyFilter(self._rows, on)
+            if all_facts is not None:
+                self._hot = _hot_keys(self._screened(all_facts), on)
+
+    def join(self, facts: DataFrame) -> DataFrame:
+        """Each fact once for each row of the lookup with its key."""
+        if self._filter is None:
+            return facts.join(F.broadcast(self._rows), self._on)
+        return salted_join(self._screened(facts), self._rows, self._on, hot=self._hot)
+
+    def _screened(self, facts: DataFrame) -> DataFrame:
+        return self._filter.screen(facts) if _hash_alike(facts, self._rows, self._on) else facts
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = _broadcast_limit(rows.sparkSession)
@@ -54,24 +84,30 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join that deals each hot key's facts out to several tasks.
 
-    Only the lookup rows of hot keys are repeated.
+    Only the lookup rows of hot keys are repeated. These are the `heavy_hitters` of the facts,
+    unless they are given as `hot`.
     """
     # Spark's estimate of a lookup can be far too low, and must not bring back a broadcast.
     lookup = lookup.hint("merge")
-    hot = _hot_keys(facts, on)
-    if hot.isEmpty():
+    hot = _hot_keys(facts, on) if hot is None else hot
+    if hot.isEmpty() or not _hash_alike(facts, lookup, on):
         return facts.join(lookup, list(on), how)
 
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(scatter(facts), salts)
-    dealt = join_null_safe(facts, F.broadcast(hot), on, "left").withColumn("_salt", salt)
-    repeated = join_null_safe(lookup, F.broadcast(hot), on, "left")
-    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", "_salts")
+    def with_pieces(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), F.xxhash64(*on) == F.col(HASH), "left").drop(HASH)
+
+    salts = F.coalesce(PIECES, F.lit(1))
+    dealt = with_pieces(facts).withColumn("_salt", F.pmod(scatter(facts), salts))
+    repeated = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", PIECES)
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -89,17 +125,12 @@ def even_pieces(spark: SparkSession) -> int:
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that are larger than one piece of the facts, with how many `_salts` each needs.
+    return heavy_hitters(facts, on, even_pieces(facts.sparkSession))
 
-    The number of pieces depends only on the number of shuffle partitions, and there must be fewer
-    hot keys than pieces. So the result is safe to broadcast at any size of data.
-    """
-    pieces = even_pieces(facts.sparkSession)
-    sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    largest = sizes.orderBy(F.desc("_rows")).limit(pieces)
-    needs = checkpoint(largest.select(*on, F.ceil(share * pieces).alias("_salts")))
-    return needs.where(F.col("_salts") > 1)
+
+def _hash_alike(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> bool:
+    """Equal keys of different types have different hashes, and are left to Spark's own join."""
+    return facts.select(*on).dtypes == lookup.select(*on).dtypes
 
 
 def join_null_safe(

@@ -7,9 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmeter.operators.joins import lookup_join
+from shipmeter.operators.joins import SparseLookup, lookup_join
 from shipmeter.schemas import REPOSITORY, TEAM
 
+# Rows that each give a repository an owner, as they are or from `owners_for`.
+Owners = DataFrame | SparseLookup
+
 
 def teams_to_show(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """The list of teams to report on, for callers who keep it in their settings."""
@@ -49,6 +52,15 @@ def shown_owners(teams: DataFrame, shown: DataFrame, *keep: str) -> DataFrame:
     return ownership_pairs(lookup_join(teams, names, ["name"], "left_semi"), *keep)
 
 
-def attribute_to_teams(facts: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each fact once per row of `owners` with its repository; facts without an owner drop out."""
-    return lookup_join(facts, owners, [REPOSITORY])
+def owners_for(all_facts: DataFrame, owners: DataFrame) -> SparseLookup:
+    """`owners`, prepared once for attributing several parts of the same facts to teams."""
+    return SparseLookup(owners, [REPOSITORY], all_facts)
+
+
+def attribute_to_teams(facts: DataFrame, owners: Owners) -> DataFrame:
+    """Each fact once per row of `owners` with its repository.
+
+    Facts without an owner drop out, and nearly all of them before any shuffle.
+    """
+    prepared = owners if isinstance(owners, SparseLookup) else SparseLookup(owners, [REPOSITORY])
+    return prepared.join(facts)
