@@ -26,7 +26,8 @@ from shipmeter.plans.snapshot import CATALOG
 from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES, TEAM_PAGES
 from shipmeter.session import build_session
 from shipmeter.sources import ndjson, pages
-from shipmeter.sources.fact_table import INDEX_SHARDS, FactTable
+from shipmeter.sources.fact_table import FactTable
+from shipmeter.sources.id_index import FILE_IDS
 from shipmeter.sources.tables import Table, create_database
 from shipmeter.streaming.batches import BATCH_BYTES
 from shipmeter.streaming.pull_requests import stream_pull_requests
@@ -72,7 +73,7 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
     """Upsert the search pages that have arrived since the last run."""
     arriving = pages.stream_page_files(spark, args.search_pages, SEARCH_PAGES, args.batch_bytes)
-    stream_pull_requests(arriving, _facts(spark, args), args.checkpoint, args.shards)
+    stream_pull_requests(arriving, _facts(spark, args), args.checkpoint, args.file_ids)
 
 
 def _delete_range(spark: SparkSession, args: Namespace) -> None:
@@ -248,7 +249,7 @@ _ARGUMENTS = {
     "--reindex": {"action": "store_true", "help": "rebuild in the staging table instead"},
     "--resume-key": {"help": "skip the weeks that an earlier run with this key finished"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "of one batch of a stream"},
-    "--shards": {"type": int, "default": INDEX_SHARDS, "help": "of a new index of ids"},
+    "--file-ids": {"type": int, "default": FILE_IDS, "help": "in one file of the index of ids"},
     "--today": {"type": date.fromisoformat, "help": "default: the current UTC date"},
     "--trunk": {"nargs": "+", "default": DEFAULT_RULE.branches, "metavar": "BRANCH"},
     "--release-prefix": {"nargs": "*", "default": DEFAULT_RULE.title_prefixes, "metavar": "TEXT"},
@@ -259,7 +260,7 @@ _ARGUMENTS = {
 _FACTS = ("--database", "--grain")
 _IMPORT = (*_FACTS, "--bare", "--lenient", "--organisation")
 _MARTS = ("--mart-database", "--today", "--trunk", "--release-prefix", "--release-label")
-_STREAM = ("--batch-bytes", "--shards")
+_STREAM = ("--batch-bytes", "--file-ids")
 _ARCHIVES = ("import_runs", "search_pages", "load_files", "team_pages")
 _SETTINGS = ("--today", "--organisation", "--start", "--end", "--grain", *_STREAM)
 

@@ -7,3 +7,7 @@ class LoadError(Exception):
 
 class SchemaError(LoadError):
     """The input's fields do not fit the table."""
+
+
+class ConflictError(LoadError):
+    """The table was changed by another job, whose work the write would have lost."""

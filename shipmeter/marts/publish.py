@@ -18,7 +18,8 @@ from shipmeter.operators.trailing import DATE
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import utc_today
 from shipmeter.schemas import REPOSITORY, TEAM
-from shipmeter.sources.tables import Table, define_view
+from shipmeter.sources.catalog import define_view
+from shipmeter.sources.tables import Table
 
 BRIDGE = "teams_repositories_relation"
 

@@ -10,7 +10,6 @@ from shipmeter.periods import Period
 
 # A plan copies whole tables into its sandbox, and gains nothing from the library's finer layout.
 GRAIN = "month"
-SHARDS = 8
 
 ORGANISATION = "vantorel"
 TODAY = date(2024, 12, 31)

@@ -14,9 +14,10 @@ from shipmeter.functions.instants import utc_date
 from shipmeter.operators.teams import shown_owners, teams_repositories_relation
 from shipmeter.session import new_shared_path, qualified_path
 from shipmeter.sources import ndjson, pages
+from shipmeter.sources.catalog import define_view
 from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.listings import Listings
-from shipmeter.sources.tables import Table, create_database, define_view
+from shipmeter.sources.tables import Table, create_database
 from shipmeter.streaming.batches import stream_parquet_files
 
 # The tables of a snapshot, each stored as `<name>.parquet`.

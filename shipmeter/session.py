@@ -6,9 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # These only make jobs faster or tidier. No result depends on them, the time zone included.
@@ -41,6 +43,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run jobs at the same time, wait for all, and give their results or the first failure."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -91,11 +100,34 @@ def list_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, and any that lead to it, unless it exists."""
+    file_system, path = _hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
+def file_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
-    """Create a small file on any file system that Spark can write. It must not exist yet."""
+    """Create a small file that must not exist yet. It appears whole or not at all."""
     file_system, path = _hadoop_path(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        file_system.delete(draft, False)
+        raise FileExistsError(location)
 
 
 def qualified_path(spark: SparkSession, location: str) -> str:
@@ -105,5 +137,5 @@ def qualified_path(spark: SparkSession, location: str) -> str:
 
 
 def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

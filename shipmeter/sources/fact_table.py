@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import calendar
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmeter.errors import ConflictError
 from shipmeter.functions import pull_request as pr
 from shipmeter.operators.joins import fits_broadcast, lookup_join
 from shipmeter.operators.versions import latest_per_key, union_all
-from shipmeter.periods import Period
+from shipmeter.periods import Period, spread_days
 from shipmeter.schemas import PULL_REQUESTS
 from shipmeter.session import checkpoint
-from shipmeter.sources.evolution import require_fields
-from shipmeter.sources.tables import BucketedTable, PartitionedTable, Table, bookkeeping
+from shipmeter.sources.catalog import RESERVED_PREFIX
+from shipmeter.sources.commit_log import Change, Layout, Version
+from shipmeter.sources.evolution import require_fields, widen
+from shipmeter.sources.id_index import FILE_IDS, IdIndex, id_hash
+from shipmeter.sources.tables import PartitionedTable, bookkeeping
 
 Grain = Literal["day", "month"]
 
 # The partition of rows that have no date.
 UNDATED = date(1970, 1, 1)
 
-# Into how many buckets, and so tasks, the index of ids is split.
-INDEX_SHARDS = 256
+_GRAINS: dict[str, Grain] = {bookkeeping(grain): grain for grain in get_args(Grain)}
+
+# The notes that describe the index of ids, and the way back from the last promotion.
+_ID_INDEX = "shipmeter.id_index"
+_PROMOTION = "shipmeter.promotion"
 
 
 class DatedTable(PartitionedTable):
@@ -36,12 +45,11 @@ class DatedTable(PartitionedTable):
     def __init__(
         self, spark: SparkSession, name: str, day: Column | str, grain: Grain = "day"
     ) -> None:
-        stored = Table(spark, name)
-        columns = stored.read_stored().columns if stored.exists() else []
-        found = (known for known in get_args(Grain) if bookkeeping(known) in columns)
-        self.grain: Grain = next(found, grain)
-        start = day if self.grain == "day" else F.trunc(day, "month")
-        super().__init__(spark, name, self.grain, F.coalesce(start, F.lit(UNDATED)))
+        super().__init__(spark, name, grain)
+        stored = self.version()
+        self.grain = _GRAINS.get(stored.layout.column, grain) if stored else grain
+        self.day = F.col(day) if isinstance(day, str) else day
+        self._partition_by(self.grain, self._first_day())
 
     def partitions_for(self, days: Iterable[date]) -> set[str]:
         """The partitions that hold these days."""
@@ -51,9 +59,53 @@ class DatedTable(PartitionedTable):
         """The rows of these days and of any others in the same partitions."""
         return self.read_partitions(self.partitions_for(days))
 
+    def last_day(self, wanted: Column | None = None) -> date | None:
+        """The latest day with a `wanted` row. Older partitions are read only if newer have none."""
+        remaining = sorted({date.fromisoformat(name[:10]) for name in self.partitions()})
+        step = 1
+        while remaining:
+            rows, remaining = self.read_around(remaining[-step:]), remaining[:-step]
+            rows = rows if wanted is None else rows.where(wanted)
+            if found := rows.agg(F.max(self.day)).first()[0]:
+                return found
+            step *= 2
+        return None
+
+    def days_changed_since(self, bookmark: str | None) -> set[date] | None:
+        """The days whose rows may differ from those of a version; None if the log cannot tell."""
+        current, days = self.version(), set()
+        if not (current and bookmark and bookmark.startswith(current.life)):
+            return None
+        if current.bookmark == bookmark:
+            return days
+        for later, earlier in pairwise(self.history()):
+            if not later.layout.column == earlier.layout.column == self.column:
+                return None
+            if later.change.days is None:
+                days.update(*map(self._days_in, later.partitions_changed_since(earlier)))
+            else:
+                days.update(map(date.fromisoformat, later.change.days))
+            if earlier.bookmark == bookmark:
+                return days
+        return None
+
+    def _first_day(self) -> Column:
+        start = self.day if self.grain == "day" else F.trunc(self.day, "month")
+        return F.coalesce(start, F.lit(UNDATED))
+
+    def _days_in(self, partition: str) -> set[date]:
+        first = date.fromisoformat(partition)
+        length = 1 if self.grain == "day" else calendar.monthrange(first.year, first.month)[1]
+        return spread_days([first], 0, length - 1)
+
 
 class FactTable(DatedTable):
-    """A table of merged pull requests."""
+    """A table of merged pull requests.
+
+    A write that is given a `change_id` does nothing if the table has seen that id before.
+    """
+
+    _instant = "mergedAt"
 
     def __init__(self, spark: SparkSession, name: str, grain: Grain = "day") -> None:
         super().__init__(spark, name, pr.merge_day(), grain)
@@ -62,37 +114,30 @@ class FactTable(DatedTable):
         """The table in which a rebuild of this one waits to be checked."""
         return FactTable(self.spark, f"{self.name}_reindex", self.grain)
 
-    def id_index(self, shards: int = INDEX_SHARDS) -> BucketedTable:
-        """The table `<name>_ids`: for each `id_hash`, every `partition` that may hold the id.
+    def between(self, period: Period | None) -> DataFrame:
+        """What a reader gets of `period`, or of all time, from just the partitions concerned.
 
-        `upsert_latest` builds and extends it. Any other write drops it.
+        In SQL this is the table function `<name>_between(first, last)`.
         """
-        return BucketedTable(self.spark, f"{self.name}_ids", "id_hash", shards)
-
-    def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        self.id_index().drop()
-        super().replace(rows, properties)
-
-    def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
-        self.id_index().drop()
-        super().replace_partitions(rows, cleared)
-
-    def append(self, rows: DataFrame) -> None:
-        self.id_index().drop()
-        super().append(rows)
-
-    def delete_range(self, period: Period) -> None:
-        """Remove the rows merged in `period`. A missing table stays missing."""
-        if self.exists():
-            self.replace_partitions(self._neighbours(period), self.partitions_for(period.days()))
-
-    def replace_range(self, batch: DataFrame, period: Period) -> None:
+        if period is None:
+            return self.read()
+        if not self._is_dated():
+            return self.read().where(period.contains("mergedAt"))
+        ends = self.partitions_for([period.start.date(), period.end.date()])
+        rows = self._slot_rows().where(F.col(self.column).between(min(ends), max(ends)))
+        hidden = (name for name in rows.columns if name.startswith(RESERVED_PREFIX))
+        return rows.where(period.contains("mergedAt")).drop(*hidden)
+
+    def delete_range(self, period: Period, change_id: str | None = None) -> None:
+        """Remove the rows merged in `period`. Only to remember an id is a missing table created."""
+        if self.exists() or change_id is not None:
+            nothing = self.spark.createDataFrame([], PULL_REQUESTS).limit(0)
+            self._swap_range(nothing, period, _change_of("delete range", period, change_id))
+
+    def replace_range(self, batch: DataFrame, period: Period, change_id: str | None = None) -> None:
         """Swap the rows merged in `period` for those of `batch`, even where it has none."""
         require_fields(batch.schema, PULL_REQUESTS)
-        rows = batch.where(period.contains("mergedAt"))
-        if self.exists():
-            rows = union_all(self._neighbours(period), self._conformed(rows))
-        self.replace_partitions(rows, self.partitions_for(period.days()))
+        self._swap_range(batch, period, _change_of("replace range", period, change_id))
 
     def merge_by_id(self, batch: DataFrame) -> DataFrame:
         """Replace all rows of each id in `batch` by its latest merged row there.
@@ -114,42 +159,129 @@ class FactTable(DatedTable):
 
         touched = self.partitions_of(latest) | _partitions_in(found)
         kept = lookup_join(self.read_partitions(touched), ids, ["id"], "left_anti")
-        self.replace_partitions(union_all(kept, self._conformed(latest)), touched)
+        self.replace_partitions(union_all(kept, self._conformed(latest)), touched, Change("merge"))
         known = found.select("id", F.lit("updated").alias("action")).distinct()
         actions = latest.select("id", "mergedAt").join(known, "id", "left")
         return actions.fillna("inserted", "action")
 
-    def upsert_latest(self, batch: DataFrame, order: Sequence[str], shards: int) -> None:
+    def upsert_latest(
+        self, batch: DataFrame, order: Sequence[str], file_ids: int = FILE_IDS
+    ) -> None:
         """For each id in the checkpointed `batch`, keep its last old or new row by `order`.
 
-        The index tells where these ids are stored, so no other partition is read. It learns their
-        new places first: an entry too many does no harm if the job stops.
+        The index, in files of `file_ids`, tells which partitions hold one of these ids. Only those
+        are read and rewritten; any other just gains its new rows. The index changes in the same
+        commit as the rows.
         """
-        if not self.exists():
-            self.replace(batch)
+        if not (base := self._writable()):
+            self.replace(latest_per_key(batch, ["id"], order))
             return
-        index, entry = self.id_index(shards), (F.xxhash64("id").alias("id_hash"), self._partition())
-        if not index.exists():
-            index.replace(self.read().select(*entry).distinct())
-        arriving = batch.select(*entry)
-        hashes = arriving.select("id_hash").hint("shuffle_hash")
-        found = checkpoint(index.read().join(hashes, "id_hash", "left_semi"))
-        index.append(arriving.subtract(found))
-
-        touched = _partitions_in(arriving.union(found))
+        index, count = self._index_of(base, file_ids), batch.count()
+        holding = index.partitions_holding(batch.select(id_hash()), count)
+        index.add(batch.select(id_hash(), self._partition()), count)
+
         contested = batch.select("id", F.lit(True).alias("_contested")).distinct()
-        stored = lookup_join(self.read_partitions(touched), contested, ["id"], "left")
+        stored = lookup_join(self.read_partitions(holding), contested, ["id"], "left")
         rivals = union_all(stored.where("_contested"), self._conformed(batch))
         rows = union_all(stored.where("_contested IS NULL"), latest_per_key(rivals, ["id"], order))
-        super().replace_partitions(rows.drop("_contested"), touched)
+        note = {_ID_INDEX: {**index.note(), "version": base.number + 1}}
+        self._rewrite(rows.drop("_contested"), lambda _: holding, Change("upsert"), note)
+        self.compact()
+
+    def promote(self, period: Period | None = None) -> None:
+        """Make the staged rows of `period`, or of all time, this table's rows of that time.
+
+        The tables share the staged files, so only the partitions at the period's ends are written.
+        What is replaced stays in use, for `undo_promotion`. An immediate repeat does nothing.
+        """
+        base, staging = self._writable(), self.staging()
+        staged = staging.version()
+        what = staged and f"{staged.bookmark} {period}"
+        last = self.get_property(_PROMOTION)
+        if staged and last and (last["version"], last["of"]) == (base.number, what):
+            return
+
+        shared = staging.partitions() if staging._is_dated(self.grain) else set()
+        if period:
+            shared &= self.partitions_for(period.days()) - self._edges(period)
+        rows, kept = staging.between(period), set()
+        if shared:
+            rows = staging.read_partitions(self._edges(period) if period else ())
+        if period:
+            rows = self._with_neighbours(rows, period)
+            replaced = self.partitions_for(period.days())
+            kept = {part for part in base.parts if part.partition not in replaced} if base else kept
+        require_fields(rows.schema, PULL_REQUESTS)
+        linked = {part for part in staged.parts if part.partition in shared} if shared else set()
+        folders = sorted(map(base.layout.path, base.parts - kept)) if base else []
+        note = {"version": self._next_number(), "of": what, "folders": folders}
+        parts = kept | linked | self._write(rows)
+        change = _change_of("promote", period) if period else Change("promote")
+        self.commit(base, change, self._layout(rows), parts, {_PROMOTION: note})
+
+    def undo_promotion(self) -> bool:
+        """Bring back the rows that the last promotion replaced; False if there is none to undo.
+
+        Later changes to other partitions stay. If one touched the same partitions, undoing would
+        lose it, and is refused.
+        """
+        if not (note := self.get_property(_PROMOTION)):
+            return False
+        now, after = self._current(), self._log.read(note["version"])
+        before = self._log.read(after.number - 1) if after.number > 1 else None
+        if not (before and before.layout):
+            before = Version(after.life, 0, after.change, after.layout)
+        clashes = later = now.partitions_changed_since(after)
+        if before.layout.column == self.column:
+            clashes = later & after.partitions_changed_since(before)
+        if clashes:
+            raise ConflictError(f"{self.name} was changed again in {', '.join(sorted(clashes))}")
+        layout = before.layout
+        if later:
+            fields = widen(before.layout.schema, now.layout.schema)
+            layout = Layout(fields, self.column, self._instant)
+        parts = (now.parts - (after.parts - before.parts)) | (before.parts - after.parts)
+        change = Change("undo promotion", days=after.change.days)
+        self.commit(now, change, layout, parts, {_PROMOTION: None})
+        return True
+
+    def _is_dated(self, grain: Grain | None = None) -> bool:
+        version = self.version()
+        return bool(version) and version.layout.column == bookkeeping(grain or self.grain)
+
+    def _index_of(self, version: Version, file_ids: int) -> IdIndex:
+        """The index, after it has learnt the partitions that other writes have filled meanwhile."""
+        note = version.properties.get(_ID_INDEX)
+        index = IdIndex(self, note, file_ids)
+        indexed = self._log.read(note["version"]).parts if note else set()
+        if unindexed := {part.partition for part in version.parts - indexed}:
+            rows = self.read_partitions(unindexed)
+            index.add(rows.select(id_hash(), self._partition()), rows.count())
+        return index
 
     def _partition(self) -> Column:
         return self._value.cast("string").alias("partition")
 
-    def _neighbours(self, period: Period) -> DataFrame:
-        """The rows outside `period` that share its first or last partition, and must survive."""
-        edges = self.read_around([period.start.date(), period.end.date()])
-        return edges.where(~period.contains("mergedAt").eqNullSafe(True))
+    def _swap_range(self, batch: DataFrame, period: Period, change: Change) -> None:
+        if change.id is None or not self.version_of(change.id):
+            rows = self._with_neighbours(batch, period)
+            self.replace_partitions(rows, self.partitions_for(period.days()), change)
+
+    def _edges(self, period: Period) -> set[str]:
+        return self.partitions_for([period.start.date(), period.end.date()])
+
+    def _with_neighbours(self, batch: DataFrame, period: Period) -> DataFrame:
+        """The batch's rows in `period`, and the stored ones outside it that share a partition."""
+        rows = batch.where(period.contains("mergedAt"))
+        if not self.exists():
+            return rows
+        edges = self.read_partitions(self._edges(period))
+        neighbours = edges.where(~period.contains("mergedAt").eqNullSafe(True))
+        return union_all(neighbours, self._conformed(rows))
+
+
+def _change_of(operation: str, period: Period, change_id: str | None = None) -> Change:
+    return Change(operation, change_id, sorted(map(str, period.days())))
 
 
 def _partitions_in(places: DataFrame) -> set[str]:

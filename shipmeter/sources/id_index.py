@@ -1,0 +1,122 @@
+"""Finding the partitions that hold some ids, at a cost that follows the ids and not the table.
+
+The index is a few runs of (`id_hash`, `partition`), each more than twice as large as the next. A
+run is sorted by hash and cut into as many files as keep each of them small, so an id needs one file
+per run however large the table is. Within a file, Parquet's Bloom filters skip the row groups
+that lack the ids. An entry may be out of date, which only has a partition read for nothing.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shipmeter.operators.joins import fits_broadcast
+from shipmeter.operators.sketches import KeyFilter
+from shipmeter.session import file_exists, shuffle_partitions
+from shipmeter.sources.tables import Table
+
+# About so many ids, at most, are in one file.
+FILE_IDS = 1 << 20
+
+_ROW_GROUPS_PER_FILE = 32
+_HASH_BITS = 63
+_SCHEMA = "id_hash long, partition string"
+
+# Up to so many hashes are handed to the Parquet reader, and so many files of a run opened by name.
+_FEW = 1000
+
+
+class Run(NamedTuple):
+    """A folder with a sub-folder for each value of the first `bits` bits of its hashes."""
+
+    folder: str
+    entries: int
+    bits: int
+
+
+def id_hash() -> Column:
+    """What stands for a row's `id` in the index."""
+    return F.shiftrightunsigned(F.xxhash64("id"), 64 - _HASH_BITS).alias("id_hash")
+
+
+class IdIndex:
+    """The index that a `note` of `table` describes. Committing a new note is what changes it."""
+
+    def __init__(self, table: Table, note: Mapping[str, Any] | None, file_ids: int) -> None:
+        self._table = table
+        self._file_ids = file_ids
+        self.runs = [Run(*run) for run in note["runs"]] if note else []
+
+    def partitions_holding(self, hashes: DataFrame, count: int) -> set[str]:
+        """Every partition that may hold one of the `count` values of `id_hash`."""
+        if not count or not self.runs:
+            return set()
+        if count <= _FEW:
+            wanted = {row.id_hash for row in hashes.collect()}
+            paths = [path for run in self.runs for path in self._paths(run, wanted)]
+            found = self._read(paths).where(f"id_hash IN ({', '.join(map(str, wanted))})")
+        else:
+            found = _matching(self._read(self._paths_of_many(hashes)), hashes)
+        return {row.partition for row in found.select("partition").distinct().collect()}
+
+    def add(self, entries: DataFrame, count: int) -> None:
+        """Write `count` entries as a run, merged with the runs that are not much larger."""
+        if not count:
+            return
+        while self.runs and self.runs[-1].entries <= 2 * count:
+            run = self.runs.pop()
+            entries, count = entries.union(self._read([self._path(run)])), count + run.entries
+        files = math.ceil(count / self._file_ids)
+        run = Run(self._table.new_folder(), count, (files - 1).bit_length())
+        group_ids = math.ceil(self._file_ids / _ROW_GROUPS_PER_FILE)
+        options = {
+            "parquet.block.row.count.limit": group_ids,
+            "parquet.enable.dictionary#id_hash": False,
+            "parquet.bloom.filter.enabled#id_hash": True,
+            "parquet.bloom.filter.expected.ndv#id_hash": min(group_ids, count),
+        }
+        tasks = min(1 << run.bits, shuffle_partitions(self._table.spark))
+        dealt = entries.withColumn("prefix", _prefix(run.bits)).repartition(tasks, "prefix")
+        ordered = dealt.distinct().sortWithinPartitions("prefix", "id_hash")
+        ordered.write.options(**options).partitionBy("prefix").parquet(self._path(run))
+        self.runs.append(run)
+
+    def note(self) -> dict[str, Any]:
+        """What the table must record to find the index again."""
+        return {"runs": self.runs, "folders": [run.folder for run in self.runs]}
+
+    def _path(self, run: Run) -> str:
+        return f"{self._table.root}/{run.folder}"
+
+    def _paths(self, run: Run, hashes: set[int]) -> list[str]:
+        prefixes = {value >> (_HASH_BITS - run.bits) for value in hashes}
+        if len(prefixes) > max(_FEW, (1 << run.bits) // 2):
+            return [self._path(run)]
+        paths = (f"{self._path(run)}/prefix={prefix}" for prefix in sorted(prefixes))
+        return [path for path in paths if file_exists(self._table.spark, path)]
+
+    def _paths_of_many(self, hashes: DataFrame) -> list[str]:
+        """Only one hash per file of the largest run is collected."""
+        finest = hashes.groupBy(_prefix(max(run.bits for run in self.runs)))
+        samples = {row[-1] for row in finest.agg(F.min("id_hash")).collect()}
+        return [path for run in self.runs for path in self._paths(run, samples)]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self._table.spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+
+
+def _prefix(bits: int) -> Column:
+    return F.shiftright("id_hash", _HASH_BITS - bits)
+
+
+def _matching(entries: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Hardly any entry but those of `hashes` is shuffled. No hash is common, so none is salted."""
+    if fits_broadcast(hashes):
+        return entries.join(F.broadcast(hashes), "id_hash", "left_semi")
+    likely = KeyFilter(hashes, ["id_hash"]).screen(entries)
+    return likely.join(hashes.hint("merge"), "id_hash", "left_semi")

@@ -1,54 +1,59 @@
-"""Parquet tables in the session's catalog that can be rewritten safely.
+"""Parquet tables in the session's catalog, in which every write happens entirely or not at all.
 
-New content is written to a new folder, and only then is the catalog pointed at it. So a job may
-read the table that it replaces, readers never see half-written files, and a job that stops loses
-nothing and can simply run again. Files are never deleted: `Table.retired_folders` lists those that
-are no longer in use, for whoever looks after retention. A table takes one writer at a time.
+New rows go to a new folder. The `commit_log` then records which folders make up the table, and the
+`catalog` turns readers to them in one step. So a job may read the table that it replaces, and one
+that stops leaves the old content or the new and can simply run again. Whoever opens the table next
+brings the catalog in line with the log, even a catalog that has never heard of it.
 
-A table's name is a view of one of two stored tables, `<name>__a` and `<name>__b`. A new version is
-prepared in the spare one, and a single statement turns the view to it, so the name never vanishes.
-The view leaves out the columns that jobs keep for themselves.
+Files are never deleted: `Table.retired_folders` lists those that are no longer in use, for whoever
+looks after retention. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shipmeter.errors import SchemaError
+from shipmeter.errors import ConflictError, SchemaError
 from shipmeter.operators.versions import union_all
 from shipmeter.session import list_folders, qualified_path
+from shipmeter.sources.catalog import RESERVED_PREFIX, WRITE, CatalogEntry, quoted
+from shipmeter.sources.commit_log import Change, CommitLog, Layout, Part, Version
 from shipmeter.sources.evolution import nullable, widen
 
 Reducer = Callable[[DataFrame], DataFrame]
+Properties = Mapping[str, Any]
 
-_RESERVED_PREFIX = "shipmeter_"
+# A partition that appends have split into more parts than this is rewritten as one.
+MAX_PARTS = 32
 
 
 def bookkeeping(name: str) -> str:
     """The name under which a job stores a column that readers of the table do not see."""
-    return f"{_RESERVED_PREFIX}{name}"
+    return f"{RESERVED_PREFIX}{name}"
 
 
 def refuse_reserved_names(schema: StructType) -> None:
     """Raise if a field of some input would be taken for bookkeeping, and so be hidden."""
     for name in schema.names:
-        if name.lower().startswith(_RESERVED_PREFIX):
-            raise SchemaError(f"{name} cannot be loaded: {_RESERVED_PREFIX}* is reserved")
+        if name.lower().startswith(RESERVED_PREFIX):
+            raise SchemaError(f"{name} cannot be loaded: {RESERVED_PREFIX}* is reserved")
 
 
 class Table:
     """A table named `table` or `database.table`, kept under its database's location."""
 
-    _layout = ""
+    column: str | None = None
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
@@ -57,209 +62,247 @@ class Table:
         self.spark = spark
         self.database = database or spark.catalog.currentDatabase()
         self.name = f"{self.database}.{self.short_name}"
-        self._slots = f"{self.name}__a", f"{self.name}__b"
+        self._in_catalog: Version | None = None
+
+    @cached_property
+    def root(self) -> str:
+        """The folder of the table's database."""
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
+
+    def version(self) -> Version | None:
+        """The current version; None if the table is missing, or was not written by this library."""
+        if not self._in_catalog and not self.spark.catalog.databaseExists(self.database):
+            return None
+        latest = self._log.latest()
+        if latest is not self._in_catalog:
+            self._catch_up(latest)
+        return latest if latest and latest.layout else None
+
+    def history(self) -> Iterator[Version]:
+        """The versions since the table was created, newest first."""
+        current = version = self.version()
+        while version and version.life == current.life:
+            yield version
+            version = self._log.read(version.number - 1) if version.number > 1 else None
+
+    def version_of(self, change_id: str) -> Version | None:
+        """The version that applied the change with this id, if any did."""
+        return self._log.version_of(change_id) if self.version() else None
 
     def exists(self) -> bool:
         """Whether the table exists."""
-        return self.spark.catalog.tableExists(self.name)
+        return bool(self.version()) or self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
         """All rows, as any reader gets them."""
+        self.version()
         return self.spark.table(self.name)
 
     def read_stored(self) -> DataFrame:
-        """All rows, with their `bookkeeping`."""
-        return self.spark.table(self._storage())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content, creating the table if it is missing."""
-        storage, folder = self._storage_if_any(), self._new_folder()
-        rows.write.parquet(folder)
-        if storage and self.spark.table(storage).schema == nullable(rows.schema):
-            self.spark.sql(f"ALTER TABLE {storage} SET LOCATION {_quoted(folder)}")
-        else:
-            self._declare(rows.schema, folder)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and any new fields that they bring. An empty batch changes nothing."""
-        if rows.isEmpty():
-            return
-        if not self.exists():
-            self.replace(rows)
-            return
-        rows = self._conformed(rows)
-        self._grow(rows.schema)
-        self._insert(rows)
+        """All rows, with the `bookkeeping` that they were given."""
+        return self._slot_rows()
+
+    def replace(self, rows: DataFrame, properties: Properties | None = None) -> None:
+        """Make `rows` the whole content and `properties` all notes; create the table if need be."""
+        base = self._writable()
+        notes = {**dict.fromkeys(base.properties if base else ()), **(properties or {})}
+        self.commit(base, Change("replace"), self._layout(rows), self._write(rows), notes)
+
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add rows and any new fields that they bring, without rewriting a file.
+
+        With a `change_id` that the table has seen, nothing happens. So it does for an empty batch,
+        except that its id is remembered.
+        """
+        is_needless = rows.isEmpty() if change_id is None else self.version_of(change_id)
+        if not is_needless:
+            self._rewrite(rows, lambda _: (), Change("append", change_id))
+            self.compact()
+
+    def compact(self, max_parts: int = MAX_PARTS) -> None:
+        """Rewrite each partition that has more than `max_parts` parts. No row changes."""
+        sizes = Counter(part.partition for part in self._current().parts)
+        if crowded := {partition for partition, size in sizes.items() if size > max_parts}:
+            rows = self._rows_to_compact(crowded)
+            self._rewrite(rows, lambda _: crowded, Change("compact", days=[]))
 
     def drop(self) -> None:
-        """Remove the table from the catalog, if it is there. Its files stay."""
-        if self._storage_if_any():
-            self.spark.sql(f"DROP VIEW {self.name}")
-            for slot in self._slots:
-                self.spark.sql(f"DROP TABLE IF EXISTS {slot}")
-
-    def get_property(self, key: str) -> str | None:
-        """A note that a job left on the table."""
-        if not self.exists():
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._storage()}").collect()).get(key)
+        """Remove the table, if it is there. Its files stay."""
+        if base := self._writable():
+            self._log.append(Version(base.life, base.number + 1, Change("drop"), None))
+            self.version()
+
+    def get_property(self, key: str) -> Any:
+        """A note that a job left on the table, or None."""
+        version = self.version()
+        return version.properties.get(key) if version else None
+
+    def set_property(self, key: str, value: Any) -> None:
+        """Leave a note on the table. It is lost when the whole content is replaced."""
+        base = self._current()
+        self.commit(base, Change("note"), base.layout, base.parts, {key: value})
+
+    def commit(
+        self,
+        base: Version | None,
+        change: Change,
+        layout: Layout,
+        parts: Iterable[Part],
+        properties: Properties | None = None,
+    ) -> None:
+        """Make `parts` the content, if `base` is still current. A property of None is removed."""
+        if self._writable() is not base:
+            raise ConflictError(f"another job has written to {self.name} meanwhile")
+        notes = {**(base.properties if base else {}), **(properties or {})}
+        version = Version(
+            base.life if base else unique_folder_name(),
+            self._next_number(),
+            change,
+            layout,
+            frozenset(parts),
+            {key: value for key, value in notes.items() if value is not None},
+        )
+        self._entry.prepare(version)
+        self._log.append(version)
+        self._entry.show(version, same_layout=bool(base) and base.layout == layout)
+        self._in_catalog = version
 
-    def set_property(self, key: str, value: str) -> None:
-        """Leave a note on the table. It is lost when the table is declared anew."""
-        self._note(self._storage(), key, value)
+    def new_folder(self) -> str:
+        """A folder for the table's own use, within `root`, that nothing has been written to."""
+        return f"{self.short_name}/{unique_folder_name()}"
 
     def retired_folders(self) -> list[str]:
-        """The table's folders that hold no current row. Ask only while no job writes to it."""
-        if not self.exists():
-            raise ValueError(f"{self.name} is not in this catalog, so its folders may be in use")
-        home, marker = self._home(), f"/{self.short_name}/"
-        in_use = {path.rpartition(marker)[2] for path in self._folders_in_use() if marker in path}
-        versions_in_use = {folder.partition("/")[0] for folder in in_use}
-        retired = set(list_folders(self.spark, home)) - versions_in_use
-        for version in versions_in_use:
-            partitions = list_folders(self.spark, f"{home}/{version}")
-            retired |= {f"{version}/{partition}" for partition in partitions} - in_use
-        return [f"{home}/{folder}" for folder in sorted(retired)]
-
-    def _storage(self) -> str:
-        """The stored table that the view shows."""
-        ((definition,),) = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()
-        source = definition.split()[-1]
-        if source not in self._slots:
+        """The table's folders that no table needs. Ask only while no job writes to the database."""
+        if not self.version():
+            raise ValueError(f"{self.name} is not a table of ours, so its folders may be in use")
+        in_use, retired = set(), []
+        for table in list_folders(self.spark, self.root):
+            if version := CommitLog(self.spark, f"{self.root}/{table}").latest():
+                in_use |= version.paths_in_use()
+        for folder in self._folders_within(self.short_name) - in_use:
+            partitions = self._folders_within(folder)
+            retired += partitions - in_use if partitions & in_use else [folder]
+        return [f"{self.root}/{folder}" for folder in sorted(retired)]
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/{self.short_name}")
+
+    @cached_property
+    def _entry(self) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.name, self.root)
+
+    def _catch_up(self, latest: Version) -> None:
+        shown = self._entry.shown()
+        if not latest.layout:
+            if shown:
+                self._entry.remove()
+        elif shown != latest.bookmark:
+            if not shown:
+                self._refuse_foreign_table()
+            self._entry.prepare(latest)
+            self._entry.show(latest)
+        self._in_catalog = latest
+
+    def _next_number(self) -> int:
+        return self._in_catalog.number + 1 if self._in_catalog else 1
+
+    def _writable(self) -> Version | None:
+        if not (version := self.version()):
+            self._refuse_foreign_table()
+        return version
+
+    def _refuse_foreign_table(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
             raise ValueError(f"{self.name} is not an external table of ours, and is left alone")
-        return source
-
-    def _storage_if_any(self) -> str | None:
-        return self._storage() if self.exists() else None
-
-    def _home(self) -> str:
-        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
-        return f"{location.rstrip('/')}/{self.short_name}"
-
-    def _new_folder(self) -> str:
-        return f"{self._home()}/{unique_folder_name()}"
 
-    def _location(self, described: str) -> str:
-        """The folder of a stored table, or of one of its partitions."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {described}").collect()
-        return next(value for key, value, _ in details if key == "Location" and "/" in value)
+    def _current(self) -> Version:
+        if not (version := self._writable()):
+            raise ValueError(f"there is no table {self.name}")
+        return version
 
-    def _folders_in_use(self) -> Iterable[str]:
-        return [self._location(self._storage())]
+    def _slot_rows(self) -> DataFrame:
+        return self.spark.table(self._entry.slot(self._current())).drop(WRITE)
 
-    def _note(self, storage: str, key: str, value: str) -> None:
-        setting = f"{_quoted(key)} = {_quoted(value)}"
-        self.spark.sql(f"ALTER TABLE {storage} SET TBLPROPERTIES ({setting})")
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        cleared: Callable[[set[str]], Iterable[str]],
+        change: Change,
+        properties: Properties | None = None,
+    ) -> None:
+        """Add `rows`, and drop the old parts of what `cleared` makes of their partitions."""
+        if base := self._writable():
+            if base.layout.column != self.column:
+                raise ValueError(f"{self.name} is partitioned by {base.layout.column}")
+            rows = self._conformed(rows)
+        written = self._write(rows)
+        gone = set(cleared({part.partition for part in written}))
+        kept = {part for part in base.parts if part.partition not in gone} if base else set()
+        self.commit(base, change, self._layout(rows), kept | written, properties)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` with all the table's fields and then their own; a changed type is an error."""
         return rows.to(widen(self.read_stored().schema, rows.schema))
 
-    def _grow(self, schema: StructType) -> None:
-        if nullable(schema) != nullable(self.read_stored().schema):
-            self._redeclare(nullable(schema))
-
-    def _redeclare(self, schema: StructType) -> None:
-        """Register the same files under a wider schema; `ALTER TABLE` cannot add nested fields."""
-        self._declare(schema, self._location(self._storage()))
-
-    def _insert(self, rows: DataFrame) -> None:
-        rows.write.insertInto(self._storage())
-
-    def _declare(self, schema: StructType, folder: str) -> None:
-        with self._next_version(schema, folder):
-            pass
-
-    @contextmanager
-    def _next_version(self, schema: StructType, folder: str) -> Iterator[str]:
-        """Create the spare stored table, and show it to readers once the block has completed it."""
-        spare = self._slots[self._storage_if_any() == self._slots[0]]
-        if self.spark.catalog.tableExists(spare):
-            self.spark.sql(f"DROP TABLE {spare}")
-        self.spark.sql(
-            f"CREATE TABLE {spare} ({nullable(schema).toDDL()}) USING parquet {self._layout} "
-            f"LOCATION {_quoted(folder)}"
-        )
-        yield spare
-        hidden = ", ".join(name for name in schema.names if name.startswith(_RESERVED_PREFIX))
-        columns = f"* EXCEPT ({hidden})" if hidden else "*"
-        define_view(self.spark, self.name, f"SELECT {columns} FROM {spare}")
-
-
-class BucketedTable(Table):
-    """A table hashed into `buckets` by `key`, so that a join on the key does not shuffle it.
+    def _rows_to_compact(self, partitions: set[str]) -> DataFrame:
+        return self.read_stored().hint("rebalance")
 
-    The number of buckets takes effect when the table is replaced.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, key: str, buckets: int) -> None:
-        super().__init__(spark, name)
-        self._dealing = buckets, key
-        self._layout = f"CLUSTERED BY ({key}) INTO {buckets:d} BUCKETS"
+    def _layout(self, rows: DataFrame) -> Layout:
+        return Layout(nullable(rows.schema))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content, creating the table if it is missing."""
-        with self._next_version(rows.schema, self._new_folder()) as spare:
-            rows.repartition(*self._dealing).write.insertInto(spare)
+    def _write(self, rows: DataFrame) -> set[Part]:
+        folder = self.new_folder()
+        rows.write.parquet(f"{self.root}/{folder}")
+        return {Part("", folder)}
 
-    def _insert(self, rows: DataFrame) -> None:
-        super()._insert(rows.repartition(*self._dealing))
+    def _folders_within(self, folder: str) -> set[str]:
+        names = list_folders(self.spark, f"{self.root}/{folder}")
+        return {f"{folder}/{name}" for name in names if not name.startswith("_")}
 
 
 class PartitionedTable(Table):
-    """A table whose partitions are replaced one by one, each in a single step.
+    """A table in which a write costs only the partitions that it concerns.
 
     The partition `column` is computed by the expression `value` on writing, and is bookkeeping.
     Without `value` it is an ordinary column. Its values are dates, numbers or plain labels.
     """
 
+    # The timestamp column, if any, of which a partition holds one UTC day or month.
+    _instant: str | None = None
+
     def __init__(
         self, spark: SparkSession, name: str, column: str, value: Column | None = None
     ) -> None:
         super().__init__(spark, name)
-        self.column = column if value is None else bookkeeping(column)
-        self._value = F.col(column) if value is None else value
-        self._computed = [] if value is None else [self.column]
-        self._layout = f"PARTITIONED BY ({self.column})"
+        self._partition_by(column, value)
 
     def read_stored(self) -> DataFrame:
         """All rows, with the `bookkeeping` that they were given."""
-        return super().read_stored().drop(*self._computed)
+        return self._slot_rows().drop(*self._computed)
 
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """The stored rows of some partitions, without touching the files of the others."""
         wanted = F.col(self.column).isin(sorted(values))
-        return super().read_stored().where(wanted).drop(*self._computed)
+        return self._slot_rows().where(wanted).drop(*self._computed)
 
     def partitions(self) -> set[str]:
         """The partitions that the table has."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._storage()}").collect()
-        return {row.partition.removeprefix(f"{self.column}=") for row in listed}
+        return {part.partition for part in self._current().parts}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
         return {row[0] for row in rows.select(self._value.cast("string")).distinct().collect()}
 
-    def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        """Make `rows` the whole content, and set `properties` in the same step."""
-        self._declare_partitions(rows, self._write(rows), properties or {})
-
-    def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = ()) -> None:
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        cleared: Iterable[str] = (),
+        change: Change = Change("replace partitions"),
+        properties: Properties | None = None,
+    ) -> None:
         """Replace the partitions that `rows` belong in, and empty the other `cleared` ones."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        rows = self._conformed(rows)
-        written = self._write(rows)
-        self._grow(rows.schema)
-        storage, existing = self._storage(), self.partitions()
-        self._add(storage, {value: written[value] for value in written.keys() - existing})
-        for value in sorted(written.keys() & existing):
-            location = _quoted(written[value])
-            self.spark.sql(f"ALTER TABLE {storage} {self._spec(value)} SET LOCATION {location}")
-        emptied = sorted(existing.intersection(cleared) - written.keys())
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {storage} DROP {', '.join(map(self._spec, emptied))}")
+        self._rewrite(rows, lambda written: written.union(cleared), change, properties)
 
     def combine(self, batch: DataFrame, reduce: Reducer) -> set[str]:
         """Rewrite the partitions of `batch` as `reduce` of their rows and its own; return them."""
@@ -269,66 +312,44 @@ class PartitionedTable(Table):
         self.replace_partitions(reduce(batch), touched)
         return touched
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into files of a good size; a large one gets several writers."""
-        return rows.withColumn(self.column, self._value).hint("rebalance", self.column)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder, marker = self._new_folder(), f"{self.column}="
-        self._laid_out(rows).write.partitionBy(self.column).parquet(folder)
-        names = (name for name in list_folders(self.spark, folder) if name.startswith(marker))
-        return {name.removeprefix(marker): f"{folder}/{name}" for name in names}
-
-    def _partition_folders(self) -> dict[str, str]:
-        storage = self._storage()
-        return {v: self._location(f"{storage} {self._spec(v)}") for v in self.partitions()}
-
-    def _folders_in_use(self) -> Iterable[str]:
-        return self._partition_folders().values()
-
-    def _declare_partitions(
-        self, rows: DataFrame, folders: Mapping[str, str], properties: Mapping[str, str]
-    ) -> None:
-        schema = rows.withColumn(self.column, self._value).schema
-        with self._next_version(schema, self._new_folder()) as spare:
-            self._add(spare, folders)
-            for key, value in properties.items():
-                self._note(spare, key, value)
-
-    def _redeclare(self, schema: StructType) -> None:
-        self._declare_partitions(self.read_stored().to(schema), self._partition_folders(), {})
+    def _partition_by(self, column: str, value: Column | None) -> None:
+        self.column = column if value is None else bookkeeping(column)
+        self._value = F.col(column) if value is None else value
+        self._computed = [] if value is None else [self.column]
 
-    def _insert(self, rows: DataFrame) -> None:
-        # New partitions appear under the table's location, which must hold no retired files.
-        self.spark.sql(f"ALTER TABLE {self._storage()} SET LOCATION {_quoted(self._new_folder())}")
-        super()._insert(self._laid_out(rows))
+    def _rows_to_compact(self, partitions: set[str]) -> DataFrame:
+        return self.read_partitions(partitions)
 
-    def _add(self, storage: str, folders: Mapping[str, str]) -> None:
-        located = [f"{self._spec(v)} LOCATION {_quoted(folders[v])}" for v in sorted(folders)]
-        if located:
-            self.spark.sql(f"ALTER TABLE {storage} ADD {' '.join(located)}")
+    def _layout(self, rows: DataFrame) -> Layout:
+        fields = nullable(rows.withColumn(self.column, self._value).schema)
+        in_order = sorted(fields, key=lambda field: field.name == self.column)
+        return Layout(StructType(in_order), self.column, self._instant)
 
-    def _spec(self, value: str) -> str:
-        return f"PARTITION ({self.column} = {_quoted(value)})"
+    def _write(self, rows: DataFrame) -> set[Part]:
+        """Gather each partition into files of a good size; a large one gets several writers."""
+        folder = self.new_folder()
+        laid_out = rows.withColumn(self.column, self._value).hint("rebalance", self.column)
+        laid_out.write.partitionBy(self.column).parquet(f"{self.root}/{folder}")
+        return {Part(path.rpartition("=")[2], folder) for path in self._folders_within(folder)}
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is missing, by default in the session's warehouse folder."""
-    place = f"LOCATION {_quoted(qualified_path(spark, location))}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) {place}")
+    place = f"LOCATION {quoted(qualified_path(spark, location))}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({quoted(name)}) {place}")
+
 
+def open_database(spark: SparkSession, name: str, location: str | None = None) -> list[str]:
+    """Make the tables in a database's folder readable in SQL, and return their names.
 
-def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create a view or change it in place. `CREATE OR REPLACE` would drop it for a moment."""
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS {query}")
+    A session without a metastore needs this to see what earlier sessions wrote.
+    """
+    create_database(spark, name, location)
+    folders = list_folders(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+    tables = (Table(spark, f"{name}.{f}") for f in folders if re.fullmatch(r"\w+", f, re.ASCII))
+    return [table.short_name for table in tables if table.version()]
 
 
 def unique_folder_name() -> str:
     """A name that no other job uses, and that sorts by the time at which it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
