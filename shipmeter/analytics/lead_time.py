@@ -168,3 +168,12 @@ def slowest_pull_requests(
     order = [F.desc("process_time_hour"), F.asc("id")]
     slowest = top_per_group(per_id, [TEAM, "month_start"], order, limit, "place")
     return slowest.select(TEAM, "month_start", "place", "id", "process_time_hour")
+
+
+def waiting_share_history(pull_requests: DataFrame, lookback: int = LONG_LOOKBACK) -> DataFrame:
+    """Flow efficiency: daily trailing quartiles of the share of lead time spent open, waiting."""
+    shares = exclude_bots(pull_requests).select(
+        pr.merge_day().alias(DAY), pr.waiting_share().alias("share")
+    )
+    quartiles = {"share_25pctile": 0.25, "share_median": 0.5, "share_75pctile": 0.75}
+    return rolling_stats(shares, [], "share", {lookback: Stats("pr_count", quartiles)})

@@ -59,6 +59,13 @@ def lead_hours() -> Column:
     return hours_between("firstCommittedAt", "mergedAt")
 
 
+def waiting_share() -> Column:
+    """How much of the lead time passed after opening, from 0 to 1; null without any lead time."""
+    merged = F.unix_micros("mergedAt")
+    waited, lead = (merged - F.unix_micros(start) for start in ("createdAt", "firstCommittedAt"))
+    return F.when(lead > 0, F.least(F.greatest(waited / lead, F.lit(0.0)), F.lit(1.0)))
+
+
 def changed_lines() -> Column:
     """Lines added plus lines removed."""
     return F.col("additions") + F.col("deletions")

@@ -5,6 +5,9 @@ only for groups that were measured and found small. In a large group, the values
 counted into buckets. The bucket counts tell which buckets hold the wanted ranks, and only those
 are then put in order. A task sees either a group's bucket counts or the distinct values of one
 bucket, and neither grows with the number of rows.
+
+Whole numbers have fixed buckets, each with room for few of them. Fractions can crowd any interval,
+so their buckets are drawn from a sketch, and those that are wanted but still large are cut again.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shipmeter.operators.joins import even_pieces, fits_broadcast, join_null_safe, lookup_join
+from shipmeter.operators.nested import with_computed_once
 from shipmeter.session import checkpoint
 
 VALUE = "value"
@@ -29,6 +34,10 @@ BUCKET = "_bucket"
 SMALL_KEY_ROWS = 200_000
 TINY_KEY_ROWS = 20_000
 
+# One cut parts a bucket at up to 2 ** 8 - 1 borders, which a sketch of this accuracy places.
+_BORDER_BITS = 8
+_SKETCH_ACCURACY = 2000
+
 
 @dataclass(frozen=True)
 class Stats:
@@ -60,7 +69,7 @@ def group_stats(
     small_key_rows: int = SMALL_KEY_ROWS,
     reread: bool = False,
 ) -> DataFrame:
-    """One row per group: its keys and the `stats` of the whole-number column `value`.
+    """One row per group: its keys and the `stats` of the numeric column `value`.
 
     The rows are normally read once, and their value counts kept. If they come straight from a
     table, `reread` is cheaper: it scans them a few times, and shuffles little of a large group.
@@ -86,9 +95,11 @@ def group_stats_of_counts(
             *_totals(stats.sums),
         )
 
+    def find_targets(bucketed: DataFrame) -> DataFrame:
+        return target_buckets(bucket_counts(bucketed, keys, stats), keys, stats)
+
     def by_buckets(counts: DataFrame) -> DataFrame:
-        counts = counts.withColumn(BUCKET, bucket())
-        targets = target_buckets(bucket_counts(counts, keys, stats), keys, stats)
+        counts, targets = locate_ranks(counts, keys, find_targets, small_key_rows)
         return read_targets(join_values(targets, counts, [*keys, BUCKET]), keys, stats)
 
     return by_key_size(all_counts, keys, small_key_rows, in_memory, by_buckets)
@@ -139,14 +150,66 @@ def by_key_size(
     return for_small(marked.where(~is_large)).unionByName(for_large(marked.where(is_large)))
 
 
-def bucket() -> Column:
-    """The bucket of a value. Buckets keep the order and widen with it, so they suit any unit.
+def locate_ranks(
+    counts: DataFrame,
+    keys: Sequence[str],
+    find_targets: Callable[[DataFrame], DataFrame],
+    bucket_rows: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The counts with their `BUCKET`, and the `target_buckets` that `find_targets` makes of them.
+
+    For fractions, a target ends up with a single value or with at most `bucket_rows` rows. Each cut
+    leaves under a hundredth of a bucket in any part, so even a trillion rows need only a few.
+    """
+    if isinstance(counts.schema[VALUE].dataType, IntegralType):
+        counts = counts.withColumn(BUCKET, _fixed_bucket())
+        return counts, find_targets(counts)
+    everything = F.when(F.col(VALUE).isNotNull(), F.lit(0).cast("long"))
+    crowded = counts = counts.withColumns({VALUE: F.col(VALUE).cast("double"), BUCKET: everything})
+    cell = F.struct(*keys, BUCKET).alias("_cell")
+    while True:
+        counts = _cut(counts.select("*", cell), _borders(crowded.select(cell, VALUE)))
+        targets = checkpoint(find_targets(counts))
+        too_large = targets.where((F.col(BUCKET) % 2 == 0) & (F.col("_held") > bucket_rows))
+        if too_large.isEmpty():
+            return counts, targets
+        cells = checkpoint(too_large.select(cell).distinct())
+        crowded = lookup_join(counts.select("*", cell), cells, ["_cell"], "left_semi")
+
+
+def _fixed_bucket() -> Column:
+    """The bucket of a whole number. Buckets widen with the values, so they suit any unit.
 
     A century in seconds takes 4,400 buckets; the one that holds a day is 2,000 seconds wide.
     """
     return F.floor(3 * F.cbrt(VALUE))
 
 
+def _borders(values: DataFrame) -> DataFrame:
+    """For each cell, rising values of it that part it evenly. One sketch per core is merged."""
+    parts = 1 << _BORDER_BITS
+    fractions = F.expr(f"array({', '.join(f'{n / parts}D' for n in range(1, parts))})")
+    sketched = F.percentile_approx(VALUE, fractions, _SKETCH_ACCURACY)
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    by_cell = values.where(F.col(VALUE).isNotNull()).coalesce(cores).groupBy("_cell")
+    return checkpoint(by_cell.agg(F.sort_array(F.array_distinct(sketched)).alias("_borders")))
+
+
+def _cut(counts: DataFrame, borders: DataFrame) -> DataFrame:
+    """Number the buckets anew, in order, after those with borders were cut at them.
+
+    A border is a bucket of its own, with an odd number, so no run of equal values stalls the cuts.
+    """
+    rows = lookup_join(counts, borders, ["_cell"], "left").withColumn("_passed", F.lit(0))
+    for bit in reversed(range(_BORDER_BITS)):
+        further = F.col("_passed") + (1 << bit)
+        is_beyond = F.get("_borders", further - 1) < F.col(VALUE)
+        rows = rows.withColumn("_passed", F.when(is_beyond, further).otherwise(F.col("_passed")))
+    is_single = (F.col(BUCKET) % 2 == 1) | F.get("_borders", "_passed").eqNullSafe(F.col(VALUE))
+    number = 2 * (F.col(BUCKET) * (1 << _BORDER_BITS) + F.col("_passed")) + is_single.cast("int")
+    return with_computed_once(rows, BUCKET, number).drop("_cell", "_borders", "_passed")
+
+
 def bucket_counts(counts: DataFrame, keys: Sequence[str], stats: Stats) -> DataFrame:
     """Frequencies and sums per group and bucket."""
     return counts.groupBy(*keys, BUCKET).agg(*_totals([FREQUENCY, *stats.sums]))

@@ -44,7 +44,7 @@ def rolling_stats(
 ) -> DataFrame:
     """One row per `date` and key, with the stats of each window.
 
-    `facts` has a `day`, the keys and a whole-number column `value`. The series ends at `end`, by
+    `facts` has a `day`, the keys and a numeric column `value`. The series ends at `end`, by
     default at the latest day of any key. A row exists only if none of its windows is empty.
     """
     if keys:
@@ -68,11 +68,11 @@ def rolling_stats_of_counts(
     only bucket counts and the values near its quantiles.
     """
     if not keys:
-        return _by_buckets(counts, keys, windows, end)
+        return _by_buckets(counts, keys, windows, end, small_key_rows)
     tasks, latest = _measure(counts)
     series = {"keys": keys, "windows": windows, "end": end or latest}
     for_small = partial(_by_sorting, **series, tasks=tasks)
-    for_large = partial(_by_buckets, **series)
+    for_large = partial(_by_buckets, **series, bucket_rows=small_key_rows)
     return quantiles.by_key_size(counts, keys, small_key_rows, for_small, for_large)
 
 
@@ -150,12 +150,12 @@ def _series_dates(
 
 
 def _by_buckets(
-    counts: DataFrame, keys: Sequence[str], windows: Windows, end: date | None
+    counts: DataFrame, keys: Sequence[str], windows: Windows, end: date | None, bucket_rows: int
 ) -> DataFrame:
     """Find what any window reports for all of them at once, then give each its own columns."""
     fractions = {name: q for stats in windows.values() for name, q in stats.quantiles.items()}
     everything = Stats("_rows", fractions, _summed(windows))
-    found = _stats_per_lookback(counts, keys, list(windows), everything, end)
+    found = _stats_per_lookback(counts, keys, list(windows), everything, end, bucket_rows)
     if len(windows) > 1:
         found = checkpoint(found)
     parts = (
@@ -168,18 +168,25 @@ def _by_buckets(
 
 
 def _stats_per_lookback(
-    counts: DataFrame, keys: Sequence[str], lookbacks: list[int], stats: Stats, end: date | None
+    counts: DataFrame,
+    keys: Sequence[str],
+    lookbacks: list[int],
+    stats: Stats,
+    end: date | None,
+    bucket_rows: int,
 ) -> DataFrame:
     """Spread only bucket counts over the dates, then fetch the values of the target buckets."""
-    counts = counts.withColumn(BUCKET, quantiles.bucket())
-    daily = checkpoint(quantiles.bucket_counts(counts, [*keys, DAY], stats))
-    tasks, latest = _measure(daily)
-    daily = daily.repartition(tasks, *keys, BUCKET)
-    daily = daily.withColumn(_LOOKBACK, F.explode(F.lit(lookbacks)))
-
     group = [*keys, DATE, _LOOKBACK]
-    spread = trailing_members(daily, F.col(_LOOKBACK), end or latest)
-    targets = quantiles.target_buckets(quantiles.bucket_counts(spread, group, stats), group, stats)
+
+    def find_targets(bucketed: DataFrame) -> DataFrame:
+        daily = checkpoint(quantiles.bucket_counts(bucketed, [*keys, DAY], stats))
+        tasks, latest = _measure(daily)
+        daily = daily.repartition(tasks, *keys, BUCKET)
+        daily = daily.withColumn(_LOOKBACK, F.explode(F.lit(lookbacks)))
+        spread = trailing_members(daily, F.col(_LOOKBACK), end or latest)
+        return quantiles.target_buckets(quantiles.bucket_counts(spread, group, stats), group, stats)
+
+    counts, targets = quantiles.locate_ranks(counts, keys, find_targets, bucket_rows)
     window_days = F.explode(F.sequence(F.date_sub(DATE, _LOOKBACK), F.col(DATE)))
     candidates = quantiles.join_values(
         targets.withColumn(DAY, window_days), counts, [*keys, DAY, BUCKET]
