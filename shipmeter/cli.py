@@ -8,17 +8,17 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from shipmeter import recovery
+from shipmeter import nightly, recovery
 from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.ingest import load_files, pull_requests, renames, teams
-from shipmeter.marts import publish, reorganise
-from shipmeter.nightly import nightly_refresh
+from shipmeter.ingest import changes, promotion, pull_requests, renames, teams
+from shipmeter.marts import publish
+from shipmeter.marts.stored import TEAM_BUCKETS
 from shipmeter.operators.teams import teams_to_show
 from shipmeter.periods import Period, to_instant, utc_today
 from shipmeter.plans import all_plans
@@ -26,9 +26,10 @@ from shipmeter.plans.snapshot import CATALOG
 from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES, TEAM_PAGES
 from shipmeter.session import build_session
 from shipmeter.sources import ndjson, pages
+from shipmeter.sources.archives import PageFiles
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.id_index import FILE_IDS
-from shipmeter.sources.tables import Table, create_database
+from shipmeter.sources.tables import Table, open_database, unique_folder_name
 from shipmeter.streaming.batches import BATCH_BYTES
 from shipmeter.streaming.pull_requests import stream_pull_requests
 
@@ -38,7 +39,7 @@ log = logging.getLogger(__name__)
 def _import_pull_requests(spark: SparkSession, args: Namespace) -> None:
     """Reload a range of merges, by default yesterday's, from saved search pages."""
     report = pull_requests.import_pull_requests(
-        _pages(spark, args, args.search_pages, SEARCH_PAGES),
+        _archive(spark, args),
         _facts(spark, args),
         start=args.start,
         end=args.end,
@@ -48,13 +49,13 @@ def _import_pull_requests(spark: SparkSession, args: Namespace) -> None:
     )
     print(report)
     if args.reindex:
-        print(pull_requests.inspect_rebuild(_facts(spark, args)))
+        print(promotion.inspect_rebuild(_facts(spark, args)))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Reload a long range week by week, newest first."""
     report = pull_requests.backfill_pull_requests(
-        _pages(spark, args, args.search_pages, SEARCH_PAGES),
+        _archive(spark, args),
         _facts(spark, args),
         start=args.start,
         end=args.end,
@@ -66,8 +67,18 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _promote(spark: SparkSession, args: Namespace) -> None:
-    """Copy the rebuild that --reindex staged over the live table."""
-    pull_requests.promote_rebuild(_facts(spark, args))
+    """Let the rebuild that --reindex staged replace the live rows, unless it loses too many."""
+    period = Period.of(*args.range) if args.range else None
+    report = promotion.promote_rebuild(_facts(spark, args), period, args.max_lost_share, args.force)
+    print(report)
+    if report.outcome == "refused":
+        raise LoadError(f"{report.lost_share:.1%} of the live ids would be lost; see --force")
+
+
+def _undo_promotion(spark: SparkSession, args: Namespace) -> None:
+    """Bring back the rows that the last promotion replaced."""
+    if not promotion.undo_promotion(_facts(spark, args)):
+        print("there is no promotion to undo")
 
 
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +89,24 @@ def _stream_pages(spark: SparkSession, args: Namespace) -> None:
 
 def _delete_range(spark: SparkSession, args: Namespace) -> None:
     """Remove the pull requests merged in a range."""
-    _facts(spark, args).delete_range(Period.of(args.start, args.end))
+    _submit(spark, args, changes.Delete(Period.of(args.start, args.end)))
+
+
+def _replace_range(spark: SparkSession, args: Namespace) -> None:
+    """Swap the pull requests merged in a range for those in a folder of Parquet files."""
+    period = Period.of(args.start, args.end)
+    _submit(spark, args, changes.Reload(spark.read.parquet(args.folder), period))
+
+
+def _submit(
+    spark: SparkSession, args: Namespace, change: changes.Load | changes.Delete | changes.Reload
+) -> None:
+    change_id = args.change_id or unique_folder_name()
+    log.info("should this stop, run it again with --change-id %s", change_id)
+    receipt = changes.apply_change(change_id, change, _facts(spark, args))
+    if receipt.rejected_files is not None:
+        receipt.rejected_files.drop("line").show(truncate=False)
+    print(receipt)
 
 
 def _apply_renames(spark: SparkSession, args: Namespace) -> None:
@@ -89,8 +117,7 @@ def _apply_renames(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append newline-delimited JSON files to the pull requests, and show the rejected ones."""
-    lines = ndjson.read_load_files(spark, args.folder)
-    load_files.append_with_new_fields(lines, _facts(spark, args)).drop("line").show(truncate=False)
+    _submit(spark, args, changes.Load(ndjson.read_load_files(spark, args.folder), new_fields=True))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +127,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _import_teams(spark: SparkSession, args: Namespace) -> None:
     """Replace the teams with the newest complete listing, and show the failed listings."""
-    saved = _pages(spark, args, args.team_pages, TEAM_PAGES)
+    saved = _team_pages(spark, args)
     report = teams.import_teams(saved, Table(spark, f"{args.database}.teams"))
     report.failed_listings.show()
     if report.loaded is None:
@@ -113,14 +140,16 @@ def _show_teams(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Build the bridge and the five marts."""
-    publish.publish_marts(spark, args.database, args.mart_database, args.today, _rule(args))
+    """Build the bridge and the five marts in full."""
+    settings = args.today, _rule(args), args.team_buckets
+    publish.publish_marts(spark, args.database, args.mart_database, *settings)
     publish.describe_outputs(spark, args.mart_database).show(truncate=False)
 
 
-def _refresh_team_marts(spark: SparkSession, args: Namespace) -> None:
-    """Correct the team marts for the teams whose repositories changed since they were built."""
-    reorganise.refresh_team_marts(spark, args.database, args.mart_database, args.today, _rule(args))
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Correct the marts for the days and teams that changed since they were built."""
+    settings = args.today, _rule(args), args.team_buckets
+    publish.update_marts(spark, args.database, args.mart_database, *settings)
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +169,7 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
         today=args.today,
         rule=_rule(args),
         grain=args.grain,
+        team_buckets=args.team_buckets,
     )
     for unused in (report.skipped_runs, report.rejected_files.drop("line"), report.failed_listings):
         unused.show(truncate=False)
@@ -147,10 +177,10 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
-    """Import the teams and the latest merges, then publish."""
-    nightly_refresh(
-        _pages(spark, args, args.search_pages, SEARCH_PAGES),
-        _pages(spark, args, args.team_pages, TEAM_PAGES),
+    """Import the teams and the latest merges, then update the marts."""
+    nightly.nightly_refresh(
+        _archive(spark, args),
+        _team_pages(spark, args),
         args.database,
         args.mart_database,
         start=args.start,
@@ -158,9 +188,32 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         today=args.today,
         rule=_rule(args),
         grain=args.grain,
+        team_buckets=args.team_buckets,
         strict=not args.lenient,
     )
-    publish.describe_outputs(spark, args.mart_database).show(truncate=False)
+
+
+def _keep_current(spark: SparkSession, args: Namespace) -> None:
+    """Import yesterday's merges, and move the marts on to today even if that fails."""
+    report = nightly.keep_marts_current(
+        _archive(spark, args),
+        args.database,
+        args.mart_database,
+        organisation=args.organisation,
+        today=args.today,
+        rule=_rule(args),
+        strict=not args.lenient,
+    )
+    print(report.found)
+    if not report.import_ok:
+        raise LoadError(f"the marts are current, but the import failed: {report.failure}")
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """List the latest changes to a table."""
+    for version in islice(Table(spark, args.table).history(), args.limit):
+        change = version.change
+        print(version.number, version.committed_at, change.operation, change.id or "", sep="\t")
 
 
 def _retired_folders(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +245,10 @@ def _setting(args: Namespace, name: str) -> object:
             if not (args.start and args.end):
                 raise ValueError(f"{args.plan} needs --start and --end")
             return Period.of(args.start, args.end)
+        case "deleted":
+            if not args.range:
+                raise ValueError(f"{args.plan} needs the --range to delete")
+            return Period.of(*args.range)
         case "cut" | "first_week" | "origin":
             if not args.start:
                 raise ValueError(f"{args.plan} needs --start for its {name.replace('_', ' ')}")
@@ -200,19 +257,25 @@ def _setting(args: Namespace, name: str) -> object:
 
 
 def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
-    names = [getattr(args, setting) for setting in ("database", "mart_database") if setting in args]
-    if names and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("this session has no metastore, so later commands will not see its tables")
-    for name in names:
-        create_database(spark, name)
+    names = {getattr(args, setting) for setting in ("database", "mart_database") if setting in args}
+    if "table" in args and "." in args.table:
+        names.add(args.table.partition(".")[0])
+    if "catalog" in args and args.catalog:
+        names.add(args.source)
+    for name in sorted(names):
+        open_database(spark, name)
 
 
-def _pages(spark: SparkSession, args: Namespace, folder: str, schema: StructType) -> DataFrame:
-    if not args.bare:
-        return pages.read_page_files(spark, folder, schema)
-    if schema == SEARCH_PAGES:
+def _archive(spark: SparkSession, args: Namespace) -> PageFiles:
+    if args.bare:
         log.warning("bare responses do not show which range a failed request was for")
-    return pages.read_bare_responses(spark, folder)
+    return PageFiles(spark, args.search_pages, args.bare)
+
+
+def _team_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.bare:
+        return pages.read_bare_responses(spark, args.team_pages)
+    return pages.read_page_files(spark, args.team_pages, TEAM_PAGES)
 
 
 def _facts(spark: SparkSession, args: Namespace) -> FactTable:
@@ -247,6 +310,12 @@ _ARGUMENTS = {
     "--start": {"type": to_instant, "help": "default: one day before the end"},
     "--end": {"type": to_instant, "help": "default: today's midnight in UTC"},
     "--reindex": {"action": "store_true", "help": "rebuild in the staging table instead"},
+    "--range": {"nargs": 2, "type": to_instant, "metavar": ("START", "END")},
+    "--max-lost-share": {"type": float, "default": promotion.MAX_LOST_SHARE, "help": "of live ids"},
+    "--force": {"action": "store_true", "help": "promote whatever is lost"},
+    "--change-id": {"help": "do nothing if a change with this id was applied before"},
+    "--team-buckets": {"type": int, "default": TEAM_BUCKETS, "help": "of new team marts"},
+    "--limit": {"type": int, "default": 20, "help": "default: %(default)s"},
     "--resume-key": {"help": "skip the weeks that an earlier run with this key finished"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "of one batch of a stream"},
     "--file-ids": {"type": int, "default": FILE_IDS, "help": "in one file of the index of ids"},
@@ -258,11 +327,16 @@ _ARGUMENTS = {
 }
 
 _FACTS = ("--database", "--grain")
-_IMPORT = (*_FACTS, "--bare", "--lenient", "--organisation")
-_MARTS = ("--mart-database", "--today", "--trunk", "--release-prefix", "--release-label")
+_PAGES = ("--bare", "--lenient", "--organisation")
+_IMPORT = (*_FACTS, *_PAGES)
+_UPKEEP = ("--mart-database", "--today", "--trunk", "--release-prefix", "--release-label")
+_MARTS = (*_UPKEEP, "--team-buckets")
+_CHANGE = (*_FACTS, "--change-id")
+_GATE = ("--range", "--max-lost-share")
 _STREAM = ("--batch-bytes", "--file-ids")
 _ARCHIVES = ("import_runs", "search_pages", "load_files", "team_pages")
-_SETTINGS = ("--today", "--organisation", "--start", "--end", "--grain", *_STREAM)
+_LAYOUT = ("--grain", "--team-buckets", *_STREAM)
+_SETTINGS = ("--today", "--organisation", "--start", "--end", *_GATE, *_LAYOUT)
 
 _COMMANDS = {
     "import-pull-requests": (
@@ -270,18 +344,22 @@ _COMMANDS = {
         ("search_pages", *_IMPORT, "--start", "--end", "--reindex"),
     ),
     "backfill": (_backfill, ("search_pages", "start", "end", *_IMPORT, "--resume-key")),
-    "promote": (_promote, _FACTS),
+    "promote": (_promote, (*_FACTS, *_GATE, "--force")),
+    "undo-promotion": (_undo_promotion, _FACTS),
     "stream-pages": (_stream_pages, ("search_pages", "checkpoint", *_FACTS, *_STREAM)),
-    "delete-range": (_delete_range, ("start", "end", *_FACTS)),
+    "delete-range": (_delete_range, ("start", "end", *_CHANGE)),
+    "replace-range": (_replace_range, ("folder", "start", "end", *_CHANGE)),
     "apply-renames": (_apply_renames, _FACTS),
-    "load": (_load, ("folder", *_FACTS)),
+    "load": (_load, ("folder", *_CHANGE)),
     "export": (_export, ("folder", *_FACTS)),
     "import-teams": (_import_teams, ("team_pages", "--database", "--bare")),
     "show-teams": (_show_teams, ("names", "--database")),
     "publish": (_publish, ("--database", *_MARTS)),
-    "refresh-team-marts": (_refresh_team_marts, ("--database", *_MARTS)),
+    "refresh": (_refresh, ("--database", *_MARTS)),
     "recover": (_recover, (*_ARCHIVES, "exports", *_FACTS, "--organisation", *_MARTS)),
     "nightly": (_nightly, ("search_pages", "team_pages", *_IMPORT, "--start", *_MARTS)),
+    "keep-current": (_keep_current, ("search_pages", "--database", *_PAGES, *_UPKEEP)),
+    "history": (_history, ("table", "--limit")),
     "retired-folders": (_retired_folders, ("table",)),
     "run": (_run, ("plan", "source", "--catalog", *_SETTINGS, "--output")),
 }

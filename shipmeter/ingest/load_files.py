@@ -31,8 +31,17 @@ def load_ndjson(
     return rejected
 
 
-def append_with_new_fields(lines: DataFrame, table: Table) -> DataFrame:
-    """Append load files to the pull-request `table`, which gains the fields that they add.
+def append_ndjson(lines: DataFrame, table: Table, change_id: str | None = None) -> DataFrame:
+    """Append load files to the pull-request `table`, only once under one `change_id`."""
+    accepted, rejected = _screen_files(lines, table, PULL_REQUESTS)
+    table.append(ndjson.typed_rows(accepted, PULL_REQUESTS), change_id)
+    return rejected
+
+
+def append_with_new_fields(
+    lines: DataFrame, table: Table, change_id: str | None = None
+) -> DataFrame:
+    """Like `append_ndjson`, but the table gains the fields that the files add.
 
     Files are checked against the table's present schema, so none can change a column's type. Old
     files are not rewritten; their rows read as null in the new fields.
@@ -41,7 +50,7 @@ def append_with_new_fields(lines: DataFrame, table: Table) -> DataFrame:
     accepted, rejected = _screen_files(lines, table, known)
     schema = discover_schema(accepted, known)
     refuse_reserved_names(schema)
-    table.append(ndjson.typed_rows(accepted, schema))
+    table.append(ndjson.typed_rows(accepted, schema), change_id)
     return rejected
 
 

@@ -1,8 +1,12 @@
 """Loading merged pull requests from saved search pages: daily, as a backfill, or as a rebuild.
 
 An import replaces a range of merge times, so running it again gives the same table. All pages are
-judged before the table is touched. It fails if no page is valid or, unless `strict` is turned off,
-if part of the range was searched only by searches with a request that was never answered.
+judged before the table is touched. Unless `strict` is turned off, it fails if part of the range was
+searched only by searches with a request that was never answered. It also fails if no page at all is
+valid, unless `need_pages` is turned off; the range then ends up empty.
+
+Pages come as rows, or as `PageFiles`, of which an import opens only the new ones and those with
+merges in its range.
 """
 
 from __future__ import annotations
@@ -11,26 +15,25 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.errors import LoadError
 from shipmeter.functions import pull_request as pr
 from shipmeter.ingest import screening
-from shipmeter.ingest.register import PageRegister
+from shipmeter.ingest.promotion import stage_rebuild
+from shipmeter.ingest.register import COUNTS, PageRegister
 from shipmeter.operators.intervals import merge_intervals
 from shipmeter.periods import Moment, Period, to_instant
 from shipmeter.schemas import PULL_REQUEST_COLUMNS
-from shipmeter.session import checkpoint, scratch_folder
+from shipmeter.session import checkpoint, scratch_folder, side_by_side
+from shipmeter.sources.archives import Archive, as_archive
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.pages import is_valid
 
 log = logging.getLogger(__name__)
 
 SLICE_DAYS = 7
 
-_COUNTS = ("valid_pages", "invalid_pages", "unusable_nodes", "failed_requests", "new", "needed")
-
 
 @dataclass(frozen=True)
 class ImportReport:
@@ -57,16 +60,8 @@ class ImportFailed(LoadError):
         self.report = report
 
 
-@dataclass(frozen=True)
-class RebuildReport:
-    """The sizes of a staged rebuild and of the table that it would replace."""
-
-    staged_rows: int
-    live_rows: int
-
-
 def import_pull_requests(
-    pages: DataFrame,
+    pages: Archive | DataFrame,
     table: FactTable | None = None,
     *,
     start: Moment | None = None,
@@ -75,24 +70,26 @@ def import_pull_requests(
     today: date | None = None,
     reindex: bool = False,
     strict: bool = True,
+    need_pages: bool = True,
 ) -> ImportReport:
     """Reload the merges from `start` to `end`, by default yesterday's, into `table`.
 
     The table defaults to `pull_requests` in the current database. With `reindex`, it is left
     alone, and its staging table is dropped and built afresh, ready for `promote_rebuild`.
     """
-    table = table or FactTable(pages.sparkSession, "pull_requests")
+    archive, period = as_archive(pages), Period.of(start, end, today)
+    table = table or FactTable(archive.spark, "pull_requests")
     target = table.staging() if reindex else table
-    period = Period.of(start, end, today)
-    rows, report = _screened_rows(pages, target, period, organisation, strict)
+    rows, report = _screened_rows(archive, target, period, organisation, strict, need_pages)
     if reindex:
-        target.drop()
-    target.replace_range(rows, period)
+        stage_rebuild(rows, table)
+    else:
+        table.replace_range(rows, period)
     return report
 
 
 def backfill_pull_requests(
-    pages: DataFrame,
+    pages: Archive | DataFrame,
     table: FactTable,
     *,
     start: Moment,
@@ -100,6 +97,7 @@ def backfill_pull_requests(
     organisation: str | None = None,
     resume_key: str | None = None,
     strict: bool = True,
+    need_pages: bool = True,
 ) -> ImportReport:
     """Reload a long range a week at a time, newest first, so that recent charts recover first.
 
@@ -107,8 +105,8 @@ def backfill_pull_requests(
     own, so a stopped backfill can always be started again. Given the same `resume_key`, it also
     skips the slices that it had finished.
     """
-    period = Period.of(start, end)
-    rows, report = _screened_rows(pages, table, period, organisation, strict)
+    archive, period = as_archive(pages), Period.of(start, end)
+    rows, report = _screened_rows(archive, table, period, organisation, strict, need_pages)
     progress = f"shipmeter.backfill.{resume_key}.{period.label}"
     done_from = table.get_property(progress) if resume_key else None
     pending = [
@@ -130,76 +128,49 @@ def backfill_pull_requests(
     return report
 
 
-def inspect_rebuild(table: FactTable) -> RebuildReport:
-    """Count the staged and the live rows, to be looked at before promotion."""
-    staged = _staged(table).count()
-    report = RebuildReport(staged, table.read().count() if table.exists() else 0)
-    log.info("rebuild of %s: %s", table.name, report)
-    return report
-
-
-def promote_rebuild(table: FactTable) -> None:
-    """Copy the staging table over `table`. Staging stays as it is, so this can be repeated."""
-    table.replace(_staged(table))
-
-
-def _staged(table: FactTable) -> DataFrame:
-    staging = table.staging()
-    if not staging.exists():
-        raise LoadError(f"there is no rebuild in {staging.name}")
-    return staging.read()
-
-
 def _screened_rows(
-    pages: DataFrame, table: FactTable, period: Period, organisation: str | None, strict: bool
+    archive: Archive,
+    table: FactTable,
+    period: Period,
+    organisation: str | None,
+    strict: bool,
+    need_pages: bool,
 ) -> tuple[DataFrame, ImportReport]:
     """Quarantine what is bad, and return the current version of each wanted pull request."""
-    register = PageRegister(table, pages)
-    survey = register.survey()
-    days = period.start.date(), period.end.date()
-    has_findings = F.col("is_new") & (~F.col("valid") | (F.col("unusable_nodes") > 0))
-    is_needed = has_findings | F.exists("merge_days", lambda day: day.between(*days))
-    searches = _searches(survey, period, is_needed)
-    *counts, new_pages, needed_pages, first_needed, is_doubtful = searches.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)) for name in _COUNTS),
-        F.min("first_needed"),
-        F.bool_or(F.col("failed") & F.col("in_period")),
-    ).first()
-
-    needed = register.fetch(survey.where(is_needed), needed_pages, first_needed, "is_new")
-    wanted = screening.is_usable() & period.contains("mergedAt") & pr.in_organisation(organisation)
-    entries = checkpoint(screening.screen_pages(needed, "is_new"))
-    if new_pages:
-        register.enter(survey, entries.where(F.col("is_new") & ~is_valid()))
-    report = ImportReport(period, *counts, entries.where(wanted).count())
+    register = PageRegister(table)
+    survey = register.survey(archive, period)
+    is_wanted = screening.is_usable() & period.contains("mergedAt")
+    wanted = survey.entries.where(is_wanted & pr.in_organisation(organisation))
+    totals = survey.units.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in COUNTS))
+    _, (failed_requests, has_gap), counts, nodes = side_by_side(
+        table.spark,
+        lambda: register.enter(survey),
+        lambda: _failures(survey.requests, period, strict),
+        totals.first,
+        wanted.count,
+    )
+    report = ImportReport(period, *counts, failed_requests, nodes)
     log.info("import into %s: %s", table.name, report)
-    if not report.valid_pages:
+    if need_pages and not report.valid_pages:
         raise ImportFailed("there is no valid search page", table, report)
-    if strict and is_doubtful and _leaves_a_gap(searches, survey, period):
+    if has_gap:
         raise ImportFailed("only failed searches cover a part of the range", table, report)
-    return screening.latest_fetched(entries.where(wanted)).select(*PULL_REQUEST_COLUMNS), report
-
-
-def _searches(survey: DataFrame, period: Period, is_needed: Column) -> DataFrame:
-    """Each search with its `_COUNTS`, whether it `failed`, and whether it is `in_period`."""
-    in_period = F.bool_or(period.overlaps("merged_from", "merged_to"))
-    failed = ~F.bool_or("valid")
-    requests = survey.groupBy("search_id", "after_cursor").agg(
-        F.count_if("valid").alias("valid_pages"),
-        F.count_if(~F.col("valid")).alias("invalid_pages"),
-        F.sum("unusable_nodes").alias("unusable_nodes"),
-        (failed & in_period).cast("int").alias("failed_requests"),
-        F.count_if("is_new").alias("new"),
-        F.count_if(is_needed).alias("needed"),
-        F.min(F.when(is_needed, F.col("page_id"))).alias("first_needed"),
-        failed.alias("failed"),
-        in_period.alias("in_period"),
+    return screening.latest_fetched(wanted).select(*PULL_REQUEST_COLUMNS), report
+
+
+def _failures(saved: DataFrame, period: Period, strict: bool) -> tuple[int, bool]:
+    """How many requests for the period failed and, if `strict`, whether that leaves a gap."""
+    requests = saved.groupBy("search_id", "after_cursor").agg(
+        (F.sum("valid_pages") == 0).alias("failed"),
+        F.bool_or(period.overlaps("merged_from", "merged_to")).alias("in_period"),
     )
-    return requests.groupBy("search_id").agg(
-        *(F.sum(name).alias(name) for name in _COUNTS),
+    is_missed = F.col("failed") & F.col("in_period")
+    searches = requests.groupBy("search_id").agg(
+        F.count_if(is_missed).alias("missed"),
         *(F.bool_or(name).alias(name) for name in ("failed", "in_period")),
-        F.min("first_needed").alias("first_needed"),
     )
+    missed, is_doubtful = searches.agg(F.sum("missed"), F.bool_or(is_missed)).first()
+    return missed or 0, bool(strict and is_doubtful) and _leaves_a_gap(searches, saved, period)
 
 
 def _leaves_a_gap(searches: DataFrame, pages: DataFrame, period: Period) -> bool:

@@ -1,79 +1,115 @@
-"""A register of the saved search pages, so that an import need not parse the whole archive again.
+"""A register of the saved search pages, so that an import costs its range and not the archive.
 
-A page is surveyed once, when an import first meets it. The register keeps whether it is valid and
-on which days its nodes were merged, which need not be the days that it asked for. A saved page
-never changes, so it is recognised by all its columns but the body, and old bodies are not even
-read.
+Each unit of an archive, usually a file, is surveyed once, when an import first meets it. The
+register keeps on which days its nodes were merged, which need not be the days that it asked for,
+and how each of its requests fared. A later import reads the unit only if it has merges in range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.functions.instants import parse_instant, utc_date
+from shipmeter.ingest import screening
 from shipmeter.ingest.quarantine import Quarantine
+from shipmeter.operators.joins import SparseLookup
 from shipmeter.operators.nested import with_computed_once
+from shipmeter.operators.versions import union_all
+from shipmeter.periods import Period
 from shipmeter.session import checkpoint
-from shipmeter.sources.pages import is_valid, node_fields, parse_search_pages
-from shipmeter.sources.tables import Table
+from shipmeter.sources.archives import UNIT, Archive
+from shipmeter.sources.pages import is_valid, parse_search_pages
+from shipmeter.sources.tables import PartitionedTable, Table
+
+COUNTS = ("valid_pages", "invalid_pages", "unusable_nodes")
+_REQUEST = ("search_id", "after_cursor", "merged_from", "merged_to")
+
 
-# So many fingerprints make a broadcast of about 10 MB.
-_MAX_BROADCAST_PAGES = 200_000
+@dataclass(frozen=True)
+class Survey:
+    """What an archive holds for one period.
+
+    `entries` are screened, and include every node of the period's days and whatever is wrong in
+    a unit that `is_new`. `units` has the `COUNTS` of every unit, and `requests` those of at least
+    every request of each search that touches the period. `news` is what the register lacks.
+    """
 
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    entries: DataFrame
+    units: DataFrame
+    requests: DataFrame
+    news: DataFrame
 
 
-class PageRegister(Table):
-    """The table `<target>_pages`, for the `pages` that one import was given.
+class PageRegister(PartitionedTable):
+    """The table `<target>_pages`, with a row per unit and, in another `level`, per request in it.
 
-    It only saves work: what an import loads depends on its own pages alone.
+    It only saves work: what an import loads depends on the archive that it is given alone.
     """
 
-    def __init__(self, target: Table, pages: DataFrame) -> None:
-        super().__init__(target.spark, f"{target.name}_pages")
+    def __init__(self, target: Table) -> None:
+        super().__init__(target.spark, f"{target.name}_pages", "level")
         self._quarantine = Quarantine(target)
-        details = F.to_json(F.struct(*pages.drop("body").columns), _EXACT_TIMES)
-        fingerprint = F.unhex(F.md5(details))
-        self._pages = pages.withColumn("fingerprint", fingerprint)
 
-    def survey(self) -> DataFrame:
-        """Each page without its body: `valid`, `unusable_nodes`, `merge_days`, and `is_new`."""
+    def survey(self, archive: Archive, period: Period) -> Survey:
+        """Parse, once, the units that are new or have merges on the days of `period`."""
         if not self.exists():
-            return checkpoint(_surveyed(self._pages))
-        entries = self.read().dropDuplicates(["fingerprint"])
-        matched = checkpoint(self._pages.drop("body").join(entries, "fingerprint", "left"))
-        unknown = matched.where(F.col("valid").isNull())
-        new = self.fetch(unknown, *unknown.agg(F.count("*"), F.min("page_id")).first())
-        known = matched.dropna(subset="valid").withColumn("is_new", F.lit(False))
-        return checkpoint(_surveyed(new).unionByName(known))
-
-    def fetch(self, chosen: DataFrame, count: int, first_id: int | None, *keep: str) -> DataFrame:
-        """The `count` pages `chosen`, with bodies. `first_id` lets the scan skip old files."""
-        chosen = chosen.select("fingerprint", *keep)
-        recent = self._pages.where((F.col("page_id") >= first_id) | F.col("page_id").isNull())
-        hint = "broadcast" if count <= _MAX_BROADCAST_PAGES else "merge"
-        return recent.join(chosen.hint(hint), "fingerprint")
-
-    def enter(self, survey: DataFrame, findings: DataFrame) -> None:
-        """Quarantine the `findings` in the new pages of `survey`, and then register these pages.
-
-        The findings are filed under the size of the register, so a second try replaces them.
+            return _survey(archive.read_all().withColumn("is_new", F.lit(True)), period)
+        is_new = F.col("level").isNull()
+        listed = checkpoint(archive.units().join(self.read_partitions(["unit"]), UNIT, "left"))
+        needed = listed.where(is_new | F.exists("merge_days", lambda day: _on_days(day, period)))
+        found = _survey(archive.read(needed.withColumn("is_new", is_new)), period)
+        known = listed.where(~is_new)
+        requests = found.requests.unionByName(self._requests(known, found.requests, period))
+        return Survey(found.entries, union_all(found.units, known), requests, found.news)
+
+    def enter(self, survey: Survey) -> None:
+        """Quarantine what is wrong in the new units, and then register them.
+
+        The findings are filed under the register's version, so a second try replaces them.
         """
-        self._quarantine.record(findings, f"after-{self.read().count() if self.exists() else 0}")
-        new = survey.where("is_new").select("fingerprint", "valid", "unusable_nodes", "merge_days")
-        self.append(new)
-
-
-def _surveyed(pages: DataFrame) -> DataFrame:
+        new = survey.entries.where("is_new")
+        if not new.isEmpty():
+            version = self.version()
+            load = f"after-{version.number if version else 0}"
+            self._quarantine.record(new.where(~is_valid()), load)
+            self.append(survey.news, change_id=load)
+
+    def _requests(self, known: DataFrame, new_requests: DataFrame, period: Period) -> DataFrame:
+        """The registered requests of the period's searches. No other search's are shuffled."""
+        stored = self.read_partitions(["request"])
+        touching = stored.unionByName(new_requests).where(period.overlaps(*_REQUEST[2:]))
+        searches = SparseLookup(checkpoint(touching.select("search_id").distinct()), ["search_id"])
+        return checkpoint(searches.join(stored).join(known.select(UNIT), UNIT, "left_semi"))
+
+
+def _survey(pages: DataFrame, period: Period) -> Survey:
+    """Of the nodes of other days, only each page's first of a day is kept, to stand for the day."""
     days = F.transform(
         "nodes", lambda node: F.when(node.id.isNotNull(), utc_date(parse_instant(node.mergedAt)))
     )
-    parsed = parse_search_pages(pages, node_fields("id", "mergedAt"))
-    return with_computed_once(parsed, "days", F.array_compact(days)).select(
-        *pages.drop("body").columns,
-        is_valid().alias("valid"),
-        F.coalesce(F.array_size("nodes") - F.array_size("days"), F.lit(0)).alias("unusable_nodes"),
-        F.array_distinct("days").alias("merge_days"),
-        F.lit(True).alias("is_new"),
+    dated = with_computed_once(parse_search_pages(pages), "days", days)
+    screened = screening.screen_parsed_pages(dated, UNIT, "is_new", *_REQUEST, "days")
+    day = F.get("days", "position")
+    opens_day = F.array_position("days", day) == F.col("position") + 1
+    telling = screened.where(day.isNull() | opens_day | _on_days(day, period))
+    entries = checkpoint(telling.withColumn("day", day).drop("days"))
+
+    news = (
+        entries.where("is_new")
+        .groupingSets([[UNIT], [UNIT, *_REQUEST]], UNIT, *_REQUEST)
+        .agg(
+            F.count_if(screening.opens_valid_page()).alias("valid_pages"),
+            F.count_if(~screening.is_node() & ~is_valid()).alias("invalid_pages"),
+            F.count_if(screening.is_node() & ~is_valid()).alias("unusable_nodes"),
+            F.collect_set("day").alias("merge_days"),
+            F.when(F.grouping("search_id") == 1, "unit").otherwise("request").alias("level"),
+        )
     )
+    return Survey(entries, news.where("level = 'unit'"), news.where("level = 'request'"), news)
+
+
+def _on_days(day: Column, period: Period) -> Column:
+    return day.between(period.start.date(), period.end.date())

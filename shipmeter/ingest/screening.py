@@ -52,8 +52,13 @@ def screen_pages(pages: DataFrame, *keep: str) -> DataFrame:
     each page that has no nodes. `status` says what is wrong with the page or else with the node,
     and then `body` holds its text.
     """
+    return screen_parsed_pages(parse_search_pages(pages), *keep)
+
+
+def screen_parsed_pages(parsed: DataFrame, *keep: str) -> DataFrame:
+    """`screen_pages` from `parse_search_pages`."""
     node = F.col("node")
-    entries = parse_search_pages(pages).select(
+    entries = parsed.select(
         *keep,
         "page_id",
         "fetched_at",

@@ -16,7 +16,7 @@ from shipmeter.functions.instants import in_hours
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.operators.pull_requests import filter_releases
 from shipmeter.operators.quantiles import Stats
-from shipmeter.operators.teams import attribute_to_teams
+from shipmeter.operators.teams import Owners, attribute_to_teams
 from shipmeter.operators.trailing import DAY, LONG_LOOKBACK, rolling_stats
 from shipmeter.periods import utc_today
 from shipmeter.schemas import TEAM
@@ -35,7 +35,7 @@ def deploy_count(
 
 def deploy_count_by_team_name(
     pull_requests: DataFrame,
-    relation: DataFrame,
+    relation: Owners,
     today: date | None = None,
     lookback: int = LONG_LOOKBACK,
     rule: ReleaseRule = DEFAULT_RULE,
@@ -67,7 +67,7 @@ def history_of_releases(
 
 def team_history_of_releases(
     releases: DataFrame,
-    relation: DataFrame,
+    relation: Owners,
     today: date | None = None,
     lookback: int = LONG_LOOKBACK,
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import in_hours
 from shipmeter.operators.pull_requests import exclude_bots, with_lead_time, with_merge_date
 from shipmeter.operators.quantiles import Stats, counted_singly
-from shipmeter.operators.teams import attribute_to_teams
+from shipmeter.operators.teams import Owners, attribute_to_teams
 from shipmeter.operators.trailing import (
     DAY,
     LONG_LOOKBACK,
@@ -48,7 +48,7 @@ def history_of_lead_times(
     return series.withColumns(in_hours(*stats.quantiles))
 
 
-def process_time_by_team_name(pull_requests: DataFrame, relation: DataFrame) -> DataFrame:
+def process_time_by_team_name(pull_requests: DataFrame, relation: Owners) -> DataFrame:
     """Every pull request once per owning team, with its lead time in whole hours."""
     facts = with_lead_time(exclude_bots(pull_requests), "hour", "process_time_hour")
     owned = attribute_to_teams(facts.select("*", pr.repository()), relation)
@@ -57,7 +57,7 @@ def process_time_by_team_name(pull_requests: DataFrame, relation: DataFrame) ->
 
 def process_time_history_by_team_name(
     pull_requests: DataFrame,
-    relation: DataFrame,
+    relation: Owners,
     lookback: int = LONG_LOOKBACK,
     short: int = SHORT_LOOKBACK,
 ) -> DataFrame:

@@ -1,124 +1,88 @@
-"""Building all marts in one run."""
+"""Publishing the bridge and the five marts, and keeping them current from what changed alone.
+
+Each mart records, in the same commit as its rows, the version of the facts, the ownership, the
+release rule and the today that it was built from. Comparing these with the present ones tells which
+dates and teams to compute again. A job that stops between an import and the marts, or between two
+marts, therefore loses no change: the next run finds it still in the facts' log.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable
+from concurrent.futures import Future
 from datetime import date
+from functools import partial
+from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmeter.functions import pull_request as pr
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.marts import deploys, lead_time
-from shipmeter.operators.teams import teams_repositories_relation
-from shipmeter.operators.trailing import DATE
+from shipmeter.marts.reorganise import BRIDGE, Ownership
+from shipmeter.marts.stored import TEAM_BUCKETS, Basis, Scope, StoredMart, dates_reached
+from shipmeter.operators.joins import SparseLookup
+from shipmeter.operators.teams import owners_for
+from shipmeter.operators.trailing import DATE, LONG_LOOKBACK
 from shipmeter.operators.versions import union_all
-from shipmeter.periods import utc_today
-from shipmeter.schemas import REPOSITORY, TEAM
-from shipmeter.sources.catalog import define_view
-from shipmeter.sources.tables import Table
+from shipmeter.periods import spread_days, utc_today
+from shipmeter.session import side_by_side
+from shipmeter.sources.fact_table import FactTable
 
-BRIDGE = "teams_repositories_relation"
+T = TypeVar("T")
 
-# Everything that is published, with the count column of those outputs that are daily series.
+# Everything that is published, with its column of hours and, for a daily series, of counts.
 OUTPUTS = {
-    BRIDGE: None,
-    "process_time_history": "pr_count",
-    "process_time_by_team_name": None,
-    "process_time_history_by_team_name": "pr_count",
-    "deploy_count": "deploy_count",
-    "deploy_count_by_team_name": "deploy_count",
+    BRIDGE: (None, None),
+    "process_time_history": ("process_time_hour_median", "pr_count"),
+    "process_time_by_team_name": ("process_time_hour", None),
+    "process_time_history_by_team_name": ("time_to_merge_hours_median", "pr_count"),
+    "deploy_count": ("time_to_deploy_hour_median", "deploy_count"),
+    "deploy_count_by_team_name": ("time_to_merge_hours_median", "deploy_count"),
 }
 
 
-class BuiltOwnership(Table):
-    """The rows that the bridge had when the stored team marts were built."""
-
-    _SETTLED = "shipmeter.marts.settled"
-
-    def __init__(self, spark: SparkSession, mart_database: str) -> None:
-        super().__init__(spark, f"{mart_database}.{BRIDGE}_as_built")
-
-    def is_settled(self) -> bool:
-        """Whether the last job that wrote the team marts finished."""
-        return self.get_property(self._SETTLED) == "yes"
-
-    @contextmanager
-    def changing_to(self, relation: DataFrame) -> Iterator[DataFrame]:
-        """Store `relation` and give it to a block that builds the marts from it."""
-        if self.exists():
-            self.set_property(self._SETTLED, "no")
-        self.replace(relation)
-        yield self.read()
-        self.set_property(self._SETTLED, "yes")
-
-
 def publish_marts(
     spark: SparkSession,
     source_database: str,
     mart_database: str,
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
+    team_buckets: int = TEAM_BUCKETS,
 ) -> None:
-    """Publish the bridge and the five marts in `mart_database`.
+    """Build the bridge and the five marts in `mart_database` in full.
 
     They are built from `pull_requests`, `teams` and `teams_to_show` in `source_database`. The
     bridge is a view, so it follows a team import at once. Each mart replaces its earlier version
-    only once it is complete. The facts are joined to teams once and searched for releases once, and
-    what does not depend on each other is built side by side.
+    only once it is complete. `team_buckets` lays out the team marts if they are new.
+    """
+    databases = source_database, mart_database
+    _Build(spark, *databases, today or utc_today(), rule, team_buckets, in_full=True).run()
+
+
+def update_marts(
+    spark: SparkSession,
+    source_database: str,
+    mart_database: str,
+    today: date | None = None,
+    rule: ReleaseRule = DEFAULT_RULE,
+    team_buckets: int = TEAM_BUCKETS,
+) -> None:
+    """Leave the marts as `publish_marts` would, at the cost of what changed since they were built.
+
+    Changed days of facts cost the windows that reach them, a new today the dates up to it, and a
+    repository that changed hands the rows of its teams. If nothing changed, nothing is written. A
+    mart is built in full if it is missing, if its rule changed, or if the facts have no log.
     """
-    today = today or utc_today()
-    facts = Table(spark, f"{source_database}.pull_requests").read()
-    teams, shown = (
-        Table(spark, f"{source_database}.{name}") for name in ("teams", "teams_to_show")
-    )
-    entries = f"SELECT name AS {TEAM}, explode(repositories.nodes.nameWithOwner) AS {REPOSITORY}"
-    define_view(
-        spark,
-        Table(spark, f"{mart_database}.{BRIDGE}").name,
-        f"SELECT {TEAM}, {REPOSITORY} FROM ({entries} FROM {teams.name}) "
-        f"JOIN {shown.name} USING ({TEAM})",
-    )
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{mart_database}.{name}")
-        table.replace(rows)
-        return table.read()
-
-    def organisation_lead_time() -> None:
-        publish("process_time_history", lead_time.process_time_history(facts))
-
-    def team_lead_time() -> None:
-        detail = lead_time.process_time_by_team_name(facts, relation)
-        stored = publish("process_time_by_team_name", detail)
-        publish("process_time_history_by_team_name", lead_time.team_history_of_lead_times(stored))
-
-    def deploy_frequency() -> None:
-        releases = deploys.timed_releases(facts, rule)
-        publish("deploy_count", deploys.history_of_releases(releases, today))
-        by_team = deploys.team_history_of_releases(releases, relation, today)
-        publish("deploy_count_by_team_name", by_team)
-
-    current = teams_repositories_relation(teams.read(), shown.read())
-    with BuiltOwnership(spark, mart_database).changing_to(current) as relation:
-        _side_by_side(spark, organisation_lead_time, team_lead_time, deploy_frequency)
-
-
-def _side_by_side(spark: SparkSession, *jobs: Callable[[], None]) -> None:
-    """Run jobs at the same time, wait for all, and raise the first failure."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in started:
-        job.result()
+    databases = source_database, mart_database
+    _Build(spark, *databases, today or utc_today(), rule, team_buckets, in_full=False).run()
 
 
 def describe_outputs(spark: SparkSession, mart_database: str) -> DataFrame:
-    """One row per published output: its size and, for a series, its dates and total count."""
+    """One row per published output: its size, its hours and a series' dates and total count."""
     summaries = []
-    for name, count in OUTPUTS.items():
+    for name, (hours, count) in OUTPUTS.items():
         measures = [F.lit(name).alias("output_name"), F.count("*").alias("row_count")]
         if count:
             measures += [
@@ -126,5 +90,153 @@ def describe_outputs(spark: SparkSession, mart_database: str) -> DataFrame:
                 F.max(DATE).alias("last_date"),
                 F.sum(count).alias("count_total"),
             ]
+        if hours:
+            measures.append(F.sum(hours).cast("double").alias("hours_total"))
         summaries.append(spark.table(f"{mart_database}.{name}").agg(*measures))
     return union_all(*summaries)
+
+
+class _Build:
+    """One run over all marts. What does not depend on each other is built side by side.
+
+    The marts of a scope share one search for releases, and one prepared bridge with its hot keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_database: str,
+        mart_database: str,
+        today: date,
+        rule: ReleaseRule,
+        team_buckets: int,
+        in_full: bool,
+    ) -> None:
+        self._spark, self._databases = spark, (source_database, mart_database)
+        self._today, self._rule = today, rule
+        self._team_buckets, self._in_full = team_buckets, in_full
+        self._facts = FactTable(spark, f"{source_database}.pull_requests", "month")
+        version = self._facts.version()
+        self._of_facts = {"facts": version and version.bookmark}
+        self._of_releases = {**self._of_facts, "rule": repr(rule), "today": str(today)}
+        self._shared: dict[Hashable, Future] = {}
+
+    def run(self) -> None:
+        jobs = self._lead_time, self._team_lead_time, self._deploys, self._team_deploys
+        side_by_side(self._spark, *jobs)
+        self._ownership().record()
+
+    def _lead_time(self) -> None:
+        def compute(scope: Scope, end: date | None) -> DataFrame:
+            counts = lead_time.lead_times(self._facts_in(_windows(scope)))
+            return lead_time.history_of_lead_times(counts, end=end)
+
+        last_merge = partial(self._facts.last_day, pr.is_human())
+        self._keep_series(self._mart("process_time_history"), self._of_facts, compute, last_merge)
+
+    def _team_lead_time(self) -> None:
+        def attribute(scope: Scope) -> DataFrame:
+            return lead_time.process_time_by_team_name(self._facts_in(scope), self._owners(scope))
+
+        def compute(scope: Scope, end: date | None) -> DataFrame:
+            return lead_time.team_history_of_lead_times(detail.read_scope(_windows(scope)), end=end)
+
+        name = f"{self._databases[1]}.process_time_by_team_name"
+        layout = pr.merge_day(), self._facts.grain, self._team_buckets
+        detail, basis = StoredMart(self._spark, name, *layout), self._with_owners(self._of_facts)
+        if changes := self._changes(detail, basis):
+            detail.correct(attribute, *changes, basis)
+        else:
+            detail.rebuild(attribute(Scope()), basis)
+        history = self._mart("process_time_history_by_team_name", self._team_buckets)
+        self._keep_series(history, basis, compute, detail.last_day)
+
+    def _deploys(self) -> None:
+        def compute(scope: Scope, _: date | None) -> DataFrame:
+            return deploys.history_of_releases(self._releases(scope), self._today)
+
+        self._keep_series(self._mart("deploy_count"), self._of_releases, compute)
+
+    def _team_deploys(self) -> None:
+        def compute(scope: Scope, _: date | None) -> DataFrame:
+            releases, owners = self._releases(scope), self._owners(scope)
+            return deploys.team_history_of_releases(releases, owners, self._today)
+
+        mart = self._mart("deploy_count_by_team_name", self._team_buckets)
+        self._keep_series(mart, self._with_owners(self._of_releases), compute)
+
+    def _keep_series(
+        self,
+        mart: StoredMart,
+        basis: Basis,
+        compute: Callable[[Scope, date | None], DataFrame],
+        last_merge: Callable[[], date | None] | None = None,
+    ) -> None:
+        """Bring up to date a series that ends at the `last_merge`, or else today."""
+        if not (changes := self._changes(mart, basis)):
+            mart.rebuild(compute(Scope(), None), basis)
+            return
+        if last_merge:
+            old_end, end = mart.last_day(), last_merge()
+        else:
+            old_end, end = date.fromisoformat(mart.basis()["today"]), self._today
+        days, teams = changes
+        dates = dates_reached(days, LONG_LOOKBACK, old_end, end)
+        mart.correct(lambda scope: compute(scope, end), dates, teams, basis)
+
+    def _changes(
+        self, mart: StoredMart, basis: Basis
+    ) -> tuple[frozenset[date], DataFrame | None] | None:
+        """The days of facts and the teams that changed since `mart` was built, if that is known."""
+        built = mart.basis()
+        if self._in_full or built.get("rule") != basis.get("rule"):
+            return None
+        if (days := self._facts.days_changed_since(built.get("facts"))) is None:
+            return None
+        if built.get("owners") == basis.get("owners"):
+            return frozenset(days), None
+        if built.get("owners") != self._ownership().recorded:
+            return None
+        return frozenset(days), self._once("moved", self._ownership().moved_teams)
+
+    def _mart(self, name: str, team_buckets: int = 1) -> StoredMart:
+        return StoredMart(self._spark, f"{self._databases[1]}.{name}", DATE, "month", team_buckets)
+
+    def _facts_in(self, scope: Scope) -> DataFrame:
+        return self._facts.read() if scope.dates is None else self._facts.merged_on(scope.dates)
+
+    def _releases(self, scope: Scope) -> DataFrame:
+        def find() -> DataFrame:
+            return deploys.timed_releases(self._facts_in(_windows(scope)), self._rule)
+
+        return self._once(("releases", scope.dates), find)
+
+    def _owners(self, scope: Scope) -> SparseLookup:
+        def prepare() -> SparseLookup:
+            repositories = self._facts_in(_windows(scope)).select(pr.repository())
+            return owners_for(repositories, scope.of_teams(self._ownership().relation))
+
+        return self._once(("owners", scope.dates is None, scope.teams is None), prepare)
+
+    def _ownership(self) -> Ownership:
+        return self._once("ownership", lambda: Ownership(self._spark, *self._databases))
+
+    def _with_owners(self, basis: Basis) -> Basis:
+        return {**basis, "owners": self._ownership().fingerprint}
+
+    def _once(self, key: Hashable, make: Callable[[], T]) -> T:
+        """What `make` gave the first thread that asked for `key`; the others wait for it."""
+        own = Future()
+        if self._shared.setdefault(key, own) is own:
+            try:
+                own.set_result(make())
+            except BaseException as error:
+                own.set_exception(error)
+        return self._shared[key].result()
+
+
+def _windows(scope: Scope) -> Scope:
+    """The scope, widened to all days that the windows of its dates hold."""
+    if scope.dates is None:
+        return scope
+    return Scope(frozenset(spread_days(scope.dates, LONG_LOOKBACK, 0)), scope.teams)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
 from shipmeter.marts.lead_time import history_of_lead_times, lead_times, process_time_history
-from shipmeter.operators.pull_requests import exclude_bots
 from shipmeter.operators.trailing import DATE, LONG_LOOKBACK
 from shipmeter.periods import Period, spread_days
 from shipmeter.sources.fact_table import FactTable
@@ -31,7 +30,7 @@ def refresh_after_reload(
     def lead_times_of(days: Iterable[date]) -> DataFrame:
         return lead_times(facts.read_around(days))
 
-    refresh_dates(mart, lead_times_of, reloaded.days(), _last_merge_day(facts), lookback)
+    refresh_dates(mart, lead_times_of, reloaded.days(), facts.last_day(pr.is_human()), lookback)
 
 
 def refresh_dates(
@@ -63,16 +62,3 @@ def refresh_dates(
 def last_date(series: Table) -> date | None:
     """The last date of a stored series; None if it is empty or missing."""
     return series.read().agg(F.max(DATE)).first()[0] if series.exists() else None
-
-
-def _last_merge_day(facts: FactTable) -> date | None:
-    """Look in the newest partitions first, and further back only if bots made all their merges."""
-    remaining = sorted(facts.partitions())
-    step = 1
-    while remaining:
-        remaining, newest = remaining[:-step], remaining[-step:]
-        rows = exclude_bots(facts.read_partitions(newest))
-        if found := rows.agg(F.max(pr.merge_day())).first()[0]:
-            return found
-        step *= 2
-    return None

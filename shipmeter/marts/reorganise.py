@@ -1,80 +1,68 @@
-"""Correcting the stored team marts after repositories have changed hands."""
+"""Telling which teams' rows in the marts are out of date after repositories changed hands."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmeter.functions import pull_request as pr
-from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.marts import deploys, lead_time
-from shipmeter.marts.publish import BRIDGE, BuiltOwnership, publish_marts
-from shipmeter.marts.refresh import last_date
-from shipmeter.operators.joins import lookup_join
-from shipmeter.operators.trailing import DATE, LONG_LOOKBACK
+from shipmeter.operators.teams import teams_repositories_relation
 from shipmeter.operators.versions import union_all
-from shipmeter.schemas import TEAM
+from shipmeter.schemas import REPOSITORY, TEAM
 from shipmeter.session import checkpoint
+from shipmeter.sources.catalog import define_view
 from shipmeter.sources.tables import Table
 
+BRIDGE = "teams_repositories_relation"
+
 TEAM_MARTS = (
     "process_time_by_team_name",
     "process_time_history_by_team_name",
     "deploy_count_by_team_name",
 )
 
+_FINGERPRINT = "shipmeter.bridge.fingerprint"
+
+
+def publish_bridge(spark: SparkSession, source_database: str, mart_database: str) -> DataFrame:
+    """Define the bridge as a view of the team tables, and give its present rows."""
+    teams, shown = (
+        Table(spark, f"{source_database}.{name}") for name in ("teams", "teams_to_show")
+    )
+    relation = teams_repositories_relation(teams.read(), shown.read())
+    entries = f"SELECT name AS {TEAM}, explode(repositories.nodes.nameWithOwner) AS {REPOSITORY}"
+    define_view(
+        spark,
+        Table(spark, f"{mart_database}.{BRIDGE}").name,
+        f"SELECT {TEAM}, {REPOSITORY} FROM ({entries} FROM {teams.name}) "
+        f"JOIN {shown.name} USING ({TEAM})",
+    )
+    return relation
+
 
-def refresh_team_marts(
-    spark: SparkSession,
-    source_database: str,
-    mart_database: str,
-    today: date | None = None,
-    rule: ReleaseRule = DEFAULT_RULE,
-) -> None:
-    """Bring the team marts in line with the bridge, recomputing only teams whose entries changed.
+class Ownership:
+    """The published bridge's present `relation`, beside the one that the marts were last built on.
 
-    The facts, `today` and `rule` must be those of the last publishing. If no team changed, nothing
-    is written. If an earlier job stopped halfway, everything is published anew.
+    That one is kept in `<bridge>_as_built`. `fingerprint` and `recorded` identify the two.
     """
-    built = BuiltOwnership(spark, mart_database)
-    if not built.is_settled():
-        publish_marts(spark, source_database, mart_database, today, rule)
-        return
-    relation = checkpoint(spark.table(f"{mart_database}.{BRIDGE}"))
-    differing = _compare(built.read(), relation).where("rows_removed + rows_added > 0")
-    moved = checkpoint(differing.select(TEAM))
-    if moved.isEmpty():
-        return
-
-    def of_moved(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, moved, [TEAM], "left_semi")
-
-    def of_others(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, moved, [TEAM], "left_anti")
-
-    facts, entries = spark.table(f"{source_database}.pull_requests"), of_moved(relation)
-    detail, history, releases = (Table(spark, f"{mart_database}.{name}") for name in TEAM_MARTS)
-    with built.changing_to(relation):
-        rebuilt = deploys.deploy_count_by_team_name(facts, entries, today, rule=rule)
-        releases.replace(union_all(rebuilt, of_others(releases.read())))
-        rebuilt = lead_time.process_time_by_team_name(facts, entries)
-        detail.replace(union_all(rebuilt, of_others(detail.read())))
-
-        # All series end at the last merge of any team, so the others may gain or lose dates too.
-        old_end = F.lit(last_date(history)).cast("date")
-        end = detail.read().agg(F.max(pr.merge_day())).first()[0]
-        recent = detail.read().where(pr.merge_day() > F.date_sub(old_end, LONG_LOOKBACK))
-        gained = lead_time.team_history_of_lead_times(of_others(recent), end=end)
-        history.replace(
-            union_all(
-                lead_time.team_history_of_lead_times(of_moved(detail.read()), end=end),
-                of_others(history.read()).where(F.col(DATE) <= F.lit(end)),
-                gained.where(F.col(DATE) > old_end),
-            )
-        )
+
+    def __init__(self, spark: SparkSession, source_database: str, mart_database: str) -> None:
+        self._as_built = Table(spark, f"{mart_database}.{BRIDGE}_as_built")
+        self.relation = checkpoint(publish_bridge(spark, source_database, mart_database))
+        hashes = F.sum(F.xxhash64(TEAM, REPOSITORY).cast("decimal(20,0)"))
+        self.fingerprint = ":".join(map(str, self.relation.agg(F.count("*"), hashes).first()))
+        self.recorded = self._as_built.get_property(_FINGERPRINT)
+
+    def moved_teams(self) -> DataFrame:
+        """The teams whose entries differ from the recorded ones."""
+        compared = _compare(self._as_built.read(), self.relation)
+        return checkpoint(compared.where("rows_removed + rows_added > 0").select(TEAM))
+
+    def record(self) -> None:
+        """Keep the present relation, once all marts follow it."""
+        if self.recorded != self.fingerprint:
+            self._as_built.replace(self.relation, {_FINGERPRINT: self.fingerprint})
 
 
 def changes_by_team(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

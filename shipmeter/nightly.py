@@ -1,23 +1,42 @@
-"""The whole night's work, from saved responses to fresh marts."""
+"""The whole night's work, from saved responses to fresh marts, at the cost of what is new."""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
-from shipmeter.ingest.pull_requests import import_pull_requests
+from shipmeter.ingest.pull_requests import ImportFailed, ImportReport, import_pull_requests
 from shipmeter.ingest.teams import import_teams
-from shipmeter.marts.publish import publish_marts
+from shipmeter.marts.publish import update_marts
+from shipmeter.marts.stored import TEAM_BUCKETS
 from shipmeter.periods import Moment, utc_today
+from shipmeter.sources.archives import Archive
 from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class NightReport:
+    """What a night's import found and, if it changed nothing, its `failure`."""
+
+    found: ImportReport
+    failure: str | None = None
+
+    @property
+    def import_ok(self) -> bool:
+        """Whether the night's range was reloaded."""
+        return self.failure is None
+
 
 def nightly_refresh(
-    search_pages: DataFrame,
+    search_pages: Archive | DataFrame,
     team_pages: DataFrame,
     source_database: str,
     mart_database: str,
@@ -27,14 +46,15 @@ def nightly_refresh(
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
     grain: Grain = "day",
+    team_buckets: int = TEAM_BUCKETS,
     strict: bool = True,
 ) -> None:
-    """Import the teams, reload the merges from `start` to today's midnight, then publish.
+    """Import the teams, reload the merges from `start` to today's midnight, then update the marts.
 
     Each stage can be repeated, so after a stop the whole job is simply run again. If an import
     fails, the marts stay as they were.
     """
-    spark = search_pages.sparkSession
+    spark = team_pages.sparkSession
     today = today or utc_today()
     teams = Table(spark, f"{source_database}.teams")
     import_teams(team_pages, teams)
@@ -44,4 +64,32 @@ def nightly_refresh(
     import_pull_requests(
         search_pages, facts, start=start, organisation=organisation, today=today, strict=strict
     )
-    publish_marts(spark, source_database, mart_database, today, rule)
+    update_marts(spark, source_database, mart_database, today, rule, team_buckets)
+
+
+def keep_marts_current(
+    archive: Archive,
+    source_database: str,
+    mart_database: str,
+    *,
+    organisation: str | None = None,
+    today: date | None = None,
+    rule: ReleaseRule = DEFAULT_RULE,
+    strict: bool = True,
+) -> NightReport:
+    """Reload yesterday's merges, and update the marts whether or not that succeeds.
+
+    The deploy series run up to today, so they must move on even when the facts do not. A failed
+    import is reported, and its day stays as it was until some import reloads it. A night can be
+    repeated, or run again after a stop.
+    """
+    today = today or utc_today()
+    facts = FactTable(archive.spark, f"{source_database}.pull_requests")
+    settings = {"organisation": organisation, "today": today, "strict": strict}
+    try:
+        report = NightReport(import_pull_requests(archive, facts, **settings))
+    except ImportFailed as failure:
+        log.error("the import of %s failed: %s", today, failure)
+        report = NightReport(failure.report, str(failure))
+    update_marts(archive.spark, source_database, mart_database, today, rule)
+    return report

@@ -58,6 +58,11 @@ def lead_time_against_merge_day(spark: SparkSession, folder: str) -> DataFrame:
     return lead_time.lead_time_against_merge_day(Snapshot(spark, folder).pull_requests)
 
 
+def waiting_share_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The organisation's trailing quartiles of how much of a lead time passes after opening."""
+    return lead_time.waiting_share_history(Snapshot(spark, folder).pull_requests)
+
+
 def slowest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's ten slowest pull requests of each month."""
     data = Snapshot(spark, folder)
@@ -224,7 +229,7 @@ def organisation_merges_between(
     organisation: str | None = defaults.ORGANISATION,
 ) -> DataFrame:
     """One organisation's merges in a period, with their lead times."""
-    facts = Snapshot(spark, folder).pull_requests
+    facts = Snapshot(spark, folder).merges_in(period)
     return quality.organisation_merges_between(facts, period, organisation)
 
 

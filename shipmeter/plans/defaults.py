@@ -4,12 +4,13 @@ The organisation and dates describe the sample snapshots, so that runs on them c
 command line never uses these two kinds: it takes them from its options and from the clock.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from shipmeter.periods import Period
 
 # A plan copies whole tables into its sandbox, and gains nothing from the library's finer layout.
 GRAIN = "month"
+TEAM_BUCKETS = 1
 
 ORGANISATION = "vantorel"
 TODAY = date(2024, 12, 31)
@@ -20,12 +21,18 @@ DAILY_IMPORT_DAY = date(2024, 12, 20)
 CATCH_UP_START = date(2024, 12, 19)
 DRILL_DOWN_DAY = date(2024, 12, 15)
 
+# The nights through which the marts are kept current: how many, the last, and when each starts.
+NIGHTS = 5
+LAST_NIGHT = date(2024, 12, 24)
+NIGHT_START = timedelta(hours=2)
+
 # The merge times that each job over a range works on.
 BACKFILLED = Period.of("2024-10-01", "2025-01-01")
 REBUILT = Period.of("2023-01-01", "2025-01-01")
 RELOADED = Period.of("2024-07-01", "2024-10-01")
 REPLACED = Period.of("2024-07-15T12:00", "2024-10-08")
 DELETED = Period.of("2024-03-09T12:00", "2024-04-02")
+WITHDRAWN = Period.of("2023-06-01T12:00", "2023-07-10")
 LISTED = Period.of("2024-03-09T12:00", "2024-10-01")
 
 # Week 0 of the trend lines, and the first dates that the models may not learn from.

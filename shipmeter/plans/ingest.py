@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from shipmeter.ingest import edits, limits, load_files, runs, screening, search_audit, teams
+from shipmeter.ingest import (
+    edits,
+    limits,
+    load_files,
+    promotion,
+    runs,
+    screening,
+    search_audit,
+    teams,
+)
 from shipmeter.ingest import pull_requests as importer
 from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.operators.versions import union_all
@@ -23,6 +32,9 @@ from shipmeter.sources.fact_table import Grain
 
 log = logging.getLogger(__name__)
 
+# A trial on a copy loads whatever was answered, even if that is nothing.
+_UNGUARDED = {"strict": False, "need_pages": False}
+
 # What is shown of the table after new fields were appended. One that no file brought reads null.
 _APPENDED_VIEW = record(
     id=TEXT,
@@ -113,7 +125,7 @@ def backfill_pull_requests(
     box = Sandbox(spark, folder)
     table, saved = box.fact_table(grain), box.read("pr_search_pages")
     importer.backfill_pull_requests(
-        saved, table, start=period.start, end=period.end, organisation=organisation, strict=False
+        saved, table, start=period.start, end=period.end, organisation=organisation, **_UNGUARDED
     )
     return table.read()
 
@@ -136,10 +148,10 @@ def reindex_pull_requests(
         end=period.end,
         organisation=organisation,
         reindex=True,
-        strict=False,
+        **_UNGUARDED,
     )
-    importer.inspect_rebuild(live)
-    importer.promote_rebuild(live)
+    promotion.inspect_rebuild(live)
+    promotion.promote_rebuild(live)
     return live.read()
 
 

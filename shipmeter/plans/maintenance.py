@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shipmeter.ingest import renames
+from shipmeter.functions import pull_request as pr
+from shipmeter.ingest import changes, promotion, renames
 from shipmeter.operators.joins import lookup_join
 from shipmeter.operators.versions import deduplicate, union_all
 from shipmeter.periods import Period
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox
-from shipmeter.schemas import PULL_REQUEST_COLUMNS
+from shipmeter.schemas import PULL_REQUEST_COLUMNS, REPOSITORY
+from shipmeter.session import checkpoint
 from shipmeter.sources.fact_table import Grain
 
 
@@ -39,6 +42,60 @@ def replace_merge_range(
     return table.read()
 
 
+def apply_changes_exactly_once(
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.REPLACED,
+    deleted: Period = defaults.WITHDRAWN,
+    grain: Grain = defaults.GRAIN,
+) -> DataFrame:
+    """The table after two loads, a delete and a reload, of which two were sent a second time."""
+    box = Sandbox(spark, folder)
+    table = box.fact_table(grain)
+    load = changes.Load(box.read("pr_load_lines"))
+    reload = changes.Reload(box.read("pull_requests_reindex"), period)
+    known = {"a": load, "b": changes.Delete(deleted), "c": reload, "d": load}
+    for change_id in ("a", "b", "a", "c", "d", "b"):
+        changes.apply_change(change_id, known[change_id], table)
+    return table.read()
+
+
+def guard_and_undo_promotion(
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.RELOADED,
+    max_lost_share: float = promotion.MAX_LOST_SHARE,
+    grain: Grain = defaults.GRAIN,
+) -> DataFrame:
+    """A drill: try to promote a period and then all time, force the latter, and undo it.
+
+    The result has each step's outcome, with every repository's live rows and reviews after it.
+    """
+    box = Sandbox(spark, folder)
+    live = box.fact_table(grain)
+    staged = box.fact_table(grain, live.staging().short_name).read()
+    names = checkpoint(box.pull_requests.union(staged).select(pr.repository()).distinct())
+
+    def measured(step: int, outcome: str, lost_share: float | None) -> DataFrame:
+        rows = live.read().select(pr.repository(), "reviews.totalCount", F.lit(True).alias("live"))
+        totals = union_all(rows, names).groupBy(F.lit(step).alias("step"), REPOSITORY)
+        return checkpoint(
+            totals.agg(
+                F.lit(outcome).alias("outcome"),
+                F.lit(lost_share).cast("double").alias("lost_share"),
+                F.count("live").alias("row_count"),
+                F.coalesce(F.sum("totalCount"), F.lit(0)).alias("review_count"),
+            )
+        )
+
+    steps = []
+    for step, (promoted, force) in enumerate([(period, False), (None, False), (None, True)], 1):
+        report = promotion.promote_rebuild(live, promoted, max_lost_share, force)
+        steps.append(measured(step, report.outcome, report.lost_share))
+    promotion.undo_promotion(live)
+    return union_all(*steps, measured(len(steps) + 1, "undone", None))
+
+
 def upsert_pull_requests(
     spark: SparkSession, folder: str, grain: Grain = defaults.GRAIN
 ) -> DataFrame:

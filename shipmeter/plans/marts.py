@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipmeter import nightly, recovery
 from shipmeter.functions import pull_request as pr
 from shipmeter.ingest.teams import import_teams
 from shipmeter.marts import deploys, lead_time, publish, refresh, reorganise
 from shipmeter.operators.calendars import order_by_date
-from shipmeter.periods import Moment, Period
+from shipmeter.operators.versions import union_all
+from shipmeter.periods import Moment, Period, spread_days, to_instant
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox, Snapshot
 from shipmeter.schemas import REPOSITORY
@@ -70,14 +72,52 @@ def process_time_history_by_repository(spark: SparkSession, folder: str) -> Data
     return lead_time.process_time_history_by(facts, {REPOSITORY: pr.repository()}, quantiles)
 
 
-def publish_marts(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
+def publish_marts(
+    spark: SparkSession,
+    folder: str,
+    today: date = defaults.TODAY,
+    team_buckets: int = defaults.TEAM_BUCKETS,
+) -> DataFrame:
     """Publish all outputs, also as views under their bare names, and describe them."""
     box = Sandbox(spark, folder)
     box.attach("pull_requests", "teams", "teams_to_show")
-    publish.publish_marts(spark, box.database, box.database, today)
+    publish.publish_marts(spark, box.database, box.database, today, team_buckets=team_buckets)
     for name in publish.OUTPUTS:
         spark.table(box.name(name)).createOrReplaceTempView(name)
-    return publish.describe_outputs(spark, box.database)
+    return publish.describe_outputs(spark, box.database).drop("hours_total")
+
+
+def keep_marts_current(
+    spark: SparkSession,
+    folder: str,
+    today: date = defaults.LAST_NIGHT,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
+    team_buckets: int = defaults.TEAM_BUCKETS,
+) -> DataFrame:
+    """Publish once, run the last few nights on a growing archive, and describe each one's marts."""
+    box = Sandbox(spark, folder)
+    box.fact_table(grain)
+    box.attach("teams", "teams_to_show")
+    databases = box.database, box.database
+    eve, *nights = sorted(spread_days([today], defaults.NIGHTS, 0))
+    publish.publish_marts(spark, *databases, eve, team_buckets=team_buckets)
+
+    described = []
+    archives = box.growing_archive(to_instant(night) + defaults.NIGHT_START for night in nights)
+    for night, archive in zip(nights, archives):
+        report = nightly.keep_marts_current(
+            archive, *databases, organisation=organisation, today=night
+        )
+        outputs = publish.describe_outputs(spark, box.database)
+        marts = outputs.where(F.col("output_name") != publish.BRIDGE).select(
+            F.lit(night).alias("night"),
+            "output_name",
+            F.lit(report.import_ok).alias("import_ok"),
+            *outputs.drop("output_name").columns,
+        )
+        described.append(checkpoint(marts))
+    return union_all(*described)
 
 
 def nightly_refresh(
@@ -87,6 +127,7 @@ def nightly_refresh(
     today: date = defaults.TODAY,
     organisation: str | None = defaults.ORGANISATION,
     grain: Grain = defaults.GRAIN,
+    team_buckets: int = defaults.TEAM_BUCKETS,
 ) -> DataFrame:
     """Run both imports and publish the marts; return the teams' lead-time series."""
     box = Sandbox(spark, folder)
@@ -101,6 +142,7 @@ def nightly_refresh(
         start=start,
         organisation=organisation,
         today=today,
+        team_buckets=team_buckets,
     )
     return order_by_date(box.table("process_time_history_by_team_name").read())
 
@@ -121,17 +163,22 @@ def refresh_mart_after_reload(
 
 
 def refresh_marts_after_team_import(
-    spark: SparkSession, folder: str, today: date = defaults.TODAY
+    spark: SparkSession,
+    folder: str,
+    today: date = defaults.TODAY,
+    grain: Grain = defaults.GRAIN,
+    team_buckets: int = 4,
 ) -> DataFrame:
     """Publish, import the teams and correct the marts; return what changed for each team."""
     box = Sandbox(spark, folder)
-    box.attach("pull_requests", "teams_to_show")
+    box.fact_table(grain)
+    box.attach("teams_to_show")
     teams = box.table("teams", box.read("teams"))
-    publish.publish_marts(spark, box.database, box.database, today)
+    publish.publish_marts(spark, box.database, box.database, today, team_buckets=team_buckets)
     names = publish.BRIDGE, *reorganise.TEAM_MARTS
     before = {name: checkpoint(box.table(name).read()) for name in names}
     import_teams(box.read("team_pages"), teams)
-    reorganise.refresh_team_marts(spark, box.database, box.database, today)
+    publish.update_marts(spark, box.database, box.database, today)
     return reorganise.changes_by_team(before, {name: box.table(name).read() for name in names})
 
 
@@ -141,6 +188,7 @@ def recover_warehouse(
     today: date = defaults.TODAY,
     organisation: str | None = defaults.ORGANISATION,
     grain: Grain = defaults.GRAIN,
+    team_buckets: int = defaults.TEAM_BUCKETS,
 ) -> DataFrame:
     """Replay, fill holes, import the teams, publish and export; return the detail mart."""
     box = Sandbox(spark, folder)
@@ -155,6 +203,7 @@ def recover_warehouse(
         f"{box.home}/exports",
         organisation=organisation,
         today=today,
+        team_buckets=team_buckets,
     )
     box.table("skipped_runs", report.skipped_runs)
     box.table("failed_listings", report.failed_listings)

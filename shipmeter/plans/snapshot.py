@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from shipmeter import schemas
 from shipmeter.functions.instants import utc_date
+from shipmeter.operators.pull_requests import merged_between
 from shipmeter.operators.teams import shown_owners, teams_repositories_relation
+from shipmeter.periods import Period
 from shipmeter.session import new_shared_path, qualified_path
 from shipmeter.sources import ndjson, pages
+from shipmeter.sources.archives import PageFiles
 from shipmeter.sources.catalog import define_view
 from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.listings import Listings
@@ -64,7 +68,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema."""
         if self._database:
-            rows = self.spark.table(f"{self._database}.{name}").to(TABLES[name])
+            rows = Table(self.spark, f"{self._database}.{name}").read().to(TABLES[name])
         else:
             rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
@@ -77,6 +81,13 @@ class Snapshot:
         """The fact table."""
         return self.read("pull_requests")
 
+    def merges_in(self, period: Period) -> DataFrame:
+        """The facts of a period. Of a database's table, only its partitions are read."""
+        if not self._database:
+            return merged_between(self.pull_requests, period)
+        facts = FactTable(self.spark, f"{self._database}.pull_requests")
+        return facts.between(period).to(schemas.PULL_REQUESTS)
+
     @cached_property
     def relation(self) -> DataFrame:
         """The bridge that the marts use, repeats included."""
@@ -138,6 +149,15 @@ class Sandbox(Snapshot):
         pages.write_page_files(self.read(name), folder)
         return pages.read_page_files(self.spark, folder, TABLES[name])
 
+    def growing_archive(self, moments: Iterable[datetime]) -> Iterator[PageFiles]:
+        """The search pages as a folder of files, at each moment with all those fetched before."""
+        unsaved, folder = self.read("pr_search_pages"), f"{self.home}/archive"
+        for moment in moments:
+            is_due = F.col("fetched_at") < F.lit(moment)
+            pages.write_page_files(unsaved.where(is_due).repartitionByRange("fetched_at"), folder)
+            unsaved = unsaved.where(~is_due)
+            yield PageFiles(self.spark, folder)
+
     def load_files(self) -> DataFrame:
         """The load lines, as read from a folder of their files."""
         folder = f"{self.home}/load_files"

@@ -12,6 +12,7 @@ from shipmeter.ingest.load_files import append_missing_ids
 from shipmeter.ingest.runs import replay_import_runs
 from shipmeter.ingest.teams import import_teams
 from shipmeter.marts.publish import publish_marts
+from shipmeter.marts.stored import TEAM_BUCKETS
 from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.ndjson import write_ndjson
 from shipmeter.sources.tables import Table, unique_folder_name
@@ -47,6 +48,7 @@ def recover_warehouse(
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
     grain: Grain = "day",
+    team_buckets: int = TEAM_BUCKETS,
 ) -> RecoveryReport:
     """Replay the imports, fill holes from load files, import the teams, publish and export.
 
@@ -58,7 +60,7 @@ def recover_warehouse(
     skipped = replay_import_runs(archives.import_runs, archives.search_pages, facts, organisation)
     rejected = append_missing_ids(archives.load_lines, facts)
     listings = import_teams(archives.team_pages, Table(spark, f"{source_database}.teams"))
-    publish_marts(spark, source_database, mart_database, today, rule)
+    publish_marts(spark, source_database, mart_database, today, rule, team_buckets)
     folder = f"{exports.rstrip('/')}/{unique_folder_name()}"
     write_ndjson(facts.read(), folder)
     return RecoveryReport(skipped, rejected, listings.failed_listings, folder)

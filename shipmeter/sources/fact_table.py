@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 from typing import Literal, get_args
@@ -59,6 +59,10 @@ class DatedTable(PartitionedTable):
         """The rows of these days and of any others in the same partitions."""
         return self.read_partitions(self.partitions_for(days))
 
+    def on_days(self, days: Iterable[date]) -> Column:
+        """Whether a row belongs to one of these days; never null."""
+        return F.coalesce(self.day, F.lit(UNDATED)).isin(sorted(days))
+
     def last_day(self, wanted: Column | None = None) -> date | None:
         """The latest day with a `wanted` row. Older partitions are read only if newer have none."""
         remaining = sorted({date.fromisoformat(name[:10]) for name in self.partitions()})
@@ -74,12 +78,12 @@ class DatedTable(PartitionedTable):
     def days_changed_since(self, bookmark: str | None) -> set[date] | None:
         """The days whose rows may differ from those of a version; None if the log cannot tell."""
         current, days = self.version(), set()
-        if not (current and bookmark and bookmark.startswith(current.life)):
+        if not (self._is_dated() and bookmark and bookmark.startswith(current.life)):
             return None
         if current.bookmark == bookmark:
             return days
         for later, earlier in pairwise(self.history()):
-            if not later.layout.column == earlier.layout.column == self.column:
+            if earlier.layout.column != self.column:
                 return None
             if later.change.days is None:
                 days.update(*map(self._days_in, later.partitions_changed_since(earlier)))
@@ -89,6 +93,11 @@ class DatedTable(PartitionedTable):
                 return days
         return None
 
+    def _is_dated(self) -> bool:
+        """Whether the table exists with these partitions; one made elsewhere may have none."""
+        version = self.version()
+        return bool(version) and version.layout.column == self.column
+
     def _first_day(self) -> Column:
         start = self.day if self.grain == "day" else F.trunc(self.day, "month")
         return F.coalesce(start, F.lit(UNDATED))
@@ -125,8 +134,11 @@ class FactTable(DatedTable):
             return self.read().where(period.contains("mergedAt"))
         ends = self.partitions_for([period.start.date(), period.end.date()])
         rows = self._slot_rows().where(F.col(self.column).between(min(ends), max(ends)))
-        hidden = (name for name in rows.columns if name.startswith(RESERVED_PREFIX))
-        return rows.where(period.contains("mergedAt")).drop(*hidden)
+        return _visible(rows.where(period.contains("mergedAt")))
+
+    def merged_on(self, days: Collection[date]) -> DataFrame:
+        """What a reader gets of some days, from just the partitions concerned."""
+        return _visible(self.read_around(days).where(self.on_days(days)))
 
     def delete_range(self, period: Period, change_id: str | None = None) -> None:
         """Remove the rows merged in `period`. Only to remember an id is a missing table created."""
@@ -201,7 +213,8 @@ class FactTable(DatedTable):
         if staged and last and (last["version"], last["of"]) == (base.number, what):
             return
 
-        shared = staging.partitions() if staging._is_dated(self.grain) else set()
+        fits = staging._is_dated() and staging.grain == self.grain
+        shared = staging.partitions() if fits else set()
         if period:
             shared &= self.partitions_for(period.days()) - self._edges(period)
         rows, kept = staging.between(period), set()
@@ -245,10 +258,6 @@ class FactTable(DatedTable):
         self.commit(now, change, layout, parts, {_PROMOTION: None})
         return True
 
-    def _is_dated(self, grain: Grain | None = None) -> bool:
-        version = self.version()
-        return bool(version) and version.layout.column == bookkeeping(grain or self.grain)
-
     def _index_of(self, version: Version, file_ids: int) -> IdIndex:
         """The index, after it has learnt the partitions that other writes have filled meanwhile."""
         note = version.properties.get(_ID_INDEX)
@@ -280,6 +289,10 @@ class FactTable(DatedTable):
         return union_all(neighbours, self._conformed(rows))
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith(RESERVED_PREFIX)))
+
+
 def _change_of(operation: str, period: Period, change_id: str | None = None) -> Change:
     return Change(operation, change_id, sorted(map(str, period.days())))
 

@@ -38,8 +38,8 @@ _FILE_OPTIONS = {
 
 
 def read_page_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The pages saved in a folder of JSON files; `schema` is `SEARCH_PAGES` or `TEAM_PAGES`."""
-    return spark.read.schema(schema).options(**_FILE_OPTIONS).json(folder)
+    """The pages in the JSON files under `folder`; `schema` is `SEARCH_PAGES` or `TEAM_PAGES`."""
+    return spark.read.schema(schema).options(**_FILE_OPTIONS).json(folder, recursiveFileLookup=True)
 
 
 def read_bare_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def read_bare_responses(spark: SparkSession, folder: str) -> DataFrame:
     A page counts as fetched when its file was last changed, and the folder as one team listing.
     Nothing tells what was asked for, so each distinct response is a search of no known range.
     """
-    pages = spark.read.text(folder).select(
+    pages = spark.read.text(folder, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("page_id"),
         F.xxhash64("value").alias("search_id"),
         F.lit(None).cast("string").alias("after_cursor"),

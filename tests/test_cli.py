@@ -50,14 +50,19 @@ def test_maintaining_the_fact_table(spark, database, run, folder_with, tmp_path)
         (["backfill", pages, "2024-01-01", "2024-01-10"], ["a", "b"]),
         (["export", export], ["a", "b"]),
         (["delete-range", "2024-01-01", "2024-01-02"], ["b"]),
-        (["load", export], ["a", "b", "b"]),
+        (["load", export, "--change-id", "restore"], ["a", "b", "b"]),
+        (["load", export, "--change-id", "restore"], ["a", "b", "b"]),
         (["stream-pages", pages, str(tmp_path / "progress")], ["a", "b"]),
         (["import-pull-requests", pages, "--end", "2024-01-10", "--reindex"], ["a", "b"]),
-        (["promote"], ["b"]),
+        (["promote", "--range", "2024-01-09", "2024-01-10"], ["a", "b"]),
+        (["promote", "--force"], ["b"]),
+        (["undo-promotion"], ["a", "b"]),
     ]
     for arguments, expected in steps:
         assert run(*arguments) == 0
         assert ids_of(spark.table(f"{database}.pull_requests")) == expected, arguments
+    assert run("promote") == 1
+    assert ids_of(spark.table(f"{database}.pull_requests")) == ["a", "b"]
 
 
 def test_refused_input_gives_status_1_and_a_reason(run, folder_with, capsys):

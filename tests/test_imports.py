@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from shipmeter.errors import LoadError
+from shipmeter.ingest import promotion
 from shipmeter.ingest import pull_requests as importer
 from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.ingest.runs import REPLAYED_RUN, replay_import_runs
@@ -144,14 +145,14 @@ def test_a_stopped_backfill_can_start_again(spark, table, monkeypatch, resume_ke
 
 def test_a_rebuild_reaches_the_live_table_only_by_promotion(spark, table):
     with pytest.raises(LoadError, match="no rebuild"):
-        importer.promote_rebuild(table)
+        promotion.promote_rebuild(table)
     table.staging().replace(builders.facts(spark, pull_request("leftover", "2020-01-01")))
     pages = search_pages(spark, [node("rebuilt", "2024-01-10")])
     importer.import_pull_requests(pages, table, today=TODAY, reindex=True)
-    assert importer.inspect_rebuild(table) == importer.RebuildReport(staged_rows=1, live_rows=2)
+    assert promotion.inspect_rebuild(table) == promotion.RebuildReport(staged_rows=1, live_rows=2)
     assert ids_of(table.read()) == ["old", "stale"]
     for _ in range(2):
-        importer.promote_rebuild(table)
+        promotion.promote_rebuild(table)
         assert ids_of(table.read()) == ["rebuilt"]
 
 

@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 
 from shipmeter.errors import LoadError
 from shipmeter.plans import all_plans, sql
-from tests.builders import write_snapshot
+from tests.builders import API_ERROR, ids_of, pull_request, search_page, write_snapshot
 from tests.comparing import assert_matches_sql
 
 PLANS = all_plans()
 STATEMENTS = sql.statements()
 
-# These refuse to replace merges when there is no valid page to replace them from.
-NEED_PAGES = {
-    "backfill_pull_requests",
-    "nightly_refresh",
-    "reindex_pull_requests",
-}
+# This writes no mart when there is no valid page to import from.
+NEED_PAGES = {"nightly_refresh"}
 
 BY_DAY = "awkward by day"
 WITH_GRAIN = [name for name in STATEMENTS if "grain" in inspect.signature(PLANS[name]).parameters]
@@ -83,6 +79,16 @@ def test_imports_refuse_an_empty_archive(spark, empty, name):
         PLANS[name](spark, empty)
 
 
+@pytest.mark.parametrize("name", ["backfill_pull_requests", "reindex_pull_requests"])
+def test_a_trial_without_a_valid_page_empties_its_range(spark, tmp_path, name):
+    rows = [pull_request("in range", "2024-11-01"), pull_request("earlier", "2024-01-01")]
+    tables = {"pull_requests": rows, "pr_search_pages": [search_page(1, API_ERROR)]}
+    folder = write_snapshot(tmp_path, tables)
+    result = PLANS[name](spark, folder)
+    assert_matches_sql(result, STATEMENTS[name], folder)
+    assert "in range" not in ids_of(result)
+
+
 @pytest.mark.parametrize(
     "spoil",
     [

@@ -9,9 +9,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shipmeter.functions.pull_request import merge_day
 from shipmeter.ingest.renames import apply_repository_renames
-from shipmeter.marts.publish import BRIDGE, publish_marts
-from shipmeter.marts.reorganise import TEAM_MARTS, refresh_team_marts
+from shipmeter.marts.publish import publish_marts, update_marts
+from shipmeter.marts.reorganise import BRIDGE, TEAM_MARTS
+from shipmeter.marts.stored import StoredMart
 from shipmeter.operators.teams import teams_to_show
 from shipmeter.periods import to_instant
 from shipmeter.recovery import Archives, recover_warehouse
@@ -106,13 +108,14 @@ def test_corrected_marts_equal_rebuilt_ones_when_the_last_date_moves(
     marts = [Table(spark, f"{database}.{name}") for name in TEAM_MARTS]
     set_teams(team("alpha", "acme/api"), team("beta", old))
     publish_marts(spark, database, database, TODAY)
-    marts[0].replace(marts[0].read().withColumn("url", F.lit("as stored")))
+    detail = StoredMart(spark, marts[0].name, merge_day(), "day")
+    detail.rebuild(detail.read().withColumn("url", F.lit("as stored")), detail.basis())
 
     set_teams(team("alpha", "acme/api"), team("beta", new))
     assert ("beta", new) in rows_of(spark.table(f"{database}.{BRIDGE}"))
-    refresh_team_marts(spark, database, database, TODAY)
+    update_marts(spark, database, database, TODAY)
     files = [mart.read().inputFiles() for mart in marts]
-    refresh_team_marts(spark, database, database, TODAY)
+    update_marts(spark, database, database, TODAY)
     assert [mart.read().inputFiles() for mart in marts] == files
     assert rows_of(marts[0].read().where("url = 'as stored'"), "teamName") == [("alpha",)]
 
