@@ -1,0 +1,74 @@
+"""The index from ids to partitions: complete, and as cheap on a large table as on a small one."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from shipmeter.sources.fact_table import FactTable
+from shipmeter.sources.id_index import IdIndex, id_hash
+from shipmeter.sources.tables import Table, bookkeeping
+from tests.builders import facts, pull_request, rows_of
+from tests.files import bytes_read, files_of
+
+
+def entries(spark, start, end, step=1):
+    ids = spark.range(start, end, step)
+    return ids.select(id_hash(), F.floor(F.col("id") / 100).cast("string").alias("partition"))
+
+
+@pytest.fixture(autouse=True)
+def counted_reads(spark):
+    """Hadoop does not count what Parquet reads with vectored calls."""
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    yield
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_runs_stay_few_and_every_id_is_found(spark, database):
+    table = Table(spark, f"{database}.indexed")
+    index = IdIndex(table, None, file_ids=700)
+    for start in range(0, 7000, 1000):
+        index.add(entries(spark, start, start + 1000), 1000)
+    assert [run.entries for run in index.runs] == [5000, 2000]
+
+    def find(*numbers):
+        hashes = entries(spark, *numbers).select("id_hash")
+        return IdIndex(table, index.note(), 700).partitions_holding(hashes, hashes.count())
+
+    assert find(50, 9000, 3000) == {"0", "30", "60"}
+    assert find(4000, 6000) == set(map(str, range(40, 60)))
+    assert find(8000, 8100) == find(0, 0) == set()
+
+
+def test_bloom_filters_spare_most_of_the_file_that_an_id_would_be_in(spark, database):
+    index = IdIndex(Table(spark, f"{database}.indexed"), None, file_ids=400_000)
+    index.add(entries(spark, 0, 400_000), 400_000)
+    hashes, before = entries(spark, 399_999, 400_003).select("id_hash"), bytes_read(spark)
+    assert index.partitions_holding(hashes, 4) == {"3999"}
+    assert bytes_read(spark) - before < 0.5 * 8 * 400_000
+
+
+def test_a_small_batch_reads_no_more_of_a_table_ten_times_the_size(spark, database):
+    def upsert(table, *rows):
+        batch = facts(spark, *rows).withColumn(bookkeeping("turn"), F.lit(1))
+        table.upsert_latest(batch, [bookkeeping("turn")], file_ids=8000)
+
+    def cost(months):
+        table = FactTable(spark, f"{database}.of_{months}_months", "month")
+        merged = F.add_months(F.lit("2020-01-15"), (F.col("n") % months).cast("int"))
+        own = {"id": F.col("n").cast("string"), "mergedAt": merged.cast("timestamp")}
+        numbers = spark.range(10_000 * months).toDF("n")
+        rows = facts(spark, pull_request("", "2020-01-01")).crossJoin(numbers).withColumns(own)
+        table.replace(rows.drop("n"))
+        upsert(table, pull_request("builds the index", "2020-02-02"))
+
+        files, before = files_of(spark, table.name), bytes_read(spark)
+        upsert(table, pull_request("0", "2020-02-03"), pull_request("new", "2020-02-04"))
+        spent = bytes_read(spark) - before
+        assert all("=2020-01" in file for file in files - files_of(spark, table.name))
+        assert [at.day for (at,) in rows_of(table.read().where("id = '0'"), "mergedAt")] == [3]
+        return spent
+
+    assert cost(30) < 1.3 * cost(3)

@@ -17,6 +17,7 @@ from shipmeter.operators.asof import with_next_event, with_previous_instant
 from shipmeter.operators.intervals import merge_intervals
 from shipmeter.operators.nested import cap_nested
 from shipmeter.operators.ranking import with_rank
+from shipmeter.operators.sketches import PIECES, KeyFilter, heavy_hitters
 from shipmeter.periods import to_instant
 from tests.builders import frame, in_order, rows_of
 
@@ -47,6 +48,50 @@ def test_a_hot_key_is_joined_in_several_tasks(skewed, configure):
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_a_sketch_finds_the_keys_that_fill_several_pieces(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 10 == 1, -2).otherwise(F.col("id"))
+    rows = spark.range(300_000, numPartitions=20).select(key.alias("k"))
+    assert rows_of(heavy_hitters(rows, ["k"], 32), PIECES) == [(3,), (11,)]
+    assert heavy_hitters(rows.where("k >= 0"), ["k"], 32).isEmpty()
+    assert heavy_hitters(rows.where("k < -2"), ["k"], 32).isEmpty()
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1 << 20, 6000), (50, 100_000)])
+def test_a_key_filter_loses_no_key_however_full_it_is(spark, max_words, most):
+    passed = KeyFilter(spark.range(5000), ["id"], max_words).screen(spark.range(100_000))
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.count() <= most
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_joins_share_one_search_for_hot_keys_and_shuffle_few_unowned_facts(skewed, monkeypatch):
+    facts, lookup = skewed
+    facts = facts.union(facts.sparkSession.range(1000, 50_000))
+    searches, shuffled, salted_join = [], [], joins.salted_join
+
+    def search(*arguments):
+        searches.append(arguments)
+        return heavy_hitters(*arguments)
+
+    def shuffle(screened, *arguments, **options):
+        shuffled.append(screened.where("k >= 1000").count())
+        return salted_join(screened, *arguments, **options)
+
+    monkeypatch.setattr(joins, "heavy_hitters", search)
+    monkeypatch.setattr(joins, "salted_join", shuffle)
+    prepared = joins.SparseLookup(lookup, ["k"], facts)
+    for part in (facts, facts.where("k % 2 = 0")):
+        assert rows_of(prepared.join(part)) == rows_of(part.join(lookup, "k"))
+    assert len(searches) == 1 and max(shuffled) < 500
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_keys_of_different_types_still_meet(skewed):
+    facts, lookup = skewed[0].select(F.col("k").cast("int")), skewed[1]
+    joined = joins.SparseLookup(lookup, ["k"]).join(facts)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "k"))
+
+
 @pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("1k", False), ("-1", False)])
 def test_only_a_measured_small_lookup_is_broadcast(skewed, configure, limit, fits):
     configure("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from shipmeter.operators import quantiles
 from shipmeter.operators.quantiles import Stats, group_stats, with_group_stats
 from shipmeter.operators.trailing import rolling_stats
 from tests.builders import frame, in_order, rows_of
@@ -23,8 +24,8 @@ values = st.none() | st.integers(-5, 5) | st.integers(-(2**50), 2**50)
 
 def described(numbers, fractions):
     known = [number for number in numbers if number is not None]
-    quantiles = (pytest.approx(np.quantile(known, q)) if known else None for q in fractions)
-    return len(numbers), *quantiles
+    found = (pytest.approx(np.quantile(known, q)) if known else None for q in fractions)
+    return len(numbers), *found
 
 
 @pytest.mark.parametrize("small_key_rows", [1000, 3, 0], ids=["small", "mixed", "large"])
@@ -93,3 +94,53 @@ def test_rolling_stats_equal_brute_force(spark, keys, small_key_rows, end):
     result = rolling_stats(facts, keys, "v", windows, end, small_key_rows)
     last = end or max(row[1] for row in rows)
     assert rows_of(result) == in_order(brute_force(rows, lambda row: row[: len(keys)], last))
+
+
+@pytest.fixture
+def largest_sort(monkeypatch):
+    """How many rows the largest of the sorts had that any one task was given."""
+    read_targets, sizes = quantiles.read_targets, []
+
+    def measure(candidates, keys, stats):
+        sizes.extend(rows_of(candidates.groupBy(*keys, quantiles.BUCKET).count(), "count"))
+        return read_targets(candidates, keys, stats)
+
+    monkeypatch.setattr(quantiles, "read_targets", measure)
+    return lambda: max(sizes)[0]
+
+
+def skewed_shares(count):
+    """A third are 1, a few are null or spread out, and the others differ in their last digits."""
+    dice = random.Random(5)
+    kinds = [lambda: 1.0] * 7 + [lambda: 0.3 + dice.random() * 1e-10] * 11
+    return [dice.choice([*kinds, dice.random, lambda: None])() for _ in range(count)]
+
+
+def exactly(shares):
+    known = [share for share in shares if share is not None]
+    found = np.quantile(known, list(FRACTIONS.values()))
+    return len(shares), *(pytest.approx(share, rel=0, abs=1e-15) for share in found)
+
+
+def test_crowded_fractions_are_cut_until_no_task_sorts_many(spark, largest_sort):
+    days = [FIRST_DAY + timedelta(number % 6) for number in range(120_000)]
+    rows = list(zip(days, skewed_shares(len(days))))
+    facts = frame(spark, rows, "day date, share double")
+    result = rolling_stats(facts, [], "share", {3: Stats("n", FRACTIONS)}, small_key_rows=50)
+    assert rows_of(result) == [
+        (today, *exactly([share for day, share in rows if 0 <= (today - day).days <= 3]))
+        for today in sorted(set(days))
+    ]
+    assert largest_sort() <= 50
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_each_large_group_of_fractions_gets_its_own_borders(spark, largest_sort):
+    shares = skewed_shares(40_000)
+    groups = {None: shares, "negative": [share and -share for share in shares], "few": [0.5, 0.25]}
+    rows = [(key, share) for key in groups for share in groups[key]] + [("void", None)] * 99
+    table = frame(spark, rows, "k string, v double")
+    result = group_stats(table, ["k"], "v", Stats("n", FRACTIONS), small_key_rows=20)
+    expected = [(key, *exactly(groups[key])) for key in (None, "few", "negative")]
+    assert rows_of(result) == [*expected, ("void", 99, *[None] * len(FRACTIONS))]
+    assert largest_sort() <= 20

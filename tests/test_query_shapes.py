@@ -14,6 +14,7 @@ from shipmeter.plans.defaults import TODAY
 from shipmeter.plans.snapshot import Snapshot
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.pages import is_valid, parse_search_pages, pull_request_rows
+from tests.builders import facts, ids_of, pull_request
 
 MARTS = {
     "history": lambda data: lead_time.process_time_history(data.pull_requests),
@@ -71,6 +72,12 @@ def test_a_bridge_too_large_to_broadcast_is_joined_with_salt(data, explained):
     assert re.search(r"SortMergeJoin\nLeft keys \[2\]: \[repositoryNameWithOwner#\d+, _salt", plan)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_facts_are_screened_for_owners_before_they_are_shuffled(data, explained):
+    plan = explained(MARTS["detail"](data)).rpartition("== Physical Plan ==")[2]
+    assert re.search(r"SortMergeJoin.*?- Exchange.*?BroadcastHashJoin LeftSemi", plan, re.DOTALL)
+
+
 def test_a_time_range_reaches_the_scan(spark, awkward, explained):
     plan = explained(analytics.organisation_merges_between(spark, awkward))
     assert "GreaterThanOrEqual(mergedAt," in plan
@@ -84,6 +91,26 @@ def test_reading_some_days_prunes_the_other_partitions(spark, data, database, ex
     assert re.search(r"PartitionFilters: .*\(shipmeter_month#\d+ = 2024-07-01\)", plan)
 
 
+@pytest.mark.parametrize(("grain", "first"), [("day", "2024-07-02"), ("month", "2024-07-01")])
+def test_readers_of_a_range_prune_partitions_from_python_and_from_sql(
+    spark, database, explained, grain, first
+):
+    table = FactTable(spark, f"{database}.pull_requests", grain)
+    times = "06-30T12:00", "07-02T00:30", "07-02T02:00", "08-01T00:00", "09-01T00:00"
+    table.replace(facts(spark, *(pull_request(time, f"2024-{time}") for time in times)))
+    table.append(facts(spark, pull_request("wider", "2024-07-09")).selectExpr("*", "1 AS added"))
+    ends = {"first": "2024-07-02T01:00:00Z", "last": "2024-08-01T00:00:00Z"}
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(database)
+    in_sql = reader.sql("SELECT * FROM pull_requests_between(:first, :last)", ends)
+    column = rf"shipmeter_{grain}#\d+"
+    pruning = rf"PartitionFilters: .*\({column} >= {first}\), \({column} <= 2024-08-01\)"
+    for rows in (in_sql, table.between(Period.of(*ends.values()))):
+        assert re.search(pruning, explained(rows))
+        assert rows.columns == table.read().columns
+        assert ids_of(rows) == ["07-02T02:00", "08-01T00:00", "wider"]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward, explained):
     assert "row_number(), 10, Partial" in explained(analytics.slowest_pull_requests(spark, awkward))
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,6 +15,7 @@ from shipmeter.plans.snapshot import Snapshot
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.tables import Table, bookkeeping, create_database
 from tests.builders import Stopped, facts, frame, ids_of, in_order, pull_request, rows_of
+from tests.files import unreadable
 
 STORED = [
     pull_request("morning", "2024-01-01T10:00"),
@@ -154,17 +153,11 @@ def test_an_indexed_upsert_reads_only_the_partitions_that_it_touches(spark, tabl
     table.append(facts(spark, pull_request("unindexed", "2024-04-01")))
     upsert(pull_request("unindexed", "2024-03-02"))
 
-    # The January files are made unreadable for a while, so that touching them would fail.
-    files = [Path(urlparse(f).path) for f in table.read().inputFiles() if "=2024-01" in f]
-    contents = [file.read_bytes() for file in files]
-    for file, content in zip(files, contents):
-        file.write_bytes(bytes(len(content)))
-    upsert(pull_request("alone", "2024-05-01"))
-    for file, content in zip(files, contents):
-        file.write_bytes(content)
+    with unreadable(file for file in table.read().inputFiles() if "=2024-01" in file):
+        upsert(pull_request("alone", "2024-05-01"))
 
     later = table.read().where(F.month("mergedAt") > 1)
-    assert files and [(name, at.month) for name, at in rows_of(later, "id", "mergedAt")] == [
+    assert [(name, at.month) for name, at in rows_of(later, "id", "mergedAt")] == [
         ("alone", 5),
         ("first", 3),
         ("unindexed", 3),
