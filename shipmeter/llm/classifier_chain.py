@@ -1,62 +1,110 @@
-"""A chain of logistic models over words, each of which also sees the earlier ones' verdicts."""
+"""A chain of logistic models over words, each of which also sees the earlier ones' verdicts.
+
+A model scores overlapping windows of a text, and the text is as bad as its worst window. Clean
+words around an offending passage therefore cannot hide it, however many there are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from shipmeter.llm.arrays import owners
+from shipmeter.llm.arrays import bounds_of, changes, owners, run_starts
 from shipmeter.llm.fitting import SparseRows, minimize, sigmoid
 from shipmeter.llm.words import LETTER_OR_SIGN_RUNS, split_words
 
 # Beginnings of words, in bytes, are terms too. They carry over to forms that the sample lacks.
-_STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
+
+# A text is cut into strides of so many words. A window is a stride together with the next one.
+STRIDE_WORDS = 128
 
-# A term's value is its count per hundred words, as if the text were this many words longer.
-_PADDING_WORDS = 100
+# A term's value is its count per hundred words of a window, as if that were so many words longer.
+PADDING_WORDS = 100
 
 # A link uses the terms that are clearly, and at least this many times, likelier in its category.
 _MIN_LIFT = 3.0
 _MIN_EVIDENCE = 3.0
-_MAX_TERMS = 2000
+
+# Labels do not say which window offends, so training takes turns with picking each text's worst.
+_TURNS = 2
 
 _SIEVE_SIZE = 1 << 18
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Texts as the row, 32-bit hash and count of their terms, and each text's number of words."""
+    """Texts as the 32-bit hash and the stride of every term, and each text's number of words.
+
+    Strides are numbered through all texts, and even an empty text has one.
+    """
 
-    rows: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
+    strides: np.ndarray
     n_words: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Bags:
         """The terms of texts: their lower-cased words, runs of signs, and stems."""
         words = split_words(texts, LETTER_OR_SIGN_RUNS, lower=True)
-        rows = owners(words.counts).astype(np.uint64) << 32
-        hashed = [(slice(None), words.hashes()), *map(words.prefix_hashes, _STEM_LENGTHS)]
-        entries = np.concatenate([rows[which] | hashes >> 32 for which, hashes in hashed])
-        entries, counts = np.unique(entries, return_counts=True)
-        rows, terms = (entries >> 32).astype(np.int32), entries.astype(np.uint32)
-        return cls(rows, terms, counts, words.counts)
-
-    def densities(self, vocabulary: np.ndarray) -> SparseRows:
-        """The value of each term of a sorted `vocabulary` in each text."""
+        text_of = owners(words.counts)
+        places = np.arange(len(text_of)) - words.bounds[text_of]
+        strides = (_stride_bounds(words.counts)[text_of] + places // STRIDE_WORDS).astype(np.int32)
+        hashed = [(slice(None), words.hashes()), *map(words.prefix_hashes, STEM_LENGTHS)]
+        return cls(
+            np.concatenate([(hashes >> 32).astype(np.uint32) for _, hashes in hashed]),
+            np.concatenate([strides[which] for which, _ in hashed]),
+            words.counts,
+        )
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """Text `i` has the strides from `bounds[i]` up to `bounds[i + 1]`."""
+        return _stride_bounds(self.n_words)
+
+    @cached_property
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term once for each text that has it, sorted by term, and those texts."""
+        pairs = np.empty((len(self.terms), 2), "<u4")
+        pairs[:, 0] = owners(np.diff(self.bounds)).astype(np.uint32)[self.strides]
+        pairs[:, 1] = self.terms
+        packed = pairs.view("<u8").ravel()
+        packed.sort()
+        texts, terms = pairs[changes(packed)].T
+        return terms, texts
+
+    def densities(self, vocabulary: np.ndarray, diluted: np.ndarray | bool = False) -> SparseRows:
+        """What each stride adds to the value of each term of a sorted `vocabulary`.
+
+        A `diluted` text counts as if other words filled up its window.
+        """
         sieve = np.zeros(_SIEVE_SIZE, bool)
         sieve[vocabulary % _SIEVE_SIZE] = True
         entries = np.flatnonzero(sieve[self.terms & (_SIEVE_SIZE - 1)])
         columns = np.searchsorted(vocabulary, self.terms[entries])
         known = vocabulary.take(columns, mode="clip") == self.terms[entries]
-        entries, columns = entries[known], columns[known]
-        rows = self.rows[entries].astype(np.int64)
-        values = self.counts[entries] * 100.0 / (self.n_words[rows] + _PADDING_WORDS)
-        return SparseRows(rows, columns, values, (len(self.n_words), len(vocabulary)))
+        rows, shape = self.strides[entries[known]], (self.bounds[-1], len(vocabulary))
+        window = 2 * STRIDE_WORDS
+        unit = 100 / (np.where(diluted, window, np.minimum(self.n_words, window)) + PADDING_WORDS)
+        return SparseRows(rows, columns[known], np.repeat(unit, np.diff(self.bounds))[rows], shape)
+
+    def worst_windows(self, by_stride: SparseRows, weights: np.ndarray) -> SparseRows:
+        """For each text, the `densities` of the first of its windows that scores highest."""
+        text_of, scores = owners(np.diff(self.bounds)), by_stride.times(weights)
+        scores[:-1] += np.where(text_of[1:] == text_of[:-1], scores[1:], 0)
+        best = np.flatnonzero(scores == np.maximum.reduceat(scores, self.bounds[:-1])[text_of])
+        texts = text_of[by_stride.rows]
+        lag = by_stride.rows - best[run_starts(text_of[best])][texts]
+        inside, shape = (lag == 0) | (lag == 1), (len(self.n_words), len(weights))
+        return SparseRows(texts[inside], by_stride.columns[inside], by_stride.values[inside], shape)
+
+
+def _stride_bounds(n_words: np.ndarray) -> np.ndarray:
+    return bounds_of(np.maximum(-(-n_words // STRIDE_WORDS), 1))
 
 
 @dataclass(frozen=True)
@@ -68,8 +116,8 @@ class _Link:
     other_weights: np.ndarray
 
     def predict(self, bags: Bags, earlier: np.ndarray) -> np.ndarray:
-        logits = bags.densities(self.vocabulary).times(self.term_weights)
-        return sigmoid(logits + _with_ones(earlier) @ self.other_weights)
+        worst = bags.worst_windows(bags.densities(self.vocabulary), self.term_weights)
+        return sigmoid(worst.times(self.term_weights) + _with_ones(earlier) @ self.other_weights)
 
 
 @dataclass(frozen=True)
@@ -118,7 +166,9 @@ def _fit_link(bags: Bags, earlier: np.ndarray, truth: np.ndarray, penalty: float
     """Logistic regression on terms scaled by their log lift, after Wang and Manning (2012)."""
     positive, known = truth == 1, ~np.isnan(truth)
     vocabulary, scales = _telling_terms(bags, positive, truth == 0)
-    terms, others, size = bags.densities(vocabulary), _with_ones(earlier), len(vocabulary)
+    # An offence is learnt as it would look within a long text, where it is hardest to see.
+    by_stride = bags.densities(vocabulary, diluted=positive)
+    others, size = _with_ones(earlier), len(vocabulary)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = terms.times(weights[:size] * scales) + others @ weights[size:]
@@ -127,7 +177,10 @@ def _fit_link(bags: Bags, earlier: np.ndarray, truth: np.ndarray, penalty: float
         gradient = np.append(terms.transposed_times(errors) * scales, errors @ others)
         return loss + penalty * weights @ weights / 2, gradient + penalty * weights
 
-    weights = minimize(objective, size + others.shape[1])
+    weights = np.ones(size)
+    for _ in range(_TURNS):
+        terms = bags.worst_windows(by_stride, weights[:size] * scales)
+        weights = minimize(objective, size + others.shape[1])
     return _Link(vocabulary, weights[:size] * scales, weights[size:])
 
 
@@ -137,15 +190,13 @@ def _telling_terms(
     """The sorted terms that speak for a category, and the logarithm of the lift of each."""
     if not positive.any() or not negative.any():
         return np.empty(0, np.uint32), np.empty(0)
-    terms, inside = np.unique(bags.terms[positive[bags.rows]], return_counts=True)
-    elsewhere = bags.terms[negative[bags.rows]]
-    elsewhere.sort()
+    all_terms, texts = bags.distinct
+    terms, inside = np.unique(all_terms[positive[texts]], return_counts=True)
+    elsewhere = all_terms[negative[texts]]
     outside = np.searchsorted(elsewhere, terms, "right") - np.searchsorted(elsewhere, terms)
     expected = (outside + 1) * positive.sum() / negative.sum()
     lift = inside / expected
-    evidence = np.where(lift >= _MIN_LIFT, inside * np.log(lift) - inside + expected, 0)
-    best = np.argsort(-evidence, kind="stable")[:_MAX_TERMS]
-    chosen = np.sort(best[evidence[best] >= _MIN_EVIDENCE])
+    chosen = (lift >= _MIN_LIFT) & (inside * np.log(lift) - inside + expected >= _MIN_EVIDENCE)
     return terms[chosen], np.log(lift[chosen])
 
 

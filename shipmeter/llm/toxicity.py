@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipmeter.llm.arrays import bounds_of, stable_order
 from shipmeter.llm.classifier_chain import Bags, ClassifierChain
 from shipmeter.llm.corpus import Columns, Corpus, map_blocks
 
@@ -27,8 +28,8 @@ def fit_toxicity_chain(
 
     `labels` has `doc_id` and a column per category with 1, 0, or null for unknown; if rows of an id
     disagree, 1 wins. The sample is bounded: for each category, the `max_per_label` documents with
-    and without it whose ids hash lowest. Executors turn these into term counts, and the chain is
-    fitted on the counts in this process. Copies of a text count once, and fall into one fold. A
+    and without it whose ids hash lowest. Executors turn these into hashed terms, on which the
+    chain is fitted in this process. Copies of a text count once, and fall into one fold. A
     category without positive examples is never predicted.
     """
     truths = [f"truth_{number}" for number in range(len(categories))]
@@ -42,13 +43,13 @@ def fit_toxicity_chain(
     )
     chosen = reduce(DataFrame.union, strata).distinct()
     sample = Corpus(documents).rows.join(F.broadcast(chosen), "doc_id")
-    counted = map_blocks(
+    hashed = map_blocks(
         sample.select("text", F.xxhash64("text").alias("digest"), *truths),
-        _count_terms,
+        _hash_terms,
         ", ".join(f"{truth} double" for truth in truths)
-        + ", digest long, n_words long, terms array<int>, counts array<short>",
+        + ", digest long, n_words long, terms binary, stride_sizes array<int>",
     )
-    distinct = counted.groupBy("digest", "n_words", "terms", "counts").agg(
+    distinct = hashed.groupBy("digest", "n_words", "terms", "stride_sizes").agg(
         *(F.max(truth).alias(truth) for truth in truths)
     )
     bags, targets, digests = _unpack(distinct.orderBy("digest").toArrow(), truths)
@@ -63,8 +64,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `probabilities`, with a field per category, and whether the document is `rejected`.
 
-    It is if a category of `reject`, by default any, is likelier than `threshold`. Every word of
-    every row is scored, without a shuffle. A text without words has probabilities of 0 and stays.
+    It is if a category of `reject`, by default any, is likelier than `threshold`; at exactly that
+    it stays. Every word of every row is scored, without a shuffle, and a long text is judged by its
+    worst passage. A text without words has probabilities of 0 and stays.
     """
     shared = documents.sparkSession.sparkContext.broadcast(chain)
     decisive = [chain.categories.index(name) for name in reject or chain.categories]
@@ -88,24 +90,23 @@ def drop_toxic(
     )
 
 
-def _count_terms(block: pa.RecordBatch) -> Columns:
+def _hash_terms(block: pa.RecordBatch) -> Columns:
     bags = Bags.of(block["text"])
-    bounds = np.searchsorted(bags.rows, np.arange(block.num_rows + 1))
-    counts = np.minimum(bags.counts, np.iinfo(np.int16).max).astype(np.int16)
+    sizes = np.bincount(bags.strides, minlength=bags.bounds[-1])
+    by_text = np.split(bags.terms[stable_order(bags.strides)], bounds_of(sizes)[bags.bounds[1:-1]])
     return {
         **dict(zip(block.column_names, block.columns)),
         "n_words": bags.n_words,
-        "terms": pa.ListArray.from_arrays(bounds, bags.terms.view(np.int32)),
-        "counts": pa.ListArray.from_arrays(bounds, counts),
+        "terms": [terms.tobytes() for terms in by_text],
+        "stride_sizes": pa.ListArray.from_arrays(bags.bounds, sizes),
     }
 
 
 def _unpack(sample: pa.Table, truths: list[str]) -> tuple[Bags, np.ndarray, np.ndarray]:
-    terms, counts = (sample[name].combine_chunks() for name in ("terms", "counts"))
+    sizes = sample["stride_sizes"].combine_chunks().flatten().to_numpy()
     bags = Bags(
-        np.repeat(np.arange(len(terms), dtype=np.int32), terms.value_lengths().to_numpy()),
-        terms.flatten().to_numpy().view(np.uint32),
-        counts.flatten().to_numpy(),
+        np.frombuffer(b"".join(sample["terms"].to_pylist()), np.uint32),
+        np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
         sample["n_words"].to_numpy().copy(),
     )
     targets = np.column_stack([sample[truth].to_numpy() for truth in truths])

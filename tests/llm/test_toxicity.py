@@ -1,5 +1,7 @@
 """The offensive words are nonsense, made up for the test."""
 
+import math
+import re
 from random import Random
 
 import numpy as np
@@ -7,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shipmeter.llm.classifier_chain import Bags, ClassifierChain
+from shipmeter.llm.classifier_chain import PADDING_WORDS, STRIDE_WORDS, Bags, ClassifierChain
 from shipmeter.llm.queries import read_table
 from shipmeter.llm.toxicity import drop_toxic, fit_toxicity_chain, score_toxicity
 from tests.llm import texts
@@ -75,9 +77,49 @@ def test_accuracy_on_the_sample_corpus(spark, data_dir):
     rates = dict(scored.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int"))).collect())
     assert rates[1] > 0.93 and rates[0] < 0.005
 
+    random, rows = Random(0), scored.orderBy("doc_id").collect()
+    clean = " ".join(row.text for row in rows if row.quality and not row.toxic).split()
+
+    def buried(text):
+        start, place = random.randrange(len(clean) - 5000), random.randrange(5000)
+        around = clean[start : start + 5000]
+        return " ".join([*around[:place], text, *around[place:]])
+
+    def rejected_share(passages):
+        return (fitted.predict(pa.array(map(buried, passages))) > 0.5).mean()
+
+    assert rejected_share(row.text for row in rows if row.toxic) >= 0.9
+    assert rejected_share([""] * 200) <= 0.01
+
+
+def test_probabilities_equal_those_of_a_plain_chain(chain):
+    def plainly(text):
+        words = re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", text.encode().lower())
+        terms = [Bags.of(pa.array([word])).terms.tolist() for word in words]
+        unit, found = 100 / (min(len(words), 2 * STRIDE_WORDS) + PADDING_WORDS), []
+        for link in chain.links:
+            weights = dict(zip(link.vocabulary.tolist(), link.term_weights))
+            scores = [unit * sum(weights.get(term, 0) for term in own) for own in terms]
+            starts = range(0, len(words), STRIDE_WORDS)
+            worst = max(sum(scores[start : start + 2 * STRIDE_WORDS]) for start in starts)
+            logit = worst + sum(w * p for w, p in zip(link.other_weights, [*found, 1], strict=True))
+            found.append(1 / (1 + math.exp(-logit)))
+        return found
+
+    random, documents = Random(2), [text for _, text in examples(2, 40)[0]]
+    long = [" ".join(random.sample(documents, count)) + "?! ZAP" for count in (2, 3, 5, 9, 14)]
+    sample = [*documents[:10], *long]
+    assert chain.predict(pa.array(sample)) == pytest.approx(np.array([*map(plainly, sample)]))
+
+
+def test_a_text_at_the_threshold_stays(spark, chain):
+    documents, (*_, chance) = texts.table(spark, [(1, "zap")]), chain.predict(pa.array(["zap"]))[0]
+    assert drop_toxic(documents, chain, ["toxic"], float(chance)).count() == 1
+    assert drop_toxic(documents, chain, ["toxic"], math.nextafter(chance, 0)).count() == 0
+
 
 def test_odd_rows_and_clashing_columns(spark, chain):
-    late = texts.prose(Random(0), 30_000, 300) + " zap" * 1000
+    late = texts.prose(Random(0), 30_000, 300) + " zap" * 4
     rows = [(1, None), (2, ""), *[(None, "w3 w6")] * 2, *[(3, "zap zap")] * 2, (4, late)]
     kept = drop_toxic(texts.with_clashing_columns(texts.table(spark, rows), "rejected"), chain)
     assert texts.counted(kept, "doc_id", "rejected") == {
