@@ -1,12 +1,15 @@
 """Preparing a text corpus for the training of a language model.
 
-Operators take documents with an integer `doc_id` and a `text`, and agree on odd rows:
+Most operators take documents with an integer `doc_id` and a `text`, and agree on odd rows:
 
 - A null text is an empty text. Every text is read whole, so one text must fit a task's memory.
 - A document is an id with a text. Rows that repeat both are one document, and each gets its result.
 - A null id counts as larger than every other. Different texts under one id have a fixed order.
-- Other columns are carried along, except that a result column replaces one of the same name.
+- An operator that adds columns or drops rows carries all other columns along, except that a result
+  column replaces one of the same name. One with rows of its own (classes, pieces) ignores them.
 - An empty table gives an empty result with the usual columns.
 
+Those for conversations, sources and vectors state their own rules.
+
 Nothing else in the library imports this package.
 """

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from shipmeter.llm.arrays import bounds_of, owners
-from shipmeter.llm.fitting import SparseRows, minimize
+from shipmeter.llm.fitting import Objective, SparseRows, minimize
 
 Item = Sequence[str]
 LabelledSequence = tuple[Sequence[Item], Sequence[int]]
@@ -27,33 +27,9 @@ class LinearChainCRF:
         cls, sequences: Sequence[LabelledSequence], n_labels: int = 2, penalty: float = 1.0
     ) -> LinearChainCRF:
         """Maximise the likelihood of the labels, less `penalty` times half the squared weights."""
-        items = [item for its_items, _ in sequences for item in its_items]
-        labels = np.array([label for _, its_labels in sequences for label in its_labels], np.int64)
-        features = {name: at for at, name in enumerate(sorted(set().union(*items)))}
-        matrix = _indicators(items, features)
-
-        # All sequences advance together: step t holds the t-th item of each that is long enough.
-        lengths = np.array([len(its_labels) for _, its_labels in sequences if len(its_labels)])
-        bounds = bounds_of(lengths)
-        steps = [bounds[:-1][lengths > step] + step for step in range(1, lengths.max())]
-        later = np.setdiff1d(np.arange(len(items)), bounds)
-        observed = np.eye(n_labels)[labels]
-        observed_pairs = observed[later - 1].T @ observed[later]
-
-        def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
-            emissions, transitions = np.split(flat.reshape(-1, n_labels), [len(features)])
-            scores = np.column_stack([matrix.times(weights) for weights in emissions.T])
-            forward, backward = _forward_backward(scores, transitions, steps)
-            totals = np.logaddexp.reduce(forward[bounds[1:] - 1], axis=1)
-            backward -= np.repeat(totals, lengths)[:, None]
-            onward = (scores + backward)[later, None, :]
-            pairs = np.exp(forward[later - 1, :, None] + transitions + onward).sum(axis=0)
-            errors = np.exp(forward + backward) - observed
-            by_feature = np.column_stack([matrix.transposed_times(error) for error in errors.T])
-            loss = totals.sum() - (scores * observed).sum() - (transitions * observed_pairs).sum()
-            gradient = np.append(by_feature, pairs - observed_pairs)
-            return loss + penalty * flat @ flat / 2, gradient + penalty * flat
-
+        names = set().union(*(item for items, _ in sequences for item in items))
+        features = {name: at for at, name in enumerate(sorted(names))}
+        objective = training_objective(sequences, features, n_labels, penalty)
         weights = minimize(objective, (len(features) + n_labels) * n_labels)
         return cls(features, *np.split(weights.reshape(-1, n_labels), [len(features)]))
 
@@ -74,6 +50,39 @@ class LinearChainCRF:
         return path[::-1]
 
 
+def training_objective(
+    sequences: Sequence[LabelledSequence], features: dict[str, int], n_labels: int, penalty: float
+) -> Objective:
+    """The penalised negative log-likelihood, of the emissions and then the transitions in a row."""
+    items = [item for its_items, _ in sequences for item in its_items]
+    labels = np.array([label for _, its_labels in sequences for label in its_labels], np.int64)
+    matrix = _indicators(items, features)
+
+    # All sequences advance together: step t holds the t-th item of each that is long enough.
+    lengths = np.array([len(its_labels) for _, its_labels in sequences if len(its_labels)])
+    bounds = bounds_of(lengths)
+    steps = [bounds[:-1][lengths > step] + step for step in range(1, lengths.max())]
+    later = np.setdiff1d(np.arange(len(items)), bounds)
+    observed = np.eye(n_labels)[labels]
+    observed_pairs = observed[later - 1].T @ observed[later]
+
+    def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        emissions, transitions = np.split(flat.reshape(-1, n_labels), [len(features)])
+        scores = np.column_stack([matrix.times(weights) for weights in emissions.T])
+        forward, backward = _forward_backward(scores, transitions, steps)
+        totals = np.logaddexp.reduce(forward[bounds[1:] - 1], axis=1)
+        backward -= np.repeat(totals, lengths)[:, None]
+        onward = (scores + backward)[later, None, :]
+        pairs = np.exp(forward[later - 1, :, None] + transitions + onward).sum(axis=0)
+        errors = np.exp(forward + backward) - observed
+        by_feature = np.column_stack([matrix.transposed_times(error) for error in errors.T])
+        loss = totals.sum() - (scores * observed).sum() - (transitions * observed_pairs).sum()
+        gradient = np.append(by_feature, pairs - observed_pairs)
+        return loss + penalty * flat @ flat / 2, gradient + penalty * flat
+
+    return objective
+
+
 def _indicators(items: Sequence[Item], features: dict[str, int]) -> SparseRows:
     columns = np.array([features.get(name, -1) for item in items for name in item], np.int64)
     rows, known = owners([len(item) for item in items]), columns >= 0

@@ -1,25 +1,34 @@
-"""Cutting a page into leaf blocks: the runs of text between the tags of block elements."""
+"""Cutting a page into leaf blocks: the runs of text between the tags of block elements.
+
+An inline element that is marked as furniture, such as an advert within a paragraph, makes a leaf
+block of its own on the paragraph's line. Elements sum up their ancestors, so depth costs nothing.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter
+
+from shipmeter.llm.html_marks import Mark, read_names
 
-# What HTML says about its elements.
+# What HTML says about its elements. Any that it does not name as a block is inline.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark"
-    " nobr picture q rp rt ruby s samp small source span strike strong sub sup time"
-    " tt u var wbr".split()
+_BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset"
+    " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li listing main menu"
+    " nav ol option p plaintext pre search section summary table tbody td tfoot th thead tr ul"
+    " xmp".split()
 )
 _NOT_TEXT = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
-    " template textarea title video".split()
+    "annotation annotation-xml audio button canvas datalist iframe noembed noframes noscript object"
+    " script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = {
     "li": ("li",),
     "dt": ("dt", "dd"),
@@ -29,43 +38,62 @@ _ENDED_BY_SIBLING = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in classes, ids and roles, by which authors mark the parts of a page.
-CONTENT, FURNITURE = "content", "furniture"
-_CONTENT_TAGS = frozenset("article main".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
-    " dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo rail recommended related replies reply"
-    " respond responses search share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget widgets".split()
+# Elements that group paragraphs, as opposed to those that make up a paragraph, list or table.
+_CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
 )
-_STATE_WORDS = frozenset("category has no tag with without".split())
 
-# Browsers also stop nesting somewhere.
-_MAX_DEPTH = 256
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False, slots=True)
 class Element:
-    """A block element, with what its own markup hints at and whether a label marks it as main."""
+    """A block element or a marked inline one, with what it inherits.
 
-    tag: str
-    hint: str | None = None
-    label: bool | None = None
+    `block`, `container` and `marked` are the nearest such element, which may be this one. `within`
+    has the tags of the blocks around it, and `doubt` adds up that of all their marks and its own.
+    """
+
+    def __init__(
+        self,
+        tag: str,
+        parent: Element | None = None,
+        mark: Mark | None = None,
+        is_content: bool = False,
+        label: bool | None = None,
+    ) -> None:
+        self.tag, self.parent, self.mark, self.label = tag, parent, mark, label
+        self.is_named = bool(mark or is_content)
+        self.depth, self.doubt, self.within = 0, mark.doubt if mark else 0, frozenset()
+        self.in_content, self.marked = is_content, self if mark else None
+        self.block = self if tag in _BLOCKS else parent.block
+        groups = tag in _CONTAINERS or self.is_named and self.block is self
+        self.container = self if groups else parent.container
+        if parent:
+            self.depth, self.doubt = parent.depth + 1, self.doubt + parent.doubt
+            self.in_content = is_content or parent.in_content
+            self.marked = self.marked or parent.marked
+            self.label = parent.label if label is None else label
+            known = parent.block.tag in parent.within
+            self.within = parent.within if known else parent.within | {parent.block.tag}
+
+    def lineage(self) -> Iterator[Element]:
+        """The element and its ancestors, upwards."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(slots=True)
 class LeafBlock:
-    """A run of text, how many of its characters are in links, and its ancestors from the top."""
+    """A run of `text`, its `raw` spacing, its `line`, and how much of it is in links."""
 
     text: str
+    raw: str
+    line: int
     linked: int
-    path: tuple[Element, ...]
+    element: Element
 
 
 def leaf_blocks(html: str) -> list[LeafBlock]:
@@ -73,55 +101,54 @@ def leaf_blocks(html: str) -> list[LeafBlock]:
 
     Missing and stray end tags are put up with, much as a browser does.
     """
+    # Python refuses numbers of thousands of digits. Eight tell that there is no such character.
+    shortened = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    reader.feed(shortened)
     reader.close()
     return reader.blocks
 
 
+def text_of(blocks: Iterable[LeafBlock]) -> str:
+    """Some blocks of a page as lines of text."""
+    lines = ("".join(b.raw for b in line) for _, line in groupby(blocks, attrgetter("line")))
+    return "\n".join(" ".join(line.split()) for line in lines)
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[LeafBlock] = []
-        self._path = [Element("body")]
+        self._element = Element("body")
         self._open: Counter[str] = Counter()
-        self._hidden_at: int | None = None
+        self._hiding: Element | None = None
         self._parts: list[str] = []
-        self._in_link, self._linked = False, 0
+        self._in_link, self._linked, self._line = False, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
         attributes = {name: value or "" for name, value in attrs}
-        hidden = tag in _NOT_TEXT or _is_hidden(attributes)
         if tag == "a":
             self._in_link = "href" in attributes
         if tag == "br":
             self.handle_data(" ")
-        elif _is_block(tag):
-            self._end_block()
+        elif tag in _BLOCKS:
+            self._end_line()
             self._end_open_siblings(tag)
-        if tag not in _VOID and (hidden or _is_block(tag) and len(self._path) < _MAX_DEPTH):
-            if hidden and self._hidden_at is None:
-                self._hidden_at = len(self._path)
-            names = " ".join(
-                attributes.get(name, "") for name in ("class", "id", "role", "itemprop")
-            )
-            label = attributes["data-main"] != "false" if "data-main" in attributes else None
-            self._path.append(Element(tag, _hint(tag, names), label))
-            self._open[tag] += 1
+        if tag not in _VOID:
+            self._push(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        if self._open[tag] or tag == "p":
-            if _is_block(tag):
-                self._end_block()
-            while self._open[tag] and self._pop() != tag:
-                pass
+        if tag == "p":
+            self._end_line()
+        while self._open[tag] and self._pop().tag != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
-        if self._hidden_at is None:
+        if not self._hiding:
             self._parts.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
 
@@ -131,43 +158,58 @@ class _BlockReader(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        self._hidden_at = None
-        self._end_block()
+        while self._hiding:
+            self._pop()
+        self._end_line()
+
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
+        """A plain inline element is tracked only so that its end tag closes no other."""
+        names = (attributes.get(name, "") for name in ("role", "class", "id"))
+        mark, is_content = read_names(tag, *names)
+        hides = tag in _NOT_TEXT or _is_hidden(attributes)
+        if not (tag in _BLOCKS or mark or is_content or hides or self._open[tag]):
+            return
+        if mark:
+            self._end_block()
+        label = attributes["data-main"] != "false" if "data-main" in attributes else None
+        self._element = Element(tag, self._element, mark, is_content, label)
+        self._open[tag] += 1
+        if hides and not self._hiding:
+            self._hiding = self._element
+
+    def _pop(self) -> Element:
+        ended = self._element
+        if ended.block is ended:
+            self._end_line()
+        elif ended.mark:
+            self._end_block()
+        self._element = ended.parent
+        self._open[ended.tag] -= 1
+        if self._hiding is ended:
+            self._hiding = None
+        return ended
 
     def _end_open_siblings(self, tag: str) -> None:
-        ended = _HEADINGS if tag in _HEADINGS or tag == "p" else _ENDED_BY_SIBLING.get(tag, ())
-        while self._path[-1].tag == "p" or self._path[-1].tag in ended:
+        ended = HEADINGS if tag in HEADINGS or tag == "p" else _ENDED_BY_SIBLING.get(tag, ())
+        while True:
+            innermost = self._element if self._hiding else self._element.block
+            if innermost.tag != "p" and innermost.tag not in ended:
+                return
             self._pop()
 
-    def _pop(self) -> str:
-        tag = self._path.pop().tag
-        self._open[tag] -= 1
-        if self._hidden_at == len(self._path):
-            self._hidden_at = None
-        return tag
-
     def _end_block(self) -> None:
-        if self._parts and self._hidden_at is None:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(LeafBlock(text, min(self._linked, len(text)), tuple(self._path)))
-            self._parts, self._linked = [], 0
-
+        if self._hiding or not (raw := "".join(self._parts)):
+            return
+        if text := " ".join(raw.split()):
+            linked = min(self._linked, len(text))
+            self.blocks.append(LeafBlock(text, raw, self._line, linked, self._element))
+        self._parts, self._linked = [" "] if raw[-1].isspace() else [], 0
 
-def _is_block(tag: str) -> bool:
-    return tag not in _INLINE and tag not in _NOT_TEXT
+    def _end_line(self) -> None:
+        if not self._hiding:
+            self._end_block()
+            self._line += 1
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-
-
-@lru_cache(maxsize=1 << 12)
-def _hint(tag: str, names: str) -> str | None:
-    words: set[str] = set()
-    for name in names.split():
-        parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
-        if _STATE_WORDS.isdisjoint(parts):
-            words.update(parts)
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return FURNITURE
-    return CONTENT if tag in _CONTENT_TAGS or words & _CONTENT_WORDS else None

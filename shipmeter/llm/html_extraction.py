@@ -7,6 +7,7 @@ text or not, from its ancestors' tags, its text and its neighbours' labels.
 from __future__ import annotations
 
 from functools import partial
+from itertools import compress
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from shipmeter.llm.corpus import Columns, Corpus, as_bytes, as_columns, map_blocks
 from shipmeter.llm.crf import LabelledSequence, LinearChainCRF
-from shipmeter.llm.html_blocks import FURNITURE, LeafBlock, leaf_blocks
+from shipmeter.llm.html_blocks import LeafBlock, leaf_blocks, text_of
 from shipmeter.llm.html_features import describe
 from shipmeter.llm.html_layouts import starter_pages
+from shipmeter.llm.html_marks import FURNITURE_TAGS
 
 
 def fit_extractor(
@@ -46,8 +48,10 @@ def extract_main_text(pages: DataFrame, model: LinearChainCRF) -> DataFrame:
     """Add each page's main `text`, its blocks in order with one per line, and its `n_chars`.
 
     Character references are decoded, and white space within a block becomes one space. Scripts,
-    styles, controls and hidden elements are never text. Every `html` is read whole, however long or
-    broken, without a shuffle; a null or empty one, or one without an article, gives an empty text.
+    styles, controls and hidden elements are never text. Every `html` is read whole, however long,
+    deep or broken, without a shuffle; a null or empty one, or one without an article, gives an
+    empty text. Each repeated row gets its text. Of equally likely articles the first counts as the
+    page's core, and a block that is as likely main as not is left out.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
     return Corpus(pages, "html").annotate(partial(_extract, shared), "text string, n_chars long")
@@ -56,31 +60,37 @@ def extract_main_text(pages: DataFrame, model: LinearChainCRF) -> DataFrame:
 def main_text(html: str, model: LinearChainCRF) -> str:
     """The main text of one page."""
     blocks = leaf_blocks(html)
-    return "\n".join(
-        block.text for block, main in zip(blocks, model.decode(describe(blocks))) if main
-    )
+    return text_of(compress(blocks, model.decode(describe(blocks))))
 
 
 def labelled_sequence(html: str) -> LabelledSequence:
-    """The features and labels of a page's blocks, or none if nothing in it is marked as main."""
+    """The features and labels of a page's blocks, or none if it does not tell which are main."""
     blocks = leaf_blocks(html)
-    for is_main in (_marked_by_hand, partial(_within, "article"), partial(_within, "main")):
-        if any(labels := [int(is_main(block)) for block in blocks]):
-            return describe(blocks), labels
-    return [], []
-
+    labels = [int(bool(block.element.label)) for block in blocks]
+    if not any(labels):
+        labels = _labels_of_author(blocks)
+    return (describe(blocks), labels) if any(labels) else ([], [])
 
-def _marked_by_hand(block: LeafBlock) -> bool:
-    return next((step.label for step in reversed(block.path) if step.label is not None), False)
 
+def _labels_of_author(blocks: list[LeafBlock]) -> list[int]:
+    """What the sectioning tags say. Names are for the model to judge, so they never give a label.
 
-def _within(tag: str, block: LeafBlock) -> bool:
-    tags = [element.tag for element in block.path]
-    if tag not in tags:
-        return False
-    # The headline counts even in the article's own header.
-    judged = block.path[: tags.index(tag) + 1] if tags[-1] == "h1" else block.path
-    return all(element.hint != FURNITURE for element in judged)
+    A page in whose article a name casts doubt therefore counts as unlabelled.
+    """
+    for tag in ("article", "main"):
+        inside = {b.element for b in blocks if tag == b.element.tag or tag in b.element.within}
+        if any(element.marked and element.marked.mark.words for element in inside):
+            return []
+        # The headline counts even in the article's own header.
+        main = {
+            element
+            for element in inside
+            if not element.marked
+            or (element.tag == "h1" and element.within & FURNITURE_TAGS == {"header"})
+        }
+        if main:
+            return [int(block.element in main) for block in blocks]
+    return []
 
 
 def _pages_of(block: pa.RecordBatch) -> list[str]:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import takewhile
+from typing import NamedTuple
 
-from shipmeter.llm.html_blocks import CONTENT, FURNITURE, Element, LeafBlock
-
-# Elements that group paragraphs, as opposed to those that make up a paragraph, list or table.
-_CONTAINERS = frozenset(
-    "article aside body center div footer form header main nav section td".split()
-)
+from shipmeter.llm.html_blocks import HEADINGS, Element, LeafBlock
 
 # Phrases of notices, adverts and comment threads.
 _FURNITURE_PHRASES = re.compile(
@@ -20,29 +18,40 @@ _FURNITURE_PHRASES = re.compile(
 _NOTICE_CHARS = 300
 
 
+class _Setting(NamedTuple):
+    """Where an element's ancestors `fork` from the core's, and what the marks below that say.
+
+    A mark that also wraps the core, such as a form around the whole page, says nothing.
+    """
+
+    fork: Element
+    by_tag: bool = False
+    words: frozenset[str] = frozenset()
+
+
 def describe(blocks: list[LeafBlock]) -> list[list[str]]:
     """The features of each block of one page."""
     if not blocks:
         return []
-    core = _core_path(blocks)
-    depths = [_shared_depth(block.path, core) for block in blocks]
-    first_in_core = depths.index(len(core))
-    headings = [at for at, block in enumerate(blocks) if block.path[-1].tag == "h1"]
+    core, regions = _core(blocks), _regions(blocks)
+    settings = _settings(blocks, core)
+    depths = [setting.fork.depth for setting in settings]
+    first_in_core = depths.index(core.depth)
+    headings = [at for at, block in enumerate(blocks) if block.element.block.tag == "h1"]
     title = max(headings, key=lambda at: (depths[at], -abs(at - first_in_core)), default=None)
-    frame = len(core) if title is None else depths[title]
-    has_content = any(element.hint == CONTENT for element in core)
+    frame = core.depth if title is None else depths[title]
 
     described = []
-    for at, (block, depth) in enumerate(zip(blocks, depths)):
-        zone, order = _zone(block, depth, has_content), _order(at, title)
-        place = "core" if depth == len(core) else "frame" if depth >= frame > 1 else "elsewhere"
-        tag, links = block.path[-1].tag, round(3 * block.linked / len(block.text))
-        hints = {element.hint for element in block.path if element.hint}
+    for at, (block, setting, depth) in enumerate(zip(blocks, settings, depths)):
+        element, order = block.element, _order(at, title)
+        place = "core" if depth == core.depth else "frame" if depth >= frame > 0 else "elsewhere"
+        zone = _zone(setting, place, core.in_content)
+        tag, links = element.block.tag, round(3 * block.linked / len(block.text))
         features = [
             "bias",
             f"tag={tag}",
-            *sorted({f"within={element.tag}" for element in block.path[1:-1]}),
-            f"hints={'+'.join(sorted(hints))}",
+            *(f"within={outer}" for outer in sorted(element.within)),
+            f"content={element.in_content}&marked={bool(element.marked)}",
             f"zone={zone}",
             f"zone={zone}&place={place}",
             f"zone={zone}&order={order}",
@@ -50,18 +59,24 @@ def describe(blocks: list[LeafBlock]) -> list[list[str]]:
             f"links={links}",
             f"links={links}&tag={tag}",
         ]
-        if zone != FURNITURE:
+        if zone != "furniture":
             features += (f"{trait}&zone={zone}" for trait in _traits(block.text))
+        if zone == "doubtful":
+            shape, *traits = regions[element.marked]
+            features += (shape, *traits)
+            for word in sorted(setting.words):
+                features += (f"word={word}", f"word={word}&{shape}")
         described.append(features)
     return described
 
 
-def _zone(block: LeafBlock, shared_depth: int, has_content: bool) -> str:
-    """What the markup says. That which also wraps the core, such as a form, marks nothing off."""
-    if any(element.hint == FURNITURE for element in block.path[shared_depth:]):
-        return FURNITURE
-    if any(element.hint == CONTENT for element in block.path[:shared_depth]):
-        return CONTENT
+def _zone(setting: _Setting, place: str, has_content: bool) -> str:
+    """What the markup says. Within the article, a mere word may as well be a section's topic."""
+    in_article = setting.fork.in_content or place != "elsewhere"
+    if setting.by_tag or setting.words:
+        return "doubtful" if in_article and not setting.by_tag else "furniture"
+    if setting.fork.in_content:
+        return "content"
     return "outside" if has_content else "plain"
 
 
@@ -75,32 +90,68 @@ def _traits(text: str) -> list[str]:
     traits = [f"words={min((text.count(' ') + 1).bit_length(), 7)}"]
     if text[-1] in ".!?…。":
         traits.append("sentence")
-    if len(text) <= _NOTICE_CHARS and _FURNITURE_PHRASES.search(text.lower()):
+    if _has_phrase(text):
         traits.append("phrase")
     return traits
 
 
-def _core_path(blocks: list[LeafBlock]) -> tuple[Element, ...]:
-    """The path to the container with the most prose of its own, trusting the markup somewhat."""
-    prose: Counter[tuple[Element, ...]] = Counter()
+def _has_phrase(text: str) -> bool:
+    return len(text) <= _NOTICE_CHARS and bool(_FURNITURE_PHRASES.search(text.lower()))
+
+
+def _regions(blocks: list[LeafBlock]) -> dict[Element, list[str]]:
+    """The features of each marked element as a whole, beginning with its shape."""
+    members, regions = defaultdict(list), {}
+    for block in blocks:
+        if block.element.marked and block.element.marked.mark.words:
+            members[block.element.marked].append(block)
+    for element, own in members.items():
+        mark, tags = element.mark, [block.element.block.tag for block in own]
+        if element.block is not element:
+            shape = "code" if "pre" in element.within else "inline"
+        elif element.tag in HEADINGS:
+            shape = "heading"
+        else:
+            shape = "section" if element.tag == "section" or tags[0] in HEADINGS else "box"
+        linked = sum(block.linked for block in own) / sum(len(block.text) for block in own)
+        regions[element] = [
+            f"region={shape}&mixed={mark.mixed}",
+            f"region={shape}&mixed={mark.mixed}&source={mark.source}",
+            f"region={shape}&links={math.ceil(4 * linked)}",
+            f"region={shape}&prose={not HEADINGS.issuperset(tags)}",
+            f"region_phrase={any(_has_phrase(block.text) for block in own)}",
+        ]
+    return regions
+
+
+def _core(blocks: list[LeafBlock]) -> Element:
+    """The first container with the most prose of its own, trusting the markup somewhat."""
+    prose: Counter[Element] = Counter()
     titled = set()
     for block in blocks:
-        path = block.path[:-1] or block.path
-        if block.path[-1].hint or block.path[-1].tag == "td":
-            path = block.path
-        while path[-1].tag not in _CONTAINERS and not path[-1].hint:
-            path = path[:-1]
-        prose[path] += len(block.text) - block.linked
-        if block.path[-1].tag == "h1":
-            titled.add(path[-1])
-
-    def promise(path: tuple[Element, ...]) -> float:
-        hints = [element.hint for element in path]
-        factor = 100.0 ** -hints.count(FURNITURE) * (20 if CONTENT in hints else 1)
-        return (prose[path] + 10) * factor * (1 if titled.isdisjoint(path[-2:]) else 5)
+        own = block.element.block
+        stands_alone = own.is_named or own.tag == "td" or not own.parent
+        container = (own if stands_alone else own.parent).container
+        prose[container] += len(block.text) - block.linked
+        if own.tag == "h1":
+            titled.add(container)
+
+    def promise(container: Element) -> float:
+        has_title = container in titled or container.parent in titled
+        factor = (20 if container.in_content else 1) * (5 if has_title else 1)
+        return math.log10((prose[container] + 10) * factor) - container.doubt
 
     return max(prose, key=promise)
 
 
-def _shared_depth(path: tuple[Element, ...], other: tuple[Element, ...]) -> int:
-    return sum(ours is theirs for ours, theirs in zip(path, other))
+def _settings(blocks: list[LeafBlock], core: Element) -> list[_Setting]:
+    """The setting of each block, worked out once per element."""
+    known = {element: _Setting(element) for element in core.lineage()}
+    for block in blocks:
+        unknown = list(takewhile(lambda element: element not in known, block.element.lineage()))
+        for element in reversed(unknown):
+            fork, by_tag, words = known[element.parent]
+            if mark := element.mark:
+                by_tag, words = by_tag or mark.source in ("tag", "role"), words | mark.words
+            known[element] = _Setting(fork, by_tag, words)
+    return [known[block.element] for block in blocks]

@@ -1,16 +1,27 @@
 """Labelled starter pages, so that the extraction model knows layouts which a sample may lack.
 
 Each page combines the usual parts of a site in one of three styles of markup: sectioning tags,
-telling class names, or neither; some are laid out with tables.
-The words are filler, since the model only sees their shape.
+telling class names, or neither; some are laid out with tables. Articles have sections, headings
+and phrases with the very names that furniture has, so that the model learns how far to trust each.
+The words of the text are filler, since the model only sees their shape.
 """
 
 from __future__ import annotations
 
 from random import Random
 
+from shipmeter.llm.html_marks import FURNITURE_WORDS
+
 _TAGS, _CLASSES, _BARE = "tags", "classes", "bare"
 
+_NAMES = {kind: words.split() for kind, words in FURNITURE_WORDS.items()}
+
+# Names of furniture that a part of an article may well have all on their own.
+_TOPICS = (
+    "consent copyright discussion foot rail recommended related responses search sharing side"
+    " social"
+).split()
+
 
 def starter_pages(count: int = 600) -> list[str]:
     """The same `count` pages on every call, with their main text marked by `data-main`."""
@@ -31,6 +42,8 @@ class _Layout:
         middle = beside + article + below if self._chance(0.3) else article + below + beside
         if article and self._chance(0.5):
             middle = self._part("main", "content", middle)
+        if article and self._chance(0.1):
+            middle = f'<div class="{self._random.choice(_NAMES["sidebar"])}-page">{middle}</div>'
         body = top + middle + self._some(self._footer(), self._notice())
         wrapper = self._random.choices(["body", "div", "form"], [6, 3, bool(article)])[0]
         return f"<{wrapper}>{body}</{wrapper}>"
@@ -44,6 +57,10 @@ class _Layout:
             parts.append(self._paragraph() if self._chance(0.6) else self._other_content())
             if self._chance(0.12):
                 parts.append(self._random.choice([self._advert, self._sidebar, self._form])())
+            if self._chance(0.25):
+                parts.append(self._topic())
+            if self._style != _BARE and self._chance(0.25):
+                parts.append(self._insert())
         text = "".join(parts)
         if self._chance(0.3):
             text = self._part("div", "entry-content", text, main=True)
@@ -54,8 +71,50 @@ class _Layout:
     def _paragraph(self) -> str:
         tag = "p" if self._chance(0.9) else "div"
         link = self._link(1, 5) if self._chance(0.2) else ""
+        if self._chance(0.12):
+            link = f"{self._words(1, 20)} {self._named_phrase()}"
         return f"<{tag}>{link} {self._words(1, self._random.choice([6, 40, 90, 150]))}.</{tag}>"
 
+    def _named_phrase(self) -> str:
+        content = self._link(1, 8) if self._chance(0.3) else self._words(1, 12)
+        if self._chance(0.5):
+            return f'<span class="{self._name("advert")}" data-main="false">{content}</span>'
+        return f'<span class="{self._random.choice(_TOPICS)}{self._some("-term")}">{content}</span>'
+
+    def _topic(self) -> str:
+        """Main text under a name that reads like furniture."""
+        name = self._random.choice(_TOPICS)
+        source = self._random.choice(["id", "id", "class"])
+        if source == "id" and self._chance(0.5):
+            name = f"{self._random.choice(self._random.choice(list(_NAMES.values())))}-in-history"
+        named, title = f'{source}="{name}"', self._words(1, 6)
+        text = "".join(self._paragraph() for _ in range(self._random.randint(1, 3)))
+        return self._random.choice(
+            [
+                f"<section {named}>{self._some(f'<h2>{title}</h2>')}{text}</section>",
+                f"<section {named}><h3>{title}</h3>{text}</section>",
+                f"<div {named}><h2>{title}</h2>{text}</div>",
+                f"<h2 {named}>{title}</h2>{text}",
+                f'<pre>{title} <span class="{self._some("code-")}comment">{title}</span></pre>',
+            ]
+        )
+
+    def _insert(self) -> str:
+        """Furniture that nothing but its names tell from the article around it."""
+        if self._chance(0.2):
+            thread = f'<h2>{self._words(1, 3)}</h2><div class="comment">{self._paragraph()}</div>'
+            name = self._random.choice(_TOPICS)
+            return f'<section id="{name}" data-main="false">{thread}</section>'
+        kind = self._random.choice(["advert", "comments", "comments", "notice", "sidebar"])
+        name = self._random.choice([word for word in _NAMES[kind] if word not in _TOPICS])
+        named = self._random.choice([f'id="{name}"', f'class="{name}{self._some("-box")}"'])
+        tag = self._random.choice(["div", "div", "section"])
+        if tag == "div" and self._chance(0.2):
+            return f'<div id="{name}-slot" data-main="false">{self._words(2, 40)}.</div>'
+        title = f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.4) else ""
+        text = "".join(f"<p>{self._words(2, 80)}.</p>" for _ in range(self._random.randint(1, 3)))
+        return f'<{tag} {named} data-main="false">{title}{text}</{tag}>'
+
     def _other_content(self) -> str:
         return self._random.choice(
             [
@@ -93,7 +152,7 @@ class _Layout:
         pitch = f"{self._words(2, 25)}."
         if self._style == _BARE or self._chance(0.3):
             pitch = self._link(3, 15) if self._chance(0.5) else f"Sponsored: {pitch}"
-        return self._part("div", "ad", f"<p>{pitch}</p>" if self._chance(0.4) else pitch)
+        return self._part("div", "advert", f"<p>{pitch}</p>" if self._chance(0.4) else pitch)
 
     def _notice(self) -> str:
         return self._part("div", "notice", f"<p>We use cookies {self._words(4, 30)}.</p>")
@@ -119,9 +178,13 @@ class _Layout:
     def _part(self, tag: str, name: str, content: str, main: bool = False) -> str:
         named = self._style == _CLASSES or (self._style == _TAGS and tag == "div")
         tag = tag if self._style == _TAGS else self._box
+        name = self._name(name) if name in _NAMES else name
         part = f'<{tag} class="{name * named}" data-main="{str(main).lower()}">{content}</{tag}>'
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
+    def _name(self, kind: str) -> str:
+        return self._random.choice(_NAMES[kind]) + ("-box" if self._chance(0.3) else "")
+
     def _link(self, fewest: int, most: int) -> str:
         return f'<a href="/">{self._words(fewest, most)}</a>'
 

@@ -1,5 +1,6 @@
 """The pages, their notices and their comments are made up for the test."""
 
+import time
 from collections import Counter
 from itertools import pairwise, product
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shipmeter.llm.crf import LinearChainCRF
+from shipmeter.llm.crf import LinearChainCRF, training_objective
 from shipmeter.llm.html_blocks import leaf_blocks
 from shipmeter.llm.html_extraction import (
     extract_main_text,
@@ -42,6 +43,17 @@ LAYOUTS = {
     f'<div class="ad">{FIRST}</div><script>let tag = "</p>";</script><p>{SECOND}</p>'
     f'<form><p>Tell us more.</p></form><div class="comments">{COMMENT}</div></article>',
     "fragment": ARTICLE,
+    "wrapper named after the sidebar": '<div>Free delivery</div><div class="sidebar-layout">'
+    f"<div>{ARTICLE}</div></div>",
+    "wrapper of article and sidebar": '<div>Free delivery</div><div class="right-sidebar-view">'
+    f'<div>{ARTICLE}</div><div class="sidebar">{FIRST}</div></div>',
+    "comments under a doubtful name": f'<article>{ARTICLE}<section id="discussion">'
+    f'<h2>Discussion</h2><div class="comment">{COMMENT}</div></section></article>',
+    "plain comments inside": f'<article>{ARTICLE}<section id="comments"><h2>Comments</h2>'
+    f"{COMMENT}</section></article>",
+    "discussion outside": f'<article>{ARTICLE}</article><section id="discussion">{COMMENT}',
+    "custom elements": f"<site-nav>{LINKS}</site-nav><news-story>{ARTICLE}</news-story>"
+    f"<app-sidebar>{COMMENT}</app-sidebar>",
 }
 
 
@@ -59,6 +71,80 @@ def test_finds_the_article(model, layout):
     assert main_text(LAYOUTS[layout], model) == EXPECTED
 
 
+@pytest.mark.parametrize("name", ["discussion", "related-work", "social-impact", "cookie-recipes"])
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<section id="{}"><h2>Later</h2><p>{}</section>',
+        '<section id="{}"><p>Later<p>{}</section>',
+        '<h2 id="{}">Later</h2><p>{}',
+    ],
+)
+def test_a_part_of_the_article_may_be_named_like_furniture(model, markup, name):
+    page = f"<nav>{LINKS}</nav><article>{ARTICLE}{markup.format(name, FIRST)}</article>"
+    assert main_text(page, model) == f"{EXPECTED}\nLater\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<math><mn>3</mn><mi>p</mi></math> per <x-unit>metre</x-unit>", "3p per metre"),
+        ('high <span class="ad">Buy <span>our</span> sandbags now!</span>', "high"),
+        ('<span class="search-term">high</span>er', "higher"),
+        (f"&#{'0' * 5000}65;", "A"),
+    ],
+    ids=["unknown tags", "advert", "marked word", "padded reference"],
+)
+def test_a_paragraph_stays_one_line(model, markup, text):
+    page = f"<article>{ARTICLE}<p>The cost was {markup} for the wall.</p></article>"
+    assert main_text(page, model) == f"{EXPECTED}\nThe cost was {text} for the wall."
+
+
+def test_depth_changes_nothing_and_costs_linear_time(model):
+    def seconds(depth):
+        started = time.process_time()
+        assert main_text("<div>" * depth + LAYOUTS["sectioning tags"], model) == EXPECTED
+        nested = main_text("<article>" + f"<div><p>{FIRST}</p>" * depth, model)
+        assert nested == "\n".join([FIRST] * depth)
+        return time.process_time() - started
+
+    assert seconds(20_000) < 30 * seconds(2000)
+
+
+def test_some_labels_contradict_the_names_and_no_name_gives_a_label():
+    labelled = (pair for page in starter_pages() for pair in zip(*labelled_sequence(page)))
+    assert {label for item, label in labelled if "word=discussion" in item} == {0, 1}
+    assert labelled_sequence(f'<article>{ARTICLE}<div class="related">{FIRST}') == ([], [])
+
+
+def test_loss_and_gradient_match_summing_over_every_path():
+    sequences = [([["a"], ["a", "b"], []], [0, 1, 1]), ([["b"]], [0]), ([], [])]
+    objective = training_objective(sequences, {"a": 0, "b": 1}, 2, 0.3)
+
+    def plain_loss(flat):
+        weights, moves = dict(zip("ab", flat.reshape(4, 2))), flat.reshape(4, 2)[2:]
+
+        def score(items, path):
+            own = sum(weights[name][label] for item, label in zip(items, path) for name in item)
+            return own + sum(moves[pair] for pair in pairwise(path))
+
+        def surprise(items, labels):
+            paths = product(range(2), repeat=len(items))
+            return np.log(sum(np.exp(score(items, path)) for path in paths)) - score(items, labels)
+
+        return sum(surprise(*sequence) for sequence in sequences) + 0.15 * flat @ flat
+
+    point = np.random.default_rng(1).normal(size=8)
+    loss, gradient = objective(point)
+    slopes = [(plain_loss(point + d) - plain_loss(point - d)) / 2e-6 for d in 1e-6 * np.eye(8)]
+    assert (loss, *gradient) == pytest.approx((plain_loss(point), *slopes), abs=1e-6)
+
+
+def test_ties_leave_a_block_out():
+    indifferent = LinearChainCRF({"bias": 0}, np.zeros((1, 2)), np.zeros((2, 2)))
+    assert main_text(ARTICLE, indifferent) == ""
+
+
 def test_held_out_blocks_are_labelled_well(model):
     held_out = list(map(labelled_sequence, starter_pages(900)[len(starter_pages()) :]))
     agree = [a == b for items, labels in held_out for a, b in zip(model.decode(items), labels)]

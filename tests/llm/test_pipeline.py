@@ -51,7 +51,7 @@ def test_a_repeated_line_leaves_the_text_and_its_length(spark, folder):
 def test_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     rows = [(1, None), (2, ""), (None, "no id"), *[(3, "twice")] * 2, (4, "w3 " * 30_000)]
     documents = texts.with_clashing_columns(
-        texts.table(spark, rows), "kept_text", "n_hit", "rejected"
+        texts.table(spark, rows), "kept_text", "n_hit", "rejected", "n_chars"
     )
     result = stage(spark, documents, folder)
     if name == "packing":
