@@ -2,13 +2,15 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. All but the last return the rows that they keep, with the columns that
-they were given. A null text counts as empty, and an empty table passes through.
+they were given, whatever these are called. In every stage a null text counts as empty, a text of
+any length is read whole, a null id is an id like any other, and an empty table passes through.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shipmeter.llm.corpus import Corpus
 from shipmeter.llm.decontamination import find_benchmark_passages
@@ -20,17 +22,26 @@ from shipmeter.session import new_shared_path, scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on the folder's labels finds toxic. Texts without words stay."""
+    """Drop what a chain trained on the folder's labels finds toxic.
+
+    One toxic passage is enough, however long the text. A text without words, or exactly at the
+    threshold, stays. Repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_chain(spark, sf_dir), reject=["toxic"])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line of three documents only in the last. Every row stays, even if it is emptied."""
+    """Leave a line of three documents only in the last. Every row stays, even if it is emptied.
+
+    Repeated rows count as one document. An integer column `n_chars` is set to the length of a text
+    that changed; any other column of that name is left alone.
+    """
     corpus = Corpus(docs)
     rows = remove_repeated_lines(corpus.rows, keep="last")
     updates = {"text": F.col("kept_text")}
-    if "n_chars" in docs.columns:
-        updates[corpus.alias("n_chars")] = F.length("kept_text")
+    kind = next((field.dataType for field in docs.schema if field.name == "n_chars"), None)
+    if isinstance(kind, IntegralType):
+        updates[corpus.alias("n_chars")] = F.length("kept_text").try_cast(kind)
     changed = F.size("dropped_lines") > 0
     return corpus.restore(
         rows.withColumns(
@@ -40,19 +51,28 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group of exact or near copies. Empty texts are one group."""
+    """Keep one row, with the smallest id, of each group of exact or near copies.
+
+    Empty texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop a document that quotes the benchmark, since the text around a question may answer it."""
+    """Drop a document that quotes the benchmark anywhere, with all its repeated rows.
+
+    It goes whole, since the text around a question may answer it.
+    """
     corpus = Corpus(docs)
     found = find_benchmark_passages(corpus.rows, read_table(spark, sf_dir, "benchmark"))
     return corpus.restore(found.where(F.col("n_hit") == 0))
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. An empty text is just its end token."""
+    """Give each piece of each row, repeated or not, its place in a sequence.
+
+    A long text is cut into pieces, and an empty one is just its end token. Other columns go.
+    """
     return packing_plan(docs)
 
 
