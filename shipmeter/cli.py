@@ -28,7 +28,7 @@ from shipmeter.session import build_session
 from shipmeter.sources import ndjson, pages
 from shipmeter.sources.archives import PageFiles
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.id_index import FILE_IDS
+from shipmeter.sources.key_index import FILE_ROWS
 from shipmeter.sources.tables import Table, open_database, unique_folder_name
 from shipmeter.streaming.batches import BATCH_BYTES
 from shipmeter.streaming.pull_requests import stream_pull_requests
@@ -84,7 +84,7 @@ def _undo_promotion(spark: SparkSession, args: Namespace) -> None:
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
     """Upsert the search pages that have arrived since the last run."""
     arriving = pages.stream_page_files(spark, args.search_pages, SEARCH_PAGES, args.batch_bytes)
-    stream_pull_requests(arriving, _facts(spark, args), args.checkpoint, args.file_ids)
+    stream_pull_requests(arriving, _facts(spark, args), args.checkpoint, args.file_rows)
 
 
 def _delete_range(spark: SparkSession, args: Namespace) -> None:
@@ -318,7 +318,7 @@ _ARGUMENTS = {
     "--limit": {"type": int, "default": 20, "help": "default: %(default)s"},
     "--resume-key": {"help": "skip the weeks that an earlier run with this key finished"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "of one batch of a stream"},
-    "--file-ids": {"type": int, "default": FILE_IDS, "help": "in one file of the index of ids"},
+    "--file-rows": {"type": int, "default": FILE_ROWS, "help": "in one file of a stream's index"},
     "--today": {"type": date.fromisoformat, "help": "default: the current UTC date"},
     "--trunk": {"nargs": "+", "default": DEFAULT_RULE.branches, "metavar": "BRANCH"},
     "--release-prefix": {"nargs": "*", "default": DEFAULT_RULE.title_prefixes, "metavar": "TEXT"},
@@ -333,7 +333,7 @@ _UPKEEP = ("--mart-database", "--today", "--trunk", "--release-prefix", "--relea
 _MARTS = (*_UPKEEP, "--team-buckets")
 _CHANGE = (*_FACTS, "--change-id")
 _GATE = ("--range", "--max-lost-share")
-_STREAM = ("--batch-bytes", "--file-ids")
+_STREAM = ("--batch-bytes", "--file-rows")
 _ARCHIVES = ("import_runs", "search_pages", "load_files", "team_pages")
 _LAYOUT = ("--grain", "--team-buckets", *_STREAM)
 _SETTINGS = ("--today", "--organisation", "--start", "--end", *_GATE, *_LAYOUT)

@@ -10,7 +10,7 @@ from shipmeter.operators.calendars import order_by_date
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox
 from shipmeter.sources.fact_table import Grain
-from shipmeter.sources.id_index import FILE_IDS
+from shipmeter.sources.key_index import FILE_ROWS
 from shipmeter.streaming import incidents, metrics, pull_requests
 from shipmeter.streaming.batches import BATCH_BYTES
 
@@ -19,14 +19,14 @@ def stream_pull_requests(
     spark: SparkSession,
     folder: str,
     grain: Grain = defaults.GRAIN,
-    file_ids: int = FILE_IDS,
+    file_rows: int = FILE_ROWS,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """A new fact table, built from the search pages as they arrive."""
     box = Sandbox(spark, folder)
     table = box.fact_table(grain, copied=False)
     for pages in box.deliveries("pr_search_pages", batch_bytes):
-        pull_requests.stream_pull_requests(pages, table, box.stream_checkpoint, file_ids)
+        pull_requests.stream_pull_requests(pages, table, box.stream_checkpoint, file_rows)
     return table.read()
 
 

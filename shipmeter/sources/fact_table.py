@@ -21,7 +21,7 @@ from shipmeter.session import checkpoint
 from shipmeter.sources.catalog import RESERVED_PREFIX
 from shipmeter.sources.commit_log import Change, Layout, Version
 from shipmeter.sources.evolution import require_fields, widen
-from shipmeter.sources.id_index import FILE_IDS, IdIndex, id_hash
+from shipmeter.sources.key_index import FILE_ROWS, KEY_HASH, KeyIndex, key_hash
 from shipmeter.sources.tables import PartitionedTable, bookkeeping
 
 Grain = Literal["day", "month"]
@@ -177,22 +177,22 @@ class FactTable(DatedTable):
         return actions.fillna("inserted", "action")
 
     def upsert_latest(
-        self, batch: DataFrame, order: Sequence[str], file_ids: int = FILE_IDS
+        self, batch: DataFrame, order: Sequence[str], file_rows: int = FILE_ROWS
     ) -> None:
         """For each id in the checkpointed `batch`, keep its last old or new row by `order`.
 
-        The index, in files of `file_ids`, tells which partitions hold one of these ids. Only those
+        The index, in files of `file_rows`, tells which partitions hold one of these ids. Only those
         are read and rewritten; any other just gains its new rows. The index changes in the same
-        commit as the rows.
+        commit as the rows. An entry that is out of date only has a partition rewritten in vain.
         """
         if not (base := self._writable()):
             self.replace(latest_per_key(batch, ["id"], order))
             return
-        index, count = self._index_of(base, file_ids), batch.count()
-        holding = index.partitions_holding(batch.select(id_hash()), count)
-        index.add(batch.select(id_hash(), self._partition()), count)
+        index = self._index_of(base, file_rows)
+        contested = checkpoint(batch.select("id", F.lit(True).alias("_contested")).distinct())
+        holding = _partitions_in(index.find(contested.select(key_hash("id"))))
+        index.add(batch.select(key_hash("id"), self._partition()))
 
-        contested = batch.select("id", F.lit(True).alias("_contested")).distinct()
         stored = lookup_join(self.read_partitions(holding), contested, ["id"], "left")
         rivals = union_all(stored.where("_contested"), self._conformed(batch))
         rows = union_all(stored.where("_contested IS NULL"), latest_per_key(rivals, ["id"], order))
@@ -258,14 +258,13 @@ class FactTable(DatedTable):
         self.commit(now, change, layout, parts, {_PROMOTION: None})
         return True
 
-    def _index_of(self, version: Version, file_ids: int) -> IdIndex:
+    def _index_of(self, version: Version, file_rows: int) -> KeyIndex:
         """The index, after it has learnt the partitions that other writes have filled meanwhile."""
         note = version.properties.get(_ID_INDEX)
-        index = IdIndex(self, note, file_ids)
+        index = KeyIndex(self, note, f"{KEY_HASH} long, partition string", file_rows)
         indexed = self._log.read(note["version"]).parts if note else set()
         if unindexed := {part.partition for part in version.parts - indexed}:
-            rows = self.read_partitions(unindexed)
-            index.add(rows.select(id_hash(), self._partition()), rows.count())
+            index.add(self.read_partitions(unindexed).select(key_hash("id"), self._partition()))
         return index
 
     def _partition(self) -> Column:

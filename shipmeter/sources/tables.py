@@ -108,7 +108,9 @@ class Table:
         notes = {**dict.fromkeys(base.properties if base else ()), **(properties or {})}
         self.commit(base, Change("replace"), self._layout(rows), self._write(rows), notes)
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, change_id: str | None = None, properties: Properties | None = None
+    ) -> None:
         """Add rows and any new fields that they bring, without rewriting a file.
 
         With a `change_id` that the table has seen, nothing happens. So it does for an empty batch,
@@ -116,7 +118,7 @@ class Table:
         """
         is_needless = rows.isEmpty() if change_id is None else self.version_of(change_id)
         if not is_needless:
-            self._rewrite(rows, lambda _: (), Change("append", change_id))
+            self._rewrite(rows, lambda _: (), Change("append", change_id), properties)
             self.compact()
 
     def compact(self, max_parts: int = MAX_PARTS) -> None:

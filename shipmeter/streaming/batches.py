@@ -16,7 +16,7 @@ from shipmeter.sources.tables import Table
 BATCH_BYTES = 4 << 30
 
 # What a job appends batch by batch is rewritten compactly after this many batches.
-COMPACT_EVERY = 50
+COMPACT_EVERY = 30
 
 
 def stream_parquet_files(

@@ -18,14 +18,18 @@ from shipmeter.operators.pull_requests import filter_releases
 from shipmeter.operators.quantiles import FREQUENCY, VALUE
 from shipmeter.operators.teams import attribute_to_teams
 from shipmeter.operators.trailing import DATE, DAY, LONG_LOOKBACK, trailing_members
-from shipmeter.operators.versions import collapse_groups, union_all
+from shipmeter.operators.versions import collapse_groups, latest_per_key, union_all
 from shipmeter.periods import spread_days, utc_today
 from shipmeter.schemas import REPOSITORY, TEAM
 from shipmeter.session import checkpoint
+from shipmeter.sources.catalog import define_view
 from shipmeter.sources.fact_table import DatedTable, Grain
-from shipmeter.sources.tables import PartitionedTable, Table
+from shipmeter.sources.key_index import FILE_ROWS, KEY_HASH, KeyIndex, key_hash
+from shipmeter.sources.tables import Table
 from shipmeter.streaming.batches import COMPACT_EVERY, days_of, run_available
 
+_PENDING = "shipmeter.pending"
+
 
 def stream_daily_merges(
     merges: DataFrame, name: str, checkpoint_folder: str, grain: Grain = "day"
@@ -144,44 +148,54 @@ def stream_unreleased_changes(
     checkpoint_folder: str,
     rule: ReleaseRule = DEFAULT_RULE,
     compact_every: int = COMPACT_EVERY,
+    file_rows: int = FILE_ROWS,
 ) -> Table:
     """Each repository's last release, and the changes merged since.
 
-    A batch files its own last releases and later changes under its id in `<name>_pending`, and only
-    its repositories are counted again. A last release can only move forward, so every so many
-    batches whatever has been shipped is forgotten.
+    A batch looks up what its own repositories have pending, in an index with files of `file_rows`,
+    and appends their new states to `<name>_states`. The view `name` shows the newest of each, and
+    every so many batches the others are dropped. A last release can only move forward, so the index
+    forgets whatever has been shipped as it merges its runs.
     """
-    summary = Table(merges.sparkSession, name)
-    pending = PartitionedTable(merges.sparkSession, f"{name}_pending", "batch")
+    spark = merges.sparkSession
+    summary, states = Table(spark, name), Table(spark, f"{name}_states")
+    measures = {
+        "last_release_at": F.max("released_at"),
+        "waiting_count": F.count_distinct("id"),
+        "oldest_waiting_at": F.min("mergedAt"),
+    }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        pending.replace_partitions(_drop_shipped(batch).withColumn("batch", F.lit(str(batch_id))))
-        touched = checkpoint(batch.select(REPOSITORY).distinct())
-        theirs = lookup_join(pending.read().drop("batch"), touched, [REPOSITORY], "left_semi")
+        arrived = checkpoint(_drop_shipped(batch))
+        pending = KeyIndex(states, states.get_property(_PENDING), arrived.schema, file_rows)
+        earlier = pending.find(arrived.where(F.col("mergedAt").isNull()).select(KEY_HASH))
+        version = states.version()
         rows = (
-            _drop_shipped(theirs)
+            _drop_shipped(arrived.unionByName(earlier))
             .groupBy(REPOSITORY)
-            .agg(
-                F.max("released_at").alias("last_release_at"),
-                F.count_distinct("id").alias("waiting_count"),
-                F.min("mergedAt").alias("oldest_waiting_at"),
-            )
+            .agg(*(measure.alias(column) for column, measure in measures.items()))
+            .withColumn("turn", F.lit(version.number if version else 0))
         )
-        if summary.exists():
-            rows = rows.unionByName(summary.read().join(touched, REPOSITORY, "left_anti"))
-        summary.replace(rows.hint("rebalance"))
-        if (batch_id + 1) % compact_every == 0:
-            left = _drop_shipped(pending.read().drop("batch"))
-            pending.replace(left.withColumn("batch", F.lit("compacted")))
+        pending.add(arrived, _drop_shipped)
+        note = {_PENDING: pending.note()}
+        if not version or (batch_id + 1) % compact_every == 0:
+            rows = rows.unionByName(states.read()) if version else rows
+            states.replace(latest_per_key(rows, [REPOSITORY], ["turn"]), note)
+        else:
+            states.append(checkpoint(rows), properties=note)
+        if not summary.exists():
+            newest = ", ".join(f"max_by({column}, turn) AS {column}" for column in measures)
+            query = f"SELECT {REPOSITORY}, {newest} FROM {states.name} GROUP BY {REPOSITORY}"
+            define_view(spark, summary.name, query)
 
     released_at = F.when(rule.matches(), F.col("mergedAt")).alias("released_at")
     events = merges.select(pr.repository(), "id", "mergedAt", released_at)
-    run_available(events, update, summary, checkpoint_folder)
+    run_available(events, update, states, checkpoint_folder)
     return summary
 
 
 def _drop_shipped(events: DataFrame) -> DataFrame:
-    """One row with each repository's last `released_at`, and the distinct merges after it."""
+    """One row without a merge time for each repository's last release, and the merges after it."""
     releases = checkpoint(events.groupBy(REPOSITORY).agg(F.max("released_at").alias("released_at")))
     waiting = (
         lookup_join(events.drop("released_at").dropna(subset="mergedAt"), releases, [REPOSITORY])
@@ -189,4 +203,4 @@ def _drop_shipped(events: DataFrame) -> DataFrame:
         .drop("released_at")
         .distinct()
     )
-    return union_all(waiting, releases)
+    return union_all(waiting, releases).withColumn(KEY_HASH, key_hash(REPOSITORY))

@@ -8,7 +8,7 @@ from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.ingest.screening import FETCH_ORDER, is_usable, latest_fetched, screen_pages
 from shipmeter.session import checkpoint
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.id_index import FILE_IDS
+from shipmeter.sources.key_index import FILE_ROWS
 from shipmeter.sources.pages import is_valid
 from shipmeter.sources.tables import bookkeeping
 from shipmeter.streaming.batches import run_available
@@ -17,19 +17,19 @@ _ORIGIN = {name: bookkeeping(name) for name in FETCH_ORDER}
 
 
 def stream_pull_requests(
-    pages: DataFrame, table: FactTable, checkpoint_folder: str, file_ids: int = FILE_IDS
+    pages: DataFrame, table: FactTable, checkpoint_folder: str, file_rows: int = FILE_ROWS
 ) -> None:
     """Upsert a stream of search pages into `table` by id, and quarantine what cannot be loaded.
 
     Each row is stored with when and where it was fetched, unseen by readers, so a page that arrives
     late cannot overwrite a version fetched after it. Rows that an import loaded have no such
-    record, and give way to any streamed version. `file_ids` sizes the files of the index of ids.
+    record, and give way to any streamed version. `file_rows` sizes the files of the index of ids.
     """
     quarantine = Quarantine(table)
 
     def load(entries: DataFrame, batch_id: int) -> None:
         quarantine.record(entries.where(~is_valid()), f"batch-{batch_id}")
         arrivals = latest_fetched(entries.where(is_usable())).withColumnsRenamed(_ORIGIN)
-        table.upsert_latest(checkpoint(arrivals), list(_ORIGIN.values()), file_ids)
+        table.upsert_latest(checkpoint(arrivals), list(_ORIGIN.values()), file_rows)
 
     run_available(screen_pages(pages), load, table, checkpoint_folder)

@@ -110,6 +110,6 @@ def test_an_import_that_would_lose_merges_fails_unless_lenient(run, folder_with,
 def test_the_page_stream_needs_no_other_table(spark, tmp_path):
     saved = builders.search_pages(spark, [node("a", "2024-01-01")])
     saved.write.parquet(str(tmp_path / "pr_search_pages.parquet"))
-    options = "--file-ids", "2", "--output", str(tmp_path / "result")
+    options = "--file-rows", "2", "--output", str(tmp_path / "result")
     assert main(["run", "stream_pull_requests", str(tmp_path), *options]) == 0
     assert ids_of(spark.read.parquet(options[-1])) == ["a"]

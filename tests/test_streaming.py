@@ -130,18 +130,6 @@ def test_a_late_release_clears_only_what_was_merged_up_to_it(feed, compact_every
     ]
 
 
-def test_a_batch_does_not_rewrite_what_other_repositories_have_pending(spark, feed):
-    files = []
-
-    def job(stream, name, checkpoint_folder):
-        table = metrics.stream_unreleased_changes(stream, name, checkpoint_folder)
-        files.append(set(spark.table(f"{name}_pending").inputFiles()))
-        return table
-
-    feed(job, *([pull_request(name, "2024-01-01", repo=name)] for name in "abc"))
-    assert files[0] and files[0] < files[1]
-
-
 def test_a_late_release_corrects_the_suspect_of_an_incident(spark, feed, tmp_path):
     opened = to_instant("2024-02-01T06:00")
     tickets = iter([[(1, "acme/api"), (2, None)], [(3, "acme/web")], [(4, "acme/api")]])

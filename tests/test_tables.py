@@ -147,7 +147,7 @@ def test_a_job_stopped_at_any_step_leaves_a_readable_table_and_can_be_run_again(
 def test_an_indexed_upsert_reads_only_the_partitions_that_it_touches(spark, table):
     def upsert(*rows):
         batch = facts(spark, *rows).withColumn(bookkeeping("turn"), F.lit(1))
-        table.upsert_latest(batch, [bookkeeping("turn")], file_ids=2)
+        table.upsert_latest(batch, [bookkeeping("turn")], file_rows=2)
 
     upsert(pull_request("first", "2024-03-01"))
     table.append(facts(spark, pull_request("unindexed", "2024-04-01")))
