@@ -26,6 +26,7 @@ from shipmeter.schemas import TEAM
 from shipmeter.session import checkpoint
 
 QUARTILES = Stats("pr_count", {"hours_25pctile": 0.25, "hours_median": 0.5, "hours_75pctile": 0.75})
+SHARES = Stats("pr_count", {"share_25pctile": 0.25, "share_median": 0.5, "share_75pctile": 0.75})
 
 # A value is an outlier this many interquartile ranges above the upper quartile (Tukey's fence).
 OUTLIER_RANGES = 1.5
@@ -175,5 +176,12 @@ def waiting_share_history(pull_requests: DataFrame, lookback: int = LONG_LOOKBAC
     shares = exclude_bots(pull_requests).select(
         pr.merge_day().alias(DAY), pr.waiting_share().alias("share")
     )
-    quartiles = {"share_25pctile": 0.25, "share_median": 0.5, "share_75pctile": 0.75}
-    return rolling_stats(shares, [], "share", {lookback: Stats("pr_count", quartiles)})
+    return rolling_stats(shares, [], "share", {lookback: SHARES})
+
+
+def waiting_share_by_team(pull_requests: DataFrame, owners: DataFrame) -> DataFrame:
+    """The same quartiles for each team and month, to show whose work waits most."""
+    shares = exclude_bots(pull_requests).select(
+        pr.repository(), pr.merge_period("month"), pr.waiting_share().alias("share")
+    )
+    return group_stats(attribute_to_teams(shares, owners), [TEAM, "month_start"], "share", SHARES)

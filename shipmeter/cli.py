@@ -25,7 +25,7 @@ from shipmeter.plans import all_plans
 from shipmeter.plans.snapshot import CATALOG
 from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES, TEAM_PAGES
 from shipmeter.session import build_session
-from shipmeter.sources import ndjson, pages
+from shipmeter.sources import change_feed, ndjson, pages
 from shipmeter.sources.archives import PageFiles
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.key_index import FILE_ROWS
@@ -122,7 +122,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the pull requests to a new folder as newline-delimited JSON."""
-    ndjson.write_ndjson(_facts(spark, args).read(), args.folder)
+    table = _facts(spark, args)
+    rows = change_feed.rows_at(table, args.version) if args.version else table.read()
+    ndjson.write_ndjson(rows, args.folder)
 
 
 def _import_teams(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +218,11 @@ def _history(spark: SparkSession, args: Namespace) -> None:
         print(version.number, version.committed_at, change.operation, change.id or "", sep="\t")
 
 
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Show the pull requests that were added, removed or edited since a version of the table."""
+    _present(change_feed.changed_pull_requests(_facts(spark, args), args.version), args)
+
+
 def _retired_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer uses."""
     for folder in Table(spark, args.table).retired_folders():
@@ -227,7 +234,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     plan = all_plans()[args.plan]
     _, _, *settings = inspect.signature(plan).parameters
     source = f"{CATALOG}{args.source}" if args.catalog else args.source
-    result = plan(spark, source, **{name: _setting(args, name) for name in settings})
+    _present(plan(spark, source, **{name: _setting(args, name) for name in settings}), args)
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -299,6 +309,7 @@ _ARGUMENTS = {
     "end": {"type": to_instant, "help": "ISO-8601 date or instant, included"},
     "names": {"nargs": "+", "metavar": "team"},
     "table": {"help": "as database.table"},
+    "version": {"type": int, "help": "as the history command numbers it"},
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "one of %(choices)s"},
     "--database": {"default": "source", "help": "of the source tables (default: %(default)s)"},
     "--mart-database": {"default": "mart", "help": "of the marts (default: %(default)s)"},
@@ -315,6 +326,7 @@ _ARGUMENTS = {
     "--force": {"action": "store_true", "help": "promote whatever is lost"},
     "--change-id": {"help": "do nothing if a change with this id was applied before"},
     "--team-buckets": {"type": int, "default": TEAM_BUCKETS, "help": "of new team marts"},
+    "--version": {"type": int, "help": "an earlier one, as the history command numbers it"},
     "--limit": {"type": int, "default": 20, "help": "default: %(default)s"},
     "--resume-key": {"help": "skip the weeks that an earlier run with this key finished"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "of one batch of a stream"},
@@ -351,7 +363,7 @@ _COMMANDS = {
     "replace-range": (_replace_range, ("folder", "start", "end", *_CHANGE)),
     "apply-renames": (_apply_renames, _FACTS),
     "load": (_load, ("folder", *_CHANGE)),
-    "export": (_export, ("folder", *_FACTS)),
+    "export": (_export, ("folder", *_FACTS, "--version")),
     "import-teams": (_import_teams, ("team_pages", "--database", "--bare")),
     "show-teams": (_show_teams, ("names", "--database")),
     "publish": (_publish, ("--database", *_MARTS)),
@@ -360,6 +372,7 @@ _COMMANDS = {
     "nightly": (_nightly, ("search_pages", "team_pages", *_IMPORT, "--start", *_MARTS)),
     "keep-current": (_keep_current, ("search_pages", "--database", *_PAGES, *_UPKEEP)),
     "history": (_history, ("table", "--limit")),
+    "changes": (_changes, ("version", *_FACTS, "--output")),
     "retired-folders": (_retired_folders, ("table",)),
     "run": (_run, ("plan", "source", "--catalog", *_SETTINGS, "--output")),
 }

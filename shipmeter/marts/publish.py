@@ -8,7 +8,7 @@ marts, therefore loses no change: the next run finds it still in the facts' log.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Collection, Hashable
 from concurrent.futures import Future
 from datetime import date
 from functools import partial
@@ -28,7 +28,7 @@ from shipmeter.operators.trailing import DATE, LONG_LOOKBACK
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import spread_days, utc_today
 from shipmeter.session import side_by_side
-from shipmeter.sources.fact_table import FactTable
+from shipmeter.sources.fact_table import UNDATED, FactTable
 
 T = TypeVar("T")
 
@@ -203,17 +203,27 @@ class _Build:
         return StoredMart(self._spark, f"{self._databases[1]}.{name}", DATE, "month", team_buckets)
 
     def _facts_in(self, scope: Scope) -> DataFrame:
-        return self._facts.read() if scope.dates is None else self._facts.merged_on(scope.dates)
+        """For some teams, a scan of two columns first finds the days that are worth reading."""
+
+        def days_of_teams() -> set[date]:
+            merges = self._facts.read().select(pr.repository(), pr.merge_day().alias(DATE))
+            days = self._owners(scope).join(merges).select(DATE).distinct().collect()
+            return {day or UNDATED for (day,) in days}
+
+        return self._on(scope.dates if scope.teams is None else self._once("days", days_of_teams))
+
+    def _on(self, days: Collection[date] | None) -> DataFrame:
+        return self._facts.read() if days is None else self._facts.merged_on(days)
 
     def _releases(self, scope: Scope) -> DataFrame:
         def find() -> DataFrame:
             return deploys.timed_releases(self._facts_in(_windows(scope)), self._rule)
 
-        return self._once(("releases", scope.dates), find)
+        return self._once(("releases", scope.dates, scope.teams is None), find)
 
     def _owners(self, scope: Scope) -> SparseLookup:
         def prepare() -> SparseLookup:
-            repositories = self._facts_in(_windows(scope)).select(pr.repository())
+            repositories = self._on(_windows(scope).dates).select(pr.repository())
             return owners_for(repositories, scope.of_teams(self._ownership().relation))
 
         return self._once(("owners", scope.dates is None, scope.teams is None), prepare)

@@ -47,9 +47,16 @@ class KeyFilter:
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """All rows with one of the keys and a few others, without a shuffle."""
+        return self._join(rows, "left_semi")
+
+    def rejects(self, rows: DataFrame) -> DataFrame:
+        """The rows that `screen` leaves out, which surely have none of the keys."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         has_bits = F.col("_bits").bitwiseAND(self._mask) == self._mask
         matches = (self._word == F.col("_word")) & has_bits
-        return rows.join(F.broadcast(self._table), matches, "left_semi")
+        return rows.join(F.broadcast(self._table), matches, how)
 
 
 def heavy_hitters(rows: DataFrame, on: Sequence[str], pieces: int) -> DataFrame:

@@ -63,6 +63,12 @@ def waiting_share_history(spark: SparkSession, folder: str) -> DataFrame:
     return lead_time.waiting_share_history(Snapshot(spark, folder).pull_requests)
 
 
+def waiting_share_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's monthly quartiles of how much of a lead time passes after opening."""
+    data = Snapshot(spark, folder)
+    return lead_time.waiting_share_by_team(data.pull_requests, data.owners)
+
+
 def slowest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's ten slowest pull requests of each month."""
     data = Snapshot(spark, folder)

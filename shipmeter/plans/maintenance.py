@@ -14,6 +14,7 @@ from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox
 from shipmeter.schemas import PULL_REQUEST_COLUMNS, REPOSITORY
 from shipmeter.session import checkpoint
+from shipmeter.sources.change_feed import changed_pull_requests
 from shipmeter.sources.fact_table import Grain
 
 
@@ -42,6 +43,20 @@ def replace_merge_range(
     return table.read()
 
 
+def reload_change_feed(
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.REPLACED,
+    grain: Grain = defaults.GRAIN,
+) -> DataFrame:
+    """Reload a period, and tell from the table's log alone which pull requests that changed."""
+    box = Sandbox(spark, folder)
+    table = box.fact_table(grain)
+    before = table.version().number
+    table.replace_range(box.read("pull_requests_reindex"), period)
+    return changed_pull_requests(table, before)
+
+
 def apply_changes_exactly_once(
     spark: SparkSession,
     folder: str,

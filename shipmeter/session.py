@@ -12,6 +12,7 @@ from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # These only make jobs faster or tidier. No result depends on them, the time zone included.
 RECOMMENDED_SETTINGS = {
@@ -43,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that no task is started for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run jobs at the same time, wait for all, and give their results or the first failure."""
     with ThreadPoolExecutor(len(jobs)) as pool:

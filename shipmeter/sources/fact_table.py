@@ -17,7 +17,7 @@ from shipmeter.operators.joins import fits_broadcast, lookup_join
 from shipmeter.operators.versions import latest_per_key, union_all
 from shipmeter.periods import Period, spread_days
 from shipmeter.schemas import PULL_REQUESTS
-from shipmeter.session import checkpoint
+from shipmeter.session import checkpoint, no_rows
 from shipmeter.sources.catalog import RESERVED_PREFIX
 from shipmeter.sources.commit_log import Change, Layout, Version
 from shipmeter.sources.evolution import require_fields, widen
@@ -65,7 +65,7 @@ class DatedTable(PartitionedTable):
 
     def last_day(self, wanted: Column | None = None) -> date | None:
         """The latest day with a `wanted` row. Older partitions are read only if newer have none."""
-        remaining = sorted({date.fromisoformat(name[:10]) for name in self.partitions()})
+        remaining = sorted(set(map(_start_of, self.partitions())))
         step = 1
         while remaining:
             rows, remaining = self.read_around(remaining[-step:]), remaining[:-step]
@@ -103,7 +103,7 @@ class DatedTable(PartitionedTable):
         return F.coalesce(start, F.lit(UNDATED))
 
     def _days_in(self, partition: str) -> set[date]:
-        first = date.fromisoformat(partition)
+        first = _start_of(partition)
         length = 1 if self.grain == "day" else calendar.monthrange(first.year, first.month)[1]
         return spread_days([first], 0, length - 1)
 
@@ -143,7 +143,7 @@ class FactTable(DatedTable):
     def delete_range(self, period: Period, change_id: str | None = None) -> None:
         """Remove the rows merged in `period`. Only to remember an id is a missing table created."""
         if self.exists() or change_id is not None:
-            nothing = self.spark.createDataFrame([], PULL_REQUESTS).limit(0)
+            nothing = no_rows(self.spark, PULL_REQUESTS)
             self._swap_range(nothing, period, _change_of("delete range", period, change_id))
 
     def replace_range(self, batch: DataFrame, period: Period, change_id: str | None = None) -> None:
@@ -240,7 +240,7 @@ class FactTable(DatedTable):
         """
         if not (note := self.get_property(_PROMOTION)):
             return False
-        now, after = self._current(), self._log.read(note["version"])
+        now, after = self._current(), self.version_at(note["version"])
         before = self._log.read(after.number - 1) if after.number > 1 else None
         if not (before and before.layout):
             before = Version(after.life, 0, after.change, after.layout)
@@ -262,7 +262,7 @@ class FactTable(DatedTable):
         """The index, after it has learnt the partitions that other writes have filled meanwhile."""
         note = version.properties.get(_ID_INDEX)
         index = KeyIndex(self, note, f"{KEY_HASH} long, partition string", file_rows)
-        indexed = self._log.read(note["version"]).parts if note else set()
+        indexed = self.version_at(note["version"]).parts if note else set()
         if unindexed := {part.partition for part in version.parts - indexed}:
             index.add(self.read_partitions(unindexed).select(key_hash("id"), self._partition()))
         return index
@@ -288,6 +288,10 @@ class FactTable(DatedTable):
         return union_all(neighbours, self._conformed(rows))
 
 
+def _start_of(partition: str) -> date:
+    return date.fromisoformat(partition.partition("_")[0])
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(RESERVED_PREFIX)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipmeter.operators.joins import SparseLookup
-from shipmeter.session import file_exists
+from shipmeter.session import file_exists, no_rows
 from shipmeter.sources.tables import Reducer, Table
 
 KEY_HASH = "key_hash"
@@ -112,7 +112,7 @@ class KeyIndex:
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self._table.spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._table.spark, self._schema)
         return self._table.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 

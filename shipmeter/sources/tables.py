@@ -85,6 +85,15 @@ class Table:
             yield version
             version = self._log.read(version.number - 1) if version.number > 1 else None
 
+    def version_at(self, number: int | None) -> Version:
+        """The version with this number since the table was created, or with None the current."""
+        current = self._current()
+        if number in (None, current.number):
+            return current
+        if 0 < number < current.number and (version := self._log.read(number)).life == current.life:
+            return version
+        raise ValueError(f"{self.name} has no version {number}")
+
     def version_of(self, change_id: str) -> Version | None:
         """The version that applied the change with this id, if any did."""
         return self._log.version_of(change_id) if self.version() else None

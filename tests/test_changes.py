@@ -12,10 +12,11 @@ from shipmeter.errors import ConflictError
 from shipmeter.ingest import promotion
 from shipmeter.ingest.changes import Delete, Load, Reload, apply_change
 from shipmeter.periods import Period
+from shipmeter.sources import change_feed
 from shipmeter.sources.commit_log import Change
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.tables import open_database
-from tests.builders import Stopped, facts, ids_of, load_lines, pull_request, rows_of
+from shipmeter.sources.tables import PartitionedTable, open_database
+from tests.builders import Stopped, facts, frame, ids_of, load_lines, pull_request, rows_of
 from tests.files import files_of, unreadable
 
 MONTHS = {"jan": "2024-01-15", "feb": "2024-02-15", "mar": "2024-03-15", "apr": "2024-04-15"}
@@ -135,6 +136,27 @@ def test_the_log_tells_the_days_that_changed_and_compaction_changes_none(spark,
     assert operations == ["compact", "append", "delete range", "replace"]
 
 
+def test_the_feed_gives_net_changes_from_the_changed_files_alone(spark, table):
+    first = rows_of(table.read())
+    batch = merges(spark, feb="2024-02-16", new="2024-01-25")
+    table.replace_range(batch, Period.of("2024-01-20", "2024-03-20"))
+    table.append(merges(spark, new="2024-01-25").withColumn("locked", F.lit(None).cast("boolean")))
+    with unreadable(file for file in files_of(spark, table.name) if "=2024-04" in file):
+        changes = rows_of(change_feed.changed_pull_requests(table, 1))
+    assert changes == [("feb", "edited", 1, 1), ("mar", "removed", 1, 0), ("new", "added", 0, 2)]
+    assert rows_of(change_feed.changed_rows(table, 3, 2), "id", "copies") == [("new", -1)]
+    assert rows_of(change_feed.rows_at(table, 1)) == first
+    with pytest.raises(ValueError, match="no version 4"):
+        change_feed.rows_at(table, 4)
+
+
+def test_an_earlier_version_has_its_visible_partition_column(spark, database):
+    table = PartitionedTable(spark, f"{database}.labelled", "kind")
+    table.replace(frame(spark, [(1, "a"), (2, "b")], "n long, kind string"))
+    table.replace_partitions(frame(spark, [(3, "b")], "n long, kind string"))
+    assert rows_of(change_feed.rows_at(table, 1)) == [(1, "a"), (2, "b")]
+
+
 def test_a_writer_that_was_overtaken_is_refused(spark, table):
     base = table.version()
     FactTable(spark, table.name).append(merges(spark, rival="2024-01-01"))

@@ -58,9 +58,10 @@ def test_a_sketch_finds_the_keys_that_fill_several_pieces(spark):
 
 @pytest.mark.parametrize(("max_words", "most"), [(1 << 20, 6000), (50, 100_000)])
 def test_a_key_filter_loses_no_key_however_full_it_is(spark, max_words, most):
-    passed = KeyFilter(spark.range(5000), ["id"], max_words).screen(spark.range(100_000))
+    keys, rows = KeyFilter(spark.range(5000), ["id"], max_words), spark.range(100_000)
+    passed = keys.screen(rows)
     assert passed.where("id < 5000").count() == 5000
-    assert passed.count() <= most
+    assert 100_000 - keys.rejects(rows).count() == passed.count() <= most
 
 
 @pytest.mark.usefixtures("no_broadcasts")
