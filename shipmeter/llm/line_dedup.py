@@ -3,7 +3,8 @@
 Two Bloom filters sort out the lines that occur once, which are most. The hash space is cut into
 slices, and a task streams a slice's hashes through a *once* filter; a hash that is already there
 goes into the *twice* filter. Only the twice filter leaves the task. Lines that it suspects are
-shuffled in full and counted exactly, so a false positive costs time and never a line.
+shuffled in full and counted exactly, so a false positive costs time and never a line. A third
+filter, of the ids that lose a line, lets the other documents pass without being shuffled.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from shipmeter.llm.corpus import (
 )
 from shipmeter.llm.grouping import with_group_totals
 from shipmeter.operators.joins import salted_join
+from shipmeter.operators.sketches import KeyFilter
+from shipmeter.operators.versions import union_all
 from shipmeter.session import checkpoint, shuffle_partitions
 
 # Few lines repeat, so the twice filter gets by with fewer bits for each line of the corpus.
@@ -78,15 +81,17 @@ def remove_repeated_lines(
         F.count("*").alias("documents"),
         having=F.col("documents") >= min_documents,
     )
-    losses = (
+    losses = checkpoint(
         confirmed.where(F.struct(*KEY) != F.col("keeper"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.flatten(F.collect_list("numbers"))).alias("numbers"))
     )
+    affected = KeyFilter(losses, ["_id"])
+    losing = affected.screen(corpus.keyed).join(losses.hint("merge"), KEY, "left")
     return corpus.annotate(
         _drop_lines,
         "kept_text string, n_lines long, dropped_lines array<int>",
-        corpus.keyed.join(losses, KEY, "left"),
+        union_all(losing, affected.rejects(corpus.keyed)),
     )
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from shipmeter.llm.line_dedup import BloomFilter, remove_repeated_lines
+from shipmeter.operators.sketches import KeyFilter
 from tests.llm import texts
 
 FOOTER = "All rights reserved by nobody"
@@ -51,6 +52,19 @@ def test_repeated_rows_count_once_and_null_ids_come_last(spark):
     texts.assert_carries_columns(result)
 
 
+def test_documents_that_lose_no_line_pass_without_the_join(spark, monkeypatch):
+    screen, joined = KeyFilter.screen, []
+
+    def watched(self, rows):
+        joined.append(screen(self, rows).count())
+        return screen(self, rows)
+
+    monkeypatch.setattr(KeyFilter, "screen", watched)
+    rows = [(at, FOOTER if at < 10 else f"A line that only {at} has") for at in range(2000)]
+    assert remove_repeated_lines(texts.table(spark, rows)).where("kept_text != ''").count() == 1991
+    assert 9 <= sum(joined) < 40
+
+
 def test_empty_table(spark):
     texts.assert_handles_empty_table(spark, remove_repeated_lines, "kept_text")
 
