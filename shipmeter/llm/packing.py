@@ -29,8 +29,8 @@ def pack_pieces(
     packed by bin completion. Its search is limited by steps, not by time, so that a task which runs
     again packs alike; when they run out the best packing found stands, at worst that of best fit.
 
-    Repeated rows are packed once each. A row whose length is null or 0 takes no room and gets
-    nulls.
+    Repeated rows are packed once each, and pieces of equal length may take each other's places. A
+    row whose length is null or 0 takes no room and gets nulls.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     groups = max(math.ceil(pieces.count() / group_size), 1)

@@ -1,6 +1,8 @@
 import math
 from collections import Counter
+from itertools import pairwise
 from random import Random
+from statistics import mean
 
 import pyarrow as pa
 import pytest
@@ -64,6 +66,28 @@ def test_score_is_the_mean_log_ratio(spark):
     assert unigrams.score(pa.array(["a", "a b b", None])) == pytest.approx([a, (a + 2 * b) / 3, 0])
 
 
+def test_bigram_scores_match_counting_the_pairs(spark):
+    def grams(text):
+        return [*text.split(), *pairwise(text.split())]
+
+    random = Random(3)
+    rows = [(at, texts.prose(random, 30, vocabulary=4 + at % 2)) for at in range(20)]
+    trusted, raw = (Counter(g for _, text in rows[::step] for g in grams(text)) for step in (2, 1))
+    scale = trusted.total() / raw.total()
+    ratios = {gram: math.log((trusted[gram] + 4) / (raw[gram] * scale + 4)) for gram in raw}
+    table = texts.table(spark, rows)
+    scores = fit_likelihood_ratios(table.where("doc_id % 2 = 0"), table).score
+    expected = [mean(map(ratios.get, grams(text))) for _, text in rows]
+    assert scores(pa.array([text for _, text in rows])) == pytest.approx(expected)
+
+
+def test_a_document_at_the_threshold_is_kept(spark, model):
+    document = texts.table(spark, sample(Random(2), 1))
+    score = judge_quality(document, model).first().quality_score
+    assert judge_quality(document, model, score).first().kept
+    assert not judge_quality(document, model, math.nextafter(score, math.inf)).first().kept
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = texts.table(spark, [(None, None), *[(1, sample(Random(2), 2)[1][1])] * 2])
     result = judge_quality(texts.with_clashing_columns(rows, "Kept", "n_words"), model)
