@@ -112,18 +112,38 @@ ESCAPES = Transducer(
 # Invisible characters vanish; wide, styled and borrowed ones become ASCII. Accented letters stay.
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda m: _plain_character(m[0]))
 
+# Doubled spaces and line breaks beside a disguised separator count as one space.
+_SPELLED_OUT = rf"\b(?:at|{_DOT_NAMES}|arroba|arobase)\b"
+_BEFORE_SPACE = re.compile(rf"(?:{_SPELLED_OUT}\s*[\])}}>]?|[\[({{<][.@][\])}}>])\Z")
+_AFTER_SPACE = re.compile(rf"(?:[\[({{<]\s*+)?{_SPELLED_OUT}|[\[({{<][.@][\])}}>]")
+
+
+def _narrowed(match: re.Match) -> str:
+    text, (start, end) = match.string, match.span()
+    beside = _AFTER_SPACE.match(text, end) or _BEFORE_SPACE.search(text, max(start - 12, 0), start)
+    return " " if beside else match[0]
+
+
+WIDE_SPACES = Transducer(re.compile(r"[ \t\r\n](?:\s++|(?<! ))"), _narrowed, lower=True)
+
+# What follows an everyday "at", and endings that make a dotted word a program or file.
+_DETERMINERS = "a|an|the|this|that|my|our|your|his|her|its|their"
+_FILE_ENDINGS = frozenset("css csv doc exe html js json md net pdf php png py ts txt zip".split())
+
 
 def _separator(match: re.Match) -> str:
     """A bare "at" is an everyday word. It needs a disguised dot after it or a mailbox before it."""
     if match.lastgroup == "bare":
         word = match.string[max(match.start() - 64, 0) : match.start()].rpartition(" ")[2]
-        return "@" if re.search(r"[a-z][._0-9]+[a-z0-9]+\Z", word) else match[0]
+        is_mailbox = re.search(r"[a-z][._0-9]+[a-z0-9]+\Z", word)
+        return "@" if is_mailbox and word.rpartition(".")[2] not in _FILE_ENDINGS else match[0]
     return {"at": "@", "dot": ".", "plus": "+"}[match.lastgroup]
 
 
 SEPARATORS = Transducer(
     re.compile(
-        rf"(?=[ _\[({{<p-])(?:(?P<at>{_AT}| at (?=[a-z0-9.-]{{1,63}}+(?:{_DOT}))"
+        rf"(?=[ _\[({{<p-])(?:(?P<at>{_AT}"
+        rf"| at (?!(?:{_DETERMINERS}) )(?=[a-z0-9.-]{{1,63}}+(?:{_DOT}))"
         r"|-at-(?=[a-z0-9-]{1,63}-dot-))"
         rf"|(?P<dot>{_DOT}| \. (?=[a-z0-9]))"
         r"|(?P<bare> at (?=[a-z0-9-]{1,63}+\.[a-z]))"
@@ -155,4 +175,12 @@ SPOKEN_DIGITS = Transducer(
     lower=True,
 )
 
-DISGUISES = (ESCAPES, HOMOGLYPHS, SPOKEN_DIGITS, SEPARATORS, LETTERS_AS_DIGITS, SPELLED_DIGITS)
+DISGUISES = (
+    ESCAPES,
+    HOMOGLYPHS,
+    WIDE_SPACES,
+    SPOKEN_DIGITS,
+    SEPARATORS,
+    LETTERS_AS_DIGITS,
+    SPELLED_DIGITS,
+)

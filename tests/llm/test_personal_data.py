@@ -3,6 +3,8 @@
 import re
 import time
 from collections import Counter
+from functools import partial
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +89,8 @@ def test_disguised_identifiers_map_back_to_their_source(kind, disguise):
         "Meet me at noon. Bring one or two dots.",
         "See us at example.org",
         "3 @ 4.50",
+        "Look at the dot com years",
+        "Get node.js at example.com",
         "See stay-at-home.example.org",
         "Look at this . Then go",
         "Oh one more double room, 100%40 times &#1114112; &#x1;",
@@ -97,6 +101,25 @@ def test_ordinary_text_is_left_alone(text):
     assert not any(found.disguised for found in identifiers_in(text))
 
 
+def test_generated_disguises_are_found_exactly_and_the_prose_around_them_is_not():
+    random = Random(0)
+    prose = "look at the dot com boom at noon, one or two dots (at last); see a.js at home".split()
+
+    def hidden(name, sign):
+        left, right = (random.choice([" ", "  ", "\n", " \r\n ", "\t"]) for _ in range(2))
+        spelled = random.choice([name, name.upper()])
+        bracketed = random.choice(["[{}]", "({})", "<{}>", "[ {} ]"]).format(spelled)
+        return random.choice([bracketed, left + bracketed + right, f"{left}[{sign}]{right}"])
+
+    for number in range(500):
+        kind, plain = random.choice([("email", f"jo{number}@example.org"), ("ip", "192.0.2.7")])
+        parts = {"@": partial(hidden, "at", "@"), ".": partial(hidden, "dot", ".")}
+        disguise = "".join(parts[sign]() if sign in parts else sign for sign in plain)
+        before, after = (" ".join(prose[random.randrange(len(prose)) :]) for _ in range(2))
+        span = len(before) + 2, len(before) + 2 + len(disguise)
+        assert identifiers_in(f"{before}: {disguise}; {after}") == [(kind, *span, True)]
+
+
 def test_time_is_linear_on_texts_that_make_patterns_backtrack():
     began = time.process_time()
     for text in (
