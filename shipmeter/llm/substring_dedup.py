@@ -50,6 +50,7 @@ from shipmeter.llm.spans import SPANS_TYPE, Span, merge_spans, outside, total_le
 from shipmeter.llm.suffix_automaton import SuffixAutomaton
 
 _REFERENCE_SHARDS = 8
+_TIE_GRADES = 64
 
 
 def remove_repeated_passages(
@@ -114,11 +115,7 @@ def _reference_shards(
 ) -> dict[int, _ReferenceShard]:
     """For each of the most frequent anchors, the shard that holds its first run."""
     longest_run = 2 * windows.length - windows.gram
-    frequent = (
-        suspects.where("is_origin")
-        .orderBy(F.desc("total"), *KEY, "first")
-        .limit(max_words // longest_run)
-    )
+    frequent = _most_frequent(suspects.where("is_origin"), max_words // longest_run)
     wanted = frequent.groupBy(*KEY).agg(
         F.collect_list(F.struct("first", "end", "anchor")).alias("runs")
     )
@@ -135,6 +132,19 @@ def _reference_shards(
     return shards
 
 
+def _most_frequent(origins: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the anchors with the highest totals, filtered where they are.
+
+    A top list would send `limit` rows of every partition to one task. Instead a histogram of a few
+    thousand grades, in which a hash parts similar totals, tells the best grade that does not fit.
+    """
+    grade = F.floor(2 * F.log2("total")) * _TIE_GRADES + F.pmod(F.hash("anchor"), _TIE_GRADES)
+    for value, count in sorted(origins.groupBy(grade).count().collect(), reverse=True):
+        if (limit := limit - count) < 0:
+            return origins.where(grade > value)
+    return origins
+
+
 def _cut_passages(min_words: int, block: pa.RecordBatch) -> Columns:
     passages = []
     rows = zip(document_keys(block), as_bytes(block["text"]), as_tuples(block["runs"]))
