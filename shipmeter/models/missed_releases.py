@@ -5,18 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.functions import pull_request as pr
 from shipmeter.functions.instants import seconds_between
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.periods import Moment, to_instant
-from shipmeter.session import checkpoint
+from shipmeter.session import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,8 @@ def score_missed_releases(
             inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
         )
         learner = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
-        recent = learner.fit(hasher.transform(history)).transform(hasher.transform(recent))
+        model = _without_summary(learner.fit(hasher.transform(history)), history.sparkSession)
+        recent = model.transform(hasher.transform(recent))
         score = vector_to_array(F.col("probability"))[1]
     else:
         score = F.lit(release_share)
@@ -87,5 +88,14 @@ def score_missed_releases(
     return ReleaseScores(scores.drop("label"), ranked_rightly)
 
 
+def _without_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
+    """A fresh model holds its session, which cannot go to tasks once it has observed a job."""
+    with scratch_folder(spark, "model") as folder:
+        model.write().session(spark).save(f"{folder}/saved")
+        return LogisticRegressionModel.read().session(spark).load(f"{folder}/saved")
+
+
 def _release_share(merges: DataFrame, weight: Column) -> float:
     return merges.agg(F.sum(weight * F.col("label")) / F.sum(weight)).first()[0] or 0.0

@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,7 +77,10 @@ class KeyIndex:
             count += merged[-1].rows
         if merged:
             rows = reduce(rows.unionByName(self._read([*map(self._path, merged)])))
-        self.runs.append(self._write(rows, count))
+        run = self._write(rows, count)
+        if merged:
+            run = run._replace(rows=self._read([self._path(run)]).count())
+        self.runs.append(run)
 
     def note(self) -> dict[str, Any]:
         """What the table must record to find the index again."""
@@ -93,12 +96,10 @@ class KeyIndex:
             f"parquet.bloom.filter.enabled#{KEY_HASH}": True,
             f"parquet.bloom.filter.expected.ndv#{KEY_HASH}": min(group_rows, at_most),
         }
-        written = Observation()
         dealt = rows.withColumn("prefix", _prefix(run.bits)).hint("rebalance", "prefix")
-        counted = dealt.observe(written, F.count("*").alias("rows"))
-        writer = counted.sortWithinPartitions("prefix", KEY_HASH).write.options(**options)
+        writer = dealt.sortWithinPartitions("prefix", KEY_HASH).write.options(**options)
         writer.partitionBy("prefix").parquet(self._path(run))
-        return run._replace(**written.get)
+        return run
 
     def _path(self, run: Run) -> str:
         return f"{self._table.root}/{run.folder}"

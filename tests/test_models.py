@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shipmeter.models import peer_groups
@@ -64,7 +65,8 @@ def test_lead_time_predictions_use_nothing_that_is_known_only_later(odd):
     assert 0 <= min(predicted) <= max(predicted) < np.inf
 
 
-def test_releases_outscore_other_merges(sample):
+def test_releases_outscore_other_merges_even_after_an_observed_job(spark, sample):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     result = score_missed_releases(sample.pull_requests, TRAINING_CUT)
     releases, others = (
         np.array(values(result.scores.where(F.col("is_release") == flag), "release_score"))
