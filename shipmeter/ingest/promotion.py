@@ -95,7 +95,7 @@ def promote_rebuild(
     report = PromotionReport(outcome, live_ids, staged_ids, lost_ids, lost_share)
     log.info("promotion into %s: %s", table.name, report)
     if outcome != "refused":
-        table.promote(period)
+        table.promote(period, force)
     return report
 
 

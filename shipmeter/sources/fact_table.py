@@ -200,15 +200,16 @@ class FactTable(DatedTable):
         self._rewrite(rows.drop("_contested"), lambda _: holding, Change("upsert"), note)
         self.compact()
 
-    def promote(self, period: Period | None = None) -> None:
+    def promote(self, period: Period | None = None, forced: bool = False) -> None:
         """Make the staged rows of `period`, or of all time, this table's rows of that time.
 
         The tables share the staged files, so only the partitions at the period's ends are written.
-        What is replaced stays in use, for `undo_promotion`. An immediate repeat does nothing.
+        What is replaced stays in use, for `undo_promotion`. An immediate repeat does nothing, so
+        that a retry keeps the way back; a `forced` promotion after a plain one is no repeat.
         """
         base, staging = self._writable(), self.staging()
         staged = staging.version()
-        what = staged and f"{staged.bookmark} {period}"
+        what = staged and f"{staged.bookmark} {period} {forced=}"
         last = self.get_property(_PROMOTION)
         if staged and last and (last["version"], last["of"]) == (base.number, what):
             return

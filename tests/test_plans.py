@@ -89,6 +89,14 @@ def test_a_trial_without_a_valid_page_empties_its_range(spark, tmp_path, name):
     assert "in range" not in ids_of(result)
 
 
+def test_undoing_a_forced_promotion_keeps_the_one_that_passed_the_gate_before(spark, tmp_path):
+    live = [pull_request("kept", "2024-01-01")]
+    staged = [*live, pull_request("found", "2024-02-01")]
+    folder = write_snapshot(tmp_path, {"pull_requests": live, "pull_requests_reindex": staged})
+    name = "guard_and_undo_promotion"
+    assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder)
+
+
 @pytest.mark.parametrize(
     "spoil",
     [
