@@ -21,7 +21,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import ClassVar, NamedTuple
 
@@ -59,6 +59,9 @@ _AGGREGATED_BYTES = 8 << 20
 _HOME_WINDOWS = 8
 _SHARED_HOME_RUNS = 256
 
+# How many cleared spans are handed back to Spark at once.
+_CLEARED_ROWS = 2048
+
 DocumentKey = tuple[int, int]
 
 
@@ -144,7 +147,7 @@ class Piece(NamedTuple):
 _Pieces = dict[tuple[int, int, bytes], Piece]
 
 # Given the pieces of a shard, yields those with windows that may stay, and these windows' numbers.
-ShardIndex = Callable[[list[Piece]], Iterable[tuple[Piece, Span]]]
+ShardIndex = Callable[[Iterable[Piece]], Iterable[tuple[Piece, Span]]]
 
 # Given a document's units and runs, leaves out windows that are already known to be removed.
 Screen = Callable[[DocumentKey, Sequence, list[Run]], Iterable[Run]]
@@ -196,8 +199,12 @@ def with_verdicts(
     shard_bytes: int,
     max_anchor_runs: int,
     screen: Screen | None = None,
+    portions: int = 1,
 ) -> DataFrame:
-    """The corpus with what `removed_spans` needs. Both uses of the texts share one shuffle."""
+    """The corpus with what `removed_spans` needs. Both uses of the texts share one shuffle.
+
+    A shard streams to the index in `portions`, of which each is in corpus order.
+    """
     placed = suspects.withColumn("crowded", F.col("total") > max_anchor_runs)
     runs = placed.groupBy(*KEY).agg(F.collect_set(F.struct(*Run._fields)).alias("runs"))
     documents = corpus.keyed.join(runs.hint("merge"), KEY, "left")
@@ -209,13 +216,32 @@ def with_verdicts(
     )
     cleared = map_partitions(
         pieces.repartition("home").sortWithinPartitions("home", "anchor"),
-        partial(_judge_shards, windows, index, shard_bytes),
+        partial(judge_shards, windows, index, shard_bytes, portions),
         f"{KEY_SCHEMA}, first int, end int",
     )
     spans = cleared.groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("cleared"))
     return documents.join(spans.hint("merge"), KEY, "left")
 
 
+def judge_shards(
+    windows: Windows,
+    index: ShardIndex,
+    shard_bytes: int,
+    portions: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[Columns]:
+    """The spans of windows that `index` clears, among pieces sorted by home and anchor."""
+    arriving = map(partial(_joined_up, windows), _portions(batches, shard_bytes // portions))
+    for opening in arriving:
+        shard = chain(opening, chain.from_iterable(islice(arriving, portions - 1)))
+        cleared = (
+            (*piece.document, piece.first + first, piece.first + end)
+            for piece, (first, end) in index(shard)
+        )
+        while rows := list(islice(cleared, _CLEARED_ROWS)):
+            yield as_columns(rows, *KEY, "first", "end")
+
+
 def removed_spans(block: pa.RecordBatch, windows: Windows) -> Iterator[list[Span]]:
     """For each row of `with_verdicts`, the maximal spans that uncleared windows cover."""
     for runs, cleared in zip(as_tuples(block["runs"]), as_tuples(block["cleared"])):
@@ -300,18 +326,7 @@ def _collapse(pieces: _Pieces, home: int, anchor: int, piece: Piece) -> None:
         pieces[home, anchor, piece.content] = Piece(*min(known[:2], piece[:2]), 2, piece.content)
 
 
-def _judge_shards(
-    windows: Windows, index: ShardIndex, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    for shard in _shards(batches, shard_bytes):
-        cleared = (
-            (*piece.document, piece.first + first, piece.first + end)
-            for piece, (first, end) in index(_joined_up(windows, shard))
-        )
-        yield as_columns(cleared, *KEY, "first", "end")
-
-
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[list[Piece]]:
+def _portions(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[list[Piece]]:
     """The distinct pieces of sorted rows, in portions that part no anchor."""
     rows = (
         row
@@ -323,18 +338,18 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
             batch["content"].to_pylist(),
         )
     )
-    shard, size = [], 0
+    portion, size = [], 0
     for (home, anchor), group in groupby(rows, itemgetter(0, 1)):
         pieces: _Pieces = {}
         for row in group:
             _collapse(pieces, home, anchor, Piece(*row[2:]))
-        shard += pieces.values()
+        portion += pieces.values()
         size += sum(len(content) for _, _, content in pieces)
-        if size >= shard_bytes:
-            yield shard
-            shard, size = [], 0
-    if shard:
-        yield shard
+        if size >= portion_bytes:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def _joined_up(windows: Windows, pieces: list[Piece]) -> list[Piece]:

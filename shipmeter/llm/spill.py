@@ -1,6 +1,7 @@
 """Arrays and a priority queue that move to a task's own disk when they outgrow its memory.
 
-The files have no names and vanish with their process, so nothing outside the task depends on them.
+The files are in the folders that Spark gives the executor for its own spills. They have no names
+and vanish with their process, so nothing outside the task depends on them.
 """
 
 from __future__ import annotations
@@ -10,21 +11,49 @@ import math
 import os
 import tempfile
 from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import IO, NamedTuple
 
 import numpy as np
 
 from shipmeter.llm.arrays import run_starts
 
+# Bands are pooled if a block of tuples would fall into chunks smaller than this.
+_CHUNK_TUPLES = 64
+
 
 def zeros(length: int, dtype: np.dtype, memory_bytes: int) -> np.ndarray:
     """An array of zeros, mapped to a file if it is larger than `memory_bytes`."""
     if length * np.dtype(dtype).itemsize <= memory_bytes:
         return np.zeros(length, dtype)
-    with tempfile.TemporaryFile() as file:
+    with tempfile.TemporaryFile(dir=_local_folder()) as file:
         return np.memmap(file, dtype, "w+", shape=length).view(np.ndarray)
 
 
+class Tape:
+    """Bytes that are appended bit by bit, and move to a file beyond `memory_bytes`."""
+
+    def __init__(self, memory_bytes: int) -> None:
+        self._memory_bytes = memory_bytes
+        self._file = tempfile.SpooledTemporaryFile(memory_bytes, dir=_local_folder())
+
+    def append(self, content: bytes) -> tuple[int, int]:
+        """Add some bytes, and tell where they start and end."""
+        start = self._file.tell()
+        return start, start + self._file.write(content)
+
+    def finish(self) -> np.ndarray:
+        """All bytes as a read-only array. Nothing can be appended afterwards."""
+        with self._file as file:
+            size = file.tell()
+            file.flush()
+            file.seek(0)
+            if size <= self._memory_bytes:
+                return np.frombuffer(file.read(), np.uint8)
+            return np.memmap(file, np.uint8, "r", shape=size).view(np.ndarray)
+
+
 class _Segment(NamedTuple):
     """Tuples in a file. A field is stored above its least value, in as few bytes as fit."""
 
@@ -37,8 +66,12 @@ class _Segment(NamedTuple):
 class SpillQueue:
     """A priority queue of tuples, which are the columns of arrays whose first row is the priority.
 
-    Priorities are grouped into bands by `edges`. The lowest band is served first, in the order of
-    arrival. When `memory_bytes` are held, all of it is appended to a file, a segment per band.
+    Priorities are grouped into bands by `edges`. The lowest band is served first, and equal
+    priorities in the order of arrival. When `memory_bytes` are held, all of it is appended to a
+    file, a segment per band.
+
+    Very many bands would make the segments tiny and their list huge. Later bands then wait in pools
+    of about the root of their number, and a pool is dealt out when it becomes the lowest.
     """
 
     def __init__(self, edges: np.ndarray, dtype: np.dtype, memory_bytes: int, block: int) -> None:
@@ -49,18 +82,21 @@ class SpillQueue:
         self._held_bytes = 0
         self._segments: dict[int, deque[_Segment]] = defaultdict(deque)
         self._file: IO[bytes] | None = None
+        self._pool = math.isqrt(len(edges))
+        self._pooled_from = 0 if len(edges) * _CHUNK_TUPLES > block else len(edges)
 
     def __bool__(self) -> bool:
         return bool(self._bands)
 
     def next_limit(self) -> float:
         """The priority below which the next `pop` stays."""
-        return self._edges[self._bands[0] + 1] if self._bands else math.inf
+        return self._edges[self._lowest() + 1] if self._bands else math.inf
 
     def push(self, tuples: np.ndarray) -> None:
         """Add at most a block of tuples, sorted by priority."""
         firsts = run_starts(tuples[0])
         bands = np.searchsorted(self._edges, tuples[0, firsts], "right") - 1
+        bands -= np.where(bands < self._pooled_from, 0, bands % self._pool)
         opening = run_starts(bands)
         bands, firsts = bands[opening].tolist(), firsts[opening].tolist()
         for band, first, end in zip(bands, firsts, [*firsts[1:], None]):
@@ -74,7 +110,7 @@ class SpillQueue:
 
     def pop(self) -> tuple[int, np.ndarray]:
         """The lowest band and its oldest tuples: all of them, or else at least a block."""
-        band, chunks, count = self._bands[0], [], 0
+        band, chunks, count = self._lowest(), [], 0
         segments, held = self._segments[band], self._held[band]
         while count < self._block and (segments or held):
             chunks.append(self._read(segments.popleft()) if segments else self._release(held))
@@ -88,6 +124,17 @@ class SpillQueue:
         if self._file:
             self._file.close()
 
+    def _lowest(self) -> int:
+        """The lowest band, after dealing out the pool that it may be in."""
+        if self._bands[0] >= self._pooled_from:
+            pool = heapq.heappop(self._bands)
+            self._pooled_from = pool + self._pool
+            segments, held = self._segments.pop(pool, ()), self._held.pop(pool)
+            self._held_bytes -= sum(chunk.nbytes for chunk in held)
+            for tuples in _in_blocks(chain(map(self._read, segments), held), self._block):
+                self.push(tuples[:, np.argsort(tuples[0], kind="stable")])
+        return self._bands[0]
+
     def _release(self, held: deque[np.ndarray]) -> np.ndarray:
         """About a block of the oldest tuples that a band has in memory."""
         chunks, count = [], 0
@@ -99,7 +146,7 @@ class SpillQueue:
         return joined
 
     def _spill(self) -> None:
-        self._file = self._file or tempfile.TemporaryFile()
+        self._file = self._file or tempfile.TemporaryFile(dir=_local_folder())
         for band, held in self._held.items():
             while held:
                 self._segments[band].append(self._write(self._release(held)))
@@ -123,5 +170,23 @@ class SpillQueue:
         return tuples
 
 
+def _local_folder() -> str | None:
+    """One of the executor's folders, so that its workers share out its disks."""
+    folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
+    return folders[os.getpid() % len(folders)] or None
+
+
+def _in_blocks(chunks: Iterable[np.ndarray], block: int) -> Iterator[np.ndarray]:
+    gathered, count = [], 0
+    for chunk in chunks:
+        gathered.append(chunk)
+        count += chunk.shape[1]
+        if count >= block:
+            yield _joined(gathered)
+            gathered, count = [], 0
+    if gathered:
+        yield _joined(gathered)
+
+
 def _joined(chunks: list[np.ndarray]) -> np.ndarray:
     return chunks[0] if len(chunks) == 1 else np.concatenate(chunks, axis=1)

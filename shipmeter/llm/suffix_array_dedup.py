@@ -6,7 +6,9 @@ sorted by external induced sorting, and neighbours with a long enough common pre
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import struct
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shipmeter.llm import spill
-from shipmeter.llm.arrays import bounds_of
 from shipmeter.llm.corpus import Columns, Corpus, as_bytes, as_columns
 from shipmeter.llm.induced_sort import sorted_suffixes
 from shipmeter.llm.repeats import ByteWindows, Piece, find_suspects, removed_spans, with_verdicts
@@ -23,6 +24,12 @@ from shipmeter.llm.spans import SPANS_TYPE, Span, outside, total_length
 # What starts at a place in a shard: no whole window of one piece, or a window seen so often.
 _NO_WINDOW, _ONCE, _AGAIN = 0, 1, 2
 
+# A piece on tape: its document's key, its first window, its copies, and its place in the shard.
+_ENTRY = struct.Struct("<qiiiqq")
+
+# Pieces as Python objects take several times their bytes, so this many portions fill the memory.
+_PORTIONS_IN_MEMORY = 8
+
 
 def remove_repeated_bytes(
     documents: DataFrame,
@@ -38,27 +45,35 @@ def remove_repeated_bytes(
     `removed_spans`, and `kept_bytes`, which is binary because a span may end inside a character.
     A null text is empty, and a repeated row is the same place as its twin, not another.
 
-    Sorting a shard takes some ten times its size. All but about `memory_bytes` of that is on the
-    task's disk. These bounds, and that on one anchor's runs, change the cost and never the result.
+    A shard may be far larger than `memory_bytes`: its text then streams to the task's disk, as do
+    the arrays and queues of the sort, which take some ten times its size. These bounds, and that on
+    one anchor's runs, change the cost and never the result.
     """
     corpus, windows = Corpus(documents), ByteWindows(min_bytes, max(min_bytes // 5, 1))
     suspects = find_suspects(corpus, windows)
-    index = partial(_unique_windows, min_bytes, memory_bytes)
+    index = partial(unique_windows, min_bytes, memory_bytes)
+    portions = math.ceil(_PORTIONS_IN_MEMORY * shard_bytes / memory_bytes)
+    judged = with_verdicts(
+        corpus, suspects, windows, index, shard_bytes, max_anchor_runs, portions=portions
+    )
     return corpus.annotate(
         partial(_rewrite, windows),
         f"n_bytes long, n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary",
-        with_verdicts(corpus, suspects, windows, index, shard_bytes, max_anchor_runs),
+        judged,
     )
 
 
-def _unique_windows(
-    min_bytes: int, memory_bytes: int, pieces: list[Piece]
+def unique_windows(
+    min_bytes: int, memory_bytes: int, pieces: Iterable[Piece]
 ) -> Iterator[tuple[Piece, Span]]:
-    starts = bounds_of([len(piece.content) for piece in pieces]).tolist()
-    text, seen = (spill.zeros(starts[-1], np.uint8, memory_bytes) for _ in range(2))
-    for piece, start, end in zip(pieces, starts, starts[1:]):
-        text[start:end] = np.frombuffer(piece.content, np.uint8)
-        seen[start : end - min_bytes + 1] = piece.copies
+    """The spans of windows that a shard has once. Its pieces are read once, and none is kept."""
+    contents, places = spill.Tape(memory_bytes), spill.Tape(memory_bytes // _PORTIONS_IN_MEMORY)
+    for document, first, copies, content in pieces:
+        places.append(_ENTRY.pack(*document, first, copies, *contents.append(content)))
+    text, entries = contents.finish(), places.finish()
+    seen = spill.zeros(len(text), np.uint8, memory_bytes)
+    for *_, copies, start, end in _ENTRY.iter_unpack(entries):
+        seen[start : end - min_bytes + 1] = copies
 
     # Suffixes fall into groups that share a window. A group may run on into the next block.
     group, last_position, last_group = 0, 0, -1
@@ -71,8 +86,9 @@ def _unique_windows(
         seen[positions[pairs]] = seen[positions[pairs + 1]] = _AGAIN
         last_position, last_group = positions[-1], groups[-1]
 
-    for piece, start, end in zip(pieces, starts, starts[1:]):
-        if piece.copies == _ONCE:
+    for *document, first, copies, start, end in _ENTRY.iter_unpack(entries):
+        if copies == _ONCE:
+            piece = Piece(tuple(document), first, copies, text[start:end].tobytes())
             unique = np.concatenate([[False], seen[start:end] == _ONCE, [False]])
             borders = np.flatnonzero(unique[1:] != unique[:-1]).tolist()
             yield from ((piece, span) for span in zip(borders[::2], borders[1::2]))

@@ -1,15 +1,20 @@
 import tracemalloc
 from collections import Counter
+from functools import partial
 from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shipmeter.llm import spill
+from shipmeter.llm.corpus import KEY
 from shipmeter.llm.induced_sort import sorted_suffixes
-from shipmeter.llm.suffix_array_dedup import remove_repeated_bytes
+from shipmeter.llm.repeats import ByteWindows, judge_shards
+from shipmeter.llm.suffix_array_dedup import remove_repeated_bytes, unique_windows
 from tests.llm import texts
 
 
@@ -96,3 +101,60 @@ def test_a_text_whose_suffix_array_outgrows_memory_is_sorted_on_disk():
     tracemalloc.stop()
     assert seen == len(symbols)
     assert peak < 3 * memory_bytes
+
+
+def test_a_shard_ten_times_the_memory_streams_through_the_disk():
+    memory_bytes, length, size, random = 1 << 18, 200, 400, Random(0)
+    contents = [bytes(random.choices(b"ab", k=size)) for _ in range(10 * memory_bytes // size + 1)]
+    for quoting in range(0, len(contents) // 2, 7):
+        contents[quoting] = contents[-quoting - 1][100:350] + contents[quoting][250:]
+    names = ["home", "anchor", *KEY, "first", "copies", "content"]
+    rows = [(n, n, n, 0, 0, 1, content) for n, content in enumerate(contents)]
+    batches = pa.table(list(zip(*rows)), names).to_batches(100)
+    cleared = np.zeros((len(contents), size - length + 1), bool)
+
+    def arriving():
+        tracemalloc.start()
+        yield from batches
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 3 * memory_bytes
+
+    index = partial(unique_windows, length, memory_bytes)
+    for spans in judge_shards(ByteWindows(length, 40), index, 11 * memory_bytes, 88, arriving()):
+        for number, first, end in zip(spans["_id"], spans["first"], spans["end"]):
+            cleared[number, first:end] = True
+
+    windows = (hash(text[at : at + length]) for text in contents for at in range(cleared.shape[1]))
+    _, which, counts = np.unique(
+        np.fromiter(windows, np.int64), return_inverse=True, return_counts=True
+    )
+    assert not cleared.all() and (cleared.ravel() == (counts[which] == 1)).all()
+
+
+def test_a_queue_of_very_many_bands_keeps_its_order_and_its_memory():
+    memory_bytes, block, keys = 1 << 20, 1 << 13, 1 << 12
+    priorities = np.sort(np.random.default_rng(0).integers(0, keys, (100, block)))
+    tuples = np.stack([priorities.ravel(), np.arange(priorities.size)])
+    expected, served = tuples[:, np.argsort(tuples[0], kind="stable")], 0
+    queue = spill.SpillQueue(np.arange(keys + 1), np.int64, memory_bytes, block)
+    tracemalloc.start()
+    for part in np.split(tuples, len(priorities), axis=1):
+        queue.push(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    while queue:
+        _, popped = queue.pop()
+        assert (popped == expected[:, served : served + popped.shape[1]]).all()
+        served += popped.shape[1]
+    queue.close()
+    assert served == priorities.size and peak < 2 * memory_bytes
+
+
+def test_spills_go_to_the_folders_that_spark_names(monkeypatch, tmp_path):
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", f"{tmp_path}/missing-a,{tmp_path}/missing-b")
+    tape = spill.Tape(4)
+    assert tape.append(b"held") == (0, 4)
+    for outgrow in (lambda: tape.append(b"!"), lambda: spill.zeros(5, np.uint8, 4)):
+        with pytest.raises(FileNotFoundError, match="missing-"):
+            outgrow()
