@@ -23,7 +23,7 @@ from shipmeter.marts import deploys, lead_time
 from shipmeter.marts.reorganise import BRIDGE, Ownership
 from shipmeter.marts.stored import TEAM_BUCKETS, Basis, Scope, StoredMart, dates_reached
 from shipmeter.operators.joins import SparseLookup
-from shipmeter.operators.teams import owners_for
+from shipmeter.operators.teams import may_be_owned, owners_for
 from shipmeter.operators.trailing import DATE, LONG_LOOKBACK
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import spread_days, utc_today
@@ -203,14 +203,18 @@ class _Build:
         return StoredMart(self._spark, f"{self._databases[1]}.{name}", DATE, "month", team_buckets)
 
     def _facts_in(self, scope: Scope) -> DataFrame:
-        """For some teams, a scan of two columns first finds the days that are worth reading."""
+        """For some teams, a scan of two columns first finds the days that are worth reading.
 
-        def days_of_teams() -> set[date]:
-            merges = self._facts.read().select(pr.repository(), pr.merge_day().alias(DATE))
-            days = self._owners(scope).join(merges).select(DATE).distinct().collect()
-            return {day or UNDATED for (day,) in days}
+        Both scans name the teams' repositories, and so skip most of a clustered table.
+        """
 
-        return self._on(scope.dates if scope.teams is None else self._once("days", days_of_teams))
+        def of_teams() -> DataFrame:
+            theirs = may_be_owned(scope.of_teams(self._ownership().relation))
+            merges = self._on(None).where(theirs).select(pr.repository(), "mergedAt")
+            days = self._owners(scope).join(merges).select(pr.merge_day()).distinct().collect()
+            return self._on({day or UNDATED for (day,) in days}).where(theirs)
+
+        return self._on(scope.dates) if scope.teams is None else self._once("facts", of_teams)
 
     def _on(self, days: Collection[date] | None) -> DataFrame:
         return self._facts.read() if days is None else self._facts.merged_on(days)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.operators.joins import SparseLookup, lookup_join
@@ -13,6 +15,11 @@ from shipmeter.schemas import REPOSITORY, TEAM
 # Rows that each give a repository an owner, as they are or from `owners_for`.
 Owners = DataFrame | SparseLookup
 
+# Up to so many repositories are handed to the Parquet reader by name. It compares only the ends of
+# a long list with a row group's statistics, so the sorted names are cut into several.
+_FEW_REPOSITORIES = 1000
+_NAME_LISTS = 16
+
 
 def teams_to_show(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """The list of teams to report on, for callers who keep it in their settings."""
@@ -57,6 +64,19 @@ def owners_for(all_facts: DataFrame, owners: DataFrame) -> SparseLookup:
     return SparseLookup(owners, [REPOSITORY], all_facts)
 
 
+def may_be_owned(owners: DataFrame, at_most: int = _FEW_REPOSITORIES) -> Column:
+    """A filter for the scan that keeps at least the pull requests with a row in `owners`.
+
+    It names the repositories if there are `at_most` so many, and else keeps everything.
+    """
+    names = [name for (name,) in owners.select(REPOSITORY).dropna().distinct().take(at_most + 1)]
+    if len(names) > at_most:
+        return F.lit(True)
+    names, step = sorted(names), len(names) // _NAME_LISTS + 1
+    lists = (names[first : first + step] for first in range(0, len(names), step))
+    return reduce(or_, map(F.col("repository.nameWithOwner").isin, lists), F.lit(False))
+
+
 def attribute_to_teams(facts: DataFrame, owners: Owners) -> DataFrame:
     """Each fact once per row of `owners` with its repository.
 

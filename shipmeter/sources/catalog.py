@@ -109,7 +109,7 @@ class CatalogEntry:
     def _parts_in(self, slot: str) -> set[Part]:
         listed = self._spark.sql(f"SHOW PARTITIONS {slot}").collect()
         values = (["", *re.findall("=([^/]*)", row.partition)] for row in listed)
-        return {Part(partition, write.replace(".", "/")) for *_, partition, write in values}
+        return {part_named(partition, write) for *_, partition, write in values}
 
     def _define_range_function(self, layout: Layout, visible: str) -> None:
         first_day, last_day = (
@@ -139,7 +139,17 @@ def quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def write_of(part: Part) -> str:
+    """What the rows of a part have in the column `WRITE`."""
+    return part.folder.replace("/", ".")
+
+
+def part_named(partition: str, write: str) -> Part:
+    """The part whose rows have these values in their partition columns."""
+    return Part(partition, write.replace(".", "/"))
+
+
 def _spec(layout: Layout, part: Part) -> str:
-    values = {layout.column: part.partition, WRITE: part.folder.replace("/", ".")}
+    values = {layout.column: part.partition, WRITE: write_of(part)}
     pairs = (f"{column} = {quoted(value)}" for column, value in values.items() if column)
     return f"PARTITION ({', '.join(pairs)})"

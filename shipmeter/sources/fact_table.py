@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +31,10 @@ UNDATED = date(1970, 1, 1)
 
 _GRAINS: dict[str, Grain] = {bookkeeping(grain): grain for grain in get_args(Grain)}
 
-# The notes that describe the index of ids, and the way back from the last promotion.
+# The notes that describe the index of ids, the writes that are in order of repository, and the way
+# back from the last promotion.
 _ID_INDEX = "shipmeter.id_index"
+_CLUSTERED = "shipmeter.clustered"
 _PROMOTION = "shipmeter.promotion"
 
 
@@ -181,9 +183,10 @@ class FactTable(DatedTable):
     ) -> None:
         """For each id in the checkpointed `batch`, keep its last old or new row by `order`.
 
-        The index, in files of `file_rows`, tells which partitions hold one of these ids. Only those
-        are read and rewritten; any other just gains its new rows. The index changes in the same
-        commit as the rows. An entry that is out of date only has a partition rewritten in vain.
+        The index, in files of `file_rows`, tells which partitions hold one of these ids, and a scan
+        of their ids which parts do. Only those parts are rewritten, so editing a streamed row does
+        not cost the rest of its day. The index changes in the same commit as the rows. An entry
+        that is out of date only has some ids scanned in vain.
         """
         if not (base := self._writable()):
             self.replace(latest_per_key(batch, ["id"], order))
@@ -193,13 +196,35 @@ class FactTable(DatedTable):
         holding = _partitions_in(index.find(contested.select(key_hash("id"))))
         index.add(batch.select(key_hash("id"), self._partition()))
 
-        stored = lookup_join(self.read_partitions(holding), contested, ["id"], "left")
+        parts = self.parts_with(contested.select("id"), holding)
+        stored = lookup_join(self.read_parts(parts), contested, ["id"], "left")
         rivals = union_all(stored.where("_contested"), self._conformed(batch))
         rows = union_all(stored.where("_contested IS NULL"), latest_per_key(rivals, ["id"], order))
         note = {_ID_INDEX: {**index.note(), "version": base.number + 1}}
-        self._rewrite(rows.drop("_contested"), lambda _: holding, Change("upsert"), note)
+        self._rewrite(rows.drop("_contested"), lambda _: parts, Change("upsert"), note)
         self.compact()
 
+    def cluster(self, period: Period | None = None) -> set[str]:
+        """Put the partitions of `period`, or of all time, in order of repository, and return them.
+
+        Each file then holds a narrow range of repositories, so that a filter on a few skips most of
+        the table. A busy repository is cut by id. No row changes, so the marts stay current. A
+        partition that has not been written to since it was put in order is left alone.
+        """
+        base, ordered = self._current(), set(self.get_property(_CLUSTERED) or ())
+        due = {part.partition for part in base.parts if part.folder not in ordered}
+        if period:
+            due &= self.partitions_for(period.days())
+        if due:
+            order = self.column, "repository.nameWithOwner", "id"
+            rows = self._slot_rows().where(F.col(self.column).isin(sorted(due)))
+            written = self._store(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+            kept = {part for part in base.parts if part.partition not in due}
+            ordered = {p.folder for p in written} | (ordered & {p.folder for p in kept})
+            note = {_CLUSTERED: sorted(ordered)}
+            self.commit(base, Change("cluster", days=[]), base.layout, kept | written, note)
+        return due
+
     def promote(self, period: Period | None = None, forced: bool = False) -> None:
         """Make the staged rows of `period`, or of all time, this table's rows of that time.
 
@@ -237,7 +262,7 @@ class FactTable(DatedTable):
         """Bring back the rows that the last promotion replaced; False if there is none to undo.
 
         Later changes to other partitions stay. If one touched the same partitions, undoing would
-        lose it, and is refused.
+        lose it, and is refused. Merely putting rows in order is no such change.
         """
         if not (note := self.get_property(_PROMOTION)):
             return False
@@ -245,20 +270,28 @@ class FactTable(DatedTable):
         before = self._log.read(after.number - 1) if after.number > 1 else None
         if not (before and before.layout):
             before = Version(after.life, 0, after.change, after.layout)
-        clashes = later = now.partitions_changed_since(after)
+        promoted = after.partitions_changed_since(before)
+        clashes = later = now.partitions_changed_since(after) & self._edited_since(after)
         if before.layout.column == self.column:
-            clashes = later & after.partitions_changed_since(before)
+            clashes = later & promoted
         if clashes:
             raise ConflictError(f"{self.name} was changed again in {', '.join(sorted(clashes))}")
         layout = before.layout
         if later:
             fields = widen(before.layout.schema, now.layout.schema)
             layout = Layout(fields, self.column, self._instant)
-        parts = (now.parts - (after.parts - before.parts)) | (before.parts - after.parts)
+        parts = {part for part in now.parts if part.partition not in promoted}
+        parts |= {part for part in before.parts if part.partition in promoted}
         change = Change("undo promotion", days=after.change.days)
         self.commit(now, change, layout, parts, {_PROMOTION: None})
         return True
 
+    def _edited_since(self, version: Version) -> set[str]:
+        """The partitions in which a later write may have changed a row."""
+        steps = islice(pairwise(self.history()), self._current().number - version.number)
+        edits = (new.partitions_changed_since(old) for new, old in steps if new.change.days != [])
+        return set().union(*edits)
+
     def _index_of(self, version: Version, file_rows: int) -> KeyIndex:
         """The index, after it has learnt the partitions that other writes have filled meanwhile."""
         note = version.properties.get(_ID_INDEX)

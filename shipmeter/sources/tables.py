@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
@@ -25,9 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipmeter.errors import ConflictError, SchemaError
+from shipmeter.operators.joins import SparseLookup
 from shipmeter.operators.versions import union_all
 from shipmeter.session import list_folders, qualified_path
-from shipmeter.sources.catalog import RESERVED_PREFIX, WRITE, CatalogEntry, quoted
+from shipmeter.sources.catalog import (
+    RESERVED_PREFIX,
+    WRITE,
+    CatalogEntry,
+    part_named,
+    quoted,
+    write_of,
+)
 from shipmeter.sources.commit_log import Change, CommitLog, Layout, Part, Version
 from shipmeter.sources.evolution import nullable, widen
 
@@ -233,23 +241,26 @@ class Table:
         return version
 
     def _slot_rows(self) -> DataFrame:
-        return self.spark.table(self._entry.slot(self._current())).drop(WRITE)
+        return self._slot().drop(WRITE)
+
+    def _slot(self) -> DataFrame:
+        return self.spark.table(self._entry.slot(self._current()))
 
     def _rewrite(
         self,
         rows: DataFrame,
-        cleared: Callable[[set[str]], Iterable[str]],
+        cleared: Callable[[set[str]], Iterable[str | Part]],
         change: Change,
         properties: Properties | None = None,
     ) -> None:
-        """Add `rows`, and drop the old parts of what `cleared` makes of their partitions."""
+        """Add `rows`, and drop the old partitions or parts that `cleared` names, given theirs."""
         if base := self._writable():
             if base.layout.column != self.column:
                 raise ValueError(f"{self.name} is partitioned by {base.layout.column}")
             rows = self._conformed(rows)
         written = self._write(rows)
         gone = set(cleared({part.partition for part in written}))
-        kept = {part for part in base.parts if part.partition not in gone} if base else set()
+        kept = {part for part in (base.parts - gone if base else ()) if part.partition not in gone}
         self.commit(base, change, self._layout(rows), kept | written, properties)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -297,6 +308,22 @@ class PartitionedTable(Table):
         wanted = F.col(self.column).isin(sorted(values))
         return self._slot_rows().where(wanted).drop(*self._computed)
 
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The stored rows of some parts, without touching the files of the others."""
+        rows = self._slot().where(F.col(self.column).isin(sorted({p.partition for p in parts})))
+        places = sorted(f"{part.partition} {write_of(part)}" for part in parts)
+        wanted = F.concat_ws(" ", self.column, WRITE).isin(places)
+        return rows.where(wanted).drop(WRITE, *self._computed)
+
+    def parts_with(self, keys: DataFrame, partitions: Collection[str]) -> set[Part]:
+        """The parts of these partitions that hold one of the `keys`. No other column is read."""
+        if not partitions:
+            return set()
+        rows = self._slot().where(F.col(self.column).isin(sorted(partitions)))
+        found = SparseLookup(keys, keys.columns).join(rows[[*keys.columns, self.column, WRITE]])
+        places = found.select(F.col(self.column).cast("string"), WRITE).distinct()
+        return {part_named(*place) for place in places.collect()}
+
     def partitions(self) -> set[str]:
         """The partitions that the table has."""
         return {part.partition for part in self._current().parts}
@@ -338,8 +365,10 @@ class PartitionedTable(Table):
 
     def _write(self, rows: DataFrame) -> set[Part]:
         """Gather each partition into files of a good size; a large one gets several writers."""
+        return self._store(rows.withColumn(self.column, self._value).hint("rebalance", self.column))
+
+    def _store(self, laid_out: DataFrame) -> set[Part]:
         folder = self.new_folder()
-        laid_out = rows.withColumn(self.column, self._value).hint("rebalance", self.column)
         laid_out.write.partitionBy(self.column).parquet(f"{self.root}/{folder}")
         return {Part(path.rpartition("=")[2], folder) for path in self._folders_within(folder)}
 

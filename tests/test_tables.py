@@ -144,6 +144,25 @@ def test_a_job_stopped_at_any_step_leaves_a_readable_table_and_can_be_run_again(
     assert step > 3
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_edit_rewrites_only_the_part_that_held_its_id(
+    spark, database, configure, broadcast_limit
+):
+    def upsert(turn, name):
+        batch = facts(spark, pull_request(name, "2024-03-01", additions=turn))
+        order = bookkeeping("turn")
+        table.upsert_latest(batch.withColumn(order, F.lit(turn)), [order])
+
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    table = FactTable(spark, f"{database}.pull_requests")
+    upsert(1, "settled")
+    settled = set(table.read().inputFiles())
+    upsert(2, "edited")
+    upsert(3, "edited")
+    assert settled < set(table.read().inputFiles())
+    assert rows_of(table.read(), "id", "additions") == [("edited", 3), ("settled", 1)]
+
+
 def test_an_indexed_upsert_reads_only_the_partitions_that_it_touches(spark, table):
     def upsert(*rows):
         batch = facts(spark, *rows).withColumn(bookkeeping("turn"), F.lit(1))
