@@ -17,6 +17,7 @@ from shipmeter import nightly, recovery
 from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.ingest import changes, promotion, pull_requests, renames, teams
+from shipmeter.ingest.register import PageRegister
 from shipmeter.marts import publish
 from shipmeter.marts.stored import TEAM_BUCKETS
 from shipmeter.operators.teams import teams_to_show
@@ -26,7 +27,7 @@ from shipmeter.plans.snapshot import CATALOG
 from shipmeter.schemas import IMPORT_RUNS, SEARCH_PAGES, TEAM_PAGES
 from shipmeter.session import build_session
 from shipmeter.sources import change_feed, ndjson, pages
-from shipmeter.sources.archives import PageFiles
+from shipmeter.sources.archives import DELIVERY, Archive, PageDeliveries, PageFiles
 from shipmeter.sources.fact_table import FactTable
 from shipmeter.sources.key_index import FILE_ROWS
 from shipmeter.sources.tables import Table, open_database, unique_folder_name
@@ -66,6 +67,18 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(report)
 
 
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """Show what each delivery of search pages holds, and on which days its merges lie."""
+    archive = PageDeliveries(spark, args.search_pages, args.bare)
+    _present(PageRegister(_facts(spark, args)).inventory(archive).orderBy(DELIVERY), args)
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Put the pull requests in order of repository, so that reading a few skips the others."""
+    done = _facts(spark, args).cluster(Period.of(*args.range) if args.range else None)
+    print(f"{len(done)} partitions were put in order")
+
+
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Let the rebuild that --reindex staged replace the live rows, unless it loses too many."""
     period = Period.of(*args.range) if args.range else None
@@ -276,10 +289,10 @@ def _prepare_databases(spark: SparkSession, args: Namespace) -> None:
         open_database(spark, name)
 
 
-def _archive(spark: SparkSession, args: Namespace) -> PageFiles:
+def _archive(spark: SparkSession, args: Namespace) -> Archive:
     if args.bare:
         log.warning("bare responses do not show which range a failed request was for")
-    return PageFiles(spark, args.search_pages, args.bare)
+    return (PageDeliveries if args.deliveries else PageFiles)(spark, args.search_pages, args.bare)
 
 
 def _team_pages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -315,6 +328,7 @@ _ARGUMENTS = {
     "--mart-database": {"default": "mart", "help": "of the marts (default: %(default)s)"},
     "--grain": {"choices": ("day", "month"), "default": "day", "help": "of a new fact table"},
     "--bare": {"action": "store_true", "help": "page files hold only responses, one per line"},
+    "--deliveries": {"action": "store_true", "help": "each finished sub-folder is one delivery"},
     "--lenient": {"action": "store_true", "help": "load even if failed searches leave a gap"},
     "--catalog": {"action": "store_true", "help": "read the tables of a database"},
     "--organisation": {"help": "load only this owner's repositories"},
@@ -339,7 +353,7 @@ _ARGUMENTS = {
 }
 
 _FACTS = ("--database", "--grain")
-_PAGES = ("--bare", "--lenient", "--organisation")
+_PAGES = ("--bare", "--deliveries", "--lenient", "--organisation")
 _IMPORT = (*_FACTS, *_PAGES)
 _UPKEEP = ("--mart-database", "--today", "--trunk", "--release-prefix", "--release-label")
 _MARTS = (*_UPKEEP, "--team-buckets")
@@ -356,6 +370,8 @@ _COMMANDS = {
         ("search_pages", *_IMPORT, "--start", "--end", "--reindex"),
     ),
     "backfill": (_backfill, ("search_pages", "start", "end", *_IMPORT, "--resume-key")),
+    "inventory": (_inventory, ("search_pages", *_FACTS, "--bare", "--output")),
+    "cluster": (_cluster, (*_FACTS, "--range")),
     "promote": (_promote, (*_FACTS, *_GATE, "--force")),
     "undo-promotion": (_undo_promotion, _FACTS),
     "stream-pages": (_stream_pages, ("search_pages", "checkpoint", *_FACTS, *_STREAM)),

@@ -27,6 +27,9 @@ from shipmeter.sources.tables import PartitionedTable, Table
 COUNTS = ("valid_pages", "invalid_pages", "unusable_nodes")
 _REQUEST = ("search_id", "after_cursor", "merged_from", "merged_to")
 
+# A time long before any merge, for which a survey reads only the new units.
+_NO_MERGES = Period.of("1970-01-02", "1970-01-02")
+
 
 @dataclass(frozen=True)
 class Survey:
@@ -77,6 +80,24 @@ class PageRegister(PartitionedTable):
             self._quarantine.record(new.where(~is_valid()), load)
             self.append(survey.news, change_id=load)
 
+    def inventory(self, archive: Archive) -> DataFrame:
+        """Register the new units, and describe each as the archive lists it.
+
+        A row has the `COUNTS`, and the first, the last and the number of the days on which the
+        unit's pull requests were merged. Only a reload of one of those days will open it again.
+        """
+        listed, survey = archive.units(), self.survey(archive, _NO_MERGES)
+        self.enter(survey)
+        known = self.read_partitions(["unit"]) if self.exists() else survey.units
+        described = listed.join(known, UNIT, "left").select(
+            *listed.drop(UNIT).columns,
+            *COUNTS,
+            F.array_min("merge_days").alias("first_merge_day"),
+            F.array_max("merge_days").alias("last_merge_day"),
+            F.array_size("merge_days").cast("long").alias("merge_day_count"),
+        )
+        return described.fillna(0, [*COUNTS, "merge_day_count"])
+
     def _requests(self, known: DataFrame, new_requests: DataFrame, period: Period) -> DataFrame:
         """The registered requests of the period's searches. No other search's are shuffled."""
         stored = self.read_partitions(["request"])

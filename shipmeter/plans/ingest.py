@@ -21,6 +21,7 @@ from shipmeter.ingest import (
 )
 from shipmeter.ingest import pull_requests as importer
 from shipmeter.ingest.quarantine import Quarantine
+from shipmeter.ingest.register import PageRegister
 from shipmeter.operators.versions import union_all
 from shipmeter.periods import Period
 from shipmeter.plans import defaults
@@ -28,6 +29,7 @@ from shipmeter.plans.snapshot import Sandbox, Snapshot
 from shipmeter.schemas import INSTANT, INTEGER, PULL_REQUEST_COLUMNS, TEXT, record
 from shipmeter.session import checkpoint
 from shipmeter.sources import inference, ndjson, pages
+from shipmeter.sources.archives import PageDeliveries
 from shipmeter.sources.fact_table import Grain
 
 log = logging.getLogger(__name__)
@@ -91,6 +93,14 @@ def uncovered_merge_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return search_audit.uncovered_merge_ranges(Snapshot(spark, folder).read("pr_search_pages"))
 
 
+def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run's delivery of search pages holds, and so which reloads still need it."""
+    box = Sandbox(spark, folder)
+    saved = box.read("pr_search_pages")
+    archive = PageDeliveries.create(saved, f"{box.home}/archive", F.col("run_id"))
+    return PageRegister(box.table("pull_requests")).inventory(archive)
+
+
 def import_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each logged importer run asked for, fetched and failed to fetch."""
     data = Snapshot(spark, folder)

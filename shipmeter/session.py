@@ -118,6 +118,14 @@ def file_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def changed_at(spark: SparkSession, location: str) -> int | None:
+    """When a file was last written, in milliseconds; None if there is none."""
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return None
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def read_file(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     file_system, path = _hadoop_path(spark, location)

@@ -1,23 +1,40 @@
 """Growing collections of saved search pages, of which an import reads only some units.
 
-A unit is the least that can be read on its own: a file of a folder, or a page of a table. It never
-changes once it is saved, and `units` can list them all without reading a single response.
+A unit is the least that is read on its own: a file, a delivery of files, or a page of a table. It
+never changes once it is saved, and `units` can list them all without reading a single response.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmeter.operators.joins import SparseLookup
+from shipmeter.operators.joins import SparseLookup, lookup_join
 from shipmeter.schemas import SEARCH_PAGES
-from shipmeter.session import shuffle_partitions
+from shipmeter.session import (
+    changed_at,
+    list_folders,
+    qualified_path,
+    shuffle_partitions,
+    write_file,
+)
 from shipmeter.sources.catalog import quoted
-from shipmeter.sources.pages import read_bare_responses, read_page_files
+from shipmeter.sources.pages import Folders, read_bare_responses, read_page_files, write_page_files
+
+log = logging.getLogger(__name__)
 
 UNIT = "unit"
+DELIVERY = "delivery"
+
+# The empty file that a fetcher, like any Spark job, writes last into a folder.
+_FINISHED = "_SUCCESS"
+
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
 
 class PageFiles:
@@ -38,9 +55,7 @@ class PageFiles:
 
     def read_all(self) -> DataFrame:
         """Every page with its `unit`."""
-        if self._bare:
-            return read_bare_responses(self.spark, self._folder).select("*", _file_unit())
-        return read_page_files(self.spark, self._folder, SEARCH_PAGES).select("*", _file_unit())
+        return _pages_in(self.spark, self._folder, self._bare).select("*", _file_unit())
 
     def read(self, chosen: DataFrame) -> DataFrame:
         """The pages of the `chosen` units, each with their `is_new`. No other file is opened.
@@ -54,6 +69,63 @@ class PageFiles:
         return pages.withColumn("is_new", is_new)
 
 
+class PageDeliveries:
+    """Page files in sub-folders of `folder`, one for each delivery of the fetcher.
+
+    This suits an archive with too many files to list every night: only the deliveries are listed,
+    and then the files of those that an import needs. A delivery counts once it has a `_SUCCESS`
+    file, and counts as new when that is written again. Files outside a delivery are not read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bare: bool = False) -> None:
+        self.spark = spark
+        self._folder = qualified_path(spark, folder).rstrip("/")
+        self._bare = bare
+
+    @classmethod
+    def create(cls, pages: DataFrame, folder: str, delivery: Column) -> PageDeliveries:
+        """Save pages as a new archive, each in the sub-folder `delivery=<its value>`."""
+        spark = pages.sparkSession
+        if list_folders(spark, folder):
+            raise ValueError(f"{folder} already holds deliveries")
+        dealt = pages.withColumn(DELIVERY, delivery).hint("rebalance", DELIVERY)
+        write_page_files(dealt, folder, DELIVERY)
+        for name in list_folders(spark, folder):
+            write_file(spark, f"{folder}/{name}/{_FINISHED}", b"")
+        return cls(spark, folder)
+
+    def units(self) -> DataFrame:
+        """Each finished `delivery` by the name of its folder, with its `unit`."""
+        finished = {}
+        for name in list_folders(self.spark, self._folder):
+            path = f"{self._folder}/{name}"
+            if (moment := changed_at(self.spark, f"{path}/{_FINISHED}")) is None:
+                log.warning("%s has no %s yet, and is left out", path, _FINISHED)
+            else:
+                finished[name] = f"{path} {moment}"
+        listed = F.explode(F.from_json(F.lit(json.dumps(finished)), "map<string, string>"))
+        rows = self.spark.range(0, 1, 1, 1).select(listed.alias(DELIVERY, UNIT))
+        return rows.withColumn(UNIT, F.md5(UNIT))
+
+    def read_all(self) -> DataFrame:
+        """Every page with its `unit`."""
+        return self._read(self.units())
+
+    def read(self, chosen: DataFrame) -> DataFrame:
+        """The pages of the `chosen` units, each with their `is_new`. No other folder is listed."""
+        return self._read(chosen.select(DELIVERY, UNIT, "is_new"))
+
+    def _read(self, deliveries: DataFrame) -> DataFrame:
+        names = deliveries.select(DELIVERY).collect()
+        folders = [_without_wildcards(f"{self._folder}/{name}") for (name,) in names]
+        depth = re.sub(_SCHEME_AND_HOST, "", self._folder).count("/") + 1
+        steps = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
+        # In a path, unlike a form, a plus stands for itself.
+        name = F.url_decode(F.replace(steps[depth], F.lit("+"), F.lit("%2B")))
+        pages = _pages_in(self.spark, folders, self._bare).withColumn(DELIVERY, name)
+        return lookup_join(pages, deliveries, [DELIVERY])
+
+
 class PageTable:
     """Saved pages that are already rows. A page is known by all its columns but the body."""
 
@@ -78,7 +150,7 @@ class PageTable:
         return SparseLookup(chosen.select(UNIT, "is_new"), [UNIT]).join(recent)
 
 
-Archive = PageFiles | PageTable
+Archive = PageFiles | PageDeliveries | PageTable
 
 
 def as_archive(pages: Archive | DataFrame) -> Archive:
@@ -86,6 +158,16 @@ def as_archive(pages: Archive | DataFrame) -> Archive:
     return PageTable(pages) if isinstance(pages, DataFrame) else pages
 
 
+def _pages_in(spark: SparkSession, folders: Folders, bare: bool) -> DataFrame:
+    if bare:
+        return read_bare_responses(spark, folders)
+    return read_page_files(spark, folders, SEARCH_PAGES)
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _file_unit() -> Column:
     changed_at = F.unix_micros("_metadata.file_modification_time")
     details = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed_at)

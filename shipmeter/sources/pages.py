@@ -26,6 +26,9 @@ from shipmeter.schemas import PAGE_INFO, PULL_REQUEST_NODE, REPOSITORY, TEAM, TE
 
 OK = "ok"
 
+# One folder, or several that are read as one.
+Folders = str | list[str]
+
 # How many elements of each nested list of a node a request asks for.
 LIST_LIMITS = {"commits": 1, "labels": 100, "repositories": 100}
 
@@ -37,12 +40,12 @@ _FILE_OPTIONS = {
 }
 
 
-def read_page_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_page_files(spark: SparkSession, folder: Folders, schema: StructType) -> DataFrame:
     """The pages in the JSON files under `folder`; `schema` is `SEARCH_PAGES` or `TEAM_PAGES`."""
     return spark.read.schema(schema).options(**_FILE_OPTIONS).json(folder, recursiveFileLookup=True)
 
 
-def read_bare_responses(spark: SparkSession, folder: str) -> DataFrame:
+def read_bare_responses(spark: SparkSession, folder: Folders) -> DataFrame:
     """Pages from files that hold nothing but one response per line.
 
     A page counts as fetched when its file was last changed, and the folder as one team listing.
@@ -68,9 +71,9 @@ def stream_page_files(
     return reader.option("maxBytesPerTrigger", batch_bytes).json(folder)
 
 
-def write_page_files(pages: DataFrame, folder: str) -> None:
-    """Add pages to a folder of JSON files."""
-    pages.write.mode("append").options(**_FILE_OPTIONS).json(folder)
+def write_page_files(pages: DataFrame, folder: str, *by: str) -> None:
+    """Add pages to a folder of JSON files, with sub-folders `by` some of their columns."""
+    pages.write.mode("append").partitionBy(*by).options(**_FILE_OPTIONS).json(folder)
 
 
 def parse_search_pages(pages: DataFrame, node: DataType = PULL_REQUEST_NODE) -> DataFrame:

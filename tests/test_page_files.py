@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
 
+from shipmeter.cli import main
 from shipmeter.ingest.pull_requests import ImportFailed, import_pull_requests
 from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.ingest.register import PageRegister
 from shipmeter.periods import to_instant
-from shipmeter.sources.archives import PageFiles
+from shipmeter.sources.archives import PageDeliveries, PageFiles
 from shipmeter.sources.fact_table import FactTable
 from tests.builders import API_ERROR, Stopped, as_json, ids_of, node, rows_of, search_page
 from tests.files import unreadable
@@ -87,3 +89,65 @@ def test_a_stop_between_quarantine_and_register_files_nothing_twice(
     save(folder / "2.json", search_page(3, "{"))
     import_pull_requests(PageFiles(spark, str(folder)), table)
     assert rows_of(Quarantine(table).read(), "page_id") == [(2,), (3,)]
+
+
+def deliver(folder, *pages, bare=False):
+    file = save(folder / "inner" / "pages.json", *pages, bare=bare)
+    (folder / "_SUCCESS").touch()
+    return file
+
+
+@pytest.mark.parametrize("bare", [False, True], ids=["with requests", "bare"])
+def test_only_finished_deliveries_that_are_new_or_in_range_are_opened(spark, table, folder, bare):
+    def load(day):
+        archive = PageDeliveries(spark, str(folder), bare)
+        return import_pull_requests(archive, table, today=date(2024, 1, day))
+
+    first = search_page(1, [node("a", "2024-01-09T08:00")]), search_page(2, API_ERROR)
+    done = deliver(folder / "run [1] + 100% é*", *first, bare=bare)
+    late = search_page(3, [node("b", "2024-01-09T09:00"), node("c", "2024-01-11T08:00")])
+    unfinished = save(folder / "run 2" / "pages.json", late, bare=bare)
+    load(10)
+    assert ids_of(table.read()) == ["a"]
+    (folder / "run 2" / "_SUCCESS").touch()
+    with unreadable([done]):
+        load(12)
+    with unreadable([done, unfinished]):
+        report = load(14)
+
+    assert ids_of(table.read()) == ["a", "c"]
+    assert (report.valid_pages, report.invalid_pages) == (2, 1)
+    assert rows_of(Quarantine(table).read(), "status") == [("api_error",)]
+
+
+def test_the_files_of_old_deliveries_are_not_even_listed(spark, table, folder):
+    def files_listed():
+        counters = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+        return counters.METRIC_FILES_DISCOVERED().getCount()
+
+    for number in range(200):
+        save(folder / "old" / f"{number}.json", search_page(number, [node("a", "2024-01-01")]))
+    (folder / "old" / "_SUCCESS").touch()
+    archive, register = PageDeliveries(spark, str(folder)), PageRegister(table)
+    start = files_listed()
+    register.inventory(archive)
+    deliver(folder / "new")
+    before = files_listed()
+    assert rows_of(register.inventory(archive)) == [
+        ("new", 0, 0, 0, None, None, 0),
+        ("old", 200, 0, 0, date(2024, 1, 1), date(2024, 1, 1), 1),
+    ]
+    assert files_listed() - before < 20 and before - start >= 200
+
+
+def test_a_delivery_that_is_finished_again_is_read_again(table, folder, capsys):
+    def run(*arguments):
+        assert main([*arguments, str(folder), "--database", table.database]) == 0
+
+    deliver(folder / "run", search_page(1, [node("a", "2024-01-01")]))
+    run("inventory")
+    assert "2024-01-01" in capsys.readouterr().out
+    save(folder / "run" / "more.json", search_page(2, [node("b", "2024-01-09T08:00")]))
+    os.utime(folder / "run" / "_SUCCESS", (1, 1))
+    run("import-pull-requests", "--deliveries", "--end", "2024-01-10")
+    assert ids_of(table.read()) == ["b"]
