@@ -2,7 +2,7 @@
 
 Copies of one original fill a large bucket in every band. A few members of such a bucket vote on its
 *core*, the shingles that most of them have, and all these buckets arrive at the same one. The texts
-that are similar to a core are its *family*. Those so close to it that any two of them must be
+that settled in them are the core's *family*. Those so close to it that any two of them must be
 similar to each other are *tight*.
 
 Every text is measured on its full set of shingles. A poor vote makes a family smaller, and leaves
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipmeter.llm.arrays import bounds_of, stable_order
 from shipmeter.llm.corpus import KEY, KEY_SCHEMA, Columns, map_blocks, map_groups
 from shipmeter.llm.minhash import shingle_sets, shingles_of
 from shipmeter.operators.joins import lookup_join
@@ -30,7 +31,9 @@ _VOTERS = 48
 def find_families(
     texts: DataFrame, homes: DataFrame, members: DataFrame, width: int, threshold: float
 ) -> DataFrame:
-    """The key and `family` of each text that is similar to its home's core, and if it is `tight`.
+    """The key and `family` of each text whose home has a core, and how it stands to that core.
+
+    It may be `similar` or `tight`, is `missing` some of the `core_size` shingles, and has `extra`.
 
     By key, `texts` has the `text` and `homes` the one bucket that is its `home`. `members` has a
     row for each member of a `bucket` that deserves a core, with that bucket's `size`.
@@ -43,12 +46,12 @@ def find_families(
     )
     cores = checkpoint(cores.withColumn("family", F.xxhash64("core")))
     residents = lookup_join(homes.select(*KEY, "home"), cores.select("home"), ["home"], "left_semi")
-    measured = map_blocks(
+    return map_blocks(
         lookup_join(lookup_join(texts, checkpoint(residents), KEY), cores, ["home"]),
         partial(_measure, width, threshold),
-        f"{KEY_SCHEMA}, family long, similar boolean, tight boolean",
+        f"{KEY_SCHEMA}, family long, similar boolean, tight boolean, "
+        "core_size int, missing array<long>, extra array<long>",
     )
-    return measured.where("similar").drop("similar")
 
 
 def core_of(texts: pa.Array, width: int) -> np.ndarray:
@@ -57,18 +60,30 @@ def core_of(texts: pa.Array, width: int) -> np.ndarray:
     return shingles[2 * holders > len(texts)]
 
 
-def closeness(texts: pa.Array, width: int, core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's similarity to `core`, and its floor. No pair is less similar than both floors.
+def differences(texts: pa.Array, width: int, core: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each text, the shingles of `core` that it misses and those that it has extra."""
+    shingles, holders = shingle_sets(*shingles_of(texts, width))
+    inside = np.isin(shingles, core)
+    misses = np.ones((len(texts), len(core)), bool)
+    misses[holders[inside], np.searchsorted(core, shingles[inside])] = False
+    lacking, places = np.nonzero(misses)
+
+    def by_text(values: np.ndarray, rows: np.ndarray) -> pa.Array:
+        bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
+        return pa.ListArray.from_arrays(bounds, values[stable_order(rows)].view(np.int64))
+
+    return by_text(core[places], lacking), by_text(shingles[~inside], holders[~inside])
+
+
+def closeness(core_size: int, missing: pa.Array, extra: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's similarity to its core, and its floor. No pair is less similar than both floors.
 
     Two texts share at least the core without what either misses, and together have at most the core
     and the extras of both. The floor is that ratio for a partner that differs as much as the text.
     """
-    shingles, holders = shingle_sets(*shingles_of(texts, width))
-    inside = np.isin(shingles, core)
-    missing = len(core) - np.bincount(holders[inside], minlength=len(texts))
-    extra = np.bincount(holders[~inside], minlength=len(texts))
-    similarity = (len(core) - missing) / (len(core) + extra)
-    return similarity, (len(core) - 2 * missing) / (len(core) + 2 * extra)
+    lost, added = (lists.value_lengths().to_numpy().astype(np.int64) for lists in (missing, extra))
+    similarity = (core_size - lost) / (core_size + added)
+    return similarity, (core_size - 2 * lost) / (core_size + 2 * added)
 
 
 def _vote(width: int, voters: pa.Table) -> Columns:
@@ -76,10 +91,20 @@ def _vote(width: int, voters: pa.Table) -> Columns:
 
 
 def _measure(width: int, threshold: float, block: pa.RecordBatch) -> Columns:
-    families, found = block["family"].to_numpy(), np.empty((2, block.num_rows))
+    families, tables = block["family"].to_numpy(), []
     for family in np.unique(families):
         rows = np.flatnonzero(families == family)
         core = np.frombuffer(block["core"][rows[0]].as_py(), np.uint64)
-        found[:, rows] = closeness(block["text"].take(rows), width, core)
-    similar, tight = found >= threshold
-    return {**{name: block[name] for name in (*KEY, "family")}, "similar": similar, "tight": tight}
+        missing, extra = differences(block["text"].take(rows), width, core)
+        similarity, floor = closeness(len(core), missing, extra)
+        columns = {
+            **{name: block[name].take(rows) for name in (*KEY, "family")},
+            "similar": similarity >= threshold,
+            "tight": floor >= threshold,
+            "core_size": np.full(len(rows), len(core), np.int32),
+            "missing": missing,
+            "extra": extra,
+        }
+        tables.append(pa.table(columns))
+    measured = pa.concat_tables(tables)
+    return {name: measured[name].combine_chunks() for name in measured.column_names}

@@ -12,9 +12,9 @@ A pair belongs to one tile only, so it is counted once however many bands it sha
 become rows.
 
 A huge group of near copies would take a tile for each two of its cells, so it is gathered into a
-*family* first. Its tight members are all linked, and only need counting. Where only classes are
-wanted, a tree of tiles joins the whole family instead. Either way the tiles within what has been
-joined are left out, and every other text is compared as usual.
+*family* first. Its links are counted from how the members differ from their common core, without
+sending a text. Where only classes are wanted, a tree of tiles joins the family instead. Either way
+the tiles within what has been joined are left out, and every other text is compared as usual.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shipmeter.llm.corpus import KEY, KEY_SCHEMA, NULL_ID, Columns, Corpus, map_blocks, map_groups
 from shipmeter.llm.families import find_families
+from shipmeter.llm.family_links import link_families
 from shipmeter.llm.grouping import with_group_totals
 from shipmeter.llm.minhash import Banding, jaccard_matrix, shingles_of
 from shipmeter.operators.graphs import connected_components
@@ -39,6 +40,9 @@ from shipmeter.session import checkpoint
 # A cell is bounded in texts and in shingles: a long text takes one place for each so many.
 _SHINGLES_PER_PLACE = 1024
 
+# Within a family, a cell holds so many patterns of differences in place of each text.
+_PATTERNS_PER_TEXT = 16
+
 # In a binary tree a cell meets three others, which saves nothing in a home with no more cells.
 _TREE_DEGREE = 3
 
@@ -140,19 +144,25 @@ class _Join:
 
         if _crowded(cells).isEmpty():
             return self._verify(candidates, _routes_by_bucket(shared, cells))
-        candidates = checkpoint(candidates)
-        homes = self._gather_families(candidates, cells.select(homes.columns), shared)
-        known, joined = _join_tight(homes) if all_links else self._join_by_tree(candidates, homes)
+        candidates, homes = checkpoint(candidates), cells.select(homes.columns)
+        large = shared.where(F.col("size") * F.col("places") > self.cell_size)
+        families = find_families(candidates, homes, large, self.width, self.threshold)
+        if all_links:
+            known, joined = self._join_by_differences(families, homes)
+        else:
+            homes = _gather(families.where("similar"), homes)
+            known, joined = self._join_by_tree(candidates, homes)
         homes = homes.drop("component").join(joined, KEY, "left")
         cells = self._cut_into_cells(homes.withColumn("home", F.coalesce("component", "home")))
         return union_all(known, self._verify(candidates, _routes_by_bucket(shared, cells)))
 
-    def _gather_families(self, texts: DataFrame, homes: DataFrame, shared: DataFrame) -> DataFrame:
-        """Move each family from its many buckets into one home, and mark its `tight` members."""
-        large = shared.where(F.col("size") * F.col("places") > self.cell_size)
-        families = find_families(texts, homes, large, self.width, self.threshold)
-        moved = homes.join(families, KEY, "left").withColumn("home", F.coalesce("family", "home"))
-        return checkpoint(moved.drop("family"))
+    def _join_by_differences(
+        self, families: DataFrame, homes: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """All verdicts within each family, whose members then count as one component."""
+        members = checkpoint(families.join(homes.select(*KEY, "n_copies").hint("merge"), KEY))
+        verdicts = link_families(members, self.threshold, self.cell_size * _PATTERNS_PER_TEXT)
+        return verdicts, members.select(*KEY, F.col("family").alias("component"))
 
     def _join_by_tree(self, texts: DataFrame, homes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The verdicts of a tree of tiles in each crowded home, and the large components found."""
@@ -192,17 +202,10 @@ def _crowded(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("parts") > _TREE_DEGREE)
 
 
-def _join_tight(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The verdicts among each family's tight members, which are all linked, and their component."""
-    tight = with_group_totals(
-        homes.where("tight"),
-        "home",
-        F.sum("n_copies").alias("n_rows"),
-        F.min(F.struct(*KEY)).alias("root"),
-    )
-    verdicts = tight.select(*KEY, (F.col("n_rows") - F.col("n_copies")).alias("n_near"), "root")
-    verdicts = checkpoint(verdicts)
-    return verdicts, verdicts.select(*KEY, F.xxhash64("root").alias("component"))
+def _gather(families: DataFrame, homes: DataFrame) -> DataFrame:
+    """Move each family from its many buckets into one home."""
+    moved = homes.join(families.select(*KEY, "family"), KEY, "left")
+    return checkpoint(moved.withColumn("home", F.coalesce("family", "home")).drop("family"))
 
 
 def _routes_by_tree(cells: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shipmeter.llm import near_duplicates
-from shipmeter.llm.families import closeness, core_of
+from shipmeter.llm import family_links, near_duplicates
+from shipmeter.llm.families import closeness, core_of, differences
 from shipmeter.llm.minhash import Banding, jaccard_matrix, shingles_of
 from shipmeter.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm import texts
@@ -66,7 +66,8 @@ def test_no_pair_is_less_similar_than_both_floors():
     original = texts.prose(random, 150)
     group = pa.array([*(edited(random, original, at % 6) for at in range(200)), "", None])
     rows = np.arange(len(group))
-    _, floors = closeness(group, 5, core_of(group, 5))
+    core = core_of(group, 5)
+    _, floors = closeness(len(core), *differences(group, 5, core))
     similarity = jaccard_matrix(*shingles_of(group, 5), rows, rows)
     assert (similarity >= np.minimum.outer(floors, floors)).all()
     assert 0 < (floors >= 0.8).sum() < 200
@@ -82,19 +83,61 @@ def test_two_families_that_share_buckets_count_each_link_once(spark, no_broadcas
     assert texts.by_id(result, "class_id", "n_links") == brute_force(documents)
 
 
-@pytest.fixture
-def sent_to_tiles(monkeypatch):
-    """How many texts each pass of comparisons has shuffled."""
-    counts, map_groups = [], near_duplicates.map_groups
+def count_rows_sent(monkeypatch, module):
+    counts, map_groups = [], module.map_groups
 
     def counting(rows, *arguments):
         counts.append(rows.count())
         return map_groups(rows, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    monkeypatch.setattr(module, "map_groups", counting)
     return counts
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """How many texts each pass of comparisons has shuffled."""
+    return count_rows_sent(monkeypatch, near_duplicates)
+
+
+def test_a_loose_group_is_counted_exactly_without_sending_its_texts(spark, sent_to_tiles):
+    random = Random(7)
+    original = texts.prose(random, 120)
+    group = [edited(random, original, 2 + at % 2) for at in range(360)]
+    descendants = [edited(random, text, 1) for text in group[:40]]
+    documents = list(enumerate([*group, *descendants, *group[:10]]))
+    result = similarity_classes(texts.table(spark, documents), cell_size=8)
+    assert texts.by_id(result, "class_id", "n_links") == brute_force(documents)
+    assert sum(sent_to_tiles) <= len(documents)
+
+
+def test_fillings_of_a_template_are_compared_as_a_few_patterns(spark, monkeypatch):
+    patterns_sent = count_rows_sent(monkeypatch, family_links)
+    template, lengths = texts.prose(Random(8), 104), (5, 20, 21)
+    documents = [
+        (at, " ".join([template, *(f"own{at}x{word}" for word in range(lengths[at % 3]))]))
+        for at in range(900)
+    ]
+    result = similarity_classes(texts.table(spark, documents), cell_size=16)
+    expected = {at: [(0, 599), (0, 300), (at, 0)][at % 3] for at in range(900)}
+    assert texts.by_id(result, "class_id", "n_links") == expected
+    # The tight pattern goes to one tile, and each of the loose ones to two.
+    assert patterns_sent == [5]
+
+
+@pytest.mark.parametrize("n_others", [0, 1, 150])
+def test_overlaps_of_common_and_rare_values_match_brute_force(n_others):
+    random = Random(9)
+    sets = [
+        {*random.sample(range(8), at % 4), *random.sample(range(-300, 0), at % 7)}
+        for at in range(200)
+    ]
+    steps, others = np.split(np.arange(90), [0, 1, 40]), np.arange(200 - n_others, 200)
+    found = family_links.overlaps(pa.array(map(list, sets), pa.list_(pa.int64())), steps, others)
+    expected = [[len(ours & sets[other]) for other in others] for ours in sets[:90]]
+    assert np.concatenate(list(found)).tolist() == expected
+
+
 @pytest.fixture
 def huge_group(spark):
     random = Random(6)
