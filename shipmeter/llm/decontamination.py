@@ -3,14 +3,18 @@
 Each task cuts its documents into shards and builds an FM-index over the words of each. The
 benchmark's phrases are searched backwards in it, their occurrences are located, and overlapping
 ones are merged into spans. Words are numbered, not hashed, so matches are exact, and no document
-is shuffled.
+is shuffled for the search.
+
+A benchmark that is too large for one broadcast is searched in parts. The indexes are then built
+once into the shared folder, every part searches them there, and only what it finds is kept.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,10 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmeter.llm.arrays import bounds_of, owners, ranges, stable_order
-from shipmeter.llm.corpus import Columns, Corpus, as_bytes, as_columns, as_tuples
+from shipmeter.llm.corpus import (
+    Columns,
+    Corpus,
+    as_bytes,
+    as_columns,
+    as_tuples,
+    map_blocks,
+    map_partitions,
+)
 from shipmeter.llm.fm_index import FMIndex
 from shipmeter.llm.spans import SPANS_TYPE, merge_spans, outside, total_length
 from shipmeter.llm.words import LETTER_RUNS, Words, split_words
+from shipmeter.operators.joins import lookup_join
+from shipmeter.operators.versions import union_all
 from shipmeter.session import checkpoint
 
 _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
@@ -50,25 +64,37 @@ def find_benchmark_passages(
     (a null id as an empty one), and `kept_text`, the text without the spans. A null text has no
     words.
 
-    The benchmark is measured, and broadcast in parts of about `max_benchmark_bytes`. Each further
-    part takes one more pass over the documents.
+    The benchmark is measured, and broadcast in parts of about `max_benchmark_bytes`. However many
+    there are, each shard is indexed once and the result is the same.
     """
-    context = documents.sparkSession.sparkContext
-    for number, items in enumerate(_parts(benchmark, max_benchmark_bytes)):
-        corpus = Corpus(checkpoint(documents) if number else documents)
-        earlier = (corpus.alias("hit_spans"), corpus.alias("item_ids")) if number else None
-        search = partial(_search_shard, context.broadcast(_Phrases.of(items, window)), earlier)
-        documents = corpus.annotate(search, _FINDINGS, block_bytes=shard_bytes)
-    return documents
-
-
-def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(name.alias("item_id"), F.col("text").cast("string")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("item_id", "text")))).first()[0] or 1
-    parts = math.ceil(size / max_bytes)
+    corpus, parts = Corpus(documents), math.ceil(size / max_benchmark_bytes)
+    if parts == 1:
+        search = partial(_search_shard, _broadcast_phrases(items, window))
+        return corpus.annotate(search, _FINDINGS, block_bytes=shard_bytes)
+
+    rows = corpus.rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    indexes = map_blocks(rows.select("digest", "text"), _store_index, "shard binary", shard_bytes)
+    hits = _hits_by_text(checkpoint(indexes), checkpoint(items), parts, window)
+    return corpus.annotate(_apply_hits, _FINDINGS, lookup_join(rows, hits, ["digest"], "left"))
+
+
+def _broadcast_phrases(items: DataFrame, window: int) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(_Phrases.of(items.toArrow(), window))
+
+
+def _hits_by_text(indexes: DataFrame, items: DataFrame, parts: int, window: int) -> DataFrame:
+    """The `spans` and `items` that all parts find in the stored indexes, by each text's digest."""
+    found, schema = [], f"digest binary, spans {SPANS_TYPE}, items array<string>"
     for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        is_in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
+        phrases = _broadcast_phrases(items.where(is_in_part), window)
+        found.append(checkpoint(map_partitions(indexes, partial(_search_stored, phrases), schema)))
+        phrases.unpersist()
+    merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items"))
+    return checkpoint(union_all(*found).groupBy("digest").agg(*merged))
 
 
 @dataclass(frozen=True)
@@ -104,17 +130,64 @@ class _Phrases:
         return cls(items["item_id"].to_pylist(), encoded.dictionary, by_length)
 
 
-def _search_shard(
-    phrases: Broadcast, earlier: tuple[str, str] | None, shard: pa.RecordBatch
-) -> Columns:
-    words = split_words(shard["text"], LETTER_RUNS, lower=True)
-    spans, items = _occurrences(words, phrases.value)
-    if earlier:
-        findings = zip(as_tuples(shard[earlier[0]]), shard[earlier[1]].to_pylist())
-        for row, (old_spans, old_items) in enumerate(findings):
-            spans[row] += old_spans
-            items[row].update(old_items)
+class _ShardIndex:
+    """An FM-index over the words of some documents, with the vocabulary that numbers them."""
+
+    def __init__(self, words: Words) -> None:
+        encoded = words.to_arrow().dictionary_encode()
+        symbols = encoded.indices.to_numpy() + _FIRST_WORD
+        self._index = FMIndex(np.insert(symbols, words.bounds[1:], _BETWEEN_DOCUMENTS))
+        self._origins = bounds_of(words.counts + 1)
+        self._vocabulary = encoded.dictionary
+
+    def occurrences(self, phrases: _Phrases) -> tuple[dict[int, list], dict[int, set]]:
+        """By row of the shard, the spans in which phrases occur and the ids of their items."""
+        known = pc.index_in(phrases.vocabulary, value_set=self._vocabulary)
+        translation = pc.add(known, _FIRST_WORD).fill_null(-1).to_numpy().astype(np.int32)
+
+        spans, items = defaultdict(list), defaultdict(set)
+        for group in phrases.by_length:
+            found, ranks, counts = self._index.search(translation[group.words])
+            positions = self._index.locate(ranges(ranks, counts))
+            rows = np.searchsorted(self._origins, positions, "right") - 1
+            for row, start in zip(rows.tolist(), (positions - self._origins[rows]).tolist()):
+                spans[row].append((start, start + group.words.shape[1]))
+            for row, phrase in set(zip(rows.tolist(), np.repeat(found, counts).tolist())):
+                holders = group.items[group.bounds[phrase] : group.bounds[phrase + 1]]
+                items[row].update(phrases.item_ids[item] for item in holders)
+        return spans, items
 
+
+def _words_of(shard: pa.RecordBatch) -> Words:
+    return split_words(shard["text"], LETTER_RUNS, lower=True)
+
+
+def _search_shard(phrases: Broadcast, shard: pa.RecordBatch) -> Columns:
+    words = _words_of(shard)
+    return _findings(shard, words, *_ShardIndex(words).occurrences(phrases.value))
+
+
+def _store_index(shard: pa.RecordBatch) -> Columns:
+    return {"shard": [pickle.dumps((shard["digest"].to_pylist(), _ShardIndex(_words_of(shard))))]}
+
+
+def _search_stored(phrases: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for stored in (shard for batch in batches for shard in batch["shard"]):
+        digests, index = pickle.loads(stored.as_py())
+        spans, items = index.occurrences(phrases.value)
+        hits = ((digests[row], merge_spans(spans[row]), sorted(items[row])) for row in spans)
+        yield as_columns(hits, "digest", "spans", "items")
+
+
+def _apply_hits(block: pa.RecordBatch) -> Columns:
+    spans = dict(enumerate(as_tuples(block["spans"])))
+    items = {row: set(ids or ()) for row, ids in enumerate(block["items"].to_pylist())}
+    return _findings(block, _words_of(block), spans, items)
+
+
+def _findings(
+    shard: pa.RecordBatch, words: Words, spans: Mapping[int, list], items: Mapping[int, set]
+) -> Columns:
     results = []
     for row, text in enumerate(as_bytes(shard["text"])):
         hits, first, origin = merge_spans(spans[row]), words.bounds[row], words.text_bounds[row]
@@ -127,25 +200,3 @@ def _search_shard(
         )
     columns = as_columns(results, "n_hit", "hit_spans", "item_ids", "kept_text")
     return {"n_words": words.counts, **columns}
-
-
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[dict[int, list], dict[int, set]]:
-    """By row of the shard, the spans in which phrases occur and the ids of their items."""
-    encoded = words.to_arrow().dictionary_encode()
-    symbols = encoded.indices.to_numpy() + _FIRST_WORD
-    index = FMIndex(np.insert(symbols, words.bounds[1:], _BETWEEN_DOCUMENTS))
-    origins = bounds_of(words.counts + 1)
-    known = pc.index_in(phrases.vocabulary, value_set=encoded.dictionary)
-    translation = pc.add(known, _FIRST_WORD).fill_null(-1).to_numpy().astype(np.int32)
-
-    spans, items = defaultdict(list), defaultdict(set)
-    for group in phrases.by_length:
-        found, ranks, counts = index.search(translation[group.words])
-        positions = index.locate(ranges(ranks, counts))
-        rows = np.searchsorted(origins, positions, "right") - 1
-        for row, start in zip(rows.tolist(), (positions - origins[rows]).tolist()):
-            spans[row].append((start, start + group.words.shape[1]))
-        for row, phrase in set(zip(rows.tolist(), np.repeat(found, counts).tolist())):
-            holders = group.items[group.bounds[phrase] : group.bounds[phrase + 1]]
-            items[row].update(phrases.item_ids[item] for item in holders)
-    return spans, items

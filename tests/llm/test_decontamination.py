@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shipmeter.llm import decontamination
 from shipmeter.llm.arrays import ranges
 from shipmeter.llm.decontamination import find_benchmark_passages
 from shipmeter.llm.fm_index import FMIndex
@@ -49,12 +50,33 @@ def test_matches_brute_force_whatever_the_bounds(spark, bounds):
     assert texts.by_id(result, "n_words", "n_hit", "item_ids") == brute_force(documents, items)
 
 
-def test_spans_are_cut_out_and_never_cross_documents(spark):
+def test_a_benchmark_of_many_parts_has_each_document_indexed_once(
+    spark, monkeypatch, no_broadcasts
+):
+    indexed, map_blocks = spark.sparkContext.accumulator(0), decontamination.map_blocks
+
+    def counting(rows, index, *arguments):
+        return map_blocks(rows, lambda shard: indexed.add(len(shard)) or index(shard), *arguments)
+
+    monkeypatch.setattr(decontamination, "map_blocks", counting)
+    items = [(at, texts.prose(Random(at), 12)) for at in range(12)]
+    quoting = [f"{items[at][1]} and {items[at + 1][1]}" for at in range(10)]
+    documents = list(enumerate([*quoting, *[quoting[0]] * 20, "clean", "", None]))
+    result = find_benchmark_passages(
+        texts.table(spark, documents), benchmark_of(spark, items), max_benchmark_bytes=250
+    )
+    assert texts.by_id(result, "n_words", "n_hit", "item_ids") == brute_force(documents, items)
+    assert indexed.value == len(documents)
+
+
+@pytest.mark.parametrize("bounds", [{}, {"max_benchmark_bytes": 40}])
+def test_spans_are_cut_out_and_never_cross_documents(spark, bounds):
     words = texts.prose(Random(0), 12).split()
     leak = f"Q: {' '.join(words)}? A."
     rows = [(1, " ".join(words[:6])), (2, " ".join(words[6:])), (None, leak), (None, leak)]
     clashing = texts.with_clashing_columns(texts.table(spark, rows).coalesce(1), "hit_spans")
-    result = find_benchmark_passages(clashing, benchmark_of(spark, [(None, " ".join(words))]))
+    benchmark = benchmark_of(spark, [(None, " ".join(words))])
+    result = find_benchmark_passages(clashing, benchmark, **bounds)
     assert texts.counted(result, "doc_id", "kept_text") == Counter(
         [*rows[:2], *[(None, "Q: ? A.")] * 2]
     )
