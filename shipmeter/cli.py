@@ -17,6 +17,7 @@ from shipmeter import nightly, recovery
 from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
 from shipmeter.ingest import changes, promotion, pull_requests, renames, teams
+from shipmeter.ingest.catch_up import DayReport, catch_up
 from shipmeter.ingest.register import PageRegister
 from shipmeter.marts import publish
 from shipmeter.marts.stored import TEAM_BUCKETS
@@ -67,6 +68,17 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(report)
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Reload the days of a range that the archive has in full, and has news of."""
+    period = Period.of(args.start, args.end)
+    _print_days(catch_up(_archive(spark, args), _facts(spark, args), period, args.organisation))
+
+
+def _print_days(reports: Sequence[DayReport]) -> None:
+    for report in reports:
+        print(report.date, report.outcome, f"{report.covered_share:.1%}", sep="\t")
+
+
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """Show what each delivery of search pages holds, and on which days its merges lie."""
     archive = PageDeliveries(spark, args.search_pages, args.bare)
@@ -218,8 +230,10 @@ def _keep_current(spark: SparkSession, args: Namespace) -> None:
         today=args.today,
         rule=_rule(args),
         strict=not args.lenient,
+        look_back=args.look_back,
     )
     print(report.found)
+    _print_days(report.earlier_days)
     if not report.import_ok:
         raise LoadError(f"the marts are current, but the import failed: {report.failure}")
 
@@ -342,6 +356,7 @@ _ARGUMENTS = {
     "--team-buckets": {"type": int, "default": TEAM_BUCKETS, "help": "of new team marts"},
     "--version": {"type": int, "help": "an earlier one, as the history command numbers it"},
     "--limit": {"type": int, "default": 20, "help": "default: %(default)s"},
+    "--look-back": {"type": int, "default": 0, "help": "catch up on so many days before yesterday"},
     "--resume-key": {"help": "skip the weeks that an earlier run with this key finished"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "of one batch of a stream"},
     "--file-rows": {"type": int, "default": FILE_ROWS, "help": "in one file of a stream's index"},
@@ -370,6 +385,10 @@ _COMMANDS = {
         ("search_pages", *_IMPORT, "--start", "--end", "--reindex"),
     ),
     "backfill": (_backfill, ("search_pages", "start", "end", *_IMPORT, "--resume-key")),
+    "catch-up": (
+        _catch_up,
+        ("search_pages", "start", "end", *_FACTS, "--bare", "--deliveries", "--organisation"),
+    ),
     "inventory": (_inventory, ("search_pages", *_FACTS, "--bare", "--output")),
     "cluster": (_cluster, (*_FACTS, "--range")),
     "promote": (_promote, (*_FACTS, *_GATE, "--force")),
@@ -386,7 +405,10 @@ _COMMANDS = {
     "refresh": (_refresh, ("--database", *_MARTS)),
     "recover": (_recover, (*_ARCHIVES, "exports", *_FACTS, "--organisation", *_MARTS)),
     "nightly": (_nightly, ("search_pages", "team_pages", *_IMPORT, "--start", *_MARTS)),
-    "keep-current": (_keep_current, ("search_pages", "--database", *_PAGES, *_UPKEEP)),
+    "keep-current": (
+        _keep_current,
+        ("search_pages", "--database", *_PAGES, *_UPKEEP, "--look-back"),
+    ),
     "history": (_history, ("table", "--limit")),
     "changes": (_changes, ("version", *_FACTS, "--output")),
     "retired-folders": (_retired_folders, ("table",)),

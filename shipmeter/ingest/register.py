@@ -26,6 +26,7 @@ from shipmeter.sources.tables import PartitionedTable, Table
 
 COUNTS = ("valid_pages", "invalid_pages", "unusable_nodes")
 _REQUEST = ("search_id", "after_cursor", "merged_from", "merged_to")
+_ANSWER = (*_REQUEST, "pageInfo")
 
 # A time long before any merge, for which a survey reads only the new units.
 _NO_MERGES = Period.of("1970-01-02", "1970-01-02")
@@ -65,7 +66,7 @@ class PageRegister(PartitionedTable):
         needed = listed.where(is_new | F.exists("merge_days", lambda day: _on_days(day, period)))
         found = _survey(archive.read(needed.withColumn("is_new", is_new)), period)
         known = listed.where(~is_new)
-        requests = found.requests.unionByName(self._requests(known, found.requests, period))
+        requests = union_all(found.requests, self._requests(known, found.requests, period))
         return Survey(found.entries, union_all(found.units, known), requests, found.news)
 
     def enter(self, survey: Survey) -> None:
@@ -80,6 +81,18 @@ class PageRegister(PartitionedTable):
             self._quarantine.record(new.where(~is_valid()), load)
             self.append(survey.news, change_id=load)
 
+    def overview(self, archive: Archive, period: Period) -> tuple[DataFrame, DataFrame]:
+        """Register the new units, and give all units and the requests of the period's searches.
+
+        No unit that was known is opened. A request has a row for each `pageInfo` that it got.
+        """
+        listed, survey = checkpoint(archive.units()), self.survey(archive, _NO_MERGES)
+        self.enter(survey)
+        if not self.exists():
+            return listed.join(survey.units, UNIT), survey.requests
+        units = checkpoint(listed.join(self.read_partitions(["unit"]), UNIT))
+        return units, self._requests(units, survey.requests.limit(0), period)
+
     def inventory(self, archive: Archive) -> DataFrame:
         """Register the new units, and describe each as the archive lists it.
 
@@ -100,7 +113,7 @@ class PageRegister(PartitionedTable):
 
     def _requests(self, known: DataFrame, new_requests: DataFrame, period: Period) -> DataFrame:
         """The registered requests of the period's searches. No other search's are shuffled."""
-        stored = self.read_partitions(["request"])
+        stored = union_all(self.read_partitions(["request"]), new_requests.limit(0))
         touching = stored.unionByName(new_requests).where(period.overlaps(*_REQUEST[2:]))
         searches = SparseLookup(checkpoint(touching.select("search_id").distinct()), ["search_id"])
         return checkpoint(searches.join(stored).join(known.select(UNIT), UNIT, "left_semi"))
@@ -112,7 +125,7 @@ def _survey(pages: DataFrame, period: Period) -> Survey:
         "nodes", lambda node: F.when(node.id.isNotNull(), utc_date(parse_instant(node.mergedAt)))
     )
     dated = with_computed_once(parse_search_pages(pages), "days", days)
-    screened = screening.screen_parsed_pages(dated, UNIT, "is_new", *_REQUEST, "days")
+    screened = screening.screen_parsed_pages(dated, UNIT, "is_new", *_ANSWER, "days")
     day = F.get("days", "position")
     opens_day = F.array_position("days", day) == F.col("position") + 1
     telling = screened.where(day.isNull() | opens_day | _on_days(day, period))
@@ -120,7 +133,7 @@ def _survey(pages: DataFrame, period: Period) -> Survey:
 
     news = (
         entries.where("is_new")
-        .groupingSets([[UNIT], [UNIT, *_REQUEST]], UNIT, *_REQUEST)
+        .groupingSets([[UNIT], [UNIT, *_ANSWER]], UNIT, *_ANSWER)
         .agg(
             F.count_if(screening.opens_valid_page()).alias("valid_pages"),
             F.count_if(~screening.is_node() & ~is_valid()).alias("invalid_pages"),

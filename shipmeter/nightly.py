@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from shipmeter.errors import LoadError
 from shipmeter.functions.pull_request import DEFAULT_RULE, ReleaseRule
+from shipmeter.ingest.catch_up import DayReport, catch_up
 from shipmeter.ingest.pull_requests import ImportFailed, ImportReport, import_pull_requests
 from shipmeter.ingest.teams import import_teams
 from shipmeter.marts.publish import update_marts
 from shipmeter.marts.stored import TEAM_BUCKETS
-from shipmeter.periods import Moment, utc_today
+from shipmeter.periods import Moment, Period, utc_today
 from shipmeter.sources.archives import Archive
 from shipmeter.sources.fact_table import FactTable, Grain
 from shipmeter.sources.tables import Table
@@ -28,6 +30,7 @@ class NightReport:
 
     found: ImportReport
     failure: str | None = None
+    earlier_days: Sequence[DayReport] = ()
 
     @property
     def import_ok(self) -> bool:
@@ -76,12 +79,14 @@ def keep_marts_current(
     today: date | None = None,
     rule: ReleaseRule = DEFAULT_RULE,
     strict: bool = True,
+    look_back: int = 0,
 ) -> NightReport:
     """Reload yesterday's merges, and update the marts whether or not that succeeds.
 
     The deploy series run up to today, so they must move on even when the facts do not. A failed
-    import is reported, and its day stays as it was until some import reloads it. A night can be
-    repeated, or run again after a stop.
+    import is reported, and its day stays as it was until some import reloads it. With `look_back`,
+    the night will also `catch_up` on so many days before yesterday. A night can be repeated, or run
+    again after a stop.
     """
     today = today or utc_today()
     facts = FactTable(archive.spark, f"{source_database}.pull_requests")
@@ -91,5 +96,8 @@ def keep_marts_current(
     except ImportFailed as failure:
         log.error("the import of %s failed: %s", today, failure)
         report = NightReport(failure.report, str(failure))
+    if look_back:
+        earlier = Period.of(today - timedelta(days=1 + look_back), today - timedelta(days=2))
+        report = replace(report, earlier_days=catch_up(archive, facts, earlier, organisation))
     update_marts(archive.spark, source_database, mart_database, today, rule)
     return report

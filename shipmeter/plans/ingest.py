@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import date
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
+from shipmeter.functions import pull_request as pr
 from shipmeter.ingest import (
+    catch_up,
     edits,
     limits,
     load_files,
@@ -23,7 +26,7 @@ from shipmeter.ingest import pull_requests as importer
 from shipmeter.ingest.quarantine import Quarantine
 from shipmeter.ingest.register import PageRegister
 from shipmeter.operators.versions import union_all
-from shipmeter.periods import Period
+from shipmeter.periods import Period, to_instant
 from shipmeter.plans import defaults
 from shipmeter.plans.snapshot import Sandbox, Snapshot
 from shipmeter.schemas import INSTANT, INTEGER, PULL_REQUEST_COLUMNS, TEXT, record
@@ -124,6 +127,35 @@ def import_pull_requests_daily(
     return table.read()
 
 
+def catch_up_missed_days(
+    spark: SparkSession,
+    folder: str,
+    period: Period = defaults.BACKFILLED,
+    organisation: str | None = defaults.ORGANISATION,
+    grain: Grain = defaults.GRAIN,
+) -> DataFrame:
+    """Catch up on a period with the pages fetched until its middle, and then with all.
+
+    The result has what each run made of each day, with the day's rows and reviews after it.
+    """
+    box, results = Sandbox(spark, folder), []
+    table, middle = box.fact_table(grain), period.start + (period.end - period.start) / 2
+    for run, archive in enumerate(box.growing_archive([middle, to_instant(date.max)]), 1):
+        reports = catch_up.catch_up(archive, table, period, organisation)
+        listed = F.from_json(
+            F.lit(json.dumps([{"run": run, **vars(report)} for report in reports], default=str)),
+            "array<struct<run int, date date, outcome string, covered_share double>>",
+        )
+        stored = table.merged_on(period.days()).groupBy(pr.merge_day().alias("date"))
+        totals = stored.agg(
+            F.count("*").alias("row_count"), F.sum("reviews.totalCount").alias("review_count")
+        )
+        days = spark.range(0, 1, 1, 1).select(F.inline(listed))
+        measured = days.join(totals, "date", "left").select(*days.columns, *totals.columns[1:])
+        results.append(checkpoint(measured.fillna(0)))
+    return union_all(*results)
+
+
 def backfill_pull_requests(
     spark: SparkSession,
     folder: str,

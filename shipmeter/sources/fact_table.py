@@ -22,7 +22,7 @@ from shipmeter.sources.catalog import RESERVED_PREFIX
 from shipmeter.sources.commit_log import Change, Layout, Version
 from shipmeter.sources.evolution import require_fields, widen
 from shipmeter.sources.key_index import FILE_ROWS, KEY_HASH, KeyIndex, key_hash
-from shipmeter.sources.tables import PartitionedTable, bookkeeping
+from shipmeter.sources.tables import PartitionedTable, Properties, bookkeeping
 
 Grain = Literal["day", "month"]
 
@@ -153,6 +153,18 @@ class FactTable(DatedTable):
         require_fields(batch.schema, PULL_REQUESTS)
         self._swap_range(batch, period, _change_of("replace range", period, change_id))
 
+    def replace_days(
+        self, batch: DataFrame, days: Collection[date], properties: Properties | None = None
+    ) -> None:
+        """Swap the rows of any UTC days for those of `batch`, in one commit with `properties`."""
+        require_fields(batch.schema, PULL_REQUESTS)
+        rows = batch.where(self.on_days(days))
+        if self.exists():
+            neighbours = self.read_around(days).where(~self.on_days(days))
+            rows = union_all(neighbours, self._conformed(rows))
+        change = Change("replace days", days=sorted(map(str, days)))
+        self.replace_partitions(rows, self.partitions_for(days), change, properties)
+
     def merge_by_id(self, batch: DataFrame) -> DataFrame:
         """Replace all rows of each id in `batch` by its latest merged row there.
 
