@@ -131,16 +131,17 @@ def catch_up_missed_days(
     spark: SparkSession,
     folder: str,
     period: Period = defaults.BACKFILLED,
+    today: date = defaults.DAILY_IMPORT_DAY,
     organisation: str | None = defaults.ORGANISATION,
     grain: Grain = defaults.GRAIN,
 ) -> DataFrame:
-    """Catch up on a period with the pages fetched until its middle, and then with all.
+    """Catch up on a period with the pages fetched before today, and then with all.
 
     The result has what each run made of each day, with the day's rows and reviews after it.
     """
     box, results = Sandbox(spark, folder), []
-    table, middle = box.fact_table(grain), period.start + (period.end - period.start) / 2
-    for run, archive in enumerate(box.growing_archive([middle, to_instant(date.max)]), 1):
+    table = box.fact_table(grain)
+    for run, archive in enumerate(box.growing_archive(map(to_instant, (today, date.max))), 1):
         reports = catch_up.catch_up(archive, table, period, organisation)
         listed = F.from_json(
             F.lit(json.dumps([{"run": run, **vars(report)} for report in reports], default=str)),

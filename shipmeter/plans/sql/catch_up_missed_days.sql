@@ -1,5 +1,5 @@
 WITH runs (run, starts_at) AS (
-    VALUES (1, TIMESTAMPTZ '2024-11-16 00:00:00+00'), (2, TIMESTAMPTZ 'infinity')
+    VALUES (1, TIMESTAMPTZ '2024-12-20 00:00:00+00'), (2, TIMESTAMPTZ 'infinity')
 ), seen AS MATERIALIZED (
     SELECT
         run, search_id, after_cursor, merged_from, merged_to,
