@@ -152,7 +152,8 @@ def source_distances(
     )
 
     def merge_tile(ours: pa.Table, theirs: pa.Table) -> Columns:
-        left, right = (list(_profiles(side, shares)) for side in (ours, theirs))
+        # Rows arrive in any order, but a pair's blocks add up only if all name it the same way.
+        left, right = (list(_profiles(side.sort_by("source"), shares)) for side in (ours, theirs))
         pairs = product(left, right) if right else combinations(left, 2)
         return as_columns((one.against(other) for one, other in pairs), *_PAIR_COLUMNS)
 

@@ -92,6 +92,17 @@ def test_distances_and_terms_equal_brute_force(spark, configure, layout, thresho
     assert rows_of(overused_terms(terms, 6), *leading, "term", "excess") == overused
 
 
+@pytest.mark.parametrize("band_size", [3, 8])
+def test_a_pair_within_one_band_is_summed_over_all_blocks(spark, configure, band_size):
+    # With several partitions, each block's sources reach their task in an order of their own.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = corpus()
+    terms = count_terms(frame(spark, rows, SCHEMA), min_documents=4)
+    distances = source_distances(terms, block_terms=7, band_size=band_size)
+    pairs, _ = brute_force(rows, 4, 6)
+    assert rows_of(distances, "lang", "source", "rank", *PAIR_COLUMNS) == pairs
+
+
 def test_shares_stay_exact_when_counts_are_huge(spark):
     row = 3 * 10**13 - 6, 9 * 10**13 - 50, 10
     table = frame(spark, [row], "count long, tokens long, vocabulary long")
