@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shipmeter.llm import spill
-from shipmeter.llm.corpus import KEY
+from shipmeter.llm.corpus import KEY, Corpus
 from shipmeter.llm.induced_sort import sorted_suffixes
-from shipmeter.llm.repeats import ByteWindows, judge_shards
+from shipmeter.llm.repeats import ByteWindows, find_suspects, judge_shards, with_verdicts
 from shipmeter.llm.suffix_array_dedup import remove_repeated_bytes, unique_windows
 from tests.llm import texts
 
@@ -68,6 +68,41 @@ def test_overlaps_borders_repeated_rows_and_clashing_columns(spark):
     texts.assert_carries_columns(result)
 
 
+def corpus_with_boilerplate():
+    """Made-up texts that each quote a short or a long notice, and some that share more than it."""
+    random = Random(1)
+    notices = [texts.prose(random, count) for count in (20, 60)]
+    quoting = [
+        f"{texts.prose(random, 40)} {notices[number % 2]} {texts.prose(random, 40)}"
+        for number in range(200)
+    ]
+    excerpts = [text[100 + 7 * number :][:190] for number, text in enumerate(quoting[:40])]
+    periodic = [f"{texts.prose(random, 30)} {'ab' * times}!" for times in range(90, 110)]
+    return list(enumerate([*quoting, quoting[50], *excerpts, *periodic]))
+
+
+@pytest.mark.parametrize("max_anchor_runs", [1, 16])
+def test_frequent_passages_and_repeated_rows_match_brute_force(spark, max_anchor_runs):
+    documents = corpus_with_boilerplate()
+    rows, expected = documents + documents[45:65], brute_force(documents, 200)
+    result = remove_repeated_bytes(texts.table(spark, rows), max_anchor_runs=max_anchor_runs)
+    assert texts.counted(result, "doc_id", "kept_bytes") == Counter(
+        (doc_id, expected[doc_id][-1]) for doc_id, _ in rows
+    )
+
+
+def test_frequent_passages_do_not_multiply_the_bytes_to_sort(spark):
+    documents, windows = corpus_with_boilerplate(), ByteWindows(200, 40)
+    corpus, indexed = Corpus(texts.table(spark, documents)), spark.sparkContext.accumulator(0)
+
+    def measure(pieces):
+        indexed.add(sum(len(piece.content) for piece in pieces))
+        return ()
+
+    with_verdicts(corpus, find_suspects(corpus, windows), windows, measure, 1 << 20, 16).collect()
+    assert 0 < indexed.value < sum(len(text.encode()) for _, text in documents)
+
+
 def test_empty_table(spark):
     texts.assert_handles_empty_table(spark, remove_repeated_bytes, "kept_bytes")
 
