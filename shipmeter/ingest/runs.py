@@ -100,7 +100,7 @@ def replay_import_runs(
         stored = table.read_partitions(touched & table.partitions())
         kept = _with_covering_runs(stored, coverage).where(F.get("covering", 0).isNull())
         rows = union_all(kept.drop("covering"), rows)
-    table.replace_partitions(rows, touched)
+    table.replace_partitions(rows, touched, spread=len(touched))
     return judged.where(F.col("reason").isNotNull()).select("run_id", "reason")
 
 

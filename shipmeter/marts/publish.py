@@ -147,7 +147,7 @@ class _Build:
         if changes := self._changes(detail, basis):
             detail.correct(attribute, *changes, basis)
         else:
-            detail.rebuild(attribute(Scope()), basis)
+            detail.rebuild(attribute(Scope()), basis, self._facts.days_covered())
         history = self._mart("process_time_history_by_team_name", self._team_buckets)
         self._keep_series(history, basis, compute, detail.last_day)
 

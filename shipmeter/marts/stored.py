@@ -80,9 +80,10 @@ class StoredMart(DatedTable):
         rows = scope.of_teams(self.read_partitions(self._partitions_in(scope)))
         return rows if scope.dates is None else rows.where(self.on_days(scope.dates))
 
-    def rebuild(self, rows: DataFrame, basis: Basis) -> None:
-        """Make `rows` the whole mart."""
-        self.replace(rows, {_BASIS: basis})
+    def rebuild(self, rows: DataFrame, basis: Basis, days: Iterable[date] | None = None) -> None:
+        """Make `rows` the whole mart. Knowing the `days` that they may be on can save a shuffle."""
+        spread = None if days is None else len(self.partitions_for(days))
+        self.replace(rows, {_BASIS: basis}, spread)
 
     def correct(
         self,

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmeter.operators.sketches import HASH, PIECES, KeyFilter, heavy_hitters
-from shipmeter.session import checkpoint, shuffle_partitions
+from shipmeter.session import checkpoint, shuffle_partitions, size_setting
 
 # What a row costs in a broadcast hash table beyond the text of its values.
 _BYTES_PER_ROW = 32
@@ -20,8 +19,6 @@ _PIECES_PER_PARTITION = 4
 # Types whose values come out the same when computed again, as a sum of doubles may not.
 _EXACT_TYPES = ("string", "bigint", "int", "date", "timestamp")
 
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
-
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -68,7 +65,7 @@ class SparseLookup:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
@@ -77,12 +74,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
-
-
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

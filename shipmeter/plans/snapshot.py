@@ -131,7 +131,8 @@ class Sandbox(Snapshot):
         """A fact table that starts as a copy of the snapshot's, or does not exist yet."""
         table = FactTable(self.spark, self.name(name), grain)
         if copied:
-            table.replace(self.read(name))
+            rows = self.read(name)
+            table.replace(rows, spread=len(table.partitions_of(rows)))
         return table
 
     def attach(self, *names: str) -> None:

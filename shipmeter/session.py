@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -28,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,6 +47,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `10m`, in bytes."""
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
+@contextmanager
+def splits_of_at_most(spark: SparkSession, split_bytes: int) -> Iterator[None]:
+    """Within the block, scans share their files out to tasks in portions no larger than this."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(size_setting(spark, key), split_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that no task is started for it."""
     return spark.createDataFrame([], schema).limit(0)

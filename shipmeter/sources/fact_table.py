@@ -65,6 +65,10 @@ class DatedTable(PartitionedTable):
         """Whether a row belongs to one of these days; never null."""
         return F.coalesce(self.day, F.lit(UNDATED)).isin(sorted(days))
 
+    def days_covered(self) -> set[date] | None:
+        """All days of the table's partitions, without a scan; None if the log cannot tell."""
+        return set().union(*map(self._days_in, self.partitions())) if self._is_dated() else None
+
     def last_day(self, wanted: Column | None = None) -> date | None:
         """The latest day with a `wanted` row. Older partitions are read only if newer have none."""
         remaining = sorted(set(map(_start_of, self.partitions())))

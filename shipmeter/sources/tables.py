@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from shipmeter.errors import ConflictError, SchemaError
 from shipmeter.operators.joins import SparseLookup
 from shipmeter.operators.versions import union_all
-from shipmeter.session import list_folders, qualified_path
+from shipmeter.session import list_folders, qualified_path, splits_of_at_most
 from shipmeter.sources.catalog import (
     RESERVED_PREFIX,
     WRITE,
@@ -45,6 +45,12 @@ Properties = Mapping[str, Any]
 # A partition that appends have split into more parts than this is rewritten as one.
 MAX_PARTS = 32
 
+# Rows for no more partitions than this are written by the tasks that have them, a file for each.
+FEW_PARTITIONS = 64
+
+# Such a task sorts its rows by partition. This much Parquet unpacks to what it can sort in memory.
+_SORTED_SPLIT_BYTES = 32 << 20
+
 
 def bookkeeping(name: str) -> str:
     """The name under which a job stores a column that readers of the table do not see."""
@@ -119,11 +125,17 @@ class Table:
         """All rows, with the `bookkeeping` that they were given."""
         return self._slot_rows()
 
-    def replace(self, rows: DataFrame, properties: Properties | None = None) -> None:
-        """Make `rows` the whole content and `properties` all notes; create the table if need be."""
+    def replace(
+        self, rows: DataFrame, properties: Properties | None = None, spread: int | None = None
+    ) -> None:
+        """Make `rows` the whole content and `properties` all notes; create the table if need be.
+
+        `spread` is over how many partitions the rows may lie, if that is known. With few, they are
+        written without a shuffle. It changes the cost and the number of files, never the content.
+        """
         base = self._writable()
         notes = {**dict.fromkeys(base.properties if base else ()), **(properties or {})}
-        self.commit(base, Change("replace"), self._layout(rows), self._write(rows), notes)
+        self.commit(base, Change("replace"), self._layout(rows), self._write(rows, spread), notes)
 
     def append(
         self, rows: DataFrame, change_id: str | None = None, properties: Properties | None = None
@@ -252,13 +264,14 @@ class Table:
         cleared: Callable[[set[str]], Iterable[str | Part]],
         change: Change,
         properties: Properties | None = None,
+        spread: int | None = None,
     ) -> None:
         """Add `rows`, and drop the old partitions or parts that `cleared` names, given theirs."""
         if base := self._writable():
             if base.layout.column != self.column:
                 raise ValueError(f"{self.name} is partitioned by {base.layout.column}")
             rows = self._conformed(rows)
-        written = self._write(rows)
+        written = self._write(rows, spread)
         gone = set(cleared({part.partition for part in written}))
         kept = {part for part in (base.parts - gone if base else ()) if part.partition not in gone}
         self.commit(base, change, self._layout(rows), kept | written, properties)
@@ -273,7 +286,7 @@ class Table:
     def _layout(self, rows: DataFrame) -> Layout:
         return Layout(nullable(rows.schema))
 
-    def _write(self, rows: DataFrame) -> set[Part]:
+    def _write(self, rows: DataFrame, spread: int | None = None) -> set[Part]:
         folder = self.new_folder()
         rows.write.parquet(f"{self.root}/{folder}")
         return {Part("", folder)}
@@ -338,9 +351,13 @@ class PartitionedTable(Table):
         cleared: Iterable[str] = (),
         change: Change = Change("replace partitions"),
         properties: Properties | None = None,
+        spread: int | None = None,
     ) -> None:
-        """Replace the partitions that `rows` belong in, and empty the other `cleared` ones."""
-        self._rewrite(rows, lambda written: written.union(cleared), change, properties)
+        """Replace the partitions that `rows` belong in, and empty the other `cleared` ones.
+
+        `spread` is as in `replace`.
+        """
+        self._rewrite(rows, lambda written: written.union(cleared), change, properties, spread)
 
     def combine(self, batch: DataFrame, reduce: Reducer) -> set[str]:
         """Rewrite the partitions of `batch` as `reduce` of their rows and its own; return them."""
@@ -363,13 +380,21 @@ class PartitionedTable(Table):
         in_order = sorted(fields, key=lambda field: field.name == self.column)
         return Layout(StructType(in_order), self.column, self._instant)
 
-    def _write(self, rows: DataFrame) -> set[Part]:
-        """Gather each partition into files of a good size; a large one gets several writers."""
-        return self._store(rows.withColumn(self.column, self._value).hint("rebalance", self.column))
+    def _write(self, rows: DataFrame, spread: int | None = None) -> set[Part]:
+        """Gather each partition into files of a good size; a large one gets several writers.
+
+        That shuffle takes twice the bytes of the files or more, and few partitions do without it.
+        Their files are smaller and pack less well, which a stronger codec makes up for.
+        """
+        labelled = rows.withColumn(self.column, self._value)
+        if spread is None or spread > FEW_PARTITIONS:
+            return self._store(labelled.hint("rebalance", self.column))
+        with splits_of_at_most(self.spark, _SORTED_SPLIT_BYTES):
+            return self._store(labelled, compression="zstd")
 
-    def _store(self, laid_out: DataFrame) -> set[Part]:
+    def _store(self, laid_out: DataFrame, **options: str) -> set[Part]:
         folder = self.new_folder()
-        laid_out.write.partitionBy(self.column).parquet(f"{self.root}/{folder}")
+        laid_out.write.options(**options).partitionBy(self.column).parquet(f"{self.root}/{folder}")
         return {Part(path.rpartition("=")[2], folder) for path in self._folders_within(folder)}
 
 

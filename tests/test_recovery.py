@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import itertools
 import json
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from shipmeter.marts.reorganise import BRIDGE, TEAM_MARTS
 from shipmeter.marts.stored import StoredMart
 from shipmeter.operators.teams import teams_to_show
 from shipmeter.periods import to_instant
+from shipmeter.plans import marts as plans
 from shipmeter.recovery import Archives, recover_warehouse
 from shipmeter.schemas import IMPORT_RUNS, PULL_REQUEST_COLUMNS, SEARCH_PAGES, TEAMS
 from shipmeter.sources import pages
 from shipmeter.sources.fact_table import FactTable
-from shipmeter.sources.tables import Table
+from shipmeter.sources.tables import FEW_PARTITIONS, PartitionedTable, Table
 from shipmeter.streaming.pull_requests import stream_pull_requests
 from tests import builders
 from tests.builders import Stopped, facts, frame, ids_of, node, pull_request, rows_of, team
@@ -75,6 +77,33 @@ def test_a_recovery_after_a_stream_and_a_stop_shows_no_bookkeeping(
     assert rows_of(report.rejected_files, "file_id") == [(3,)]
 
 
+def test_a_recovery_writes_few_partitions_without_shuffling_their_rows(
+    spark, awkward, monkeypatch, capsys
+):
+    gathered, store = defaultdict(list), PartitionedTable._store
+
+    def explained(table, rows, **options):
+        if "title" in rows.columns:
+            rows.explain()
+            gathered[table.short_name].append("REBALANCE" in capsys.readouterr().out)
+        return store(table, rows, **options)
+
+    monkeypatch.setattr(PartitionedTable, "_store", explained)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    plans.recover_warehouse(spark, awkward)
+    copy, replay, *_ = gathered["pull_requests"]
+    assert [copy, replay, *gathered["process_time_by_team_name"]] == [False] * 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
+def test_many_partitions_are_gathered_into_a_file_each(spark, database):
+    days = [TODAY + timedelta(number) for number in range(FEW_PARTITIONS + 1)]
+    rows = facts(spark, *(pull_request(name, str(day)) for day in days for name in "abc"))
+    table = FactTable(spark, f"{database}.pull_requests")
+    table.replace(rows.repartition(3), spread=len(days))
+    assert len(table.read().inputFiles()) == len(days)
+
+
 def test_names_swap_once_however_often_the_job_stops_or_runs(spark, database, stop_at_statement):
     def named(**repositories):
         rows = (pull_request(name, "2024-01-01", repo=repo) for name, repo in repositories.items())
